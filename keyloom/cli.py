@@ -31,7 +31,7 @@ _REPORTS = (operation_stats, audit_history)
 
 
 def public_functions(package: ModuleType) -> dict[str, Callable]:
-    """The public functions that the modules of a package define, by name."""
+    """The public functions of a session that the modules of a package define, by name."""
     found = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     modules = [importlib.import_module(module.name) for module in found]
     return {
@@ -41,6 +41,7 @@ def public_functions(package: ModuleType) -> dict[str, Callable]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
     }
 
 

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.functions.bcrypt import require_cost
 from keyloom.operators import credentials as passwords
+from keyloom.sources.catalog import hash_table
 from keyloom.sources.schemas import CREDENTIALS, LOGIN_ATTEMPTS, PASSWORD_BATCHES
 from keyloom.sources.scratch import materialize
 from keyloom.sources.tables import read_table, write_table
-from keyloom.sources.versions import VersionedTable
-
-
-def hash_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, "account_id bigint, pw_hash string")
 
 
 def hash_batches(

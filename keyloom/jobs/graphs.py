@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import components
 from keyloom.operators.labelings import compare_partitions
+from keyloom.sources.catalog import label_table
 from keyloom.sources.graphs import read_component_labels, read_edge_list
 from keyloom.sources.tables import write_table
 from keyloom.sources.text import write_delimited
-from keyloom.sources.versions import VersionedTable
-
-
-def label_table(spark: SparkSession, path: str) -> VersionedTable:
-    """``is_new`` marks the vertices that the version added."""
-    return VersionedTable(spark, path, "vertex bigint, component bigint, is_new boolean")
 
 
 def load_edges(
@@ -74,7 +69,7 @@ def load_labels(
 ) -> DataFrame:
     """Load label files as the next version of a label table."""
     labels = read_component_labels(spark, source, quarantine, strict).distinct()
-    return label_table(spark, table).publish(labels.withColumn("is_new", F.lit(True)))
+    return label_table(spark, table).publish(labels)
 
 
 def merge_edges(

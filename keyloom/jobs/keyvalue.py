@@ -5,28 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyloom.operators import keyvalue, replication
+from keyloom.sources.catalog import replica_table, snapshot_table
 from keyloom.sources.schemas import KV_LOG, REPLICA_FEED
 from keyloom.sources.tables import read_table, write_table
-from keyloom.sources.versions import VersionedTable
 
 # The most entries that one transfer of a bulk copy carries.
 BULK_FILE_ROWS = 300_000
 
 
-def snapshot_table(spark: SparkSession, path: str) -> VersionedTable:
-    """``origin`` tells whether the version's job found a key in the table or brought it in."""
-    return VersionedTable(spark, path, "kv_key string, kv_value string, seq bigint, origin string")
-
-
-def replica_table(spark: SparkSession, path: str) -> VersionedTable:
-    """``outcome`` tells what the version's job did to a key."""
-    schema = "kv_key string, kv_value string, write_version bigint, outcome string"
-    return VersionedTable(spark, path, schema)
-
-
 def replay_reads(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Answer every get of a log as the store would have, and write the answers as a table."""
     return write_table(keyvalue.replay_reads(read_table(spark, log, KV_LOG)), output)
@@ -39,27 +27,27 @@ def value_intervals(spark: SparkSession, log: str, output: str) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, log: str, table: str) -> DataFrame:
     """Compact a log into the next version of a snapshot table."""
-    latest = keyvalue.snapshot(read_table(spark, log, KV_LOG))
-    return snapshot_table(spark, table).publish(latest.withColumn("origin", F.lit("incoming")))
+    return snapshot_table(spark, table).publish(keyvalue.snapshot(read_table(spark, log, KV_LOG)))
 
 
 def backfill_snapshot(spark: SparkSession, feed: str, table: str) -> DataFrame:
     """Insert the bulk rows of a feed into a snapshot table, where it lacks their keys."""
     target = snapshot_table(spark, table)
-    incoming = read_table(spark, feed, REPLICA_FEED).where(~replication.is_update())
-    return target.publish(replication.backfill_snapshot(target.read(), incoming))
+    bulk = read_table(spark, feed, REPLICA_FEED).where(~replication.is_update())
+    return target.publish(replication.backfill_snapshot(target.read(), bulk))
 
 
 def load_bulk_copy(spark: SparkSession, feed: str, table: str) -> DataFrame:
-    """Start a replica table from the bulk rows of a feed."""
-    bulk = replication.bulk_snapshot(read_table(spark, feed, REPLICA_FEED))
-    return replica_table(spark, table).publish(bulk.withColumn("outcome", F.lit("inserted")))
+    """Insert the bulk rows of a feed into a replica table, where it lacks their keys."""
+    target = replica_table(spark, table)
+    bulk = read_table(spark, feed, REPLICA_FEED).where(~replication.is_update())
+    return target.publish(replication.merge_versioned(target.read(), bulk))
 
 
 def merge_updates(spark: SparkSession, feed: str, table: str) -> DataFrame:
     """Upsert the versioned updates of a feed into a replica table."""
     target = replica_table(spark, table)
-    updates = read_table(spark, feed, REPLICA_FEED)
+    updates = read_table(spark, feed, REPLICA_FEED).where(replication.is_update())
     return target.publish(replication.merge_versioned(target.read(), updates))
 
 

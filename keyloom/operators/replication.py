@@ -34,21 +34,8 @@ def bulk_snapshot(feed: DataFrame) -> DataFrame:
 
 
 def replica_state(feed: DataFrame) -> DataFrame:
-    """``(kv_key, kv_value, write_version)`` after a whole feed. Works on streams.
-
-    One order ranks all rows of a key, so the result does not depend on how they arrive.
-    """
-    arrival = F.when(is_update(), F.col("seq")).otherwise(F.bitwise_not("seq"))
-    winner = F.max(F.struct("write_version", arrival.alias("arrival"), "kv_value"))
-    return (
-        feed.groupBy("kv_key")
-        .agg(winner.alias("winner"))
-        .select(
-            "kv_key",
-            "winner.kv_value",
-            F.coalesce("winner.write_version", F.lit(BULK_VERSION)).alias("write_version"),
-        )
-    )
+    """``(kv_key, kv_value, write_version)`` after a whole feed, in any order. Works on streams."""
+    return feed.groupBy("kv_key").agg(_winner()).select(*_winning_columns())
 
 
 def backfill_snapshot(target: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -68,37 +55,28 @@ def backfill_snapshot(target: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge_versioned(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates to ``(kv_key, kv_value, write_version)``; applying them again changes nothing.
+def merge_versioned(target: DataFrame, feed: DataFrame) -> DataFrame:
+    """Apply feed rows to ``(kv_key, kv_value, write_version)``; doing so again changes nothing.
 
     The ``outcome`` of a key is ``inserted``, ``updated``, or ``kept`` if no update reached the
     stored version.
     """
-    version = F.col("write_version")
     stored = target.select(
         "kv_key",
         "kv_value",
-        F.nullif(version, F.lit(BULK_VERSION)).alias("write_version"),
+        F.nullif("write_version", F.lit(BULK_VERSION)).alias("write_version"),
         F.lit(None).cast("bigint").alias("seq"),
     )
     outcome = (
-        F.when(F.col("winner.seq").isNull(), "kept")
+        F.when(F.col("winner.arrival").isNull(), "kept")
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
     )
     return (
-        stored.unionByName(updates.where(is_update()).select(*stored.columns))
+        stored.unionByName(feed.select(*stored.columns))
         .groupBy("kv_key")
-        .agg(
-            F.max(F.struct(version, "seq", "kv_value")).alias("winner"),
-            F.bool_or(F.col("seq").isNull()).alias("was_stored"),
-        )
-        .select(
-            "kv_key",
-            "winner.kv_value",
-            F.coalesce("winner.write_version", F.lit(BULK_VERSION)).alias("write_version"),
-            outcome.alias("outcome"),
-        )
+        .agg(_winner(), F.bool_or(F.col("seq").isNull()).alias("was_stored"))
+        .select(*_winning_columns(), outcome.alias("outcome"))
     )
 
 
@@ -156,3 +134,19 @@ def version_gaps(feed: DataFrame) -> DataFrame:
             (version - previous - 1).alias("missing"),
         )
     )
+
+
+def _winner() -> Column:
+    """The row that decides a key, by one order over all rows, so that arrival plays no part.
+
+    A row without ``seq`` is already stored: it counts as earlier than every other.
+    """
+    arrival = F.when(is_update(), F.col("seq")).otherwise(F.bitwise_not("seq"))
+    holds_its_place = ~is_update() & F.col("seq").isNull()
+    rank = F.struct("write_version", holds_its_place, arrival.alias("arrival"), "kv_value")
+    return F.max(rank).alias("winner")
+
+
+def _winning_columns() -> list[Column]:
+    version = F.coalesce("winner.write_version", F.lit(BULK_VERSION))
+    return [F.col("kv_key"), F.col("winner.kv_value"), version.alias("write_version")]

@@ -28,7 +28,7 @@ def replay_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to each key's last write."""
     table = Scratch(spark, "snapshot").path("table")
-    return jobs.publish_snapshot(spark, table_path(data_dir, "kv_log"), table).drop("origin")
+    return jobs.publish_snapshot(spark, table_path(data_dir, "kv_log"), table)
 
 
 def value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

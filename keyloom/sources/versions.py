@@ -38,10 +38,10 @@ class _CommittedFolders:
         names = Folder(self.spark, self.path).names_holding(_MARKER)
         return [Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> Commit:
+    def _commit(self, rows: DataFrame, number: int, kind: str, notes: Sequence[str] = ()) -> Commit:
         folder = OwnFolder(self.spark, self.path, f"{number:012d}-{kind}")
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        rows.select(*columns).write.mode("append").parquet(folder.path)
+        rows.select(*columns, *notes).write.mode("append").parquet(folder.path)
         folder.touch(_MARKER)
         commit = Commit(number, kind, folder.path.rsplit("/", 1)[1])
         self._written[commit] = folder
@@ -59,9 +59,16 @@ class VersionedTable(_CommittedFolders):
     """A table that is replaced as a whole. Earlier versions stay readable."""
 
     def publish(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may derive from the current version, as the next version."""
+        """Store ``rows``, which may derive from the current version, as the next version.
+
+        Columns outside the table's schema, such as what a merge did to each row, are kept in the
+        version's files and returned from here, but are no part of the table.
+        """
         number = max((commit.number for commit in self.commits()), default=0) + 1
-        return self._scan([self._commit(rows, number, _FULL)])
+        notes = [field for field in rows.schema if field.name not in self._schema.names]
+        commit = self._commit(rows, number, _FULL, [field.name for field in notes])
+        reader = self.spark.read.schema(StructType([*self._schema, *notes]))
+        return reader.parquet(f"{self.path}/{commit.folder}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the newest up to ``version``; no rows before the first."""
