@@ -28,8 +28,10 @@ def is_malformed_pair(line: Column) -> Column:
 
 
 def number_pair(line: Column) -> tuple[Column, Column]:
-    """Both numbers of a line; nulls if it is not a pair."""
-    first, second = (F.regexp_extract(line, NUMBER_PAIR, group) for group in (1, 2))
+    """Both numbers of a line for which ``is_number_pair`` holds."""
+    for space in "\t\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    first, second = (F.substring_index(F.trim(line), " ", end) for end in (1, -1))
     return first.try_cast("bigint"), second.try_cast("bigint")
 
 

@@ -32,7 +32,7 @@ def pair_records(
     strict: bool = False,
 ) -> DataFrame:
     """Turn JSON-lines client logs of invocations and responses into a history table."""
-    records = spark.read.schema(CLIENT_LOG).json(source, mode="FAILFAST")
+    records = materialize(spark.read.schema(CLIENT_LOG).json(source, mode="FAILFAST"), "records")
     linked = materialize(calls.link_records(records), "linked")
     set_aside(calls.orphan_responses(linked), "responses to no invocation", quarantine, strict)
     return write_table(calls.paired_calls(linked), output)

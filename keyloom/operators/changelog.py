@@ -29,7 +29,7 @@ def with_previous(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     records = log.select("seq", *keys, value)
     return (
         SlicedWindow.fit(records, keys, ["seq"])
-        .scan(records.distinct(), {"previous": nearest(F.struct(value), Frame.BEFORE)})
+        .scan(records, {"previous": nearest(F.struct(value), Frame.BEFORE)}, distinct=True)
         .withColumn("previous", F.col("previous")[value])
     )
 
@@ -43,10 +43,8 @@ def continue_log(
     marked ``is_old``. Without ``null_deletes``, a null value leaves its key as it was.
     """
     columns = ["seq", *keys, value]
-    records = (
-        stored.select(*columns, F.lit(True).alias("is_stored"))
-        .unionByName(batch.select(*columns, F.lit(False).alias("is_stored")))
-        .distinct()
+    records = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
+        batch.select(*columns, F.lit(False).alias("is_stored"))
     )
     takes_effect = F.lit(null_deletes) | F.col("is_stored") | F.col(value).isNotNull()
     folds = {
@@ -55,7 +53,7 @@ def continue_log(
     }
     return (
         SlicedWindow.fit(batch, keys, ["seq"], then_by=["is_stored"])
-        .scan(records, folds)
+        .scan(records, folds, distinct=True)
         .where(~F.col("is_stored"))
         .select(*columns, F.col("previous")[value].alias("previous"), "is_old")
         .fillna({"is_old": False})

@@ -94,24 +94,13 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def label_changes(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``(vertex, component)`` rows that new edges add to or change in a labeling.
+def vertices_of(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
 
-    ``labels`` has one row per vertex and names components by their smallest vertex. Only the graph
-    between the components that the edges touch is solved.
-    """
-    edges = materialize(distinct_edges(edges).drop("copies"), "new-edges")
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    touched = materialize(ends.join(labels, "vertex", "left"), "touched")
-    is_new = F.col("component").isNull()
-    merged = connected_components(contract(edges, touched.where(~is_new)))
-    moved = merged.where(F.col("vertex") != F.col("component"))
-    added = touched.where(is_new).select("vertex", F.col("vertex").alias("component"))
-    renames = moved.select(F.col("vertex").alias("component"), F.col("component").alias("renamed"))
-    changed = lookup_join(labels, renames, ["component"]).select(
-        "vertex", F.col("renamed").alias("component")
-    )
-    return changed.unionByName(relabel(added, "component", moved))
+
+def unlabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ends of edges that have no label yet, each as a component of its own."""
+    return vertices_of(edges).join(labels, "vertex", "left_anti").withColumn("component", F.col("vertex"))
 
 
 def incremental_components(
@@ -119,15 +108,24 @@ def incremental_components(
 ) -> DataFrame:
     """Merge edges into a labeling whose own edges are gone: ``(vertex, component, is_new)``.
 
-    Labels may be arbitrary, and a vertex with two of them joins both groups. Each group stands in
-    for its lost edges as a star around its smallest vertex.
+    Labels may be arbitrary, and a vertex with two of them joins both groups. Groups take the place
+    of their vertices, so the graph that is solved is no larger than the new edges.
     """
-    stars = canonical_labels(labels).select(
-        F.col("component").alias("src"), F.col("vertex").alias("dst")
+    edges = materialize(distinct_edges(edges).drop("copies"), "new-edges")
+    memberships = materialize(canonical_labels(labels).drop("old_label"), "memberships")
+    known = materialize(
+        memberships.groupBy("vertex").agg(
+            F.min("component").alias("component"), F.count("*").alias("groups")
+        ),
+        "known",
+    )
+    shared = known.where(F.col("groups") > 1).select("vertex", F.col("component").alias("src"))
+    bridges = lookup_join(memberships, shared, ["vertex"]).select("src", F.col("component").alias("dst"))
+    merged = connected_components(contract(edges, known).unionByName(bridges), max_passes)
+    vertices = known.select("vertex", "component", F.lit(False).alias("is_new")).unionByName(
+        unlabelled(edges, known).withColumn("is_new", F.lit(True))
     )
-    known = labels.select("vertex", F.lit(False).alias("is_new")).distinct()
-    merged = connected_components(stars.unionByName(edges.select("src", "dst")), max_passes)
-    return merged.join(known, "vertex", "left").fillna({"is_new": True})
+    return relabel(vertices, "component", merged, like=known)
 
 
 def component_summary(edges: DataFrame) -> DataFrame:

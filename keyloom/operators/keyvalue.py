@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.changelog import newest_records
 from keyloom.operators.skew import lookup_join
-from keyloom.operators.windows import SlicedWindow, nearest, with_runs
+from keyloom.operators.windows import SlicedWindow, nearest, runs_of
 
 
 def is_write() -> Column:
@@ -38,11 +38,10 @@ def snapshot(log: DataFrame) -> DataFrame:
 
 def replay_reads(log: DataFrame) -> DataFrame:
     """Answer each get with the last earlier write of its key, whose ``seq`` is ``write_seq``."""
-    calls = effective_calls(log)
     write = F.when(F.col("kv_value").isNotNull(), F.struct("seq", "kv_value"))
     return (
         SlicedWindow.fit(log, ["kv_key"], ["seq"])
-        .scan(calls.distinct(), {"write": nearest(write)})
+        .scan(effective_calls(log), {"write": nearest(write)}, distinct=True)
         .where(F.col("kv_value").isNull())
         .select(
             "seq",
@@ -55,14 +54,10 @@ def replay_reads(log: DataFrame) -> DataFrame:
 
 def value_intervals(log: DataFrame) -> DataFrame:
     """One row per run of equal writes to a key: its range of ``seq``, its writes and its gets."""
-    runs = with_runs(
-        SlicedWindow.fit(log, ["kv_key"], ["seq"]),
-        effective_calls(log).distinct(),
-        value=F.col("kv_value"),
-        mark=F.col("seq"),
-    )
     return (
-        runs.where(F.col("run").isNotNull())
+        SlicedWindow.fit(log, ["kv_key"], ["seq"])
+        .scan(effective_calls(log), *runs_of(F.col("kv_value"), F.col("seq")), distinct=True)
+        .where(F.col("run").isNotNull())
         .groupBy("kv_key", F.col("run").alias("from_seq"))
         .agg(
             F.max("next_run").alias("to_seq"),

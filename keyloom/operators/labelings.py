@@ -20,7 +20,7 @@ def canonical_labels(labels: DataFrame, within: Sequence[str] = ()) -> DataFrame
     """Name each group after its smallest vertex; the given label becomes ``old_label``."""
     members = labels.select(*within, "vertex", F.col("component").alias("old_label"))
     by_group = SlicedWindow.fit(members, [*within, "old_label"], ["vertex"])
-    return by_group.scan(members.distinct(), {"component": lowest("vertex", Frame.WHOLE)})
+    return by_group.scan(members, {"component": lowest("vertex", Frame.WHOLE)}, distinct=True)
 
 
 def component_members(
@@ -32,7 +32,7 @@ def component_members(
     page_no = (truncating_div(F.col("place") - 1, page_size) + 1).cast("int")
     return (
         SlicedWindow.fit(members, group, ["vertex"])
-        .scan(members.distinct(), {"place": row_count(), "group_size": row_count(Frame.WHOLE)})
+        .scan(members, {"place": row_count(), "group_size": row_count(Frame.WHOLE)}, distinct=True)
         .groupBy(*group, page_no.alias("page_no"), "group_size")
         .agg(F.sort_array(F.collect_list("vertex")).alias("members"))
     )

@@ -68,27 +68,30 @@ def row_top_raters(wide: DataFrame) -> DataFrame:
     )
 
 
-def top_raters(wide: DataFrame) -> DataFrame:
-    """``(title, max_rating, users)`` over all lines of a title; a user is listed once per line.
+def top_rater_counts(wide: DataFrame) -> DataFrame:
+    """``(title, max_rating, user_id, lines)`` for the users at each title's highest rating.
 
     Lines are reduced to a count per user and rating first, so what meets in one task for a title
     is bounded by the width of the matrix, however many lines the title has.
     """
     rank = F.rank().over(Window.partitionBy("title").orderBy(F.desc("max_rating")))
-    holders = F.sort_array(F.collect_list(F.struct("user_id", "lines")))
-    users = F.flatten(F.transform(holders, lambda user: F.array_repeat(user.user_id, user.lines)))
     return (
         row_top_raters(wide)
         .select("title", "max_rating", F.explode("users").alias("user_id"))
         .groupBy("title", "max_rating", "user_id")
-        .agg(F.count("*").cast("int").alias("lines"))
+        .agg(F.count("*").alias("lines"))
         .withColumn("rank", rank)
         .where(F.col("rank") == 1)
-        .groupBy("title", "max_rating")
-        .agg(users.alias("users"))
+        .drop("rank")
     )
 
 
+def top_raters(wide: DataFrame) -> DataFrame:
+    """``(title, max_rating, users)`` over all lines of a title; a user is listed once per line."""
+    holders = F.sort_array(F.collect_list(F.array_repeat("user_id", F.col("lines").cast("int"))))
+    return top_rater_counts(wide).groupBy("title", "max_rating").agg(F.flatten(holders).alias("users"))
+
+
 def user_rating_profiles(wide: DataFrame) -> DataFrame:
     """Per user: how many ratings, their mean, the mean of the lines rated, and times at the top."""
     given = F.array_compact("ratings")

@@ -11,13 +11,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.matrix import rated_cells, unpivot_ratings
+from keyloom.operators.dense_similarity import user_agreements
 from keyloom.operators.overlap import HALF, overlap_clusters, overlapping_pairs
 from keyloom.operators.ratings import RATING_KEYS, highest_ratings
 from keyloom.operators.skew import lookup_join
-from keyloom.operators.sparse_similarity import nearest_items, shared_features
+from keyloom.operators.sparse_similarity import (
+    best_others,
+    both_ways,
+    nearest_items,
+    shared_features,
+)
 from keyloom.operators.windows import first_per_group
-from keyloom.sources.scratch import materialize
 
 
 def title_features(ratings: DataFrame) -> DataFrame:
@@ -37,10 +41,7 @@ def top_similar_titles(ratings: DataFrame, count: int = 10) -> DataFrame:
 
 def top_similar_users(numbered: DataFrame, count: int = 10) -> DataFrame:
     """Each user's others with most equal ratings, from a wide matrix with a ``line_id``."""
-    members = rated_cells(unpivot_ratings(numbered)).select(
-        F.col("user_id").alias("item"), "line_id", "rating"
-    )
-    nearest = nearest_items(materialize(members, "user-ratings"), count)
+    nearest = best_others(both_ways(user_agreements(numbered)), count)
     return nearest.toDF("user_id", "place", "other_user", "similarity")
 
 

@@ -94,7 +94,7 @@ def bootstrap_feed(log: DataFrame, joins_at: datetime) -> tuple[DataFrame, DataF
     )
     live = log.where(is_write() & is_live).select(*columns)
     in_order = SlicedWindow.fit(live, [], ["seq"])
-    return bulk, in_order.scan(live.distinct(), {"write_version": row_count()})
+    return bulk, in_order.scan(live, {"write_version": row_count()}, distinct=True)
 
 
 def replica_divergence(primary: DataFrame, replica: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def stale_updates(feed: DataFrame) -> DataFrame:
     updates = feed.where(is_update()).select("seq", "kv_key", "write_version")
     return (
         SlicedWindow.fit(updates, ["kv_key"], ["seq"])
-        .scan(updates.distinct(), {"stored_version": highest("write_version", Frame.BEFORE)})
+        .scan(updates, {"stored_version": highest("write_version", Frame.BEFORE)}, distinct=True)
         .where(F.col("write_version") < F.col("stored_version"))
     )
 
@@ -126,7 +126,7 @@ def version_gaps(feed: DataFrame) -> DataFrame:
     previous = F.coalesce("previous", F.lit(0))
     return (
         SlicedWindow.fit(versions, [], ["write_version"])
-        .scan(versions.distinct(), {"previous": highest(version, Frame.BEFORE)})
+        .scan(versions, {"previous": highest(version, Frame.BEFORE)}, distinct=True)
         .where(version - previous > 1)
         .select(
             (previous + 1).alias("first_missing"),

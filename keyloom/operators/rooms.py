@@ -6,12 +6,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.clock import EARLIEST
 from keyloom.operators.changelog import latest_by_key, rekey_changes, with_previous
-from keyloom.operators.windows import Frame, SlicedWindow, nearest, total
+from keyloom.operators.windows import Fold, Frame, SlicedWindow, nearest, total
 
 CAPACITY_STEP = 2
 RECOVERED = "OK"
@@ -98,21 +100,22 @@ def closing_states(steps: DataFrame) -> DataFrame:
     )
 
 
-def room_states(steps: DataFrame, order: SlicedWindow) -> DataFrame:
-    """The room's ``occupancy`` and ``capacity`` after every step, and if it ``was_overloaded``."""
+def room_states(steps: DataFrame, order: SlicedWindow, *more: Mapping[str, Fold]) -> DataFrame:
+    """The room's ``occupancy`` and ``capacity`` after every step, and if it ``was_overloaded``.
+
+    ``more`` are further steps for the same scan.
+    """
     folds = {
         "occupancy": total("delta"),
         "limit": nearest("setting"),
         "old_occupancy": total("delta", Frame.BEFORE),
         "old_limit": nearest("setting", Frame.BEFORE),
     }
-    was_overloaded = is_overloaded(F.col("old_occupancy"), F.col("old_limit.capacity"))
     return (
-        order.scan(steps, folds)
+        order.scan(steps, folds, *more)
         .where(F.col("step") != _OPENING_STEP)
-        .select(
-            "room", "seq", "step", "occupancy", "limit.capacity", was_overloaded.alias("was_overloaded")
-        )
+        .withColumns({"capacity": F.col("limit.capacity"), "was_overloaded": _was_overloaded()})
+        .drop("delta", "setting", "limit", "old_occupancy", "old_limit")
     )
 
 
@@ -138,13 +141,13 @@ def capacity_alerts(students: DataFrame, capacities: DataFrame) -> DataFrame:
 
 def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
     """One row per unbroken overload of a room: its start, its end if any, its alerts and its peak."""
-    order = room_order(students, capacities)
+    steps = room_steps(room_changes(students), capacities)
     overloaded = is_overloaded(F.col("occupancy"), F.col("capacity"))
-    notable = room_states(room_steps(room_changes(students), capacities), order).where(
-        overloaded | F.col("was_overloaded")
-    )
+    # An episode starts at the last step that found the room not overloaded.
+    starts = {"start_seq": nearest(F.when(~_was_overloaded(), F.col("seq")))}
     return (
-        order.scan(notable, {"start_seq": nearest(F.when(~F.col("was_overloaded"), F.col("seq")))})
+        room_states(steps, room_order(students, capacities), starts)
+        .where(overloaded | F.col("was_overloaded"))
         .groupBy("room", "start_seq")
         .agg(
             F.max(F.when(~overloaded, F.col("seq"))).alias("end_seq"),
@@ -152,3 +155,7 @@ def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
             F.max(F.when(overloaded, F.col("occupancy"))).alias("peak_occupancy"),
         )
     )
+
+
+def _was_overloaded() -> Column:
+    return is_overloaded(F.col("old_occupancy"), F.col("old_limit.capacity"))

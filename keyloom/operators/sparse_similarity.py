@@ -65,7 +65,7 @@ def nearest_items(members: DataFrame, count: int = 10) -> DataFrame:
     features = feature_columns(members)
     common = _common_features(members)
     if common is None:
-        return _best(both_ways(shared_features(members)), count)
+        return best_others(both_ways(shared_features(members)), count)
     masks = materialize(
         members.join(F.broadcast(common), features).groupBy("item").agg(F.bit_or("bit").alias("mask")),
         "masks",
@@ -80,13 +80,13 @@ def nearest_items(members: DataFrame, count: int = 10) -> DataFrame:
         (F.col("similarity") + F.bit_count(_both("item.mask", "other.mask"))).alias("similarity"),
     )
     candidates = (
-        _best(both_ways(through_rare), count)
+        best_others(both_ways(through_rare), count)
         .drop("place")
         .unionByName(_best_by_mask(masks, count))
         .groupBy("item", "other")
         .agg(F.max("similarity").alias("similarity"))
     )
-    return _best(candidates, count)
+    return best_others(candidates, count)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "other"), backward)), *rest)
 
 
-def _best(scores: DataFrame, count: int) -> DataFrame:
+def best_others(scores: DataFrame, count: int) -> DataFrame:
+    """The ``count`` highest scores of each item, ties by ``other``, with their ``place``."""
     ranked = first_per_group(scores, ["item"], [F.desc("similarity"), "other"], count)
     return ranked.select("item", "place", "other", "similarity")
 

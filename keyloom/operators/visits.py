@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.clock import epoch_hour, hour_start
 from keyloom.operators.changelog import rekey_changes, with_previous
 from keyloom.operators.rooms import is_overloaded, keyed_students
-from keyloom.operators.windows import Frame, SlicedWindow, total, with_runs
+from keyloom.operators.windows import Frame, SlicedWindow, runs_of, total
 from keyloom.sources.scratch import materialize
 
 
@@ -21,15 +21,12 @@ def student_stays(students: DataFrame) -> DataFrame:
     A duration that lagging clocks make negative is 0. An open stay has no exit or duration.
     """
     records = keyed_students(students).select("seq", "ts", "student", "room")
-    runs = with_runs(
-        SlicedWindow.fit(records, ["student"], ["seq"]),
-        records.distinct(),
-        value=F.struct("room"),
-        mark=F.struct("seq", F.unix_micros("ts").alias("time_us")),
-    )
+    runs = runs_of(F.struct("room"), mark=F.struct("seq", F.unix_micros("ts").alias("time_us")))
     elapsed = F.col("next_run.time_us") - F.col("run.time_us")
     return (
-        runs.where(F.col("room").isNotNull())
+        SlicedWindow.fit(records, ["student"], ["seq"])
+        .scan(records, *runs, distinct=True)
+        .where(F.col("room").isNotNull())
         .groupBy("student", F.col("run.seq").alias("entered_seq"), "room")
         .agg(
             F.count("*").alias("records"),

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from keyloom.operators.skew import MAX_SLICES, sample_for_slicing
 
@@ -79,13 +79,69 @@ def nearest(value: Column | str, frame: Frame = Frame.THROUGH) -> Fold:
     )
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """At most ``MAX_SLICES`` positions, each the hash of a hot key and a place in its order."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot_hashes: frozenset[int]
+    positions: Sequence[str]
+    position_type: DataType
+
+    @classmethod
+    def find(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+        """Cut a key wherever a sample shows another slice's worth of its rows."""
+        sample = sample_for_slicing(like.select(*keys, *order))
+        if sample is None:
+            return None
+        sampled = sample.rows.dropna(subset=list(keys)) if keys else sample.rows
+        earlier = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order)) - 1
+        cuts = (
+            sampled.withColumn(_KEY_HASH, _key_hash(keys))
+            .select(F.struct(_KEY_HASH, *order).alias("position"), earlier.alias("earlier"))
+            .where((F.col("earlier") > 0) & (F.col("earlier") % sample.per_slice == 0))
+            .orderBy("position")
+            .limit(MAX_SLICES)
+        )
+        found = cuts.select(F.col("position")[_KEY_HASH], F.to_json("position")).collect()
+        if not found:
+            return None
+        hashes, positions = zip(*found)
+        position_type = cuts.schema["position"].dataType.toNullable()
+        return cls(keys, order, frozenset(hashes), positions, position_type)
+
+    def has_hot_position(self) -> bool:
+        """Whether more than a slice's worth of rows tie in the order, so that no cut parts them."""
+        return len(set(self.positions)) < len(self.positions)
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key the number of cuts at or before it, by binary search.
+
+        The search is unrolled into one projection per halving, which keeps it in generated code.
+        """
+        is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
+        position = F.when(is_hot, F.struct(_KEY_HASH, *self.order).cast(self.position_type))
+        searched = rows.withColumn(_KEY_HASH, _key_hash(self.keys))
+        searched = searched.withColumns({"_position": position, _SLICE: F.lit(0)})
+        for power in reversed(range(len(self.positions).bit_length())):
+            midpoints = self.positions[2**power - 1 :: 2 ** (power + 1)]
+            array = F.from_json(F.lit(f"[{','.join(midpoints)}]"), ArrayType(self.position_type))
+            passed = F.when(F.col("_position") >= F.get(array, _SLICE), 1).otherwise(0)
+            searched = searched.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+        number = F.when(F.col("_position").isNotNull(), F.col(_SLICE)).otherwise(_UNCUT)
+        # The optimizer pushes nothing through a generator. The window and the summaries thus share
+        # the shuffles that produce their input, and no filter inlines the search.
+        return searched.select(F.inline(F.array(F.struct(*rows.columns, number.alias(_SLICE)))))
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """A window specification together with the places at which its hot keys are cut."""
 
     partition_by: tuple[str, ...]
     order_by: tuple[str, ...]
-    slice_number: Column | None
+    cuts: Cuts | None
 
     @classmethod
     def fit(
@@ -100,23 +156,31 @@ class SlicedWindow:
         Rows are ordered by ``order_by`` and then ``then_by``. Only the former is used for cuts, so
         ``like`` need not have the latter. Without ``partition_by`` there is one global order.
         """
-        keys = tuple(partition_by)
-        slice_number = _slice_number(like.select(*keys, *order_by), keys, order_by)
-        return cls(keys, (*order_by, *then_by), slice_number)
+        cuts = Cuts.find(like, partition_by, order_by)
+        return cls(tuple(partition_by), (*order_by, *then_by), cuts)
 
-    def scan(self, rows: DataFrame, *steps: Mapping[str, Fold]) -> DataFrame:
+    def scan(
+        self, rows: DataFrame, *steps: Mapping[str, Fold], distinct: bool = False
+    ) -> DataFrame:
         """Add one column per fold. A step may use the columns of earlier steps.
 
-        All steps share one shuffle of ``rows``, which must be deterministic.
+        All steps share one shuffle of ``rows``, which must be deterministic. With ``distinct``, that
+        shuffle also removes repeated rows, unless one row is repeated so often that its copies
+        have to be combined beforehand.
         """
-        if self.slice_number is None:
+        if self.cuts is None:
+            rows = _distinct_within(rows, self.partition_by) if distinct else rows
             for step in steps:
                 rows = self._fold(rows, step, self.partition_by)
             return rows
         columns = [*rows.columns, *(name for step in steps for name in step)]
-        rows = rows.withColumn(_KEY_HASH, _key_hash(self.partition_by))
-        rows = rows.withColumn(_SLICE, self.slice_number).drop(_KEY_HASH)
         slice_keys = [*self.partition_by, _SLICE]
+        if not distinct:
+            rows = self.cuts.number_slices(rows)
+        elif self.cuts.has_hot_position():
+            rows = self.cuts.number_slices(rows.distinct())
+        else:
+            rows = _distinct_within(self.cuts.number_slices(rows), slice_keys)
         for step in steps:
             carried = {name: f"_carried_{name}" for name in step}
             rows = (
@@ -164,17 +228,16 @@ class SlicedWindow:
         )
 
 
-def with_runs(window: SlicedWindow, rows: DataFrame, value: Column, mark: Column) -> DataFrame:
-    """Find maximal runs of rows with an equal ``value``; a row whose value is null stays in its run.
+def runs_of(value: Column, mark: Column) -> tuple[dict[str, Fold], ...]:
+    """Steps that find maximal runs of an equal ``value``; a null value stays in the run before it.
 
-    Adds ``run``, the ``mark`` of the run's first row, and ``next_run``, that of the following run.
+    They add ``run``, the ``mark`` of the run's first row, and ``next_run``, that of the next run.
     """
     starts = F.when(value.isNotNull() & ~value.eqNullSafe(F.col("_previous")), mark)
-    return window.scan(
-        rows,
+    return (
         {"_previous": nearest(value, Frame.BEFORE)},
         {"run": nearest(starts), "next_run": nearest(starts, Frame.AFTER)},
-    ).drop("_previous")
+    )
 
 
 def first_per_group(
@@ -188,6 +251,11 @@ def first_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows, left partitioned as a window over ``keys`` needs them."""
+    return (rows.repartition(*keys) if keys else rows).distinct()
+
+
 def _over(aggregate: Column, keys: Sequence[str], order: Sequence[str], frame: Frame) -> Column:
     window = Window.partitionBy(*keys)
     if frame is Frame.WHOLE:
@@ -199,43 +267,6 @@ def _over(aggregate: Column, keys: Sequence[str], order: Sequence[str], frame: F
     return aggregate.over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
 
-def _slice_number(like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of hot keys in order; None if no key is hot."""
-    sample = sample_for_slicing(like)
-    if sample is None:
-        return None
-    position = F.struct(_KEY_HASH, *order)
-    place = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order))
-    sampled = sample.rows.dropna(subset=list(keys)) if keys else sample.rows
-    cuts = (
-        sampled.withColumn(_KEY_HASH, _key_hash(keys))
-        .select(position.alias("position"), place.alias("place"))
-        .where((F.col("place") > 1) & ((F.col("place") - 1) % sample.per_slice == 0))
-        .orderBy("position")
-        .limit(MAX_SLICES)
-    )
-    found = cuts.select(F.col("position")[_KEY_HASH], F.to_json("position")).collect()
-    if not found:
-        return None
-    hashes, positions = zip(*found)
-    is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in set(hashes))})")
-    ascending = F.from_json(
-        F.lit(f"[{','.join(positions)}]"), ArrayType(cuts.schema["position"].dataType)
-    )
-    return F.when(is_hot, _count_not_above(ascending, len(found), position)).otherwise(_UNCUT)
-
-
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in a sorted array."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        passed = F.get(ascending, count + stride - 1) <= value
-        return F.when(passed, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 

@@ -22,12 +22,10 @@ def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
     return log.select("seq", "ts", F.col(key).alias("key"), F.col(value).cast("string").alias("value"))
 
 
-def read_changelog(
-    spark: SparkSession, location: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_changelog(spark: SparkSession, location: str) -> DataFrame:
     """Subscribe to a changelog from its beginning."""
     if not location.startswith(_KAFKA):
-        return stream_table(spark, location, KEYED_RECORDS, files_per_batch)
+        return stream_table(spark, location, KEYED_RECORDS)
     reader = spark.readStream.format("kafka").options(**kafka_options(location, "subscribe"))
     return from_kafka(reader.options(startingOffsets="earliest", includeHeaders="true").load())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from keyloom.errors import MalformedInput
 from keyloom.sources import schemas
@@ -29,16 +30,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of the files that arrive in a folder or below it, oldest first."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that arrive in a folder or below it; a batch takes all new ones."""
+    return spark.readStream.option("recursiveFileLookup", True)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+def stream_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return file_stream(spark).schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:

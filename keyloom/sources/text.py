@@ -17,9 +17,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _as_lines(spark.read.schema("value string").text(path, lineSep="\n"))
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files that arrive in a folder or below it."""
-    return _as_lines(file_stream(spark, files_per_batch).text(path, lineSep="\n"))
+    return _as_lines(file_stream(spark).text(path, lineSep="\n"))
 
 
 def read_grouped_lines(spark: SparkSession, path: str, group: str) -> DataFrame:

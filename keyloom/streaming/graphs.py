@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from keyloom.operators.components import label_changes
+from pyspark.sql import functions as F
+
+from keyloom.operators.components import (
+    connected_components,
+    contract,
+    distinct_edges,
+    relabel,
+    unlabelled,
+    vertices_of,
+)
 from keyloom.sources.graphs import parse_edges
+from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import UpsertTable
 from keyloom.streaming.job import StreamJob
 
@@ -23,4 +32,10 @@ class ComponentsStream(StreamJob):
         return parse_edges(lines)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(label_changes(self.output.read(batch_id), batch), batch_id)
+        edges = materialize(distinct_edges(batch).drop("copies"), "new-edges")
+        known = materialize(self.output.read(batch_id, touched_keys(vertices_of(edges))), "known")
+        absorbed = connected_components(contract(edges, known)).where("vertex != component")
+        # A label that was replaced never names a component again, so only current rows match.
+        members = touched_groups(absorbed.select(F.col("vertex").alias("component")))
+        moving = self.output.read(batch_id, members).unionByName(unlabelled(edges, known))
+        self.output.append(relabel(materialize(moving, "moving"), "component", absorbed), batch_id)

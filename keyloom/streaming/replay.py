@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.sources.files import Folder
 from keyloom.sources.scratch import Scratch
-from keyloom.sources.tables import file_stream
+from keyloom.sources.tables import stream_table
 from keyloom.sources.text import stream_lines
 from keyloom.streaming.job import StreamJob
 
@@ -43,7 +43,7 @@ class Replay:
                 self.sources.append(stream_lines(spark, inbox))
             else:
                 writer.parquet(waiting)
-                self.sources.append(file_stream(spark).schema(table.schema).parquet(inbox))
+                self.sources.append(stream_table(spark, inbox, table.schema))
 
     def __enter__(self) -> Replay:
         return self

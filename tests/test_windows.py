@@ -47,7 +47,7 @@ def test_every_fold_over_every_frame(spark, request, records, keys, sliced):
         request.getfixturevalue("split_everything")
     log = frame(spark, records, SCHEMA)
     window = SlicedWindow.fit(log, keys, ["seq"])
-    assert (window.slice_number is not None) == sliced
+    assert (window.cuts is not None) == sliced
 
     folds = {f"{fold.__name__}_{side.name}": fold("amount", side) for fold, side in CASES}
     expected = []
@@ -86,3 +86,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings):
 def test_nearest_needs_a_direction(spark):
     with pytest.raises(ValueError):
         nearest("amount", Frame.WHOLE)
+
+
+@pytest.mark.parametrize("copies", [1, 200])
+def test_copies_count_once_and_are_combined_early_only_when_many(spark, split_everything, copies):
+    records = [("key", seq, 1) for seq in range(40)]
+    log = frame(spark, records + [records[7]] * copies, SCHEMA)
+    window = SlicedWindow.fit(log, ["key"], ["seq"])
+    assert window.cuts.has_hot_position() == (copies > 1)
+    numbered = window.scan(log, {"place": row_count()}, distinct=True)
+    assert rows(numbered.select("seq", "place")) == [(seq, seq + 1) for seq in range(40)]
