@@ -16,7 +16,7 @@ from keyloom.operators.components import (
 from keyloom.sources.graphs import parse_edges
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import UpsertTable
-from keyloom.streaming.job import StreamJob
+from keyloom.streaming.job import StreamJob, touched_groups, touched_keys
 
 
 class ComponentsStream(StreamJob):
