@@ -16,6 +16,7 @@ from keyloom.sources.tables import read_table, stream_table
 from keyloom.sources.text import stream_lines
 from keyloom.streaming import credentials as passwords
 from keyloom.streaming import graphs, history, keyvalue, ratings, rooms
+from keyloom.streaming.job import start_query
 
 
 def stream_capacity_alerts(
@@ -77,6 +78,14 @@ def stream_latest_by_key(
     return job.start(read_changelog(spark, changelog), every=every)
 
 
+def stream_typed_changelog(
+    spark: SparkSession, changelog: str, output: str, state: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Forward the valid records of a numeric changelog to a folder or kafka://servers/topic."""
+    records = read_changelog(spark, changelog)
+    return start_query(rooms.forward_valid_numbers(records, output, state), every)
+
+
 def stream_replicate(
     spark: SparkSession, feed: str, replica: str, state: str, *, every: str | None = None
 ) -> StreamingQuery:

@@ -8,6 +8,8 @@ ten passes over the ratings. All vectors are tables; only a few sums per pass le
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,33 +28,57 @@ def bias_adjusted_ratings(
     if shrinkage <= 0:
         raise ValueError("the shrinkage must be positive")
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    by_title, by_user = SaltedJoin.fit(ratings, ["title"]), SaltedJoin.fit(ratings, ["user_id"])
+    pairs = ratings.select("title", "user_id")
+    with (
+        SaltedJoin.fit(pairs, ["title"]).repeatedly(pairs) as join_titles,
+        SaltedJoin.fit(pairs, ["user_id"]).repeatedly(pairs) as join_users,
+    ):
+
+        def with_absorbed(titles: DataFrame, amounts: DataFrame) -> DataFrame:
+            """Add to each title the sum of its raters' best biases for an ``amount`` per rating."""
+            bias = F.sum("amount") / (F.count("*") + shrinkage)
+            raters = join_users(amounts.groupBy("user_id").agg(bias.alias("bias")))
+            return titles.join(raters.groupBy("title").agg(F.sum("bias").alias("absorbed")), "title")
+
+        def multiply(state: DataFrame) -> DataFrame:
+            amounts = join_titles(state.select("title", F.col("direction").alias("amount")))
+            product = F.col("diagonal") * F.col("direction") - F.col("absorbed")
+            return with_absorbed(state, amounts).withColumn("product", product).drop("absorbed")
 
-    def with_absorbed(titles: DataFrame, amounts: DataFrame) -> DataFrame:
-        """Add to each title the sum of its raters' best biases for an ``amount`` per rating."""
-        users = amounts.groupBy("user_id").agg(
-            (F.sum("amount") / (F.count("*") + shrinkage)).alias("user_bias")
+        centred = ratings.withColumn("amount", F.col("rating") - mean)
+        totals = centred.groupBy("title").agg(
+            F.count("*").alias("ratings"), F.sum("amount").alias("sum")
         )
-        sums = by_user.join(ratings, users).groupBy("title").agg(F.sum("user_bias").alias("absorbed"))
-        return titles.join(sums, "title")
+        system = with_absorbed(totals, centred).select(
+            "title",
+            "ratings",
+            (F.col("ratings") + shrinkage).alias("diagonal"),
+            (F.col("sum") - F.col("absorbed")).alias("residual"),
+        )
+        # Each diagonal exceeds the rest of its row by the shrinkage, which bounds the error.
+        solved = _conjugate_gradients(system, multiply, tolerance * shrinkage, max_passes)
+    return solved.select("title", "ratings", (F.col("solution") + mean).alias("adjusted_rating"))
 
-    diagonal = F.col("ratings") + shrinkage
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    centred = ratings.withColumn("amount", F.col("rating") - mean)
-    totals = centred.groupBy("title").agg(F.count("*").alias("ratings"), F.sum("amount").alias("sum"))
-    with Scratch(ratings.sparkSession, "biases") as scratch:
-        state = scratch.store(
-            with_absorbed(totals, centred).select(
-                "title", "ratings", (F.col("sum") - F.col("absorbed")).alias("residual")
-            )
-        ).withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
+
+def _conjugate_gradients(
+    system: DataFrame,
+    multiply: Callable[[DataFrame], DataFrame],
+    max_residual: float,
+    max_passes: int,
+) -> DataFrame:
+    """Add the ``solution`` to rows that hold the right-hand side as ``residual``.
+
+    ``multiply`` sets ``product`` to the matrix times ``direction``, and ``diagonal`` is the
+    preconditioner.
+    """
+    diagonal, residual, direction, product = map(
+        F.col, ("diagonal", "residual", "direction", "product")
+    )
+    with Scratch(system.sparkSession, "gradients") as scratch:
+        start = {"solution": F.lit(0.0), "direction": residual / diagonal}
+        state = scratch.store(system).withColumns(start)
         for _ in range(max_passes):
-            amounts = by_title.join(ratings, state.select("title", direction.alias("amount")))
-            state = scratch.store(
-                with_absorbed(state, amounts)
-                .withColumn("product", diagonal * direction - F.col("absorbed"))
-                .drop("absorbed")
-            )
+            state = scratch.store(multiply(state))
             sums = state.agg(
                 F.max(F.abs(residual)).alias("worst"),
                 F.sum(residual * residual / diagonal).alias("norm"),
@@ -60,13 +86,13 @@ def bias_adjusted_ratings(
                 F.sum(residual * product / diagonal).alias("cross"),
                 F.sum(product * product / diagonal).alias("square"),
             ).first()
-            # Each row's diagonal exceeds the rest of the row by the shrinkage, which bounds the error.
-            if (sums.worst or 0.0) <= tolerance * shrinkage:
-                adjusted = (F.col("bias") + mean).alias("adjusted_rating")
-                return materialize(state.select("title", "ratings", adjusted), "adjusted")
+            if (sums.worst or 0.0) <= max_residual:
+                return materialize(state, "solution")
             step = sums.norm / sums.curvature
             next_norm = max(sums.norm - 2 * step * sums.cross + step**2 * sums.square, 0.0)
-            state = state.withColumns(
-                {"bias": F.col("bias") + step * direction, "residual": residual - step * product}
-            ).withColumn("direction", residual / diagonal + next_norm / sums.norm * direction)
+            state = (
+                state.withColumn("solution", F.col("solution") + step * direction)
+                .withColumn("residual", residual - step * product)
+                .withColumn("direction", residual / diagonal + next_norm / sums.norm * direction)
+            )
     raise NotConverged(f"the biases have not settled after {max_passes} passes")

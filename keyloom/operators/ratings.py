@@ -17,7 +17,7 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def hold_out(ratings: DataFrame, one_in: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Split current ratings by ``seq`` into those to learn from and those to judge a model on."""
+    """Split current ratings by ``seq`` into those to learn from and those to test a model on."""
     is_held_out = F.col("seq") % one_in == 0
     return ratings.where(~is_held_out), ratings.where(is_held_out)
 

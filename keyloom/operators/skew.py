@@ -6,7 +6,8 @@ result is, so any frame with a similar distribution of keys can stand in for a c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -97,24 +98,42 @@ class SaltedJoin:
         return cls(tuple(on), like.sparkSession.createDataFrame(found) if found.num_rows else None)
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return self._join(self._salted(facts), lookup, how)
+
+    @contextmanager
+    def repeatedly(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield a function that joins a lookup table to facts that were shuffled only once.
+
+        The cache is an optimization only; a lost partition is rebuilt from ``facts``.
+        """
+        keys = self._join_keys()
+        placed = self._salted(facts).repartition(task_count(facts.sparkSession), *keys)
+        placed = placed.sortWithinPartitions(*keys).persist()
+        try:
+            yield lambda lookup: self._join(placed, lookup, "inner")
+        finally:
+            placed.unpersist()
+
+    def _join_keys(self) -> list[str]:
+        return list(self.keys) if self.hot_keys is None else [*self.keys, "_salt"]
+
+    def _salted(self, facts: DataFrame) -> DataFrame:
+        return self._with_salt(facts, lambda pieces: _piece_of(facts, pieces))
+
+    def _join(self, salted: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
-        if any(facts.schema[key].dataType != lookup.schema[key].dataType for key in self.keys):
+        if any(salted.schema[key].dataType != lookup.schema[key].dataType for key in self.keys):
             raise TypeError("keys of different types would hash differently")
+        copied = self._with_salt(lookup, _every_piece)
+        return salted.join(copied, self._join_keys(), how).drop("_salt")
+
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self.hot_keys is None:
-            return facts.join(lookup, list(self.keys), how)
-
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            is_hot = F.xxhash64(*self.keys) == F.col("_key_hash")
-            return rows.join(F.broadcast(self.hot_keys), is_hot, "left").select(
-                *rows.columns, salt.alias("_salt")
-            )
-
-        pieces = F.coalesce("_pieces", F.lit(1))
-        return (
-            salted(facts, _piece_of(facts, pieces))
-            .join(salted(lookup, _every_piece(pieces)), [*self.keys, "_salt"], how)
-            .drop("_salt")
+            return rows
+        is_hot = F.xxhash64(*self.keys) == F.col("_key_hash")
+        return rows.join(F.broadcast(self.hot_keys), is_hot, "left").select(
+            *rows.columns, salt(F.coalesce("_pieces", F.lit(1))).alias("_salt")
         )
 
 

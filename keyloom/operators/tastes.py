@@ -7,6 +7,7 @@ they are, without an index.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import sys
 from dataclasses import dataclass
@@ -57,29 +58,34 @@ def learn_tastes(
         raise ValueError("the sweeps and the shrinkage must be positive")
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
     mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(middle))).first()[0]
-    by_title, by_user = SaltedJoin.fit(ratings, ["title"]), SaltedJoin.fit(ratings, ["user_id"])
-
-    def best_profiles(key: str, with_other_side: DataFrame) -> DataFrame:
-        other = F.col("profile")
-        inputs = [F.lit(1.0), *(other[place + 1] for place in range(rank))]
-        target = F.col("rating") - mean - other[0]
-        gram = [
-            F.sum(inputs[min(row, col)] * inputs[max(row, col)]) + shrinkage * (row == col)
-            for row, col in itertools.product(range(rank + 1), repeat=2)
-        ]
-        moments = [F.sum(value * target) for value in inputs]
-        solve = F.arrow_udf(_solve, "array<double>")
-        return with_other_side.groupBy(key).agg(solve(F.array(gram), F.array(moments)).alias("profile"))
-
+    centred = ratings.select("title", "user_id", (F.col("rating") - mean).alias("amount"))
     start = F.array(F.lit(0.0), *(_uniform("title", seed) for seed in range(rank)))
-    with Scratch(ratings.sparkSession, "tastes") as scratch:
-        users = best_profiles("user_id", ratings.withColumn("profile", start))
+    best_profiles = functools.partial(_best_profiles, rank=rank, shrinkage=shrinkage)
+    with (
+        SaltedJoin.fit(ratings, ["title"]).repeatedly(centred) as join_titles,
+        SaltedJoin.fit(ratings, ["user_id"]).repeatedly(centred) as join_users,
+        Scratch(ratings.sparkSession, "tastes") as scratch,
+    ):
+        users = best_profiles(centred.withColumn("profile", start), "user_id")
         for _ in range(sweeps):
-            titles = scratch.store(best_profiles("title", by_user.join(ratings, users)))
-            users = best_profiles("user_id", by_title.join(ratings, titles))
+            titles = scratch.store(best_profiles(join_users(users), "title"))
+            users = best_profiles(join_titles(titles), "user_id")
         return TasteModel(mean, materialize(users, "users"), materialize(titles, "titles"))
 
 
+def _best_profiles(ratings: DataFrame, key: str, rank: int, shrinkage: float) -> DataFrame:
+    """A ridge regression per ``key`` of each rating's ``amount`` on the other side's ``profile``."""
+    other = F.col("profile")
+    inputs = [F.lit(1.0), *(other[place + 1] for place in range(rank))]
+    gram = [
+        F.sum(inputs[min(row, col)] * inputs[max(row, col)]) + shrinkage * (row == col)
+        for row, col in itertools.product(range(rank + 1), repeat=2)
+    ]
+    moments = [F.sum(value * (F.col("amount") - other[0])) for value in inputs]
+    solve = F.arrow_udf(_solve, "array<double>")
+    return ratings.groupBy(key).agg(solve(F.array(gram), F.array(moments)).alias("profile"))
+
+
 def _uniform(key: str, seed: int) -> Column:
     """A repeatable number between -1 and 1 for each key."""
     return F.xxhash64(key, F.lit(seed)) / float(2**63)

@@ -21,13 +21,13 @@ def hot_keys(log: DataFrame, share: float = 0.001) -> DataFrame:
     those. Reported counts are therefore exact.
     """
     keys = log.select("kv_key")
-    threshold = keys.count() * share
-    fraction = min(1.0, _EXPECTED_IN_SAMPLE / max(threshold, 1))
+    calls = max(keys.count(), 1)
+    fraction = min(1.0, _EXPECTED_IN_SAMPLE / (calls * share))
     candidates = (
         keys.sample(fraction, seed=0)
         .groupBy("kv_key")
         .count()
-        .where(F.col("count") >= threshold * fraction / 2)
+        .where(F.col("count") >= calls * share * fraction / 2)
         .orderBy(F.desc("count"))
         .limit(math.ceil(4 / share))
     )
@@ -35,7 +35,7 @@ def hot_keys(log: DataFrame, share: float = 0.001) -> DataFrame:
         keys.join(F.broadcast(candidates), "kv_key", "left_semi")
         .groupBy("kv_key")
         .agg(F.count("*").alias("calls"))
-        .where(F.col("calls") >= math.floor(threshold))
+        .where(F.col("calls") / calls >= share)
     )
 
 

@@ -61,6 +61,11 @@ def stream_connected_components(spark: SparkSession, data_dir: str) -> DataFrame
         return replay.feed(ComponentsStream.in_scratch(spark))
 
 
+def read_component_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertex and label of every valid line in each run's label files."""
+    return parse_labels(_label_files(spark, data_dir))
+
+
 def canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's labeling with every group named by its smallest vertex."""
     labels = parse_labels(load(spark, data_dir, "label_lines"))
@@ -76,9 +81,7 @@ def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's label files agree with the baseline's, up to renaming of labels."""
-    work = Scratch(spark, "labelings")
-    source = export_runs(load(spark, data_dir, "label_lines"), work)
-    lines = checked_pairs(read_grouped_lines(spark, source, "run_name"), work.path("quarantine"))
+    lines = _label_files(spark, data_dir)
     return labelings.compare_partitions(parse_labels(lines), lines, BASELINE_RUN)
 
 
@@ -92,3 +95,9 @@ def sorted_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's lines in one global order, so that runs can be compared line by line."""
     output = Scratch(spark, "sorted").path("runs")
     return write_sorted_runs(load(spark, data_dir, "label_lines"), output)
+
+
+def _label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = Scratch(spark, "labelings")
+    source = export_runs(load(spark, data_dir, "label_lines"), work)
+    return checked_pairs(read_grouped_lines(spark, source, "run_name"), work.path("quarantine"))

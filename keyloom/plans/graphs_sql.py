@@ -51,6 +51,10 @@ links AS (FROM (SELECT src, dst FROM edges UNION ALL SELECT vertex, component FR
 SELECT vertex, component, vertex NOT IN (SELECT vertex FROM baseline) AS is_new FROM components
 """
 
+COMPONENT_LABELS = f"""
+SELECT run_name, pair[1] AS vertex, pair[2] AS component FROM ({_PAIRS.format(table="label_lines")})
+"""
+
 CANONICAL_LABELS = f"WITH {_LABELS} SELECT * FROM labels"
 
 COMPONENT_MEMBERS = f"""

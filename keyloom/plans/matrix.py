@@ -23,6 +23,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_files(jobs.token_counts, spark, data_dir)
 
 
+def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per comma-separated token of the matrix lines."""
+    return tokens.explode_tokens(spread(load(spark, data_dir, "rating_lines").select("line")))
+
+
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each space-separated token appears in ``documents``."""
     documents = spread(load(spark, data_dir, "documents").select("text"))
@@ -88,6 +93,11 @@ def unpivot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.unpivot_matrix(spark, table_path(data_dir, "rating_lines"), output)
 
 
+def rated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix in long form, with only the cells that hold a rating."""
+    return matrix.rated_cells(matrix.unpivot_ratings(_wide(spark, data_dir).drop("line_id")))
+
+
 def merge_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean, rectangular matrix in which a title's later lines update its earlier ones."""
     output = Scratch(spark, "merge").path("matrix")

@@ -13,19 +13,20 @@ cells AS (
   FROM texts),
 rated AS (SELECT * FROM cells WHERE rating IS NOT NULL)"""
 
-_COUNT_TOKENS = """
-SELECT token, count(*) AS occurrences
-FROM (SELECT unnest(string_split(rtrim(line, '{sep}'), '{sep}')) AS token
-      FROM {lines} WHERE line = '' OR rtrim(line, '{sep}') <> '')
-GROUP BY token
+_TOKENS = """
+SELECT unnest(string_split(rtrim(line, '{sep}'), '{sep}')) AS token
+FROM {lines} WHERE line = '' OR rtrim(line, '{sep}') <> ''
 """
-
-TOKEN_COUNTS = _COUNT_TOKENS.format(sep=",", lines="rating_lines")
-
-DOCUMENT_WORD_COUNTS = _COUNT_TOKENS.format(
+_WORDS = _TOKENS.format(
     sep=" ", lines="(SELECT unnest(string_split(text, chr(10))) AS line FROM documents)"
 )
 
+MATRIX_TOKENS = _TOKENS.format(sep=",", lines="rating_lines")
+
+TOKEN_COUNTS = f"SELECT token, count(*) AS occurrences FROM ({MATRIX_TOKENS}) GROUP BY token"
+
+DOCUMENT_WORD_COUNTS = f"SELECT token, count(*) AS occurrences FROM ({_WORDS}) GROUP BY token"
+
 TOP_RATERS = f"""
 WITH {_CELLS}
 SELECT title, rating AS max_rating, string_agg(user_id, ',' ORDER BY user_id) AS users
@@ -86,6 +87,8 @@ FROM lines LEFT JOIN counts USING (line_id)
 
 UNPIVOTED_RATINGS = f"WITH {_CELLS} SELECT line_id, user_id, title, rating FROM cells"
 
+RATED_CELLS = f"WITH {_CELLS} SELECT title, user_id, rating FROM rated"
+
 MERGED_LINES = f"""
 WITH {_CELLS},
 titles AS (SELECT title, count(*) AS merged_lines FROM lines GROUP BY title),

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from keyloom.jobs import rooms as jobs
 from keyloom.operators import changelog, rooms, visits
 from keyloom.sources.changelog import keyed_records
+from keyloom.sources.schemas import KEYED_RECORDS
 from keyloom.sources.scratch import Scratch
-from keyloom.sources.tables import load, table_path
+from keyloom.sources.tables import load, read_table, table_path
+from keyloom.streaming.job import start_query
 from keyloom.streaming.replay import Replay
 from keyloom.streaming.rooms import (
     CapacityAlertStream,
@@ -19,6 +21,7 @@ from keyloom.streaming.rooms import (
     LatestByKeyStream,
     RoomOccupancyStream,
     RoomStatusStream,
+    forward_valid_numbers,
 )
 
 # The hours that the hourly status covers unless given others.
@@ -62,6 +65,12 @@ def capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.capacity_alerts(spark, *logs, work.path("alerts"), quarantine=work.path("quarantine"))
 
 
+def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert history as the string records, keyed by room, that subscribers receive."""
+    alerts = rooms.capacity_alerts(_students(spark, data_dir), _capacities(spark, data_dir))
+    return rooms.alert_records(alerts)
+
+
 def overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert history condensed into episodes, each with its start, end and peak."""
     return rooms.overload_episodes(_students(spark, data_dir), _capacities(spark, data_dir))
@@ -85,6 +94,17 @@ def hourly_room_status(
     return visits.hourly_room_status(students, capacities, first, last)
 
 
+def stream_typed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity changelog as it is forwarded: valid records only, with numbers in plain decimal."""
+    work = Scratch(spark, "capacities")
+    with Replay([_capacity_records(spark, data_dir)], "seq") as replay:
+        writer = forward_valid_numbers(*replay.sources, work.path("output"), work.path("state"))
+        for part in replay.parts:
+            replay.deliver(part)
+            start_query(writer).awaitTermination()
+    return read_table(spark, work.path("output"), KEYED_RECORDS).drop("ts")
+
+
 def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's current room, kept current from a changelog stream with deletions."""
     with _replay_students(spark, data_dir) as replay:
@@ -137,11 +157,14 @@ def _capacities(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.accepted(changelog.typed_changelog(log, "room", "capacity"))
 
 
+def _capacity_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyed_records(load(spark, data_dir, "capacity_log"), "room", "capacity")
+
+
 def _replay_students(spark: SparkSession, data_dir: str) -> Replay:
     return Replay([keyed_records(_students(spark, data_dir), "student", "room")], "seq")
 
 
 def _replay_both(spark: SparkSession, data_dir: str, parts: int = 3) -> Replay:
     students = keyed_records(_students(spark, data_dir), "student", "room")
-    capacities = keyed_records(load(spark, data_dir, "capacity_log"), "room", "capacity")
-    return Replay([students, capacities], "seq", parts)
+    return Replay([students, _capacity_records(spark, data_dir)], "seq", parts)

@@ -10,6 +10,11 @@ FROM (SELECT DISTINCT seq, room, capacity AS text,
       FROM capacity_log)
 """
 
+FORWARDED_CAPACITIES = f"""
+SELECT seq, typed.room AS key, typed.capacity::VARCHAR AS value
+FROM capacity_log JOIN ({TYPED_CAPACITIES}) typed USING (seq) WHERE status IN ('set', 'deleted')
+"""
+
 _MOVES = """
 moves AS (
   SELECT *, lag(room) OVER (PARTITION BY student ORDER BY seq) AS previous
@@ -60,6 +65,8 @@ SELECT room, seq, step, CASE WHEN overloaded THEN occupancy::VARCHAR ELSE 'OK' E
 FROM states WHERE overloaded OR was_overloaded
 """
 
+ALERT_RECORDS = f"SELECT seq, step, room AS key, message AS value FROM ({CAPACITY_ALERTS})"
+
 ALERTS_OF_BOTH_RUNS = f"""
 SELECT unnest(['resumed', 'replayed']) AS run_name, * FROM ({CAPACITY_ALERTS})
 """

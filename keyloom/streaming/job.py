@@ -14,8 +14,10 @@ import abc
 import signal
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,29 +56,41 @@ class StreamJob(abc.ABC):
         return self.output.read()
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with a batch ``every`` interval."""
+        """Start the job on its sources; ``every`` is as for ``start_query``."""
         checkpoint = Folder(self.spark, self.state) / "checkpoint"
         if not checkpoint.exists() and self.output.commits():
             raise UnsafeOutput(f"{self.output.path} belongs to a run with another state folder")
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*sources)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start()
         )
+        return start_query(writer, every)
 
     def catch_up(self, *sources: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return."""
         self.start(*sources).awaitTermination()
 
+    def together(self, *writes: Callable[[], object]) -> None:
+        """Run a batch's independent writes at the same time, which shortens its latency."""
+        # Each thread gets its own copy of the job group, so that stopping the query cancels it.
+        targets = [inheritable_thread_target(self.spark)(write) for write in writes]
+        with ThreadPoolExecutor(len(targets)) as pool:
+            for running in [pool.submit(target) for target in targets]:
+                running.result()
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             self.publish(batch, batch_id)
 
 
+def start_query(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Process what has arrived and stop, or keep running with a batch ``every`` interval."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
 def consume(batch: DataFrame, table: AppendTable, batch_id: int) -> DataFrame:
     """Run a micro-batch exactly once into ``table`` and return it as stored."""
     if table.last_batch() >= batch_id:

@@ -52,7 +52,11 @@ class ReplayReadsStream(StreamJob):
             F.max("seq").alias("seq"),
             F.max_by(F.coalesce("kv_value", "previous"), "seq").alias("kv_value"),
         )
-        gets = fresh.where(F.col("kv_value").isNull())
-        self.late.append(calls.where("is_old"), batch_id)
-        self.store.append(newest, batch_id)
-        self.output.append(gets.withColumn("kv_value", F.coalesce("previous", F.lit(""))), batch_id)
+        answers = fresh.where(F.col("kv_value").isNull()).withColumn(
+            "kv_value", F.coalesce("previous", F.lit(""))
+        )
+        self.together(
+            lambda: self.late.append(calls.where("is_old"), batch_id),
+            lambda: self.store.append(newest, batch_id),
+            lambda: self.output.append(answers, batch_id),
+        )

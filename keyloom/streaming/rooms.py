@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.errors import MalformedInput
 from keyloom.operators import changelog, rooms
 from keyloom.operators.visits import hourly_arrivals
-from keyloom.sources.changelog import send_to_kafka
+from keyloom.sources.changelog import keyed_records, send_to_kafka, write_changelog
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, UpsertTable
 from keyloom.streaming.job import StreamJob, touched_keys
@@ -56,13 +57,14 @@ class _MovesStream(StreamJob):
         schema = "kind string, key string, value string, seq bigint"
         self.latest = UpsertTable(self.spark, f"{state}/latest", schema, _RECORD_KEYS)
 
-    def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's records and return the new ones, each with its ``previous`` value."""
+    def fresh_records(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The records of a batch that are new, each with its key's ``previous`` value."""
         stored = self.latest.read(batch_id, touched_keys(records.select(*_RECORD_KEYS)))
         linked = changelog.continue_log(stored, records, _RECORD_KEYS, "value")
-        fresh = materialize(linked.where(~F.col("is_old")), "records")
+        return materialize(linked.where(~F.col("is_old")), "records")
+
+    def remember(self, fresh: DataFrame, batch_id: int) -> None:
         self.latest.append(changelog.newest_records(fresh, _RECORD_KEYS, "value"), batch_id)
-        return fresh
 
 
 class RoomOccupancyStream(_MovesStream):
@@ -75,14 +77,18 @@ class RoomOccupancyStream(_MovesStream):
         return _student_records(students)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        changes = _room_changes(self.advance(batch, batch_id))
+        fresh = self.fresh_records(batch, batch_id)
+        changes = _room_changes(fresh)
         counts = (
             self.output.read(batch_id, touched_keys(changes.select("room")))
             .unionByName(changes.select("room", F.col("delta").alias("occupancy")))
             .groupBy("room")
             .agg(F.sum("occupancy").alias("occupancy"))
         )
-        self.output.append(counts, batch_id)
+        self.together(
+            lambda: self.remember(fresh, batch_id),
+            lambda: self.output.append(counts, batch_id),
+        )
 
 
 class RoomStatusStream(_MovesStream):
@@ -117,15 +123,19 @@ class RoomStatusStream(_MovesStream):
         return _student_records(students).unionByName(_tagged(capacities, _CAPACITY))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.advance(self._valid_records(batch, batch_id), batch_id)
+        fresh = self.fresh_records(self._valid_records(batch, batch_id), batch_id)
         changes = _room_changes(fresh)
         capacities = fresh.where(F.col("kind") == _CAPACITY).select(
             "seq", F.col("key").alias("room"), F.col("value").cast("bigint").alias("capacity")
         )
         touched = touched_keys(changes.select("room").union(capacities.select("room")))
         steps = rooms.room_steps(changes, capacities, self.rooms.read(batch_id, touched))
-        self.rooms.append(rooms.closing_states(steps), batch_id)
-        self.emit(rooms.room_states(steps, rooms.room_order(changes, capacities)), batch_id)
+        states = rooms.room_states(steps, rooms.room_order(changes, capacities))
+        self.together(
+            lambda: self.remember(fresh, batch_id),
+            lambda: self.rooms.append(rooms.closing_states(steps), batch_id),
+            lambda: self.emit(states, batch_id),
+        )
 
     def emit(self, states: DataFrame, batch_id: int) -> None:
         self.output.append(states, batch_id)
@@ -169,6 +179,12 @@ class CapacityAlertStream(RoomStatusStream):
         return records.select("room", "seq", "step", "message")
 
 
+def forward_valid_numbers(records: DataFrame, location: str, state: str) -> DataStreamWriter:
+    """Copy a changelog of numbers to a folder or topic, in plain decimal and without invalid records."""
+    valid = changelog.accepted(changelog.typed_changelog(records, "key", "value"))
+    return write_changelog(keyed_records(valid, "key", "value"), location, f"{state}/checkpoint")
+
+
 def _tagged(records: DataFrame, kind: str) -> DataFrame:
     return records.select(F.lit(kind).alias("kind"), "key", F.col("value").cast("string"), "seq")
 

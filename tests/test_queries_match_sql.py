@@ -24,6 +24,7 @@ from tests.support import assert_matches_sql
 
 BATCH_QUERIES = {
     matrix.token_counts: matrix_sql.TOKEN_COUNTS,
+    matrix.explode_tokens: matrix_sql.MATRIX_TOKENS,
     matrix.document_word_counts: matrix_sql.DOCUMENT_WORD_COUNTS,
     matrix.top_raters: matrix_sql.TOP_RATERS,
     matrix.row_top_raters: matrix_sql.ROW_TOP_RATERS,
@@ -35,6 +36,7 @@ BATCH_QUERIES = {
     matrix.diff_results: matrix_sql.TOP_RATER_DIFFERENCES,
     matrix.read_rating_matrix: matrix_sql.LINE_FAULTS,
     matrix.unpivot_ratings: matrix_sql.UNPIVOTED_RATINGS,
+    matrix.rated_cells: matrix_sql.RATED_CELLS,
     matrix.merge_rating_lines: matrix_sql.MERGED_LINES,
     matrix.user_rating_profiles: matrix_sql.USER_RATING_PROFILES,
     matrix.top_similar_users: matrix_sql.TOP_SIMILAR_USERS,
@@ -48,6 +50,7 @@ BATCH_QUERIES = {
     graphs.connected_components: graphs_sql.CONNECTED_COMPONENTS,
     graphs.component_summary: graphs_sql.COMPONENT_SUMMARY,
     graphs.incremental_components: graphs_sql.INCREMENTAL_COMPONENTS,
+    graphs.read_component_labels: graphs_sql.COMPONENT_LABELS,
     graphs.canonical_labels: graphs_sql.CANONICAL_LABELS,
     graphs.component_members: graphs_sql.COMPONENT_MEMBERS,
     graphs.compare_partitions: graphs_sql.PARTITION_COMPARISON,
@@ -79,6 +82,7 @@ BATCH_QUERIES = {
     rooms.room_status: rooms_sql.ROOM_STATUS,
     rooms.overloaded_rooms: rooms_sql.OVERLOADED_ROOMS,
     rooms.capacity_alerts: rooms_sql.CAPACITY_ALERTS,
+    rooms.alert_records: rooms_sql.ALERT_RECORDS,
     rooms.overload_episodes: rooms_sql.OVERLOAD_EPISODES,
     rooms.student_stays: rooms_sql.STUDENT_STAYS,
     rooms.room_flows: rooms_sql.ROOM_FLOWS,
@@ -95,6 +99,7 @@ STREAM_QUERIES = {
     keyvalue.stream_replay_reads: keyvalue_sql.READ_ANSWERS,
     history.stream_throughput: history_sql.THROUGHPUT,
     history.stream_history_audit: history_sql.KEY_VERDICTS,
+    rooms.stream_typed_changelog: rooms_sql.FORWARDED_CAPACITIES,
     rooms.stream_latest_by_key: rooms_sql.CURRENT_ROOMS,
     rooms.stream_room_occupancy: rooms_sql.ROOM_OCCUPANCY,
     rooms.stream_hourly_arrivals: rooms_sql.HOURLY_ARRIVALS,
