@@ -19,7 +19,7 @@ from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyloom.errors import UnsafeOutput
 from keyloom.operators.skew import lookup_join
