@@ -1,102 +1,82 @@
 """Which titles each user is likely to rate next.
 
-A title's base chance is its share of all users. Each title the user has rated whose audience
-largely coincides with the candidate's, as a sequel's does, is an independent further reason to rate
-it, with the strength observed between the two. The score is the chance that any reason applies.
-No user is ever scored against the whole catalogue.
+A title's base chance is its share of all users. Each title that the user has rated is a further,
+independent reason to rate its nearest neighbours, as strong as the share of its raters who went on
+to them beyond chance. The score is the chance that any reason applies. A title without reasons
+cannot outrank the most popular unrated ones, so no user is scored against the whole catalogue.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.overlap import find_overlaps
 from keyloom.operators.ratings import RATING_KEYS
-from keyloom.operators.skew import lookup_join
-from keyloom.operators.sparse_similarity import both_ways
+from keyloom.operators.skew import SaltedJoin, lookup_join
+from keyloom.operators.sparse_similarity import nearest_items
 from keyloom.operators.windows import Frame, SlicedWindow, first_per_group, highest, row_count
 from keyloom.sources.scratch import materialize
 
 # Users added to each audience who did not go on to the other title; small audiences prove little.
-_DOUBT = 2
+_DOUBT = 5
 
 
-def likely_next_titles(
-    ratings: DataFrame, count: int = 10, min_overlap: Fraction = Fraction(2, 5)
-) -> DataFrame:
-    """``(user_id, place, title, score)`` for ``count`` unrated titles per user, or all if fewer."""
-    users = ratings.select("user_id").distinct().count()
-    chart = _chart(ratings)
-    base_chances = chart.select("title", (F.col("raters") / (users + 1)).alias("base"))
-    reasons = materialize(
-        _related_unrated(ratings, count, min_overlap).unionByName(
-            _popular_unrated(ratings, chart, count).withColumn("strength", F.lit(0.0))
-        ),
-        "reasons",
-    )
-    none_applies = (1 - F.max("base")) * F.exp(F.sum(F.log1p(-F.col("strength"))))
-    scores = (
-        lookup_join(reasons, base_chances, ["title"])
-        .groupBy(*RATING_KEYS)
-        .agg((1 - none_applies).alias("score"))
+def likely_next_titles(ratings: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
+    """``(user_id, place, title, score)``: ``count`` unrated titles per user, or all if fewer."""
+    rated = ratings.select(*RATING_KEYS)
+    chart = _chart(rated)
+    by_title = SaltedJoin.fit(rated, ["title"])
+    related = (
+        by_title.join(rated, _relatives(rated, chart, neighbours))
+        .select(F.col("other").alias("title"), "user_id", "base", "strength")
+        .join(rated, RATING_KEYS, "left_anti")
     )
+    taken = by_title.join(rated, chart).select("user_id", "position")
+    popular = _popular_unrated(taken, chart, count).withColumn("strength", F.lit(0.0))
+    none_applies = (1 - F.max("base")) * F.product(1 - F.col("strength"))
+    scores = related.unionByName(popular).groupBy(*RATING_KEYS).agg((1 - none_applies).alias("score"))
     best = first_per_group(scores, ["user_id"], [F.desc("score"), "title"], count)
     return best.select("user_id", "place", "title", "score")
 
 
-def _chart(ratings: DataFrame) -> DataFrame:
-    """``(title, raters, position)``, from the most rated title down."""
-    counts = materialize(ratings.groupBy("title").agg(F.count("*").alias("raters")), "raters")
-    counts = counts.withColumn("obscurity", -F.col("raters"))
+def _chart(rated: DataFrame) -> DataFrame:
+    """``(title, raters, base, position)``, with positions from the most rated title down."""
+    users = rated.select("user_id").distinct().count()
+    raters = F.col("raters")
+    counts = materialize(rated.groupBy("title").agg(F.count("*").alias("raters")), "raters")
+    counts = counts.withColumns({"base": raters / (users + 1), "obscurity": -raters})
     in_order = SlicedWindow.fit(counts, [], ["obscurity", "title"])
     return materialize(in_order.scan(counts, {"position": row_count()}).drop("obscurity"), "chart")
 
 
-def _popular_unrated(ratings: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Each user's first ``count`` unrated titles in the chart: the gaps between the rated ones."""
-    positions = chart.select("title", "position")
-    past_the_end = F.lit(chart.count() + 1).cast("bigint").alias("position")
-    taken = materialize(
-        lookup_join(ratings.select(*RATING_KEYS), positions, ["title"])
-        .drop("title")
-        .unionByName(ratings.select("user_id", past_the_end).distinct()),
-        "taken",
+def _relatives(rated: DataFrame, chart: DataFrame, neighbours: int) -> DataFrame:
+    """``(title, other, base, strength)`` for the titles that share most raters with each title."""
+    nearest = nearest_items(rated.withColumnRenamed("title", "item"), neighbours)
+    nearest = materialize(nearest.withColumnRenamed("item", "title"), "nearest")
+    by_chance = F.col("raters") * F.col("base")
+    # One standard deviation of the shared raters is put down to luck.
+    excess = F.col("similarity") - F.sqrt("similarity") - by_chance
+    strength = excess / (F.col("raters") - by_chance + _DOUBT)
+    return (
+        lookup_join(nearest, chart.select(F.col("title").alias("other"), "base"), ["other"])
+        .join(chart.select("title", "raters"), "title")
+        .where(excess > 0)
+        .select("title", "other", "base", strength.alias("strength"))
     )
+
+
+def _popular_unrated(taken: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """Each user's first ``count`` unrated titles: the gaps between the chart positions ``taken``."""
+    taken = materialize(taken, "taken")
+    past_the_end = taken.select("user_id", F.lit(chart.count() + 1).alias("position")).distinct()
+    folds = {"number": row_count(), "previous": highest("position", Frame.BEFORE)}
     gap_start = F.coalesce("previous", F.lit(0)) + 1
     gap_end = F.least(F.col("position"), F.col("number") + count) - 1
-    free = materialize(
+    free = (
         SlicedWindow.fit(taken, ["user_id"], ["position"])
-        .scan(taken, {"number": row_count(), "previous": highest("position", Frame.BEFORE)})
+        .scan(taken.union(past_the_end), folds)
         .where(gap_start <= gap_end)
-        .select("user_id", F.explode(F.sequence(gap_start, gap_end)).alias("position")),
-        "free",
-    )
-    return lookup_join(free, positions, ["position"]).select(*RATING_KEYS)
-
-
-def _related_unrated(ratings: DataFrame, count: int, min_overlap: Fraction) -> DataFrame:
-    """``(title, user_id, strength)`` for the ``count`` closest relatives of each rated title.
-
-    Titles with identical audiences are one piece of evidence, given by the first of them.
-    """
-    sets, links = find_overlaps(ratings.select(F.col("title").alias("item"), "user_id"), min_overlap)
-    related = both_ways(links)
-    followers = first_per_group(sets, ["leader"], ["item"], count).select(
-        F.col("leader").alias("other"), F.col("item").alias("relative")
-    )
-    relatives = lookup_join(
-        lookup_join(related, sets.drop("leader"), ["item"]), followers, ["other"], like=related
-    ).select(
-        F.col("item").alias("title"),
-        "relative",
-        (F.col("shared") / (F.col("size") + _DOUBT)).alias("strength"),
-    )
-    closest = first_per_group(relatives, ["title"], [F.desc("strength"), "relative"], count)
-    return (
-        lookup_join(ratings.select(*RATING_KEYS), closest, ["title"])
-        .select(F.col("relative").alias("title"), "user_id", "strength")
-        .join(ratings, RATING_KEYS, "left_anti")
+        .select("user_id", F.explode(F.sequence(gap_start, gap_end)).alias("position"))
+        .transform(materialize, "free")
     )
+    return lookup_join(free, chart, ["position"]).select(*RATING_KEYS, "base")

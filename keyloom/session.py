@@ -6,16 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Applied unless the cluster or the caller sets them.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every expression slows down loops that build many plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state never expires, so it is kept off the heap and checkpointed as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    # Recording a Python call site for every expression slows down loops that build many plans.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -6,10 +6,13 @@ is overwritten and no rename has to be atomic. A table has one writer at a time.
 
 from __future__ import annotations
 
+import abc
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,8 +100,8 @@ class AppendTable(_CommittedFolders):
         return self._scan(self.commits()).drop(_BATCH)
 
 
-class _MergedTable(AppendTable):
-    """Batches of changes that are merged by key when read.
+class _MergedTable(AppendTable, abc.ABC):
+    """Batches of changes, with at most one row per key each, that are merged when read.
 
     A batch costs a write of its own size. Every ``compact_every`` batches the merged rows are
     stored, which bounds what a read has to merge.
@@ -135,36 +138,41 @@ class _MergedTable(AppendTable):
 
         ``only`` selects rows by their key columns and is applied ahead of the merge.
         """
-        rows = self._scan(self._current(before))
-        return self._merge(only(rows) if only else rows).select(*self._schema.names[:-1])
+        commits = self._current(before)
+        rows = only(self._scan(commits)) if only else self._scan(commits)
+        merged = self._merge(rows.groupBy(*self._keys)) if len(commits) > 1 else rows
+        return merged.where(self._is_live()).select(*self._schema.names[:-1])
 
     def _current(self, before: int | None) -> list[Commit]:
         commits = [commit for commit in self.commits() if before is None or commit.number < before]
         fulls = [place for place, commit in enumerate(commits) if commit.kind == _FULL]
         return commits[max(fulls, default=0) :]
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    @abc.abstractmethod
+    def _merge(self, by_key: GroupedData) -> DataFrame:
+        """One row per key from the rows of several batches."""
+
+    @abc.abstractmethod
+    def _is_live(self) -> Column:
+        """False for a merged row that stands for no row."""
 
 
 class UpsertTable(_MergedTable):
-    """A batch holds one row per key, which replaces the earlier one. All-null values delete."""
+    """A batch's row replaces the earlier one of its key. A row whose values are all null deletes."""
+
+    def _merge(self, by_key: GroupedData) -> DataFrame:
+        newest = F.max_by(F.struct(*self._values), _BATCH).alias("newest")
+        return by_key.agg(newest).select(*self._keys, "newest.*")
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*self._keys)
-            .agg(F.max_by(F.struct(*self._values), _BATCH).alias("newest"))
-            .select(*self._keys, "newest.*")
-            .dropna(how="all", subset=self._values)
-        )
+    def _is_live(self) -> Column:
+        return functools.reduce(operator.or_, (F.col(name).isNotNull() for name in self._values))
 
 
 class SumTable(_MergedTable):
-    """A batch holds amounts to add to each key. A key whose sums are all zero has no row."""
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*self._keys)
-            .agg(*(F.sum(name).alias(name) for name in self._values))
-            .where(F.exists(F.array(*self._values), lambda amount: amount != 0))
-        )
+    """A batch's row holds amounts to add to its key. A key whose sums are all zero has no row."""
+
+    def _merge(self, by_key: GroupedData) -> DataFrame:
+        return by_key.agg(*(F.sum(name).alias(name) for name in self._values))
+
+    def _is_live(self) -> Column:
+        return functools.reduce(operator.or_, (F.col(name) != 0 for name in self._values))

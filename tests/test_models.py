@@ -143,6 +143,13 @@ def test_the_prefix_filter_misses_no_pair(spark, threshold):
     assert rows(overlapping_pairs(members, threshold)) == expected
 
 
+def test_one_very_wide_line_does_not_pair_all_users(spark, tmp_path):
+    lines = ["wide" + ",5" * 50_000, "narrow,,,1,,,,01"]
+    nearest = matrix.top_similar_users(spark, write_data_dir(tmp_path, rating_lines=enumerate(lines)))
+    others = [(7, 2), *((user, 1) for user in (1, 2, 4, 5, 6, 8, 9, 10, 11))]
+    assert [row[2:] for row in rows(nearest.where("user_id = 3"))] == others
+
+
 def test_one_user_who_rates_everything_does_not_pair_all_titles(spark):
     """Pairing these titles would take five billion rows."""
     titles = spark.range(100_000).select(F.format_string("t%06d", "id").alias("title"), "id")
