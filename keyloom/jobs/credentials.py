@@ -43,7 +43,7 @@ def load_hashes(spark: SparkSession, credentials: str, table: str) -> DataFrame:
 
 
 def rehash_weak(spark: SparkSession, attempts: str, table: str, cost: int) -> DataFrame:
-    """Raise the weaker hashes of a hash table to a cost, using the passwords of successful logins."""
+    """Raise the weaker hashes of a table to a cost, using the passwords of successful logins."""
     require_cost(cost)
     hashes = hash_table(spark, table)
     accounts, logins = hashes.read(), read_table(spark, attempts, LOGIN_ATTEMPTS)

@@ -19,7 +19,8 @@ def token_counts(spark: SparkSession, source: str, output: str, *, sep: str = ",
 
 def top_raters(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write 'title,user,user,...' with the users who gave each title its highest rating."""
-    return _as_rater_lists(matrix.top_raters(read_rating_matrix(spark, source, strict=strict)), output)
+    wide = read_rating_matrix(spark, source, strict=strict)
+    return _as_rater_lists(matrix.top_raters(wide), output)
 
 
 def row_top_raters(
@@ -69,7 +70,9 @@ def load_matrix(
     return write_table(read_rating_matrix(spark, source, quarantine, strict), output)
 
 
-def unpivot_matrix(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
+def unpivot_matrix(
+    spark: SparkSession, source: str, output: str, *, strict: bool = False
+) -> DataFrame:
     """Write the ratings in a table of numbered matrix lines as (title, user_id, rating).
 
     Returns every cell, unrated ones included.
@@ -79,7 +82,9 @@ def unpivot_matrix(spark: SparkSession, source: str, output: str, *, strict: boo
     return cells.select("line_id", "user_id", "title", "rating")
 
 
-def merge_matrix(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
+def merge_matrix(
+    spark: SparkSession, source: str, output: str, *, strict: bool = False
+) -> DataFrame:
     """Merge a table of numbered matrix lines into clean matrix files with one line per title."""
     merged = materialize(matrix.merge_lines(_numbered_matrix(spark, source, strict)), "merged")
     write_delimited(merged.select("line"), output)
@@ -88,7 +93,8 @@ def merge_matrix(spark: SparkSession, source: str, output: str, *, strict: bool
 
 def compact_ratings(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Compact a rating changelog into a table with one row per title and user."""
-    return write_table(ratings.current_ratings(read_table(spark, source, schemas.RATING_LOG)), output)
+    log = read_table(spark, source, schemas.RATING_LOG)
+    return write_table(ratings.current_ratings(log), output)
 
 
 def _numbered_matrix(spark: SparkSession, source: str, strict: bool) -> DataFrame:

@@ -46,7 +46,8 @@ def capacity_alerts(
     """Backfill the whole history of over-capacity alerts as a table."""
     typed = _typed(spark, capacities)
     _set_aside_rejected(typed, quarantine, strict)
-    alerts = rooms.capacity_alerts(read_table(spark, students, STUDENT_LOG), changelog.accepted(typed))
+    moves = read_table(spark, students, STUDENT_LOG)
+    alerts = rooms.capacity_alerts(moves, changelog.accepted(typed))
     return write_table(alerts, output)
 
 

@@ -20,7 +20,7 @@ def audience_segments(
     k-means. Positions are hashed into a fixed number of ``dimensions``, so the model has the same
     size however wide the matrix is.
     """
-    audience = F.array_compact(F.transform("cells", lambda cell, offset: F.when(cell != "", offset)))
+    audience = F.array_compact(F.transform("cells", lambda cell, user: F.when(cell != "", user)))
     lines = wide.withColumn("audience", audience).drop("cells")
     lines = materialize(lines, "audiences").where(F.size("audience") > 0)
     kept = [name for name in wide.columns if name != "cells"]

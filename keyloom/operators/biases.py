@@ -38,7 +38,8 @@ def bias_adjusted_ratings(
             """Add to each title the sum of its raters' best biases for an ``amount`` per rating."""
             bias = F.sum("amount") / (F.count("*") + shrinkage)
             raters = join_users(amounts.groupBy("user_id").agg(bias.alias("bias")))
-            return titles.join(raters.groupBy("title").agg(F.sum("bias").alias("absorbed")), "title")
+            absorbed = raters.groupBy("title").agg(F.sum("bias").alias("absorbed"))
+            return titles.join(absorbed, "title")
 
         def multiply(state: DataFrame) -> DataFrame:
             amounts = join_titles(state.select("title", F.col("direction").alias("amount")))

@@ -69,7 +69,9 @@ def rekey_changes(records: DataFrame, key: str, value: str) -> DataFrame:
     def change(step: int, group: Column, delta: int) -> Column:
         return F.struct(F.lit(step).alias("step"), group.alias(value), F.lit(delta).alias("delta"))
 
-    steps = F.array(change(REMOVAL_STEP, F.col("previous"), -1), change(ADDITION_STEP, F.col(value), 1))
+    steps = F.array(
+        change(REMOVAL_STEP, F.col("previous"), -1), change(ADDITION_STEP, F.col(value), 1)
+    )
     return (
         records.select("seq", key, F.inline(steps))
         .where(F.col(value).isNotNull())
@@ -77,7 +79,9 @@ def rekey_changes(records: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def typed_changelog(log: DataFrame, key: str, value: str, integer_type: str = "bigint") -> DataFrame:
+def typed_changelog(
+    log: DataFrame, key: str, value: str, integer_type: str = "bigint"
+) -> DataFrame:
     """Convert ``value`` to a number, keep the original as ``text``, and give each record a status.
 
     The status is ``no_key``, ``deleted`` for a null value, ``set``, or ``invalid`` for text that is

@@ -31,7 +31,7 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """``(vertex, component)`` for every end of an edge; a component is named by its smallest vertex.
+    """``(vertex, component)`` for every end of an edge; the label is the smallest vertex.
 
     Raises ``NotConverged`` rather than return labels that could still merge.
     """
@@ -77,7 +77,7 @@ def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def in_chunks(stored: DataFrame) -> DataFrame:
-    """A stored table in no more partitions than its size warrants, so that chunks are well filled."""
+    """A stored table in no more partitions than its size warrants, so that chunks are full."""
     smallest = setting(stored.sparkSession, MIN_SLICE_ROWS)
     return stored.coalesce(stored.count() // smallest + 1)
 
@@ -100,7 +100,8 @@ def vertices_of(edges: DataFrame) -> DataFrame:
 
 def unlabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The ends of edges that have no label yet, each as a component of its own."""
-    return vertices_of(edges).join(labels, "vertex", "left_anti").withColumn("component", F.col("vertex"))
+    new = vertices_of(edges).join(labels, "vertex", "left_anti")
+    return new.withColumn("component", F.col("vertex"))
 
 
 def incremental_components(
@@ -120,7 +121,9 @@ def incremental_components(
         "known",
     )
     shared = known.where(F.col("groups") > 1).select("vertex", F.col("component").alias("src"))
-    bridges = lookup_join(memberships, shared, ["vertex"]).select("src", F.col("component").alias("dst"))
+    bridges = lookup_join(memberships, shared, ["vertex"]).select(
+        "src", F.col("component").alias("dst")
+    )
     merged = connected_components(contract(edges, known).unionByName(bridges), max_passes)
     vertices = known.select("vertex", "component", F.lit(False).alias("is_new")).unionByName(
         unlabelled(edges, known).withColumn("is_new", F.lit(True))
@@ -129,7 +132,7 @@ def incremental_components(
 
 
 def component_summary(edges: DataFrame) -> DataFrame:
-    """Per component: vertices, distinct edges, independent cycles, and the vertex of highest degree."""
+    """Per component: vertices, distinct edges, independent cycles, and the busiest vertex."""
     graph = materialize(distinct_edges(edges), "edges")
     degrees = (
         graph.where(F.col("src") != F.col("dst"))

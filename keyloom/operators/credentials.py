@@ -20,7 +20,8 @@ REFUSED_SLOT = 0
 def hash_requests(batches: DataFrame) -> DataFrame:
     """``(request_id, slot, status, prefix, pw_hash)`` for each password of the hash requests.
 
-    A request is refused as ``empty_list`` or ``bad_cost``; a password is ``ok`` or ``bad_password``.
+    A request is refused as ``empty_list`` or ``bad_cost``. Otherwise each password is ``ok`` or a
+    ``bad_password``.
     """
     cost = F.col("log_rounds")
     refusal = F.when(_is_empty("passwords"), "empty_list").when(
@@ -43,7 +44,7 @@ def hash_requests(batches: DataFrame) -> DataFrame:
 def check_requests(batches: DataFrame) -> DataFrame:
     """``(request_id, slot, status, ok)`` for each password and hash of the check requests.
 
-    A request is refused as ``empty_list`` or ``unequal_lists``; every other position is ``checked``.
+    A request is refused as ``empty_list`` or ``unequal_lists``. Otherwise each slot is ``checked``.
     """
     refusal = F.when(_is_empty("passwords") | _is_empty("hashes"), "empty_list").when(
         F.size("passwords") != F.size("hashes"), "unequal_lists"
@@ -135,7 +136,8 @@ def _slots(batches: DataFrame, op: str, refusal: Column, items: Column) -> DataF
         batches.where(F.col("op") == op)
         .distinct()
         .withColumn("refusal", refusal)
-        .select("request_id", "log_rounds", "refusal", F.posexplode_outer(served).alias("slot", "item"))
+        .select("*", F.posexplode_outer(served).alias("slot", "item"))
+        .drop("op", "passwords", "hashes")
         .withColumn("slot", F.coalesce(F.col("slot") + 1, F.lit(REFUSED_SLOT)))
         .transform(_deal_out, "request_id", "slot")
     )

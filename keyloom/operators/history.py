@@ -65,7 +65,7 @@ def throughput(history: DataFrame) -> DataFrame:
 def latency_quantiles(
     history: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
 ) -> DataFrame:
-    """``(op, permille, latency_us)`` from a mergeable sketch whose rank error is ``1 / accuracy``."""
+    """``(op, permille, latency_us)`` from a sketch whose error in rank is ``1 / accuracy``."""
     shares = [permille / 1000 for permille in permilles]
     return (
         history.where(F.col("end_us").isNotNull())
@@ -114,7 +114,7 @@ def outage_windows(history: DataFrame, min_gap_us: int = 250_000) -> DataFrame:
 
 
 def peak_concurrency(history: DataFrame) -> DataFrame:
-    """Per second: the calls ``started``, the ``peak`` in flight at any start, and its first moment."""
+    """Per second: the calls ``started``, the ``peak`` in flight, and when it was first reached."""
     calls = history.where(F.col("end_us") > F.col("start_us"))
     opens = F.struct(F.col("start_us").alias("time_us"), F.lit(1).alias("change"))
     closes = F.struct(F.col("end_us").alias("time_us"), F.lit(-1).alias("change"))
@@ -151,7 +151,8 @@ def history_problems(history: DataFrame) -> DataFrame:
         .select("op_id", F.explode(F.array_compact(problems)).alias("problem"))
     )
     value = F.col("kv_value")
-    puts = history.where((F.col("op") == "put") & value.isNotNull()).select("op_id", "kv_key", value)
+    is_write = (F.col("op") == "put") & value.isNotNull()
+    puts = history.where(is_write).select("op_id", "kv_key", value)
     repeated = (
         SlicedWindow.fit(puts, ["kv_key", "kv_value"], ["op_id"])
         .scan(puts, {"puts": row_count(Frame.WHOLE)})
@@ -173,7 +174,7 @@ def link_records(records: DataFrame) -> DataFrame:
         other = F.col(neighbour)
         same_call = (other.op == F.col("op")) & (other.kv_key == F.col("kv_key"))
         fits = (F.col("event") == own_event) & (other.event == other_event) & same_call
-        return F.when(fits, F.struct(other.time_us.alias("time_us"), other.kv_value.alias("kv_value")))
+        return F.when(fits, other.dropFields("event", "op", "kv_key"))
 
     partner = F.coalesce(
         partner_if("next", INVOCATION, RESPONSE), partner_if("previous", RESPONSE, INVOCATION)

@@ -26,7 +26,7 @@ def is_get() -> Column:
 
 
 def effective_calls(log: DataFrame) -> DataFrame:
-    """``(seq, kv_key, kv_value)`` of the writes and gets, with a null value for exactly the gets."""
+    """``(seq, kv_key, kv_value)`` of the writes and gets; exactly the gets have a null value."""
     written = F.when(is_write(), F.col("kv_value")).alias("kv_value")
     return log.where(is_write() | is_get()).select("seq", "kv_key", written)
 
@@ -83,7 +83,8 @@ def snapshot_diff(log: DataFrame, earlier: datetime, later: datetime) -> DataFra
         .groupBy("kv_key")
         .agg(value_at(earlier).alias("old_value"), value_at(later).alias("new_value"))
         .where(new.isNotNull() & ~new.eqNullSafe(old))
-        .select("kv_key", F.when(old.isNull(), "added").otherwise("changed").alias("kind"), old, new)
+        .withColumn("kind", F.when(old.isNull(), "added").otherwise("changed"))
+        .select("kv_key", "kind", old, new)
     )
 
 

@@ -85,7 +85,8 @@ def judge_zones(zones: DataFrame, like: DataFrame | None = None) -> DataFrame:
     too_early = F.when(~is_initial(), F.col("first_put_start") - F.col("first_get_end"))
     order_conflict = _is_true((overlap > 0) | (~is_junk & (F.col("later_lo") < hi)))
     read_before_write = _is_true(too_early > 0)
-    score = F.when(is_junk, JUNK).when(order_conflict | read_before_write, VIOLATING).otherwise(SOUND)
+    violates = order_conflict | read_before_write
+    score = F.when(is_junk, JUNK).when(violates, VIOLATING).otherwise(SOUND)
     return swept.select(
         *ordered.columns,
         order_conflict.alias("order_conflict"),

@@ -89,7 +89,8 @@ def top_rater_counts(wide: DataFrame) -> DataFrame:
 def top_raters(wide: DataFrame) -> DataFrame:
     """``(title, max_rating, users)`` over all lines of a title; a user is listed once per line."""
     holders = F.sort_array(F.collect_list(F.array_repeat("user_id", F.col("lines").cast("int"))))
-    return top_rater_counts(wide).groupBy("title", "max_rating").agg(F.flatten(holders).alias("users"))
+    users = F.flatten(holders).alias("users")
+    return top_rater_counts(wide).groupBy("title", "max_rating").agg(users)
 
 
 def user_rating_profiles(wide: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def top_similar_users(numbered: DataFrame, count: int = 10) -> DataFrame:
 
 def coinciding_titles(ratings: DataFrame, threshold: Fraction = HALF) -> DataFrame:
     """The title pairs whose sets of ``(user, rating)`` have at least this Jaccard overlap."""
-    return overlapping_pairs(title_features(ratings), threshold).toDF("title_a", "title_b", "jaccard")
+    pairs = overlapping_pairs(title_features(ratings), threshold)
+    return pairs.toDF("title_a", "title_b", "jaccard")
 
 
 def similar_title_clusters(ratings: DataFrame, threshold: Fraction = HALF) -> DataFrame:

@@ -34,7 +34,8 @@ def likely_next_titles(ratings: DataFrame, count: int = 10, neighbours: int = 10
     taken = by_title.join(rated, chart).select("user_id", "position")
     popular = _popular_unrated(taken, chart, count).withColumn("strength", F.lit(0.0))
     none_applies = (1 - F.max("base")) * F.product(1 - F.col("strength"))
-    scores = related.unionByName(popular).groupBy(*RATING_KEYS).agg((1 - none_applies).alias("score"))
+    reasons = related.unionByName(popular)
+    scores = reasons.groupBy(*RATING_KEYS).agg((1 - none_applies).alias("score"))
     best = first_per_group(scores, ["user_id"], [F.desc("score"), "title"], count)
     return best.select("user_id", "place", "title", "score")
 
@@ -66,7 +67,7 @@ def _relatives(rated: DataFrame, chart: DataFrame, neighbours: int) -> DataFrame
 
 
 def _popular_unrated(taken: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Each user's first ``count`` unrated titles: the gaps between the chart positions ``taken``."""
+    """Each user's first ``count`` unrated titles: the gaps between the positions ``taken``."""
     taken = materialize(taken, "taken")
     past_the_end = taken.select("user_id", F.lit(chart.count() + 1).alias("position")).distinct()
     folds = {"number": row_count(), "previous": highest("position", Frame.BEFORE)}

@@ -11,7 +11,9 @@ from keyloom.operators.skew import repeat_rows
 from keyloom.operators.windows import SlicedWindow, total
 
 
-def sorted_output(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def sorted_output(
+    rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows from 1 in ``line_no``, in one global order or in one per ``within`` group.
 
     Equal rows are counted before the sort and expanded after it, so neither a large group nor a

@@ -52,7 +52,7 @@ def find_overlaps(members: DataFrame, threshold: Fraction = HALF) -> Overlaps:
 
 
 def overlapping_pairs(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """``(item, other, jaccard)`` with ``item < other``, for every pair at or above the threshold."""
+    """``(item, other, jaccard)`` with ``item < other``, for each pair that overlaps enough."""
     sets, links = find_overlaps(members, threshold)
     leader = F.col("leader")
     within_sets = sets.where(F.col("item") != leader).select(leader, leader, F.lit(1.0)).distinct()
@@ -62,7 +62,9 @@ def overlapping_pairs(members: DataFrame, threshold: Fraction = HALF) -> DataFra
         followers = sets.select(leader.alias(side), F.col("item").alias("follower"))
         pairs = tiled_join(pairs, followers, [side]).drop(side).withColumnRenamed("follower", side)
     return pairs.where(~F.col("is_one_set") | (F.col("item") < F.col("other"))).select(
-        F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"), "jaccard"
+        F.least("item", "other").alias("item"),
+        F.greatest("item", "other").alias("other"),
+        "jaccard",
     )
 
 
@@ -118,7 +120,7 @@ def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(ranked: DataFrame, features: list[str], threshold: Fraction) -> DataFrame:
-    """Pairs of a larger ``item`` and a smaller ``other`` that the skipped features could complete."""
+    """Pairs of a larger ``item`` and a smaller ``other`` that skipped features could complete."""
 
     def front(least_share: Fraction) -> DataFrame:
         skippable = _ceil(F.col("size"), least_share) - 1
@@ -147,7 +149,8 @@ def _candidates(ranked: DataFrame, features: list[str], threshold: Fraction) ->
 def _verified(
     candidates: DataFrame, ranked: DataFrame, features: list[str], threshold: Fraction
 ) -> DataFrame:
-    probes = tiled_join(candidates, ranked.select(F.col("item").alias("other"), *features), ["other"])
+    smaller = ranked.select(F.col("item").alias("other"), *features)
+    probes = tiled_join(candidates, smaller, ["other"])
     shared = F.col("shared")
     return (
         probes.join(ranked, ["item", *features], "left_semi")

@@ -29,7 +29,8 @@ def title_rating_stats(ratings: DataFrame) -> DataFrame:
     """
     by_title = Window.partitionBy("title")
     users = F.col("users")
-    reaches_middle = 2 * F.sum(users).over(by_title.orderBy("rating")) >= F.sum(users).over(by_title)
+    so_far = F.sum(users).over(by_title.orderBy("rating"))
+    reaches_middle = 2 * so_far >= F.sum(users).over(by_title)
     return (
         ratings.groupBy("title", "rating")
         .agg(F.count("*").alias("users"))

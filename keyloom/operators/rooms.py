@@ -1,7 +1,7 @@
 """Room occupancy and over-capacity alerts, from a changelog of students and one of capacities.
 
-``students`` has ``seq``, ``student`` and ``room``; ``capacities`` has ``seq``, ``room`` and a numeric
-``capacity``. Both are in one ``seq`` order, and in both a null value deletes the key.
+``students`` has ``seq``, ``student`` and ``room``; ``capacities`` has ``seq``, ``room`` and a
+numeric ``capacity``. Both are in one ``seq`` order, and in both a null value deletes the key.
 """
 
 from __future__ import annotations
@@ -94,7 +94,8 @@ def room_steps(
 
 def closing_states(steps: DataFrame) -> DataFrame:
     """``(room, occupancy, capacity)`` after all steps."""
-    last_setting = F.max_by("setting", F.when(F.col("setting").isNotNull(), F.struct("seq", "step")))
+    set_at = F.when(F.col("setting").isNotNull(), F.struct("seq", "step"))
+    last_setting = F.max_by("setting", set_at)
     return steps.groupBy("room").agg(
         F.sum("delta").alias("occupancy"), last_setting["capacity"].alias("capacity")
     )
@@ -120,7 +121,7 @@ def room_states(steps: DataFrame, order: SlicedWindow, *more: Mapping[str, Fold]
 
 
 def alerts(states: DataFrame) -> DataFrame:
-    """``(room, seq, step, message)``: the occupancy while overloaded, and ``OK`` once on recovery."""
+    """``(room, seq, step, message)``: the occupancy while overloaded, then ``OK`` once."""
     overloaded = is_overloaded(F.col("occupancy"), F.col("capacity"))
     message = F.when(overloaded, F.col("occupancy").cast("string")).otherwise(RECOVERED)
     return states.where(overloaded | F.col("was_overloaded")).select(
@@ -130,7 +131,8 @@ def alerts(states: DataFrame) -> DataFrame:
 
 def alert_records(alert_rows: DataFrame) -> DataFrame:
     """Alerts as string records keyed by room."""
-    return alert_rows.select("seq", "step", F.col("room").alias("key"), F.col("message").alias("value"))
+    records = alert_rows.withColumnsRenamed({"room": "key", "message": "value"})
+    return records.select("seq", "step", "key", "value")
 
 
 def capacity_alerts(students: DataFrame, capacities: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def capacity_alerts(students: DataFrame, capacities: DataFrame) -> DataFrame:
 
 
 def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
-    """One row per unbroken overload of a room: its start, its end if any, its alerts and its peak."""
+    """One row per unbroken overload of a room: its start, any end, its alerts and its peak."""
     steps = room_steps(room_changes(students), capacities)
     overloaded = is_overloaded(F.col("occupancy"), F.col("capacity"))
     # An episode starts at the last step that found the room not overloaded.

@@ -175,7 +175,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
             *left.columns, _piece_of(left, height).alias("_row"), _every_piece(width).alias("_col")
         )
         right = lookup_join(right, grids, keys, "left").select(
-            *right.columns, _every_piece(height).alias("_row"), _piece_of(right, width).alias("_col")
+            *right.columns,
+            _every_piece(height).alias("_row"),
+            _piece_of(right, width).alias("_col"),
         )
         keys += ["_row", "_col"]
     # A fixed number of tasks: sizing them by input bytes would ignore how much a tile emits.

@@ -38,8 +38,8 @@ def similarity_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
     """What to add to ``shared_features(before)`` when members come and go.
 
     ``changes`` has the columns of ``before`` and a ``sign`` of +1 or -1. ``before`` needs only the
-    features that change. With D the changes and S the sum of the old and new members, the difference
-    is (D Sᵀ + S Dᵀ) / 2, so unchanged members are never paired with each other.
+    features that change. With D the changes and S the sum of the old and new members, the
+    difference is (D Sᵀ + S Dᵀ) / 2, so unchanged members are never paired with each other.
     """
     features = feature_columns(before)
     old_and_new = (
@@ -66,10 +66,8 @@ def nearest_items(members: DataFrame, count: int = 10) -> DataFrame:
     common = _common_features(members)
     if common is None:
         return best_others(both_ways(shared_features(members)), count)
-    masks = materialize(
-        members.join(F.broadcast(common), features).groupBy("item").agg(F.bit_or("bit").alias("mask")),
-        "masks",
-    )
+    bits = members.join(F.broadcast(common), features)
+    masks = materialize(bits.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
     rare = members.join(F.broadcast(common), features, "left_anti")
     masked = lookup_join(rare, masks, ["item"], "left", like=members).select(
         *features, F.struct("item", F.coalesce("mask", F.lit(0)).alias("mask")).alias("item")

@@ -15,7 +15,7 @@ from keyloom.operators.linearizability import (
     value_zones,
 )
 from keyloom.operators.skew import lookup_join
-from keyloom.operators.windows import Frame, SlicedWindow, lowest, nearest, total
+from keyloom.operators.windows import Fold, Frame, SlicedWindow, lowest, nearest, total
 from keyloom.sources.scratch import materialize
 
 _UNEXPLAINED = "unexplained"
@@ -42,7 +42,9 @@ def _overwrite_times(calls: DataFrame) -> DataFrame:
     """Per value, the earliest end among the puts that overwrite it."""
     own_end = F.when(is_put(), F.coalesce("end_us", F.lit(LATEST))).otherwise(EARLIEST)
     settled = (
-        calls.where(is_put() | is_initial()).groupBy(*ZONE_KEYS).agg(F.max(own_end).alias("time_us"))
+        calls.where(is_put() | is_initial())
+        .groupBy(*ZONE_KEYS)
+        .agg(F.max(own_end).alias("time_us"))
     )
     puts = calls.where(is_put() & F.col("end_us").isNotNull()).select(
         *ZONE_KEYS, F.col("start_us").alias("time_us"), "op_id", "end_us"
@@ -80,35 +82,53 @@ def version_staleness(history: DataFrame) -> DataFrame:
     Reads that no earlier write explains fit no k; they are counted and otherwise left out.
     """
     zones = materialize(judge_zones(value_zones(_attribute_reads(history)), like=history), "zones")
+    is_unexplained = F.col("kv_value") == _UNEXPLAINED
+    keys = zones.groupBy("kv_key").agg(
+        F.sum("gets").alias("reads"),
+        F.sum(F.when(is_unexplained, F.col("gets")).otherwise(0)).alias("unexplained_reads"),
+        F.bool_or("order_conflict").alias("conflicts"),
+    )
+
+    def versions(writes_between: str) -> Column:
+        return F.when(F.col("conflicts"), F.greatest(writes_between, F.lit(1))).otherwise(0) + 1
+
+    return keys.join(_writes_between(zones), "kv_key", "left").select(
+        "kv_key",
+        "reads",
+        "unexplained_reads",
+        versions("forced").alias("k_at_least"),
+        versions("placed").alias("k_estimate"),
+    )
+
+
+def _writes_between(zones: DataFrame) -> DataFrame:
+    """Per key, the most writes between any write and its last read.
+
+    A write is *due* at its zone's ``lo``. ``placed`` counts those that fall due in between, and
+    ``forced`` is a lower bound on those that also start in between.
+    """
     lo, hi = F.col("lo"), F.col("hi")
     is_write = (F.col("puts") > 0) & lo.isNotNull()
 
     def event(happens: Column, time: Column, kind: int) -> Column:
         return F.when(happens, F.struct(time.alias("time_us"), F.lit(kind).alias("kind")))
 
-    def is_kind(kind: int) -> Column:
-        return F.col("kind") == kind
+    def count_of(kind: int) -> Fold:
+        return total((F.col("kind") == kind).cast("int"))
 
     def count_at(name: str, kind: int) -> Column:
-        return F.coalesce(F.max(F.when(is_kind(kind), F.col(name))), F.lit(0))
+        return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col(name))), F.lit(0))
 
-    events = F.array(
+    happenings = F.array(
         event(is_initial() | (is_write & (hi > lo)), hi, _LAST_READ),
         event(is_write, F.col("first_put_start"), _WRITE_STARTS),
         event(is_write, lo, _WRITE_DUE),
     )
-    in_time = SlicedWindow.fit(
-        history.withColumnRenamed("start_us", "time_us"), ["kv_key"], ["time_us"], ["kind", "kv_value"]
-    )
+    events = zones.select(*ZONE_KEYS, "order.tie", F.inline(F.array_compact(happenings)))
     due_before_read = count_at("due", _LAST_READ)
-    between = (
-        in_time.scan(
-            zones.select(*ZONE_KEYS, F.inline(F.array_compact(events))),
-            {
-                "started": total(is_kind(_WRITE_STARTS).cast("int")),
-                "due": total(is_kind(_WRITE_DUE).cast("int")),
-            },
-        )
+    return (
+        SlicedWindow.fit(events, ["kv_key"], ["time_us", "kind", "tie"], then_by=["kv_value"])
+        .scan(events, {"started": count_of(_WRITE_STARTS), "due": count_of(_WRITE_DUE)})
         .groupBy(*ZONE_KEYS)
         .agg(
             (due_before_read - count_at("started", _WRITE_DUE)).alias("forced"),
@@ -117,23 +137,6 @@ def version_staleness(history: DataFrame) -> DataFrame:
         .groupBy("kv_key")
         .agg(F.max("forced").alias("forced"), F.max("placed").alias("placed"))
     )
-    is_unexplained = F.col("kv_value") == _UNEXPLAINED
-    keys = zones.groupBy("kv_key").agg(
-        F.sum("gets").alias("reads"),
-        F.sum(F.when(is_unexplained, F.col("gets")).otherwise(0)).alias("unexplained_reads"),
-        F.bool_or("order_conflict").alias("conflicts"),
-    )
-
-    def versions(writes_between: str) -> Column:
-        return F.when(F.col("conflicts"), F.greatest(writes_between, F.lit(1))).otherwise(0) + 1
-
-    return keys.join(between, "kv_key", "left").select(
-        "kv_key",
-        "reads",
-        "unexplained_reads",
-        versions("forced").alias("k_at_least"),
-        versions("placed").alias("k_estimate"),
-    )
 
 
 def _attribute_reads(history: DataFrame) -> DataFrame:

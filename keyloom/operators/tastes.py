@@ -74,7 +74,7 @@ def learn_tastes(
 
 
 def _best_profiles(ratings: DataFrame, key: str, rank: int, shrinkage: float) -> DataFrame:
-    """A ridge regression per ``key`` of each rating's ``amount`` on the other side's ``profile``."""
+    """A ridge regression per ``key`` of the ``amount`` on the other side's ``profile``."""
     other = F.col("profile")
     inputs = [F.lit(1.0), *(other[place + 1] for place in range(rank))]
     gram = [

@@ -98,7 +98,7 @@ def hourly_room_status(
         "newest.room",
         F.lag("newest.room").over(Window.partitionBy("student").orderBy("hour")).alias("previous"),
     )
-    changes = rekey_changes(moves, "student", "room").select("room", F.col("seq").alias("hour"), "delta")
+    changes = rekey_changes(moves, "student", "room").withColumnRenamed("seq", "hour")
     by_room = Window.partitionBy("room").orderBy("hour")
     return (
         changes.unionByName(hourly_values(capacities, "room", "capacity"), allowMissingColumns=True)

@@ -164,8 +164,8 @@ class SlicedWindow:
     ) -> DataFrame:
         """Add one column per fold. A step may use the columns of earlier steps.
 
-        All steps share one shuffle of ``rows``, which must be deterministic. With ``distinct``, that
-        shuffle also removes repeated rows, unless one row is repeated so often that its copies
+        All steps share one shuffle of ``rows``, which must be deterministic. With ``distinct``,
+        that shuffle also removes repeated rows, unless one row is repeated so often that its copies
         have to be combined beforehand.
         """
         if self.cuts is None:

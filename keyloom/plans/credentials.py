@@ -35,7 +35,8 @@ def hash_passwords(spark: SparkSession, data_dir: str, cost: int = 4) -> DataFra
 
 def verify_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each login attempt matches its account's stored hash."""
-    attempts, accounts = load(spark, data_dir, "login_attempts"), load(spark, data_dir, "credentials")
+    attempts = load(spark, data_dir, "login_attempts")
+    accounts = load(spark, data_dir, "credentials")
     return credentials.verify_passwords(attempts, accounts)
 
 

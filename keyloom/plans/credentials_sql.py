@@ -2,7 +2,8 @@
 
 HASH_AUDIT = r"""
 SELECT account_id,
-       CASE WHEN pw_hash IS NULL THEN 'missing' WHEN sound THEN 'valid' ELSE 'malformed' END AS status,
+       CASE WHEN pw_hash IS NULL THEN 'missing'
+            WHEN sound THEN 'valid' ELSE 'malformed' END AS status,
        CASE WHEN sound THEN try_cast(pw_hash[5:6] AS INTEGER) END AS cost,
        CASE WHEN sound THEN count(*) OVER (PARTITION BY sound, pw_hash[8:29]) - 1 END
          AS salt_shared_with,

@@ -18,7 +18,8 @@ runs AS (SELECT DISTINCT run_name FROM label_lines WHERE run_name <> 'baseline')
 
 # Spreads the smallest vertex along the edges of {graph} until no label falls.
 _COMPONENTS = """
-arcs AS MATERIALIZED (SELECT DISTINCT unnest([src, dst]) AS a, unnest([dst, src]) AS b FROM {graph}),
+arcs AS MATERIALIZED (
+  SELECT DISTINCT unnest([src, dst]) AS a, unnest([dst, src]) AS b FROM {graph}),
 components(vertex, component) USING KEY (vertex) AS (
   SELECT DISTINCT a, a FROM arcs
   UNION ALL
@@ -71,7 +72,8 @@ PARTITION_COMPARISON = f"""
 WITH {_LABELS},
 sides AS (
   SELECT runs.run_name, vertex,
-         count(*) = 2 AND count(DISTINCT labels.run_name) = 2 AND count(DISTINCT component) = 1 AS same
+         count(*) = 2 AND count(DISTINCT labels.run_name) = 2
+           AND count(DISTINCT component) = 1 AS same
   FROM runs JOIN labels ON labels.run_name IN (runs.run_name, 'baseline') GROUP BY ALL)
 SELECT run_name, count(vertex) AS vertices, count(*) FILTER (NOT same) AS mismatches,
        count(*) FILTER (NOT same) = 0 AS equivalent

@@ -29,7 +29,8 @@ KEY_VERDICTS = f"""
 WITH {_ZONES}
 SELECT *, junk_reads + violating_values = 0 AS linearizable
 FROM (SELECT kv_key, (SELECT count(*) FROM junk WHERE kv_key = k.kv_key) AS junk_reads,
-             (SELECT count(DISTINCT kv_value) FROM faults WHERE kv_key = k.kv_key) AS violating_values
+             (SELECT count(DISTINCT kv_value) FROM faults WHERE kv_key = k.kv_key)
+               AS violating_values
       FROM (SELECT DISTINCT kv_key FROM seen) k)
 """
 
@@ -86,8 +87,8 @@ WITH calls AS (SELECT * FROM kv_history WHERE end_us > start_us),
 loads AS (
   SELECT a.op_id, a.start_us, count(*) AS in_flight
   FROM calls a JOIN calls b ON b.start_us <= a.start_us AND a.start_us < b.end_us GROUP BY ALL)
-SELECT floor(start_us / 1000000)::BIGINT AS epoch_second, count(*) AS started, max(in_flight) AS peak,
-       first(start_us ORDER BY in_flight DESC, start_us) AS peak_us
+SELECT floor(start_us / 1000000)::BIGINT AS epoch_second, count(*) AS started,
+       max(in_flight) AS peak, first(start_us ORDER BY in_flight DESC, start_us) AS peak_us
 FROM loads GROUP BY 1
 """
 

@@ -3,7 +3,8 @@
 _LOG = """
 writes AS (SELECT DISTINCT * FROM kv_log WHERE op = 'put' AND kv_value IS NOT NULL),
 gets AS (SELECT DISTINCT seq, kv_key FROM kv_log WHERE op = 'get'),
-latest AS (SELECT kv_key, arg_max(kv_value, seq) AS kv_value, max(seq) AS seq FROM writes GROUP BY 1)"""
+latest AS (
+  SELECT kv_key, arg_max(kv_value, seq) AS kv_value, max(seq) AS seq FROM writes GROUP BY kv_key)"""
 
 _FEED = """
 bulk AS (
@@ -33,7 +34,8 @@ LATEST_WRITES = f"WITH {_LOG} SELECT * FROM latest"
 VALUE_INTERVALS = f"""
 WITH {_LOG},
 intervals AS (
-  SELECT kv_key, seq AS from_seq, lead(seq) OVER (PARTITION BY kv_key ORDER BY seq) AS to_seq, kv_value
+  SELECT kv_key, kv_value, seq AS from_seq,
+         lead(seq) OVER (PARTITION BY kv_key ORDER BY seq) AS to_seq
   FROM (SELECT * FROM writes
         QUALIFY kv_value IS DISTINCT FROM lag(kv_value) OVER (PARTITION BY kv_key ORDER BY seq))),
 calls AS (SELECT seq, kv_key, true AS is_write FROM writes UNION ALL SELECT *, false FROM gets)

@@ -65,7 +65,7 @@ def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every pair of lines with different titles, the number of positions at which they agree."""
+    """For every pair of lines with different titles, the number of positions where they agree."""
     return _run_on_files(jobs.row_similarity, spark, data_dir)
 
 
@@ -133,7 +133,8 @@ def _run_on_files(
     job: Callable[[SparkSession, str, str], DataFrame], spark: SparkSession, data_dir: str
 ) -> DataFrame:
     work = Scratch(spark, "matrix")
-    return job(spark, export_lines(load(spark, data_dir, "rating_lines"), work), work.path("output"))
+    source = export_lines(load(spark, data_dir, "rating_lines"), work)
+    return job(spark, source, work.path("output"))
 
 
 def _with_joined_users(raters: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ texts AS (
   SELECT line_id, title, generate_subscripts(cells, 1)::INTEGER AS user_id, unnest(cells) AS cell
   FROM lines),
 cells AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+') THEN try_cast(cell AS INTEGER) END AS rating
+  SELECT *, CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+')
+                 THEN try_cast(cell AS INTEGER) END AS rating
   FROM texts),
 rated AS (SELECT * FROM cells WHERE rating IS NOT NULL)"""
 
@@ -95,7 +95,8 @@ titles AS (SELECT title, count(*) AS merged_lines FROM lines GROUP BY title),
 latest AS (SELECT title, user_id, arg_max(rating, line_id) AS rating FROM rated GROUP BY ALL),
 tails AS (
   SELECT title, string_agg(',' || coalesce(rating::VARCHAR, ''), '' ORDER BY user_id) AS tail
-  FROM (SELECT title, unnest(range(1, (SELECT max(len(cells)) + 1 FROM lines))) AS user_id FROM titles)
+  FROM (SELECT title, unnest(range(1, (SELECT max(len(cells)) + 1 FROM lines))) AS user_id
+        FROM titles)
   LEFT JOIN latest USING (title, user_id) GROUP BY title)
 SELECT title, merged_lines, title || coalesce(tail, '') AS line
 FROM titles LEFT JOIN tails USING (title)
@@ -113,7 +114,7 @@ GROUP BY user_id
 TOP_SIMILAR_USERS = f"""
 WITH {_CELLS}
 SELECT a.user_id,
-       row_number() OVER (PARTITION BY a.user_id ORDER BY count(*) DESC, b.user_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY a.user_id ORDER BY count(*) DESC, b.user_id)::INT AS place,
        b.user_id AS other_user, count(*) AS similarity
 FROM rated a JOIN rated b USING (line_id, rating)
 WHERE a.user_id <> b.user_id

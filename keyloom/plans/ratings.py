@@ -54,7 +54,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten titles each user is most likely to rate next, learned without the held-out ratings."""
+    """The ten titles each user is most likely to rate next, learned without held-out ratings."""
     training, _ = ratings.hold_out(_current(spark, data_dir))
     return next_titles.likely_next_titles(training)
 

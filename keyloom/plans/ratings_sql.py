@@ -11,7 +11,7 @@ scores AS (
   FROM ratings a JOIN ratings b USING (user_id, rating) WHERE a.title <> b.title GROUP BY ALL),
 neighbours AS (
   SELECT title,
-         row_number() OVER (PARTITION BY title ORDER BY similarity DESC, other_title)::INTEGER AS place,
+         row_number() OVER (PARTITION BY title ORDER BY similarity DESC, other_title)::INT AS place,
          other_title, similarity
   FROM scores QUALIFY place <= 10),
 links AS (
@@ -47,7 +47,7 @@ favourites AS (SELECT * FROM ratings QUALIFY rating = max(rating) OVER (PARTITIO
 candidates AS (
   SELECT user_id, other_title AS title, sum(similarity)::BIGINT AS score
   FROM favourites JOIN neighbours USING (title) GROUP BY user_id, other_title)
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, title)::INTEGER AS place,
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, title)::INT AS place,
        title, score
 FROM candidates ANTI JOIN ratings USING (user_id, title) QUALIFY place <= 5
 """

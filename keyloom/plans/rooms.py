@@ -33,7 +33,7 @@ def typed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capacity record with its numeric value and whether it is valid."""
     work = Scratch(spark, "capacities")
     source = table_path(data_dir, "capacity_log")
-    return jobs.type_capacities(spark, source, work.path("typed"), quarantine=work.path("quarantine"))
+    return jobs.type_capacities(spark, source, work.path("typed"), quarantine=work.path("rejected"))
 
 
 def rekey_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of over-capacity alerts, backfilled from the stored changelogs."""
     work = Scratch(spark, "alerts")
     logs = (table_path(data_dir, name) for name in ("student_log", "capacity_log"))
-    return jobs.capacity_alerts(spark, *logs, work.path("alerts"), quarantine=work.path("quarantine"))
+    return jobs.capacity_alerts(spark, *logs, work.path("alerts"), quarantine=work.path("rejected"))
 
 
 def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def hourly_room_status(
 
 
 def stream_typed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capacity changelog as it is forwarded: valid records only, with numbers in plain decimal."""
+    """The capacity changelog as it is forwarded: only valid records, in plain decimal."""
     work = Scratch(spark, "capacities")
     with Replay([_capacity_records(spark, data_dir)], "seq") as replay:
         writer = forward_valid_numbers(*replay.sources, work.path("output"), work.path("state"))
@@ -136,7 +136,7 @@ def stream_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the alerts of a run that was stopped and resumed, and of one after a reset."""
+    """A recovery drill: the alerts of a stopped and resumed run, and of a run after a reset."""
     with _replay_both(spark, data_dir, parts=2) as replay:
         stopped = CapacityAlertStream.in_scratch(spark)
         replay.feed(stopped, parts=[0])

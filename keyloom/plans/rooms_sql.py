@@ -20,7 +20,8 @@ moves AS (
   SELECT *, lag(room) OVER (PARTITION BY student ORDER BY seq) AS previous
   FROM (SELECT DISTINCT * FROM student_log WHERE student IS NOT NULL)),
 changes AS (
-  SELECT seq, 0 AS step, previous AS room, student, -1 AS delta FROM moves WHERE previous IS NOT NULL
+  SELECT seq, 0 AS step, previous AS room, student, -1 AS delta
+  FROM moves WHERE previous IS NOT NULL
   UNION ALL SELECT seq, 1, room, student, 1 FROM moves WHERE room IS NOT NULL),
 heads AS (SELECT room, sum(delta)::BIGINT AS occupancy FROM changes GROUP BY room)"""
 
@@ -75,8 +76,8 @@ OVERLOAD_EPISODES = f"""
 WITH {_STATES}
 SELECT room, min(seq) AS start_seq, min(seq) FILTER (NOT overloaded) AS end_seq,
        count(*) FILTER (overloaded) AS alerts, max(occupancy) FILTER (overloaded) AS peak_occupancy
-FROM (SELECT *,
-             count(*) FILTER (NOT was_overloaded) OVER (PARTITION BY room ORDER BY seq, step) AS episode
+FROM (SELECT *, count(*) FILTER (NOT was_overloaded)
+                  OVER (PARTITION BY room ORDER BY seq, step) AS episode
       FROM states WHERE overloaded OR was_overloaded)
 GROUP BY room, episode
 """
@@ -92,14 +93,16 @@ runs AS (
   GROUP BY student, run, room)
 SELECT student, entered_seq, room, records, left_seq,
        CASE WHEN elapsed < 0 THEN 0 ELSE elapsed END AS duration_us
-FROM (SELECT *, lead(entered_seq) OVER w AS left_seq, lead(entered_us) OVER w - entered_us AS elapsed
+FROM (SELECT *, lead(entered_seq) OVER w AS left_seq,
+             lead(entered_us) OVER w - entered_us AS elapsed
       FROM runs WINDOW w AS (PARTITION BY student ORDER BY entered_seq))
 WHERE room IS NOT NULL
 """
 
 ROOM_FLOWS = f"""
 WITH {_MOVES}
-SELECT previous AS from_room, room AS to_room, count(*) AS moves, count(DISTINCT student) AS students,
+SELECT previous AS from_room, room AS to_room, count(*) AS moves,
+       count(DISTINCT student) AS students,
        count(*) / sum(count(*)) OVER (PARTITION BY room) AS inflow_share
 FROM moves WHERE previous <> room GROUP BY previous, room
 """
@@ -114,7 +117,8 @@ FROM moves WHERE room IS NOT NULL GROUP BY ALL
 HOURLY_ROOM_STATUS = f"""
 WITH {_STATES},
 hours AS (
-  FROM generate_series(TIMESTAMP '2024-03-04 01:00:00', TIMESTAMP '2024-03-18', INTERVAL 1 HOUR) t(as_of)),
+  SELECT unnest(generate_series(
+    TIMESTAMP '2024-03-04 01:00:00', TIMESTAMP '2024-03-18 00:00:00', INTERVAL 1 HOUR)) AS as_of),
 places AS (
   SELECT as_of, student, arg_max_null(room, seq) AS room
   FROM hours JOIN moves ON epoch_us(ts) < epoch_us(as_of) GROUP BY as_of, student),
@@ -122,6 +126,7 @@ caps AS (
   SELECT as_of, limits.room, arg_max_null(limits.capacity, seq) AS capacity
   FROM limits JOIN capacity_log USING (seq) JOIN hours ON epoch_us(ts) < epoch_us(as_of)
   GROUP BY as_of, limits.room)
-SELECT room, as_of, count(*) AS occupancy, capacity, coalesce(count(*) > capacity, false) AS overloaded
+SELECT room, as_of, count(*) AS occupancy, capacity,
+       coalesce(count(*) > capacity, false) AS overloaded
 FROM places LEFT JOIN caps USING (as_of, room) WHERE room IS NOT NULL GROUP BY room, as_of, capacity
 """

@@ -19,7 +19,9 @@ _SEQ_HEADER = "seq"
 
 def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
     """A log with named columns as keyed string records."""
-    return log.select("seq", "ts", F.col(key).alias("key"), F.col(value).cast("string").alias("value"))
+    return log.select(
+        "seq", "ts", F.col(key).alias("key"), F.col(value).cast("string").alias("value")
+    )
 
 
 def read_changelog(spark: SparkSession, location: str) -> DataFrame:

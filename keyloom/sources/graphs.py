@@ -24,7 +24,7 @@ def parse_labels(lines: DataFrame) -> DataFrame:
 def read_edge_list(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """``(src, dst)`` for each edge line. Malformed lines go to ``quarantine``; blanks are skipped."""
+    """``(src, dst)`` for each edge line. Other lines, unless blank, go to ``quarantine``."""
     return parse_edges(checked_pairs(read_lines(spark, path), quarantine, strict))
 
 

@@ -62,7 +62,7 @@ def write_single_file(rows: DataFrame, path: str, sep: str = ",") -> None:
 
 def write_grouped_lines(lines: DataFrame, path: str, group: str, line_end: str = "\n") -> None:
     """Write ``line`` into one subfolder per value of ``group``, sorted within every file."""
-    encoded = lines.select(F.url_encode(group).alias(group), _single_line(F.col("line")).alias("line"))
+    encoded = lines.select(F.url_encode(group), _single_line(F.col("line"))).toDF(group, "line")
     with replacing(lines.sparkSession, path) as target:
         writer = encoded.sortWithinPartitions(group, "line").write
         writer.partitionBy(group).text(target, lineSep=line_end)

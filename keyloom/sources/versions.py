@@ -75,7 +75,9 @@ class VersionedTable(_CommittedFolders):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the newest up to ``version``; no rows before the first."""
-        commits = [commit for commit in self.commits() if version is None or commit.number <= version]
+        commits = self.commits()
+        if version is not None:
+            commits = [commit for commit in commits if commit.number <= version]
         return self._scan(commits[-1:])
 
 
@@ -158,7 +160,7 @@ class _MergedTable(AppendTable, abc.ABC):
 
 
 class UpsertTable(_MergedTable):
-    """A batch's row replaces the earlier one of its key. A row whose values are all null deletes."""
+    """A batch's row replaces the earlier one of its key. A row of only null values deletes it."""
 
     def _merge(self, by_key: GroupedData) -> DataFrame:
         newest = F.max_by(F.struct(*self._values), _BATCH).alias("newest")

@@ -84,7 +84,8 @@ class LoginStream(StreamJob):
         )
         changes = self._track_failures(verdicts, _per_account(tallies), batch_id)
         change = F.when(F.col("is_trailing"), 1).otherwise(-1).alias("trailing_failures")
-        tallies = tallies.unionByName(changes.select("account_id", change), allowMissingColumns=True)
+        trailing = changes.select("account_id", change)
+        tallies = tallies.unionByName(trailing, allowMissingColumns=True)
         self.accounts.append(_per_account(tallies), batch_id)
 
     def result(self) -> DataFrame:
@@ -92,7 +93,8 @@ class LoginStream(StreamJob):
 
     def _track_failures(self, verdicts: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the new failures that trail, and deletions of those now passed."""
-        known = self.failures.read(batch_id, touched_groups(verdicts.where("ok").select("account_id")))
+        succeeded = touched_groups(verdicts.where("ok").select("account_id"))
+        known = self.failures.read(batch_id, succeeded)
         failures = materialize(
             known.unionByName(verdicts.where(~F.col("ok")).drop("ok"), allowMissingColumns=True),
             "failures",

@@ -20,7 +20,7 @@ from keyloom.streaming.job import StreamJob, touched_groups, touched_keys
 
 
 class ComponentsStream(StreamJob):
-    """Keeps every vertex's label. Old edges are not kept, and a batch writes only changed labels."""
+    """Keeps every vertex's label. Old edges are not kept; a batch writes only changed labels."""
 
     output_mode = "append"
 

@@ -20,7 +20,8 @@ class RatingsPerUserStream(StreamJob):
     """Keeps each user's number of filled cells current as matrix lines arrive."""
 
     def __init__(self, spark: SparkSession, output: str, state: str):
-        super().__init__(UpsertTable(spark, output, "user_id int, ratings bigint", ["user_id"]), state)
+        schema = "user_id int, ratings bigint"
+        super().__init__(UpsertTable(spark, output, schema, ["user_id"]), state)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return ratings_per_user(parse_matrix(lines))

@@ -71,7 +71,8 @@ class RoomOccupancyStream(_MovesStream):
     """Keeps a head count per room and publishes the counts that each batch touches."""
 
     def __init__(self, spark: SparkSession, output: str, state: str):
-        super().__init__(UpsertTable(spark, output, "room string, occupancy bigint", ["room"]), state)
+        schema = "room string, occupancy bigint"
+        super().__init__(UpsertTable(spark, output, schema, ["room"]), state)
 
     def transform(self, students: DataFrame) -> DataFrame:
         return _student_records(students)
@@ -94,8 +95,8 @@ class RoomOccupancyStream(_MovesStream):
 class RoomStatusStream(_MovesStream):
     """Appends a room's occupancy and capacity after every change to either.
 
-    Capacity records without a room or a whole number go to ``quarantine``. In strict mode an invalid
-    number also stops the job before its batch is applied.
+    Capacity records without a room or a whole number go to ``quarantine``. In strict mode an
+    invalid number also stops the job before its batch is applied.
     """
 
     output_schema = "room string, seq bigint, step int, occupancy bigint, capacity bigint"
@@ -150,7 +151,7 @@ class RoomStatusStream(_MovesStream):
 
 
 class CapacityAlertStream(RoomStatusStream):
-    """Appends a record keyed by room for every change to an overloaded room, and ``OK`` on recovery.
+    """Appends a record keyed by room for each change to an overloaded room, and ``OK`` after.
 
     With ``topic`` set to ``kafka://servers/topic``, each stored batch is also sent there.
     """
@@ -180,7 +181,7 @@ class CapacityAlertStream(RoomStatusStream):
 
 
 def forward_valid_numbers(records: DataFrame, location: str, state: str) -> DataStreamWriter:
-    """Copy a changelog of numbers to a folder or topic, in plain decimal and without invalid records."""
+    """Copy the valid records of a numeric changelog to a folder or topic, in plain decimal."""
     valid = changelog.accepted(changelog.typed_changelog(records, "key", "value"))
     return write_changelog(keyed_records(valid, "key", "value"), location, f"{state}/checkpoint")
 

@@ -13,9 +13,10 @@ from random import Random
 from tests.support import write_data_dir
 
 NAMES = ["", " ", "a", "A", "a ", "é", "～", "\U0001f600", "x'y", '"q"', "b", "c", "d", "e"]
-CELLS = ["1", "2", "5", "5", "05", "+5", "-2", "0", "4.5", "n/a", " ", " 5", "5\r", "٥", "2147483648"]
-CAPACITIES = ["0", "1", "2", "3", "+2", "02", "-1", None, "", " 2", "2.0", "9223372036854775808"]
-BAD_PAIRS = ["", " \t", "\r", "# 1 2", "1", "1 2 3", "-1 2", "1.0 2", "1 1234567890123456789", "١ 2"]
+CELLS = ["1", "2", "5", "5", "05", "+5", "-2", "0", "4.5", "n/a", " ", " 5", "5\r", "٥", str(2**31)]
+CAPACITIES = ["0", "1", "2", "3", "+2", "02", "-1", None, "", " 2", "2.0", str(2**63)]
+BAD_PAIRS = ["", " \t", "\r", "# 1 2", "1", "1 2 3", "-1 2", "1.0 2", f"1 {10**18}", "١ 2"]
+TEXTS = [None, "", "\n", "  ", " a  b \n\na\tb\r\n", "a b", "a b", "é É"]
 
 # Published bcrypt test vectors.
 KNOWN_HASHES = {
@@ -51,7 +52,7 @@ def write_all(folder: Path, seed: int) -> str:
         capacity_log=capacities,
         credentials=credentials(rng),
         login_attempts=login_attempts(rng),
-        documents=list(enumerate([None, "", "\n", "  ", " a  b \n\na\tb\r\n", "a b", "a b", "é É"])),
+        documents=list(enumerate(TEXTS)),
     )
 
 
@@ -101,8 +102,9 @@ def label_lines(rng: Random) -> list[tuple]:
 
 def kv_log(rng: Random) -> list[tuple]:
     values = ["", "v", "v", "w", "a,b\n", None]
+    ops = ["put", "get", "get", "PUT"]
     calls = [
-        (_instant(rng), rng.choice(["put", "get", "get", "PUT"]), _skewed(rng, NAMES), rng.choice(values))
+        (_instant(rng), rng.choice(ops), _skewed(rng, NAMES), rng.choice(values))
         for _ in range(300)
     ]
     early = [(datetime(2024, 3, 4, tzinfo=UTC), *call[1:]) for call in calls[:100]]
@@ -144,7 +146,7 @@ def room_logs(rng: Random) -> tuple[list[tuple], list[tuple]]:
 
 def credentials(rng: Random) -> list[tuple]:
     hashes = [*KNOWN_HASHES.values()] * 4 + BAD_HASHES
-    return [(number, rng.choice([None, "", "abc"]), pw_hash) for number, pw_hash in enumerate(hashes)]
+    return [(number, rng.choice([None, "", "abc"]), text) for number, text in enumerate(hashes)]
 
 
 def login_attempts(rng: Random) -> list[tuple]:

@@ -34,7 +34,8 @@ def calls_by_key(history: Iterable[tuple]) -> dict[str, list[Call]]:
     keys = defaultdict(list)
     for op_id, _, op, key, value, start, end in history:
         if value is not None and (op == "put" or (op == "get" and end is not None)):
-            keys[key].append(Call(op_id, op == "put", value, start, math.inf if end is None else end))
+            ends = math.inf if end is None else end
+            keys[key].append(Call(op_id, op == "put", value, start, ends))
     return keys
 
 

@@ -27,9 +27,8 @@ _ARROW_TYPES = {
 def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     columns = list(zip(*records)) or [[] for _ in fields]
-    return pa.table(
-        {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(fields, columns)}
-    )
+    arrays = [pa.array(values, _ARROW_TYPES[kind]) for (_, kind), values in zip(fields, columns)]
+    return pa.table(arrays, [name for name, _ in fields])
 
 
 def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
@@ -82,7 +81,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert _column_kinds(actual) == _column_kinds(expected)
     tolerant = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in rows(expected)
     ]
     assert rows(actual) == tolerant

@@ -18,7 +18,8 @@ LONG_HASH = "$2a$05$abcdefghijklmnopqrstuu5s2v8.iXieOjg/.AySBTTZIIVFJeBui"
 
 
 def verdicts(spark, pairs):
-    table = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, pw string, hash string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = frame(spark, numbered, "n int, pw string, hash string")
     return [ok for _, ok in rows(table.select("n", bcrypt.matches(F.col("pw"), F.col("hash"))))]
 
 
@@ -61,7 +62,9 @@ def test_hash_requests_are_validated_hashed_and_stored(spark, tmp_path):
     assert rows(spark.read.parquet(refused)) == reasons
 
 
-@pytest.mark.parametrize("query", [credentials.hash_password_batches, credentials.stream_hash_requests])
+@pytest.mark.parametrize(
+    "query", [credentials.hash_password_batches, credentials.stream_hash_requests]
+)
 def test_every_acceptable_password_of_the_sample_is_hashed(spark, small_dir, query):
     expected = {
         (request.request_id, slot): password
@@ -103,7 +106,8 @@ def test_every_login_attempt_gets_its_verdict(spark, awkward_dir, split_everythi
 
 
 def test_hashing_stores_all_accounts_without_plaintext(spark, tmp_path):
-    accounts = [(1, "new", "old"), (2, "", None), (3, "a\0", "kept"), (4, None, "kept"), (5, None, None)]
+    waiting = [(1, "new", "old"), (2, "", None), (3, "a\0", "kept")]
+    accounts = [*waiting, (4, None, "kept"), (5, None, None)]
     source = table_path(write_data_dir(tmp_path, credentials=accounts), "credentials")
     first, second, third = rows(jobs.hash_passwords(spark, source, str(tmp_path / "table"), 4))
     assert (first[:3], second[:3]) == ((1, "ok", "$2a$04$"), (2, "ok", "$2a$04$"))

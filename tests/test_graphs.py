@@ -73,7 +73,8 @@ def test_merging_edges_adds_a_version_and_is_repeatable(spark, tmp_path):
     edges = write_text(tmp_path / "edges.txt", "7 4\n30 30\n")
     jobs.load_labels(spark, labels, table)
     first = rows(jobs.merge_edges(spark, edges, table))
-    assert [row[:2] for row in first] == [(1, 1), (4, 4), (5, 4), (6, 4), (7, 4), (20, 20), (30, 30)]
+    assert dict(row[:2] for row in first) == {1: 1, 4: 4, 5: 4, 6: 4, 7: 4, 20: 20, 30: 30}
+    assert len(first) == 7
     assert [vertex for vertex, _, is_new in first if is_new] == [4, 30]
     assert rows(jobs.merge_edges(spark, edges, table)) == [(*row[:2], False) for row in first]
     assert rows(label_table(spark, table).read(version=2)) == [row[:2] for row in first]

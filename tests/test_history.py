@@ -117,7 +117,8 @@ def test_audit_scores_every_value(spark, tmp_path):
         ("get", "early", "v9", 2, 3),
     ]
     records = [(op_id, 0, *call) for op_id, call in enumerate(calls)]
-    source, scores = write_parquet(tmp_path / "in.parquet", records, KV_HISTORY), str(tmp_path / "out")
+    source = write_parquet(tmp_path / "in.parquet", records, KV_HISTORY)
+    scores = str(tmp_path / "out")
     assert rows(jobs.audit_history(spark, source, scores)) == [(1, 3, 2, False)]
     assert rows(spark.read.parquet(scores).select("kv_key", "kv_value", "score")) == [
         ("early", "v2", 1),

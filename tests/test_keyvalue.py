@@ -52,7 +52,8 @@ def test_bulk_copy_and_updates_commute_and_can_be_repeated(spark, tmp_path, feed
 def test_an_older_update_does_not_replace_a_stored_version(spark, tmp_path, feed):
     table = str(tmp_path / "replica")
     jobs.merge_updates(spark, feed, table)
-    late = write_parquet(tmp_path / "late.parquet", [(8, "a", "no", 1), (9, "c", "tie", 1)], REPLICA_FEED)
+    updates = [(8, "a", "no", 1), (9, "c", "tie", 1)]
+    late = write_parquet(tmp_path / "late.parquet", updates, REPLICA_FEED)
     assert rows(jobs.merge_updates(spark, late, table)) == [
         ("a", "z", 2, "kept"),
         ("c", "tie", 1, "updated"),
@@ -71,7 +72,8 @@ def test_backfill_never_overwrites_and_can_be_repeated(spark, tmp_path, feed):
 def test_lookup_can_tell_a_missing_key_from_an_empty_value(spark):
     stored = frame(spark, [("a", "")], "kv_key string, kv_value string")
     requests = frame(spark, [("a",), ("A",)], "kv_key string")
-    assert rows(lookup_values(requests, stored, default=None)) == [("A", None, False), ("a", "", True)]
+    answers = lookup_values(requests, stored, default=None)
+    assert rows(answers) == [("A", None, False), ("a", "", True)]
 
 
 def test_a_published_feed_rebuilds_the_primary(spark, tmp_path, small_dir):
@@ -105,7 +107,8 @@ def test_hot_keys_of_whole_tables(spark, request, tables):
 
 
 def test_hot_keys_from_a_small_sample(spark):
-    log = spark.range(1, 400_001).select(F.floor(400_000 / F.col("id")).cast("string").alias("kv_key"))
+    key = F.floor(400_000 / F.col("id")).cast("string")
+    log = spark.range(1, 400_001).select(key.alias("kv_key"))
     counts = Counter(str(400_000 // number) for number in range(1, 400_001))
     assert_reports_hot_keys(dict(rows(hot_keys(log, share=0.01))), counts, 0.01)
 

@@ -24,7 +24,8 @@ from tests.support import frame, rows, write_data_dir
 def split_ratings(spark, data_dir):
     """The (title, user_id, rating) to learn from, and those held out."""
     current = rows(current_ratings(load(spark, data_dir, "rating_log")))
-    return [row[:3] for row in current if row[3] % 7], [row[:3] for row in current if not row[3] % 7]
+    training = [row[:3] for row in current if row[3] % 7 != 0]
+    return training, [row[:3] for row in current if row[3] % 7 == 0]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -36,7 +37,8 @@ def test_biases_equal_the_direct_ridge_solution(spark, request, split_everything
     for names in (titles, users):
         design[range(len(values)), [columns[name] for name in names]] = 1
     mean = np.mean(values)
-    biases = np.linalg.solve(design.T @ design + 10 * np.eye(len(columns)), design.T @ (values - mean))
+    normal = design.T @ design + 10 * np.eye(len(columns))
+    biases = np.linalg.solve(normal, design.T @ (values - mean))
     assert rows(ratings.bias_adjusted_ratings(spark, data_dir)) == [
         (title, count, pytest.approx(mean + biases[columns[title]], abs=1e-9))
         for title, count in sorted(Counter(titles).items())
@@ -74,7 +76,7 @@ def test_predictions_cover_strangers_and_ignore_held_out_values(spark, tmp_path)
 
 
 def checked_recommendations(spark, data_dir):
-    """The recommended (title, user_id), and those of a popularity chart, after checking their form."""
+    """Check the lists' form; return their (title, user_id), and those of a popularity chart."""
     training, _ = split_ratings(spark, data_dir)
     rated = {row[:2] for row in training}
     raters = Counter(title for title, _ in rated)
@@ -145,7 +147,8 @@ def test_the_prefix_filter_misses_no_pair(spark, threshold):
 
 def test_one_very_wide_line_does_not_pair_all_users(spark, tmp_path):
     lines = ["wide" + ",5" * 50_000, "narrow,,,1,,,,01"]
-    nearest = matrix.top_similar_users(spark, write_data_dir(tmp_path, rating_lines=enumerate(lines)))
+    data_dir = write_data_dir(tmp_path, rating_lines=enumerate(lines))
+    nearest = matrix.top_similar_users(spark, data_dir)
     others = [(7, 2), *((user, 1) for user in (1, 2, 4, 5, 6, 8, 9, 10, 11))]
     assert [row[2:] for row in rows(nearest.where("user_id = 3"))] == others
 

@@ -95,7 +95,8 @@ def test_sorted_files_read_in_name_order(spark, tmp_path, settings, split_everyt
     outputs.sort_output(spark, source, str(tmp_path / "one"))
     assert text_lines(tmp_path / "one") == sorted(lines)
 
-    runs = frame(spark, [(run, line) for run in "xy" for line in lines], "run_name string, line string")
+    both = [(run, line) for run in "xy" for line in lines]
+    runs = frame(spark, both, "run_name string, line string")
     outputs.write_sorted_runs(runs, str(tmp_path / "runs"))
     for run in "xy":
         folder = tmp_path / "runs" / f"run_name={run}"

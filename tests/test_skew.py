@@ -17,7 +17,8 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, split_everything, facts, how):
-    lookup = frame(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)], "key string, n int")
+    entries = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)]
+    lookup = frame(spark, entries, "key string, n int")
     salted = SaltedJoin.fit(facts, ["key"])
     assert salted.hot_keys.count() == 3
     assert rows(salted.join(facts, lookup, how)) == rows(facts.join(lookup, "key", how))
@@ -34,7 +35,8 @@ def test_tiled_join_makes_every_match_once_and_in_several_tasks(split_everything
     right = facts.where(F.col("key") != "lonely").where("id % 3 > 0").toDF("other", "key")
     joined = tiled_join(facts, right, ["key"])
     assert rows(joined) == rows(facts.join(right, "key"))
-    tasks = {task for key, task in rows(joined.select("key", F.spark_partition_id())) if key == "hot"}
+    placed = rows(joined.select("key", F.spark_partition_id()))
+    tasks = {task for key, task in placed if key == "hot"}
     assert len(tasks) > 4
 
 

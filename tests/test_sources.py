@@ -26,7 +26,8 @@ def test_lines_end_with_lf_crlf_or_the_file(spark, tmp_path):
 
 
 def test_delimited_output_is_unquoted_and_flat(spark, tmp_path):
-    table = frame(spark, [('a "b" ', ["1", "2"]), (None, ["3"])], "title string, users array<string>")
+    records = [('a "b" ', ["1", "2"]), (None, ["3"])]
+    table = frame(spark, records, "title string, users array<string>")
     text.write_delimited(table, str(tmp_path / "out"))
     assert sorted(text_lines(tmp_path / "out")) == [",3", 'a "b" ,1,2']
 
@@ -111,8 +112,8 @@ def test_changelog_passes_through_folders_unchanged(spark, tmp_path):
     stream = changelog.read_changelog(spark, str(tmp_path / "in"))
     writer = changelog.write_changelog(stream, str(tmp_path / "out"), str(tmp_path / "state"))
     writer.trigger(availableNow=True).start().awaitTermination()
-    written, given = (read_table(spark, str(path), KEYED_RECORDS) for path in (tmp_path / "out", source))
-    assert rows(written) == rows(given)
+    written = read_table(spark, str(tmp_path / "out"), KEYED_RECORDS)
+    assert rows(written) == rows(read_table(spark, source, KEYED_RECORDS))
 
 
 def test_kafka_messages_carry_seq_in_a_header_or_fall_back_to_the_offset(spark):

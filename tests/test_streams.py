@@ -28,7 +28,7 @@ NOW = datetime(2024, 3, 4, tzinfo=UTC)
 
 
 def shuffled(table):
-    """Cut at random, so that copies of a record and the records of a key land in different parts."""
+    """Cut at random, so that a key's records and their copies land in different parts."""
     return Replay([table.withColumn("turn", F.rand(0))], "turn", as_text="line" in table.columns)
 
 
@@ -114,7 +114,8 @@ def test_reads_with_late_copies(spark, awkward_dir):
 
 
 def test_trailing_failures_in_any_order(spark, awkward_dir):
-    attempts, accounts = (load(spark, awkward_dir, name) for name in ("login_attempts", "credentials"))
+    attempts = load(spark, awkward_dir, "login_attempts")
+    accounts = load(spark, awkward_dir, "credentials")
     job = credentials.LoginStream.in_scratch(spark, credentials=accounts)
     with shuffled(attempts) as replay:
         result = feed_with_a_crash(replay, job)

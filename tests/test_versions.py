@@ -34,12 +34,12 @@ def test_a_batch_is_stored_once(spark, tmp_path):
 
 def test_upserts_replace_delete_and_revive_across_compactions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)], [("a", 5)], [], [("c", None)]]
+    batches = [{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"b": 4}, {"a": 5}, {}, {"c": None}]
     state = {}
     for batch_id, batch in enumerate(batches):
         before = sorted(state.items())
-        state = {key: value for key, value in (state | dict(batch)).items() if value is not None}
-        table.append(frame(spark, batch, SCHEMA), batch_id)
+        state = {key: value for key, value in (state | batch).items() if value is not None}
+        table.append(frame(spark, batch.items(), SCHEMA), batch_id)
         assert rows(table.read()) == sorted(state.items())
         assert rows(table.read(before=batch_id)) == before
     assert min(commit.number for commit in table.commits()) == 4

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators.skew import MIN_SLICE_ROWS
-from keyloom.operators.windows import Frame, SlicedWindow, highest, lowest, nearest, row_count, total
+from keyloom.operators.windows import (
+    Frame,
+    SlicedWindow,
+    highest,
+    lowest,
+    nearest,
+    row_count,
+    total,
+)
 from tests.support import frame, rows
 
 SCHEMA = "key string, seq bigint, amount bigint"
