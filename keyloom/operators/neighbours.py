@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.dense_similarity import inner_products
 from keyloom.operators.matrix import rated_cells, unpivot_ratings
-from keyloom.operators.overlap import HALF, overlap_clusters, overlapping_pairs
+from keyloom.operators.overlap import HALF, overlap_clusters, probable_overlaps
 from keyloom.operators.ratings import RATING_KEYS, highest_ratings
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.sparse_similarity import (
@@ -59,13 +59,13 @@ def top_similar_users(numbered: DataFrame, count: int = 10) -> DataFrame:
 
 
 def coinciding_titles(ratings: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """The title pairs whose sets of ``(user, rating)`` have at least this Jaccard overlap."""
-    pairs = overlapping_pairs(title_features(ratings), threshold)
+    """Nearly all title pairs whose sets of ``(user, rating)`` reach this Jaccard overlap."""
+    pairs = probable_overlaps(title_features(ratings), threshold)
     return pairs.toDF("title_a", "title_b", "jaccard")
 
 
 def similar_title_clusters(ratings: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """Titles joined by chains of ``coinciding_titles``; a cluster is named by its first title."""
+    """Titles joined by any chain of such overlaps; a cluster is named by its first title."""
     clusters = overlap_clusters(title_features(ratings), threshold)
     return clusters.toDF("title", "cluster_title", "cluster_size")
 

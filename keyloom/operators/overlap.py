@@ -1,163 +1,166 @@
-"""Items whose feature sets largely coincide, found without scoring every pair that shares one.
+"""Items whose feature sets largely coincide: their intersection is a given share of their union.
 
-This is a prefix filter (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007;
-Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). With each set sorted
-from its rarest feature to its most common, two sets that overlap enough must already meet near the
-front, so the common features at the back are never joined on. Items with identical sets are first
-replaced by one of them. Survivors are verified against the whole sets, so the result is exact.
+``probable_overlaps`` finds nearly all such pairs from MinHash signatures, in little more than one
+pass. ``exact_overlaps`` finds all of them. Neither scores every pair of a very common feature.
 
 ``members`` is a stored table as described in ``sparse_similarity``.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.clock import truncating_div
 from keyloom.operators.components import connected_components
-from keyloom.operators.skew import lookup_join, tiled_join
+from keyloom.operators.skew import TILE_ROWS, SaltedJoin, lookup_join, setting, tiled_join
 from keyloom.operators.sparse_similarity import feature_columns
 from keyloom.operators.windows import Frame, SlicedWindow, lowest, row_count
 from keyloom.sources.scratch import materialize
 
 HALF = Fraction(1, 2)
 
+_HASHES_PER_BAND = 3
 # Joining on a few more features than needed means that a chance match or two is not a candidate.
 _EXTRA_FEATURES = 2
+_FINGERPRINT = ["size", "high", "low"]
 
 
-class Overlaps(NamedTuple):
-    """``sets`` has ``(item, size, leader)``, where the leader is the first item with an equal set.
+def probable_overlaps(
+    members: DataFrame, threshold: Fraction = HALF, miss_rate: float = 0.015
+) -> DataFrame:
+    """``(item, other, jaccard)`` with ``item < other`` and the true overlap of the whole sets.
 
-    ``links`` has ``(item, other, shared, jaccard)`` for each pair of leaders that overlap enough.
+    A pair exactly at the threshold is missed with a chance of ``miss_rate``; higher ones far less.
     """
+    if not (0 < threshold < 1 and 0 < miss_rate < 1):
+        raise ValueError("the threshold and the miss rate must be between 0 and 1")
+    features = feature_columns(members)
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
+        return F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "feature")) for seed in seeds))
+
+    bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
+    # A signature is far wider than a member, so members are brought together before aggregating.
+    signatures = (
+        SaltedJoin.fit(members, ["item"])
+        .clustered(members.select("item", F.xxhash64(*features).alias("feature")))
+        .groupBy("item")
+        .agg(F.count("*").alias("size"), F.array(*map(bucket, range(bands))).alias("buckets"))
+        .transform(materialize, "signatures")
+    )
+    buckets = signatures.select("item", "size", F.explode("buckets").alias("bucket"))
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    colliding = materialize(lookup_join(buckets, shared, ["bucket"], "left_semi"), "collisions")
+    met = _meetings(colliding, colliding, ["bucket"], threshold)
+    return _verified(met.select("item", "other", "sizes").distinct(), members, features, threshold)
 
-    sets: DataFrame
-    links: DataFrame
 
+def exact_overlaps(sized: DataFrame, threshold: Fraction = HALF) -> DataFrame:
+    """Like ``probable_overlaps`` but without misses, from members with their item's ``size``.
 
-def find_overlaps(members: DataFrame, threshold: Fraction = HALF) -> Overlaps:
-    """Find the sets whose intersection is at least ``threshold`` of their union."""
+    If features have few items each, all meetings are counted. Otherwise a prefix filter applies
+    (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): with each set sorted
+    from its rarest feature to its most common, two sets that overlap enough must already meet near
+    the front, so the common features at the back are never joined on.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    sets = materialize(_equal_sets(members), "sets")
-    ranked = materialize(_rarest_first(members, sets), "ranked")
-    features = feature_columns(members)
-    candidates = materialize(_candidates(ranked, features, threshold), "candidates")
-    return Overlaps(sets, materialize(_verified(candidates, ranked, features, threshold), "links"))
-
-
-def overlapping_pairs(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """``(item, other, jaccard)`` with ``item < other``, for each pair that overlaps enough."""
-    sets, links = find_overlaps(members, threshold)
-    leader = F.col("leader")
-    within_sets = sets.where(F.col("item") != leader).select(leader, leader, F.lit(1.0)).distinct()
-    pairs = links.select("item", "other", "jaccard").union(within_sets)
-    pairs = pairs.withColumn("is_one_set", F.col("item") == F.col("other"))
-    for side in ("item", "other"):
-        followers = sets.select(leader.alias(side), F.col("item").alias("follower"))
-        pairs = tiled_join(pairs, followers, [side]).drop(side).withColumnRenamed("follower", side)
-    return pairs.where(~F.col("is_one_set") | (F.col("item") < F.col("other"))).select(
-        F.least("item", "other").alias("item"),
-        F.greatest("item", "other").alias("other"),
-        "jaccard",
-    )
+    features = feature_columns(sized.drop("size"))
+    frequency = F.col("frequency")
+    frequencies = sized.groupBy(*features).agg(F.count("*").alias("frequency"))
+    meetings_per_member = frequencies.agg(F.sum(frequency**2) / F.sum(frequency)).first()[0] or 0
+    if meetings_per_member <= setting(sized.sparkSession, TILE_ROWS) / 8:
+        met = _meetings(sized, sized, features, threshold).groupBy("item", "other", "sizes")
+        return _overlapping(met.agg(F.count("*").alias("shared")), threshold)
+
+    rows = materialize(lookup_join(sized, frequencies, features), "frequencies")
+    rarest_first = SlicedWindow.fit(rows, ["item"], ["frequency", *features])
+    ranked = materialize(rarest_first.scan(rows, {"place": row_count()}), "ranked")
 
+    def front(least_share: Fraction) -> DataFrame:
+        skippable = _ceil(F.col("size"), least_share) - 1
+        skipped = skippable - F.least(truncating_div(skippable, 3), F.lit(_EXTRA_FEATURES))
+        return ranked.where(F.col("place") <= F.col("size") - skipped).select(
+            *features, "item", "size", skipped.alias("skipped")
+        )
 
-def overlap_clusters(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """``(item, cluster, cluster_size)``: items joined by chains of overlaps, named by the first."""
-    sets, links = find_overlaps(members, threshold)
-    # Stored once, because generated ids need not survive recomputation.
-    ids = materialize(
-        sets.where(F.col("item") == F.col("leader")).select(
-            "leader", F.monotonically_increasing_id().alias("vertex")
-        ),
-        "ids",
-    )
-    edges = links
-    for side, end in (("item", "src"), ("other", "dst")):
-        edges = lookup_join(edges, ids.toDF(side, end), [side], like=links)
-    groups = ids.join(connected_components(edges), "vertex", "left").select(
-        "leader", F.coalesce("component", "vertex").alias("component")
+    at_most = F.count("*") + F.max(F.greatest("skipped", "other_skipped"))
+    candidates = (
+        _meetings(front(threshold), front(2 * threshold / (1 + threshold)), features, threshold)
+        .groupBy("item", "other", "sizes")
+        .agg(at_most.alias("at_most"))
+        .where(F.col("at_most") >= _needed(threshold))
     )
-    items = materialize(lookup_join(sets, groups, ["leader"]).select("item", "component"), "items")
-    folds = {"cluster": lowest("item", Frame.WHOLE), "cluster_size": row_count(Frame.WHOLE)}
-    return SlicedWindow.fit(items, ["component"], ["item"]).scan(items, folds).drop("component")
-
+    return _verified(candidates.drop("at_most"), sized, features, threshold)
 
-def _equal_sets(members: DataFrame) -> DataFrame:
-    """Sets count as equal when their sizes and their 128-bit fingerprints are."""
-    features = feature_columns(members)
-    fingerprints = members.groupBy("item").agg(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64(F.lit(1), *features)).alias("high"),
-        F.bit_xor(F.xxhash64(F.lit(2), *features)).alias("low"),
-    )
-    fingerprints = materialize(fingerprints, "fingerprints")
-    return (
-        SlicedWindow.fit(fingerprints, ["size", "high", "low"], ["item"])
-        .scan(fingerprints, {"leader": lowest("item", Frame.WHOLE)})
-        .select("item", "size", "leader")
-    )
 
+def overlap_clusters(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
+    """``(item, cluster, cluster_size)``: items joined by chains of overlaps, named by the first.
 
-def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The leaders' members, with the set's ``size`` and how many features are ``behind`` each."""
+    Items with equal sets, as told by a 128-bit fingerprint, become one vertex before any pairing.
+    """
     features = feature_columns(members)
-    leaders = sets.where(F.col("item") == F.col("leader")).drop("leader")
-    frequencies = members.groupBy(*features).agg(F.count("*").alias("frequency"))
-    rows = lookup_join(lookup_join(members, frequencies, features), leaders, ["item"], like=members)
-    rows = materialize(rows, "frequencies")
-    return (
-        SlicedWindow.fit(rows, ["item"], ["frequency", *features])
-        .scan(rows, {"place": row_count()})
-        .select("item", *features, "size", (F.col("size") - F.col("place")).alias("behind"))
+    high, low = (F.bit_xor(F.xxhash64(F.lit(seed), *features)) for seed in (1, 2))
+    prints = members.groupBy("item").agg(F.count("*"), high, low).toDF("item", *_FINGERPRINT)
+    prints = materialize(prints, "fingerprints")
+    sets = materialize(prints.groupBy(*_FINGERPRINT).agg(F.min("item").alias("item")), "sets")
+    # Ids are drawn from one stored table and kept in another, so that a retry cannot change them.
+    sets = materialize(sets.withColumn("vertex", F.monotonically_increasing_id()), "vertices")
+    sized = lookup_join(members, sets, ["item"]).select(
+        F.col("vertex").alias("item"), "size", *features
     )
+    links = exact_overlaps(materialize(sized, "members"), threshold).toDF("src", "dst", "jaccard")
+    groups = sets.join(connected_components(links), "vertex", "left").select(
+        *_FINGERPRINT, F.coalesce("component", "vertex").alias("component")
+    )
+    items = lookup_join(prints, groups, _FINGERPRINT).select("item", "component")
+    items = materialize(items, "items")
+    folds = {"cluster": lowest("item", Frame.WHOLE), "cluster_size": row_count(Frame.WHOLE)}
+    return SlicedWindow.fit(items, ["component"], ["item"]).scan(items, folds).drop("component")
 
 
-def _candidates(ranked: DataFrame, features: list[str], threshold: Fraction) -> DataFrame:
-    """Pairs of a larger ``item`` and a smaller ``other`` that skipped features could complete."""
-
-    def front(least_share: Fraction) -> DataFrame:
-        skippable = _ceil(F.col("size"), least_share) - 1
-        skipped = skippable - F.least(truncating_div(skippable, 3), F.lit(_EXTRA_FEATURES))
-        return ranked.where(F.col("behind") >= skipped).select(
-            *features, "item", "size", skipped.alias("skipped")
-        )
-
-    larger = front(threshold)
-    smaller = front(2 * threshold / (1 + threshold)).toDF(
-        *features, "other", "other_size", "other_skipped"
-    )
+def _meetings(
+    larger: DataFrame, smaller: DataFrame, on: list[str], threshold: Fraction
+) -> DataFrame:
+    """Join each ``item`` to every smaller ``other`` whose size does not rule the pair out."""
+    names = {"item": "other", "size": "other_size", "skipped": "other_skipped"}
     size, other_size = F.col("size"), F.col("other_size")
     is_smaller = (other_size < size) | ((other_size == size) & (F.col("other") < F.col("item")))
-    at_most = F.count("*") + F.max(F.greatest("skipped", "other_skipped"))
     return (
-        tiled_join(larger, smaller, features)
+        tiled_join(larger, smaller.withColumnsRenamed(names), on)
         .where(is_smaller & (other_size >= _ceil(size, threshold)))
-        .groupBy("item", "other", (size + other_size).alias("sizes"))
-        .agg(at_most.alias("at_most"))
-        .where(F.col("at_most") >= _needed(threshold))
-        .drop("at_most")
+        .withColumn("sizes", size + other_size)
     )
 
 
 def _verified(
-    candidates: DataFrame, ranked: DataFrame, features: list[str], threshold: Fraction
+    candidates: DataFrame, members: DataFrame, features: list[str], threshold: Fraction
 ) -> DataFrame:
-    smaller = ranked.select(F.col("item").alias("other"), *features)
-    probes = tiled_join(candidates, smaller, ["other"])
-    shared = F.col("shared")
-    return (
-        probes.join(ranked, ["item", *features], "left_semi")
+    """Look each feature of a candidate's smaller set up in its larger one."""
+    candidates = materialize(candidates, "candidates")
+    involved = candidates.select(F.explode(F.array("item", "other")).alias("item")).distinct()
+    members = materialize(lookup_join(members, involved, ["item"], "left_semi"), "members")
+    smaller = members.select(F.col("item").alias("other"), *features)
+    counted = (
+        tiled_join(candidates, smaller, ["other"])
+        .join(members, ["item", *features], "left_semi")
         .groupBy("item", "other", "sizes")
         .agg(F.count("*").alias("shared"))
-        .where(shared >= _needed(threshold))
-        .select("item", "other", shared, (shared / (F.col("sizes") - shared)).alias("jaccard"))
+    )
+    return _overlapping(counted, threshold)
+
+
+def _overlapping(counted: DataFrame, threshold: Fraction) -> DataFrame:
+    shared = F.col("shared")
+    return counted.where(shared >= _needed(threshold)).select(
+        F.least("item", "other").alias("item"),
+        F.greatest("item", "other").alias("other"),
+        (shared / (F.col("sizes") - shared)).alias("jaccard"),
     )
 
 

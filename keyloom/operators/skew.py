@@ -100,15 +100,17 @@ class SaltedJoin:
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         return self._join(self._salted(facts), lookup, how)
 
+    def clustered(self, facts: DataFrame) -> DataFrame:
+        """The facts shuffled so that each key, or each piece of a hot key, is in one task."""
+        return self._salted(facts).repartition(task_count(facts.sparkSession), *self._join_keys())
+
     @contextmanager
     def repeatedly(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Yield a function that joins a lookup table to facts that were shuffled only once.
 
         The cache is an optimization only; a lost partition is rebuilt from ``facts``.
         """
-        keys = self._join_keys()
-        placed = self._salted(facts).repartition(task_count(facts.sparkSession), *keys)
-        placed = placed.sortWithinPartitions(*keys).persist()
+        placed = self.clustered(facts).sortWithinPartitions(*self._join_keys()).persist()
         try:
             yield lambda lookup: self._join(placed, lookup, "inner")
         finally:

@@ -38,7 +38,7 @@ def similar_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title pairs that share at least half of their ratings, without scoring every pair."""
+    """Nearly all title pairs that share half of their ratings, without scoring every pair."""
     return neighbours.coinciding_titles(_current(spark, data_dir))
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from keyloom.errors import NotConverged
 from keyloom.operators.biases import bias_adjusted_ratings
 from keyloom.operators.neighbours import similar_title_clusters, top_similar_titles
-from keyloom.operators.overlap import overlapping_pairs
+from keyloom.operators.overlap import exact_overlaps
 from keyloom.operators.ratings import current_ratings
-from keyloom.plans import matrix, ratings
+from keyloom.operators.skew import TILE_ROWS
+from keyloom.plans import matrix, ratings, ratings_sql
 from keyloom.sources.tables import load
-from tests.support import frame, rows, write_data_dir
+from tests.support import frame, rows, run_sql, write_data_dir
 
 
 def split_ratings(spark, data_dir):
@@ -131,18 +132,28 @@ def test_segments_explain_the_audiences(spark, request, tables):
     assert within < 0.85 * scatter(vectors)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(4, 5)])
-def test_the_prefix_filter_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(1, 2), Fraction(4, 5)])
+def test_the_prefix_filter_misses_no_pair(spark, settings, threshold):
+    settings({TILE_ROWS: 64})
     rng = Random(0)
     themes = [rng.sample(range(80), size) for size in (2, 3, 5, 9, 20, 40)]
     sets = [{f for f in theme if rng.random() < 0.9} | {rng.randrange(80)} for theme in themes * 12]
-    members = frame(spark, [(n, f) for n, held in enumerate(sets) for f in held], "item int, f int")
+    members = [(item, len(held), feature) for item, held in enumerate(sets) for feature in held]
     expected = [
         (first, second, len(a & b) / len(a | b))
         for (first, a), (second, b) in itertools.combinations(enumerate(sets), 2)
         if len(a & b) >= threshold * len(a | b)
     ]
-    assert rows(overlapping_pairs(members, threshold)) == expected
+    sized = frame(spark, members, "item int, size bigint, feature int")
+    assert rows(exact_overlaps(sized, threshold)) == expected
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_signatures_find_nearly_all_coinciding_titles(spark, request, split_everything, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = set(rows(run_sql(data_dir, ratings_sql.COINCIDING_TITLES)))
+    found = rows(ratings.approx_similar_titles(spark, data_dir))
+    assert len(found) == len(exact.intersection(found)) >= 0.95 * len(exact) > 0
 
 
 def test_one_very_wide_line_does_not_pair_all_users(spark, tmp_path):

@@ -45,7 +45,6 @@ BATCH_QUERIES = {
     ratings.top_similar_titles: ratings_sql.TOP_SIMILAR_TITLES,
     ratings.recommend_titles: ratings_sql.RECOMMENDED_TITLES,
     ratings.similar_title_clusters: ratings_sql.SIMILAR_TITLE_CLUSTERS,
-    ratings.approx_similar_titles: ratings_sql.COINCIDING_TITLES,
     graphs.read_edge_list: graphs_sql.DISTINCT_EDGES,
     graphs.connected_components: graphs_sql.CONNECTED_COMPONENTS,
     graphs.component_summary: graphs_sql.COMPONENT_SUMMARY,
