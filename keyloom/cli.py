@@ -1,8 +1,7 @@
 """The command line: one subcommand per job, and ``query`` for the ready-made queries.
 
 A job's positional parameters are positional arguments and its keyword-only ones are options. The
-exit status is 0 on success, 1 when a comparison finds a difference, and 2 when a job refuses its
-input or its arguments.
+exit status is 0 on success, 1 when a comparison finds a difference, and 2 when a job fails.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 import sys
+import traceback
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from types import ModuleType
@@ -47,44 +47,59 @@ def public_functions(package: ModuleType) -> dict[str, Callable]:
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a ready-made query over a folder of the standard tables and write its result."""
-    known = public_functions(plans)
-    if name not in known:
-        raise ValueError(f"unknown query {name!r}; choose from {', '.join(sorted(known))}")
-    write_table(known[name](spark, data_dir), output)
+    write_table(public_functions(plans)[name](spark, data_dir), output)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**public_functions(jobs), "query": query}.items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+    for name, job in public_functions(jobs).items():
+        command = commands.add_parser(name.replace("_", "-"), **_help_texts(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_argument(command, parameter)
+
+    query_command = commands.add_parser("query", **_help_texts(query))
+    query_command.set_defaults(job=query)
+    names = query_command.add_subparsers(required=True, dest="name", metavar="name")
+    for name, function in public_functions(plans).items():
+        command = names.add_parser(name, **_help_texts(function))
+        command.add_argument("data_dir")
+        command.add_argument("output")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
-    spark = SparkSession.getActiveSession() or build_session(f"keyloom {job.__name__}")
     try:
-        outcome = job(spark, **arguments)
+        spark = SparkSession.getActiveSession() or build_session(f"keyloom {job.__name__}")
+        return _finish(job, job(spark, **arguments))
     except (KeyloomError, ValueError) as error:
         print(f"keyloom: {error}", file=sys.stderr)
-        return 2
+    except Exception:
+        # Left uncaught, this would exit with the status that means "differ".
+        traceback.print_exc()
+    return 2
+
+
+def _finish(job: Callable, outcome: object) -> int:
+    if isinstance(outcome, bool):
+        print("match" if outcome else "differ")
+        return 0 if outcome else 1
     if isinstance(outcome, StreamingQuery):
         run_until_stopped(outcome)
     elif job in _REPORTS:
         for name, value in outcome.first().asDict().items():
             print(f"{name}: {value}")
-    elif isinstance(outcome, bool):
-        print("match" if outcome else "differ")
-        return 0 if outcome else 1
     return 0
 
 
+def _help_texts(function: Callable) -> dict[str, str]:
+    summary = inspect.getdoc(function).splitlines()[0]
+    return {"help": summary, "description": summary}
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     parse = {int: int, datetime: _instant}.get(parameter.annotation, str)
     option = "--" + parameter.name.replace("_", "-")

@@ -33,9 +33,9 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
 
-    def names_holding(self, marker: str) -> list[str]:
-        """Names of the subfolders that hold a file called ``marker``."""
-        found = self._system.globStatus((self / f"*/{marker}")._location) or []
+    def names_holding(self, marker: str, prefix: str = "") -> list[str]:
+        """Names of the subfolders that start with ``prefix`` and hold a file called ``marker``."""
+        found = self._system.globStatus((self / f"{prefix}*/{marker}")._location) or []
         return sorted(item.getPath().getParent().getName() for item in found)
 
     def create(self) -> Folder:

@@ -36,15 +36,20 @@ class _CommittedFolders:
         self._schema = StructType.fromDDL(schema)
         self._written: dict[Commit, OwnFolder] = {}
 
-    def commits(self) -> list[Commit]:
-        """The complete writes, oldest first."""
-        names = Folder(self.spark, self.path).names_holding(_MARKER)
+    def commits(self, number: int | None = None) -> list[Commit]:
+        """The complete writes, or those with one number, oldest first."""
+        prefix = "" if number is None else _prefix(number)
+        names = Folder(self.spark, self.path).names_holding(_MARKER, prefix)
         return [Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
     def _commit(self, rows: DataFrame, number: int, kind: str, notes: Sequence[str] = ()) -> Commit:
-        folder = OwnFolder(self.spark, self.path, f"{number:012d}-{kind}")
+        folder = OwnFolder(self.spark, self.path, _prefix(number) + kind)
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        rows.select(*columns, *notes).write.mode("append").parquet(folder.path)
+        try:
+            rows.select(*columns, *notes).write.mode("append").parquet(folder.path)
+        except Exception:
+            folder.remove()
+            raise
         folder.touch(_MARKER)
         commit = Commit(number, kind, folder.path.rsplit("/", 1)[1])
         self._written[commit] = folder
@@ -87,13 +92,9 @@ class AppendTable(_CommittedFolders):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"{schema}, {_BATCH} bigint")
 
-    def last_batch(self) -> int:
-        """The number of the newest stored batch, or -1."""
-        return max((commit.number for commit in self.commits()), default=-1)
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` unless that batch is already there, and return the batch as stored."""
-        stored = [commit for commit in self.commits() if commit[:2] == (batch_id, _DELTA)]
+        stored = [commit for commit in self.commits(batch_id) if commit.kind == _DELTA]
         if not stored:
             stored = [self._commit(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id, _DELTA)]
         return self._scan(stored).drop(_BATCH)
@@ -178,3 +179,7 @@ class SumTable(_MergedTable):
 
     def _is_live(self) -> Column:
         return functools.reduce(operator.or_, (F.col(name) != 0 for name in self._values))
+
+
+def _prefix(number: int) -> str:
+    return f"{number:012d}-"

@@ -93,7 +93,7 @@ def start_query(writer: DataStreamWriter, every: str | None = None) -> Streaming
 
 def consume(batch: DataFrame, table: AppendTable, batch_id: int) -> DataFrame:
     """Run a micro-batch exactly once into ``table`` and return it as stored."""
-    if table.last_batch() >= batch_id:
+    if table.commits(batch_id):
         # The rows are there from an earlier attempt, but the state store commits only when run.
         batch.write.format("noop").mode("append").save()
     return table.append(batch, batch_id)

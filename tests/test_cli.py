@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
-from keyloom.cli import main
-from keyloom.sources.tables import table_path
-from tests.support import text_lines, write_text
+from keyloom import jobs
+from keyloom.cli import main, public_functions
+from keyloom.operators.keyvalue import snapshot
+from keyloom.sources.tables import load, table_path
+from keyloom.streaming.keyvalue import ReplicaStream
+from tests.support import rows, text_lines, write_text
+
+JOBS = public_functions(jobs)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,6 +34,10 @@ def test_exit_status_tells_whether_labelings_match(tmp_path, labels, options, st
     assert main(["labelings-match", left, right, *options]) == status
 
 
+def test_a_missing_file_is_a_failure_and_not_a_difference(tmp_path):
+    assert main(["outputs-match", str(tmp_path / "absent"), str(tmp_path)]) == 2
+
+
 def test_outputs_match_across_files_and_order(tmp_path, capsys):
     write_text(tmp_path / "left" / "part-0", "a\nb\n")
     write_text(tmp_path / "left" / "part-1", "a\n")
@@ -46,4 +57,24 @@ def test_queries_run_by_name(spark, small_dir, tmp_path):
     output = str(tmp_path / "out")
     assert main(["query", "room_status", small_dir, output]) == 0
     assert spark.read.parquet(output).columns == ["room", "occupancy", "capacity"]
-    assert main(["query", "no_such_query", small_dir, output]) == 2
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "no_such_query", small_dir, output])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_every_stream_starts_and_stops_when_nothing_has_arrived(tmp_path, name):
+    parameters = list(inspect.signature(JOBS[name]).parameters.values())[1:]
+    folders = [tmp_path / each.name for each in parameters if each.kind is not each.KEYWORD_ONLY]
+    for folder in folders:
+        folder.mkdir()
+    assert main([name.replace("_", "-"), *map(str, folders)]) == 0
+    assert (tmp_path / "state" / "checkpoint").is_dir()
+
+
+def test_a_published_feed_streams_into_a_replica_of_the_primary(spark, small_dir, tmp_path):
+    feed, replica, state = (str(tmp_path / name) for name in ("feed", "replica", "state"))
+    assert main(["publish-replica-feed", table_path(small_dir, "kv_log"), "2024-03-09", feed]) == 0
+    assert main(["stream-replicate", feed, replica, state]) == 0
+    primary = snapshot(load(spark, small_dir, "kv_log")).drop("seq")
+    stored = ReplicaStream(spark, replica, state).result().drop("write_version")
+    assert rows(stored) == rows(primary)
