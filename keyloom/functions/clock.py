@@ -5,24 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyloom.functions.integers import floor_div
+
 SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
 DAY_US = 24 * HOUR_US
 
-# Stand-ins for minus and plus infinity among 64-bit times and sequence numbers.
-EARLIEST = -(2**63)
-LATEST = 2**63 - 1
-
-
-def truncating_div(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division toward zero, exact beyond the 53 bits of a double."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def floor_div(dividend: Column, divisor: int) -> Column:
-    """Integer division toward minus infinity by a positive constant."""
-    return truncating_div(dividend, divisor) - (dividend % divisor < 0).cast("int")
-
 
 def epoch_hour(ts: Column) -> Column:
     return floor_div(F.unix_micros(ts), HOUR_US)

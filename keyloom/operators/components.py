@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_leaders
 from keyloom.operators.labelings import canonical_labels
-from keyloom.operators.skew import CHUNK_ROWS, MIN_SLICE_ROWS, lookup_join, setting
+from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
 MAX_PASSES = 100
@@ -78,7 +79,7 @@ def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def in_chunks(stored: DataFrame) -> DataFrame:
     """A stored table in no more partitions than its size warrants, so that chunks are full."""
-    smallest = setting(stored.sparkSession, MIN_SLICE_ROWS)
+    smallest = setting(stored.sparkSession, MIN_HOT_ROWS)
     return stored.coalesce(stored.count() // smallest + 1)
 
 

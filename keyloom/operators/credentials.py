@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions import bcrypt
-from keyloom.operators.skew import lookup_join, task_count
+from keyloom.operators.skew import lookup_join
+from keyloom.settings import task_count
 
 # The slot of the one row that a refused request gives.
 REFUSED_SLOT = 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.chunk_graphs import local_forest
 from keyloom.operators.components import connected_components, contract, in_chunks
-from keyloom.operators.skew import CHUNK_ROWS, setting
+from keyloom.settings import CHUNK_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
 

@@ -11,15 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import SECOND_US, floor_div, truncating_div
-from keyloom.operators.windows import (
-    Frame,
-    SlicedWindow,
-    highest,
-    nearest,
-    row_count,
-    total,
-)
+from keyloom.functions.clock import SECOND_US
+from keyloom.functions.integers import floor_div, truncating_div
+from keyloom.operators.windows import Frame, SlicedWindow, highest, nearest, row_count, total
 
 INVOCATION, RESPONSE = "invocation", "response"
 

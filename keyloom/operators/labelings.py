@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import truncating_div
+from keyloom.functions.integers import ceil_div, truncating_div
 from keyloom.operators.windows import Frame, SlicedWindow, lowest, row_count
 from keyloom.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def component_members(
     """Each group's ``members`` in ascending pages, so that no row holds a whole giant group."""
     group = [*within, "component"]
     members = labels.select(*group, "vertex")
-    page_no = (truncating_div(F.col("place") - 1, page_size) + 1).cast("int")
+    page_no = ceil_div(F.col("place"), page_size).cast("int")
     return (
         SlicedWindow.fit(members, group, ["vertex"])
         .scan(members, {"place": row_count(), "group_size": row_count(Frame.WHOLE)}, distinct=True)

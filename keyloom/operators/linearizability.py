@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import EARLIEST, LATEST
+from keyloom.functions.integers import EARLIEST, LATEST
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, highest, lowest, row_count
 from keyloom.sources.scratch import materialize

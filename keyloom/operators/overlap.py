@@ -14,11 +14,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import truncating_div
+from keyloom.functions.integers import ceil_div, truncating_div
 from keyloom.operators.components import connected_components
-from keyloom.operators.skew import TILE_ROWS, SaltedJoin, lookup_join, setting, tiled_join
+from keyloom.operators.skew import SaltedJoin, lookup_join, tiled_join
 from keyloom.operators.sparse_similarity import feature_columns
 from keyloom.operators.windows import Frame, SlicedWindow, lowest, row_count
+from keyloom.settings import TILE_ROWS, setting
 from keyloom.sources.scratch import materialize
 
 HALF = Fraction(1, 2)
@@ -170,4 +171,4 @@ def _needed(threshold: Fraction) -> Column:
 
 
 def _ceil(count: Column, factor: Fraction) -> Column:
-    return truncating_div(count * factor.numerator + factor.denominator - 1, factor.denominator)
+    return ceil_div(count * factor.numerator, factor.denominator)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import EARLIEST
+from keyloom.functions.integers import EARLIEST
 from keyloom.operators.changelog import latest_by_key, rekey_changes, with_previous
 from keyloom.operators.windows import Fold, Frame, SlicedWindow, nearest, total
 

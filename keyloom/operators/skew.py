@@ -6,65 +6,55 @@ result is, so any frame with a similar distribution of keys can stand in for a c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import truncating_div
+from keyloom.functions.integers import ceil_div
+from keyloom.settings import MIN_HOT_ROWS, TILE_ROWS, setting, task_count
 from keyloom.sources.scratch import materialize
 
-# Session setting: a key with fewer rows than this is never split.
-MIN_SLICE_ROWS = "spark.keyloom.minSliceRows"
-# Session setting: rows per side of one tile of a many-to-many join.
-TILE_ROWS = "spark.keyloom.tileRows"
-# Session setting: the most edges that a task holds in memory at once.
-CHUNK_ROWS = "spark.keyloom.chunkRows"
-_DEFAULTS = {MIN_SLICE_ROWS: 50_000, TILE_ROWS: 512, CHUNK_ROWS: 1_000_000}
-
 # No input is cut into more slices than this, which bounds every list of hot keys or cuts.
 MAX_SLICES = 65_536
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
+# A key is hot from a quarter of one task's fair share. Its slices are a quarter of that again,
+# which is fine enough for hashing to load the tasks evenly.
+_HOT_KEYS_PER_TASK = 4
+_SLICES_PER_HOT_KEY = 4
+_SAMPLES_PER_SLICE = 16
 _MIN_ROW_BYTES = 8
 
 
-def setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 class Sample(NamedTuple):
-    """A uniform sample in which ``per_slice`` rows stand for one task's fair share."""
+    """A uniform sample, and the numbers of its rows that stand for a hot key and for one slice."""
 
     rows: DataFrame
+    hot_above: int
     per_slice: int
 
 
 def sample_for_slicing(rows: DataFrame) -> Sample | None:
-    """Draw a sample of bounded size, or return None if all rows fit one slice."""
+    """Draw a sample of bounded size, or return None if there are too few rows for a hot key."""
     spark = rows.sparkSession
-    smallest = setting(spark, MIN_SLICE_ROWS)
+    smallest = setting(spark, MIN_HOT_ROWS)
     if _estimated_bytes(rows) <= smallest * _MIN_ROW_BYTES:
         return None
     total = rows.count()
-    slices = min(MAX_SLICES, _SLICES_PER_TASK * task_count(spark))
-    slice_rows = max(smallest, -(-total // slices))
-    if total <= slice_rows:
+    hot_keys = min(_HOT_KEYS_PER_TASK * task_count(spark), MAX_SLICES // _SLICES_PER_HOT_KEY)
+    hot_rows = max(smallest, math.ceil(total / hot_keys))
+    if total <= hot_rows:
         return None
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    return Sample(rows.sample(per_slice / slice_rows, seed=0), per_slice)
+    hot_above = min(_SAMPLES_PER_SLICE * _SLICES_PER_HOT_KEY, hot_rows)
+    sampled = rows.sample(hot_above / hot_rows, seed=0)
+    return Sample(sampled, hot_above, min(_SAMPLES_PER_SLICE, hot_above))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which spares tiny inputs a job to count them."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -89,8 +79,9 @@ class SaltedJoin:
             return cls(tuple(on), None)
         found = (
             sample.rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / sample.per_slice).alias("_pieces"))
-            .where(F.col("_pieces") > 1)
+            .count()
+            .where(F.col("count") > sample.hot_above)
+            .select("_key_hash", ceil_div(F.col("count"), sample.per_slice).alias("_pieces"))
             .orderBy(F.desc("_pieces"))
             .limit(MAX_SLICES)
             .toArrow()
@@ -202,12 +193,12 @@ def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
 
     Large counts are cut into ranges that are shuffled apart before they are expanded.
     """
-    stride = setting(rows.sparkSession, MIN_SLICE_ROWS)
+    stride = setting(rows.sparkSession, MIN_HOT_ROWS)
     count = F.col(times).cast("bigint")
     first = F.col("_range") * stride
     return (
         rows.where(count > 0)
-        .withColumn("_range", _every_piece(truncating_div(count + (stride - 1), stride)))
+        .withColumn("_range", _every_piece(ceil_div(count, stride)))
         .repartition(task_count(rows.sparkSession), *rows.columns, "_range")
         .withColumn(index, F.explode(F.sequence(first, F.least(first + stride, count) - 1)))
         .drop("_range")

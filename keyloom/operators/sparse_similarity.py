@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.skew import TILE_ROWS, lookup_join, setting, tiled_join
+from keyloom.operators.skew import lookup_join, tiled_join
 from keyloom.operators.windows import first_per_group
+from keyloom.settings import TILE_ROWS, setting
 from keyloom.sources.scratch import materialize
 
 # Each of the most common features takes one bit of a 64-bit integer.

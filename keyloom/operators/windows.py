@@ -96,11 +96,14 @@ class Cuts:
         if sample is None:
             return None
         sampled = sample.rows.dropna(subset=list(keys)) if keys else sample.rows
-        earlier = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order)) - 1
+        by_key = Window.partitionBy(_KEY_HASH)
+        earlier = F.row_number().over(by_key.orderBy(*order)) - 1
+        is_hot = F.count("*").over(by_key) > sample.hot_above
+        is_cut = is_hot & (earlier > 0) & (earlier % sample.per_slice == 0)
         cuts = (
             sampled.withColumn(_KEY_HASH, _key_hash(keys))
-            .select(F.struct(_KEY_HASH, *order).alias("position"), earlier.alias("earlier"))
-            .where((F.col("earlier") > 0) & (F.col("earlier") % sample.per_slice == 0))
+            .select(F.struct(_KEY_HASH, *order).alias("position"), is_cut.alias("is_cut"))
+            .where("is_cut")
             .orderBy("position")
             .limit(MAX_SLICES)
         )

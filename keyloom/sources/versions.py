@@ -94,9 +94,14 @@ class AppendTable(_CommittedFolders):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` unless that batch is already there, and return the batch as stored."""
+        if self.commits(batch_id):
+            return self.batch(batch_id)
+        commit = self._commit(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id, _DELTA)
+        return self._scan([commit]).drop(_BATCH)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch brought, for consumers that follow the table's changes."""
         stored = [commit for commit in self.commits(batch_id) if commit.kind == _DELTA]
-        if not stored:
-            stored = [self._commit(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id, _DELTA)]
         return self._scan(stored).drop(_BATCH)
 
     def read(self) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.history import throughput
 from keyloom.operators.linearizability import (
-    ZONE_KEYS,
     ZONES,
+    ZONE_KEYS,
     judge_zones,
     key_verdicts,
     value_zones,

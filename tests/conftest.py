@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from keyloom.operators.skew import CHUNK_ROWS, MIN_SLICE_ROWS, TILE_ROWS
 from keyloom.session import build_session
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, TILE_ROWS
 from tests import awkward_tables
 
 
@@ -49,7 +49,7 @@ def settings(spark):
 @pytest.fixture
 def split_everything(settings):
     """Make a handful of rows count as a hot key, so that tests take the paths of large inputs."""
-    settings({MIN_SLICE_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40})
+    settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40})
 
 
 @pytest.fixture(scope="session")

@@ -12,8 +12,8 @@ from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_forest, local_leaders
 from keyloom.jobs import graphs as jobs
 from keyloom.operators.components import connected_components
-from keyloom.operators.skew import CHUNK_ROWS
 from keyloom.plans import graphs
+from keyloom.settings import CHUNK_ROWS
 from keyloom.sources.catalog import label_table
 from keyloom.sources.graphs import parse_edges
 from keyloom.sources.tables import load

@@ -16,8 +16,8 @@ from keyloom.operators.biases import bias_adjusted_ratings
 from keyloom.operators.neighbours import similar_title_clusters, top_similar_titles
 from keyloom.operators.overlap import exact_overlaps
 from keyloom.operators.ratings import current_ratings
-from keyloom.operators.skew import TILE_ROWS
 from keyloom.plans import matrix, ratings, ratings_sql
+from keyloom.settings import TILE_ROWS
 from keyloom.sources.tables import load
 from tests.support import frame, rows, run_sql, write_data_dir
 

@@ -145,6 +145,37 @@ def test_a_published_hash_never_changes(spark, tmp_path):
     assert rows(job.refusals()) == [(1, 2, "bad_password"), (2, 0, "bad_cost")]
 
 
+def run_in_batches(job, folder, schema, *batches):
+    """Give the job one batch at a time and return what each one published."""
+    for number, records in enumerate(batches):
+        write_parquet(folder / f"{number}.parquet", records, schema)
+        job.catch_up(stream_table(job.spark, str(folder), schema))
+    return [rows(job.output.batch(number)) for number in range(len(batches))]
+
+
+def test_a_deletion_is_published_as_null_and_no_older_record_undoes_it(spark, tmp_path):
+    job = rooms.LatestByKeyStream.in_scratch(spark)
+    arrivals = [(1, NOW, "s1", "A"), (2, NOW, "s2", "B")]
+    batches = arrivals, [(9, NOW, "s1", None)], [(5, NOW, "s1", "C")]
+    _, second, third = run_in_batches(job, tmp_path, schemas.KEYED_RECORDS, *batches)
+    assert second == third == [("s1", None, 9)]
+    assert rows(job.result()) == [("s2", "B", 2)]
+
+
+def test_a_batch_publishes_only_the_rooms_it_touches(spark, tmp_path):
+    job = rooms.RoomOccupancyStream.in_scratch(spark)
+    batches = [(1, NOW, "s1", "A"), (2, NOW, "s2", "B")], [(3, NOW, "s1", "C")]
+    published = run_in_batches(job, tmp_path, schemas.KEYED_RECORDS, *batches)
+    assert published == [[("A", 1), ("B", 1)], [("A", 0), ("C", 1)]]
+
+
+def test_a_late_put_clears_a_junk_read(spark, tmp_path):
+    job = history.HistoryAuditStream.in_scratch(spark)
+    batches = [(2, 1, "get", "k", "v", 5, 6)], [(1, 0, "put", "k", "v", 0, 1)]
+    published = run_in_batches(job, tmp_path, schemas.KV_HISTORY, *batches)
+    assert published == [[("k", 1, 0, False)], [("k", 0, 0, True)]]
+
+
 class Campus:
     """Two watched folders, and the paths of an alert job that reads them."""
 

@@ -7,7 +7,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators.skew import MIN_SLICE_ROWS
 from keyloom.operators.windows import (
     Frame,
     SlicedWindow,
@@ -17,6 +16,7 @@ from keyloom.operators.windows import (
     row_count,
     total,
 )
+from keyloom.settings import MIN_HOT_ROWS
 from tests.support import frame, rows
 
 SCHEMA = "key string, seq bigint, amount bigint"
@@ -77,7 +77,7 @@ def test_cuts_from_other_data_do_not_change_the_result(spark, split_everything,
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings):
-    settings({MIN_SLICE_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({MIN_HOT_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
     log = spark.range(120_000).withColumn("key", key)
     numbered = SlicedWindow.fit(log, ["key"], ["id"]).scan(log, {"place": row_count()})
