@@ -124,7 +124,15 @@ class RoomStatusStream(_MovesStream):
         return _student_records(students).unionByName(_tagged(capacities, _CAPACITY))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.fresh_records(self._valid_records(batch, batch_id), batch_id)
+        typed = changelog.typed_changelog(batch.where(F.col("kind") == _CAPACITY), "key", "value")
+        rejected = changelog.rejected(typed).distinct()
+        if self.strict and not rejected.where(F.col("status") == "invalid").isEmpty():
+            self.quarantine.append(rejected, batch_id)
+            raise MalformedInput(f"a capacity is not a whole number; see {self.quarantine.path}")
+
+        moves = batch.where(F.col("kind") == _STUDENT)
+        valid = moves.unionByName(_tagged(changelog.accepted(typed), _CAPACITY))
+        fresh = self.fresh_records(valid, batch_id)
         changes = _room_changes(fresh)
         capacities = fresh.where(F.col("kind") == _CAPACITY).select(
             "seq", F.col("key").alias("room"), F.col("value").cast("bigint").alias("capacity")
@@ -133,6 +141,7 @@ class RoomStatusStream(_MovesStream):
         steps = rooms.room_steps(changes, capacities, self.rooms.read(batch_id, touched))
         states = rooms.room_states(steps, rooms.room_order(changes, capacities))
         self.together(
+            lambda: self.quarantine.append(rejected, batch_id),
             lambda: self.remember(fresh, batch_id),
             lambda: self.rooms.append(rooms.closing_states(steps), batch_id),
             lambda: self.emit(states, batch_id),
@@ -141,14 +150,6 @@ class RoomStatusStream(_MovesStream):
     def emit(self, states: DataFrame, batch_id: int) -> None:
         self.output.append(states, batch_id)
 
-    def _valid_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        typed = changelog.typed_changelog(batch.where(F.col("kind") == _CAPACITY), "key", "value")
-        rejected = self.quarantine.append(changelog.rejected(typed).distinct(), batch_id)
-        if self.strict and not rejected.where(F.col("status") == "invalid").isEmpty():
-            raise MalformedInput(f"a capacity is not a whole number; see {self.quarantine.path}")
-        capacities = _tagged(changelog.accepted(typed), _CAPACITY)
-        return batch.where(F.col("kind") == _STUDENT).unionByName(capacities)
-
 
 class CapacityAlertStream(RoomStatusStream):
     """Appends a record keyed by room for each change to an overloaded room, and ``OK`` after.

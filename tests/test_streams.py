@@ -228,6 +228,20 @@ def test_alerts_follow_every_record_across_a_restart(campus):
         campus.run()
 
 
+def test_a_batch_that_stored_its_state_but_not_its_alerts_is_completed(campus, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("the output is unreachable")
+
+    campus.send("capacities", "A", "0")
+    campus.send("students", "s1", "A")
+    monkeypatch.setattr(rooms.CapacityAlertStream, "emit", fail)
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        campus.run()
+    monkeypatch.undo()
+    campus.send("students", "s2", "A")
+    assert rows(campus.run().result()) == [("A", 2, 1, "1"), ("A", 3, 1, "2")]
+
+
 def test_an_invalid_capacity_stops_a_strict_job_until_it_is_run_leniently(campus):
     campus.send("capacities", "A", "0")
     campus.send("capacities", "A", "many")
