@@ -2,9 +2,10 @@
 
 The graph is contracted in passes (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
 via Local Contractions", 2018). Each pass ranks the vertices by a fresh hash and merges every vertex
-into its lowest-ranked neighbour. That shrinks even a sorted chain by a constant factor, so passes
-grow with the logarithm of the largest component, not with its diameter, and each works on a smaller
-graph. Edges are never grouped by vertex, so a hub is just an aggregation key.
+into its lowest-ranked neighbour, or a still lower vertex that one chunk of edges connects it to.
+That shrinks even a sorted chain by a constant factor, so passes grow with the logarithm of the
+largest component, not with its diameter, and each works on a smaller graph. Edges are never grouped
+by vertex, so a hub is just an aggregation key.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from keyloom.functions.chunk_graphs import local_leaders
 from keyloom.operators.labelings import canonical_labels
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest
-from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, setting
+from keyloom.settings import CHUNK_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
 MAX_PASSES = 100
@@ -37,12 +38,14 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
     Raises ``NotConverged`` rather than return labels that could still merge.
     """
     with Scratch(edges.sparkSession, "contraction") as scratch:
-        graph = scratch.store(distinct_edges(edges).drop("copies"))
+        stars = scratch.store(_local_stars(edges, seed=0))
         merges = []
-        for number in range(max_passes):
-            merges.append(scratch.store(_leaders(graph, number)))
-            graph = scratch.store(distinct_edges(contract(graph, merges[-1])).drop("copies"))
-            if graph.isEmpty():
+        for number in range(1, max_passes + 1):
+            leaders = stars.groupBy("vertex").agg(F.min_by("leader", "rank").alias("component"))
+            merges.append(scratch.store(leaders))
+            rays = stars.where("vertex != leader").select("vertex", "leader").toDF("src", "dst")
+            stars = scratch.store(_local_stars(distinct_edges(contract(rays, merges[-1])), number))
+            if stars.isEmpty():
                 break
         else:
             raise NotConverged(f"components are still merging after {max_passes} passes")
@@ -77,24 +80,6 @@ def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).drop("_origin")
 
 
-def in_chunks(stored: DataFrame) -> DataFrame:
-    """A stored table in no more partitions than its size warrants, so that chunks are full."""
-    smallest = setting(stored.sparkSession, MIN_HOT_ROWS)
-    return stored.coalesce(stored.count() // smallest + 1)
-
-
-def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
-    combine = functools.partial(local_leaders, chunk_rows=setting(graph.sparkSession, CHUNK_ROWS))
-    return (
-        in_chunks(graph)
-        .withColumns(ranks)
-        .mapInArrow(combine, "vertex bigint, leader bigint, rank bigint")
-        .groupBy("vertex")
-        .agg(F.min_by("leader", "rank").alias("component"))
-    )
-
-
 def vertices_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
 
@@ -155,3 +140,14 @@ def component_summary(edges: DataFrame) -> DataFrame:
             F.min_by("vertex", F.struct(-F.col("degree"), "vertex")).alias("hub"),
         )
     )
+
+
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each chunk of edges by a link from every vertex to its lowest-ranked ``leader``."""
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    combine = functools.partial(local_leaders, chunk_rows=setting(edges.sparkSession, CHUNK_ROWS))
+    return (
+        edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+        .withColumns(ranks)
+        .mapInArrow(combine, "vertex bigint, leader bigint, rank bigint")
+    )

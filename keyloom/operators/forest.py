@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.chunk_graphs import local_forest
-from keyloom.operators.components import connected_components, contract, in_chunks
+from keyloom.operators.components import connected_components, contract
 from keyloom.settings import CHUNK_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
@@ -28,7 +28,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         graph = original = scratch.store(_earliest_copies(edges))
         kept = []
         while True:
-            graph = scratch.store(in_chunks(graph).mapInArrow(drop_cycles, graph.schema))
+            graph = scratch.store(graph.mapInArrow(drop_cycles, graph.schema))
             earliest = scratch.store(_earliest_edge_of_each_vertex(graph))
             kept.append(earliest)
             graph = scratch.store(_earliest_copies(contract(graph, connected_components(earliest))))

@@ -25,6 +25,8 @@ from keyloom.sources.scratch import materialize
 HALF = Fraction(1, 2)
 
 _HASHES_PER_BAND = 3
+# Features count as sparse while a member meets no more than this share of a tile's rows on average.
+_SPARSE_SHARE_OF_TILE = 1 / 8
 # Joining on a few more features than needed means that a chance match or two is not a candidate.
 _EXTRA_FEATURES = 2
 _FINGERPRINT = ["size", "high", "low"]
@@ -75,7 +77,7 @@ def exact_overlaps(sized: DataFrame, threshold: Fraction = HALF) -> DataFrame:
     frequency = F.col("frequency")
     frequencies = sized.groupBy(*features).agg(F.count("*").alias("frequency"))
     meetings_per_member = frequencies.agg(F.sum(frequency**2) / F.sum(frequency)).first()[0] or 0
-    if meetings_per_member <= setting(sized.sparkSession, TILE_ROWS) / 8:
+    if meetings_per_member <= setting(sized.sparkSession, TILE_ROWS) * _SPARSE_SHARE_OF_TILE:
         met = _meetings(sized, sized, features, threshold).groupBy("item", "other", "sizes")
         return _overlapping(met.agg(F.count("*").alias("shared")), threshold)
 
@@ -109,9 +111,9 @@ def overlap_clusters(members: DataFrame, threshold: Fraction = HALF) -> DataFram
     high, low = (F.bit_xor(F.xxhash64(F.lit(seed), *features)) for seed in (1, 2))
     prints = members.groupBy("item").agg(F.count("*"), high, low).toDF("item", *_FINGERPRINT)
     prints = materialize(prints, "fingerprints")
-    sets = materialize(prints.groupBy(*_FINGERPRINT).agg(F.min("item").alias("item")), "sets")
-    # Ids are drawn from one stored table and kept in another, so that a retry cannot change them.
-    sets = materialize(sets.withColumn("vertex", F.monotonically_increasing_id()), "vertices")
+    sets = prints.groupBy(*_FINGERPRINT).agg(F.min("item").alias("item"))
+    # Generated ids are stored at once, because recomputing them could give others.
+    sets = materialize(sets.withColumn("vertex", F.monotonically_increasing_id()), "sets")
     sized = lookup_join(members, sets, ["item"]).select(
         F.col("vertex").alias("item"), "size", *features
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.integers import ceil_div
 from keyloom.settings import MIN_HOT_ROWS, TILE_ROWS, setting, task_count
 from keyloom.sources.scratch import materialize
+from keyloom.sources.tables import estimated_bytes
 
 # No input is cut into more slices than this, which bounds every list of hot keys or cuts.
 MAX_SLICES = 65_536
@@ -41,7 +42,7 @@ def sample_for_slicing(rows: DataFrame) -> Sample | None:
     """Draw a sample of bounded size, or return None if there are too few rows for a hot key."""
     spark = rows.sparkSession
     smallest = setting(spark, MIN_HOT_ROWS)
-    if _estimated_bytes(rows) <= smallest * _MIN_ROW_BYTES:
+    if estimated_bytes(rows) <= smallest * _MIN_ROW_BYTES:
         return None
     total = rows.count()
     hot_keys = min(_HOT_KEYS_PER_TASK * task_count(spark), MAX_SLICES // _SLICES_PER_HOT_KEY)
@@ -53,11 +54,6 @@ def sample_for_slicing(rows: DataFrame) -> Sample | None:
     return Sample(sampled, hot_above, min(_SAMPLES_PER_SLICE, hot_above))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which spares tiny inputs a job to count them."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 @dataclass(frozen=True)
 class SaltedJoin:
     """A join of many facts to at most a few lookup rows per key, with the hot keys salted.

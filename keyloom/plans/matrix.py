@@ -39,6 +39,11 @@ def top_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_joined_users(_run_on_files(jobs.top_raters, spark, data_dir))
 
 
+def top_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top raters as one row per title and user, for titles with too many lines for a list."""
+    return matrix.top_rater_counts(_wide(spark, data_dir))
+
+
 def row_top_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line on its own, the users tied at its highest rating."""
     return _with_joined_users(_run_on_files(jobs.row_top_raters, spark, data_dir))

@@ -34,6 +34,12 @@ FROM (SELECT * FROM rated QUALIFY rating = max(rating) OVER (PARTITION BY title)
 GROUP BY title, rating
 """
 
+TOP_RATER_COUNTS = f"""
+WITH {_CELLS}
+SELECT title, rating AS max_rating, user_id, count(*) AS lines
+FROM (SELECT * FROM rated QUALIFY rating = max(rating) OVER (PARTITION BY title)) GROUP BY ALL
+"""
+
 ROW_TOP_RATERS = f"""
 WITH {_CELLS}
 SELECT title, rating AS max_rating, string_agg(user_id, ',' ORDER BY user_id) AS users

@@ -10,6 +10,8 @@ from keyloom.errors import MalformedInput
 from keyloom.sources import schemas
 from keyloom.sources.files import replacing
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -24,10 +26,15 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It takes no job, and for a scan it is file size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than there are cores one partition per core."""
+    """Deal a scan that is too small to give every core a split out to all cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALLEST_SPLIT else scan
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

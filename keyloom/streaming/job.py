@@ -58,8 +58,8 @@ class StreamJob(abc.ABC):
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job on its sources; ``every`` is as for ``start_query``."""
         checkpoint = Folder(self.spark, self.state) / "checkpoint"
-        if not checkpoint.exists() and self.output.commits():
-            raise UnsafeOutput(f"{self.output.path} belongs to a run with another state folder")
+        if not checkpoint.exists():
+            self._require_empty_tables()
         writer = (
             self.transform(*sources)
             .writeStream.outputMode(self.output_mode)
@@ -80,6 +80,12 @@ class StreamJob(abc.ABC):
             for running in [pool.submit(target) for target in targets]:
                 running.result()
 
+    def _require_empty_tables(self) -> None:
+        """A new run numbers its batches from 0, and would take another run's for its own."""
+        for table in vars(self).values():
+            if isinstance(table, AppendTable) and table.commits():
+                raise UnsafeOutput(f"{table.path} belongs to a run with another checkpoint")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             self.publish(batch, batch_id)

@@ -27,6 +27,7 @@ BATCH_QUERIES = {
     matrix.explode_tokens: matrix_sql.MATRIX_TOKENS,
     matrix.document_word_counts: matrix_sql.DOCUMENT_WORD_COUNTS,
     matrix.top_raters: matrix_sql.TOP_RATERS,
+    matrix.top_rater_counts: matrix_sql.TOP_RATER_COUNTS,
     matrix.row_top_raters: matrix_sql.ROW_TOP_RATERS,
     matrix.total_ratings: matrix_sql.TOTAL_RATINGS,
     matrix.ratings_per_user: matrix_sql.RATINGS_PER_USER,
