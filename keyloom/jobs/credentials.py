@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.errors import KeyloomError
 from keyloom.functions.bcrypt import require_cost
 from keyloom.operators import credentials as passwords
 from keyloom.sources.catalog import hash_table
@@ -46,6 +47,8 @@ def rehash_weak(spark: SparkSession, attempts: str, table: str, cost: int) -> Da
     """Raise the weaker hashes of a table to a cost, using the passwords of successful logins."""
     require_cost(cost)
     hashes = hash_table(spark, table)
+    if not hashes.commits():
+        raise KeyloomError(f"{table} holds no hash table yet")
     accounts, logins = hashes.read(), read_table(spark, attempts, LOGIN_ATTEMPTS)
     upgraded = materialize(passwords.rehash_weak(logins, accounts, cost), "hashes")
     hashes.publish(passwords.apply_new_hashes(accounts, upgraded))

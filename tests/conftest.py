@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -52,6 +53,29 @@ def split_everything(settings):
     settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40})
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def all_cases_at_once(request, outcomes):
+    """Run a check for every selected case of a parametrized test, and report this case's outcome.
+
+    Small Spark jobs mostly wait, so a few of them at a time finish much sooner.
+    """
+
+    def run(check):
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        outcomes[case] = pool.submit(check, **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from keyloom.errors import KeyloomError
 from keyloom.functions import bcrypt
 from keyloom.jobs import credentials as jobs
 from keyloom.plans import credentials
@@ -125,6 +126,8 @@ def test_rehashing_upgrades_proven_weak_hashes_once(spark, tmp_path):
         login_attempts=[(1, 1, "U*U"), (2, 1, "U*U"), (3, 1, "no"), (4, 2, "no"), (5, 3, "abc")],
     )
     table, attempts = str(tmp_path / "table"), table_path(data_dir, "login_attempts")
+    with pytest.raises(KeyloomError, match="no hash table"):
+        jobs.rehash_weak(spark, attempts, table, 6)
     jobs.load_hashes(spark, table_path(data_dir, "credentials"), table)
     ((*upgrade, new_hash),) = rows(jobs.rehash_weak(spark, attempts, table, 6))
     assert upgrade == [1, 2, 5, "$2a$06$"]

@@ -22,5 +22,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert rows(QUERIES[name](spark, empty_dir)) == TOTALS.get(name, [])
+def test_query_on_empty_tables(spark, empty_dir, all_cases_at_once, name):
+    def check(name):
+        assert rows(QUERIES[name](spark, empty_dir)) == TOTALS.get(name, [])
+
+    all_cases_at_once(check)

@@ -109,16 +109,22 @@ STREAM_QUERIES = {
 }
 
 
+def matches_its_sql(spark, data_dir):
+    statements = BATCH_QUERIES | STREAM_QUERIES
+    return lambda query: assert_matches_sql(query(spark, data_dir), statements[query], data_dir)
+
+
 @pytest.mark.parametrize("query", BATCH_QUERIES)
-def test_batch_query_on_sample_tables(spark, medium_dir, query):
-    assert_matches_sql(query(spark, medium_dir), BATCH_QUERIES[query], medium_dir)
+def test_batch_query_on_sample_tables(spark, medium_dir, all_cases_at_once, query):
+    all_cases_at_once(matches_its_sql(spark, medium_dir))
 
 
+@pytest.mark.usefixtures("split_everything")
 @pytest.mark.parametrize("query", BATCH_QUERIES)
-def test_batch_query_on_awkward_tables(spark, awkward_dir, split_everything, query):
-    assert_matches_sql(query(spark, awkward_dir), BATCH_QUERIES[query], awkward_dir)
+def test_batch_query_on_awkward_tables(spark, awkward_dir, all_cases_at_once, query):
+    all_cases_at_once(matches_its_sql(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("query", STREAM_QUERIES)
-def test_stream_query_on_sample_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STREAM_QUERIES[query], small_dir)
+def test_stream_query_on_sample_tables(spark, small_dir, all_cases_at_once, query):
+    all_cases_at_once(matches_its_sql(spark, small_dir))

@@ -61,9 +61,13 @@ def feed_with_a_crash(replay, job):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_any_order_gives_the_batch_result(spark, awkward_dir, stream, table, sql):
-    with shuffled(load(spark, awkward_dir, table)) as replay:
-        assert_matches_sql(feed_with_a_crash(replay, stream.in_scratch(spark)), sql, awkward_dir)
+def test_any_order_gives_one_result(spark, awkward_dir, all_cases_at_once, stream, table, sql):
+    def check(stream, table, sql):
+        with shuffled(load(spark, awkward_dir, table)) as replay:
+            result = feed_with_a_crash(replay, stream.in_scratch(spark))
+        assert_matches_sql(result, sql, awkward_dir)
+
+    all_cases_at_once(check)
 
 
 @pytest.fixture
