@@ -52,11 +52,10 @@ def room_flows(students: DataFrame) -> DataFrame:
     )
 
 
-def hourly_arrivals(students: DataFrame) -> DataFrame:
-    """Arrivals and exact distinct ``students`` per room and UTC hour of ``ts``. Works on streams.
+def hourly_sightings(students: DataFrame) -> DataFrame:
+    """Two rows per arrival in a room and UTC hour: one names its ``seq``, one its ``student``.
 
-    Each record stands once for its ``seq`` and once for its student, so that one removal of
-    duplicates serves both counts.
+    Removing duplicates once thus drops both repeated records and repeated visitors.
     """
     as_arrival = F.struct(F.col("seq"), F.lit(None).cast("string").alias("student"))
     as_visitor = F.struct(F.lit(None).cast("bigint").alias("seq"), F.col("student"))
@@ -65,9 +64,13 @@ def hourly_arrivals(students: DataFrame) -> DataFrame:
         keyed_students(students)
         .where(F.col("room").isNotNull())
         .select("room", hour, F.inline(F.array(as_arrival, as_visitor)))
-        .dropDuplicates()
-        .groupBy("room", "hour_start")
-        .agg(F.count("seq").alias("arrivals"), F.count("student").alias("students"))
+    )
+
+
+def hourly_arrivals(sightings: DataFrame) -> DataFrame:
+    """``arrivals`` and ``students`` per room and hour, from distinct sightings."""
+    return sightings.groupBy("room", "hour_start").agg(
+        F.count("seq").alias("arrivals"), F.count("student").alias("students")
     )
 
 

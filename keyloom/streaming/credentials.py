@@ -9,7 +9,7 @@ from keyloom.operators.credentials import hash_requests, verify_passwords
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, UpsertTable
-from keyloom.streaming.job import StreamJob, consume, touched_groups, touched_keys
+from keyloom.streaming.job import StreamJob, touched_groups, touched_keys
 
 
 class HashRequestStream(StreamJob):
@@ -23,12 +23,19 @@ class HashRequestStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "request_id bigint, slot int, status string, prefix string, pw_hash string"
         super().__init__(AppendTable(spark, output, schema), state)
+        self.served = UpsertTable(
+            spark, f"{state}/served", "request_id bigint, served_in bigint", ["request_id"]
+        )
 
     def transform(self, batches: DataFrame) -> DataFrame:
-        return batches.where(F.col("op") == "hash").dropDuplicates(["request_id"])
+        return batches.where(F.col("op") == "hash")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        consume(hash_requests(batch), self.output, batch_id)
+        served = self.served.read(batch_id, touched_keys(batch.select("request_id")))
+        requests = batch.distinct().join(served, "request_id", "left_anti")
+        results = self.output.append(hash_requests(requests), batch_id)
+        done = results.select("request_id", F.lit(batch_id).alias("served_in")).distinct()
+        self.served.append(done, batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read().where(F.col("status") == "ok").drop("status")

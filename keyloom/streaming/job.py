@@ -19,6 +19,7 @@ from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyloom.errors import UnsafeOutput
@@ -105,6 +106,21 @@ def consume(batch: DataFrame, table: AppendTable, batch_id: int) -> DataFrame:
     return table.append(batch, batch_id)
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs update mode.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a much repeated
+    row does not all go to one task. In a stream, the current time is that of the batch.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def touched_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Selects the stored rows whose whole key is among ``keys``."""
     return lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi")

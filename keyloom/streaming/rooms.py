@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.errors import MalformedInput
 from keyloom.operators import changelog, rooms
-from keyloom.operators.visits import hourly_arrivals
+from keyloom.operators.visits import hourly_arrivals, hourly_sightings
 from keyloom.sources.changelog import keyed_records, send_to_kafka, write_changelog
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import AppendTable, UpsertTable
-from keyloom.streaming.job import StreamJob, touched_keys
+from keyloom.sources.versions import AppendTable, SumTable, UpsertTable
+from keyloom.streaming.job import StreamJob, consume, first_seen, touched_keys
 
 _STUDENT, _CAPACITY = "student", "capacity"
 _RECORD_KEYS = ["kind", "key"]
@@ -37,10 +37,14 @@ class HourlyArrivalsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "room string, hour_start timestamp, arrivals bigint, students bigint"
-        super().__init__(UpsertTable(spark, output, schema, ["room", "hour_start"]), state)
+        super().__init__(SumTable(spark, output, schema, ["room", "hour_start"]), state)
 
     def transform(self, students: DataFrame) -> DataFrame:
-        return hourly_arrivals(students.withColumnsRenamed({"key": "student", "value": "room"}))
+        named = students.withColumnsRenamed({"key": "student", "value": "room"})
+        return first_seen(hourly_sightings(named))
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        consume(hourly_arrivals(batch), self.output, batch_id)
 
 
 class _MovesStream(StreamJob):

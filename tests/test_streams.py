@@ -180,6 +180,22 @@ def test_a_late_put_clears_a_junk_read(spark, tmp_path):
     assert published == [[("k", 1, 0, False)], [("k", 0, 0, True)]]
 
 
+def test_a_running_job_counts_a_repeat_in_a_later_batch_once(spark, tmp_path):
+    job = rooms.HourlyArrivalsStream.in_scratch(spark)
+    query = job.start(read_changelog(spark, str(tmp_path)), every="100 milliseconds")
+    counts = []
+    try:
+        for number, (seq, student) in enumerate([(1, "s1"), (1, "s1"), (2, "s1"), (3, "s2")]):
+            hidden = tmp_path / f"_{number}"
+            write_parquet(hidden, [(seq, NOW, student, "A")] * 2, schemas.KEYED_RECORDS)
+            hidden.rename(tmp_path / f"{number}.parquet")
+            query.processAllAvailable()
+            counts += rows(job.result().select("arrivals", "students"))
+    finally:
+        query.stop()
+    assert counts == [(1, 1), (1, 1), (2, 1), (3, 2)]
+
+
 class Campus:
     """Two watched folders, and the paths of an alert job that reads them."""
 
