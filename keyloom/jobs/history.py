@@ -18,8 +18,8 @@ def operation_stats(spark: SparkSession, history: str) -> DataFrame:
 
 def audit_history(spark: SparkSession, history: str, scores: str) -> DataFrame:
     """Score every key and value (2 junk, 1 violating, else 0) and report the violations."""
-    judged = linearizability.judged_values(read_table(spark, history, KV_HISTORY))
-    stored = write_table(judged.select("kv_key", "kv_value", "score", "puts", "gets"), scores)
+    scored = linearizability.scored_values(read_table(spark, history, KV_HISTORY))
+    stored = write_table(scored.select("kv_key", "kv_value", "score", "puts", "gets"), scores)
     return linearizability.audit_summary(stored)
 
 

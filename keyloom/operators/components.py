@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
             leaders = stars.groupBy("vertex").agg(F.min_by("leader", "rank").alias("component"))
             merges.append(scratch.store(leaders))
             rays = stars.where("vertex != leader").select("vertex", "leader").toDF("src", "dst")
-            stars = scratch.store(_local_stars(distinct_edges(contract(rays, merges[-1])), number))
+            smaller = distinct_edges(contract_edges(rays, merges[-1]))
+            stars = scratch.store(_local_stars(smaller, seed=number))
             if stars.isEmpty():
                 break
         else:
@@ -72,7 +73,7 @@ def relabel(
     )
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def contract_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges between different components, with components as their ends."""
     # The original end keeps the rows distinct, which lets the second join spread a hub's edges.
     half = relabel(edges.withColumn("_origin", F.col("src")), "src", labels, like=edges)
@@ -110,7 +111,8 @@ def incremental_components(
     bridges = lookup_join(memberships, shared, ["vertex"]).select(
         "src", F.col("component").alias("dst")
     )
-    merged = connected_components(contract(edges, known).unionByName(bridges), max_passes)
+    between_groups = contract_edges(edges, known).unionByName(bridges)
+    merged = connected_components(between_groups, max_passes)
     vertices = known.select("vertex", "component", F.lit(False).alias("is_new")).unionByName(
         unlabelled(edges, known).withColumn("is_new", F.lit(True))
     )

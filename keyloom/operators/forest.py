@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.chunk_graphs import local_forest
-from keyloom.operators.components import connected_components, contract
+from keyloom.operators.components import connected_components, contract_edges
 from keyloom.settings import CHUNK_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
@@ -31,7 +31,8 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
             graph = scratch.store(graph.mapInArrow(drop_cycles, graph.schema))
             earliest = scratch.store(_earliest_edge_of_each_vertex(graph))
             kept.append(earliest)
-            graph = scratch.store(_earliest_copies(contract(graph, connected_components(earliest))))
+            trees = connected_components(earliest)
+            graph = scratch.store(_earliest_copies(contract_edges(graph, trees)))
             if graph.count() <= chunk_rows:
                 break
         # The rest fits one chunk, where dropping the cycles leaves exactly its forest.

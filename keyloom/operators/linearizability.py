@@ -62,7 +62,7 @@ def value_zones(history: DataFrame) -> DataFrame:
     )
 
 
-def judge_zones(zones: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def score_zones(zones: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add each zone's ``order`` on its key, its faults, its ``score`` and its ``slack_us``.
 
     The slack is the clock error that would clear its early reads and its conflicts with zones
@@ -96,24 +96,24 @@ def judge_zones(zones: DataFrame, like: DataFrame | None = None) -> DataFrame:
     )
 
 
-def judged_values(history: DataFrame) -> DataFrame:
-    return judge_zones(value_zones(history), like=history)
+def scored_values(history: DataFrame) -> DataFrame:
+    return score_zones(value_zones(history), like=history)
 
 
-def key_verdicts(judged: DataFrame) -> DataFrame:
+def key_verdicts(scored: DataFrame) -> DataFrame:
     """Per key: ``junk_reads``, ``violating_values`` and whether it is ``linearizable``."""
     score = F.col("score")
-    return judged.groupBy("kv_key").agg(
+    return scored.groupBy("kv_key").agg(
         F.sum(F.when(score == JUNK, F.col("gets")).otherwise(0)).alias("junk_reads"),
         F.count_if(score == VIOLATING).alias("violating_values"),
         F.bool_and(score == SOUND).alias("linearizable"),
     )
 
 
-def audit_summary(judged: DataFrame) -> DataFrame:
+def audit_summary(scored: DataFrame) -> DataFrame:
     """One row that totals the verdicts of all keys."""
     bad_keys = F.count_if(~F.col("linearizable"))
-    return key_verdicts(judged.where(F.col("score") != SOUND)).agg(
+    return key_verdicts(scored.where(F.col("score") != SOUND)).agg(
         F.coalesce(F.sum("junk_reads"), F.lit(0)).alias("junk_reads"),
         F.coalesce(F.sum("violating_values"), F.lit(0)).alias("violating_values"),
         bad_keys.alias("bad_keys"),
@@ -125,7 +125,7 @@ def linearizability_violations(history: DataFrame) -> DataFrame:
     """``(kv_key, kv_value, reason)``: ``read_before_write`` or ``order_conflict``."""
     reasons = [F.when(F.col(name), name) for name in ("read_before_write", "order_conflict")]
     return (
-        judged_values(history)
+        scored_values(history)
         .where(F.col("score") == VIOLATING)
         .select(*ZONE_KEYS, F.explode(F.array_compact(F.array(*reasons))).alias("reason"))
     )
@@ -134,7 +134,7 @@ def linearizability_violations(history: DataFrame) -> DataFrame:
 def clock_slack(history: DataFrame) -> DataFrame:
     """Per violated key, the least ``slack_us`` that clears it when added to every end."""
     return (
-        judged_values(history)
+        scored_values(history)
         .where(F.col("slack_us") > 0)
         .groupBy("kv_key")
         .agg(F.max("slack_us").alias("slack_us"))
@@ -155,15 +155,15 @@ def linearization_order(history: DataFrame) -> DataFrame:
     Keys are left out if a value is put twice, ``''`` is put, or a call ends before it starts.
     """
     calls = audited_calls(history)
-    judged = materialize(judged_values(history), "zones")
+    scored = materialize(scored_values(history), "zones")
     ambiguous = F.col("puts") > F.when(is_initial(), 0).otherwise(1)
     left_out = (
-        judged.where(ambiguous | (F.col("score") != SOUND))
+        scored.where(ambiguous | (F.col("score") != SOUND))
         .select("kv_key")
         .union(calls.where(F.col("end_us") < F.col("start_us")).select("kv_key"))
         .distinct()
     )
-    orders = lookup_join(judged.select(*ZONE_KEYS, "order"), left_out, ["kv_key"], "left_anti")
+    orders = lookup_join(scored.select(*ZONE_KEYS, "order"), left_out, ["kv_key"], "left_anti")
     # Within a zone the put comes first, then the gets as they started.
     turn = F.struct((~is_put()).alias("is_get"), "start_us", "op_id")
     placed = materialize(

@@ -11,7 +11,7 @@ from keyloom.operators.linearizability import (
     audited_calls,
     is_initial,
     is_put,
-    judge_zones,
+    score_zones,
     value_zones,
 )
 from keyloom.operators.skew import lookup_join
@@ -81,7 +81,7 @@ def version_staleness(history: DataFrame) -> DataFrame:
     puts between a read and its write. Both are 1 exactly when the key's reads are linearizable.
     Reads that no earlier write explains fit no k; they are counted and otherwise left out.
     """
-    zones = materialize(judge_zones(value_zones(_attribute_reads(history)), like=history), "zones")
+    zones = materialize(score_zones(value_zones(_attribute_reads(history)), like=history), "zones")
     is_unexplained = F.col("kv_value") == _UNEXPLAINED
     keys = zones.groupBy("kv_key").agg(
         F.sum("gets").alias("reads"),

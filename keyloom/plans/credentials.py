@@ -49,7 +49,7 @@ def rehash_weak_credentials(spark: SparkSession, data_dir: str, cost: int = 5) -
 
 
 def audit_stored_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's hash judged as missing, malformed or valid, with its cost and salt reuse."""
+    """Each account's hash classed as missing, malformed or valid, with its cost and salt reuse."""
     return credentials.audit_hashes(load(spark, data_dir, "credentials"))
 
 

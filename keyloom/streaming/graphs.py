@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.components import (
     connected_components,
-    contract,
+    contract_edges,
     distinct_edges,
     relabel,
     unlabelled,
@@ -34,7 +34,7 @@ class ComponentsStream(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         edges = materialize(distinct_edges(batch).drop("copies"), "new-edges")
         known = materialize(self.output.read(batch_id, touched_keys(vertices_of(edges))), "known")
-        absorbed = connected_components(contract(edges, known)).where("vertex != component")
+        absorbed = connected_components(contract_edges(edges, known)).where("vertex != component")
         # A label that was replaced never names a component again, so only current rows match.
         members = touched_groups(absorbed.select(F.col("vertex").alias("component")))
         moving = self.output.read(batch_id, members).unionByName(unlabelled(edges, known))

@@ -8,8 +8,8 @@ from keyloom.operators.history import throughput
 from keyloom.operators.linearizability import (
     ZONES,
     ZONE_KEYS,
-    judge_zones,
     key_verdicts,
+    score_zones,
     value_zones,
 )
 from keyloom.sources.scratch import materialize
@@ -34,7 +34,7 @@ class ThroughputStream(StreamJob):
 class HistoryAuditStream(StreamJob):
     """Keeps a linearizability verdict per key.
 
-    Calls are folded into one zone per value, and the keys that a batch touches are judged again
+    Calls are folded into one zone per value, and the keys that a batch touches are scored again
     from their zones. A late put thus clears reads that were taken for junk.
     """
 
@@ -49,4 +49,4 @@ class HistoryAuditStream(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         keys = touched_groups(consume(batch, self.zones, batch_id).select("kv_key"))
         zones = materialize(self.zones.read(only=keys), "zones")
-        self.output.append(key_verdicts(judge_zones(zones)), batch_id)
+        self.output.append(key_verdicts(score_zones(zones)), batch_id)

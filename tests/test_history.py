@@ -11,7 +11,7 @@ import pytest
 
 from keyloom.errors import MalformedInput
 from keyloom.jobs import history as jobs
-from keyloom.operators.linearizability import judged_values, key_verdicts, linearization_order
+from keyloom.operators.linearizability import key_verdicts, linearization_order, scored_values
 from keyloom.operators.staleness import version_staleness
 from keyloom.plans import history, history_sql
 from keyloom.sources.schemas import KV_HISTORY
@@ -54,7 +54,7 @@ def test_verdicts_and_orders_agree_with_exhaustive_search(spark, short_histories
     calls, keys = frame(spark, short_histories, KV_HISTORY), calls_by_key(short_histories)
     linearizable = {key for key in keys if fits_last_writes(keys[key], 1)}
     assert 100 < len(linearizable) < len(keys) - 100
-    verdicts = rows(key_verdicts(judged_values(calls)).where("linearizable"))
+    verdicts = rows(key_verdicts(scored_values(calls)).where("linearizable"))
     assert {row[0] for row in verdicts} == linearizable
     assert_orders_exactly(linearization_order(calls), keys, linearizable)
 
