@@ -6,6 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Read once when Spark starts; only the caller's settings replace them.
+STARTUP = {
+    # Jobs run unattended and serve no web page. The event log holds the same figures.
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression slows down loops that build many plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream and every pass of a loop needs the same generated classes again. They
+    # outnumber the default cache, and an isolated session per stream run could not share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 # Applied unless the cluster or the caller sets them.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,9 +30,8 @@ DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
-    # Recording a Python call site for every expression slows down loops that build many plans.
-    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in DEFAULTS.items():
         if not given.contains(name):
