@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.concurrency import together
 from keyloom.operators import keyvalue, replication
 from keyloom.sources.catalog import replica_table, snapshot_table
 from keyloom.sources.schemas import KV_LOG, REPLICA_FEED
@@ -61,5 +62,9 @@ def publish_replica_feed(
 ) -> DataFrame:
     """Write what a backup joining at an instant needs: 'bulk' and 'updates' below the output."""
     bulk, updates = replication.bootstrap_feed(read_table(spark, log, KV_LOG), joins_at)
-    stored_bulk = write_table(bulk, f"{output}/bulk", rows_per_file)
-    return stored_bulk.unionByName(write_table(updates, f"{output}/updates"))
+    stored_bulk, stored_updates = together(
+        spark,
+        lambda: write_table(bulk, f"{output}/bulk", rows_per_file),
+        lambda: write_table(updates, f"{output}/updates"),
+    )
+    return stored_bulk.unionByName(stored_updates)

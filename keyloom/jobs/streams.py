@@ -33,7 +33,7 @@ def stream_capacity_alerts(
 ) -> StreamingQuery:
     """Publish over-capacity alerts from two changelogs, each a folder or kafka://servers/topic."""
     job = rooms.CapacityAlertStream(spark, output, state, quarantine, strict, topic)
-    sources = (read_changelog(spark, location) for location in (students, capacities))
+    sources = (read_changelog(spark, log, by_time=True) for log in (students, capacities))
     return job.start(*sources, every=every)
 
 
@@ -50,7 +50,7 @@ def stream_room_status(
 ) -> StreamingQuery:
     """Publish a room's occupancy and capacity after every change in either changelog."""
     job = rooms.RoomStatusStream(spark, output, state, quarantine, strict)
-    sources = (read_changelog(spark, location) for location in (students, capacities))
+    sources = (read_changelog(spark, log, by_time=True) for log in (students, capacities))
     return job.start(*sources, every=every)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.concurrency import together
 from keyloom.jobs import outputs
 from keyloom.jobs import ratings as jobs
 from keyloom.operators import audiences, matrix, neighbours, tokens
@@ -79,8 +80,11 @@ def diff_results(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Scratch(spark, "diff")
     source = export_lines(load(spark, data_dir, "rating_lines"), work)
     per_line, merged = work.path("per_line"), work.path("merged")
-    jobs.row_top_raters(spark, source, per_line)
-    jobs.top_raters(spark, source, merged)
+    together(
+        spark,
+        lambda: jobs.row_top_raters(spark, source, per_line),
+        lambda: jobs.top_raters(spark, source, merged),
+    )
     return outputs.diff_outputs(spark, per_line, merged, left_name="per_line", right_name="merged")
 
 

@@ -15,6 +15,8 @@ from keyloom.sources.tables import stream_table
 
 _KAFKA = "kafka://"
 _SEQ_HEADER = "seq"
+# Beside this many bits of an offset, a time in milliseconds fits 64 bits until the year 2109.
+_OFFSET_BITS = 21
 
 
 def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
@@ -24,12 +26,13 @@ def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def read_changelog(spark: SparkSession, location: str) -> DataFrame:
-    """Subscribe to a changelog from its beginning."""
+def read_changelog(spark: SparkSession, location: str, by_time: bool = False) -> DataFrame:
+    """Subscribe to a changelog from its beginning; ``by_time`` is as for ``from_kafka``."""
     if not location.startswith(_KAFKA):
         return stream_table(spark, location, KEYED_RECORDS)
     reader = spark.readStream.format("kafka").options(**kafka_options(location, "subscribe"))
-    return from_kafka(reader.options(startingOffsets="earliest", includeHeaders="true").load())
+    messages = reader.options(startingOffsets="earliest", includeHeaders="true").load()
+    return from_kafka(messages, by_time)
 
 
 def write_changelog(records: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
@@ -54,15 +57,21 @@ def kafka_options(location: str, topic_option: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, topic_option: topic}
 
 
-def from_kafka(messages: DataFrame) -> DataFrame:
+def from_kafka(messages: DataFrame, by_time: bool = False) -> DataFrame:
     """Keyed records from Kafka messages.
 
     ``seq`` comes from the header of that name. Without one it is the offset, which orders the
-    records of a key exactly but says nothing about the order across partitions or topics.
+    records of a key exactly but says nothing about the order across partitions or topics. Jobs that
+    merge topics ask for ``by_time``: the message's time, with ties broken by the low bits of its
+    offset. Such topics should be stamped by the broker (``LogAppendTime``).
     """
+    position = F.col("offset")
+    if by_time:
+        millisecond = F.shiftleft(F.unix_millis("timestamp"), _OFFSET_BITS)
+        position = millisecond + position % 2**_OFFSET_BITS
     header = F.get(F.filter("headers", lambda item: item.key == _SEQ_HEADER), 0).value
     return messages.select(
-        F.coalesce(header.cast("string").cast("bigint"), "offset").alias("seq"),
+        F.coalesce(header.cast("string").cast("bigint"), position).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string"),
         F.col("value").cast("string"),

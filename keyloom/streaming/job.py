@@ -14,10 +14,8 @@ import abc
 import signal
 import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -73,14 +71,6 @@ class StreamJob(abc.ABC):
         """Process everything that has arrived since the last run, and return."""
         self.start(*sources).awaitTermination()
 
-    def together(self, *writes: Callable[[], object]) -> None:
-        """Run a batch's independent writes at the same time, which shortens its latency."""
-        # Each thread gets its own copy of the job group, so that stopping the query cancels it.
-        targets = [inheritable_thread_target(self.spark)(write) for write in writes]
-        with ThreadPoolExecutor(len(targets)) as pool:
-            for running in [pool.submit(target) for target in targets]:
-                running.result()
-
     def _require_empty_tables(self) -> None:
         """A new run numbers its batches from 0, and would take another run's for its own."""
         for table in vars(self).values():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.concurrency import together
 from keyloom.operators.changelog import continue_log
 from keyloom.operators.keyvalue import effective_calls
 from keyloom.operators.replication import replica_state
@@ -55,7 +56,8 @@ class ReplayReadsStream(StreamJob):
         answers = fresh.where(F.col("kv_value").isNull()).withColumn(
             "kv_value", F.coalesce("previous", F.lit(""))
         )
-        self.together(
+        together(
+            self.spark,
             lambda: self.late.append(calls.where("is_old"), batch_id),
             lambda: self.store.append(newest, batch_id),
             lambda: self.output.append(answers, batch_id),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from keyloom.concurrency import together
 from keyloom.errors import MalformedInput
 from keyloom.operators import changelog, rooms
 from keyloom.operators.visits import hourly_arrivals, hourly_sightings
@@ -50,8 +51,9 @@ class HourlyArrivalsStream(StreamJob):
 class _MovesStream(StreamJob):
     """Remembers every key's last record, so that a move can leave the previous room.
 
-    A record that is not newer than its key's last is dropped as a repeat or as superseded. Records
-    of different keys apply in ``seq`` order within a batch, and on arrival across batches.
+    A record that is not newer than its key's last is a repeat or is superseded. It is kept in
+    ``late`` instead of being applied. Records of different keys apply in ``seq`` order within a
+    batch, and on arrival across batches.
     """
 
     output_mode = "append"
@@ -60,12 +62,14 @@ class _MovesStream(StreamJob):
         super().__init__(output, state)
         schema = "kind string, key string, value string, seq bigint"
         self.latest = UpsertTable(self.spark, f"{state}/latest", schema, _RECORD_KEYS)
+        self.late = AppendTable(self.spark, f"{state}/late", schema)
 
-    def fresh_records(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The records of a batch that are new, each with its key's ``previous`` value."""
+    def fresh_and_late(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The new records of a batch, each with its key's ``previous`` value, and the others."""
         stored = self.latest.read(batch_id, touched_keys(records.select(*_RECORD_KEYS)))
         linked = changelog.continue_log(stored, records, _RECORD_KEYS, "value")
-        return materialize(linked.where(~F.col("is_old")), "records")
+        linked = materialize(linked, "records")
+        return linked.where(~F.col("is_old")), linked.where("is_old")
 
     def remember(self, fresh: DataFrame, batch_id: int) -> None:
         self.latest.append(changelog.newest_records(fresh, _RECORD_KEYS, "value"), batch_id)
@@ -82,7 +86,7 @@ class RoomOccupancyStream(_MovesStream):
         return _student_records(students)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.fresh_records(batch, batch_id)
+        fresh, late = self.fresh_and_late(batch, batch_id)
         changes = _room_changes(fresh)
         counts = (
             self.output.read(batch_id, touched_keys(changes.select("room")))
@@ -90,7 +94,9 @@ class RoomOccupancyStream(_MovesStream):
             .groupBy("room")
             .agg(F.sum("occupancy").alias("occupancy"))
         )
-        self.together(
+        together(
+            self.spark,
+            lambda: self.late.append(late, batch_id),
             lambda: self.remember(fresh, batch_id),
             lambda: self.output.append(counts, batch_id),
         )
@@ -136,7 +142,7 @@ class RoomStatusStream(_MovesStream):
 
         moves = batch.where(F.col("kind") == _STUDENT)
         valid = moves.unionByName(_tagged(changelog.accepted(typed), _CAPACITY))
-        fresh = self.fresh_records(valid, batch_id)
+        fresh, late = self.fresh_and_late(valid, batch_id)
         changes = _room_changes(fresh)
         capacities = fresh.where(F.col("kind") == _CAPACITY).select(
             "seq", F.col("key").alias("room"), F.col("value").cast("bigint").alias("capacity")
@@ -144,8 +150,10 @@ class RoomStatusStream(_MovesStream):
         touched = touched_keys(changes.select("room").union(capacities.select("room")))
         steps = rooms.room_steps(changes, capacities, self.rooms.read(batch_id, touched))
         states = rooms.room_states(steps, rooms.room_order(changes, capacities))
-        self.together(
+        together(
+            self.spark,
             lambda: self.quarantine.append(rejected, batch_id),
+            lambda: self.late.append(late, batch_id),
             lambda: self.remember(fresh, batch_id),
             lambda: self.rooms.append(rooms.closing_states(steps), batch_id),
             lambda: self.emit(states, batch_id),

@@ -130,6 +130,21 @@ def test_kafka_messages_carry_seq_in_a_header_or_fall_back_to_the_offset(spark):
     assert rows(changelog.from_kafka(bare)) == [(42, 5, "é", None)]
 
 
+def test_merged_topics_are_ordered_by_time_and_then_by_offset(spark):
+    # A capacity from a short topic falls between the moves of a long one.
+    sent = [("s1", 0, 900), ("s2", 0, 901), ("A", 1, 3), ("s3", 2, 2**40)]
+    messages = frame(spark, sent, "key string, delay bigint, offset bigint").withColumns(
+        {
+            "value": F.lit("1"),
+            "timestamp": F.timestamp_millis(F.col("delay") + 4_000_000_000_000),
+            "headers": F.lit(None).cast("array<struct<key: string, value: binary>>"),
+        }
+    )
+    records = rows(changelog.from_kafka(messages, by_time=True).select("seq", "key"))
+    assert [key for _, key in records] == ["s1", "s2", "A", "s3"]
+    assert len({seq for seq, _ in records}) == len(sent)
+
+
 def test_kafka_locations():
     assert changelog.kafka_options("kafka://one:9092,two:9092/rooms", "subscribe") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",

@@ -105,9 +105,10 @@ def test_occupancy_with_late_copies(spark, awkward_dir, students):
 
 def test_alerts_with_late_copies_and_hot_rooms(spark, awkward_dir, students, split_everything):
     capacities = keyed_records(load(spark, awkward_dir, "capacity_log"), "room", "capacity")
+    job = rooms.CapacityAlertStream.in_scratch(spark)
     with with_late_copies(students, capacities) as replay:
-        result = feed_with_a_crash(replay, rooms.CapacityAlertStream.in_scratch(spark))
-    assert_matches_sql(result, rooms_sql.CAPACITY_ALERTS, awkward_dir)
+        assert_matches_sql(feed_with_a_crash(replay, job), rooms_sql.CAPACITY_ALERTS, awkward_dir)
+    assert {seq % 5 for *_, seq in rows(job.late.read())} == {0}
 
 
 def test_reads_with_late_copies(spark, awkward_dir):
@@ -173,6 +174,14 @@ def test_a_batch_publishes_only_the_rooms_it_touches(spark, tmp_path):
     assert published == [[("A", 1), ("B", 1)], [("A", 0), ("C", 1)]]
 
 
+def test_a_superseded_move_is_kept_aside_and_moves_nobody(spark, tmp_path):
+    job = rooms.RoomOccupancyStream.in_scratch(spark)
+    batches = [(5, NOW, "s1", "A")], [(3, NOW, "s1", "B"), (4, NOW, "s2", "A")]
+    run_in_batches(job, tmp_path, schemas.KEYED_RECORDS, *batches)
+    assert rows(job.result()) == [("A", 2)]
+    assert rows(job.late.read()) == [("student", "s1", "B", 3)]
+
+
 def test_a_late_put_clears_a_junk_read(spark, tmp_path):
     job = history.HistoryAuditStream.in_scratch(spark)
     batches = [(2, 1, "get", "k", "v", 5, 6)], [(1, 0, "put", "k", "v", 0, 1)]
