@@ -49,14 +49,14 @@ def continue_log(
     takes_effect = F.lit(null_deletes) | F.col("is_stored") | F.col(value).isNotNull()
     folds = {
         "previous": nearest(F.when(takes_effect, F.struct(value)), Frame.BEFORE),
-        "is_old": highest("is_stored", Frame.AFTER),
+        "stored_seq": highest(F.when(F.col("is_stored"), F.col("seq")), Frame.WHOLE),
     }
+    is_old = F.coalesce(F.col("seq") <= F.col("stored_seq"), F.lit(False))
     return (
         SlicedWindow.fit(batch, keys, ["seq"], then_by=["is_stored"])
         .scan(records, folds, distinct=True)
         .where(~F.col("is_stored"))
-        .select(*columns, F.col("previous")[value].alias("previous"), "is_old")
-        .fillna({"is_old": False})
+        .select(*columns, F.col("previous")[value].alias("previous"), is_old.alias("is_old"))
     )
 
 

@@ -11,9 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.concurrency import together
 from keyloom.functions.integers import EARLIEST
 from keyloom.operators.changelog import latest_by_key, rekey_changes, with_previous
 from keyloom.operators.windows import Fold, Frame, SlicedWindow, nearest, total
+from keyloom.sources.scratch import materialize
 
 CAPACITY_STEP = 2
 RECOVERED = "OK"
@@ -137,18 +139,16 @@ def alert_records(alert_rows: DataFrame) -> DataFrame:
 
 def capacity_alerts(students: DataFrame, capacities: DataFrame) -> DataFrame:
     """The whole history of alerts; equal to what the stream publishes for the same records."""
-    steps = room_steps(room_changes(students), capacities)
-    return alerts(room_states(steps, room_order(students, capacities)))
+    return alerts(_logged_states(students, capacities))
 
 
 def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
     """One row per unbroken overload of a room: its start, any end, its alerts and its peak."""
-    steps = room_steps(room_changes(students), capacities)
     overloaded = is_overloaded(F.col("occupancy"), F.col("capacity"))
     # An episode starts at the last step that found the room not overloaded.
     starts = {"start_seq": nearest(F.when(~_was_overloaded(), F.col("seq")))}
     return (
-        room_states(steps, room_order(students, capacities), starts)
+        _logged_states(students, capacities, starts)
         .where(overloaded | F.col("was_overloaded"))
         .groupBy("room", "start_seq")
         .agg(
@@ -159,5 +159,21 @@ def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
+def _logged_states(
+    students: DataFrame, capacities: DataFrame, *more: Mapping[str, Fold]
+) -> DataFrame:
+    """``room_states`` of two whole logs."""
+    changes, order = together(
+        students.sparkSession,
+        lambda: room_changes(students),
+        lambda: room_order(students, capacities),
+    )
+    steps = room_steps(changes, capacities)
+    if order.cuts is not None:
+        # Busy rooms are read again for their summaries, which would sort the students again.
+        steps = materialize(steps, "room-steps")
+    return room_states(steps, order, *more)
+
+
 def _was_overloaded() -> Column:
     return is_overloaded(F.col("old_occupancy"), F.col("old_limit.capacity"))

@@ -44,6 +44,7 @@ class Fold:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     depends_on_order: bool = False
+    counts_copies: bool = False
 
     def summary(self, order: Sequence[str]) -> Column:
         """The fold of a whole slice, as a grouped aggregate that combines before the shuffle."""
@@ -54,7 +55,10 @@ class Fold:
 
 
 def total(value: Column | str, frame: Frame = Frame.THROUGH) -> Fold:
-    return Fold(_column(value), frame, F.sum, lambda near, far: F.coalesce(near + far, near, far))
+    def add(near: Column, far: Column) -> Column:
+        return F.coalesce(near + far, near, far)
+
+    return Fold(_column(value), frame, F.sum, add, counts_copies=True)
 
 
 def row_count(frame: Frame = Frame.THROUGH) -> Fold:
@@ -168,27 +172,29 @@ class SlicedWindow:
         """Add one column per fold. A step may use the columns of earlier steps.
 
         All steps share one shuffle of ``rows``, which must be deterministic. With ``distinct``,
-        that shuffle also removes repeated rows, unless one row is repeated so often that its copies
-        have to be combined beforehand.
+        the window's own sort removes repeated rows, unless one row is repeated so often that its
+        copies have to be combined before the shuffle.
         """
         if self.cuts is None:
-            rows = _distinct_within(rows, self.partition_by) if distinct else rows
+            rows = self._first_copies(rows, self.partition_by) if distinct else rows
             for step in steps:
                 rows = self._fold(rows, step, self.partition_by)
             return rows
         columns = [*rows.columns, *(name for step in steps for name in step)]
         slice_keys = [*self.partition_by, _SLICE]
-        if not distinct:
-            rows = self.cuts.number_slices(rows)
-        elif self.cuts.has_hot_position():
-            rows = self.cuts.number_slices(rows.distinct())
-        else:
-            rows = _distinct_within(self.cuts.number_slices(rows), slice_keys)
+        if distinct and self.cuts.has_hot_position():
+            rows, distinct = rows.distinct(), False
+        rows = summarized = self.cuts.number_slices(rows)
+        if distinct:
+            rows = self._first_copies(rows, slice_keys)
+            # Copies change only sums, so other folds are summarized without shuffling any row.
+            if any(fold.counts_copies for fold in steps[0].values()):
+                summarized = summarized.distinct()
         for step in steps:
             carried = {name: f"_carried_{name}" for name in step}
-            rows = (
+            rows = summarized = (
                 self._fold(rows, step, slice_keys)
-                .join(self._carry(rows, step, carried), slice_keys, "left")
+                .join(self._carry(summarized, step, carried), slice_keys, "left")
                 .withColumns(
                     {name: step[name].combine(F.col(name), F.col(carried[name])) for name in step}
                 )
@@ -196,6 +202,14 @@ class SlicedWindow:
             )
         return rows.select(*columns)
 
+    def _first_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Distinct rows, left partitioned and sorted as a window over ``keys`` needs them."""
+        rest = [name for name in rows.columns if name not in (*keys, *self.order_by)]
+        row = F.struct(*self.order_by, *rest)
+        before = F.lag(row).over(Window.partitionBy(*keys).orderBy(*self.order_by, *rest))
+        marked = rows.withColumn("_is_first", ~row.eqNullSafe(before))
+        return marked.where("_is_first").drop("_is_first")
+
     def _fold(self, rows: DataFrame, step: Mapping[str, Fold], keys: Sequence[str]) -> DataFrame:
         return rows.withColumns(
             {
@@ -254,11 +268,6 @@ def first_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows, left partitioned as a window over ``keys`` needs them."""
-    return (rows.repartition(*keys) if keys else rows).distinct()
-
-
 def _over(aggregate: Column, keys: Sequence[str], order: Sequence[str], frame: Frame) -> Column:
     window = Window.partitionBy(*keys)
     if frame is Frame.WHOLE:

@@ -50,6 +50,11 @@ def test_removing_copies_shares_the_shuffle_of_the_window(plan_of, table):
     assert shuffles(plan_of(rooms.room_changes(table("student_log")))) == 1
 
 
+def test_a_hot_key_adds_only_shuffles_of_its_summaries(plan_of, table, split_everything):
+    plan = plan_of(keyvalue.replay_reads(table("kv_log")))
+    assert shuffles(plan) == 3 and "partial_max_by" in plan and "HashAggregate" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(plan_of, table):
     plan = plan_of(keyvalue.snapshot(table("kv_log")))
     assert "EqualTo(op,put)" in plan and "ts:timestamp" not in plan

@@ -104,3 +104,18 @@ def test_copies_count_once_and_are_combined_early_only_when_many(spark, split_ev
     assert window.cuts.has_hot_position() == (copies > 1)
     numbered = window.scan(log, {"place": row_count()}, distinct=True)
     assert rows(numbered.select("seq", "place")) == [(seq, seq + 1) for seq in range(40)]
+
+
+@pytest.mark.parametrize("fold", [total, nearest])
+def test_only_exact_copies_are_removed(spark, split_everything, fold):
+    records = [("key", seq, seq) for seq in range(60)]
+    odd = [(None, None, None), ("other", 1, None), ("other", 1, 5)]
+    log = frame(spark, [*records, *odd] * 2, SCHEMA)
+    window = SlicedWindow.fit(frame(spark, records, SCHEMA), ["key"], ["seq"])
+    scanned = window.scan(log, {"later": fold("amount", Frame.AFTER)}, distinct=True)
+    assert rows(scanned.drop("later")) == rows(log.distinct())
+
+    partition = [record[1:] for record in records]
+    assert rows(scanned.where("key = 'key'").select("seq", "later")) == [
+        (seq, expected_fold(partition, seq, fold, Frame.AFTER)) for seq, _ in partition
+    ]
