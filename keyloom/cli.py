@@ -52,6 +52,14 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a Spark setting for the job's session; may be repeated",
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in public_functions(jobs).items():
         command = commands.add_parser(name.replace("_", "-"), **_help_texts(job))
@@ -71,9 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
+    job, conf = arguments.pop("job"), dict(arguments.pop("conf"))
     try:
-        spark = SparkSession.getActiveSession() or build_session(f"keyloom {job.__name__}")
+        spark = SparkSession.getActiveSession() or build_session(f"keyloom {job.__name__}", conf)
         return _finish(job, job(spark, **arguments))
     except (KeyloomError, ValueError) as error:
         print(f"keyloom: {error}", file=sys.stderr)
@@ -111,6 +119,13 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=parse, default=parameter.default)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _instant(text: str) -> datetime:
     """An ISO 8601 time, in UTC unless it names an offset."""
     instant = datetime.fromisoformat(text)

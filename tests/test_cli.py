@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from keyloom import jobs
-from keyloom.cli import main, public_functions
+from keyloom.cli import build_parser, main, public_functions
 from keyloom.operators.keyvalue import snapshot
 from keyloom.sources.tables import load, table_path
 from keyloom.streaming.keyvalue import ReplicaStream
@@ -24,6 +24,14 @@ def test_options_reach_the_job(tmp_path):
     assert sorted(text_lines(tmp_path / "out")) == ["a 2", "b,c 1"]
 
 
+def test_settings_split_at_their_first_equals_sign():
+    job = ["total-ratings", "in", "out"]
+    parsed = build_parser().parse_args(["--conf", "a=-Db=c", "--conf", "d=", *job])
+    assert parsed.conf == [("a", "-Db=c"), ("d", "")]
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["--conf", "a", *job])
+
+
 @pytest.mark.parametrize(
     ("labels", "options", "status"),
     [("3 1\n2 0\n1 0\nnoise\n", [], 0), ("1 0\n2 1\n3 1\n", [], 1), ("noise\n", ["--strict"], 2)],
