@@ -172,8 +172,8 @@ class SlicedWindow:
         """Add one column per fold. A step may use the columns of earlier steps.
 
         All steps share one shuffle of ``rows``, which must be deterministic. With ``distinct``,
-        the window's own sort removes repeated rows, unless one row is repeated so often that its
-        copies have to be combined before the shuffle.
+        that shuffle also removes repeated rows, unless one row is repeated so often that its copies
+        have to be combined beforehand.
         """
         if self.cuts is None:
             rows = self._first_copies(rows, self.partition_by) if distinct else rows
@@ -185,11 +185,11 @@ class SlicedWindow:
         if distinct and self.cuts.has_hot_position():
             rows, distinct = rows.distinct(), False
         rows = summarized = self.cuts.number_slices(rows)
-        if distinct:
-            rows = self._first_copies(rows, slice_keys)
+        if distinct and any(fold.counts_copies for fold in steps[0].values()):
+            rows = summarized = rows.repartition(*slice_keys).distinct()
+        elif distinct:
             # Copies change only sums, so other folds are summarized without shuffling any row.
-            if any(fold.counts_copies for fold in steps[0].values()):
-                summarized = summarized.distinct()
+            rows = self._first_copies(rows, slice_keys)
         for step in steps:
             carried = {name: f"_carried_{name}" for name in step}
             rows = summarized = (
