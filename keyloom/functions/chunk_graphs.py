@@ -17,14 +17,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def local_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
     """For each vertex of a chunk, the lowest-ranked vertex that the chunk connects it to."""
-    for chunk in _chunks(batches, chunk_rows):
+    for chunk in chunks(batches, chunk_rows):
         vertices, ends = _number_vertices(chunk)
         ranks = np.empty(len(vertices), np.int64)
         ranks[ends[0]], ranks[ends[1]] = chunk["src_rank"].to_numpy(), chunk["dst_rank"].to_numpy()
         by_rank = np.argsort(ranks, kind="stable")
         places = np.empty_like(by_rank)
         places[by_rank] = np.arange(len(by_rank))
-        leaders = by_rank[_lowest_connected(len(vertices), places[ends])[places]]
+        leaders = by_rank[lowest_connected(len(vertices), places[ends])[places]]
         yield pa.record_batch(
             {"vertex": vertices, "leader": vertices[leaders], "rank": ranks[leaders]}
         )
@@ -32,7 +32,7 @@ def local_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterato
 
 def local_forest(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
     """Drop each edge whose ends the chunk connects through edges with a lower ``line_id``."""
-    for chunk in _chunks(batches, chunk_rows):
+    for chunk in chunks(batches, chunk_rows):
         chunk = chunk.sort_by("line_id")
         vertices, ends = _number_vertices(chunk)
         kept = np.zeros(chunk.num_rows, bool)
@@ -42,11 +42,11 @@ def local_forest(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator
                 np.minimum.at(lightest, side[crossing], crossing)
             picked = lightest[lightest < chunk.num_rows]
             kept[picked] = True
-            ends = _lowest_connected(len(vertices), ends[:, picked])[ends]
+            ends = lowest_connected(len(vertices), ends[:, picked])[ends]
         yield from chunk.filter(kept).to_batches()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
+def chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
     """Regroup batches into tables of ``chunk_rows`` rows; only the last may be shorter."""
     held = None
     for batch in batches:
@@ -66,7 +66,7 @@ def _number_vertices(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vertices, positions.reshape(2, -1)
 
 
-def _lowest_connected(size: int, ends: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, ends: np.ndarray) -> np.ndarray:
     """For each of ``size`` positions, the lowest one connected to it, by hooking and jumping."""
     lowest = np.arange(size)
     while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -38,10 +38,13 @@ class Sample(NamedTuple):
     per_slice: int
 
 
-def sample_for_slicing(rows: DataFrame) -> Sample | None:
-    """Draw a sample of bounded size, or return None if there are too few rows for a hot key."""
+def sample_for_slicing(rows: DataFrame, row_cost: int = 1) -> Sample | None:
+    """Draw a sample of bounded size, or return None if there are too few rows for a hot key.
+
+    A row that takes as much work as ``row_cost`` ordinary ones makes a key hot that much sooner.
+    """
     spark = rows.sparkSession
-    smallest = setting(spark, MIN_HOT_ROWS)
+    smallest = math.ceil(setting(spark, MIN_HOT_ROWS) / row_cost)
     if estimated_bytes(rows) <= smallest * _MIN_ROW_BYTES:
         return None
     total = rows.count()

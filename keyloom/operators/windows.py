@@ -94,9 +94,11 @@ class Cuts:
     position_type: DataType
 
     @classmethod
-    def find(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    def find(
+        cls, like: DataFrame, keys: Sequence[str], order: Sequence[str], row_cost: int = 1
+    ) -> Cuts | None:
         """Cut a key wherever a sample shows another slice's worth of its rows."""
-        sample = sample_for_slicing(like.select(*keys, *order))
+        sample = sample_for_slicing(like.select(*keys, *order), row_cost)
         if sample is None:
             return None
         sampled = sample.rows.dropna(subset=list(keys)) if keys else sample.rows
@@ -123,19 +125,12 @@ class Cuts:
         return len(set(self.positions)) < len(self.positions)
 
     def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key the number of cuts at or before it, by binary search.
-
-        The search is unrolled into one projection per halving, which keeps it in generated code.
-        """
+        """Give each row of a hot key the number of cuts at or before it."""
         is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
         position = F.when(is_hot, F.struct(_KEY_HASH, *self.order).cast(self.position_type))
         searched = rows.withColumn(_KEY_HASH, _key_hash(self.keys))
-        searched = searched.withColumns({"_position": position, _SLICE: F.lit(0)})
-        for power in reversed(range(len(self.positions).bit_length())):
-            midpoints = self.positions[2**power - 1 :: 2 ** (power + 1)]
-            array = F.from_json(F.lit(f"[{','.join(midpoints)}]"), ArrayType(self.position_type))
-            passed = F.when(F.col("_position") >= F.get(array, _SLICE), 1).otherwise(0)
-            searched = searched.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+        searched = searched.withColumn("_position", position)
+        searched = count_passed(searched, "_position", self.positions, _SLICE)
         number = F.when(F.col("_position").isNotNull(), F.col(_SLICE)).otherwise(_UNCUT)
         # The optimizer pushes nothing through a generator. The window and the summaries thus share
         # the shuffles that produce their input, and no filter inlines the search.
@@ -245,6 +240,21 @@ class SlicedWindow:
         )
 
 
+def count_passed(rows: DataFrame, column: str, bounds: Sequence[str], name: str) -> DataFrame:
+    """Add the number of ``bounds`` at or below a column. They are JSON values in ascending order.
+
+    The binary search is unrolled into one projection per halving, which keeps it in generated code.
+    """
+    bounds_type = ArrayType(rows.schema[column].dataType)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(len(bounds).bit_length())):
+        midpoints = bounds[2**power - 1 :: 2 ** (power + 1)]
+        array = F.from_json(F.lit(f"[{','.join(midpoints)}]"), bounds_type)
+        passed = F.when(F.col(column) >= F.get(array, name), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + passed)
+    return rows
+
+
 def runs_of(value: Column, mark: Column) -> tuple[dict[str, Fold], ...]:
     """Steps that find maximal runs of an equal ``value``; a null value stays in the run before it.
 

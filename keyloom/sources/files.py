@@ -24,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, posixpath.join(self.path, name))
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
