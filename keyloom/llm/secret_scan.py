@@ -108,13 +108,14 @@ def learn_formats(
 
     The automata are fitted to a bounded sample: per kind, the ``examples_per_kind`` distinct values
     of up to ``max_example_chars`` with the smallest hashes. More than ``max_kinds`` kinds are an
-    error. Character pairs are counted in all ordinary tokens. Null and empty values are ignored, and
-    without credentials nothing is learned, so that only the rules apply.
+    error. Character pairs are counted in all distinct ordinary tokens. Null and empty values are
+    ignored, and without credentials nothing is learned, so that only the rules apply.
     """
-    tokens = materialize(labelled.select("kind", "value").where(F.col("value") != ""), "tokens")
+    tokens = labelled.select("kind", "value").where(F.col("value") != "")
+    tokens = materialize(tokens.distinct(), "tokens")
     fitting = tokens.where(F.col("kind").isNotNull() & (F.length("value") <= max_example_chars))
     sample = (
-        first_per_group(fitting.distinct(), ["kind"], [F.xxhash64("value")], examples_per_kind)
+        first_per_group(fitting, ["kind"], [F.xxhash64("value")], examples_per_kind)
         .groupBy("kind")
         .agg(F.array_sort(F.collect_list("value")))
         .limit(max_kinds + 1)
@@ -123,9 +124,8 @@ def learn_formats(
     framed = F.concat(F.lit(END), "value", F.lit(END))
     pairs = F.regexp_extract_all(framed, F.lit(f"(?=([{re.escape(alphabet)}]{{2}}))"))
     ordinary = tokens.where(F.col("kind").isNull()).select(F.explode_outer(pairs).alias("pair"))
-    examples, counts = map(
-        dict, together(labelled.sparkSession, sample.collect, ordinary.groupBy("pair").count().collect)
-    )
+    counted = ordinary.groupBy("pair").count()
+    examples, counts = map(dict, together(labelled.sparkSession, sample.collect, counted.collect))
     if len(examples) > max_kinds:
         raise ValueError(f"there are more than {max_kinds} kinds of credentials")
     automata = {kind: Automaton.learn(values) for kind, values in sorted(examples.items())}
@@ -173,10 +173,13 @@ def _tokens(text: str) -> Iterator[tuple[str | None, int, int]]:
 
 
 def _pair_costs(counts: Counter, alphabet: str) -> dict[str, float]:
-    """The bits that a character costs after another, with half a count added to every pair."""
+    """The bits that a character costs after another.
+
+    Every count is lowered by one, so that a candidate cannot vouch for itself, and raised by half.
+    """
     costs = {}
     for first in alphabet:
-        following = {first + second: counts[first + second] + 0.5 for second in alphabet}
+        following = {first + second: max(counts[first + second], 1) - 0.5 for second in alphabet}
         whole = sum(following.values())
         costs.update({pair: math.log2(whole / count) for pair, count in following.items()})
     return costs
