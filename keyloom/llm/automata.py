@@ -32,7 +32,9 @@ class Automaton:
         kept = [_prefix_tree(examples)]
         margin = math.sqrt(math.log(2 / significance) / 2)
         while frontier := [
-            (parent, edge) for parent in kept for edge in parent.next if parent.next[edge] not in kept
+            (
+                parent, edge
+            ) for parent in kept for edge in parent.next if parent.next[edge] not in kept
         ]:
             parent, edge = max(frontier, key=lambda link: link[0].next[link[1]].seen.total())
             state = parent.next[edge]

@@ -44,18 +44,20 @@ def benchmark_overlap(
     ``benchmark`` has an ``item_id`` and the text columns ``fields``, such as a question and an
     answer. A field of fewer than ``window`` words is one window; a null or wordless one is none.
     ``n_hit`` counts the words inside any occurrence of a window, and ``spans`` gives their runs as
-    code-point offsets ``(start, end)`` into the original text. ``item_ids`` lists, as sorted strings,
-    the distinct items found; one with a null id causes hits but is not listed.
+    code-point offsets ``(start, end)`` into the original text. ``item_ids`` lists, as sorted
+    strings, the distinct items found; one with a null id causes hits but is not listed.
 
-    One automaton holds all patterns if they fit in ``automaton_bytes``. A larger benchmark takes one
-    pass over the corpus for each such share, with the same result.
+    One automaton holds all patterns if they fit in ``automaton_bytes``. A larger benchmark takes
+    one pass over the corpus for each such share, with the same result.
     """
     found = _matched(corpus.texts(docs), benchmark, fields, window, automaton_bytes)
     return found.select(
         "row.doc_id",
         "found.n_words",
         F.aggregate(
-            "found.spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
+            "found.spans", F.lit(0).cast(
+                "bigint"
+            ), lambda n, span: n + span.end_word - span.first_word
         ).alias("n_hit"),
         "found.item_ids",
         F.transform("found.spans", lambda span: span.dropFields("first_word", "end_word")).alias(
@@ -138,7 +140,7 @@ def _in_word(data: np.ndarray) -> np.ndarray:
 
 
 def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words with a space before and after each, a byte per character, and where the spaces are."""
+    """All words between single spaces, a byte per character, and where the spaces are."""
     kept, data = words.inside.copy(), words.data.copy()
     kept[words.ends], data[words.ends] = True, ord(" ")
     spaces = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
@@ -152,7 +154,9 @@ class _Scanner:
         words = Words.split(items["text"].combine_chunks(), _in_word)
         text, spaces = _normalised(words)
         owners = defaultdict(set)
-        for item, (first, end) in zip(items["item_id"].to_pylist(), itertools.pairwise(words.firsts)):
+        for item, (first, end) in zip(
+            items["item_id"].to_pylist(), itertools.pairwise(words.firsts)
+        ):
             width = min(window, end - first)
             for word in range(first, end - width + 1) if width else ():
                 owners[text[spaces[word] : spaces[word + width] + 1]].add(item)

@@ -92,7 +92,9 @@ def _splits_by_word(definition: str) -> bool:
         and not any(model.get(option) for option in options)
         and [token for token in model["vocab"] if spacer in token] == [spacer]
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_PUNCTUATION}]", token["content"])
+            token["lstrip"]
+            or token["rstrip"]
+            or re.search(rf"[\s{_PUNCTUATION}]", token["content"])
             for token in config["added_tokens"]
         )
     )
@@ -115,7 +117,9 @@ class _WordEncoder:
         cuts = _word_cuts(data, bounds)
         words = binaries(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(cuts.searchsorted(bounds)), ids.values)
+        return pa.LargeListArray.from_arrays(
+            ids.offsets.take(cuts.searchsorted(bounds)), ids.values
+        )
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         known, ids = self._known[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]

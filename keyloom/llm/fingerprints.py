@@ -2,9 +2,9 @@
 
 Every word shingle is hashed once. The top bits of the hash choose a bin, which keeps its smallest
 hash (Li, Owen and Zhang, 2012). An empty bin borrows from the first filled bin in a probe order of
-its own (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017). Only a few
-low-order bits of each bin are stored, and ``likeness`` corrects for their chance agreement (Li and
-König, "b-Bit Minwise Hashing", 2010). Nothing is shuffled.
+its own (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017). Only a
+few low-order bits of each bin are stored, and ``likeness`` corrects for their chance agreement (Li
+and König, "b-Bit Minwise Hashing", 2010). Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class Fingerprinter:
         return _let(_let(F.sort_array(shingles), self._minima), self._packed)
 
     def likeness(self, one: Column, other: Column) -> Column:
-        """The Jaccard similarity that two fingerprints suggest, from 0 to 1; null if one is null."""
+        """The Jaccard similarity that two fingerprints suggest, or null if one of them is."""
         lowest_bits = sum(1 << shift for shift in range(0, _WORD_BITS, self.bits))
 
         def count_bins(count: Column, changed: Column) -> Column:
@@ -78,15 +78,19 @@ class Fingerprinter:
     def _minima(self, ordered: Column) -> Column:
         """A map from each filled bin to its smallest hash; sorted hashes come bin by bin."""
         firsts = F.filter(
-            ordered, lambda hashed, at: ~self._bin(hashed).eqNullSafe(self._bin(F.get(ordered, at - 1)))
+            ordered, lambda hashed, at: ~self._bin(hashed).eqNullSafe(
+                self._bin(F.get(ordered, at - 1))
+            )
+        )
+        return F.map_from_entries(
+            F.transform(firsts, lambda hashed: F.struct(self._bin(hashed), hashed))
         )
-        return F.map_from_entries(F.transform(firsts, lambda hashed: F.struct(self._bin(hashed), hashed)))
 
     def _densified(self, minima: Column, number: Column) -> Column:
         """The hash that a bin holds or borrows.
 
-        The probe order is a few hashed attempts and then all bins, ranked by a hash. It depends only
-        on the bin, so two documents borrow alike, and it always ends.
+        The probe order is a few hashed attempts and then all bins, ranked by a hash. It depends
+        only on the bin, so two documents borrow alike, and it always ends.
         """
         attempts = (self._bin(F.xxhash64(number, F.lit(-n))) for n in range(1, _QUICK_PROBES + 1))
         ranked = F.transform(

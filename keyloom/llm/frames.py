@@ -10,7 +10,6 @@ Any zstandard tool decompresses a file to the ids of all its documents.
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa

@@ -63,10 +63,10 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row.
 
-    ``component_id`` is the smallest id that links lead to, and its row is the one ``kept``. A text of
-    fewer words than a shingle is one shingle; a null or blank one has none and is linked to nothing.
-    Rows are linked by their texts alone. A null id counts as larger than any other, a hash of the
-    text decides between equal ids, and repeats of a row all get the same answer.
+    ``component_id`` is the smallest id that links lead to, and its row is the one ``kept``. A text
+    of fewer words than a shingle is one shingle; a null or blank one has none and is linked to
+    nothing. Rows are linked by their texts alone. A null id counts as larger than any other, a hash
+    of the text decides between equal ids, and repeats of a row all get the same answer.
     """
     return _groups(docs, similarity).drop(*_ROW_KEY)
 

@@ -121,15 +121,17 @@ def pack_pieces(
 ) -> DataFrame:
     """Give every ``(doc_id, piece, length)`` row a ``sequence_id`` and its ``offset`` there.
 
-    Other columns are carried along, except that these two are replaced. Rows with a null or repeated
-    id are packed like any other, and pieces of equal length in order of id. A length that is null,
-    not positive or too long is an error. A pool wastes under one sequence on top of what best-fit
-    does; the result depends on ``pool_pieces``, but not on how the input is partitioned.
+    Other columns are carried along, except that these two are replaced. Rows with a null or
+    repeated id are packed like any other, and pieces of equal length in order of id. A length that
+    is null, not positive or too long is an error. A pool wastes under one sequence on top of what
+    best-fit does; the result depends on ``pool_pieces``, but not on how the input is partitioned.
     """
     stored = materialize(pieces.select(corpus.boxed()), "pieces")
     pools = max(1, math.ceil(stored.count() / pool_pieces))
 
-    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         first_id = key[0].as_py() * _SEQUENCES_PER_POOL
         for pool in chunks(batches, 2 * pool_pieces):
             rows = pool["row"].combine_chunks()
@@ -159,6 +161,7 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, doc_ids, lengths, token_ids)``: the pieces of each sequence, joined."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -166,6 +169,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            joined.alias("token_ids"),
         )
     )

@@ -29,7 +29,9 @@ from keyloom.operators.windows import Frame, SlicedWindow, highest, lowest
 from keyloom.sources.scratch import materialize
 
 # A pseudo-random number per byte value. A 16-bit gear hash remembers the last 16 bytes.
-_GEAR = np.array([xxhash.xxh3_64_intdigest(bytes([value])) >> 48 for value in range(256)], np.uint16)
+_GEAR = np.array(
+    [xxhash.xxh3_64_intdigest(bytes([value])) >> 48 for value in range(256)], np.uint16
+)
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _OUTCOME = f"struct<text: string, repeated: {_SPANS}, removed: {_SPANS}>"
 
@@ -44,7 +46,7 @@ class Chunks(NamedTuple):
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks of at most ``window`` words; a run of repeated ones counts from ``min_words`` words.
+    """Chunks of about half a ``window`` of words; a repeated run counts from ``min_words``.
 
     The defaults find any repeated passage of over 50 ordinary words and no stock phrase under 16.
     """
@@ -61,8 +63,8 @@ class Chunking:
         data = np.frombuffer(text, np.uint8)
         inside = np.concatenate([[False], not_space(data)])
         starts = np.flatnonzero(inside[1:] > inside[:-1])
-        is_cut = np.ones(len(starts) + 1, bool)
-        is_cut[1:-1] = self._is_least(_gear_hashes(data)[starts])[1:]
+        is_cut = np.zeros(len(starts) + 1, bool)
+        is_cut[[0, -1]] = is_cut[self._cut_words(_gear_hashes(data)[starts])] = True
         word_bounds = np.flatnonzero(is_cut)
         byte_bounds = np.append(starts, len(text))[word_bounds]
         digests = b"".join(
@@ -74,11 +76,22 @@ class Chunking:
     def runs(self, chunks: Chunks, marked: list[int]) -> np.ndarray:
         """The byte ranges of the long enough runs of chunks whose digests start as ``marked``."""
         wanted = set(marked)
-        flags = np.array([False, *(high in wanted for high in chunks.digests[:, 0].tolist()), False])
+        flags = np.array(
+            [False, *(high in wanted for high in chunks.digests[:, 0].tolist()), False]
+        )
         runs = np.flatnonzero(flags[1:] != flags[:-1]).reshape(-1, 2)
         first_words, end_words = chunks.word_bounds[runs].T
         return chunks.byte_bounds[runs[end_words - first_words >= self.min_words]]
 
+    def _cut_words(self, hashes: np.ndarray) -> np.ndarray:
+        """The words with a least hash, but only one per window where a stutter makes them tie."""
+        words = np.flatnonzero(self._is_least(hashes))
+        is_new = np.diff(hashes[words].astype(np.int32), prepend=-1) != 0
+        if is_new.all():
+            return words
+        windows = (words - np.maximum.accumulate(words * is_new)) // self.window
+        return words[is_new | (np.diff(windows, prepend=0) > 0)]
+
     def _is_least(self, hashes: np.ndarray) -> np.ndarray:
         """Which hashes are the minimum of a full window: an erosion and a dilation, by doubling."""
         if len(hashes) < self.window:
@@ -96,9 +109,9 @@ class Chunking:
 def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``(doc_id, text, repeated, removed)`` for every row; spans are in code points of the input.
 
-    ``repeated`` spans also occur in another document, ``removed`` ones in one with a smaller id, and
-    ``text`` is what remains without the latter. Repeats within a document, or among rows that share
-    an id, stay. So do null texts, and rows with a null id, which are compared with nothing.
+    ``repeated`` spans also occur in another document, ``removed`` ones in one with a smaller id,
+    and ``text`` is what remains without the latter. Repeats within a document, or among rows that
+    share an id, stay. So do null texts, and rows with a null id, which are compared with nothing.
     """
     return _outcomes(docs.select("doc_id", "text"), chunking).select("doc_id", "outcome.*")
 
@@ -140,7 +153,9 @@ def _shared_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
                 yield from distinct.to_batches()
 
     texts = corpus.texts(docs).dropna()
-    chunks = materialize(texts.mapInArrow(digests, "doc_id bigint, high bigint, low bigint"), "chunks")
+    chunks = materialize(
+        texts.mapInArrow(digests, "doc_id bigint, high bigint, low bigint"), "chunks"
+    )
     holders = SlicedWindow.fit(chunks, ["high", "low"], ["doc_id"]).scan(
         chunks, {"first": lowest("doc_id", Frame.WHOLE), "last": highest("doc_id", Frame.WHOLE)}
     )
@@ -149,7 +164,9 @@ def _shared_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
         .groupBy("doc_id")
         .agg(
             F.collect_list("high").alias("shared"),
-            F.collect_list(F.when(F.col("first") < F.col("doc_id"), F.col("high"))).alias("borrowed"),
+            F.collect_list(
+                F.when(F.col("first") < F.col("doc_id"), F.col("high"))
+            ).alias("borrowed"),
         )
     )
 
@@ -172,7 +189,7 @@ def _excised(
 
 
 def _gear_hashes(data: np.ndarray) -> np.ndarray:
-    """``hash = (hash << 1) + GEAR[byte]`` after every byte, summed by doubling instead of a loop."""
+    """``hash = (hash << 1) + GEAR[byte]`` after every byte, summed by doubling."""
     hashes = _GEAR.take(data)
     for step in (1, 2, 4, 8):
         hashes[step:] += hashes[:-step] << step

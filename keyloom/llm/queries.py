@@ -43,7 +43,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: those that the rules find, and those in formats learned from them."""
+    """Each document's secrets: those that the rules find, and others in the same formats."""
     docs = documents(spark, data_dir)
     found = find_secrets(docs, learn_formats(labelled_tokens(docs)))
 
@@ -102,7 +102,9 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of earlier ones, and how much of it repeats or went."""
 
     def chars(spans: str) -> Column:
-        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
+        return F.aggregate(
+            spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start
+        )
 
     return repeated_passages(documents(spark, data_dir)).select(
         "doc_id",

@@ -32,7 +32,9 @@ from keyloom.sources.scratch import materialize
 
 # The rules by kind, in the order that settles ties. Group 1 is the secret.
 RULES = {
-    "assign": r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"(AKIA[A-Z0-9]{16,})",
     "hex": r"([0-9a-f]{24,})",
 }

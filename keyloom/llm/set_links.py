@@ -5,8 +5,8 @@ every neighbourhood fits in one tile. A crowded one is dealt into blocks and tak
 
 1. Each block is compared together with its sets' most central neighbours. That joins a large group
    of near copies in linear work.
-2. A set goes to the tile that its block shares with another only if a prefix filter says that it may
-   be linked to a set there which is not yet in its component. No link that matters escapes that
+2. A set goes to the tile that its block shares with another only if a prefix filter says that it
+   may be linked to a set there which is not yet in its component. No link that matters escapes that
    filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 """
 
@@ -29,7 +29,9 @@ _SHINGLES_PER_PRODUCT = 4096
 def in_blocks(members: DataFrame) -> DataFrame:
     """Give ``(vertex, size, neighbourhood)`` rows a ``block``; ``crowded`` if there are several."""
     spark = members.sparkSession
-    share = F.greatest(F.col("size") / setting(spark, CHUNK_ROWS), F.lit(1 / setting(spark, TILE_ROWS)))
+    share = F.greatest(
+        F.col("size") / setting(spark, CHUNK_ROWS), F.lit(1 / setting(spark, TILE_ROWS))
+    )
     needs = members.groupBy("neighbourhood").agg(F.ceil(F.sum(share)).alias("blocks"))
     block = F.xxhash64("neighbourhood", F.pmod(F.xxhash64("vertex"), "blocks"))
     return (
@@ -40,7 +42,7 @@ def in_blocks(members: DataFrame) -> DataFrame:
 
 
 def linked_components(sets: DataFrame, percent: int) -> DataFrame:
-    """``(vertex, component)`` for the stored rows of ``in_blocks`` with their distinct ``shingles``.
+    """``(vertex, component)`` for stored rows of ``in_blocks`` with their distinct ``shingles``.
 
     A component is named after its smallest vertex. A vertex without a row is named after itself.
     """
@@ -71,8 +73,8 @@ def _crowded_components(sets: DataFrame, percent: int) -> DataFrame:
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """``(token, vertex, block, size, reach)`` for each shingle that may be a link's rarest one.
 
-    If it is, the overlap is at most the shingles from it on, in order of rising frequency. ``reach``
-    is the size of the largest set for which that overlap would do.
+    If it is, the overlap is at most the shingles from it on, in order of rising frequency.
+    ``reach`` is the size of the largest set for which that overlap would do.
     """
     uses = sets.select("*", F.explode("shingles").alias("shingle")).select(
         F.xxhash64("neighbourhood", "shingle").alias("token"), "vertex"
@@ -90,9 +92,11 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_centres(entries: DataFrame, by_token: SaltedJoin) -> DataFrame:
-    """``(tile, vertex)``: each block's sets, and the most central set of each one's busiest token."""
+    """``(tile, vertex)``: each block's sets, and the centre of each one's busiest token."""
     slack = F.struct(F.col("reach") - F.col("size"), "vertex")
-    centres = entries.groupBy("token").agg(F.max_by("vertex", slack).alias("centre"), F.count("*").alias("sets"))
+    centres = entries.groupBy("token").agg(
+        F.max_by("vertex", slack).alias("centre"), F.count("*").alias("sets")
+    )
     return (
         by_token.join(entries, centres)
         .groupBy("vertex", F.col("block").alias("tile"))
@@ -119,7 +123,9 @@ def _open_tiles(entries: DataFrame, by_token: SaltedJoin) -> DataFrame:
     )
     # A meeting is between the largest component (1) and the rest (-1), or within the rest (0).
     sides = F.when(F.col("component") == F.col("largest"), F.lit([1])).otherwise(F.lit([-1, 0]))
-    seekers = by_token.join(entries, largest).select(*entries.columns, F.explode(sides).alias("side"))
+    seekers = by_token.join(entries, largest).select(
+        *entries.columns, F.explode(sides).alias("side")
+    )
     seekers = materialize(seekers, "seekers")
 
     def partners(rows: DataFrame, *keys: str) -> DataFrame:
@@ -170,7 +176,9 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     columns = np.cumsum(~follows[is_shared]) - 1
     overlaps = np.zeros((len(sizes), len(sizes)), np.int64)
     cuts = np.flatnonzero(np.diff(columns // _SHINGLES_PER_PRODUCT)) + 1
-    for rows, places in zip(np.split(owners, cuts), np.split(columns % _SHINGLES_PER_PRODUCT, cuts)):
+    for rows, places in zip(
+        np.split(owners, cuts), np.split(columns % _SHINGLES_PER_PRODUCT, cuts)
+    ):
         incidence = np.zeros((len(sizes), places.max(initial=0) + 1), np.float32)
         incidence[rows, places] = 1
         overlaps += (incidence @ incidence.T).astype(np.int64)

@@ -1,8 +1,8 @@
 """Shards along a Hilbert curve through several metadata columns, in built-in Spark functions only.
 
 Each column is quantised to cells that hold equal shares of the rows. The rows are sorted by the
-position of their cells on the curve, and that order is cut into runs. A run covers a compact region,
-so a filter on any of the columns can skip most files by their minimum and maximum.
+position of their cells on the curve, and that order is cut into runs. A run covers a compact
+region, so a filter on any of the columns can skip most files by their minimum and maximum.
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard`` and its ``slot`` there, gapless from 0.
 
-    Row counts of shards are at most one apart. With a ``weight``, such as bytes, their sums are equal
-    to within one row's instead; a weight that is null or below 1 counts as 1. Nulls sort first in a
-    dimension. Rows at one point of the curve follow their ``doc_id``, and a cut may fall between
-    them, so a hot value spans several shards. Input columns named like the new ones are replaced.
+    Row counts of shards are at most one apart. With a ``weight``, such as bytes, their sums are
+    equal to within one row's instead; a weight that is null or below 1 counts as 1. Nulls sort
+    first in a dimension. Rows at one point of the curve follow their ``doc_id``, and a cut may fall
+    between them, so a hot value spans several shards. Input columns named like the new ones are
+    replaced.
     """
     if shards < 1 or not 1 <= cell_bits <= MAX_CELL_BITS:
         raise ValueError(f"shards must be positive, and cell_bits from 1 to {MAX_CELL_BITS}")

@@ -39,8 +39,8 @@ class UnigramModel:
     def from_sentencepiece(cls, path: str) -> UnigramModel:
         """Take the pieces of a SentencePiece model.
 
-        A unigram model's scores are used as they are. A BPE model only ranks its pieces, so they get
-        the probabilities that Zipf's law gives those ranks.
+        A unigram model's scores are used as they are. A BPE model only ranks its pieces, so they
+        get the probabilities that Zipf's law gives those ranks.
         """
         model = SentencePieceProcessor(model_file=path)
         special = (model.is_unknown, model.is_control, model.is_byte, model.is_unused)
@@ -60,7 +60,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel, trie_nodes: int = 500_000
     """``(doc_id, n_words, n_tokens, log_probability)`` of each text's likeliest segmentation.
 
     Of equally likely segmentations, the one with fewer tokens counts. A null or blank text has zero
-    of everything. A task starts a new trie when one exceeds ``trie_nodes``, which changes no result.
+    of everything. A task starts a new trie when one exceeds ``trie_nodes``, which changes no
+    result.
     """
     counts = text_udf(
         lambda: _PrefixTrie(model, trie_nodes).count,
@@ -105,7 +106,8 @@ class _PrefixTrie:
             edge = node << _CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
-                best = forward[-1] + (endings.get(character) or self._byte * len(character.encode()))
+                alone = endings.get(character) or self._byte * len(character.encode())
+                best = forward[-1] + alone
                 for start in range(end - 2, -1, -1):
                     piece = endings.get(word[start:end])
                     if piece is None:

@@ -1,9 +1,9 @@
 """A corpus as compressed token files from which single documents can be read.
 
 The files (see ``frames``) hold consecutive ranges of ``doc_id``. Beside them lies ``manifest``, a
-Parquet table with a row per file, which is written last. Every attempt of a task writes files of its
-own and only the manifest says which count, so a lost or repeated task cannot damage the output. The
-folder may be on any file system that both Spark and PyArrow reach.
+Parquet table with a row per file, which is written last. Every attempt of a task writes files of
+its own and only the manifest says which count, so a lost or repeated task cannot damage the output.
+The folder may be on any file system that both Spark and PyArrow reach.
 """
 
 from __future__ import annotations
@@ -111,7 +111,9 @@ def read_documents(path: str, wanted: DataFrame) -> DataFrame:
         .repartitionByRange(task_count(spark), "start", "doc_id")
         .sortWithinPartitions("start")
     )
-    return requests.mapInArrow(functools.partial(_read_files, Folder(spark, path).uri()), _DOCUMENTS)
+    return requests.mapInArrow(
+        functools.partial(_read_files, Folder(spark, path).uri()), _DOCUMENTS
+    )
 
 
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +121,9 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, id_bytes: int, documents_per_file: int, level: int
+    batches: Iterator[
+        pa.RecordBatch
+    ], folder: str, id_bytes: int, documents_per_file: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(folder)
     documents = (

@@ -83,13 +83,15 @@ def train_toxicity(
     """Learn a model from the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
     Training uses the ``max_examples`` labelled ids with the smallest hashes. The lexicon keeps the
-    ``max_terms`` best of ``max_words`` suspects, and at most ``max_words`` harmless look-alikes. Null
-    ids and labels are ignored, an id with both labels is toxic, and equal texts count once. Without
-    toxic examples the lexicon is empty and no text is toxic.
+    ``max_terms`` best of ``max_words`` suspects, and at most ``max_words`` harmless look-alikes.
+    Null ids and labels are ignored, an id with both labels is toxic, and equal texts count once.
+    Without toxic examples the lexicon is empty and no text is toxic.
     """
     examples = _examples(docs, labels, max_examples)
     distinct_words = text_udf(
-        lambda: lambda texts: [list(set(_words(text))) for text in texts.to_pylist()], "array<string>"
+        lambda: lambda texts: [
+            list(set(_words(text))) for text in texts.to_pylist()
+        ], "array<string>"
     )
     uses = examples.select(
         "example", "toxic", F.explode_outer(distinct_words(F.col("text"))).alias("word")
@@ -111,7 +113,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, hits)`` for every row; a hit has code-point offsets, a term and a weight.
 
-    The score, from 0 to 1, depends on the text alone. A null or empty one scores as any without hits.
+    The score, from 0 to 1, depends on the text alone. A null or empty one scores as any without
+    hits.
     """
     found = docs.select(corpus.doc_id(), model.findings(corpus.whole_text()).alias("findings"))
     return found.select("doc_id", model.score(F.col("findings")).alias("score"), "findings.hits")
@@ -166,7 +169,8 @@ def _look_alikes(
 ) -> tuple[frozenset[str], dict[str, float]]:
     """The words of clean examples that resemble a term, and the edit factors that follow.
 
-    The more such words a term has, the likelier a word that was never seen is just one more of them.
+    The more such words a term has, the likelier a word that was never seen is just one more of
+    them.
     """
 
     def start():
@@ -177,7 +181,9 @@ def _look_alikes(
     matched = counts.where(F.col("in_clean") > 0).select("*", F.inline(F.array(nearest)))
     near = matched.where(F.col("edits") > 0).orderBy(F.desc("in_clean"), "word").limit(limit)
     resembled = dict(near.select("word", "term").collect())
-    factors = {term: EDIT_FACTOR / (1 + count) for term, count in Counter(resembled.values()).items()}
+    factors = {
+        term: EDIT_FACTOR / (1 + count) for term, count in Counter(resembled.values()).items()
+    }
     return frozenset(resembled), factors
 
 
