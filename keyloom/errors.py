@@ -15,3 +15,7 @@ class NotConverged(KeyloomError):
 
 class UnsafeOutput(KeyloomError):
     """An output path holds data that the job must not replace or mix with its own."""
+
+
+class MissingBatch(KeyloomError):
+    """A reader asked for a batch that a table does not hold."""

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.concurrency import together
 from keyloom.operators import keyvalue, replication
-from keyloom.sources.catalog import replica_table, snapshot_table
+from keyloom.sources.catalog import replica_table, snapshot_table, stored_values
 from keyloom.sources.schemas import KV_LOG, REPLICA_FEED
-from keyloom.sources.tables import read_table, write_table
+from keyloom.sources.tables import read_table, stream_table, write_table
+from keyloom.streaming.job import touched_keys
+from keyloom.streaming.keyvalue import ReplicaFeedStream, ReplicaStream
 
 # The most entries that one transfer of a bulk copy carries.
 BULK_FILE_ROWS = 300_000
@@ -68,3 +70,32 @@ def publish_replica_feed(
         lambda: write_table(updates, f"{output}/updates"),
     )
     return stored_bulk.unionByName(stored_updates)
+
+
+def replicate_log(
+    spark: SparkSession,
+    log: str,
+    feed: str,
+    replica: str,
+    state: str,
+    *,
+    joins_at: datetime | None = None,
+    fail_over: bool = False,
+) -> None:
+    """Bring a backup's feed up to date with a folder of calls, and its replica with the feed.
+
+    Run it again to resume. To ``fail_over``, a backup that has not joined yet does so at the end.
+    """
+    primary = ReplicaFeedStream(spark, feed, f"{state}/feed", joins_at)
+    primary.catch_up(stream_table(spark, log, KV_LOG))
+    if fail_over:
+        primary.attach()
+    backup = ReplicaStream(spark, replica, f"{state}/replica")
+    backup.catch_up(stream_table(spark, feed, REPLICA_FEED))
+
+
+def lookup_values(spark: SparkSession, keys: str, store: str, output: str) -> DataFrame:
+    """Answer a get for each distinct kv_key of a table from a snapshot or any replica."""
+    wanted = read_table(spark, keys, "kv_key string").distinct()
+    stored = stored_values(spark, store, touched_keys(wanted))
+    return write_table(keyvalue.lookup_values(wanted, stored, also=["write_version"]), output)

@@ -3,20 +3,31 @@
 Each processes what has arrived and stops, or keeps running with a batch ``every`` interval until it
 is told to stop. Run again with the same ``state`` folder, it resumes; with a new state folder and a
 new output, it reprocesses its sources from the start.
+
+Jobs whose result does not depend on the order of arrival take ``batch_bytes``, which works off a
+backlog of files in batches of about that size.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.sources import schemas
-from keyloom.sources.changelog import read_changelog
+from keyloom.sources.changelog import (
+    follow_published,
+    keyed_records,
+    read_changelog,
+    write_changelog,
+)
 from keyloom.sources.tables import read_table, stream_table
 from keyloom.sources.text import stream_lines
 from keyloom.streaming import credentials as passwords
 from keyloom.streaming import graphs, history, keyvalue, ratings, rooms
 from keyloom.streaming.job import start_query
+from keyloom.streaming.subscriber import SubscriberStream
 
 
 def stream_capacity_alerts(
@@ -33,7 +44,7 @@ def stream_capacity_alerts(
 ) -> StreamingQuery:
     """Publish over-capacity alerts from two changelogs, each a folder or kafka://servers/topic."""
     job = rooms.CapacityAlertStream(spark, output, state, quarantine, strict, topic)
-    sources = (read_changelog(spark, log, by_time=True) for log in (students, capacities))
+    sources = (read_changelog(spark, log) for log in (students, capacities))
     return job.start(*sources, every=every)
 
 
@@ -50,7 +61,7 @@ def stream_room_status(
 ) -> StreamingQuery:
     """Publish a room's occupancy and capacity after every change in either changelog."""
     job = rooms.RoomStatusStream(spark, output, state, quarantine, strict)
-    sources = (read_changelog(spark, log, by_time=True) for log in (students, capacities))
+    sources = (read_changelog(spark, log) for log in (students, capacities))
     return job.start(*sources, every=every)
 
 
@@ -63,35 +74,94 @@ def stream_room_occupancy(
 
 
 def stream_hourly_arrivals(
-    spark: SparkSession, students: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    students: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Count arrivals and distinct students per room and hour from the student changelog."""
     job = rooms.HourlyArrivalsStream(spark, output, state)
-    return job.start(read_changelog(spark, students), every=every)
+    source = read_changelog(spark, students, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_latest_by_key(
-    spark: SparkSession, changelog: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    changelog: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep the newest value of every key of a changelog."""
     job = rooms.LatestByKeyStream(spark, output, state)
-    return job.start(read_changelog(spark, changelog), every=every)
+    source = read_changelog(spark, changelog, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_typed_changelog(
+    spark: SparkSession,
+    changelog: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    quarantine: str | None = None,
+    strict: bool = False,
+    topic: str | None = None,
+) -> StreamingQuery:
+    """Forward the valid records of a numeric changelog to a folder, and to a topic if given."""
+    job = rooms.TypedChangelogStream(spark, output, state, quarantine, strict, topic)
+    return job.start(read_changelog(spark, changelog), every=every)
+
+
+def stream_copy_changelog(
     spark: SparkSession, changelog: str, output: str, state: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Forward the valid records of a numeric changelog to a folder or kafka://servers/topic."""
-    records = read_changelog(spark, changelog)
-    return start_query(rooms.forward_valid_numbers(records, output, state), every)
+    """Copy a changelog unchanged; either side is a folder or kafka://servers/topic."""
+    records = keyed_records(read_changelog(spark, changelog), "key", "value")
+    return start_query(write_changelog(records, output, f"{state}/checkpoint"), every)
+
+
+def subscribe(
+    spark: SparkSession, source: str, export: str, state: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Export the keyed records in another stream's output as a table and as lines, once each."""
+    job = SubscriberStream(spark, export, state)
+    return job.start(follow_published(spark, source), every=every)
+
+
+def stream_replica_feed(
+    spark: SparkSession,
+    log: str,
+    feed: str,
+    state: str,
+    *,
+    every: str | None = None,
+    joins_at: datetime | None = None,
+) -> StreamingQuery:
+    """Forward the puts in a folder of calls to a backup's feed, with consecutive versions."""
+    job = keyvalue.ReplicaFeedStream(spark, feed, state, joins_at)
+    return job.start(stream_table(spark, log, schemas.KV_LOG), every=every)
 
 
 def stream_replicate(
-    spark: SparkSession, feed: str, replica: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    feed: str,
+    replica: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep a replica table current from a folder of bulk rows and versioned updates."""
     job = keyvalue.ReplicaStream(spark, replica, state)
-    return job.start(stream_table(spark, feed, schemas.REPLICA_FEED), every=every)
+    source = stream_table(spark, feed, schemas.REPLICA_FEED, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_replay_reads(
@@ -103,59 +173,108 @@ def stream_replay_reads(
 
 
 def stream_throughput(
-    spark: SparkSession, calls: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    calls: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Track calls, failures and latency per second from a folder of history rows."""
     job = history.ThroughputStream(spark, output, state)
-    return job.start(stream_table(spark, calls, schemas.KV_HISTORY), every=every)
+    source = stream_table(spark, calls, schemas.KV_HISTORY, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_history_audit(
-    spark: SparkSession, calls: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    calls: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep a linearizability verdict per key from a folder of history rows."""
     job = history.HistoryAuditStream(spark, output, state)
-    return job.start(stream_table(spark, calls, schemas.KV_HISTORY), every=every)
+    source = stream_table(spark, calls, schemas.KV_HISTORY, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_ratings_per_user(
-    spark: SparkSession, matrix: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    matrix: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep each user's rating count current as matrix files arrive in a folder."""
     job = ratings.RatingsPerUserStream(spark, output, state)
-    return job.start(stream_lines(spark, matrix), every=every)
+    source = stream_lines(spark, matrix, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_top_raters(
-    spark: SparkSession, log: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    log: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep each title's top raters current from a folder of rating changes."""
     job = ratings.TopRatersStream(spark, output, state)
-    return job.start(stream_table(spark, log, schemas.RATING_LOG), every=every)
+    source = stream_table(spark, log, schemas.RATING_LOG, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_pair_similarity(
-    spark: SparkSession, log: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    log: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep title similarities current from a folder of rating changes."""
     job = ratings.PairSimilarityStream(spark, output, state)
-    return job.start(stream_table(spark, log, schemas.RATING_LOG), every=every)
+    source = stream_table(spark, log, schemas.RATING_LOG, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_connected_components(
-    spark: SparkSession, edges: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    edges: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Keep component labels current as edge files arrive in a folder."""
     job = graphs.ComponentsStream(spark, output, state)
-    return job.start(stream_lines(spark, edges), every=every)
+    source = stream_lines(spark, edges, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_hash_requests(
-    spark: SparkSession, requests: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    requests: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Hash the password requests that arrive in a folder, exactly once each."""
     job = passwords.HashRequestStream(spark, output, state)
-    return job.start(stream_table(spark, requests, schemas.PASSWORD_BATCHES), every=every)
+    source = stream_table(spark, requests, schemas.PASSWORD_BATCHES, batch_bytes)
+    return job.start(source, every=every)
 
 
 def stream_verify_passwords(
@@ -166,8 +285,10 @@ def stream_verify_passwords(
     state: str,
     *,
     every: str | None = None,
+    batch_bytes: int = 0,
 ) -> StreamingQuery:
     """Check the login attempts that arrive in a folder and keep each account's run of failures."""
     accounts = read_table(spark, credentials, schemas.CREDENTIALS)
     job = passwords.LoginStream(spark, output, state, accounts)
-    return job.start(stream_table(spark, attempts, schemas.LOGIN_ATTEMPTS), every=every)
+    source = stream_table(spark, attempts, schemas.LOGIN_ATTEMPTS, batch_bytes)
+    return job.start(source, every=every)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.parsing import whole_number
-from keyloom.operators.windows import Frame, SlicedWindow, highest, nearest
+from keyloom.operators.windows import Frame, SlicedWindow, highest, nearest, row_count
 
 # A record first takes its key away from the old value, then adds it to the new one.
 REMOVAL_STEP, ADDITION_STEP = 0, 1
@@ -34,21 +34,17 @@ def with_previous(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def continue_log(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], value: str, null_deletes: bool = True
-) -> DataFrame:
+def continue_log(stored: DataFrame, batch: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Like ``with_previous``, for a batch that follows the ``stored`` newest record of each key.
 
     A record that does not exceed its key's stored ``seq`` is a repeat or came too late, and is
-    marked ``is_old``. Without ``null_deletes``, a null value leaves its key as it was.
+    marked ``is_old``. All columns of the batch are kept.
     """
-    columns = ["seq", *keys, value]
-    records = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
-        batch.select(*columns, F.lit(False).alias("is_stored"))
+    records = stored.select("seq", *keys, value, F.lit(True).alias("is_stored")).unionByName(
+        batch.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
-    takes_effect = F.lit(null_deletes) | F.col("is_stored") | F.col(value).isNotNull()
     folds = {
-        "previous": nearest(F.when(takes_effect, F.struct(value)), Frame.BEFORE),
+        "previous": nearest(F.struct(value), Frame.BEFORE),
         "stored_seq": highest(F.when(F.col("is_stored"), F.col("seq")), Frame.WHOLE),
     }
     is_old = F.coalesce(F.col("seq") <= F.col("stored_seq"), F.lit(False))
@@ -56,8 +52,24 @@ def continue_log(
         SlicedWindow.fit(batch, keys, ["seq"], then_by=["is_stored"])
         .scan(records, folds, distinct=True)
         .where(~F.col("is_stored"))
-        .select(*columns, F.col("previous")[value].alias("previous"), is_old.alias("is_old"))
+        .select(*batch.columns, F.col("previous")[value].alias("previous"), is_old.alias("is_old"))
+    )
+
+
+def number_arrivals(records: DataFrame, arrival: str, after: int) -> DataFrame:
+    """Give each record with an ``arrival`` a ``seq`` above ``after`` that merges all partitions.
+
+    The order is by timestamp, topic, partition and offset. A timestamp that lags behind an earlier
+    one of its partition counts as that one, so no partition's records ever change places.
+    """
+    place = ["topic", "partition", "offset"]
+    arrived = records.where(F.col(arrival).isNotNull()).select("*", f"{arrival}.*")
+    timed = SlicedWindow.fit(arrived, place[:2], place[2:]).scan(
+        arrived, {"time": highest("timestamp")}
     )
+    merged = SlicedWindow.fit(timed, [], ["time", *place]).scan(timed, {"number": row_count()})
+    numbered = merged.withColumn("seq", after + F.col("number")).select(*records.columns)
+    return records.where(F.col(arrival).isNull()).union(numbered)
 
 
 def rekey_changes(records: DataFrame, key: str, value: str) -> DataFrame:

@@ -7,6 +7,7 @@ that it lacks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.changelog import newest_records
 from keyloom.operators.skew import lookup_join
-from keyloom.operators.windows import SlicedWindow, nearest, runs_of
+from keyloom.operators.windows import Frame, SlicedWindow, highest, nearest, runs_of
 
 
 def is_write() -> Column:
@@ -52,6 +53,29 @@ def replay_reads(log: DataFrame) -> DataFrame:
     )
 
 
+def continue_calls(stored: DataFrame, calls: DataFrame) -> DataFrame:
+    """Distinct ``effective_calls`` with their key's ``current`` value, after the ``stored`` rows.
+
+    A stored row has its key's last write, if any, and the ``seq`` of its ``last_call``; it is
+    returned too, with a null ``is_old``. A put is old if it does not follow that write, and a get
+    if it does not follow that call.
+    """
+    is_stored = F.col("last_call").isNotNull()
+    folds = {
+        "current": nearest("kv_value"),
+        "marks": highest(F.when(is_stored, F.struct("seq", "last_call")), Frame.WHOLE),
+    }
+    mark = F.when(
+        F.col("kv_value").isNull(), F.col("marks.last_call")
+    ).otherwise(F.col("marks.seq"))
+    return (
+        SlicedWindow.fit(calls, ["kv_key"], ["seq"])
+        .scan(stored.unionByName(calls, allowMissingColumns=True), folds, distinct=True)
+        .withColumn("is_old", F.when(~is_stored, F.coalesce(F.col("seq") <= mark, F.lit(False))))
+        .drop("marks")
+    )
+
+
 def value_intervals(log: DataFrame) -> DataFrame:
     """One row per run of equal writes to a key: its range of ``seq``, its writes and its gets."""
     return (
@@ -89,13 +113,18 @@ def snapshot_diff(log: DataFrame, earlier: datetime, later: datetime) -> DataFra
 
 
 def lookup_values(
-    requests: DataFrame, stored: DataFrame, default: str | None = "", like: DataFrame | None = None
+    requests: DataFrame,
+    stored: DataFrame,
+    default: str | None = "",
+    like: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Add each requested key's ``kv_value``, or ``default``, and whether it was ``found``.
 
-    ``like`` is a cheaper frame whose keys are distributed like those of ``requests``.
+    ``like`` is a cheaper frame whose keys are distributed like those of ``requests``, and ``also``
+    names further stored columns to add.
     """
-    values = stored.select("kv_key", "kv_value", F.lit(True).alias("found"))
+    values = stored.select("kv_key", "kv_value", *also, F.lit(True).alias("found"))
     return lookup_join(requests, values, ["kv_key"], "left", like).withColumns(
         {"kv_value": F.coalesce("kv_value", F.lit(default)), "found": F.col("found").isNotNull()}
     )

@@ -12,12 +12,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.keyvalue import is_write, snapshot
+from keyloom.operators.changelog import newest_records
+from keyloom.operators.keyvalue import is_write
 from keyloom.operators.windows import Frame, SlicedWindow, highest, row_count
 
 # The version recorded for a value that came from the bulk copy.
 BULK_VERSION = -1
 
+_WRITE = ("seq", "kv_key", "kv_value")
+
 
 def is_update() -> Column:
     return F.col("write_version").isNotNull()
@@ -86,15 +89,28 @@ def bootstrap_feed(log: DataFrame, joins_at: datetime) -> tuple[DataFrame, DataF
     The log is cut at the lowest ``seq`` stamped at or after that instant. The bulk copy is the
     store before the cut; every later write is an update, numbered from 1 without gaps.
     """
-    cut = log.where(F.col("ts") >= joins_at).agg(F.min("seq")).first()[0]
+    cut = joining_seq(log, joins_at)
     is_live = F.lit(False) if cut is None else F.col("seq") >= cut
-    columns = ["seq", "kv_key", "kv_value"]
-    bulk = snapshot(log.where(~is_live)).select(
-        *columns, F.lit(None).cast("bigint").alias("write_version")
-    )
-    live = log.where(is_write() & is_live).select(*columns)
-    in_order = SlicedWindow.fit(live, [], ["seq"])
-    return bulk, in_order.scan(live, {"write_version": row_count()}, distinct=True)
+    writes = log.where(is_write())
+    return bulk_rows(writes.where(~is_live)), versioned(writes.where(is_live))
+
+
+def joining_seq(log: DataFrame, joins_at: datetime) -> int | None:
+    """The lowest ``seq`` stamped at or after an instant, if any."""
+    return log.where(F.col("ts") >= joins_at).agg(F.min("seq")).first()[0]
+
+
+def bulk_rows(writes: DataFrame) -> DataFrame:
+    """Each key's last write as a feed row without a version."""
+    no_version = F.lit(None).cast("bigint").alias("write_version")
+    return newest_records(writes, ["kv_key"], "kv_value").select(*_WRITE, no_version)
+
+
+def versioned(writes: DataFrame, after: int = 0) -> DataFrame:
+    """The distinct writes with consecutive versions above ``after``, in ``seq`` order."""
+    writes = writes.select(*_WRITE)
+    numbered = SlicedWindow.fit(writes, [], ["seq"]).scan(writes, {"n": row_count()}, distinct=True)
+    return numbered.select(*_WRITE, (after + F.col("n")).alias("write_version"))
 
 
 def replica_divergence(primary: DataFrame, replica: DataFrame) -> DataFrame:

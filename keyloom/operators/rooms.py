@@ -6,7 +6,8 @@ numeric ``capacity``. Both are in one ``seq`` order, and in both a null value de
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,22 +68,26 @@ def overloaded_rooms(status: DataFrame) -> DataFrame:
     return status.where(is_overloaded(F.col("occupancy"), F.col("capacity")))
 
 
-def room_order(students: DataFrame, capacities: DataFrame) -> SlicedWindow:
-    """The order of each room's steps, with busy rooms cut into ranges of ``seq``."""
-    records = students.select("room", "seq").unionByName(capacities.select("room", "seq"))
+def room_order(*parts: DataFrame) -> SlicedWindow:
+    """The order of each room's steps, with the rooms that are busy in ``parts`` cut by ``seq``."""
+    records = functools.reduce(DataFrame.union, (part.select("room", "seq") for part in parts))
     return SlicedWindow.fit(records, ["room"], ["seq"], then_by=["step"])
 
 
 def room_steps(
-    changes: DataFrame, capacities: DataFrame, opening: DataFrame | None = None
+    changes: DataFrame,
+    capacities: DataFrame,
+    opening: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Everything that happens to a room: a ``delta`` of students or a capacity ``setting``.
 
     ``opening`` holds ``(room, occupancy, capacity)`` before the first step, for logs that continue
-    earlier ones.
+    earlier ones. The ``carried`` columns of the changes are kept.
     """
     setting = F.struct("capacity").alias("setting")
-    steps = changes.select("room", "seq", "step", F.col("delta").cast("bigint")).unionByName(
+    moves = changes.select("room", "seq", "step", F.col("delta").cast("bigint"), *carried)
+    steps = moves.unionByName(
         capacities.select("room", "seq", F.lit(CAPACITY_STEP).alias("step"), setting).distinct(),
         allowMissingColumns=True,
     )
@@ -139,7 +144,7 @@ def alert_records(alert_rows: DataFrame) -> DataFrame:
 
 def capacity_alerts(students: DataFrame, capacities: DataFrame) -> DataFrame:
     """The whole history of alerts; equal to what the stream publishes for the same records."""
-    return alerts(_logged_states(students, capacities))
+    return alerts(logged_states(students, capacities))
 
 
 def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
     # An episode starts at the last step that found the room not overloaded.
     starts = {"start_seq": nearest(F.when(~_was_overloaded(), F.col("seq")))}
     return (
-        _logged_states(students, capacities, starts)
+        logged_states(students, capacities, starts)
         .where(overloaded | F.col("was_overloaded"))
         .groupBy("room", "start_seq")
         .agg(
@@ -159,8 +164,11 @@ def overload_episodes(students: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-def _logged_states(
-    students: DataFrame, capacities: DataFrame, *more: Mapping[str, Fold]
+def logged_states(
+    students: DataFrame,
+    capacities: DataFrame,
+    *more: Mapping[str, Fold],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``room_states`` of two whole logs."""
     changes, order = together(
@@ -168,10 +176,12 @@ def _logged_states(
         lambda: room_changes(students),
         lambda: room_order(students, capacities),
     )
-    steps = room_steps(changes, capacities)
+    steps = room_steps(changes, capacities, carried=carried)
     if order.cuts is not None:
         # Busy rooms are read again for their summaries, which would sort the students again.
         steps = materialize(steps, "room-steps")
+        # Entries tell which rooms are busy, since exits cannot outnumber them, but not when.
+        order = room_order(steps)
     return room_states(steps, order, *more)
 
 

@@ -10,8 +10,10 @@ MIN_HOT_ROWS = "spark.keyloom.minHotRows"
 TILE_ROWS = "spark.keyloom.tileRows"
 # The most edges or matrix entries that a task holds in memory at once.
 CHUNK_ROWS = "spark.keyloom.chunkRows"
+# Stream state of fewer bytes than this is scanned instead of searched for a batch's keys.
+MIN_SEEK_BYTES = "spark.keyloom.minSeekBytes"
 
-_DEFAULTS = {MIN_HOT_ROWS: 50_000, TILE_ROWS: 512, CHUNK_ROWS: 1_000_000}
+_DEFAULTS = {MIN_HOT_ROWS: 50_000, TILE_ROWS: 512, CHUNK_ROWS: 1_000_000, MIN_SEEK_BYTES: 2**21}
 
 
 def setting(spark: SparkSession, name: str) -> int:

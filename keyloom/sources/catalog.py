@@ -1,10 +1,14 @@
-"""The versioned tables that batch jobs keep up to date."""
+"""The tables that jobs keep up to date."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.sources.versions import VersionedTable
+from keyloom.errors import KeyloomError
+from keyloom.sources.files import Folder
+from keyloom.sources.versions import Selection, UpsertTable, VersionedTable
+
+_REPLICA = "kv_key string, kv_value string, write_version bigint"
 
 
 def label_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -19,7 +23,23 @@ def snapshot_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def replica_table(spark: SparkSession, path: str) -> VersionedTable:
     """Each key's value on a backup, with its version."""
-    return VersionedTable(spark, path, "kv_key string, kv_value string, write_version bigint")
+    return VersionedTable(spark, path, _REPLICA)
+
+
+def live_replica(spark: SparkSession, path: str) -> UpsertTable:
+    """The same, as a stream keeps it."""
+    return UpsertTable(spark, path, _REPLICA, ["kv_key"])
+
+
+def stored_values(spark: SparkSession, path: str, only: Selection | None = None) -> DataFrame:
+    """One complete version of a snapshot, a replica or a live replica, whichever lies at ``path``.
+
+    A snapshot has null versions. ``only`` lets a live replica skip the keys that are not needed.
+    """
+    if not Folder(spark, path).exists():
+        raise KeyloomError(f"there is no store at {path}")
+    versions = replica_table(spark, path)
+    return versions.read() if versions.commits() else live_replica(spark, path).read(only=only)
 
 
 def hash_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.sources.schemas import KEYED_RECORDS
 from keyloom.sources.tables import stream_table
+from keyloom.sources.versions import BATCH
 
 _KAFKA = "kafka://"
 _SEQ_HEADER = "seq"
-# Beside this many bits of an offset, a time in milliseconds fits 64 bits until the year 2109.
-_OFFSET_BITS = 21
+# Where and when a Kafka message without that header was logged.
+ARRIVAL = "arrival"
 
 
 def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
@@ -26,13 +27,21 @@ def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def read_changelog(spark: SparkSession, location: str, by_time: bool = False) -> DataFrame:
-    """Subscribe to a changelog from its beginning; ``by_time`` is as for ``from_kafka``."""
+def read_changelog(spark: SparkSession, location: str, batch_bytes: int = 0) -> DataFrame:
+    """Subscribe to a changelog from its beginning. A folder may be another stream's output.
+
+    ``batch_bytes`` limits the batches of a folder, as in ``file_stream``.
+    """
     if not location.startswith(_KAFKA):
-        return stream_table(spark, location, KEYED_RECORDS)
+        return stream_table(spark, location, KEYED_RECORDS, batch_bytes)
     reader = spark.readStream.format("kafka").options(**kafka_options(location, "subscribe"))
-    messages = reader.options(startingOffsets="earliest", includeHeaders="true").load()
-    return from_kafka(messages, by_time)
+    return from_kafka(reader.options(startingOffsets="earliest", includeHeaders="true").load())
+
+
+def follow_published(spark: SparkSession, output: str) -> DataFrame:
+    """The keyed records in a stream's output folder, with their ``step`` and the ``batch``."""
+    schema = f"{BATCH} bigint, seq bigint, step int, key string, value string"
+    return stream_table(spark, output, schema).withColumnRenamed(BATCH, "batch")
 
 
 def write_changelog(records: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
@@ -46,8 +55,15 @@ def write_changelog(records: DataFrame, location: str, checkpoint: str) -> DataS
 
 
 def send_to_kafka(records: DataFrame, location: str) -> None:
-    """Publish one batch of keyed records, at least once."""
-    to_kafka(records).write.format("kafka").options(**kafka_options(location, "topic")).save()
+    """Publish one batch of keyed records, at least once and each key's in order."""
+    messages = to_kafka(in_key_order(records))
+    messages.write.format("kafka").options(**kafka_options(location, "topic")).save()
+
+
+def in_key_order(records: DataFrame) -> DataFrame:
+    """Each key's records in one partition and in order: only one sender can keep them in order."""
+    order = [name for name in ("key", "seq", "step") if name in records.columns]
+    return records.repartition("key").sortWithinPartitions(*order)
 
 
 def kafka_options(location: str, topic_option: str) -> dict[str, str]:
@@ -57,24 +73,22 @@ def kafka_options(location: str, topic_option: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, topic_option: topic}
 
 
-def from_kafka(messages: DataFrame, by_time: bool = False) -> DataFrame:
+def from_kafka(messages: DataFrame) -> DataFrame:
     """Keyed records from Kafka messages.
 
     ``seq`` comes from the header of that name. Without one it is the offset, which orders the
-    records of a key exactly but says nothing about the order across partitions or topics. Jobs that
-    merge topics ask for ``by_time``: the message's time, with ties broken by the low bits of its
-    offset. Such topics should be stamped by the broker (``LogAppendTime``).
+    records of a key exactly but says nothing about the order across partitions or topics. Such a
+    record also gets an ``arrival``, by which jobs that merge topics order it.
     """
-    position = F.col("offset")
-    if by_time:
-        millisecond = F.shiftleft(F.unix_millis("timestamp"), _OFFSET_BITS)
-        position = millisecond + position % 2**_OFFSET_BITS
     header = F.get(F.filter("headers", lambda item: item.key == _SEQ_HEADER), 0).value
     return messages.select(
-        F.coalesce(header.cast("string").cast("bigint"), position).alias("seq"),
+        F.coalesce(header.cast("string").cast("bigint"), "offset").alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string"),
         F.col("value").cast("string"),
+        F.when(
+            header.isNull(), F.struct("timestamp", "topic", "partition", "offset")
+        ).alias(ARRIVAL),
     )
 
 

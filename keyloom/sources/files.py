@@ -35,12 +35,13 @@ class Folder:
         """Names of the direct children; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
-
-    def names_holding(self, marker: str, prefix: str = "") -> list[str]:
-        """Names of the subfolders that start with ``prefix`` and hold a file called ``marker``."""
-        found = self._system.globStatus((self / f"{prefix}*/{marker}")._location) or []
-        return sorted(item.getPath().getParent().getName() for item in found)
+        # Joined in the JVM, because fetching the names one by one takes several calls for each.
+        jvm = self._spark._jvm
+        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(
+            self._system.listStatus(self._location)
+        )
+        paths = jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+        return sorted(posixpath.basename(path) for path in paths.split("\0") if path)
 
     def create(self) -> Folder:
         self._system.mkdirs(self._location)
@@ -63,6 +64,12 @@ class OwnFolder(Folder):
         super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
         self.create()
 
+    def relocate(self, path: str) -> None:
+        """Move the folder to a path that does not exist yet, where it stays this run's own."""
+        target = Folder(self._spark, path)
+        self.move_to(target)
+        self._location, self.path = target._location, target.path
+
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

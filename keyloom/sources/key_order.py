@@ -1,0 +1,72 @@
+"""Sorting Parquet files by a hash of their keys, so that a filter skips to the pages of a few."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from keyloom.settings import MIN_SEEK_BYTES, setting
+from keyloom.sources.tables import estimated_bytes
+
+POSITION = "_position"
+# A filter of more terms costs more to plan than it is likely to save.
+MAX_SOUGHT = 1024
+
+_PAGE_ROWS = 1024
+_WITHIN_GROUP = 2**32 - 1
+
+
+@dataclass(frozen=True)
+class KeyOrder:
+    """A position's high half is a hash of the ``group``, and its low half one of the ``keys``."""
+
+    schema: StructType
+    keys: Sequence[str]
+    group: Sequence[str]
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that no two files will overlap."""
+        return rows.repartitionByRange(self._position())
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.withColumn(POSITION, self._position()).sortWithinPartitions(POSITION)
+        # A dictionary would have to be read whole for the sake of a single page.
+        layout = {"parquet.page.row.count.limit": _PAGE_ROWS, "parquet.enable.dictionary": False}
+        ordered.write.options(**layout).mode("append").parquet(path)
+
+    def near(self, stored: DataFrame, sought: DataFrame) -> DataFrame:
+        """A scan of ``stored`` with at least the rows of the ``sought`` keys or groups.
+
+        It is the whole scan if that is small, or if more than ``MAX_SOUGHT`` are sought.
+        """
+        is_small = estimated_bytes(stored) < setting(stored.sparkSession, MIN_SEEK_BYTES)
+        if is_small or not set(sought.columns).issuperset(self.group):
+            return stored
+        by_key = set(sought.columns).issuperset(self.keys)
+        start, width = (self._position(), 0) if by_key else (self._group_start(), _WITHIN_GROUP)
+        starts = sought.select(start).distinct().limit(MAX_SOUGHT + 1).collect()
+        if len(starts) > MAX_SOUGHT:
+            return stored
+        ranges = [f"{POSITION} >= {low}L AND {POSITION} <= {low + width}L" for (low,) in starts]
+        return stored.where(_any_of(ranges or ["false"]))
+
+    def _position(self) -> Column:
+        return self._group_start().bitwiseOR(self._hash(self.keys).bitwiseAND(_WITHIN_GROUP))
+
+    def _group_start(self) -> Column:
+        return self._hash(self.group).bitwiseAND(~_WITHIN_GROUP)
+
+    def _hash(self, names: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in names))
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced disjunction, which does not overflow the planner's stack as a chain would."""
+    middle = len(conditions) // 2
+    if not middle:
+        return conditions[0]
+    return f"({_any_of(conditions[:middle])}) OR ({_any_of(conditions[middle:])})"

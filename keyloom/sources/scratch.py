@@ -6,11 +6,13 @@ size for its choice of join.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +30,12 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise KeyloomError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@functools.cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="keyloom-")).as_uri()
 
 
 class Scratch:

@@ -11,6 +11,8 @@ from keyloom.sources import schemas
 from keyloom.sources.files import replacing
 
 _SMALLEST_SPLIT = 4 * 2**20
+# Spark would otherwise ignore a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,13 +39,19 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALLEST_SPLIT else scan
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of the files that arrive in a folder or below it; a batch takes all new ones."""
-    return spark.readStream.option("recursiveFileLookup", True)
+def file_stream(spark: SparkSession, batch_bytes: int = 0) -> DataStreamReader:
+    """A reader of the files that arrive in a folder or below it, however old their dates are.
 
+    A batch takes all new files, or about ``batch_bytes`` of them and leaves the rest to the next.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
-def stream_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return file_stream(spark).schema(schema).parquet(path)
+
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 0
+) -> DataFrame:
+    return file_stream(spark, batch_bytes).schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:

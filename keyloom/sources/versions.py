@@ -1,7 +1,10 @@
 """Parquet tables that change without a reader ever seeing half a change.
 
-Every write goes to a new subfolder and counts only once a marker file is added to it, so nothing
-is overwritten and no rename has to be atomic. A table has one writer at a time.
+Every write goes to a hidden subfolder, which is moved into place when it is complete and counts
+once a marker file is added to it. Nothing is overwritten. A table has one writer at a time.
+
+The batches of a growing table are ordinary Parquet partitions, so any batch or streaming reader can
+open the folder. Such readers know nothing of the marker and rely on the move being atomic.
 """
 
 from __future__ import annotations
@@ -16,51 +19,80 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyloom.errors import MissingBatch
 from keyloom.sources.files import Folder, OwnFolder
+from keyloom.sources.key_order import POSITION, KeyOrder
 
+BATCH = "_batch"
 _MARKER = "_COMMITTED"
-_BATCH = "_batch"
-_DELTA, _FULL = "delta", "full"
+_ATTEMPTS, _MERGED = "_attempts", "_merged/"
 
 
 class Commit(NamedTuple):
+    """A complete write that stands for the batches or versions from ``first`` to ``number``."""
+
     number: int
-    kind: str
+    first: int
     folder: str
 
 
+class Selection(NamedTuple):
+    """Values of some of a table's columns, and the join that keeps the rows which have them."""
+
+    values: DataFrame
+    join: Callable[[DataFrame], DataFrame]
+
+
 class _CommittedFolders:
+    _lead = ""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
-        self._written: dict[Commit, OwnFolder] = {}
+        self._columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
 
     def commits(self, number: int | None = None) -> list[Commit]:
         """The complete writes, or those with one number, oldest first."""
-        prefix = "" if number is None else _prefix(number)
-        names = Folder(self.spark, self.path).names_holding(_MARKER, prefix)
-        return [Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
-
-    def _commit(self, rows: DataFrame, number: int, kind: str, notes: Sequence[str] = ()) -> Commit:
-        folder = OwnFolder(self.spark, self.path, _prefix(number) + kind)
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        named = self._named(self._lead)
+        return [own for own in named if number in (None, own.number) and self._is_complete(own)]
+
+    def _named(self, lead: str) -> list[Commit]:
+        """The folders that are named like commits, from one listing."""
+        parent, _, prefix = lead.rpartition("/")
+        names = (Folder(self.spark, self.path) / parent).names()
+        own = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [
+            Commit(*map(int, name.split("-")[:2]), lead + name) for name in own if name[0].isdigit()
+        ]
+
+    def _is_complete(self, commit: Commit) -> bool:
+        return Folder(self.spark, f"{self.path}/{commit.folder}/{_MARKER}").exists()
+
+    def _commit(
+        self, rows: DataFrame, lead: str, first: int, last: int
+    ) -> tuple[Commit, OwnFolder]:
+        folder = OwnFolder(self.spark, f"{self.path}/{_ATTEMPTS}", f"{last:012d}-{first}")
         try:
-            rows.select(*columns, *notes).write.mode("append").parquet(folder.path)
+            self._write(rows, folder.path)
         except Exception:
             folder.remove()
             raise
+        commit = Commit(last, first, lead + folder.path.rpartition("/")[2])
+        folder.relocate(f"{self.path}/{commit.folder}")
         folder.touch(_MARKER)
-        commit = Commit(number, kind, folder.path.rsplit("/", 1)[1])
-        self._written[commit] = folder
-        return commit
+        return commit, folder
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("append").parquet(path)
+
+    def _scan(self, commits: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         paths = (f"{self.path}/{commit.folder}" for commit in commits)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class VersionedTable(_CommittedFolders):
@@ -73,10 +105,11 @@ class VersionedTable(_CommittedFolders):
         version's files and returned from here, but are no part of the table.
         """
         number = max((commit.number for commit in self.commits()), default=0) + 1
-        notes = [field for field in rows.schema if field.name not in self._schema.names]
-        commit = self._commit(rows, number, _FULL, [field.name for field in notes])
-        reader = self.spark.read.schema(StructType([*self._schema, *notes]))
-        return reader.parquet(f"{self.path}/{commit.folder}")
+        rows = rows.select(
+            *self._columns, *(n for n in rows.columns if n not in self._schema.names)
+        )
+        commit, _ = self._commit(rows, self._lead, 0, number)
+        return self._scan([commit], rows.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the newest up to ``version``; no rows before the first."""
@@ -89,30 +122,52 @@ class VersionedTable(_CommittedFolders):
 class AppendTable(_CommittedFolders):
     """A table that grows by numbered batches, each of which is stored at most once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, {_BATCH} bigint")
+    _lead = "commit="
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` unless that batch is already there, and return the batch as stored."""
-        if self.commits(batch_id):
-            return self.batch(batch_id)
-        commit = self._commit(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id, _DELTA)
-        return self._scan([commit]).drop(_BATCH)
+        if stored := self.commits(batch_id):
+            return self._scan(stored)
+        rows = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))
+        commit, folder = self._commit(rows, self._lead, batch_id, batch_id)
+        self._after_batch(commit, folder)
+        return self._scan([commit])
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch brought, for consumers that follow the table's changes."""
-        stored = [commit for commit in self.commits(batch_id) if commit.kind == _DELTA]
-        return self._scan(stored).drop(_BATCH)
+        """The rows that one batch brought. A batch that is not there raises ``MissingBatch``."""
+        if stored := self.commits(batch_id):
+            return self._scan(stored)
+        raise MissingBatch(f"{self.path} has no batch {batch_id}")
 
     def read(self) -> DataFrame:
-        return self._scan(self.commits()).drop(_BATCH)
+        return self._scan(self.commits())
+
+    def _after_batch(self, commit: Commit, folder: OwnFolder) -> None:
+        """Called when a batch has been stored for the first time."""
+
+
+class AppendLines(AppendTable):
+    """Batches of a ``line`` column as text files, which sort by name in the order of writing."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "line string")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.select("line").write.mode("append").text(path)
+
+    def _scan(self, commits: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
+        paths = [f"{self.path}/{commit.folder}" for commit in commits]
+        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
 class _MergedTable(AppendTable, abc.ABC):
     """Batches of changes, with at most one row per key each, that are merged when read.
 
-    A batch costs a write of its own size. Every ``compact_every`` batches the merged rows are
-    stored, which bounds what a read has to merge.
+    Every ``compact_every`` batches are merged into a run, as many runs into a longer one, and so
+    on. Both the rewrites of a row and the runs in a read thus grow with the logarithm of the
+    batches. Files are in a ``KeyOrder``, so a read of a few keys, or of a few values of
+    ``grouped_by``, skips the rest. Batches stay readable for good, unless the table is ``private``
+    to one job.
     """
 
     def __init__(
@@ -121,40 +176,67 @@ class _MergedTable(AppendTable, abc.ABC):
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 16,
+        grouped_by: Sequence[str] = (),
+        compact_every: int = 8,
+        private: bool = False,
     ):
+        if compact_every < 2:
+            raise ValueError("a run must merge at least two batches")
         super().__init__(spark, path, schema)
+        self._stored = StructType(self._schema.fields[:]).add(BATCH, "long").add(POSITION, "long")
         self._keys = list(keys)
-        self._values = [name for name in self._schema.names if name not in (*keys, _BATCH)]
-        self._compact_every = compact_every
+        self._values = [name for name in self._schema.names if name not in keys]
+        self._order = KeyOrder(self._schema, keys, grouped_by or keys)
+        self.compact_every = compact_every
+        self._private = private
+        self._removable: dict[Commit, OwnFolder] = {}
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        stored = super().append(rows, batch_id)
-        current = self._current(None)
-        if len(current) > self._compact_every:
-            newest = current[-1].number
-            self._commit(self.read().withColumn(_BATCH, F.lit(newest)), newest, _FULL)
-            # What was just merged stays for running readers; the generation before it can go.
-            for commit in [commit for commit in self._written if commit < current[0]]:
-                self._written.pop(commit).remove()
-        return stored
-
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: Selection | None = None) -> DataFrame:
         """The merged rows, optionally as they were ``before`` a batch.
 
-        ``only`` selects rows by their key columns and is applied ahead of the merge.
+        ``only`` is applied ahead of the merge.
         """
         commits = self._current(before)
-        rows = only(self._scan(commits)) if only else self._scan(commits)
+        rows = self._scan(commits, self._stored)
+        if only is not None:
+            rows = only.join(self._order.near(rows, only.values))
         merged = self._merge(rows.groupBy(*self._keys)) if len(commits) > 1 else rows
-        return merged.where(self._is_live()).select(*self._schema.names[:-1])
+        return merged.where(self._is_live()).select(*self._schema.names)
 
     def _current(self, before: int | None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        fulls = [place for place, commit in enumerate(commits) if commit.kind == _FULL]
-        return commits[max(fulls, default=0) :]
+        """The longest runs and the batches that together cover each batch once, newest first."""
+        named = self._named(self._lead) + self._named(_MERGED)
+        chosen = []
+        for commit in sorted(named, key=lambda commit: (-commit.number, commit.first)):
+            if (before is None or commit.number < before) and self._is_complete(commit):
+                chosen.append(commit)
+                before = commit.first
+        return chosen
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self._order.write(rows, path)
+
+    def _after_batch(self, commit: Commit, folder: OwnFolder) -> None:
+        if self._private:
+            self._removable[commit] = folder
+        end, span = commit.number + 1, 1
+        while end % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            self._compact(end - span, commit.number)
+
+    def _compact(self, first: int, last: int) -> None:
+        current = self._current(last + 1)
+        parts = [commit for commit in current if commit.number >= first]
+        merged = self._merge(self._scan(parts, self._stored).groupBy(*self._keys))
+        if parts == current:
+            merged = merged.where(self._is_live())
+        merged = merged.select(*self._columns, F.lit(last).cast("bigint").alias(BATCH))
+        run, folder = self._commit(self._order.in_ranges(merged), _MERGED, parts[-1].first, last)
+        # What was just merged stays for running readers; the generation before it can go.
+        for commit in self._removable.keys() - set(current):
+            self._removable.pop(commit).remove()
+        self._removable[run] = folder
 
     @abc.abstractmethod
     def _merge(self, by_key: GroupedData) -> DataFrame:
@@ -169,7 +251,7 @@ class UpsertTable(_MergedTable):
     """A batch's row replaces the earlier one of its key. A row of only null values deletes it."""
 
     def _merge(self, by_key: GroupedData) -> DataFrame:
-        newest = F.max_by(F.struct(*self._values), _BATCH).alias("newest")
+        newest = F.max_by(F.struct(*self._values), BATCH).alias("newest")
         return by_key.agg(newest).select(*self._keys, "newest.*")
 
     def _is_live(self) -> Column:
@@ -184,7 +266,3 @@ class SumTable(_MergedTable):
 
     def _is_live(self) -> Column:
         return functools.reduce(operator.or_, (F.col(name) != 0 for name in self._values))
-
-
-def _prefix(number: int) -> str:
-    return f"{number:012d}-"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.credentials import hash_requests, verify_passwords
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import AppendTable, UpsertTable
+from keyloom.sources.versions import AppendTable
 from keyloom.streaming.job import StreamJob, touched_groups, touched_keys
 
 
@@ -23,8 +23,8 @@ class HashRequestStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "request_id bigint, slot int, status string, prefix string, pw_hash string"
         super().__init__(AppendTable(spark, output, schema), state)
-        self.served = UpsertTable(
-            spark, f"{state}/served", "request_id bigint, served_in bigint", ["request_id"]
+        self.served = self.state_table(
+            "served", "request_id bigint, served_in bigint", ["request_id"]
         )
 
     def transform(self, batches: DataFrame) -> DataFrame:
@@ -59,18 +59,17 @@ class LoginStream(StreamJob):
         verdicts = "attempt_id bigint, account_id bigint, ok boolean"
         super().__init__(AppendTable(spark, output, verdicts), state)
         self.credentials = credentials
-        self.accounts = UpsertTable(
-            spark,
-            f"{state}/accounts",
+        self.accounts = self.state_table(
+            "accounts",
             "account_id bigint, attempts bigint, successes bigint, trailing_failures bigint, "
             "last_success bigint",
             ["account_id"],
         )
-        self.failures = UpsertTable(
-            spark,
-            f"{state}/failures",
+        self.failures = self.state_table(
+            "failures",
             "account_id bigint, attempt_id bigint, is_trailing boolean",
             ["account_id", "attempt_id"],
+            grouped_by=["account_id"],
         )
 
     def transform(self, attempts: DataFrame) -> DataFrame:

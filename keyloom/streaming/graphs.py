@@ -27,6 +27,7 @@ class ComponentsStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "vertex bigint, component bigint"
         super().__init__(UpsertTable(spark, output, schema, ["vertex"]), state)
+        self.members = self.state_table("members", schema, ["vertex"], grouped_by=["component"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_edges(lines)
@@ -37,5 +38,6 @@ class ComponentsStream(StreamJob):
         absorbed = connected_components(contract_edges(edges, known)).where("vertex != component")
         # A label that was replaced never names a component again, so only current rows match.
         members = touched_groups(absorbed.select(F.col("vertex").alias("component")))
-        moving = self.output.read(batch_id, members).unionByName(unlabelled(edges, known))
-        self.output.append(relabel(materialize(moving, "moving"), "component", absorbed), batch_id)
+        moving = self.members.read(batch_id, members).unionByName(unlabelled(edges, known))
+        changed = relabel(materialize(moving, "moving"), "component", absorbed)
+        self.members.append(self.output.append(changed, batch_id), batch_id)

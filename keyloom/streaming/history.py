@@ -41,7 +41,7 @@ class HistoryAuditStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "kv_key string, junk_reads bigint, violating_values bigint, linearizable boolean"
         super().__init__(UpsertTable(spark, output, schema, ["kv_key"]), state)
-        self.zones = UpsertTable(spark, f"{state}/zones", ZONES, ZONE_KEYS)
+        self.zones = self.state_table("zones", ZONES, ZONE_KEYS, grouped_by=["kv_key"])
 
     def transform(self, history: DataFrame) -> DataFrame:
         return value_zones(history)

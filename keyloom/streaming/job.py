@@ -13,7 +13,7 @@ from __future__ import annotations
 import abc
 import signal
 import threading
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from keyloom.errors import UnsafeOutput
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.files import Folder
 from keyloom.sources.scratch import Scratch, temporary_tables
-from keyloom.sources.versions import AppendTable
+from keyloom.sources.versions import AppendTable, Selection, UpsertTable
 
 
 class StreamJob(abc.ABC):
@@ -43,6 +43,14 @@ class StreamJob(abc.ABC):
         work = Scratch(spark, "stream")
         return cls(spark, work.path("output"), work.path("state"), **options)
 
+    def state_table(
+        self, name: str, schema: str, keys: Sequence[str], grouped_by: Sequence[str] = ()
+    ) -> UpsertTable:
+        """A table in the state folder that only this job reads, by its keys or by groups."""
+        return UpsertTable(
+            self.spark, f"{self.state}/{name}", schema, keys, grouped_by, private=True
+        )
+
     @abc.abstractmethod
     def transform(self, *sources: DataFrame) -> DataFrame:
         """The streaming plan whose micro-batches reach ``publish``."""
@@ -59,6 +67,8 @@ class StreamJob(abc.ABC):
         checkpoint = Folder(self.spark, self.state) / "checkpoint"
         if not checkpoint.exists():
             self._require_empty_tables()
+        # Followers can then subscribe before the first batch.
+        Folder(self.spark, self.output.path).create()
         writer = (
             self.transform(*sources)
             .writeStream.outputMode(self.output_mode)
@@ -111,14 +121,15 @@ def first_seen(stream: DataFrame) -> DataFrame:
     )
 
 
-def touched_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def touched_keys(keys: DataFrame) -> Selection:
     """Selects the stored rows whose whole key is among ``keys``."""
-    return lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi")
+    return Selection(keys, lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi"))
 
 
-def touched_groups(groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def touched_groups(groups: DataFrame) -> Selection:
     """Selects the stored rows by part of their key, which very many rows may share."""
-    return lambda rows: lookup_join(rows, groups.distinct(), groups.columns, "left_semi")
+    distinct = groups.distinct()
+    return Selection(groups, lambda rows: lookup_join(rows, distinct, groups.columns, "left_semi"))
 
 
 def run_until_stopped(query: StreamingQuery) -> None:

@@ -1,44 +1,107 @@
-"""Streams over a key-value store: its replica, and the answers to its reads."""
+"""Streams over a key-value store: the feed of its backup, its replica, and its answers."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.concurrency import together
-from keyloom.operators.changelog import continue_log
-from keyloom.operators.keyvalue import effective_calls
-from keyloom.operators.replication import replica_state
+from keyloom.operators import replication
+from keyloom.operators.changelog import newest_records
+from keyloom.operators.keyvalue import continue_calls, effective_calls, is_write
+from keyloom.operators.skew import lookup_join
+from keyloom.sources.catalog import live_replica
+from keyloom.sources.schemas import REPLICA_FEED
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import AppendTable, UpsertTable
+from keyloom.sources.versions import AppendTable
 from keyloom.streaming.job import StreamJob, touched_keys
 
 _CALLS = "seq bigint, kv_key string, kv_value string"
 
 
+class ReplicaFeedStream(StreamJob):
+    """Forwards writes to a backup with versions that run on without gaps across batches.
+
+    The feed folder gets ``updates`` and, for a backup that ``joins_at`` an instant, the ``bulk``
+    copy of what was written before the first call stamped at or after it. A write that is not newer
+    than its key's last is a repeat or is superseded, and takes no version.
+    """
+
+    output_mode = "append"
+
+    def __init__(
+        self, spark: SparkSession, feed: str, state: str, joins_at: datetime | None = None
+    ):
+        super().__init__(AppendTable(spark, f"{feed}/updates", REPLICA_FEED), state)
+        self.bulk = AppendTable(spark, f"{feed}/bulk", REPLICA_FEED)
+        self.store = self.state_table("store", _CALLS, ["kv_key"])
+        self.versions = AppendTable(spark, f"{state}/versions", "last_version bigint")
+        self.joins_at = joins_at
+
+    def transform(self, log: DataFrame) -> DataFrame:
+        return log
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        writes = batch.where(is_write()).select("seq", "kv_key", "kv_value")
+        stored = self.store.read(batch_id, touched_keys(writes.select("kv_key")))
+        marks = stored.select("kv_key", F.col("seq").alias("stored_seq"))
+        is_new = F.coalesce(F.col("seq") > F.col("stored_seq"), F.lit(True))
+        fresh = lookup_join(writes, marks, ["kv_key"], "left").where(is_new).drop("stored_seq")
+        fresh = materialize(fresh, "writes")
+        together(
+            self.spark,
+            lambda: self.store.append(newest_records(fresh, ["kv_key"], "kv_value"), batch_id),
+            lambda: self._forward(self._live(fresh, batch, batch_id), batch_id),
+        )
+
+    def attach(self) -> None:
+        """Once caught up, let a backup whose instant has not come join after the last batch."""
+        if self.joins_at and not self.bulk.commits() and (batches := self.versions.commits()):
+            self.bulk.append(replication.bulk_rows(self.store.read()), batches[-1].number)
+
+    def _live(self, fresh: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The writes for which the backup is attached. If it joins here, it gets the others."""
+        if self.joins_at is None or any(commit.number < batch_id for commit in self.bulk.commits()):
+            return fresh
+        cut = replication.joining_seq(batch, self.joins_at)
+        if cut is None:
+            return fresh.limit(0)
+        earlier = self.store.read(batch_id).unionByName(fresh.where(F.col("seq") < cut))
+        self.bulk.append(replication.bulk_rows(earlier), batch_id)
+        return fresh.where(F.col("seq") >= cut)
+
+    def _forward(self, writes: DataFrame, batch_id: int) -> None:
+        last = self.versions.batch(batch_id - 1).first().last_version if batch_id else 0
+        updates = self.output.append(replication.versioned(writes, after=last), batch_id)
+        self.versions.append(updates.agg((last + F.count("*")).alias("last_version")), batch_id)
+
+
 class ReplicaStream(StreamJob):
     """Keeps a replica current from a feed whose bulk rows and updates arrive in any order."""
 
     def __init__(self, spark: SparkSession, output: str, state: str):
-        schema = "kv_key string, kv_value string, write_version bigint"
-        super().__init__(UpsertTable(spark, output, schema, ["kv_key"]), state)
+        super().__init__(live_replica(spark, output), state)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return replica_state(feed)
+        return replication.replica_state(feed)
 
 
 class ReplayReadsStream(StreamJob):
     """Answers each get from the puts before it. Batches must follow ``seq`` order.
 
-    A call that is not newer than the last call seen on its key is a repeat or came too late to be
-    answered truthfully. It is kept in ``late`` instead.
+    A put that is not newer than its key's last write is a repeat or is superseded. A get that is
+    not newer than its key's last call is a repeat or came too late to be answered truthfully. Both
+    are kept in ``late`` instead. Any other late put applies to the gets that are still to be
+    answered.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         super().__init__(AppendTable(spark, output, _CALLS), state)
-        self.store = UpsertTable(spark, f"{state}/store", _CALLS, ["kv_key"])
+        self.store = self.state_table("store", f"{_CALLS}, last_call bigint", ["kv_key"])
         self.late = AppendTable(spark, f"{state}/late", _CALLS)
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -46,15 +109,15 @@ class ReplayReadsStream(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.store.read(batch_id, touched_keys(batch.select("kv_key")))
-        calls = continue_log(stored, batch, ["kv_key"], "kv_value", null_deletes=False)
-        calls = materialize(calls, "calls")
-        fresh = calls.where(~F.col("is_old"))
-        newest = fresh.groupBy("kv_key").agg(
-            F.max("seq").alias("seq"),
-            F.max_by(F.coalesce("kv_value", "previous"), "seq").alias("kv_value"),
+        calls = materialize(continue_calls(stored, batch), "calls")
+        written_at = F.when(F.col("kv_value").isNotNull(), F.col("seq"))
+        newest = calls.groupBy("kv_key").agg(
+            F.max(written_at).alias("seq"),
+            F.max_by("kv_value", written_at).alias("kv_value"),
+            F.max(F.greatest("seq", "last_call")).alias("last_call"),
         )
-        answers = fresh.where(F.col("kv_value").isNull()).withColumn(
-            "kv_value", F.coalesce("previous", F.lit(""))
+        answers = calls.where(~F.col("is_old") & F.col("kv_value").isNull()).withColumn(
+            "kv_value", F.coalesce("current", F.lit(""))
         )
         together(
             self.spark,

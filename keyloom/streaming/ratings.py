@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from keyloom.operators.changelog import newest_records
 from keyloom.operators.matrix import ratings_per_user
 from keyloom.operators.neighbours import title_features
-from keyloom.operators.ratings import RATING_KEYS, highest_ratings
+from keyloom.operators.ratings import RATING_KEYS
+from keyloom.operators.skew import lookup_join
 from keyloom.operators.sparse_similarity import similarity_changes
 from keyloom.sources.matrix import parse_matrix
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, SumTable, UpsertTable
-from keyloom.streaming.job import StreamJob, consume, touched_groups
+from keyloom.streaming.job import StreamJob, consume, touched_groups, touched_keys
 
 
 class RatingsPerUserStream(StreamJob):
@@ -30,32 +31,59 @@ class RatingsPerUserStream(StreamJob):
 class _CurrentRatingsStream(StreamJob):
     """The state store decides which record of a title and user is newest; a table mirrors it."""
 
-    def __init__(self, output: AppendTable, state: str):
+    def __init__(self, output: AppendTable, state: str, read_by: str):
         super().__init__(output, state)
         schema = "title string, user_id bigint, rating int"
-        self.ratings = UpsertTable(self.spark, f"{state}/ratings", schema, RATING_KEYS)
+        self.ratings = self.state_table("ratings", schema, RATING_KEYS, grouped_by=[read_by])
 
     def transform(self, log: DataFrame) -> DataFrame:
         return newest_records(log, RATING_KEYS, "rating").drop("seq")
 
 
 class TopRatersStream(_CurrentRatingsStream):
-    """Keeps the users at each title's highest rating. A batch writes only the rows that change."""
+    """Keeps the users at each title's highest rating. A batch writes only the rows that change.
+
+    A histogram tells each title's highest rating, so its raters are read only when that changes.
+    """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "title string, user_id bigint, max_rating int"
-        super().__init__(UpsertTable(spark, output, schema, RATING_KEYS), state)
+        super().__init__(UpsertTable(spark, output, schema, RATING_KEYS), state, read_by="title")
+        self.histograms = self.state_table(
+            "histograms", "title string, rating int, users bigint", ["title", "rating"], ["title"]
+        )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        titles = touched_groups(consume(batch, self.ratings, batch_id).select("title"))
-        ratings = materialize(self.ratings.read(only=titles), "ratings")
-        changes = (
-            highest_ratings(ratings, per="title")
-            .join(self.output.read(batch_id, titles), RATING_KEYS, "full")
-            .where(~F.col("rating").eqNullSafe(F.col("max_rating")))
-            .withColumn("max_rating", F.col("rating"))
+        newest = consume(batch, self.ratings, batch_id)
+        before = self.ratings.read(batch_id, touched_keys(newest.select(*RATING_KEYS)))
+        revised = materialize(_revisions(newest, before), "revisions")
+        tops = self._tops(revised, batch_id)
+        moved = tops.where(F.col("old_top") != F.col("top")).select("title")
+        standing = self.ratings.read(batch_id, touched_groups(moved))
+        standing = standing.join(revised, RATING_KEYS, "left_anti")
+        standing = standing.withColumn("old", F.col("rating"))
+        affected = materialize(revised.unionByName(standing), "ratings")
+        was_top = F.when(F.col("old") == F.col("old_top"), F.col("old"))
+        changes = lookup_join(affected, tops, ["title"]).withColumn(
+            "max_rating", F.when(F.col("rating") == F.col("top"), F.col("rating"))
+        )
+        self.output.append(changes.where(~was_top.eqNullSafe(F.col("max_rating"))), batch_id)
+
+    def _tops(self, revised: DataFrame, batch_id: int) -> DataFrame:
+        """Update the histograms, and return each revised title's ``old_top`` and new ``top``."""
+        stored = self.histograms.read(batch_id, touched_groups(revised.select("title")))
+        bars = (
+            stored.unionByName(_signed(revised).drop("user_id"), allowMissingColumns=True)
+            .groupBy("title", "rating")
+            .agg(F.sum("users").alias("before"), F.sum(F.coalesce("users", "sign")).alias("users"))
+            .withColumn("users", F.nullifzero("users"))
+            .transform(materialize, "histograms")
+        )
+        self.histograms.append(bars, batch_id)
+        return bars.groupBy("title").agg(
+            F.max(F.when(F.col("before") > 0, F.col("rating"))).alias("old_top"),
+            F.max(F.when(F.col("users") > 0, F.col("rating"))).alias("top"),
         )
-        self.output.append(changes, batch_id)
 
 
 class PairSimilarityStream(_CurrentRatingsStream):
@@ -63,24 +91,29 @@ class PairSimilarityStream(_CurrentRatingsStream):
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "title_a string, title_b string, similarity bigint"
-        super().__init__(SumTable(spark, output, schema, ["title_a", "title_b"]), state)
+        pairs = SumTable(spark, output, schema, ["title_a", "title_b"])
+        super().__init__(pairs, state, read_by="user_id")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        def change(rating: str, sign: int) -> Column:
-            return F.struct(F.col(rating).alias("rating"), F.lit(sign).alias("sign"))
-
         newest = consume(batch, self.ratings, batch_id)
         before = self.ratings.read(batch_id, touched_groups(newest.select("user_id")))
         before = materialize(before, "ratings")
-        changes = (
-            newest.join(before.withColumnRenamed("rating", "old"), RATING_KEYS, "left")
-            .where(~F.col("rating").eqNullSafe(F.col("old")))
-            .select(
-                F.col("title").alias("item"),
-                "user_id",
-                F.inline(F.array(change("old", -1), change("rating", 1))),
-            )
-            .where(F.col("rating").isNotNull())
-        )
+        changes = _signed(_revisions(newest, before)).withColumnRenamed("title", "item")
         deltas = similarity_changes(title_features(before), materialize(changes, "changes"))
         self.output.append(deltas.toDF("title_a", "title_b", "similarity"), batch_id)
+
+
+def _revisions(newest: DataFrame, before: DataFrame) -> DataFrame:
+    """The newest ratings that differ from their ``old`` ones; either may be null."""
+    both = newest.join(before.withColumnRenamed("rating", "old"), RATING_KEYS, "left")
+    return both.where(~F.col("rating").eqNullSafe(F.col("old")))
+
+
+def _signed(revisions: DataFrame) -> DataFrame:
+    """A ``sign`` of -1 for each rating that goes and of +1 for each that comes."""
+
+    def change(rating: str, sign: int) -> Column:
+        return F.struct(F.col(rating).alias("rating"), F.lit(sign).alias("sign"))
+
+    changes = F.inline(F.array(change("old", -1), change("rating", 1)))
+    return revisions.select(*RATING_KEYS, changes).where(F.col("rating").isNotNull())

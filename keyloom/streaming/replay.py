@@ -29,15 +29,16 @@ class Replay:
         self.parts = range(parts)
         self._scratch = Scratch(spark, "replay")
         self._folders = [Folder(spark, self._scratch.path(str(n))) for n in range(len(tables))]
+        self.inboxes = [(folder / "inbox").create().path for folder in self._folders]
         self.sources: list[DataFrame] = []
 
         positions = functools.reduce(DataFrame.union, (table.select(order) for table in tables))
         cuts = positions.approxQuantile(order, [part / parts for part in self.parts[1:]], 0.01)
         part_of = sum(((F.col(order) > cut).cast("int") for cut in cuts), start=F.lit(0))
-        for table, folder in zip(tables, self._folders):
+        for table, folder, inbox in zip(tables, self._folders, self.inboxes):
             columns = ["line"] if as_text else table.columns
             writer = table.select(*columns, part_of.alias("part")).write.partitionBy("part")
-            waiting, inbox = (folder / "waiting").path, (folder / "inbox").create().path
+            waiting = (folder / "waiting").path
             if as_text:
                 writer.text(waiting, lineSep="\r\n")
                 self.sources.append(stream_lines(spark, inbox))

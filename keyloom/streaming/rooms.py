@@ -4,19 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.concurrency import together
 from keyloom.errors import MalformedInput
 from keyloom.operators import changelog, rooms
 from keyloom.operators.visits import hourly_arrivals, hourly_sightings
-from keyloom.sources.changelog import keyed_records, send_to_kafka, write_changelog
+from keyloom.sources.changelog import ARRIVAL, send_to_kafka
+from keyloom.sources.schemas import KEYED_RECORDS
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, SumTable, UpsertTable
 from keyloom.streaming.job import StreamJob, consume, first_seen, touched_keys
 
 _STUDENT, _CAPACITY = "student", "capacity"
 _RECORD_KEYS = ["kind", "key"]
+_REJECTED = "seq bigint, key string, text string, status string"
+_ARRIVALS_PER_BATCH = 2**36
+
+
+class TypedChangelogStream(StreamJob):
+    """Forwards each valid record of a numeric changelog once, in plain decimal.
+
+    Records without a key or a whole number go to ``quarantine``. In strict mode an invalid number
+    also stops the job before its batch is forwarded. With ``topic`` set to
+    ``kafka://servers/topic``, each stored batch is also sent there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        quarantine: str | None = None,
+        strict: bool = False,
+        topic: str | None = None,
+    ):
+        super().__init__(AppendTable(spark, output, KEYED_RECORDS), state)
+        self.quarantine = AppendTable(spark, quarantine or f"{state}/quarantine", _REJECTED)
+        self.strict, self.topic = strict, topic
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        return first_seen(records.select("seq", "ts", "key", "value"))
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        typed = changelog.typed_changelog(materialize(batch, "records"), "key", "value")
+        rejected = self.quarantine.append(changelog.rejected(typed), batch_id)
+        if self.strict:
+            _refuse_invalid(rejected, self.quarantine, batch_id)
+        forwarded = self.output.append(changelog.accepted(typed), batch_id)
+        if self.topic:
+            send_to_kafka(forwarded, self.topic)
 
 
 class LatestByKeyStream(StreamJob):
@@ -61,7 +97,7 @@ class _MovesStream(StreamJob):
     def __init__(self, output: AppendTable, state: str):
         super().__init__(output, state)
         schema = "kind string, key string, value string, seq bigint"
-        self.latest = UpsertTable(self.spark, f"{state}/latest", schema, _RECORD_KEYS)
+        self.latest = self.state_table("latest", schema, _RECORD_KEYS)
         self.late = AppendTable(self.spark, f"{state}/late", schema)
 
     def fresh_and_late(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -120,31 +156,28 @@ class RoomStatusStream(_MovesStream):
         strict: bool = False,
     ):
         super().__init__(AppendTable(spark, output, self.output_schema), state)
-        self.rooms = UpsertTable(
-            spark, f"{state}/rooms", "room string, occupancy bigint, capacity bigint", ["room"]
-        )
-        self.quarantine = AppendTable(
-            spark,
-            quarantine or f"{state}/quarantine",
-            "seq bigint, key string, text string, status string",
+        self.rooms = self.state_table(
+            "rooms", "room string, occupancy bigint, capacity bigint", ["room"]
         )
+        self.quarantine = AppendTable(spark, quarantine or f"{state}/quarantine", _REJECTED)
         self.strict = strict
 
     def transform(self, students: DataFrame, capacities: DataFrame) -> DataFrame:
-        return _student_records(students).unionByName(_tagged(capacities, _CAPACITY))
+        limits = _tagged(capacities, _CAPACITY)
+        return _student_records(students).unionByName(limits, allowMissingColumns=True)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         typed = changelog.typed_changelog(batch.where(F.col("kind") == _CAPACITY), "key", "value")
         rejected = changelog.rejected(typed).distinct()
-        if self.strict and not rejected.where(F.col("status") == "invalid").isEmpty():
-            self.quarantine.append(rejected, batch_id)
-            raise MalformedInput(f"a capacity is not a whole number; see {self.quarantine.path}")
+        if self.strict:
+            _refuse_invalid(rejected, self.quarantine, batch_id)
 
         moves = batch.where(F.col("kind") == _STUDENT)
         valid = moves.unionByName(_tagged(changelog.accepted(typed), _CAPACITY))
         fresh, late = self.fresh_and_late(valid, batch_id)
-        changes = _room_changes(fresh)
-        capacities = fresh.where(F.col("kind") == _CAPACITY).select(
+        merged = _in_one_order(fresh, batch_id)
+        changes = _room_changes(merged)
+        capacities = merged.where(F.col("kind") == _CAPACITY).select(
             "seq", F.col("key").alias("room"), F.col("value").cast("bigint").alias("capacity")
         )
         touched = touched_keys(changes.select("room").union(capacities.select("room")))
@@ -186,21 +219,30 @@ class CapacityAlertStream(RoomStatusStream):
     def emit(self, states: DataFrame, batch_id: int) -> None:
         records = self.output.append(rooms.alert_records(rooms.alerts(states)), batch_id)
         if self.topic:
-            send_to_kafka(records.orderBy("key", "seq", "step"), self.topic)
+            send_to_kafka(records, self.topic)
 
     def result(self) -> DataFrame:
         records = self.output.read().withColumnsRenamed({"key": "room", "value": "message"})
         return records.select("room", "seq", "step", "message")
 
 
-def forward_valid_numbers(records: DataFrame, location: str, state: str) -> DataStreamWriter:
-    """Copy the valid records of a numeric changelog to a folder or topic, in plain decimal."""
-    valid = changelog.accepted(changelog.typed_changelog(records, "key", "value"))
-    return write_changelog(keyed_records(valid, "key", "value"), location, f"{state}/checkpoint")
+def _refuse_invalid(rejected: DataFrame, quarantine: AppendTable, batch_id: int) -> None:
+    if not rejected.where(F.col("status") == "invalid").isEmpty():
+        quarantine.append(rejected, batch_id)
+        raise MalformedInput(f"a value is not a whole number; see {quarantine.path}")
+
+
+def _in_one_order(fresh: DataFrame, batch_id: int) -> DataFrame:
+    """Replace the offsets of Kafka records, which compare only within a key, by one numbering."""
+    if ARRIVAL not in fresh.columns:
+        return fresh
+    numbered = changelog.number_arrivals(fresh, ARRIVAL, batch_id * _ARRIVALS_PER_BATCH)
+    return materialize(numbered, "records")
 
 
 def _tagged(records: DataFrame, kind: str) -> DataFrame:
-    return records.select(F.lit(kind).alias("kind"), "key", F.col("value").cast("string"), "seq")
+    order = [name for name in ("seq", ARRIVAL) if name in records.columns]
+    return records.select(F.lit(kind).alias("kind"), "key", F.col("value").cast("string"), *order)
 
 
 def _student_records(students: DataFrame) -> DataFrame:

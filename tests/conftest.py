@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from keyloom.session import build_session
-from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, TILE_ROWS
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, MIN_SEEK_BYTES, TILE_ROWS
 from tests import awkward_tables
 
 
@@ -50,7 +50,7 @@ def settings(spark):
 @pytest.fixture
 def split_everything(settings):
     """Make a handful of rows count as a hot key, so that tests take the paths of large inputs."""
-    settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40})
+    settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40, MIN_SEEK_BYTES: 1})
 
 
 @pytest.fixture(scope="session")
@@ -76,14 +76,25 @@ def all_cases_at_once(request, outcomes):
     return run
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

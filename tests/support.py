@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.sources.schemas import TABLES
 
@@ -35,6 +36,17 @@ def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(records, schema))
 
 
+def kafka_messages(spark: SparkSession, sent: Iterable[tuple]) -> DataFrame:
+    """Rows as Kafka gives them, from ``(key, value, milliseconds, topic, partition, offset)``."""
+    schema = "key string, value string, time bigint, topic string, partition int, offset bigint"
+    return frame(spark, sent, schema).withColumns(
+        {
+            "timestamp": F.timestamp_millis(F.col("time") + 4_000_000_000_000),
+            "headers": F.lit(None).cast("array<struct<key: string, value: binary>>"),
+        }
+    )
+
+
 def write_parquet(path: Path, records: Iterable[tuple], schema: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(records, schema), path)

@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import UnsafeOutput
 from keyloom.jobs import streams
+from keyloom.jobs.keyvalue import lookup_values, replicate_log
 from keyloom.operators.credentials import verify_passwords
 from keyloom.plans import graphs_sql, history_sql, keyvalue_sql, matrix_sql, ratings_sql, rooms_sql
 from keyloom.sources import schemas
-from keyloom.sources.changelog import keyed_records, read_changelog
+from keyloom.sources.changelog import follow_published, from_kafka, keyed_records, read_changelog
 from keyloom.sources.tables import load, stream_table
 from keyloom.streaming import credentials, graphs, history, keyvalue, ratings, rooms
 from keyloom.streaming.job import run_until_stopped
 from keyloom.streaming.replay import Replay
-from tests.support import assert_matches_sql, rows, write_parquet
+from keyloom.streaming.subscriber import SubscriberStream
+from tests.support import (
+    assert_matches_sql,
+    kafka_messages,
+    rows,
+    text_lines,
+    write_parquet,
+)
 
 NOW = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -33,7 +41,10 @@ def shuffled(table):
 
 
 def feed_with_a_crash(replay, job):
-    """Feed all parts. The second batch fails after all its writes, and so is run again."""
+    """Feed all parts. The second batch fails after its writes and a compaction, and runs again."""
+    for table in vars(job).values():
+        if hasattr(table, "compact_every"):
+            table.compact_every = 2
     replay.feed(job, [0])
     publish = job.publish
 
@@ -61,6 +72,7 @@ def feed_with_a_crash(replay, job):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
+@pytest.mark.usefixtures("split_everything")
 def test_any_order_gives_one_result(spark, awkward_dir, all_cases_at_once, stream, table, sql):
     def check(stream, table, sql):
         with shuffled(load(spark, awkward_dir, table)) as replay:
@@ -75,12 +87,14 @@ def students(spark, awkward_dir):
     return keyed_records(load(spark, awkward_dir, "student_log"), "student", "room")
 
 
+@pytest.mark.usefixtures("split_everything")
 def test_latest_rooms_in_any_order(spark, awkward_dir, students):
     with shuffled(students) as replay:
         result = feed_with_a_crash(replay, rooms.LatestByKeyStream.in_scratch(spark))
     assert_matches_sql(result.toDF("student", "room", "seq"), rooms_sql.CURRENT_ROOMS, awkward_dir)
 
 
+@pytest.mark.usefixtures("split_everything")
 def test_hourly_arrivals_in_any_order(spark, awkward_dir, students):
     with shuffled(students) as replay:
         result = feed_with_a_crash(replay, rooms.HourlyArrivalsStream.in_scratch(spark))
@@ -97,6 +111,7 @@ def with_late_copies(*logs):
     return Replay([with_turns(log) for log in logs], "turn")
 
 
+@pytest.mark.usefixtures("split_everything")
 def test_occupancy_with_late_copies(spark, awkward_dir, students):
     with with_late_copies(students) as replay:
         result = feed_with_a_crash(replay, rooms.RoomOccupancyStream.in_scratch(spark))
@@ -111,6 +126,7 @@ def test_alerts_with_late_copies_and_hot_rooms(spark, awkward_dir, students, spl
     assert {seq % 5 for *_, seq in rows(job.late.read())} == {0}
 
 
+@pytest.mark.usefixtures("split_everything")
 def test_reads_with_late_copies(spark, awkward_dir):
     job = keyvalue.ReplayReadsStream.in_scratch(spark)
     with with_late_copies(load(spark, awkward_dir, "kv_log")) as replay:
@@ -118,6 +134,27 @@ def test_reads_with_late_copies(spark, awkward_dir):
     assert {seq % 5 for seq, _, _ in rows(job.late.read())} == {0}
 
 
+@pytest.mark.usefixtures("split_everything")
+def test_a_backup_that_joins_midway_gets_each_version_once(spark, awkward_dir, tmp_path):
+    joins_at = datetime(2024, 3, 7, tzinfo=UTC)
+    job = keyvalue.ReplicaFeedStream(spark, f"{tmp_path}/feed", f"{tmp_path}/state", joins_at)
+    with with_late_copies(load(spark, awkward_dir, "kv_log")) as replay:
+        updates = feed_with_a_crash(replay, job)
+    assert_matches_sql(updates.union(job.bulk.read()), keyvalue_sql.BOOTSTRAP_FEED, awkward_dir)
+
+
+@pytest.mark.usefixtures("split_everything")
+def test_typed_records_are_forwarded_or_quarantined_once(spark, awkward_dir):
+    capacities = keyed_records(load(spark, awkward_dir, "capacity_log"), "room", "capacity")
+    job = rooms.TypedChangelogStream.in_scratch(spark)
+    with with_late_copies(capacities) as replay:
+        forwarded = feed_with_a_crash(replay, job)
+    assert_matches_sql(forwarded.drop("ts"), rooms_sql.FORWARDED_CAPACITIES, awkward_dir)
+    handled = forwarded.select("seq").union(job.quarantine.read().select("seq"))
+    assert rows(handled) == rows(capacities.select("seq").distinct())
+
+
+@pytest.mark.usefixtures("split_everything")
 def test_trailing_failures_in_any_order(spark, awkward_dir):
     attempts = load(spark, awkward_dir, "login_attempts")
     accounts = load(spark, awkward_dir, "credentials")
@@ -136,6 +173,7 @@ def test_trailing_failures_in_any_order(spark, awkward_dir):
     )
 
 
+@pytest.mark.usefixtures("split_everything")
 def test_a_published_hash_never_changes(spark, tmp_path):
     # The passwords are made up for the test.
     first = [(1, "hash", 4, ["one", None, "two"], None), (2, "hash", 3, ["x"], None)]
@@ -182,6 +220,57 @@ def test_a_superseded_move_is_kept_aside_and_moves_nobody(spark, tmp_path):
     assert rows(job.late.read()) == [("student", "s1", "B", 3)]
 
 
+def test_a_late_put_changes_later_answers(spark, tmp_path):
+    first = [(1, NOW, "put", "k", "old"), (3, NOW, "get", "k", None)]
+    second = [(2, NOW, "put", "k", "new"), *first, (4, NOW, "get", "k", None)]
+    job = keyvalue.ReplayReadsStream.in_scratch(spark)
+    published = run_in_batches(job, tmp_path, schemas.KV_LOG, first, second)
+    assert published == [[(3, "k", "old")], [(4, "k", "new")]]
+
+
+def test_a_backlog_is_taken_in_batches_however_old_its_files_are(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("in", "out", "state")]
+    for numbers in ([0], [1, 2]):
+        for number in numbers:
+            record = (number, NOW, f"s{number}", "A")
+            file = write_parquet(tmp_path / "in" / str(number), [record], schemas.KEYED_RECORDS)
+            os.utime(file, (0, os.path.getmtime(file) - number * 366 * 86_400))
+        streams.stream_latest_by_key(spark, *paths, batch_bytes=1).awaitTermination()
+    job = rooms.LatestByKeyStream(spark, *paths[1:])
+    assert job.result().count() == len(job.output.commits()) == 3
+
+
+def test_a_backup_whose_instant_never_comes_joins_at_the_failover(spark, tmp_path):
+    log, *paths = (str(tmp_path / name) for name in ("log", "feed", "replica", "state"))
+    never, answers = datetime(2030, 1, 1, tzinfo=UTC), []
+    for seq, key in enumerate("ab"):
+        write_parquet(tmp_path / "log" / key, [(seq, NOW, "put", key, "v")], schemas.KV_LOG)
+        replicate_log(spark, log, *paths, joins_at=never, fail_over=True)
+        answers = rows(lookup_values(spark, log, paths[1], str(tmp_path / "answers")))
+    assert answers == [("a", "v", -1, True), ("b", "v", 1, True)]
+
+
+def test_a_strict_typed_stream_forwards_nothing_of_a_bad_batch(spark, tmp_path):
+    job = rooms.TypedChangelogStream.in_scratch(spark, strict=True)
+    records = [(1, NOW, "A", "+07"), (2, NOW, "A", "many")]
+    with pytest.raises(StreamingQueryException, match="not a whole number"):
+        run_in_batches(job, tmp_path, schemas.KEYED_RECORDS, records)
+    assert rows(job.result()) == []
+    assert rows(job.quarantine.read()) == [(2, "A", "many", "invalid")]
+
+
+def test_a_kafka_record_from_a_lagging_clock_still_moves_its_student(spark):
+    job = rooms.CapacityAlertStream.in_scratch(spark)
+    batches = [
+        ([("s1", "A", 100, "students", 0, 2**21 - 1)], [("A", "0", 50, "capacities", 0, 2**30)]),
+        ([("s1", "B", 10, "students", 0, 2**21)], []),
+    ]
+    for batch_id, topics in enumerate(batches):
+        sources = (from_kafka(kafka_messages(spark, sent)) for sent in topics)
+        job.publish(job.transform(*sources), batch_id)
+    assert [row[2:] for row in rows(job.result())] == [(1, "1"), (0, "OK")]
+
+
 def test_a_late_put_clears_a_junk_read(spark, tmp_path):
     job = history.HistoryAuditStream.in_scratch(spark)
     batches = [(2, 1, "get", "k", "v", 5, 6)], [(1, 0, "put", "k", "v", 0, 1)]
@@ -257,6 +346,29 @@ def test_alerts_follow_every_record_across_a_restart(campus):
         campus.run()
 
 
+def test_a_subscriber_exports_each_alert_once_and_in_order(spark, campus, tmp_path):
+    def follow():
+        job = SubscriberStream(spark, str(tmp_path / "export"), str(tmp_path / "position"))
+        job.catch_up(follow_published(spark, campus.paths[2]))
+
+    campus.send("capacities", "A", "0")
+    campus.send("students", "s1", "A")
+    campus.run()
+    follow()
+    killed = tmp_path / "out" / "_attempts" / "killed" / "part-0.parquet"
+    write_parquet(killed, [(9, 1, "A", "lost")], rooms.CapacityAlertStream.output_schema)
+    campus.send("students", "s2", "A")
+    campus.send("capacities", "A", "2")
+    campus.run()
+    follow()
+    exported = spark.read.parquet(str(tmp_path / "export" / "table")).select(
+        "key", "place", "value"
+    )
+    assert rows(exported) == [("A", 1, "1"), ("A", 2, "2"), ("A", 3, "OK")]
+    batches = sorted(tmp_path.glob("export/lines/commit=*"))
+    assert [text_lines(batch) for batch in batches] == [["A,1"], ["A,2", "A,OK"]]
+
+
 def test_a_batch_that_stored_its_state_but_not_its_alerts_is_completed(campus, monkeypatch):
     def fail(*_):
         raise RuntimeError("the output is unreachable")

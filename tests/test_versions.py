@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from keyloom.errors import MissingBatch
 from keyloom.sources.versions import AppendTable, SumTable, UpsertTable, VersionedTable
-from tests.support import frame, rows
+from keyloom.streaming.job import touched_groups, touched_keys
+from tests.support import frame, rows, write_parquet
 
 SCHEMA = "key string, amount bigint"
 
@@ -32,8 +34,14 @@ def test_a_batch_is_stored_once(spark, tmp_path):
     assert rows(table.read()) == [("a", 1), ("a", 1)]
 
 
+def test_a_plain_reader_sees_complete_batches_only(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), SCHEMA).append(frame(spark, [("a", 1)], SCHEMA), 0)
+    write_parquet(tmp_path / "_attempts" / "killed" / "part-0.parquet", [("lost", 2)], SCHEMA)
+    assert rows(spark.read.parquet(str(tmp_path)).select("key", "amount")) == [("a", 1)]
+
+
 def test_upserts_replace_delete_and_revive_across_compactions(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2, private=True)
     batches = [{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"b": 4}, {"a": 5}, {}, {"c": None}]
     state = {}
     for batch_id, batch in enumerate(batches):
@@ -43,15 +51,49 @@ def test_upserts_replace_delete_and_revive_across_compactions(spark, tmp_path):
         assert rows(table.read()) == sorted(state.items())
         assert rows(table.read(before=batch_id)) == before
     assert min(commit.number for commit in table.commits()) == 4
+    with pytest.raises(MissingBatch):
+        table.batch(1)
+
+
+def test_a_published_deletion_outlasts_compactions_and_a_restart(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id, record in enumerate([("a", 1), ("a", None), *(("b", n) for n in range(38))]):
+        table.append(frame(spark, [record], SCHEMA), batch_id)
+    restarted = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert rows(restarted.batch(1)) == [("a", None)]
+    assert rows(restarted.read()) == [("b", 37)]
+
+
+def test_reading_a_few_keys_costs_about_the_same_in_a_hundredfold_table(spark, tmp_path, settings):
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    def cost(size):
+        schema = "group bigint, key bigint, text string"
+        table = UpsertTable(spark, str(tmp_path / str(size)), schema, ["group", "key"], ["group"])
+        state = spark.range(size, numPartitions=1).selectExpr(
+            "id div 4 AS group", "id AS key", "sha2(string(id), 256) AS text"
+        )
+        table.append(state, 0)
+        before, wanted = bytes_read(), state.limit(4)
+        assert len(rows(table.read(only=touched_keys(wanted.drop("text"))))) == 4
+        assert len(rows(table.read(only=touched_groups(wanted.select("group"))))) == 4
+        return bytes_read() - before
+
+    # Vectored reads bypass the counters.
+    settings({"parquet.hadoop.vectored.io.enabled": "false"})
+    assert cost(500_000) < 2 * cost(5_000)
 
 
 def test_compaction_leaves_the_files_of_earlier_runs_alone(spark, tmp_path):
     def new_run():
-        return SumTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+        return SumTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2, private=True)
 
     new_run().append(frame(spark, [("a", 2), ("b", 1)], SCHEMA), 0)
     table = new_run()
     for batch_id in (1, 2):
         table.append(frame(spark, [("a", -1), ("b", 1)], SCHEMA), batch_id)
+    table.append(frame(spark, [], SCHEMA), 3)
     assert rows(table.read()) == [("b", 3)]
-    assert table.commits()[0].number == 0
+    assert [commit.number for commit in table.commits()] == [0, 2, 3]
