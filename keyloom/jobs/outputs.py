@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.operators.outputs import diff_results, sorted_output
 from keyloom.sources.scratch import materialize
 from keyloom.sources.tables import write_table
-from keyloom.sources.text import read_lines, write_delimited, write_grouped_lines
+from keyloom.sources.text import read_raw_lines, write_delimited, write_grouped_lines
 
 
 def diff_outputs(
@@ -21,7 +21,7 @@ def diff_outputs(
 ) -> DataFrame:
     """List the lines that two output folders do not hold equally often, in any file or order."""
     sides = (left_name, right_name)
-    differences = diff_results(read_lines(spark, left), read_lines(spark, right), sides)
+    differences = diff_results(read_raw_lines(spark, left), read_raw_lines(spark, right), sides)
     return write_table(differences, output) if output else differences
 
 
@@ -32,7 +32,7 @@ def outputs_match(spark: SparkSession, left: str, right: str, *, output: str | N
 
 def sort_output(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Rewrite a text folder so that its files, read in name order, give the sorted lines."""
-    numbered = materialize(sorted_output(read_lines(spark, source), ["line"]), "sorted")
+    numbered = materialize(sorted_output(read_raw_lines(spark, source), ["line"]), "sorted")
     write_delimited(numbered.orderBy("line_no").select("line"), output)
     return numbered
 

@@ -1,4 +1,8 @@
-"""Line-oriented text files. Nothing is quoted, escaped or trimmed."""
+"""Line-oriented text files. Nothing is quoted, escaped or trimmed.
+
+A U+FEFF that opens a file is the signature of UTF-8 and no part of its text. A delimited file whose
+text starts with that character is therefore written with a signature before it.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from keyloom.sources.files import Folder, replacing
-from keyloom.sources.tables import file_stream
+from keyloom.sources.tables import file_stream, read_table
+
+_SIGNATURE = "\ufeff"
+# Generated ids count the rows of a partition in their low bits.
+_IDS_PER_PARTITION = 2**33
+_GROUP_NAMES = "_groups/names"
+_READABLE_CHARS = 32
+
+
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line`` of a file, or of all files in or below a folder. Only LF ends one."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``line`` of a file or folder. Lines end with LF or CRLF; the last need not."""
-    return _as_lines(spark.read.schema("value string").text(path, lineSep="\n"))
+    """As ``read_raw_lines``, but lines end with LF or CRLF; the last need not."""
+    return _without_cr(read_raw_lines(spark, path))
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, batch_bytes: int = 0) -> DataFrame:
     """The lines of the files that arrive in a folder or below it."""
-    return _as_lines(file_stream(spark).text(path, lineSep="\n"))
+    return _without_cr(file_stream(spark, batch_bytes).text(path, lineSep="\n").toDF("line"))
 
 
 def read_grouped_lines(spark: SparkSession, path: str, group: str) -> DataFrame:
@@ -27,14 +42,16 @@ def read_grouped_lines(spark: SparkSession, path: str, group: str) -> DataFrame:
     if not any(name.startswith(f"{group}=") for name in Folder(spark, path).names()):
         return read_lines(spark, path).select(F.lit("").alias(group), "line")
     raw = spark.read.schema(f"value string, {group} string").text(path, lineSep="\n")
-    return _as_lines(raw).select(F.url_decode(F.coalesce(group, F.lit(""))).alias(group), "line")
+    lines = _without_cr(raw.toDF("line", "folder"))
+    names = read_table(spark, f"{path}/{_GROUP_NAMES}", "folder string, name string")
+    return lines.join(names, "folder").select(F.col("name").alias(group), "line")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Parse lines of fields; the last field takes the rest of its line."""
     fields = F.split("line", re.escape(sep), len(schema))
     return (
-        read_lines(spark, path)
+        read_raw_lines(spark, path)
         .select(fields.alias("fields"))
         .select(
             *(
@@ -51,8 +68,14 @@ def write_delimited(rows: DataFrame, path: str, sep: str = ",", line_end: str =
     Lists are flattened and null is an empty field.
     """
     fields = [_as_text(rows[field.name], field.dataType, sep) for field in rows.schema]
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    lines = rows.select(F.concat_ws(sep, *fields).alias("line"), opens_file.alias("opens_file"))
+    line = F.col("line")
+    signed = F.when(
+        F.col("opens_file") & line.startswith(_SIGNATURE), F.concat(F.lit(_SIGNATURE), line)
+    )
     with replacing(rows.sparkSession, path) as target:
-        rows.select(_single_line(F.concat_ws(sep, *fields))).write.text(target, lineSep=line_end)
+        lines.select(_single_line(signed.otherwise(line))).write.text(target, lineSep=line_end)
 
 
 def write_single_file(rows: DataFrame, path: str, sep: str = ",") -> None:
@@ -61,17 +84,27 @@ def write_single_file(rows: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def write_grouped_lines(lines: DataFrame, path: str, group: str, line_end: str = "\n") -> None:
-    """Write ``line`` into one subfolder per value of ``group``, sorted within every file."""
-    encoded = lines.select(F.url_encode(group), _single_line(F.col("line"))).toDF(group, "line")
+    """Write ``line`` into one subfolder per value of ``group``, sorted within every file.
+
+    A subfolder is named by the start of the value and a digest; a hidden table has the full names.
+    """
+    start = F.regexp_replace(F.left(group, F.lit(_READABLE_CHARS)), "[^A-Za-z0-9]", "_")
+    folder = F.concat_ws("-", start, F.sha2(group, 224))
+    names = lines.select(group).distinct().select(
+        folder.alias("folder"), F.col(group).alias("name")
+    )
     with replacing(lines.sparkSession, path) as target:
-        writer = encoded.sortWithinPartitions(group, "line").write
+        names.write.parquet(f"{target}/{_GROUP_NAMES}")
+        placed = lines.select(folder, _single_line(F.col("line"))).toDF(group, "line")
+        writer = placed.sortWithinPartitions(group, "line").write.mode("append")
         writer.partitionBy(group).text(target, lineSep=line_end)
 
 
-def _as_lines(raw: DataFrame) -> DataFrame:
-    value = F.col("value")
-    without_cr = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return raw.withColumn("line", without_cr).drop("value")
+def _without_cr(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return lines.withColumn(
+        "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    )
 
 
 def _single_line(text: Column) -> Column:

@@ -9,9 +9,10 @@ import pytest
 from keyloom import jobs
 from keyloom.cli import build_parser, main, public_functions
 from keyloom.operators.keyvalue import snapshot
+from keyloom.sources.schemas import KV_HISTORY, KV_LOG
 from keyloom.sources.tables import load, table_path
 from keyloom.streaming.keyvalue import ReplicaStream
-from tests.support import rows, text_lines, write_text
+from tests.support import rows, text_lines, write_parquet, write_text
 
 JOBS = public_functions(jobs)
 
@@ -55,6 +56,40 @@ def test_outputs_match_across_files_and_order(tmp_path, capsys):
         assert capsys.readouterr().out == report
 
 
+@pytest.mark.parametrize(
+    ("job", "nested"), [("outputs-match", "3 1\r\n"), ("labelings-match", "3 3\n")]
+)
+def test_a_difference_in_a_subfolder_is_found(tmp_path, job, nested):
+    for side, lines in (("left", "3 1\n"), ("right", nested)):
+        write_text(tmp_path / side / "part-0", "1 1\n")
+        write_text(tmp_path / side / "more" / "part-0", lines)
+    assert main([job, str(tmp_path / "left"), str(tmp_path / "right")]) == 1
+
+
+def test_sorting_keeps_a_final_carriage_return(tmp_path):
+    source = write_text(tmp_path / "in.txt", "b\r\na\n")
+    assert main(["sort-output", source, str(tmp_path / "out")]) == 0
+    assert text_lines(tmp_path / "out") == ["a", "b\r"]
+
+
+def test_the_mean_wait_counts_from_the_first_attempt(tmp_path, capsys):
+    times = [(0, None), (5000, 7009), (8000, 9000), (9500, None)]
+    calls = [(number, 1, "get", "k", "", *span) for number, span in enumerate(times)]
+    history = write_parquet(tmp_path / "in.parquet", calls, KV_HISTORY)
+    assert main(["client-requests", history, str(tmp_path / "out")]) == 0
+    assert capsys.readouterr().out == "answered: 2\nmean_wait_ms: 4.0\n"
+
+
+def test_keys_are_looked_up_in_a_stored_snapshot(spark, tmp_path):
+    calls = [(1, None, "put", "a", "x"), (2, None, "get", "b", None), (3, None, "get", "a", None)]
+    log = write_parquet(tmp_path / "log.parquet", calls, KV_LOG)
+    store, answers = str(tmp_path / "store"), str(tmp_path / "answers")
+    assert main(["lookup-values", log, store, answers]) == 2
+    assert main(["publish-snapshot", log, store]) == 0
+    assert main(["lookup-values", log, store, answers]) == 0
+    assert rows(spark.read.parquet(answers)) == [("a", "x", None, True), ("b", "", None, False)]
+
+
 def test_reports_are_printed(small_dir, capsys):
     assert main(["operation-stats", table_path(small_dir, "kv_history")]) == 0
     names = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError, MalformedInput, UnsafeOutput
+from keyloom.operators.changelog import number_arrivals
 from keyloom.sources import changelog, text
 from keyloom.sources.graphs import read_component_labels, read_edge_list
 from keyloom.sources.matrix import read_rating_matrix
 from keyloom.sources.schemas import KEYED_RECORDS
 from keyloom.sources.scratch import materialize, shared_root, temporary_tables
 from keyloom.sources.tables import read_table, write_table
-from tests.support import frame, rows, text_lines, write_parquet, write_text
+from tests.support import frame, kafka_messages, rows, text_lines, write_parquet, write_text
 
 
 def test_lines_end_with_lf_crlf_or_the_file(spark, tmp_path):
@@ -32,13 +33,19 @@ def test_delimited_output_is_unquoted_and_flat(spark, tmp_path):
     assert sorted(text_lines(tmp_path / "out")) == [",3", 'a "b" ,1,2']
 
 
+def test_a_leading_zero_width_space_survives_at_the_start_of_a_file(spark, tmp_path):
+    lines = [("\ufeffa",), ("\ufeffb",)]
+    text.write_delimited(frame(spark, lines, "line string").coalesce(1), str(tmp_path / "out"))
+    assert rows(text.read_lines(spark, str(tmp_path / "out"))) == lines
+
+
 def test_a_value_with_a_line_feed_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="line feed"):
         text.write_delimited(frame(spark, [("a\nb",)], "line string"), str(tmp_path / "out"))
 
 
 def test_grouped_lines_survive_any_group_name(spark, tmp_path):
-    lines = [("", "x"), ("007", "y\r"), ("a/b é%", ""), ("a/b é%", "z")]
+    lines = [("", "x"), ("007", "y\r"), ("a/b é%", ""), ("a/b é%", "z"), ("名" * 300, "x")]
     folder = str(tmp_path / "runs")
     text.write_grouped_lines(frame(spark, lines, "run string, line string"), folder, "run", "\r\n")
     assert rows(text.read_grouped_lines(spark, folder, "run")) == lines
@@ -122,27 +129,42 @@ def test_kafka_messages_carry_seq_in_a_header_or_fall_back_to_the_offset(spark):
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),
         "headers",
+        F.lit("rooms").alias("topic"),
+        F.lit(0).alias("partition"),
         F.lit(42).alias("offset"),
         F.timestamp_micros(F.lit(5)).alias("timestamp"),
     )
-    assert rows(changelog.from_kafka(messages)) == [(7, 5, "é", None)]
+    assert rows(changelog.from_kafka(messages)) == [(7, 5, "é", None, None)]
     bare = messages.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert rows(changelog.from_kafka(bare)) == [(42, 5, "é", None)]
-
-
-def test_merged_topics_are_ordered_by_time_and_then_by_offset(spark):
-    # A capacity from a short topic falls between the moves of a long one.
-    sent = [("s1", 0, 900), ("s2", 0, 901), ("A", 1, 3), ("s3", 2, 2**40)]
-    messages = frame(spark, sent, "key string, delay bigint, offset bigint").withColumns(
-        {
-            "value": F.lit("1"),
-            "timestamp": F.timestamp_millis(F.col("delay") + 4_000_000_000_000),
-            "headers": F.lit(None).cast("array<struct<key: string, value: binary>>"),
-        }
+    assert rows(changelog.from_kafka(bare).drop(changelog.ARRIVAL)) == [(42, 5, "é", None)]
+
+
+def test_merged_topics_are_ordered_by_time_and_never_against_their_offsets(spark):
+    sent = [
+        ("s1", 0, "students", 0, 2**21 - 1),
+        ("s2", 0, "students", 0, 2**21),
+        ("s3", 0, "students", 1, 2**21),
+        ("A", 1, "capacities", 0, 3),
+        ("s4", 2, "students", 0, 2**40),
+        ("lagging", -500, "students", 0, 2**40 + 1),
+        ("s5", 3, "students", 1, 2**21 + 1),
+    ]
+    records = changelog.from_kafka(
+        kafka_messages(spark, [(key, "1", *rest) for key, *rest in sent])
+    )
+    numbered = number_arrivals(records.repartition(3), changelog.ARRIVAL, after=10)
+    assert rows(numbered.select("seq", "key")) == list(enumerate((row[0] for row in sent), 11))
+
+
+def test_each_key_is_sent_from_one_partition_in_order(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = spark.range(900).selectExpr(
+        "if(id % 3 = 0, string(id % 30), 'hot') AS key", "-id div 2 AS seq", "id % 2 AS step"
     )
-    records = rows(changelog.from_kafka(messages, by_time=True).select("seq", "key"))
-    assert [key for _, key in records] == ["s1", "s2", "A", "s3"]
-    assert len({seq for seq, _ in records}) == len(sent)
+    sent = changelog.in_key_order(records).withColumn("sender", F.spark_partition_id()).collect()
+    for key in {row.key for row in sent}:
+        own = [row for row in sent if row.key == key]
+        assert own == sorted(own) and len({row.sender for row in own}) == 1
 
 
 def test_kafka_locations():
