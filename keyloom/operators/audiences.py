@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.sources.scratch import materialize
+from keyloom.sources.scratch import Scratch, materialize
 
+_SPARSE_VECTOR = 0
 
-def audience_segments(
-    wide: DataFrame, segments: int = 8, dimensions: int = 2**14, seed: int = 0
-) -> DataFrame:
+
+def audience_segments(wide: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Replace ``cells`` by a ``segment`` from 0, for each line with a filled cell.
 
-    A line's audience is the set of its filled positions, as a unit vector, and segments come from
-    k-means. Positions are hashed into a fixed number of ``dimensions``, so the model has the same
-    size however wide the matrix is.
+    A line's audience is the set of its filled positions, as a sparse unit vector in which every
+    user has a dimension of their own. Segments come from k-means.
     """
     audience = F.array_compact(F.transform("cells", lambda cell, user: F.when(cell != "", user)))
     lines = wide.withColumn("audience", audience).drop("cells")
     lines = materialize(lines, "audiences").where(F.size("audience") > 0)
     kept = [name for name in wide.columns if name != "cells"]
-    if lines.isEmpty():
+    last_user = lines.agg(F.max(F.array_max("audience"))).first()[0]
+    if last_user is None:
         return lines.select(*kept, F.lit(0).alias("segment"))
-    stages = [
-        HashingTF(inputCol="audience", outputCol="presence", numFeatures=dimensions, binary=True),
-        Normalizer(inputCol="presence", outputCol="features"),
-        KMeans(k=segments, predictionCol="segment", seed=seed),
-    ]
-    return Pipeline(stages=stages).fit(lines).transform(lines).select(*kept, "segment")
+    vector = F.struct(
+        F.lit(_SPARSE_VECTOR).cast("tinyint").alias("type"),
+        F.lit(last_user + 1).alias("size"),
+        F.col("audience").alias("indices"),
+        F.array_repeat(1 / F.sqrt(F.size("audience")), F.size("audience")).alias("values"),
+    )
+    # No built-in function makes a sparse vector, but Parquet reads its stored form as one.
+    with Scratch(wide.sparkSession, "vectors") as scratch:
+        lines.select(*kept, vector.alias("features")).write.parquet(scratch.path("table"))
+        schema = lines.select(*kept).schema.add("features", VectorUDT())
+        vectors = wide.sparkSession.read.schema(schema).parquet(scratch.path("table"))
+        model = KMeans(k=segments, predictionCol="segment", seed=seed).fit(vectors)
+        return materialize(model.transform(vectors).select(*kept, "segment"), "segments")

@@ -13,30 +13,31 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_forest
-from keyloom.operators.components import connected_components, contract_edges
+from keyloom.operators.components import MAX_PASSES, connected_components, contract_edges
 from keyloom.settings import CHUNK_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
 
-def spanning_forest(edges: DataFrame) -> DataFrame:
-    """``(line_id, src, dst)`` of the edges whose ends no edges with a lower ``line_id`` connect."""
+def spanning_forest(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """``(line_id, src, dst)`` of the edges whose ends no edges with a lower ``line_id`` connect.
+
+    Raises ``NotConverged`` rather than return trees that could still be joined.
+    """
     spark = edges.sparkSession
-    chunk_rows = setting(spark, CHUNK_ROWS)
-    drop_cycles = functools.partial(local_forest, chunk_rows=chunk_rows)
+    drop_cycles = functools.partial(local_forest, chunk_rows=setting(spark, CHUNK_ROWS))
     with Scratch(spark, "forest") as scratch:
         graph = original = scratch.store(_earliest_copies(edges))
         kept = []
-        while True:
-            graph = scratch.store(graph.mapInArrow(drop_cycles, graph.schema))
-            earliest = scratch.store(_earliest_edge_of_each_vertex(graph))
-            kept.append(earliest)
-            trees = connected_components(earliest)
-            graph = scratch.store(_earliest_copies(contract_edges(graph, trees)))
-            if graph.count() <= chunk_rows:
+        for _ in range(max_passes):
+            graph = scratch.store(graph.mapInArrow(drop_cycles, original.schema))
+            if kept and graph.isEmpty():
                 break
-        # The rest fits one chunk, where dropping the cycles leaves exactly its forest.
-        kept.append(graph.coalesce(1).mapInArrow(drop_cycles, graph.schema))
+            kept.append(scratch.store(_earliest_edge_of_each_vertex(graph)))
+            graph = _earliest_copies(contract_edges(graph, connected_components(kept[-1])))
+        else:
+            raise NotConverged(f"trees are still merging after {max_passes} passes")
         line_ids = functools.reduce(DataFrame.union, (part.select("line_id") for part in kept))
         return materialize(original.join(line_ids, "line_id", "left_semi"), "forest-edges")
 

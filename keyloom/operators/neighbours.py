@@ -11,23 +11,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.dense_similarity import inner_products
 from keyloom.operators.matrix import rated_cells, unpivot_ratings
 from keyloom.operators.overlap import HALF, overlap_clusters, probable_overlaps
 from keyloom.operators.ratings import RATING_KEYS, highest_ratings
 from keyloom.operators.skew import lookup_join
-from keyloom.operators.sparse_similarity import (
-    best_others,
-    both_ways,
-    nearest_items,
-    shared_features,
-)
+from keyloom.operators.sparse_similarity import nearest_items, shared_features
 from keyloom.operators.windows import first_per_group
 from keyloom.sources.scratch import materialize
 
-# Up to this width, multiplying out the whole user matrix beats joining the users of each line.
-_DENSE_USERS = 10_000
-
 
 def title_features(ratings: DataFrame) -> DataFrame:
     return ratings.select(F.col("title").alias("item"), "user_id", "rating")
@@ -49,12 +40,7 @@ def top_similar_users(numbered: DataFrame, count: int = 10) -> DataFrame:
     marks = rated_cells(unpivot_ratings(numbered)).select(
         F.col("user_id").alias("item"), F.concat_ws(",", "line_id", "rating").alias("mark")
     )
-    marks = materialize(marks, "marks")
-    if marks.where(F.col("item") > _DENSE_USERS).isEmpty():
-        scores = inner_products(marks.withColumn("weight", F.lit(1)))
-        nearest = best_others(both_ways(scores.where(F.col("similarity") > 0)), count)
-    else:
-        nearest = nearest_items(marks, count)
+    nearest = nearest_items(materialize(marks, "marks"), count)
     return nearest.toDF("user_id", "place", "other_user", "similarity")
 
 

@@ -1,6 +1,6 @@
 """Items whose feature sets largely coincide: their intersection is a given share of their union.
 
-``probable_overlaps`` finds nearly all such pairs from MinHash signatures, in little more than one
+``probable_overlaps`` finds nearly all such pairs from bottom-k sketches, in little more than one
 pass. ``exact_overlaps`` finds all of them. Neither scores every pair of a very common feature.
 
 ``members`` is a stored table as described in ``sparse_similarity``.
@@ -8,7 +8,7 @@ pass. ``exact_overlaps`` finds all of them. Neither scores every pair of a very
 
 from __future__ import annotations
 
-import math
+import itertools
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,6 @@ from keyloom.sources.scratch import materialize
 
 HALF = Fraction(1, 2)
 
-_HASHES_PER_BAND = 3
 # Features count as sparse while a member meets no more than this share of a tile's rows on average.
 _SPARSE_SHARE_OF_TILE = 1 / 8
 # Joining on a few more features than needed means that a chance match or two is not a candidate.
@@ -37,30 +36,40 @@ def probable_overlaps(
 ) -> DataFrame:
     """``(item, other, jaccard)`` with ``item < other`` and the true overlap of the whole sets.
 
-    A pair exactly at the threshold is missed with a chance of ``miss_rate``; higher ones far less.
+    Every member is hashed once. Two sets are candidates if they share two of their few smallest
+    hashes, or one where one can be enough. A pair exactly at the threshold is missed with a chance
+    of at most ``miss_rate``, higher ones far less, and pairs of small sets never.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must be between 0 and 1")
-    features = feature_columns(members)
-
-    def bucket(band: int) -> Column:
-        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        return F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "feature")) for seed in seeds))
-
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
-    # A signature is far wider than a member, so members are brought together before aggregating.
-    signatures = (
-        SaltedJoin.fit(members, ["item"])
-        .clustered(members.select("item", F.xxhash64(*features).alias("feature")))
-        .groupBy("item")
-        .agg(F.count("*").alias("size"), F.array(*map(bucket, range(bands))).alias("buckets"))
-        .transform(materialize, "signatures")
+    depth = next(
+        k
+        for k in itertools.count(2)
+        if (1 - threshold) ** (k - 1) * (1 + (k - 1) * threshold) <= miss_rate
+    )
+    held = max(depth, setting(members.sparkSession, TILE_ROWS))
+    sketches = materialize(_sketches(members, held), "sketches")
+    smallest = F.slice("hashes", 1, depth)
+    firsts = sketches.select("item", "size", smallest.alias("smallest"), F.posexplode(smallest))
+    # A hash that is paired with itself stands for a single shared feature.
+    skip = F.when(_ceil(F.col("size"), threshold) > 1, 2).otherwise(1)
+    buckets = firsts.withColumn(
+        "second", F.explode(F.slice("smallest", F.col("pos") + skip, depth))
     )
-    buckets = signatures.select("item", "size", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    colliding = materialize(lookup_join(buckets, shared, ["bucket"], "left_semi"), "collisions")
-    met = _meetings(colliding, colliding, ["bucket"], threshold)
-    return _verified(met.select("item", "other", "sizes").distinct(), members, features, threshold)
+    buckets = buckets.select("item", "size", F.xxhash64("col", "second").alias("bucket"))
+    met = _meetings(buckets, buckets, ["bucket"], threshold)
+    candidates = materialize(met.select("item", "other", "size", "sizes").distinct(), "candidates")
+
+    compared = candidates.where(F.col("size") <= held)
+    for end in ("item", "other"):
+        whole_sets = sketches.select(F.col("item").alias(end), F.col("hashes").alias(f"of_{end}"))
+        compared = lookup_join(compared, whole_sets, [end], like=candidates)
+    shared = F.size(F.array_intersect("of_item", "of_other"))
+    found = _overlapping(compared.withColumn("shared", shared), threshold)
+    large = candidates.where(F.col("size") > held).drop("size")
+    if large.isEmpty():
+        return found
+    return found.union(_verified(large, members, feature_columns(members), threshold))
 
 
 def exact_overlaps(sized: DataFrame, threshold: Fraction = HALF) -> DataFrame:
@@ -127,6 +136,22 @@ def overlap_clusters(members: DataFrame, threshold: Fraction = HALF) -> DataFram
     return SlicedWindow.fit(items, ["component"], ["item"]).scan(items, folds).drop("component")
 
 
+def _sketches(members: DataFrame, held: int) -> DataFrame:
+    """Each item's ``size`` and its ``held`` smallest ``hashes``. A hot item is read in pieces."""
+    hashed = members.select("item", F.xxhash64(*feature_columns(members)).alias("hash"))
+    pieces = SaltedJoin.fit(members, ["item"]).clustered(hashed)
+
+    def smallest(hashes: Column) -> Column:
+        return F.slice(F.sort_array(hashes), 1, held).alias("hashes")
+
+    return (
+        pieces.groupBy(*pieces.drop("hash").columns)
+        .agg(F.count("*").alias("size"), smallest(F.collect_list("hash")))
+        .groupBy("item")
+        .agg(F.sum("size").alias("size"), smallest(F.flatten(F.collect_list("hashes"))))
+    )
+
+
 def _meetings(
     larger: DataFrame, smaller: DataFrame, on: list[str], threshold: Fraction
 ) -> DataFrame:

@@ -7,17 +7,23 @@ stored table. Items that share nothing never meet.
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.tiles import best_in_tile
 from keyloom.operators.skew import lookup_join, tiled_join
 from keyloom.operators.windows import first_per_group
-from keyloom.settings import TILE_ROWS, setting
+from keyloom.settings import TILE_ROWS, setting, task_count
 from keyloom.sources.scratch import materialize
 
-# Each of the most common features takes one bit of a 64-bit integer.
-_MASK_BITS = 63
+# A column of a matrix product is cheaper than a join for a feature of this share of all items.
+_COMMON_SHARE = 1 / 64
+_MAX_COMMON_FEATURES = 1024
+# A tile that returns only top lists can be this many times wider than one that returns all pairs.
+_TOP_TILE_SCALE = 16
 
 
 def feature_columns(members: DataFrame) -> list[str]:
@@ -60,28 +66,31 @@ def similarity_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
 def nearest_items(members: DataFrame, count: int = 10) -> DataFrame:
     """``(item, place, other, similarity)``: each item's most similar others, ties by ``other``.
 
-    The result is exact, yet the items of the most common features are not paired up: those
-    features become a bit mask per item, and only the remaining ones are joined.
+    The result is exact, yet the items of common features never become rows of pairs. Those features
+    form a ``profile`` per item, and distinct profiles are multiplied in tiles that keep only the
+    best scores. Only the remaining features are joined.
     """
     features = feature_columns(members)
     common = _common_features(members)
     if common is None:
         return best_others(both_ways(shared_features(members)), count)
-    bits = members.join(F.broadcast(common), features)
-    masks = materialize(bits.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
+    profile = F.array_sort(F.collect_list("column")).alias("profile")
+    profiles = members.join(F.broadcast(common), features).groupBy("item").agg(profile)
+    profiles = materialize(profiles, "profiles")
     rare = members.join(F.broadcast(common), features, "left_anti")
-    masked = lookup_join(rare, masks, ["item"], "left", like=members).select(
-        *features, F.struct("item", F.coalesce("mask", F.lit(0)).alias("mask")).alias("item")
-    )
-    through_rare = shared_features(materialize(masked, "masked")).select(
-        "item.item",
-        F.col("other.item").alias("other"),
-        (F.col("similarity") + F.bit_count(_both("item.mask", "other.mask"))).alias("similarity"),
+    rare = materialize(lookup_join(rare, profiles, ["item"], "left", like=members), "rare")
+    others = rare.withColumnsRenamed({"item": "other", "profile": "other_profile"})
+    in_common = F.coalesce(F.array_size(F.array_intersect("profile", "other_profile")), F.lit(0))
+    through_rare = (
+        tiled_join(rare, others, features)
+        .where(F.col("item") < F.col("other"))
+        .groupBy("item", "other")
+        .agg((F.count("*") + F.max(in_common)).alias("similarity"))
     )
     candidates = (
         best_others(both_ways(through_rare), count)
         .drop("place")
-        .unionByName(_best_by_mask(masks, count))
+        .unionByName(_best_by_profile(profiles, count))
         .groupBy("item", "other")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -102,55 +111,55 @@ def best_others(scores: DataFrame, count: int) -> DataFrame:
 
 
 def _common_features(members: DataFrame) -> DataFrame | None:
-    """At most ``_MASK_BITS`` features too large for one tile, each with its own ``bit``."""
+    """A bounded list of the features that are too common to join on, each with its ``column``."""
     spark = members.sparkSession
     found = (
         members.groupBy(*feature_columns(members))
         .count()
         .where(F.col("count") > setting(spark, TILE_ROWS))
         .orderBy(F.desc("count"))
-        .limit(_MASK_BITS)
-        .drop("count")
+        .limit(_MAX_COMMON_FEATURES)
         .toArrow()
     )
+    if found.num_rows:
+        items = members.agg(F.approx_count_distinct("item")).first()[0]
+        found = found.filter(found["count"].to_numpy() >= items * _COMMON_SHARE)
     if not found.num_rows:
         return None
-    bits = pa.array([1 << place for place in range(found.num_rows)], pa.int64())
-    return spark.createDataFrame(found.append_column("bit", bits))
+    columns = pa.array(range(found.num_rows), pa.int32())
+    return spark.createDataFrame(found.drop_columns("count").append_column("column", columns))
 
 
-def _best_by_mask(masks: DataFrame, count: int) -> DataFrame:
+def _best_by_profile(profiles: DataFrame, count: int) -> DataFrame:
     """Each item's best others when only the common features are counted.
 
-    Items with equal masks tie, so only the first ``count + 1`` of each mask can make any list, and
-    one list serves all items of a mask. An other that misses this list and shares no rare feature
-    is behind ``count`` others in the full order too.
+    Items with equal profiles tie, so only the first ``count + 1`` of each profile can make any
+    list, and one list serves all items of a profile. An other that misses this list and shares no
+    rare feature is behind ``count`` others in the full order too.
     """
-    spokesmen = first_per_group(masks, ["mask"], ["item"], count + 1).select(
-        F.col("item").alias("other"), F.col("mask").alias("other_mask")
+    spark = profiles.sparkSession
+    leading = materialize(first_per_group(profiles, ["profile"], ["item"], count + 1), "leading")
+    width = _TOP_TILE_SCALE * setting(spark, TILE_ROWS)
+    blocks = max(math.ceil(leading.count() / width), math.isqrt(task_count(spark)))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint")))
+    asking = leading.where(F.col("place") == 1).select(
+        F.pmod(F.xxhash64("profile"), blocks), every_block, "profile", F.lit(None)
     )
-    shared = _both("mask", "other_mask")
+    offered = leading.select(every_block, F.pmod(F.xxhash64("item"), blocks), "profile", "item")
+    kind = profiles.schema["item"].dataType.simpleString()
     scores = (
-        tiled_join(
-            materialize(_per_bit(masks.select("mask").distinct(), "mask"), "mask-bits"),
-            materialize(_per_bit(spokesmen, "other_mask"), "spokesmen"),
-            ["bit"],
+        asking.union(offered)
+        .toDF("tile_row", "tile_col", "profile", "other")
+        .repartition(task_count(spark), "tile_row", "tile_col")
+        .groupBy("tile_row", "tile_col")
+        .applyInArrow(
+            lambda tile: best_in_tile(tile, count + 1),
+            f"profile array<int>, other {kind}, similarity bigint",
         )
-        .where(F.col("bit") == shared.bitwiseAND(-shared))
-        .select("mask", "other", F.bit_count(shared).cast("bigint").alias("similarity"))
     )
-    lists = first_per_group(scores, ["mask"], [F.desc("similarity"), "other"], count + 1)
+    lists = first_per_group(scores, ["profile"], [F.desc("similarity"), "other"], count + 1)
     return (
-        lookup_join(masks, lists, ["mask"])
+        lookup_join(profiles, lists, ["profile"])
         .where(F.col("item") != F.col("other"))
         .select("item", "other", "similarity")
     )
-
-
-def _per_bit(rows: DataFrame, mask: str) -> DataFrame:
-    bits = F.lit([1 << place for place in range(_MASK_BITS)])
-    return rows.withColumn("bit", F.explode(bits)).where(_both("bit", mask) != 0)
-
-
-def _both(mask: str, other_mask: str) -> Column:
-    return F.col(mask).bitwiseAND(F.col(other_mask))

@@ -9,6 +9,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from keyloom.errors import NotConverged
@@ -172,3 +173,29 @@ def test_one_user_who_rates_everything_does_not_pair_all_titles(spark):
     nearest = top_similar_titles(current, count=3).where("title = 't000500'")
     assert rows(nearest.drop("title")) == [(1, "t000501", 2), (2, "t000000", 1), (3, "t000001", 1)]
     assert rows(similar_title_clusters(current).groupBy("cluster_size").count()) == [(2, 100_000)]
+
+
+@pytest.mark.parametrize("heavy_raters", [10, 30])
+def test_heavy_raters_with_varied_ratings_give_exact_lists(spark, settings, heavy_raters):
+    settings({TILE_ROWS: 16})
+    rng = np.random.default_rng(heavy_raters)
+    light = rng.integers(1, 3, (600, 80)) * (rng.random((600, 80)) < 0.03)
+    grid = np.hstack([rng.integers(1, 6, (600, heavy_raters)), light])
+    grid[550:] = grid[0]
+    given = [(f"t{row:03d}", user, grid[row, user]) for row, user in zip(*np.nonzero(grid))]
+    expected = []
+    for row, own in enumerate(grid):
+        scores = ((grid == own) & (own > 0)).sum(axis=1)
+        best = [other for other in np.argsort(-scores, kind="stable") if other != row][:10]
+        expected += [(f"t{row:03d}", n, f"t{at:03d}", scores[at]) for n, at in enumerate(best, 1)]
+    current = frame(spark, given, "title string, user_id bigint, rating int")
+    assert rows(top_similar_titles(current)) == expected
+
+
+def test_every_user_of_a_wide_matrix_has_a_dimension_of_their_own(spark, tmp_path, monkeypatch):
+    fitted, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
+    lines = ["first,5", "last" + "," * 40_000 + "5"]
+    data_dir = write_data_dir(tmp_path, rating_lines=enumerate(lines))
+    assert len({row[2] for row in rows(matrix.cluster_title_audiences(spark, data_dir))}) == 2
+    assert sorted(np.argmax(centre) for centre in fitted[0].clusterCenters()) == [0, 39_999]
