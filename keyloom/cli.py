@@ -21,13 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyloom import jobs, plans
 from keyloom.errors import KeyloomError
-from keyloom.jobs.history import audit_history, operation_stats
+from keyloom.jobs.history import audit_history, client_requests, operation_stats
 from keyloom.session import build_session
 from keyloom.sources.tables import write_table
 from keyloom.streaming.job import run_until_stopped
 
 # Jobs that return one row of figures, which is printed.
-_REPORTS = (operation_stats, audit_history)
+_REPORTS = (operation_stats, audit_history, client_requests)
 
 
 def public_functions(package: ModuleType) -> dict[str, Callable]:
@@ -109,7 +109,7 @@ def _help_texts(function: Callable) -> dict[str, str]:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    parse = {int: int, datetime: _instant}.get(parameter.annotation, str)
+    parse = {int: int, datetime: _instant, datetime | None: _instant}.get(parameter.annotation, str)
     option = "--" + parameter.name.replace("_", "-")
     if parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name, type=parse)

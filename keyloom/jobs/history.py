@@ -16,6 +16,12 @@ def operation_stats(spark: SparkSession, history: str) -> DataFrame:
     return calls.operation_stats(read_table(spark, history, KV_HISTORY))
 
 
+def client_requests(spark: SparkSession, history: str, output: str) -> DataFrame:
+    """Write each call joined with its retries, and report the mean wait of those answered."""
+    requests = calls.client_requests(read_table(spark, history, KV_HISTORY))
+    return calls.request_stats(write_table(requests, output))
+
+
 def audit_history(spark: SparkSession, history: str, scores: str) -> DataFrame:
     """Score every key and value (2 junk, 1 violating, else 0) and report the violations."""
     scored = linearizability.scored_values(read_table(spark, history, KV_HISTORY))

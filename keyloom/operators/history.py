@@ -45,6 +45,35 @@ def operation_stats(history: DataFrame) -> DataFrame:
     )
 
 
+def client_requests(history: DataFrame) -> DataFrame:
+    """``(op_id, thread_id, start_us, attempts, wait_us)``: a call together with its retries.
+
+    A thread retries until it gets a response, so the responses before a call number its request.
+    """
+    calls = history.select("thread_id", "start_us", "op_id", "end_us")
+    responses = total(F.when(F.col("end_us").isNotNull(), 1), Frame.BEFORE)
+    return (
+        SlicedWindow.fit(calls, ["thread_id"], ["start_us", "op_id"])
+        .scan(calls, {"request": responses})
+        .groupBy("thread_id", "request")
+        .agg(
+            F.min_by("op_id", F.struct("start_us", "op_id")).alias("op_id"),
+            F.min("start_us").alias("start_us"),
+            F.count("*").alias("attempts"),
+            (F.max("end_us") - F.min("start_us")).alias("wait_us"),
+        )
+        .select("op_id", "thread_id", "start_us", "attempts", "wait_us")
+    )
+
+
+def request_stats(requests: DataFrame) -> DataFrame:
+    """One row: the ``answered`` requests and their ``mean_wait_ms``, truncated to two decimals."""
+    answered = F.count("wait_us")
+    hundredths_ms = truncating_div(F.sum(F.col("wait_us").cast(_EXACT)), answered * 10)
+    mean = F.when(answered > 0, hundredths_ms / 100)
+    return requests.agg(answered.alias("answered"), mean.alias("mean_wait_ms"))
+
+
 def throughput(history: DataFrame) -> DataFrame:
     """Calls, failures and latency per ``op`` and second in which they start. Works on streams."""
     second = floor_div(F.col("start_us"), SECOND_US).alias("epoch_second")

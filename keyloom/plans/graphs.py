@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.jobs import graphs as jobs
 from keyloom.jobs.outputs import write_sorted_runs
-from keyloom.operators import components, forest, labelings
+from keyloom.operators import bridges, components, forest, labelings
 from keyloom.sources.exports import export_lines, export_runs
 from keyloom.sources.graphs import checked_pairs, parse_edges, parse_labels
 from keyloom.sources.scratch import Scratch
@@ -46,6 +46,11 @@ def spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.spanning_forest(parse_edges(load(spark, data_dir, "edge_lines")))
 
 
+def bridge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges whose loss would split a component, and how many vertices each would cut off."""
+    return bridges.bridge_edges(parse_edges(load(spark, data_dir, "edge_lines")))
+
+
 def incremental_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline labeling after the edges are merged into it."""
     work = Scratch(spark, "labels")

@@ -17,6 +17,13 @@ def operation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.operation_stats(spark, table_path(data_dir, "kv_history"))
 
 
+def client_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call joined with its retries, and how long the client really waited."""
+    output = Scratch(spark, "requests").path("table")
+    jobs.client_requests(spark, table_path(data_dir, "kv_history"), output)
+    return spark.read.parquet(output)
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail latencies of puts and gets."""
     return history.latency_quantiles(_calls(spark, data_dir))

@@ -101,3 +101,13 @@ UNION ALL SELECT op_id, 'thread_overlap' FROM kv_history
 UNION ALL SELECT op_id, 'repeated_value' FROM kv_history WHERE op = 'put' AND kv_value IS NOT NULL
   QUALIFY kv_value = '' OR count(*) OVER (PARTITION BY kv_key, kv_value) > 1
 """
+
+CLIENT_REQUESTS = """
+WITH calls AS (
+  SELECT *, row_number() OVER w AS place, lag(end_us IS NULL, 1, false) OVER w AS is_retry
+  FROM kv_history WINDOW w AS (PARTITION BY thread_id ORDER BY start_us, op_id))
+SELECT opening.op_id, opening.thread_id, opening.start_us, count(*) AS attempts,
+       max(calls.end_us) - opening.start_us AS wait_us
+FROM calls ASOF JOIN (FROM calls WHERE NOT is_retry) opening USING (thread_id, place)
+GROUP BY opening.op_id, opening.thread_id, opening.start_us
+"""

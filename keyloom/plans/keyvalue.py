@@ -10,7 +10,7 @@ from keyloom.jobs import keyvalue as jobs
 from keyloom.operators import keyvalue, replication, workload
 from keyloom.sources.scratch import Scratch
 from keyloom.sources.tables import load, table_path
-from keyloom.streaming.keyvalue import ReplayReadsStream, ReplicaStream
+from keyloom.streaming.keyvalue import ReplayReadsStream, ReplicaFeedStream, ReplicaStream
 from keyloom.streaming.replay import Replay
 
 # The instants that the queries report on unless given others.
@@ -114,3 +114,24 @@ def stream_replay_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every get, from the state that the same stream's puts have built."""
     with Replay([load(spark, data_dir, "kv_log")], "seq") as replay:
         return replay.feed(ReplayReadsStream.in_scratch(spark))
+
+
+def stream_replica_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write as it was forwarded to a backup, with versions that run on across batches."""
+    with Replay([load(spark, data_dir, "kv_log")], "seq") as replay:
+        return replay.feed(ReplicaFeedStream.in_scratch(spark))
+
+
+def failover_lookup(
+    spark: SparkSession, data_dir: str, joins_at: datetime = BACKUP_JOINS_AT
+) -> DataFrame:
+    """A failover drill: every key of the log, looked up on a backup that joined midway."""
+    work = Scratch(spark, "failover")
+    paths = [work.path(name) for name in ("feed", "replica", "state")]
+    with Replay([load(spark, data_dir, "kv_log")], "seq") as replay:
+        for part in replay.parts:
+            replay.deliver(part)
+            is_last = part == replay.parts[-1]
+            jobs.replicate_log(spark, *replay.inboxes, *paths, joins_at=joins_at, fail_over=is_last)
+    keys = table_path(data_dir, "kv_log")
+    return jobs.lookup_values(spark, keys, work.path("replica"), work.path("answers"))

@@ -104,3 +104,16 @@ SELECT lag(v, 1, 0) OVER (ORDER BY v) + 1 AS first_missing, v - 1 AS last_missin
 FROM (SELECT DISTINCT write_version AS v FROM replica_feed WHERE write_version >= 1)
 QUALIFY missing > 0
 """
+
+FORWARDED_WRITES = f"""
+WITH {_LOG}
+SELECT seq, kv_key, kv_value, row_number() OVER (ORDER BY seq) AS write_version FROM writes
+"""
+
+FAILOVER_ANSWERS = f"""
+SELECT kv_key, coalesce(arg_max(kv_value, seq), '') AS kv_value,
+       max(coalesce(write_version, -1)) FILTER (seq IS NOT NULL) AS write_version,
+       count(seq) > 0 AS found
+FROM (SELECT DISTINCT kv_key FROM kv_log) LEFT JOIN ({BOOTSTRAP_FEED}) USING (kv_key)
+GROUP BY kv_key
+"""

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.jobs import rooms as jobs
-from keyloom.operators import changelog, rooms, visits
-from keyloom.sources.changelog import keyed_records
-from keyloom.sources.schemas import KEYED_RECORDS
+from keyloom.operators import changelog, exposure, rooms, visits
+from keyloom.sources.changelog import follow_published, keyed_records
 from keyloom.sources.scratch import Scratch
-from keyloom.sources.tables import load, read_table, table_path
-from keyloom.streaming.job import start_query
+from keyloom.sources.tables import load, table_path
 from keyloom.streaming.replay import Replay
 from keyloom.streaming.rooms import (
     CapacityAlertStream,
@@ -21,8 +19,9 @@ from keyloom.streaming.rooms import (
     LatestByKeyStream,
     RoomOccupancyStream,
     RoomStatusStream,
-    forward_valid_numbers,
+    TypedChangelogStream,
 )
+from keyloom.streaming.subscriber import SubscriberStream
 
 # The hours that the hourly status covers unless given others.
 FIRST_HOUR = datetime(2024, 3, 4, 1, tzinfo=UTC)
@@ -76,6 +75,11 @@ def overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rooms.overload_episodes(_students(spark, data_dir), _capacities(spark, data_dir))
 
 
+def overload_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was inside each room while it was over capacity, how often, and how crowded it got."""
+    return exposure.overload_exposure(_students(spark, data_dir), _capacities(spark, data_dir))
+
+
 def student_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of a student in a room, with its entry, exit and duration."""
     return visits.student_stays(_students(spark, data_dir))
@@ -95,14 +99,9 @@ def hourly_room_status(
 
 
 def stream_typed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capacity changelog as it is forwarded: only valid records, in plain decimal."""
-    work = Scratch(spark, "capacities")
+    """The capacity changelog as it is forwarded: each valid record once, in plain decimal."""
     with Replay([_capacity_records(spark, data_dir)], "seq") as replay:
-        writer = forward_valid_numbers(*replay.sources, work.path("output"), work.path("state"))
-        for part in replay.parts:
-            replay.deliver(part)
-            start_query(writer).awaitTermination()
-    return read_table(spark, work.path("output"), KEYED_RECORDS).drop("ts")
+        return replay.feed(TypedChangelogStream.in_scratch(spark)).drop("ts")
 
 
 def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +147,17 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscribe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts as a subscriber exports them that knows only the output and falls behind."""
+    publisher = CapacityAlertStream.in_scratch(spark)
+    subscriber = SubscriberStream.in_scratch(spark)
+    with _replay_both(spark, data_dir) as replay:
+        for parts in (replay.parts[:1], replay.parts[1:]):
+            replay.feed(publisher, parts)
+            subscriber.catch_up(follow_published(spark, publisher.output.path))
+    return subscriber.result().toDF("room", "place", "message")
+
+
 def _students(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "student_log")
 

@@ -11,8 +11,8 @@ FROM (SELECT DISTINCT seq, room, capacity AS text,
 """
 
 FORWARDED_CAPACITIES = f"""
-SELECT seq, typed.room AS key, typed.capacity::VARCHAR AS value
-FROM capacity_log JOIN ({TYPED_CAPACITIES}) typed USING (seq) WHERE status IN ('set', 'deleted')
+SELECT seq, room AS key, capacity::VARCHAR AS value
+FROM ({TYPED_CAPACITIES}) WHERE status IN ('set', 'deleted')
 """
 
 _MOVES = """
@@ -130,3 +130,20 @@ SELECT room, as_of, count(*) AS occupancy, capacity,
        coalesce(count(*) > capacity, false) AS overloaded
 FROM places LEFT JOIN caps USING (as_of, room) WHERE room IS NOT NULL GROUP BY room, as_of, capacity
 """
+
+RECEIVED_ALERTS = f"""
+SELECT room, row_number() OVER (PARTITION BY room ORDER BY seq, step) AS place, message
+FROM ({CAPACITY_ALERTS})
+"""
+
+OVERLOAD_EXPOSURE = f"""
+WITH {_STATES},
+visits AS (
+  SELECT student, room, seq, lead(seq) OVER (PARTITION BY student ORDER BY seq) AS left_seq
+  FROM moves)
+SELECT student, v.room, count(*) AS alerts, min(s.seq) AS first_seq,
+       max(occupancy) AS peak_occupancy
+FROM visits v JOIN states s ON s.room = v.room
+WHERE overloaded AND (s.seq, s.step) >= (v.seq, 1) AND coalesce(s.seq < left_seq, true)
+GROUP BY student, v.room
+"""

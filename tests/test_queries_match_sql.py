@@ -68,6 +68,7 @@ BATCH_QUERIES = {
     keyvalue.stale_updates: keyvalue_sql.STALE_UPDATES,
     keyvalue.version_gaps: keyvalue_sql.VERSION_GAPS,
     history.operation_stats: history_sql.OPERATION_STATS,
+    history.client_requests: history_sql.CLIENT_REQUESTS,
     history.outage_windows: history_sql.OUTAGE_WINDOWS,
     history.peak_concurrency: history_sql.PEAK_CONCURRENCY,
     history.validate_history: history_sql.HISTORY_PROBLEMS,
@@ -84,6 +85,7 @@ BATCH_QUERIES = {
     rooms.capacity_alerts: rooms_sql.CAPACITY_ALERTS,
     rooms.alert_records: rooms_sql.ALERT_RECORDS,
     rooms.overload_episodes: rooms_sql.OVERLOAD_EPISODES,
+    rooms.overload_exposure: rooms_sql.OVERLOAD_EXPOSURE,
     rooms.student_stays: rooms_sql.STUDENT_STAYS,
     rooms.room_flows: rooms_sql.ROOM_FLOWS,
     rooms.hourly_room_status: rooms_sql.HOURLY_ROOM_STATUS,
@@ -97,6 +99,8 @@ STREAM_QUERIES = {
     graphs.stream_connected_components: graphs_sql.CONNECTED_COMPONENTS,
     keyvalue.stream_replicate: keyvalue_sql.REPLICA,
     keyvalue.stream_replay_reads: keyvalue_sql.READ_ANSWERS,
+    keyvalue.stream_replica_feed: keyvalue_sql.FORWARDED_WRITES,
+    keyvalue.failover_lookup: keyvalue_sql.FAILOVER_ANSWERS,
     history.stream_throughput: history_sql.THROUGHPUT,
     history.stream_history_audit: history_sql.KEY_VERDICTS,
     rooms.stream_typed_changelog: rooms_sql.FORWARDED_CAPACITIES,
@@ -106,6 +110,7 @@ STREAM_QUERIES = {
     rooms.stream_room_status: rooms_sql.ROOM_STATES,
     rooms.stream_capacity_alerts: rooms_sql.CAPACITY_ALERTS,
     rooms.stream_resume: rooms_sql.ALERTS_OF_BOTH_RUNS,
+    rooms.subscribe_alerts: rooms_sql.RECEIVED_ALERTS,
 }
 
 
