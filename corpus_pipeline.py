@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the columns of ``documents``. ``run`` writes each stage's output as Parquet in the
-shared checkpoint folder, so a lost executor never makes an earlier stage run again.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
+but the last return the columns of ``documents``. ``run`` writes each stage's output as Parquet in
+the shared checkpoint folder, so a lost executor never makes an earlier stage run again.
 
 A document with a null or empty text passes every filter and is packed as a lone end token. One with
 a null id is treated like any other. Repeats of a row are reduced to one with the near duplicates.
