@@ -31,9 +31,9 @@ _REPORTS = (operation_stats, audit_history, client_requests)
 
 
 def public_functions(package: ModuleType) -> dict[str, Callable]:
-    """The public functions of a session that the modules of a package define, by name."""
-    found = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
+    """The public functions of a session that a module, or those of a package, define, by name."""
+    found = pkgutil.iter_modules(getattr(package, "__path__", []), f"{package.__name__}.")
+    modules = [package, *(importlib.import_module(module.name) for module in found)]
     return {
         name: function
         for module in modules
@@ -45,12 +45,12 @@ def public_functions(package: ModuleType) -> dict[str, Callable]:
     }
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+def query(spark: SparkSession, plan: Callable, data_dir: str, output: str) -> None:
     """Run a ready-made query over a folder of the standard tables and write its result."""
-    write_table(public_functions(plans)[name](spark, data_dir), output)
+    write_table(plan(spark, data_dir), output)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: ModuleType = jobs, plans: ModuleType = plans) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__)
     parser.add_argument(
         "--conf",
@@ -69,16 +69,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     query_command = commands.add_parser("query", **_help_texts(query))
     query_command.set_defaults(job=query)
-    names = query_command.add_subparsers(required=True, dest="name", metavar="name")
+    names = query_command.add_subparsers(required=True, metavar="name")
     for name, function in public_functions(plans).items():
         command = names.add_parser(name, **_help_texts(function))
+        command.set_defaults(plan=function)
         command.add_argument("data_dir")
         command.add_argument("output")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
+    arguments = vars((parser or build_parser()).parse_args(argv))
     job, conf = arguments.pop("job"), dict(arguments.pop("conf"))
     try:
         spark = SparkSession.getActiveSession() or build_session(f"keyloom {job.__name__}", conf)
@@ -109,7 +110,7 @@ def _help_texts(function: Callable) -> dict[str, str]:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    parse = {int: int, datetime: _instant, datetime | None: _instant}.get(parameter.annotation, str)
+    parse = _PARSERS.get(parameter.annotation, str)
     option = "--" + parameter.name.replace("_", "-")
     if parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name, type=parse)
@@ -130,3 +131,6 @@ def _instant(text: str) -> datetime:
     """An ISO 8601 time, in UTC unless it names an offset."""
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_PARSERS = {int: int, float: float, datetime: _instant, datetime | None: _instant}

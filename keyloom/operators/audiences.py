@@ -36,5 +36,6 @@ def audience_segments(wide: DataFrame, segments: int = 8, seed: int = 0) -> Data
         lines.select(*kept, vector.alias("features")).write.parquet(scratch.path("table"))
         schema = lines.select(*kept).schema.add("features", VectorUDT())
         vectors = wide.sparkSession.read.schema(schema).parquet(scratch.path("table"))
-        model = KMeans(k=segments, predictionCol="segment", seed=seed).fit(vectors)
+        # The block solver fails on fewer distinct audiences than segments.
+        model = KMeans(k=segments, predictionCol="segment", seed=seed, solver="row").fit(vectors)
         return materialize(model.transform(vectors).select(*kept, "segment"), "segments")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import hypothesis
 import pyarrow as pa
 import pytest
@@ -66,6 +68,20 @@ def test_spanning_forest_over_several_passes(spark, awkward_dir, settings):
     assert_is_spanning_forest(spark, awkward_dir)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_bridges_are_the_edges_whose_removal_splits_a_component(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    edges = {row[1:] for row in rows(parse_edges(load(spark, data_dir, "edge_lines")))}
+    expected = []
+    for src, dst in sorted(edges):
+        others = edges - {(src, dst)} | {(src, src), (dst, dst)}
+        _, labels = join_edges([(0, *edge) for edge in others])
+        if labels[src] != labels[dst]:
+            sizes = Counter(labels.values())
+            expected.append((src, dst, min(sizes[labels[src]], sizes[labels[dst]])))
+    assert expected and rows(graphs.bridge_edges(spark, data_dir)) == expected
+
+
 def test_merging_edges_adds_a_version_and_is_repeatable(spark, tmp_path):
     table = str(tmp_path / "table")
     # Label 1 is only a name, and vertex 6 joins the groups 1 and 2.
