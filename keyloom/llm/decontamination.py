@@ -2,12 +2,13 @@
 
 Both sides are normalised alike: A-Z is lower-cased, a word is a run of ASCII letters, digits and
 characters beyond ASCII, and words are joined by single spaces. Every window of consecutive words of
-a benchmark item is one pattern of the automaton, which each task runs once over its documents. The
-corpus is never shuffled.
+a benchmark item is one pattern of the automaton, which each task runs once over its documents,
+without a shuffle.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections import defaultdict
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
 from keyloom.llm.batches import Words, code_point_offsets, text_udf, within
+from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import SlicedWindow, total
 from keyloom.sources.scratch import materialize
 
@@ -84,14 +86,26 @@ def _matched(
     """Each ``row`` with what all shares of the benchmark have ``found`` in it."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    rows = docs.select(corpus.boxed())
-    for number, items in enumerate(_shares(benchmark, fields, automaton_bytes / window)):
-        found = _scan(corpus.whole_text("row.text"), items, window)
-        if number:
-            rows = materialize(rows, "overlap")
-            found = _combined(F.col("found"), found)
-        rows = rows.withColumn("found", found)
-    return rows
+    shares = _shares(benchmark, fields, automaton_bytes / window)
+    text = corpus.whole_text()
+    rows = docs.select(corpus.boxed(), _scan(text, next(shares), window).alias("found"))
+    further = [_hits_by_text(docs, _scan(text, items, window)) for items in shares]
+    if not further:
+        return rows
+    more = functools.reduce(DataFrame.union, further).groupBy("digest")
+    more = more.agg(F.collect_list("found").alias("more"))
+    keyed = rows.withColumn("digest", F.sha2(corpus.whole_text("row.text"), 256))
+    joined = lookup_join(keyed, more, ["digest"], "left")
+    return joined.withColumn("found", F.coalesce(_combined(F.col("found"), F.col("more")), "found"))
+
+
+def _hits_by_text(docs: DataFrame, found: Column) -> DataFrame:
+    """What a share has ``found``, stored once per ``digest`` of a text that it hits at all."""
+    scanned = docs.select(
+        F.sha2(corpus.whole_text(), 256).alias("digest"), F.explode(F.array(found))
+    )
+    hits = scanned.toDF("digest", "found").where(F.size("found.spans") > 0)
+    return materialize(hits.distinct(), "overlap")
 
 
 def _shares(benchmark: DataFrame, fields: Sequence[str], share_bytes: float) -> Iterator[pa.Table]:
@@ -114,8 +128,8 @@ def _scan(text: Column, items: pa.Table, window: int) -> Column:
     return text_udf(lambda: _Scanner(items, window), _MATCHES)(text)
 
 
-def _combined(one: Column, other: Column) -> Column:
-    """The union of two shares' findings, with spans that touch merged."""
+def _combined(one: Column, others: Column) -> Column:
+    """One share's findings with those of a list of others, merging spans; null without a list."""
 
     def add(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -129,10 +143,10 @@ def _combined(one: Column, other: Column) -> Column:
             .otherwise(F.array_append(spans, span))
         )
 
-    ordered = F.array_sort(F.concat(one.spans, other.spans))
+    ordered = F.array_sort(F.concat(one.spans, F.flatten(others.spans)))
     spans = F.aggregate(ordered, F.array().cast(f"array<{_SPAN}>"), add)
-    item_ids = F.array_sort(F.array_union(one.item_ids, other.item_ids))
-    return one.withField("item_ids", item_ids).withField("spans", spans)
+    item_ids = F.array_sort(F.array_union(one.item_ids, F.flatten(others.item_ids)))
+    return F.when(others.isNotNull(), one.withField("item_ids", item_ids).withField("spans", spans))
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:

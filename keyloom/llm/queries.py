@@ -10,23 +10,18 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
 from keyloom.llm.decontamination import benchmark_overlap
-from keyloom.llm.encoding import encode_documents
 from keyloom.llm.near_duplicates import Similarity, near_duplicate_groups
-from keyloom.llm.packing import cut_pieces, pack_pieces
 from keyloom.llm.passages import repeated_passages
+from keyloom.llm.recipes import documents, is_held_out, packing_plan, toxicity_model, with_checksum
 from keyloom.llm.secret_scan import LEARNED, RULES, find_secrets, labelled_tokens, learn_formats
 from keyloom.llm.sharding import assign_shards
 from keyloom.llm.token_counts import UnigramModel, count_tokens
 from keyloom.llm.token_files import read_token_files, write_token_files
-from keyloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from keyloom.llm.toxicity import score_toxicity
 from keyloom.sources.scratch import Scratch, materialize
-from keyloom.sources.tables import spread
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
-PIECE_VOCABULARY = "piece_bpe_32k.model"
 SHARDS = 24
 _ROW_OVERHEAD_BYTES = 8
-_FOLDS = 5
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +33,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as seekable token files, and describe each from reading them back."""
     path = Scratch(spark, "tokens").path("files")
     docs = corpus.load(spark, data_dir, "documents")
-    write_token_files(docs, path, corpus.tokenizer_file(BYTE_VOCABULARY))
-    return _with_checksum(read_token_files(spark, path))
+    write_token_files(docs, path, corpus.tokenizer_file(corpus.BYTE_VOCABULARY))
+    return with_checksum(read_token_files(spark, path))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +68,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under a model that has not seen a fifth of the labels."""
     return score_toxicity(documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
         "doc_id",
-        _held_out().alias("held_out"),
+        is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
@@ -94,7 +89,7 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, tokens and log-probability under a vocabulary of 32,000 pieces."""
-    model = UnigramModel.from_sentencepiece(corpus.tokenizer_file(PIECE_VOCABULARY))
+    model = UnigramModel.from_sentencepiece(corpus.tokenizer_file(corpus.PIECE_VOCABULARY))
     return count_tokens(documents(spark, data_dir), model)
 
 
@@ -136,28 +131,3 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, dealt out to all cores even if it is a single small file."""
-    return spread(corpus.load(spark, data_dir, "documents"))
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model trained on the labels that are not held out."""
-    labels = corpus.load(spark, data_dir, "labels").where(~_held_out())
-    return train_toxicity(corpus.load(spark, data_dir, "documents"), labels)
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents, carrying a checksum of each piece through the shuffle instead of its ids."""
-    encoded = encode_documents(docs, corpus.tokenizer_file(BYTE_VOCABULARY))
-    return pack_pieces(_with_checksum(cut_pieces(encoded)))
-
-
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

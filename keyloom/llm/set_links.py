@@ -93,7 +93,7 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 def _with_centres(entries: DataFrame, by_token: SaltedJoin) -> DataFrame:
     """``(tile, vertex)``: each block's sets, and the centre of each one's busiest token."""
-    slack = F.struct(F.col("reach") - F.col("size"), "vertex")
+    slack = F.struct(F.col("reach") / F.col("size"), "vertex")
     centres = entries.groupBy("token").agg(
         F.max_by("vertex", slack).alias("centre"), F.count("*").alias("sets")
     )

@@ -84,6 +84,8 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
     step, which keeps it in generated code.
     """
     first = axes[0]
+    # Constant coordinates would be inlined step by step, into an expression of exponential size.
+    cells = cells.select(F.inline(F.array(F.struct("*"))))
     for level in range(bits - 1, 0, -1):
         bit, below = 2**level, 2**level - 1
         for axis in axes:

@@ -10,8 +10,7 @@ from collections import Counter, defaultdict
 
 from tokenizers import Tokenizer
 
-from keyloom.llm.corpus import tokenizer_file
-from keyloom.llm.queries import BYTE_VOCABULARY
+from keyloom.llm.corpus import BYTE_VOCABULARY, tokenizer_file
 
 
 @functools.cache

@@ -4,9 +4,8 @@ import random
 
 import pytest
 
-from keyloom.llm.corpus import tokenizer_file
+from keyloom.llm.corpus import BYTE_VOCABULARY, tokenizer_file
 from keyloom.llm.encoding import encode_documents
-from keyloom.llm.queries import BYTE_VOCABULARY
 from tests.llm.brute_force import token_bytes
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns
 from tests.support import rows

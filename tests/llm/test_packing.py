@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from keyloom.llm import queries
-from keyloom.llm.corpus import tokenizer_file
+from keyloom.llm.corpus import BYTE_VOCABULARY, tokenizer_file
 from keyloom.llm.encoding import encode_documents
 from keyloom.llm.packing import BestFit, SequenceLimits, assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.brute_force import token_bytes
@@ -57,7 +57,7 @@ def test_query_packs_every_token_into_nearly_the_fewest_sequences(spark, small_d
 
 def test_odd_documents_are_cut_and_assembled_without_loss(spark):
     limits = SequenceLimits(tokens=512)
-    encoded = encode_documents(documents(spark, ODD_ROWS), tokenizer_file(queries.BYTE_VOCABULARY))
+    encoded = encode_documents(documents(spark, ODD_ROWS), tokenizer_file(BYTE_VOCABULARY))
     packed = pack_pieces(cut_pieces(encoded, limits), limits)
     placed = rows(packed)
     assert [row[:5] for row in placed] == expected_pieces(ODD_ROWS, 512)

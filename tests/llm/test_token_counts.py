@@ -5,7 +5,7 @@ import functools
 from sentencepiece import SentencePieceProcessor
 
 from keyloom.llm import queries
-from keyloom.llm.corpus import tokenizer_file
+from keyloom.llm.corpus import PIECE_VOCABULARY, tokenizer_file
 from keyloom.llm.token_counts import WORD_MARKER, UnigramModel, count_tokens
 from tests.llm.brute_force import best_segmentation
 from tests.llm.corpora import ODD_ROWS, documents, in_order, read_records, with_clashing_columns
@@ -27,7 +27,7 @@ def expected_counts(records: list[tuple], model: UnigramModel) -> list[tuple]:
 
 
 def test_query_equals_segmenting_every_word_alone(spark, small_dir):
-    path = tokenizer_file(queries.PIECE_VOCABULARY)
+    path = tokenizer_file(PIECE_VOCABULARY)
     records = read_records(small_dir, "documents", "doc_id", "text")
     counted = rows(queries.unigram_token_counts(spark, small_dir))
     assert counted == expected_counts(records, UnigramModel.from_sentencepiece(path))

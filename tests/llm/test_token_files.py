@@ -10,7 +10,7 @@ import zstandard
 
 from keyloom.errors import UnsafeOutput
 from keyloom.llm import queries
-from keyloom.llm.corpus import tokenizer_file
+from keyloom.llm.corpus import BYTE_VOCABULARY, tokenizer_file
 from keyloom.llm.token_files import read_documents, read_token_files, write_token_files
 from tests.llm.brute_force import token_bytes
 from tests.llm.corpora import (
@@ -26,7 +26,7 @@ from tests.support import frame, rows
 
 def write(spark, records, folder, **options):
     docs = with_clashing_columns(documents(spark, records))
-    write_token_files(docs, str(folder), tokenizer_file(queries.BYTE_VOCABULARY), **options)
+    write_token_files(docs, str(folder), tokenizer_file(BYTE_VOCABULARY), **options)
 
 
 def ask(spark, folder, *ids):

@@ -7,7 +7,7 @@ import zlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.llm import queries
+from keyloom.llm import queries, recipes
 from keyloom.llm.lexicon import LexiconMatcher, allowed_edits
 from keyloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.brute_force import edit_distance
@@ -74,7 +74,7 @@ def test_training_finds_the_insults_and_not_their_company(spark):
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     records = [(n, f"{n} " + ("hidden" if is_held_out(n) else "seen")) for n in range(60)]
     data_dir = write_corpus(tmp_path, records, [(n, 1) for n in range(60)])
-    assert set(queries.toxicity_model(spark, data_dir).terms) == {"seen"}
+    assert set(recipes.toxicity_model(spark, data_dir).terms) == {"seen"}
 
 
 def test_query_is_accurate_on_held_out_documents(spark, large_dir):
