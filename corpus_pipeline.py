@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.llm import corpus, queries
+from keyloom.llm import corpus, recipes
 from keyloom.llm.decontamination import drop_contaminated
 from keyloom.llm.near_duplicates import drop_near_duplicates
 from keyloom.llm.secret_scan import labelled_tokens, learn_formats, redact_secrets
@@ -24,7 +24,7 @@ from keyloom.sources.tables import spread
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels takes for toxic."""
-    return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(spread(docs), recipes.toxicity_model(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each document, cut only if it is too long, in sequences of 2,048 tokens."""
-    return queries.packing_plan(docs)
+    return recipes.packing_plan(docs)
 
 
 STAGES = [
