@@ -59,10 +59,8 @@ class Fingerprinter:
             if_unrelated = self.bins * (1 - 2.0**-self.bits)
             return F.when(differing > if_unrelated, 0.0).otherwise(1 - differing / if_unrelated)
 
-        changes = F.transform(
-            self._word_numbers(),
-            lambda word: _stored_word(one, word).bitwiseXOR(_stored_word(other, word)),
-        )
+        words = (_let(fingerprint, self._unpacked) for fingerprint in (one, other))
+        changes = F.zip_with(*words, lambda mine, theirs: mine.bitwiseXOR(theirs))
         return F.aggregate(changes, F.lit(0), count_bins, corrected)
 
     def _shingle_hashes(self, words: Column) -> Column:
@@ -115,6 +113,13 @@ class Fingerprinter:
 
         return F.unhex(F.array_join(F.transform(self._word_numbers(), digits), ""))
 
+    def _unpacked(self, fingerprint: Column) -> Column:
+        def stored_word(number: Column) -> Column:
+            stored = F.substring(fingerprint, number * (_WORD_BITS // 8) + 1, _WORD_BITS // 8)
+            return F.conv(F.hex(stored), 16, 10).cast("bigint")
+
+        return F.transform(self._word_numbers(), stored_word)
+
     def _word_numbers(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.bins * self.bits // _WORD_BITS - 1))
 
@@ -127,8 +132,3 @@ def fingerprint_documents(docs: DataFrame, method: Fingerprinter = Fingerprinter
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often loops inside ``use`` read it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def _stored_word(fingerprint: Column, number: Column) -> Column:
-    stored = F.substring(fingerprint, number * (_WORD_BITS // 8) + 1, _WORD_BITS // 8)
-    return F.conv(F.hex(stored), 16, 10).cast("bigint")

@@ -45,7 +45,10 @@ def test_query_keeps_every_span_of_the_rules(spark, tmp_path, medium_dir):
         spans = rule_spans(text)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        expected.append((doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing, 0))
+        # The digest that was cut too short for its rule still has a learned format.
+        learned = ["learned:93:116"] if text == edge_cases[0] else []
+        checksum = hashlib.sha256(listing.encode()).hexdigest()
+        expected.append((doc_id, *counts, checksum, ",".join([listing, *learned]), len(learned)))
     assert rows(queries.secret_spans(spark, write_corpus(tmp_path, records))) == in_order(expected)
 
 
