@@ -20,7 +20,7 @@ from keyloom.functions.chunk_graphs import local_leaders
 from keyloom.operators.labelings import canonical_labels
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest
-from keyloom.settings import CHUNK_ROWS, setting
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
 MAX_PASSES = 100
@@ -39,14 +39,16 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
     """
     with Scratch(edges.sparkSession, "contraction") as scratch:
         stars = scratch.store(_local_stars(edges, seed=0))
-        merges = []
+        merges, size = [], stars.count()
         for number in range(1, max_passes + 1):
             leaders = stars.groupBy("vertex").agg(F.min_by("leader", "rank").alias("component"))
             merges.append(scratch.store(leaders))
             rays = stars.where("vertex != leader").select("vertex", "leader").toDF("src", "dst")
             smaller = distinct_edges(contract_edges(rays, merges[-1]))
+            # Tasks dwindle with the graph, because only well-filled chunks merge much locally.
+            smaller = smaller.coalesce(size // setting(edges.sparkSession, MIN_HOT_ROWS) + 1)
             stars = scratch.store(_local_stars(smaller, seed=number))
-            if stars.isEmpty():
+            if not (size := stars.count()):
                 break
         else:
             raise NotConverged(f"components are still merging after {max_passes} passes")
