@@ -154,14 +154,15 @@ def _lexicon(
         .orderBy(F.desc("precision"), "word")
         .limit(max_suspects)
     )
-    uses = toxic_uses.join(F.broadcast(suspects), "word")
     for _ in range(_CREDIT_PASSES):
         share = F.col("credit") / F.sum("credit").over(Window.partitionBy("example"))
-        credit = F.sum("share").over(Window.partitionBy("word"))
-        uses = uses.withColumn("share", share).withColumn("credit", credit)
+        shared = toxic_uses.join(F.broadcast(suspects), "word").withColumn("share", share)
+        suspects = shared.groupBy("word", "precision").agg(F.sum("share").alias("credit"))
     weight = F.round(F.col("precision") * F.col("credit") / (F.col("credit") + 1), 6)
-    terms = uses.where(F.col("credit") >= _MIN_CREDIT).select("word", weight.alias("weight"))
-    return dict(terms.distinct().orderBy(F.desc("weight"), "word").limit(max_terms).collect())
+    terms = suspects.where(F.round("credit", 6) >= _MIN_CREDIT).select(
+        "word", weight.alias("weight")
+    )
+    return dict(terms.orderBy(F.desc("weight"), "word").limit(max_terms).collect())
 
 
 def _look_alikes(
