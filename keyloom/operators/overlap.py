@@ -28,6 +28,8 @@ HALF = Fraction(1, 2)
 _SPARSE_SHARE_OF_TILE = 1 / 8
 # Joining on a few more features than needed means that a chance match or two is not a candidate.
 _EXTRA_FEATURES = 2
+# Sets of up to so many tiles' worth of members are compared as arrays, and larger ones by a join.
+_HELD_TILES = 8
 _FINGERPRINT = ["size", "high", "low"]
 
 
@@ -47,16 +49,9 @@ def probable_overlaps(
         for k in itertools.count(2)
         if (1 - threshold) ** (k - 1) * (1 + (k - 1) * threshold) <= miss_rate
     )
-    held = max(depth, setting(members.sparkSession, TILE_ROWS))
+    held = max(depth, _HELD_TILES * setting(members.sparkSession, TILE_ROWS))
     sketches = materialize(_sketches(members, held), "sketches")
-    smallest = F.slice("hashes", 1, depth)
-    firsts = sketches.select("item", "size", smallest.alias("smallest"), F.posexplode(smallest))
-    # A hash that is paired with itself stands for a single shared feature.
-    skip = F.when(_ceil(F.col("size"), threshold) > 1, 2).otherwise(1)
-    buckets = firsts.withColumn(
-        "second", F.explode(F.slice("smallest", F.col("pos") + skip, depth))
-    )
-    buckets = buckets.select("item", "size", F.xxhash64("col", "second").alias("bucket"))
+    buckets = _buckets(sketches, threshold, depth)
     met = _meetings(buckets, buckets, ["bucket"], threshold)
     candidates = materialize(met.select("item", "other", "size", "sizes").distinct(), "candidates")
 
@@ -152,6 +147,20 @@ def _sketches(members: DataFrame, held: int) -> DataFrame:
     )
 
 
+def _buckets(sketches: DataFrame, threshold: Fraction, depth: int) -> DataFrame:
+    """A ``bucket`` for every two of an item's smallest hashes that may be the first it shares."""
+    needed = _ceil(F.col("size"), threshold)
+    reach = F.least(F.col("size") - needed + 2, F.lit(depth)).cast("int")
+    fronts = sketches.select("item", "size", F.slice("hashes", 1, reach).alias("front"))
+    # A hash that is paired with itself stands for a single shared feature.
+    later = F.slice("front", F.col("pos") + F.when(needed > 1, 2).otherwise(1), depth)
+    return (
+        fronts.select("*", F.posexplode("front"))
+        .withColumn("second", F.explode(later))
+        .select("item", "size", F.xxhash64("col", "second").alias("bucket"))
+    )
+
+
 def _meetings(
     larger: DataFrame, smaller: DataFrame, on: list[str], threshold: Fraction
 ) -> DataFrame:

@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from keyloom.operators.skew import MAX_SLICES, sample_for_slicing
 
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
 _UNCUT = -1
+# The start of a text serves as a cut just as well, and bounds the size of the list of cuts.
+_CUT_CHARS = 256
 
 
 class Frame(enum.Enum):
@@ -102,6 +104,8 @@ class Cuts:
         if sample is None:
             return None
         sampled = sample.rows.dropna(subset=list(keys)) if keys else sample.rows
+        texts = [name for name in order if sampled.schema[name].dataType == StringType()]
+        sampled = sampled.withColumns({name: F.left(name, F.lit(_CUT_CHARS)) for name in texts})
         by_key = Window.partitionBy(_KEY_HASH)
         earlier = F.row_number().over(by_key.orderBy(*order)) - 1
         is_hot = F.count("*").over(by_key) > sample.hot_above

@@ -17,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._location.toString()
 
@@ -36,11 +36,9 @@ class Folder:
         if not self.exists():
             return []
         # Joined in the JVM, because fetching the names one by one takes several calls for each.
-        jvm = self._spark._jvm
-        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(
-            self._system.listStatus(self._location)
-        )
-        paths = jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+        jvm, listing = self._spark._jvm, self._system.listStatus(self._location)
+        children = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        paths = getattr(jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
         return sorted(posixpath.basename(path) for path in paths.split("\0") if path)
 
     def create(self) -> Folder:

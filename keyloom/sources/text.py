@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from keyloom.concurrency import together
 from keyloom.sources.files import Folder, replacing
 from keyloom.sources.tables import file_stream, read_table
 
@@ -19,7 +20,7 @@ _SIGNATURE = "\ufeff"
 # Generated ids count the rows of a partition in their low bits.
 _IDS_PER_PARTITION = 2**33
 _GROUP_NAMES = "_groups/names"
-_READABLE_CHARS = 32
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,47}\z"
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -86,18 +87,19 @@ def write_single_file(rows: DataFrame, path: str, sep: str = ",") -> None:
 def write_grouped_lines(lines: DataFrame, path: str, group: str, line_end: str = "\n") -> None:
     """Write ``line`` into one subfolder per value of ``group``, sorted within every file.
 
-    A subfolder is named by the start of the value and a digest; a hidden table has the full names.
+    A subfolder is named by a short, plain value itself, and by the digest of any other. A hidden
+    table tells the value of each.
     """
-    start = F.regexp_replace(F.left(group, F.lit(_READABLE_CHARS)), "[^A-Za-z0-9]", "_")
-    folder = F.concat_ws("-", start, F.sha2(group, 224))
-    names = lines.select(group).distinct().select(
-        folder.alias("folder"), F.col(group).alias("name")
-    )
+    folder = F.when(F.col(group).rlike(_PLAIN_NAME), F.col(group)).otherwise(F.sha2(group, 256))
+    names = lines.select(group).distinct().select(folder, group).toDF("folder", "name")
+    placed = lines.select(folder, _single_line(F.col("line"))).toDF(group, "line")
+    writer = placed.sortWithinPartitions(group, "line").write.mode("append").partitionBy(group)
     with replacing(lines.sparkSession, path) as target:
-        names.write.parquet(f"{target}/{_GROUP_NAMES}")
-        placed = lines.select(folder, _single_line(F.col("line"))).toDF(group, "line")
-        writer = placed.sortWithinPartitions(group, "line").write.mode("append")
-        writer.partitionBy(group).text(target, lineSep=line_end)
+        together(
+            lines.sparkSession,
+            lambda: names.write.parquet(f"{target}/{_GROUP_NAMES}"),
+            lambda: writer.text(target, lineSep=line_end),
+        )
 
 
 def _without_cr(lines: DataFrame) -> DataFrame:
