@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from tokenizers import Tokenizer
 
 from keyloom.llm.corpus import BYTE_VOCABULARY, tokenizer_file
+from tests.llm.corpora import in_order
 
 
 @functools.cache
@@ -24,6 +25,16 @@ def token_bytes(text: str | None, vocabulary: str = BYTE_VOCABULARY) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def expected_pieces(records: list[tuple], longest: int) -> list[tuple]:
+    pieces = []
+    for doc_id, text in records:
+        ids = token_bytes(text)
+        bounds = [0, *reversed(range(len(ids) // 4, 0, -longest))]
+        for piece, (start, end) in enumerate(itertools.pairwise(bounds)):
+            pieces.append((doc_id, piece, start, end - start, ids[4 * start : 4 * end]))
+    return in_order(pieces)
+
+
 def shingles(text: str | None, width: int) -> set[tuple]:
     words = (text or "").encode().lower().split()
     return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {()}

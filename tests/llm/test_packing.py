@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import itertools
 import math
 import random
 import zlib
@@ -13,7 +12,7 @@ from keyloom.llm import queries
 from keyloom.llm.corpus import BYTE_VOCABULARY, tokenizer_file
 from keyloom.llm.encoding import encode_documents
 from keyloom.llm.packing import BestFit, SequenceLimits, assemble_sequences, cut_pieces, pack_pieces
-from tests.llm.brute_force import token_bytes
+from tests.llm.brute_force import expected_pieces
 from tests.llm.corpora import (
     CLASHING,
     ODD_ROWS,
@@ -36,16 +35,6 @@ def sequence_lengths(placed: list[tuple]) -> list[list[int]]:
     return list(sequences.values())
 
 
-def expected_pieces(records: list[tuple], longest: int) -> list[tuple]:
-    pieces = []
-    for doc_id, text in records:
-        ids = token_bytes(text)
-        bounds = [0, *reversed(range(len(ids) // 4, 0, -longest))]
-        for piece, (start, end) in enumerate(itertools.pairwise(bounds)):
-            pieces.append((doc_id, piece, start, end - start, ids[4 * start : 4 * end]))
-    return in_order(pieces)
-
-
 def test_query_packs_every_token_into_nearly_the_fewest_sequences(spark, small_dir):
     packed = rows(queries.packed_sequences(spark, small_dir))
     pieces = expected_pieces(read_records(small_dir, "documents", "doc_id", "text"), 2048)

@@ -10,8 +10,8 @@ import corpus_pipeline
 from keyloom.llm import corpus, queries
 from keyloom.llm.fingerprints import fingerprint_documents
 from keyloom.sources.scratch import materialize
+from tests.llm.brute_force import expected_pieces
 from tests.llm.corpora import ODD_ROWS, edited, in_order, prose, with_clashing_columns, write_corpus
-from tests.llm.test_packing import expected_pieces
 from tests.support import rows
 
 
