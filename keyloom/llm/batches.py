@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # A task works on about this much text at a time, plus at most one longer document.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TEXT_BATCH_BYTES = 2 * SLICE_BYTES
+
+
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task over batches of texts that keeps the memory outside the executor's heap small.
+
+    Unless the session sets a limit of its own, Spark is asked for batches of a few slices. And
+    since a worker outlives its task, what the task has freed is given back to the system.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, _TEXT_BATCH_BYTES)
+
+    @functools.wraps(task, updated=())
+    def run(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
 
 
 def text_udf(
@@ -33,7 +56,7 @@ def text_udf(
             for rows in slices(texts):
                 yield pa.array(compute(texts[rows]), arrow_type)
 
-    return F.arrow_udf(over_texts, sql_type)
+    return F.arrow_udf(frugal(over_texts), sql_type)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from keyloom.llm import corpus
-from keyloom.llm.batches import binaries, raw_bytes, slices, within
+from keyloom.llm.batches import binaries, frugal, raw_bytes, slices, within
 
 ID_BYTES = 4
 
@@ -36,7 +36,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> D
     ``token_ids`` holds little-endian unsigned 32-bit integers: the ids of the whole text, then
     ``end_id``. A null or empty text has only the latter. The vocabulary file travels with the plan.
     """
-    encode = batch_encoder(tokenizer_path, end_id)
+    encode = frugal(batch_encoder(tokenizer_path, end_id))
     return corpus.texts(docs).mapInArrow(encode, "doc_id bigint, n_tokens bigint, token_ids binary")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from keyloom.llm import corpus
-from keyloom.llm.batches import code_point_offsets, not_space, slices
+from keyloom.llm.batches import code_point_offsets, frugal, not_space, slices
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, highest, lowest
 from keyloom.sources.scratch import materialize
@@ -135,7 +135,7 @@ def _outcomes(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     rows = docs.select(corpus.boxed(), corpus.doc_id())
     marked = lookup_join(rows, _shared_chunks(docs, chunking), ["doc_id"], "left")
-    outcome = F.arrow_udf(excise, sql_type)("row.text", "shared", "borrowed")
+    outcome = F.arrow_udf(frugal(excise), sql_type)("row.text", "shared", "borrowed")
     return marked.withColumn("outcome", outcome)
 
 
@@ -154,7 +154,7 @@ def _shared_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     texts = corpus.texts(docs).dropna()
     chunks = materialize(
-        texts.mapInArrow(digests, "doc_id bigint, high bigint, low bigint"), "chunks"
+        texts.mapInArrow(frugal(digests), "doc_id bigint, high bigint, low bigint"), "chunks"
     )
     holders = SlicedWindow.fit(chunks, ["high", "low"], ["doc_id"]).scan(
         chunks, {"first": lowest("doc_id", Frame.WHOLE), "last": highest("doc_id", Frame.WHOLE)}

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from keyloom.errors import UnsafeOutput
 from keyloom.llm import corpus
-from keyloom.llm.batches import SLICE_BYTES
+from keyloom.llm.batches import SLICE_BYTES, frugal
 from keyloom.llm.encoding import ID_BYTES, batch_encoder
 from keyloom.llm.frames import FrameReader, FrameWriter
 from keyloom.operators.skew import lookup_join
@@ -69,7 +69,7 @@ def write_token_files(
     ranges = corpus.texts(docs).repartitionByRange(task_count(spark), *order)
     encode = batch_encoder(tokenizer_path, end_id)
     written = ranges.sortWithinPartitions(*order).mapInArrow(
-        lambda batches: write(encode(batches)), _FILES
+        frugal(lambda batches: write(encode(batches))), _FILES
     )
     files = materialize(written.withColumn("place", F.monotonically_increasing_id()), "token-files")
     summed = SlicedWindow.fit(files, [], ["place"]).scan(files, {"end": total("tokens")})
