@@ -8,6 +8,7 @@ at which a word ends holds its token count. Nothing is shuffled.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ WORD_MARKER = "▁"
 # Costs are whole millionths of a nat, so ties are exact and sums do not depend on their order.
 _UNITS_PER_NAT = 10**6
 _TOKEN_BITS = 32
-_CODE_POINT_BITS = 21
+_MAX_MEMOISED_STEPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,68 +57,105 @@ class UnigramModel:
         return cls({piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)})
 
 
-def count_tokens(docs: DataFrame, model: UnigramModel, trie_nodes: int = 500_000) -> DataFrame:
+def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """``(doc_id, n_words, n_tokens, log_probability)`` of each text's likeliest segmentation.
 
     Of equally likely segmentations, the one with fewer tokens counts. A null or blank text has zero
-    of everything. A task starts a new trie when one exceeds ``trie_nodes``, which changes no
-    result.
+    of everything.
     """
     counts = text_udf(
-        lambda: _PrefixTrie(model, trie_nodes).count,
+        lambda: functools.partial(_count, _Matcher(model)),
         "struct<n_words: bigint, n_tokens: bigint, log_probability: double>",
     )
     counted = docs.select(corpus.doc_id(), counts(corpus.whole_text()).alias("counts"))
     return counted.select("doc_id", "counts.*")
 
 
-class _PrefixTrie:
-    """Forward scores of pre-token prefixes. A score has the cost in its high bits, then tokens."""
+def _count(matcher: _Matcher, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    order = pc.sort_indices(words.dictionary)
+    order = order.filter(pc.not_equal(words.dictionary.take(order), ""))
+    scores = _terminal_scores(words.dictionary.take(order).to_pylist(), matcher)
+    terminals = np.zeros((len(words.dictionary), 3), np.int64)
+    terminals[order] = np.reshape(
+        [(1, *divmod(score, 2**_TOKEN_BITS)) for score in scores], (-1, 3)
+    )
+
+    running = np.cumsum(terminals.T.take(words.indices, axis=1), axis=1)
+    n_words, costs, n_tokens = np.diff(np.pad(running, ((0, 0), (1, 0)))[:, split.offsets])
+    return zip(n_words.tolist(), n_tokens.tolist(), (-costs / _UNITS_PER_NAT).tolist())
+
+
+def _terminal_scores(words: list[str], matcher: _Matcher) -> Iterator[int]:
+    """Insert sorted, distinct words into a trie, and give the score of each one's last node.
 
-    def __init__(self, model: UnigramModel, max_nodes: int):
-        pieces = model.log_probabilities
-        # Endings of pieces that are not pieces themselves score 0: a longer match may still follow.
-        self._endings = {piece[cut:]: 0 for piece in pieces for cut in range(1, len(piece))}
-        self._endings.update({piece: _one_token(value) for piece, value in pieces.items()})
+    A word branches off the path of the one before it, and no later word returns to what it leaves.
+    So only the open path is held, and every node is computed once.
+    """
+    marker = matcher.start()[WORD_MARKER]
+    states, forward, previous = [marker], [0, marker.pieces[0][1]], ""
+    for word in words:
+        depth = 0
+        for mine, theirs in zip(word, previous):
+            if mine != theirs:
+                break
+            depth += 1
+        del states[depth + 1 :], forward[depth + 2 :]
+        state, previous = states[-1], word
+        for character in word[depth:]:
+            state, best = state[character], None
+            for back, score in state.pieces:
+                score += forward[back]
+                if best is None or score < best:
+                    best = score
+            states.append(state)
+            forward.append(best)
+        yield forward[-1]
+
+
+class _Matcher:
+    """An automaton, built as it is used, whose state lists the pieces that a prefix ends with.
+
+    A score has the cost in its high bits and the number of tokens in its low ones.
+    """
+
+    def __init__(self, model: UnigramModel):
+        self._scores = {
+            piece: _one_token(value) for piece, value in model.log_probabilities.items()
+        }
+        self._starts = {piece[: end + 1] for piece in self._scores for end in range(len(piece))}
         self._byte = _one_token(model.byte_log_probability)
-        self._max_nodes = max_nodes
-        self._children: dict[int, int] = {}
-        self._scores = [0]
-
-    def count(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        terminals = [
-            (1, *divmod(self._insert(WORD_MARKER + word), 2**_TOKEN_BITS)) if word else (0, 0, 0)
-            for word in words.dictionary.to_pylist()
-        ]
-        by_word = np.array(terminals, np.int64).reshape(-1, 3)[words.indices.to_numpy()]
-        running = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(by_word, axis=0)])
-        n_words, costs, n_tokens = np.diff(running[split.offsets.to_numpy()], axis=0).T
-        return zip(n_words.tolist(), n_tokens.tolist(), (-costs / _UNITS_PER_NAT).tolist())
-
-    def _insert(self, word: str) -> int:
-        """The score of a pre-token. Only the nodes that it adds to the trie are computed."""
-        if len(self._scores) > self._max_nodes:
-            self._children, self._scores = {}, [0]
-        children, scores, endings = self._children, self._scores, self._endings
-        node, forward = 0, [0]
-        for end, character in enumerate(word, 1):
-            edge = node << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
-            if node is None:
-                alone = endings.get(character) or self._byte * len(character.encode())
-                best = forward[-1] + alone
-                for start in range(end - 2, -1, -1):
-                    piece = endings.get(word[start:end])
-                    if piece is None:
-                        break
-                    if piece and forward[start] + piece < best:
-                        best = forward[start] + piece
-                node = children[edge] = len(scores)
-                scores.append(best)
-            forward.append(scores[node])
-        return forward[-1]
+        self._states: dict[str, _State] = {}
+        self._steps = 0
+
+    def start(self) -> _State:
+        if self._steps > _MAX_MEMOISED_STEPS:
+            self._states, self._steps = {}, 0
+        return _State(self, "", [])
+
+    def state_after(self, text: str) -> _State:
+        """The state of a text is that of its longest ending with which some piece starts."""
+        self._steps += 1
+        while len(text) > 1 and text not in self._starts:
+            text = text[1:]
+        if text not in self._states:
+            alone = self._scores.get(text[-1], self._byte * len(text[-1].encode()))
+            longer = [back for back in range(-len(text), -1) if text[back:] in self._scores]
+            pieces = [(-1, alone), *((back, self._scores[text[back:]]) for back in longer)]
+            self._states[text] = _State(self, text, pieces)
+        return self._states[text]
+
+
+class _State(dict):
+    """Maps a character to the next state. ``pieces`` has minus each one's length, and its score."""
+
+    def __init__(self, matcher: _Matcher, ending: str, pieces: list[tuple[int, int]]):
+        self._matcher, self._ending, self.pieces = matcher, ending, pieces
+
+    def __missing__(self, character: str) -> _State:
+        self[character] = self._matcher.state_after(self._ending + character)
+        return self[character]
 
 
 def _one_token(log_probability: float) -> int:

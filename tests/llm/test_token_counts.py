@@ -37,10 +37,12 @@ def test_query_equals_segmenting_every_word_alone(spark, small_dir):
     assert 0.9 < sum(row[2] for row in counted) / sum(map(len, own)) < 1.1
 
 
-def test_odd_rows_with_a_trie_that_keeps_filling_up(spark):
+def test_odd_rows_with_a_matcher_that_keeps_filling_up(spark, monkeypatch):
+    monkeypatch.setattr("keyloom.llm.batches.SLICE_BYTES", 64)
+    monkeypatch.setattr("keyloom.llm.token_counts._MAX_MEMOISED_STEPS", 50)
     pieces = {"▁": -1.0, "a": -2.0, "b": -2.0, "ba": -4.0, "xx": -1.0, "xxx": -2.5, "▁keli": -3.0}
     model = UnigramModel(pieces, byte_log_probability=-5.0)
-    counted = count_tokens(with_clashing_columns(documents(spark, ODD_ROWS)), model, trie_nodes=50)
+    counted = count_tokens(with_clashing_columns(documents(spark, ODD_ROWS)), model)
     assert rows(counted) == expected_counts(ODD_ROWS, model)
 
 
