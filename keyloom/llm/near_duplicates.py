@@ -28,6 +28,7 @@ from keyloom.llm.set_links import in_blocks, linked_components
 from keyloom.operators.components import connected_components
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import SlicedWindow, first_per_group, lowest
+from keyloom.settings import CHUNK_ROWS, setting
 from keyloom.sources.scratch import materialize
 
 _ROW_KEY = ["id_key", "text_key"]
@@ -97,7 +98,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("vertex", F.monotonically_increasing_id()),
         "distinct-sets",
     )
-    candidates = in_blocks(_neighbourhoods(sets)).select("*", *(f"first.{key}" for key in _ROW_KEY))
+    neighbours = _neighbourhoods(sets)
+    candidates = in_blocks(neighbours).select("*", *(f"first.{key}" for key in _ROW_KEY))
+    # While these fixed-width rows fit in a task, the texts without neighbours need no shuffle.
+    if neighbours.count() <= setting(docs.sparkSession, CHUNK_ROWS):
+        candidates = F.broadcast(candidates)
     labels = linked_components(_with_shingles(candidates, texts, similarity), similarity.percent)
 
     labelled = sets.join(labels, "vertex", "left").select(
