@@ -53,18 +53,12 @@ def benchmark_overlap(
     one pass over the corpus for each such share, with the same result.
     """
     found = _matched(corpus.texts(docs), benchmark, fields, window, automaton_bytes)
+    n_hit = F.aggregate(
+        "found.spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
+    )
+    spans = F.transform("found.spans", lambda span: span.dropFields("first_word", "end_word"))
     return found.select(
-        "row.doc_id",
-        "found.n_words",
-        F.aggregate(
-            "found.spans", F.lit(0).cast(
-                "bigint"
-            ), lambda n, span: n + span.end_word - span.first_word
-        ).alias("n_hit"),
-        "found.item_ids",
-        F.transform("found.spans", lambda span: span.dropFields("first_word", "end_word")).alias(
-            "spans"
-        ),
+        "row.doc_id", "found.n_words", n_hit.alias("n_hit"), "found.item_ids", spans.alias("spans")
     )
 
 

@@ -88,11 +88,7 @@ def train_toxicity(
     Without toxic examples the lexicon is empty and no text is toxic.
     """
     examples = _examples(docs, labels, max_examples)
-    distinct_words = text_udf(
-        lambda: lambda texts: [
-            list(set(_words(text))) for text in texts.to_pylist()
-        ], "array<string>"
-    )
+    distinct_words = text_udf(lambda: _distinct_words, "array<string>")
     uses = examples.select(
         "example", "toxic", F.explode_outer(distinct_words(F.col("text"))).alias("word")
     ).dropna()
@@ -211,6 +207,10 @@ def _words(text: str) -> list[str]:
     return " ".join(re.findall(WORD, text)).lower().split()
 
 
+def _distinct_words(texts: pa.Array) -> list[list[str]]:
+    return [list(set(_words(text))) for text in texts.to_pylist()]
+
+
 class _HitFinder:
     """Gives the number of words and the hits of each text, matching a distinct word only once."""
 
