@@ -73,10 +73,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, also if that row is repeated."""
-    kept = _groups(docs, similarity).where("kept").select(*_ROW_KEY).distinct()
-    rows = first_per_group(docs.select(corpus.boxed(), *_row_key()), _ROW_KEY, ["id_key"], 1)
-    return corpus.unboxed(rows.join(kept, _ROW_KEY, "left_semi"))
+    """One row of each group of ``near_duplicate_groups``, also if that row is repeated.
+
+    The rows themselves are shuffled only if some are repeated, or too many go to list in a task.
+    """
+    goes, repeats = ~F.col("kept"), F.col("count") > 1
+    counted = _groups(docs, similarity).groupBy(*_ROW_KEY, "kept").count()
+    copies = materialize(counted.where(goes | repeats), "copies")
+    rows = docs.select(corpus.boxed(), *_row_key())
+    if not copies.where(repeats).isEmpty():
+        rows = first_per_group(rows, _ROW_KEY, ["id_key"], 1)
+    dropped = copies.where(goes).select(*_ROW_KEY)
+    if _fits_in_a_task(dropped):
+        dropped = F.broadcast(dropped)
+    return corpus.unboxed(rows.join(dropped, _ROW_KEY, "left_anti"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -100,8 +110,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     neighbours = _neighbourhoods(sets)
     candidates = in_blocks(neighbours).select("*", *(f"first.{key}" for key in _ROW_KEY))
-    # While these fixed-width rows fit in a task, the texts without neighbours need no shuffle.
-    if neighbours.count() <= setting(docs.sparkSession, CHUNK_ROWS):
+    if _fits_in_a_task(neighbours):
         candidates = F.broadcast(candidates)
     labels = linked_components(_with_shingles(candidates, texts, similarity), similarity.percent)
 
@@ -120,6 +129,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _fits_in_a_task(keys: DataFrame) -> bool:
+    """Whether stored rows of a fixed width may be broadcast, which spares the texts a shuffle."""
+    return keys.count() <= setting(keys.sparkSession, CHUNK_ROWS)
+
+
 def _row_key() -> list[Column]:
     """Two columns, never null, that tell rows apart unless both their id and their text agree."""
     doc_id = F.col("doc_id").cast("bigint")

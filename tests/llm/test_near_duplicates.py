@@ -5,7 +5,7 @@ import pytest
 
 from keyloom.llm import near_duplicates, queries, set_links
 from keyloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from keyloom.settings import MIN_HOT_ROWS, TILE_ROWS
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, TILE_ROWS
 from tests.llm.brute_force import duplicate_groups, jaccard, shingles
 from tests.llm.corpora import (
     CLASHING,
@@ -64,6 +64,16 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(found) == in_order((*record, *CLASHING) for record in kept)
 
 
+@pytest.mark.parametrize("room, shuffled", [(20, False), (19, True)])
+def test_texts_are_shuffled_only_if_too_many_go(spark, settings, capsys, room, shuffled):
+    settings({CHUNK_ROWS: room, "spark.sql.autoBroadcastJoinThreshold": -1})
+    records = [(number, prose(number % 5, 30)) for number in range(25)]
+    found = drop_near_duplicates(documents(spark, records))
+    found.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
+    assert rows(found) == in_order(records[:5])
+
+
 def test_bands_agree_as_often_as_the_similarity_predicts():
     similarity = Similarity(3, 50, band_permutations=1)
     pairs = [(prose(seed, 300), edited(prose(seed, 300), seed, 20)) for seed in range(100)]
