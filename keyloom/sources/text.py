@@ -1,7 +1,7 @@
 """Line-oriented text files. Nothing is quoted, escaped or trimmed.
 
-A U+FEFF that opens a file is the signature of UTF-8 and no part of its text. A delimited file whose
-text starts with that character is therefore written with a signature before it.
+A U+FEFF that opens a file is the signature of UTF-8 and no part of its text. A file whose text
+starts with that character is therefore written with a signature before it.
 """
 
 from __future__ import annotations
@@ -93,13 +93,38 @@ def write_grouped_lines(lines: DataFrame, path: str, group: str, line_end: str =
     folder = F.when(F.col(group).rlike(_PLAIN_NAME), F.col(group)).otherwise(F.sha2(group, 256))
     names = lines.select(group).distinct().select(folder, group).toDF("folder", "name")
     placed = lines.select(folder, _single_line(F.col("line"))).toDF(group, "line")
-    writer = placed.sortWithinPartitions(group, "line").write.mode("append").partitionBy(group)
+    looks_signed = F.col("line").startswith(_SIGNATURE)
+    plain = placed.where(~looks_signed.eqNullSafe(True)).sortWithinPartitions(group, "line")
+    ambiguous = placed.where(looks_signed)
     with replacing(lines.sparkSession, path) as target:
-        together(
+
+        def write(rows: DataFrame) -> None:
+            rows.write.mode("append").partitionBy(group).text(target, lineSep=line_end)
+
+        *_, all_plain = together(
             lines.sparkSession,
             lambda: names.write.parquet(f"{target}/{_GROUP_NAMES}"),
-            lambda: writer.text(target, lineSep=line_end),
+            lambda: write(plain),
+            ambiguous.isEmpty,
         )
+        if not all_plain:
+            write(_signed_per_file(ambiguous, group))
+
+
+def _signed_per_file(lines: DataFrame, group: str) -> DataFrame:
+    """Sort each task's lines, and put a signature before the first that it has of each group."""
+
+    def sign(batches):
+        previous = None
+        for batch in batches:
+            opens_file = batch[group] != batch[group].shift(fill_value=previous)
+            previous = batch[group].iloc[-1]
+            yield batch.assign(signed=batch["line"].mask(opens_file, _SIGNATURE + batch["line"]))
+
+    schema = StructType(lines.schema.fields[:]).add("signed", "string")
+    signed = lines.sortWithinPartitions(group, "line").mapInPandas(sign, schema)
+    # Spark no longer knows the order, and the writer's own sort would be by group alone.
+    return signed.sortWithinPartitions(group, "line", F.length("signed").desc()).drop("line")
 
 
 def _without_cr(lines: DataFrame) -> DataFrame:

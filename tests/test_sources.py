@@ -174,3 +174,13 @@ def test_kafka_locations():
     }
     with pytest.raises(ValueError):
         changelog.kafka_options("kafka://one:9092", "topic")
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_grouped_lines_keep_a_leading_signature_character(spark, tmp_path, settings, tasks):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    lines = ["\ufeff", "\ufeff1 2", "\ufeff1 2", "\ufeff3 4", "\ufeff\ufeff5 6"]
+    records = [(run, line) for run in ("first", "second") for line in lines] + [("first", "7 8")]
+    table = frame(spark, records, "run string, line string").repartition(tasks)
+    text.write_grouped_lines(table, str(tmp_path / "runs"), "run")
+    assert rows(text.read_grouped_lines(spark, str(tmp_path / "runs"), "run")) == sorted(records)
