@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyloom.functions import cells, integers, parsing
-from keyloom.functions.tiles import multiply_tile
+from keyloom.functions.tiles import best_in_tile, multiply_tile
 from tests.support import frame, rows
 
 
@@ -96,3 +96,21 @@ def test_a_tile_multiplies_each_pair_once(first, second, meets_itself):
         for row, col in itertools.combinations(range(len(vectors)), 2)
         if on_rows[row] and on_cols[col]
     ]
+
+
+_PROFILES = st.lists(st.frozensets(st.integers(0, 6), min_size=1), max_size=12)
+
+
+@hypothesis.settings(deadline=None)
+@hypothesis.given(_PROFILES.filter(bool).map(set), _PROFILES, st.integers(1, 5))
+def test_a_tile_keeps_the_best_others_of_each_profile(asking, offered, count):
+    tile = {
+        "profile": pa.array(map(sorted, [*asking, *offered]), pa.list_(pa.int32())),
+        "other": pa.array([None] * len(asking) + list(range(len(offered))), pa.int64()),
+    }
+    expected = []
+    for profile in asking:
+        ranked = sorted((-len(profile & theirs), other) for other, theirs in enumerate(offered))
+        expected += [(sorted(profile), other, -score) for score, other in ranked[:count] if score]
+    found = best_in_tile(pa.table(tile), count).to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)

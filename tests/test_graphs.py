@@ -14,6 +14,7 @@ from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_forest, local_leaders
 from keyloom.jobs import graphs as jobs
 from keyloom.operators.components import connected_components
+from keyloom.operators.forest import spanning_forest
 from keyloom.plans import graphs
 from keyloom.settings import CHUNK_ROWS
 from keyloom.sources.catalog import label_table
@@ -68,6 +69,12 @@ def test_spanning_forest_over_several_passes(spark, awkward_dir, settings):
     assert_is_spanning_forest(spark, awkward_dir)
 
 
+def test_an_unfinished_forest_raises_instead_of_ending_in_one_task(spark):
+    edges = spark.sql("VALUES (1L, 1L, 2L), (2L, 3L, 4L), (3L, 2L, 3L) AS edges(line_id, src, dst)")
+    with pytest.raises(NotConverged):
+        spanning_forest(edges, max_passes=1)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_bridges_are_the_edges_whose_removal_splits_a_component(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
