@@ -90,6 +90,12 @@ def code_point_offsets(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray
     return byte_offsets - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), byte_offsets)
 
 
+def covered_runs(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The starts and the ends of the maximal runs that a set of intervals covers."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.flatnonzero(np.diff(np.cumsum(opened) > 0, prepend=False)).reshape(-1, 2).T
+
+
 class Words(NamedTuple):
     """The words of a slice of texts. Text ``i`` has those from ``firsts[i]`` to ``firsts[i+1]``."""
 
@@ -101,14 +107,17 @@ class Words(NamedTuple):
     firsts: np.ndarray
 
     @classmethod
-    def split(cls, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -> Words:
-        """Lower-case A-Z and find the runs of bytes that ``in_word`` accepts.
+    def split(
+        cls, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray], fold_case: bool = True
+    ) -> Words:
+        """Lower-case A-Z, unless told not to, and find the runs of bytes that ``in_word`` accepts.
 
         ``data`` holds the texts between ``bounds``, each with a space after it.
         """
         data, bounds = raw_bytes(texts)
         data = np.insert(data, bounds[1:], ord(" "))
-        data |= within(data, "A", "Z").view(np.uint8) << 5
+        if fold_case:
+            data |= within(data, "A", "Z").view(np.uint8) << 5
         bounds = bounds + np.arange(len(bounds))
         inside = in_word(data)
         edges = np.flatnonzero(np.diff(inside, prepend=False))

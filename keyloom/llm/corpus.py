@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
 }
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -38,6 +40,17 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A short text with only A-Z lower-cased. Translating is slow, so it is done only if needed."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
+
+
+def spaced_words(text: Column) -> Column:
+    """The words between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Just ``(doc_id, text)``, so that no other column can clash with an operator's own."""
     return docs.select(doc_id(), whole_text().alias("text"))

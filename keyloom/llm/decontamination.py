@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
-from keyloom.llm.batches import Words, code_point_offsets, text_udf, within
+from keyloom.llm.batches import Words, code_point_offsets, covered_runs, text_udf, within
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import SlicedWindow, total
 from keyloom.sources.scratch import materialize
@@ -186,15 +186,9 @@ class _Scanner:
                 continue
             last_spaces, patterns = np.array(matches).T
             after = np.searchsorted(spaces, spaces[first] + last_spaces) - first
-            runs = _covered_runs(after - self._widths[patterns], after, end - first)
+            runs = covered_runs(after - self._widths[patterns], after, end - first)
             begin, stop = words.bounds[row : row + 2]
             offsets = np.stack([words.starts[first + runs[0]], words.ends[first + runs[1] - 1]])
             offsets = code_point_offsets(words.data[begin:stop], offsets - begin)
             items = set().union(*(self._owners[pattern] for pattern in set(patterns.tolist())))
             yield end - first, sorted(items), list(zip(*runs.tolist(), *offsets.tolist()))
-
-
-def _covered_runs(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """The starts and the ends of the maximal runs that a set of intervals covers."""
-    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.flatnonzero(np.diff(np.cumsum(opened) > 0, prepend=False)).reshape(-1, 2).T

@@ -10,11 +10,14 @@ from keyloom.llm import (
     near_duplicates,
     packing,
     passages,
+    periodic_runs,
     secret_scan,
     sharding,
+    spelling,
     token_counts,
     token_files,
     toxicity,
+    url_filter,
 )
 from keyloom.llm.encoding import encode_documents
 from keyloom.llm.fingerprints import Fingerprinter, fingerprint_documents
@@ -69,6 +72,36 @@ def redact_secrets(
     return write_table(secret_scan.redact_secrets(rows, formats), output)
 
 
+def drop_blocked_urls(
+    spark: SparkSession, pages: str, allow: str, block: str, output: str, *, threshold: float = 0.5
+) -> DataFrame:
+    """Write the pages that comma-separated host/path rules allow, or whose URLs look like those."""
+    rules = [
+        url_filter.Rule(host, slash + path, verdict)
+        for verdict, listed in ((url_filter.BLOCK, block), (url_filter.ALLOW, allow))
+        for host, slash, path in (rule.partition("/") for rule in listed.split(",") if rule)
+    ]
+    rows = spark.read.parquet(pages)
+    model = url_filter.train_url_model(url_filter.ruled_examples(rows, rules))
+    return write_table(url_filter.drop_blocked(rows, rules, model, threshold), output)
+
+
+def collapse_periodic_runs(
+    spark: SparkSession, docs: str, output: str, *, words: int = 24, repeats: int = 3
+) -> DataFrame:
+    """Write every document with each looping stretch of words cut back to its first turn."""
+    limits = periodic_runs.RunLimits(words, repeats)
+    return write_table(periodic_runs.collapse_runs(_read(spark, docs), limits), output)
+
+
+def group_spellings(
+    spark: SparkSession, docs: str, output: str, *, min_letters: int = 5, min_count: int = 3
+) -> DataFrame:
+    """Write each word of the documents with the commoner spelling that it is a variant of."""
+    runs = spelling.letter_runs(_read(spark, docs), min_letters=min_letters)
+    return write_table(spelling.group_spellings(runs, min_letters, min_count), output)
+
+
 def fingerprint(
     spark: SparkSession, docs: str, output: str, *, bins: int = 128, bits: int = 8
 ) -> DataFrame:

@@ -8,20 +8,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.integers import truncating_div
 from keyloom.llm import corpus
 from keyloom.llm.decontamination import benchmark_overlap
 from keyloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from keyloom.llm.passages import repeated_passages
+from keyloom.llm.periodic_runs import find_runs
 from keyloom.llm.recipes import documents, is_held_out, packing_plan, toxicity_model, with_checksum
 from keyloom.llm.secret_scan import LEARNED, RULES, find_secrets, labelled_tokens, learn_formats
 from keyloom.llm.sharding import assign_shards
 from keyloom.llm.token_counts import UnigramModel, count_tokens
 from keyloom.llm.token_files import read_token_files, write_token_files
 from keyloom.llm.toxicity import score_toxicity
+from keyloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, ruled_examples, train_url_model
 from keyloom.sources.scratch import Scratch, materialize
 
 SHARDS = 24
 _ROW_OVERHEAD_BYTES = 8
+URL_RULES = (
+    Rule("com", "/", ALLOW),
+    Rule("example.com", "/en/", BLOCK),
+    Rule("www.example.com", "/en/", ALLOW),
+    Rule("net", "/es/", BLOCK),
+    Rule("net", "/fr/", BLOCK),
+)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +141,33 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by a rule, or else by models of the URLs that rules decide."""
+    pages = corpus.load(spark, data_dir, "pages").select("page_id", "url")
+    model = train_url_model(ruled_examples(pages, URL_RULES))
+    return judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the first with most repeats, and its words without them."""
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run.words * best.period > best.words * run.period, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.first_word, run.words, run.period), F.lit("\n"))
+
+    found = find_runs(docs).withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated))
+    top, kept = F.col("top"), F.array_join(corpus.spaced_words(F.col("collapsed")), " ")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        top.first_word.alias("start"),
+        top.words.alias("length"),
+        top.period.alias("period"),
+        truncating_div(1000 * top.words, top.period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(kept, 256).alias("collapsed_sha256"),
+    )

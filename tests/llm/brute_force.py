@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import itertools
+import math
 import re
 import struct
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 from tokenizers import Tokenizer
 
@@ -98,3 +101,80 @@ def best_segmentation(word: str, pieces: dict[str, float], byte: float) -> tuple
             options.append((best[-1][0] + size * round(-1e6 * byte), best[-1][1] + size))
         best.append(min(options))
     return best[-1]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", (text or "").encode().lower().decode())
+
+
+def spelling_groups(occurrences: list[str], min_letters: int = 5) -> list[tuple]:
+    """Tries every edit of every word that has another of about its length."""
+    counts = {w: n for w, n in Counter(occurrences).items() if len(w) >= min_letters and n >= 3}
+    alphabet, lengths = set("".join(counts)), Counter(map(len, counts))
+    near = {word: set() for word in counts}
+    for word in counts:
+        letters = ["", *(alphabet if lengths[len(word)] > 1 else ())]
+        for at, letter in itertools.product(range(len(word)), letters):
+            if (other := word[:at] + letter + word[at + 1 :]) in counts and other != word:
+                near[word].add(other)
+                near[other].add(word)
+    best = {word: min(near[word], key=lambda w: (-counts[w], w), default=None) for word in counts}
+    forms = {word: form for word, form in best.items() if counts.get(form, 0) >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )
+
+
+def periodic_runs(words: list, min_words: int = 24) -> list[tuple[int, int, int]]:
+    """``(start, period, length)`` of every run, by trying each period at each word."""
+    smallest = {}
+    for period in range(1, len(words) // 3 + 1):
+        agree = bytes(one == other for one, other in zip(words, words[period:]))
+        for match in re.finditer(b"\1+", agree):
+            if len(match[0]) + period >= max(min_words, 3 * period):
+                smallest.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted((start, period, length) for (start, length), period in smallest.items())
+
+
+def run_report(words: list[str]) -> tuple:
+    runs = periodic_runs(words)
+    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    tops = [(start, length, period, 1000 * length // period) for start, period, length in runs]
+    top = max(tops, key=lambda run: Fraction(run[1], run[2]), default=[None] * 4)
+    listing = "".join(f"{start},{length},{period}\n" for start, period, length in runs)
+    kept = " ".join(word for at, word in enumerate(words) if at not in dropped)
+    return len(runs), *top, sha256(listing), sha256(kept)
+
+
+def spaced_words(text: str | None) -> list[str]:
+    return [word.decode() for word in (text or "").encode().split()]
+
+
+def log_likelihood(text: str, examples: list[str], order: int, min_context: int) -> float:
+    """Per character, under an interpolated Witten-Bell model of the examples."""
+
+    def events(string: str) -> list[tuple[str, str]]:
+        marked = "\x02" * order + string + "\x03"
+        return [(marked[at - order : at], marked[at]) for at in range(order, len(marked))]
+
+    following = defaultdict(Counter)
+    for context, character in itertools.chain.from_iterable(map(events, examples)):
+        for dropped in range(order + 1):
+            following[context[dropped:]][character] += 1
+    total = 0.0
+    for context, character in events(text):
+        chance = 1 / 0x110000
+        for dropped in reversed(range(order + 1)):
+            if (seen := following[context[dropped:]]).total() >= min_context:
+                chance = (seen[character] + len(seen) * chance) / (seen.total() + len(seen))
+        total += math.log(chance)
+    return total / (len(text) + 1)

@@ -18,7 +18,7 @@ _SYLLABLES = "ba ke li mo nu ra se ti vo zu ñe ül çi än".split()
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "row score spans found hits size digest first vertex id_key text_key place end weight count "
-    "outcome shared cell axis0 pool _slice _salt _key_hash a.b"
+    "outcome shared cell axis0 pool key runs window _slice _salt _key_hash a.b"
 ).split()
 
 
@@ -70,13 +70,18 @@ def read_records(data_dir: str, table: str, *columns: str) -> list[tuple]:
 
 
 def write_corpus(
-    folder: Path, docs: Iterable[tuple] = (), toxic: Iterable[tuple] = (), benchmark: Iterable = ()
+    folder: Path,
+    docs: Iterable[tuple] = (),
+    toxic: Iterable[tuple] = (),
+    benchmark: Iterable[tuple] = (),
+    urls: Iterable[tuple] = (),
 ) -> str:
-    """A data folder from ``(doc_id, text)``, ``(doc_id, toxic)`` and ``(item_id, text)``."""
+    """A data folder from pairs of an id and a text, a toxic label, an item's text or a URL."""
     tables = {
         "documents": [(doc_id, text, None, "web", len(text or "")) for doc_id, text in docs],
         "labels": [(doc_id, None, label) for doc_id, label in toxic],
         "benchmark": benchmark,
+        "pages": [(page_id, url, None) for page_id, url in urls],
     }
     for name, records in tables.items():
         write_parquet(folder / f"{name}.parquet", records, TABLES[name])

@@ -18,6 +18,9 @@ from tests.llm.corpora import prose, write_corpus
         (["remove-repeated-passages {docs} {out}"], 4),
         (["drop-contaminated {docs} {data}/benchmark.parquet {out} --window 3"], 3),
         (["redact-secrets {docs} {out}"], 4),
+        (["drop-blocked-urls {data}/pages.parquet example.com,example.org org/ads/ {out}"], 2),
+        (["collapse-periodic-runs {docs} {out} --words 6"], 4),
+        (["group-spellings {docs} {out} --min-letters 30"], 0),
         (["fingerprint {docs} {out} --bits 2"], 4),
         (["count-tokens {docs} {pieces} {out}"], 4),
         (["pack-sequences {docs} {bytes} {out} --pieces 2"], 2),
@@ -32,7 +35,8 @@ from tests.llm.corpora import prose, write_corpus
 )
 def test_job_writes_its_rows(spark, tmp_path, commands, count):
     records = enumerate([prose(0, 60), prose(0, 60), prose(1, 60), "token=not-a-real-one"])
-    data = write_corpus(tmp_path / "data", records, [(0, 0)], [(0, prose(1, 5))])
+    urls = enumerate(["http://example.com", "http://example.org/ads/1", "http://test.org/ads/2"])
+    data = write_corpus(tmp_path / "data", records, [(0, 0)], [(0, prose(1, 5))], urls)
     paths = {
         "data": data,
         "docs": f"{data}/documents.parquet",

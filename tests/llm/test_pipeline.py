@@ -57,6 +57,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         queries.unigram_token_counts,
         queries.deduplicated_passages,
         queries.hilbert_shards,
+        queries.url_verdicts,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, all_cases_at_once, query):
