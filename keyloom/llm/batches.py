@@ -21,15 +21,18 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_BATCH_BYTES = 2 * SLICE_BYTES
 
 
-def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """A task over batches of texts that keeps the memory outside the executor's heap small.
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a few slices to Python at a time, unless the session sets its own limit.
 
-    Unless the session sets a limit of its own, Spark is asked for batches of a few slices. And
-    since a worker outlives its task, what the task has freed is given back to the system.
+    Its usual batches of 64 MB of text would take most of the memory outside the executor's heap.
+    The corpus jobs and queries call this; a program that uses the operators directly should too.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, _TEXT_BATCH_BYTES)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _TEXT_BATCH_BYTES)
+
+
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task that gives what it has freed back to the system, since its worker outlives it."""
 
     @functools.wraps(task, updated=())
     def run(batches):

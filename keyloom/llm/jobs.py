@@ -19,6 +19,7 @@ from keyloom.llm import (
     toxicity,
     url_filter,
 )
+from keyloom.llm.batches import use_small_batches
 from keyloom.llm.encoding import encode_documents
 from keyloom.llm.fingerprints import Fingerprinter, fingerprint_documents
 from keyloom.sources.tables import spread, write_table
@@ -28,8 +29,9 @@ def drop_toxic(
     spark: SparkSession, docs: str, labels: str, output: str, *, threshold: float = 0.5
 ) -> DataFrame:
     """Learn toxicity from (doc_id, toxic) labels and write the documents that are not toxic."""
-    model = toxicity.train_toxicity(spark.read.parquet(docs), spark.read.parquet(labels))
-    return write_table(toxicity.drop_toxic(_read(spark, docs), model, threshold), output)
+    rows = _read(spark, docs)
+    model = toxicity.train_toxicity(rows, spark.read.parquet(labels))
+    return write_table(toxicity.drop_toxic(rows, model, threshold), output)
 
 
 def drop_near_duplicates(
@@ -136,6 +138,7 @@ def write_token_files(
     spark: SparkSession, docs: str, tokenizer: str, output: str, *, end_id: int = 0
 ) -> None:
     """Write the documents as seekable, compressed token files in a new folder."""
+    use_small_batches(spark)
     token_files.write_token_files(spark.read.parquet(docs), output, tokenizer, end_id)
 
 
@@ -151,4 +154,5 @@ def write_shards(spark: SparkSession, docs: str, dimensions: str, shards: int, o
 
 
 def _read(spark: SparkSession, docs: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(spark.read.parquet(docs))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.integers import truncating_div
 from keyloom.llm import corpus
+from keyloom.llm.batches import use_small_batches
 from keyloom.llm.decontamination import benchmark_overlap
 from keyloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from keyloom.llm.passages import repeated_passages
@@ -41,6 +42,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as seekable token files, and describe each from reading them back."""
+    use_small_batches(spark)
     path = Scratch(spark, "tokens").path("files")
     docs = corpus.load(spark, data_dir, "documents")
     write_token_files(docs, path, corpus.tokenizer_file(corpus.BYTE_VOCABULARY))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
+from keyloom.llm.batches import use_small_batches
 from keyloom.llm.encoding import encode_documents
 from keyloom.llm.packing import cut_pieces, pack_pieces
 from keyloom.llm.toxicity import ToxicityModel, train_toxicity
@@ -15,7 +16,8 @@ _FOLDS = 5
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, dealt out to all cores even if it is a single small file."""
+    """Set the session up for texts, and deal the corpus out to all cores even if it is small."""
+    use_small_batches(spark)
     return spread(corpus.load(spark, data_dir, "documents"))
 
 
