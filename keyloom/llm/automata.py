@@ -3,14 +3,15 @@
 This is ALERGIA (Carrasco and Oncina, 1994). The examples form a prefix tree, and a state is merged
 into an earlier one unless a Hoeffding test tells their futures apart. Edges are character classes,
 so random parts of a format fold into loops. Each state also counts the characters themselves, so a
-fixed prefix keeps states of its own.
+fixed prefix keeps states of its own. Loops forget how long a string is, so lengths have a smoothed
+distribution beside the states.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 # Characters that credential formats use interchangeably. Any other is a class of its own.
@@ -18,23 +19,39 @@ _CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNO
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 END = "\n"
 
+# What it costs to end in a state in which no example did.
+_UNUSUAL_END_BITS = 6
+# Issuers lengthen their keys freely, whereas a small part of a key is worth nothing. These are the
+# bits that twice and half the length of an example cost.
+_DOUBLE_LENGTH_BITS, _HALF_LENGTH_BITS = 4, 24
+
 
 @dataclass(frozen=True)
 class Automaton:
-    """Per state, a map from a character or ``END`` to the next state and the cost in bits."""
+    """Per state, a map from a character to the next state and the cost in bits.
+
+    ``ends`` are the states in which examples ended, and ``lengths`` counts the examples by length.
+    """
 
     moves: Sequence[dict[str, tuple[int, float]]]
-    lengths: range
+    ends: frozenset[int]
+    lengths: Mapping[int, int]
 
     @classmethod
-    def learn(cls, examples: Sequence[str], significance: float = 0.05) -> Automaton:
-        """Infer the format of one or more strings. A higher ``significance`` merges less."""
+    def learn(
+        cls, examples: Sequence[str], significance: float = 0.05, lengths: Iterable[int] = ()
+    ) -> Automaton:
+        """Infer the format of one or more strings. A higher ``significance`` merges less.
+
+        ``lengths`` are those of the strings, if some of the examples are only their beginnings.
+        """
         kept = [_prefix_tree(examples)]
         margin = math.sqrt(math.log(2 / significance) / 2)
         while frontier := [
-            (
-                parent, edge
-            ) for parent in kept for edge in parent.next if parent.next[edge] not in kept
+            (parent, edge)
+            for parent in kept
+            for edge in parent.next
+            if parent.next[edge] not in kept
         ]:
             parent, edge = max(frontier, key=lambda link: link[0].next[link[1]].seen.total())
             state = parent.next[edge]
@@ -44,19 +61,47 @@ class Automaton:
             else:
                 kept.append(state)
         numbers = {state: number for number, state in enumerate(kept)}
-        lengths = [len(example) for example in examples]
-        return cls([state.moves(numbers) for state in kept], range(min(lengths), max(lengths) + 1))
+        ends = frozenset(numbers[state] for state in kept if state.seen[END])
+        lengths = Counter(lengths or map(len, examples))
+        return cls([state.moves(numbers) for state in kept], ends, lengths)
 
     def bits(self, value: str) -> float:
-        """Minus the binary log-likelihood; infinite for a shape or a length beyond all examples."""
-        if len(value) not in self.lengths:
-            return math.inf
+        """Minus the binary log-likelihood; infinite only for a shape beyond all examples."""
         state, cost = 0, 0.0
-        for character in value + END:
+        for character in value:
             if (move := self.moves[state].get(character)) is None:
                 return math.inf
             state, cost = move[0], cost + move[1]
-        return cost
+        return cost + self.end_bits(state, len(value))
+
+    def end_bits(self, state: int, length: int) -> float:
+        """What it costs to stop in a state after so many characters."""
+        return self.length_bits(length) + (0 if state in self.ends else _UNUSUAL_END_BITS)
+
+    def length_bits(self, length: int) -> float:
+        """Half of each example's weight stays with its own length, and half spreads around it."""
+        chance = 0.0
+        for usual, count in self.lengths.items():
+            longer, shorter = math.log2(length / usual), usual / length - 1
+            bits = max(_DOUBLE_LENGTH_BITS * longer, _HALF_LENGTH_BITS * shorter)
+            # The spread weights add up to about two fifths of the usual length.
+            chance += count * ((length == usual) + 2**-bits / (0.4 * usual)) / 2
+        return -math.log2(chance / sum(self.lengths.values())) if chance else math.inf
+
+    def shortest_worth(self, bits: float, worth: Mapping[str, float]) -> int:
+        """A length below which no string beats by ``bits`` what its characters are ``worth``."""
+        gains = {0: 0.0}
+        for length in range(1, min(self.lengths)):
+            steps = sorted(
+                (gain + worth[character] - cost, target)
+                for state, gain in gains.items()
+                for character, (target, cost) in self.moves[state].items()
+                if character in worth
+            )
+            gains = {target: gain for gain, target in steps}
+            if steps and steps[-1][0] - self.length_bits(length) >= bits:
+                return length
+        return min(self.lengths)
 
 
 @dataclass(eq=False)
@@ -81,13 +126,14 @@ class _State:
 
     def moves(self, numbers: dict[_State, int]) -> dict[str, tuple[int, float]]:
         """Witten-Bell smoothing leaves a share for the characters of a class that were not seen."""
-        moves = {}
-        for members, count in self.classes().items():
+        moves, classes = {}, self.classes()
+        del classes[END]
+        for members, count in classes.items():
             kinds = sum(character in self.seen for character in members)
             for character in members:
                 in_class = (self.seen[character] + kinds / len(members)) / (count + kinds)
-                bits = -math.log2(in_class * count / self.seen.total())
-                moves[character] = numbers.get(self.next.get(members), 0), bits
+                bits = -math.log2(in_class * count / classes.total())
+                moves[character] = numbers[self.next[members]], bits
         return moves
 
 

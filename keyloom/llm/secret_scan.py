@@ -1,9 +1,10 @@
 """Finding and redacting credentials.
 
 Three rules find the obvious ones. What they find in a corpus is also a set of labelled credentials,
-from which an automaton per kind learns the formats in use. Every other long token is then scored by
-how much likelier it is under a learned format than as an ordinary token. That catches a key whose
-name was left out. Both passes over the corpus are free of shuffles.
+from which an automaton per kind learns the formats in use. Every other stretch of text between two
+delimiters is then scored by how much likelier it is under a learned format than as an ordinary
+token. That catches a key whose name was left out, whatever its length and also inside a URL. Both
+passes over the corpus are free of shuffles.
 
     formats = learn_formats(labelled_tokens(docs))
     clean = redact_secrets(docs, formats)
@@ -11,6 +12,8 @@ name was left out. Both passes over the corpus are free of shuffles.
 
 from __future__ import annotations
 
+import bisect
+import functools
 import itertools
 import math
 import re
@@ -20,7 +23,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.concurrency import together
@@ -42,8 +45,12 @@ MIN_SECRET_CHARS = 6
 LEARNED = "learned"
 PLACEHOLDER = "<redacted>"
 
+# Any other character is a delimiter, next to which a credential may start or end.
+_ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
 _TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
-_CANDIDATE = f"[{re.escape(_TOKEN_CHARACTERS)}]{{16,}}"
+# The tokens that credentials are told from: identifiers, paths, long words and long numbers.
+_ORDINARY_TOKEN = f"[{re.escape(_TOKEN_CHARACTERS)}]{{16,}}"
+_UNSEEN_BITS, _LETTER_BITS, _DIGIT_BITS = map(math.log2, (len(_TOKEN_CHARACTERS), 26, 10))
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, bits: double>>"
 
 
@@ -69,24 +76,80 @@ class SecretFormats:
         """The likeliest format of a token, and the bits by which it beats an ordinary token."""
         costs = ((automaton.bits(token), kind) for kind, automaton in self.automata.items())
         cost, kind = min(costs, default=(math.inf, None))
-        if cost == math.inf:
-            return None, None
-        pairs = map("".join, itertools.pairwise(END + token + END))
-        unseen = math.log2(len(_TOKEN_CHARACTERS))
-        return kind, sum(self.ordinary.get(pair, unseen) for pair in pairs) - cost
+        return (None, None) if cost == math.inf else (kind, self._ordinary_bits(token) - cost)
 
     def spans(self, text: str) -> list[Span]:
-        """What the rules find, and the other candidates that score at least ``min_bits``."""
-        found = []
-        for kind, start, end in _tokens(text):
-            likeliest, bits = self.score(text[start:end])
-            if kind or (likeliest and bits >= self.min_bits):
-                found.append(Span(kind or LEARNED, start, end, likeliest, bits))
-        return sorted(found, key=lambda span: span.start)
+        """What the rules find, and between those the candidates that reach ``min_bits``."""
+        found, done = [], 0
+        for kind, start, end in sorted(_rule_matches(text), key=lambda match: match[1]):
+            found += self._learned(text, done, start)
+            found.append(Span(kind, start, end, *self.score(text[start:end])))
+            done = max(done, end)
+        return found + self._learned(text, done, len(text))
+
+    @functools.cached_property
+    def _runs(self) -> re.Pattern:
+        """The runs of the formats' characters, but for those too short to reach ``min_bits``."""
+        automata = self.automata.values()
+        known = _ALPHANUMERIC.union(*(state for own in automata for state in own.moves))
+        dearest = max(_UNSEEN_BITS, *self.ordinary.values())
+
+        def shortest(bits: float, worth: Mapping[str, float]) -> int:
+            return min(automaton.shortest_worth(bits, worth) for automaton in automata)
+
+        any_run = shortest(self.min_bits - dearest, dict.fromkeys(known, dearest))
+        word = shortest(self.min_bits, dict.fromkeys(string.ascii_letters, _LETTER_BITS))
+        inside = f"[{re.escape(''.join(sorted(known)))}]"
+        short_word = f"[A-Za-z][a-z]{{0,{max(word - 2, 0)}}}+(?!{inside})"
+        return re.compile(f"(?<!{inside})(?!{short_word}){inside}{{{any_run},}}")
+
+    def _learned(self, text: str, first: int, end: int) -> list[Span]:
+        """The candidates in a stretch that score high enough; of overlapping ones the best."""
+        chosen: list[Span] = []
+        for run in self._runs.finditer(text, first, end) if self.automata else ():
+            hits = (hit for own in self.automata.values() for hit in self._candidates(own, run))
+            for _, start, stop in sorted(hits, reverse=True):
+                place = bisect.bisect(chosen, start, key=lambda span: span.end)
+                if place == len(chosen) or stop <= chosen[place].start:
+                    kind, bits = self.score(text[start:stop])
+                    if bits >= self.min_bits:
+                        chosen.insert(place, Span(LEARNED, start, stop, kind, bits))
+        return chosen
+
+    def _candidates(self, automaton: Automaton, run: re.Match) -> Iterator[tuple[float, int, int]]:
+        """The bits, start and end of the promising stretches between the delimiters of a run.
+
+        A reading starts after every delimiter. Of those that reach the same state only the best
+        goes on, which keeps the work linear in a long run.
+        """
+        readings: dict[int, tuple[float, int]] = {}
+        in_context = zip(END + run[0], run[0], run[0][1:] + END)
+        for at, (before, character, after) in enumerate(in_context, run.start()):
+            paths = [(state, *reading, before) for state, reading in readings.items()]
+            paths += [] if before in _ALPHANUMERIC else [(0, 0.0, at, END)]
+            readings = {}
+            for state, gain, start, previous in paths:
+                if move := automaton.moves[state].get(character):
+                    reading = gain + self._pair_bits(previous + character) - move[1], start
+                    readings[move[0]] = max(reading, readings.get(move[0], reading))
+            for state, (gain, start) in () if after in _ALPHANUMERIC else readings.items():
+                gain += self._pair_bits(character + END) - automaton.end_bits(state, at + 1 - start)
+                if gain >= self.min_bits:
+                    yield gain, start, at + 1
+
+    def _ordinary_bits(self, token: str) -> float:
+        """However few the corpus has, a number, word or identifier costs no more than at random."""
+        pairs = map("".join, itertools.pairwise(END + token + END))
+        is_word = re.fullmatch("[A-Za-z][a-z_-]*", token)
+        plain = _DIGIT_BITS if token.isdigit() else _LETTER_BITS if is_word else math.inf
+        return min(sum(map(self._pair_bits, pairs)), plain * len(token))
+
+    def _pair_bits(self, pair: str) -> float:
+        return self.ordinary.get(pair, _UNSEEN_BITS)
 
 
 def labelled_tokens(docs: DataFrame) -> DataFrame:
-    """``(kind, value)`` for all that the rules find, and for other candidates with a null kind."""
+    """``(kind, value)`` for all that the rules find, and for other long tokens with a null kind."""
 
     def label(text: str) -> list[tuple[str | None, str]]:
         return [(kind, text[start:end]) for kind, start, end in _tokens(text)]
@@ -109,28 +172,26 @@ def learn_formats(
     """Learn an automaton for each ``kind`` of ``value``; rows with a null kind are ordinary tokens.
 
     The automata are fitted to a bounded sample: per kind, the ``examples_per_kind`` distinct values
-    of up to ``max_example_chars`` with the smallest hashes. More than ``max_kinds`` kinds are an
-    error. Character pairs are counted in all distinct ordinary tokens. Null and empty values are
-    ignored, and without credentials nothing is learned, so that only the rules apply.
+    with the smallest hashes, each with its true length and up to ``max_example_chars`` characters.
+    Neither bound limits what is found. More than ``max_kinds`` kinds are an error. Character pairs
+    are counted in all distinct ordinary tokens. Null and empty values are ignored, and without
+    credentials nothing is learned, so that only the rules apply.
     """
     tokens = labelled.select("kind", "value").where(F.col("value") != "")
     tokens = materialize(tokens.distinct(), "tokens")
-    fitting = tokens.where(F.col("kind").isNotNull() & (F.length("value") <= max_example_chars))
-    sample = (
-        first_per_group(fitting, ["kind"], [F.xxhash64("value")], examples_per_kind)
-        .groupBy("kind")
-        .agg(F.array_sort(F.collect_list("value")))
-        .limit(max_kinds + 1)
-    )
+    kinds = tokens.dropna().groupBy("kind").count().limit(max_kinds + 1)
     alphabet = _TOKEN_CHARACTERS + END
     framed = F.concat(F.lit(END), "value", F.lit(END))
     pairs = F.regexp_extract_all(framed, F.lit(f"(?=([{re.escape(alphabet)}]{{2}}))"))
     ordinary = tokens.where(F.col("kind").isNull()).select(F.explode_outer(pairs).alias("pair"))
     counted = ordinary.groupBy("pair").count()
-    examples, counts = map(dict, together(labelled.sparkSession, sample.collect, counted.collect))
-    if len(examples) > max_kinds:
+    sizes, counts = map(dict, together(labelled.sparkSession, kinds.collect, counted.collect))
+    if len(sizes) > max_kinds:
         raise ValueError(f"there are more than {max_kinds} kinds of credentials")
-    automata = {kind: Automaton.learn(values) for kind, values in sorted(examples.items())}
+    automata = {
+        kind: Automaton.learn([row.start for row in rows], lengths=[row.length for row in rows])
+        for kind, rows in _examples(tokens, sizes, examples_per_kind, max_example_chars)
+    }
     return SecretFormats(automata, _pair_costs(Counter(counts), alphabet), min_bits)
 
 
@@ -160,20 +221,41 @@ def redact_secrets(
     return corpus.with_text(docs, redacted(corpus.whole_text()))
 
 
+def _rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
+    for kind, rule in RULES.items():
+        spans = (match.span(1) for match in re.finditer(rule, text))
+        yield from ((kind, start, end) for start, end in spans if end - start >= MIN_SECRET_CHARS)
+
+
 def _tokens(text: str) -> Iterator[tuple[str | None, int, int]]:
-    """The kind and the offsets of each match of a rule, then of the candidates outside them."""
+    """The kind and the offsets of each match of a rule, then of the long tokens outside them."""
     covered = bytearray(len(text))
-    for kind, rule in RULES.items():
-        for match in re.finditer(rule, text):
-            start, end = match.span(1)
-            if end - start >= MIN_SECRET_CHARS:
-                covered[start:end] = b"\1" * (end - start)
-                yield kind, start, end
-    for match in re.finditer(_CANDIDATE, text):
+    for kind, start, end in _rule_matches(text):
+        covered[start:end] = b"\1" * (end - start)
+        yield kind, start, end
+    for match in re.finditer(_ORDINARY_TOKEN, text):
         if covered.find(1, *match.span()) < 0:
             yield None, *match.span()
 
 
+def _examples(
+    tokens: DataFrame, sizes: Mapping[str, int], count: int, chars: int
+) -> Iterator[tuple[str, list[Row]]]:
+    """Each kind with the ``start`` and ``length`` of its values with the smallest hashes.
+
+    A threshold on the hash lets about twice as many through, so no task gathers a kind's values.
+    """
+    limits = ((F.lit(kind), F.lit((2 * count + 20) / size)) for kind, size in sizes.items())
+    limit = F.create_map(*itertools.chain(*limits)).cast("map<string, double>")[F.col("kind")]
+    drawn = tokens.withColumn("draw", F.xxhash64("value") / 2.0**64 + 0.5)
+    described = drawn.where(F.col("draw") < limit).select(
+        "kind", "draw", F.left("value", F.lit(chars)), F.length("value")
+    )
+    rows = sorted(described.toDF("kind", "draw", "start", "length").collect())
+    for kind, own in itertools.groupby(rows, lambda row: row.kind):
+        yield kind, list(own)[:count]
+
+
 def _pair_costs(counts: Counter, alphabet: str) -> dict[str, float]:
     """The bits that a character costs after another.
 

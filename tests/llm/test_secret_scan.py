@@ -45,8 +45,8 @@ def test_query_keeps_every_span_of_the_rules(spark, tmp_path, medium_dir):
         spans = rule_spans(text)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        # The digest that was cut too short for its rule still has a learned format.
-        learned = ["learned:93:116"] if text == edge_cases[0] else []
+        # The key and the digest that were cut too short for their rules have learned formats.
+        learned = ["learned:73:92", "learned:93:116"] if text == edge_cases[0] else []
         checksum = hashlib.sha256(listing.encode()).hexdigest()
         expected.append((doc_id, *counts, checksum, ",".join([listing, *learned]), len(learned)))
     assert rows(queries.secret_spans(spark, write_corpus(tmp_path, records))) == in_order(expected)
@@ -85,3 +85,44 @@ def test_merging_keeps_the_prefix_and_folds_the_random_part():
     assert max(held_out) < 28 * math.log2(62) + 15
     assert automaton.bits(made_up_key(0, "demo_kez_")) > automaton.bits(made_up_key(0)) + 8
     assert automaton.bits(made_up_key(0, "DEMO_KEY_")) == math.inf
+
+
+def dotted_key(seed: int) -> str:
+    return f"{made_up_key(seed, 'SG.', length=12)}.{made_up_key(-seed, '', length=20)}"
+
+
+_FORMATS = {
+    "usual": made_up_key,
+    "dotted": dotted_key,
+    "short": lambda seed: made_up_key(seed, "pin_", length=8),
+    "long": lambda seed: made_up_key(seed, "cert-", length=400),
+}
+_DISGUISES = {
+    **{name: ("see {} here", make) for name, make in _FORMATS.items()},
+    "longer": ("{}", lambda seed: made_up_key(seed, length=29 + seed % 300)),
+    "shorter": ("({})", lambda seed: made_up_key(seed, length=27 - seed % 15)),
+    "named": ("auth={}&page=2", made_up_key),
+    "in a URL": ("https://example.org/v1/{}/items.", made_up_key),
+    "dotted in a URL": ("example.org/{}?q", dotted_key),
+}
+
+
+@pytest.fixture(scope="module")
+def formats(spark):
+    examples = [(kind, make(seed)) for kind, make in _FORMATS.items() for seed in range(1, 201)]
+    examples += [("hex", made_up_key(seed, "", "0123456789abcdef", 32)) for seed in range(200)]
+    return learn_formats(frame(spark, examples, "kind string, value string"))
+
+
+@pytest.mark.parametrize("disguise", _DISGUISES)
+def test_unseen_keys_are_found_whatever_their_length_and_surroundings(formats, disguise):
+    setting, make = _DISGUISES[disguise]
+    texts = {key: setting.format(key) for key in map(make, range(1000, 1200))}
+    found = [[text[a:b] for _, a, b, *_ in formats.spans(text)] for text in texts.values()]
+    assert sum(spans == [key] for spans, key in zip(found, texts)) >= 0.95 * len(texts)
+
+
+def test_clean_text_raises_no_alarm(formats, medium_dir):
+    texts = [text for (text,) in read_records(medium_dir, "documents", "text")]
+    texts += ["deadbeef 4000123412341234 demo_key_ pin_code SG.com cert-manager " + "a/" * 50_000]
+    assert [span for text in texts for span in formats.spans(text) if span.kind == "learned"] == []
