@@ -5,10 +5,11 @@ from __future__ import annotations
 import functools
 import itertools
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +21,8 @@ SLICE_BYTES = 2 * 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_BATCH_BYTES = 2 * SLICE_BYTES
 
+Value = TypeVar("Value")
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark send a few slices to Python at a time, unless the session sets its own limit.
@@ -43,6 +46,17 @@ def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterato
     return run
 
 
+def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """A function that gives a task an object whose arrays are sent once to each executor.
+
+    The arrays are broadcast and never copied. The rest travels with the plan, as its classes must.
+    """
+    buffers = []
+    rest = cloudpickle.dumps(value, buffer_callback=buffers.append)
+    arrays = spark.sparkContext.broadcast([np.frombuffer(own.raw(), np.uint8) for own in buffers])
+    return lambda: cloudpickle.loads(rest, buffers=arrays.value)
+
+
 def text_udf(
     start: Callable[[], Callable[[pa.Array], Iterable]], result: str
 ) -> Callable[[Column], Column]:

@@ -1,37 +1,31 @@
-"""Finding benchmark text in a corpus with an Aho-Corasick automaton.
+"""Finding benchmark text in a corpus with one Aho-Corasick automaton.
 
-Both sides are normalised alike: A-Z is lower-cased, a word is a run of ASCII letters, digits and
-characters beyond ASCII, and words are joined by single spaces. Every window of consecutive words of
-a benchmark item is one pattern of the automaton, which each task runs once over its documents,
-without a shuffle.
+Both sides are normalised alike: A-Z is lower-cased, and a word is a run of ASCII letters, digits
+and characters beyond ASCII. Every window of consecutive words of a benchmark item is one pattern.
+The automaton is built once and broadcast, and the corpus is read once, without a shuffle.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
-import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
-from keyloom.llm.batches import Words, code_point_offsets, covered_runs, text_udf, within
-from keyloom.operators.skew import lookup_join
-from keyloom.operators.windows import SlicedWindow, total
-from keyloom.sources.scratch import materialize
+from keyloom.llm.batches import Words, code_point_offsets, covered_runs, shared, text_udf, within
+from keyloom.llm.word_automaton import UNKNOWN, WordAutomaton
 
 WINDOW_WORDS = 10
-# An automaton takes some 50 bytes of memory for each byte of its patterns.
-AUTOMATON_BYTES = 4 * 2**20
+# The automaton takes about 15 times the size of ordinary text, in every Python worker.
+MAX_BENCHMARK_BYTES = 128 * 2**20
 
-_SPAN = "struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>"
-_MATCHES = f"struct<n_words: bigint, item_ids: array<string>, spans: array<{_SPAN}>>"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_MATCHES = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {_SPANS}>"
 
 
 def benchmark_overlap(
@@ -39,7 +33,7 @@ def benchmark_overlap(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """``(doc_id, n_words, n_hit, item_ids, spans)`` for every document.
 
@@ -49,17 +43,11 @@ def benchmark_overlap(
     code-point offsets ``(start, end)`` into the original text. ``item_ids`` lists, as sorted
     strings, the distinct items found; one with a null id causes hits but is not listed.
 
-    One automaton holds all patterns if they fit in ``automaton_bytes``. A larger benchmark takes
-    one pass over the corpus for each such share, with the same result.
+    A benchmark of more than ``max_bytes`` is refused before anything is broadcast. Raise the limit
+    if the workers have the memory, or apply ``drop_contaminated`` to one part after another.
     """
-    found = _matched(corpus.texts(docs), benchmark, fields, window, automaton_bytes)
-    n_hit = F.aggregate(
-        "found.spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
-    )
-    spans = F.transform("found.spans", lambda span: span.dropFields("first_word", "end_word"))
-    return found.select(
-        "row.doc_id", "found.n_words", n_hit.alias("n_hit"), "found.item_ids", spans.alias("spans")
-    )
+    found = _matches(benchmark, fields, window, max_bytes)
+    return docs.select(corpus.doc_id(), found.alias("found")).select("doc_id", "found.*")
 
 
 def drop_contaminated(
@@ -67,128 +55,64 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """The rows in which ``benchmark_overlap`` finds nothing, including those without a text."""
-    found = _matched(docs, benchmark, fields, window, automaton_bytes)
-    return corpus.unboxed(found.where(F.size("found.spans") == 0))
+    return docs.where(_matches(benchmark, fields, window, max_bytes).n_hit == 0)
 
 
-def _matched(
-    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, automaton_bytes: int
-) -> DataFrame:
-    """Each ``row`` with what all shares of the benchmark have ``found`` in it."""
+def _matches(benchmark: DataFrame, fields: Sequence[str], window: int, max_bytes: int) -> Column:
     if window < 1:
         raise ValueError("a window needs at least one word")
-    shares = _shares(benchmark, fields, automaton_bytes / window)
-    text = corpus.whole_text()
-    rows = docs.select(corpus.boxed(), _scan(text, next(shares), window).alias("found"))
-    further = [_hits_by_text(docs, _scan(text, items, window)) for items in shares]
-    if not further:
-        return rows
-    more = functools.reduce(DataFrame.union, further).groupBy("digest")
-    more = more.agg(F.collect_list("found").alias("more"))
-    keyed = rows.withColumn("digest", F.sha2(corpus.whole_text("row.text"), 256))
-    joined = lookup_join(keyed, more, ["digest"], "left")
-    return joined.withColumn("found", F.coalesce(_combined(F.col("found"), F.col("more")), "found"))
-
-
-def _hits_by_text(docs: DataFrame, found: Column) -> DataFrame:
-    """What a share has ``found``, stored once per ``digest`` of a text that it hits at all."""
-    scanned = docs.select(
-        F.sha2(corpus.whole_text(), 256).alias("digest"), F.explode(F.array(found))
-    )
-    hits = scanned.toDF("digest", "found").where(F.size("found.spans") > 0)
-    return materialize(hits.distinct(), "overlap")
-
-
-def _shares(benchmark: DataFrame, fields: Sequence[str], share_bytes: float) -> Iterator[pa.Table]:
-    """The benchmark as ``(item_id, text)`` tables of at most ``share_bytes`` plus one text each."""
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     ).where(F.col("text") != "")
-    size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    shares = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / share_bytes)
-    if shares <= 1:
-        yield items.toArrow()
-        return
-    summed = SlicedWindow.fit(items, [], ["item_id"], ["text"]).scan(items, {"end": total(size)})
-    summed = materialize(summed, "benchmark")
-    for share in range(1, shares + 1):
-        yield summed.where(F.ceil(F.col("end") / share_bytes) == share).drop("end").toArrow()
-
-
-def _scan(text: Column, items: pa.Table, window: int) -> Column:
-    return text_udf(lambda: _Scanner(items, window), _MATCHES)(text)
-
-
-def _combined(one: Column, others: Column) -> Column:
-    """One share's findings with those of a list of others, merging spans; null without a list."""
-
-    def add(spans: Column, span: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        grown = last.withField("end_word", span.end_word).withField("end", span.end)
-        return (
-            F.when(span.end_word <= last.end_word, spans)
-            .when(
-                span.first_word <= last.end_word,
-                F.array_append(F.slice(spans, 1, F.size(spans) - 1), grown),
-            )
-            .otherwise(F.array_append(spans, span))
-        )
-
-    ordered = F.array_sort(F.concat(one.spans, F.flatten(others.spans)))
-    spans = F.aggregate(ordered, F.array().cast(f"array<{_SPAN}>"), add)
-    item_ids = F.array_sort(F.array_union(one.item_ids, F.flatten(others.item_ids)))
-    return F.when(others.isNotNull(), one.withField("item_ids", item_ids).withField("spans", spans))
+    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the benchmark has {size} bytes, more than the {max_bytes} allowed")
+    scanner = shared(benchmark.sparkSession, _Scanner(items.toArrow(), window))
+    return text_udf(scanner, _MATCHES)(corpus.whole_text())
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:
     return within(data, "a", "z") | within(data, "0", "9") | (data > 0x7F)
 
 
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words between single spaces, a byte per character, and where the spaces are."""
-    kept, data = words.inside.copy(), words.data.copy()
-    kept[words.ends], data[words.ends] = True, ord(" ")
-    spaces = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
-    return " " + data[kept].tobytes().decode("latin-1"), spaces
-
-
 class _Scanner:
     """The automaton over all windows of the items, as a function of a slice of texts."""
 
     def __init__(self, items: pa.Table, window: int):
         words = Words.split(items["text"].combine_chunks(), _in_word)
-        text, spaces = _normalised(words)
-        owners = defaultdict(set)
-        for item, (first, end) in zip(
-            items["item_id"].to_pylist(), itertools.pairwise(words.firsts)
-        ):
-            width = min(window, end - first)
-            for word in range(first, end - width + 1) if width else ():
-                owners[text[spaces[word] : spaces[word + width] + 1]].add(item)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
-        self._widths = np.array([pattern.count(" ") - 1 for pattern in owners])
-        self._owners = [found - {None} for found in owners.values()]
+        encoded, sizes = words.encoded(), np.diff(words.firsts)
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        widths = np.minimum(sizes, window)[owners]
+        starts = np.flatnonzero(np.arange(len(owners)) + widths <= words.firsts[owners + 1])
+        self._vocabulary = encoded.dictionary
+        self._automaton = WordAutomaton(encoded.indices.to_numpy(), starts, widths[starts])
+        by_state = np.argsort(self._automaton.finals)
+        self._finals, self._owners = self._automaton.finals[by_state], owners[starts][by_state]
+        self._item_ids = items["item_id"].combine_chunks()
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple]:
         words = Words.split(texts, _in_word)
-        text, spaces = _normalised(words)
-        for row, (first, end) in enumerate(itertools.pairwise(words.firsts.tolist())):
-            own = text[spaces[first] : spaces[end] + 1]
-            matches = list(self._automaton.iter(own)) if self._owners else []
-            if not matches:
-                yield end - first, [], []
+        encoded = words.encoded()
+        numbers = pc.index_in(encoded.dictionary, self._vocabulary).fill_null(UNKNOWN)
+        lasts, states = self._automaton.find(numbers.take(encoded.indices).to_numpy(), words.firsts)
+        matches = itertools.starmap(slice, itertools.pairwise(np.searchsorted(lasts, words.firsts)))
+        for row, own in enumerate(matches):
+            first, end = words.firsts[row : row + 2].tolist()
+            if own.start == own.stop:
+                yield end - first, 0, [], []
                 continue
-            last_spaces, patterns = np.array(matches).T
-            after = np.searchsorted(spaces, spaces[first] + last_spaces) - first
-            runs = covered_runs(after - self._widths[patterns], after, end - first)
+            after = lasts[own] + 1 - first
+            runs = covered_runs(after - self._automaton.width(states[own]), after, end - first)
             begin, stop = words.bounds[row : row + 2]
             offsets = np.stack([words.starts[first + runs[0]], words.ends[first + runs[1] - 1]])
-            offsets = code_point_offsets(words.data[begin:stop], offsets - begin)
-            items = set().union(*(self._owners[pattern] for pattern in set(patterns.tolist())))
-            yield end - first, sorted(items), list(zip(*runs.tolist(), *offsets.tolist()))
+            spans = zip(*code_point_offsets(words.data[begin:stop], offsets - begin).tolist())
+            yield end - first, int((runs[1] - runs[0]).sum()), self._items(states[own]), list(spans)
+
+    def _items(self, states: np.ndarray) -> list[str]:
+        distinct = np.unique(states).astype(self._finals.dtype)
+        ranges = zip(*(np.searchsorted(self._finals, distinct, side) for side in ("left", "right")))
+        owners = np.concatenate([self._owners[low:high] for low, high in ranges])
+        return sorted(self._item_ids.take(owners).drop_null().unique().to_pylist())

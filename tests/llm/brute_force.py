@@ -178,3 +178,26 @@ def log_likelihood(text: str, examples: list[str], order: int, min_context: int)
                 chance = (seen[character] + len(seen) * chance) / (seen.total() + len(seen))
         total += math.log(chance)
     return total / (len(text) + 1)
+
+
+def contamination(records: list[tuple], items: list[tuple], window: int) -> list[tuple]:
+    """``(doc_id, n_words, n_hit, item_ids)``, by looking every window up among a text's phrases."""
+
+    def words_of(text: str | None) -> tuple[bytes, ...]:
+        return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+    places = defaultdict(set)
+    for row, words in enumerate(words_of(text) for _, text in records):
+        for at, width in itertools.product(range(len(words)), range(1, window + 1)):
+            places[words[at : at + width]].add((row, at))
+    hits, owners = defaultdict(set), defaultdict(set)
+    for item_id, text in items:
+        words = words_of(text)
+        for start in range(max(len(words) - window, 0) + 1):
+            for row, at in places.get(words[start : start + window], ()):
+                hits[row].update(range(at, at + min(window, len(words))))
+                owners[row].add(str(item_id))
+    return in_order(
+        (doc_id, len(words_of(text)), len(hits[row]), sorted(owners[row]))
+        for row, (doc_id, text) in enumerate(records)
+    )

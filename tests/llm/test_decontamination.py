@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm import queries, queries_sql
-from keyloom.llm.decontamination import AUTOMATON_BYTES, benchmark_overlap, drop_contaminated
+from keyloom.llm.decontamination import benchmark_overlap, drop_contaminated
+from tests.llm import brute_force
 from tests.llm.corpora import (
     CLASHING,
     ODD_ROWS,
@@ -37,16 +40,12 @@ def test_query_equals_its_sql(spark, tmp_path, small_dir):
     assert rows(queries.contamination(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 60])
-def test_spans_point_into_the_original_text(spark, automaton_bytes):
+def test_spans_point_into_the_original_text(spark):
     items = [(1, "what is été?", "forty two"), (2, "is été like now", None), (None, "zero", "")]
     benchmark = frame(spark, items, "item_id bigint, question string, answer string")
     text = "😀 So, WHAT  is été... like? Somewhat is été. FORTY-two, or zero"
-    found = benchmark_overlap(
-        documents(spark, [(1, "é"), (2, text)]), benchmark, [
-            "question", "answer"
-        ], 3, automaton_bytes
-    )
+    docs = documents(spark, [(1, "é"), (2, text)])
+    found = benchmark_overlap(docs, benchmark, ["question", "answer"], 3)
     row = found.where(F.col("doc_id") == 2).first()
     assert (row.n_words, row.n_hit, row.item_ids) == (13, 7, ["1", "2"])
     assert [text[start:end] for start, end in row.spans] == [
@@ -61,3 +60,32 @@ def test_only_contaminated_rows_are_dropped(spark, items):
     kept = [*ODD_ROWS, (20, prose(77, 9)), *([] if items else [leaked])]
     found = drop_contaminated(docs, frame(spark, items, "item_id bigint, text string"))
     assert rows(found) == in_order((*row, *CLASHING) for row in kept)
+
+
+@pytest.mark.parametrize("window", [1, 4, 10])
+def test_overlapping_patterns_of_any_width_equal_brute_force(spark, window):
+    chance = random.Random(window)
+
+    def few_words(letters, least, most):
+        return " ".join(chance.choices(letters, k=chance.randint(least, most)))
+
+    items = [(number, few_words("abc", 3, 14)) for number in range(60)]
+    records = [(number, few_words("aAbcd", 0, 300)) for number in range(20, 80)] + ODD_ROWS
+    docs = with_clashing_columns(documents(spark, records).coalesce(2))
+    benchmark = frame(spark, items, "item_id bigint, text string")
+    found = benchmark_overlap(docs, benchmark, window=window)
+    assert rows(found.drop("spans")) == brute_force.contamination(records, items, window)
+
+
+def test_a_benchmark_of_ten_megabytes_takes_one_pass(spark, capsys):
+    items = [(number, prose(number, 150)) for number in range(100, 10_400)]
+    assert sum(len(text.encode()) for _, text in items) > 10_000_000
+    records = [(n, f"{prose(n, 50)} {items[500 * n][1][: 40 * n]}") for n in range(20)]
+    benchmark = frame(spark, items, "item_id bigint, text string")
+    found = benchmark_overlap(documents(spark, records).coalesce(1), benchmark)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert rows(found.drop("spans")) == brute_force.contamination(records, items, 10)
+    with pytest.raises(ValueError, match="more than the 1000 allowed"):
+        benchmark_overlap(documents(spark, records), benchmark, max_bytes=1000)
