@@ -73,17 +73,11 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-logit))
 
 
-def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_terms: int = 2_000,
-    max_words: int = 100_000,
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
-    Training uses the ``max_examples`` labelled ids with the smallest hashes. The lexicon keeps the
-    ``max_terms`` best of ``max_words`` suspects, and at most ``max_words`` harmless look-alikes.
+    Training uses the ``max_examples`` labelled ids with the smallest hashes. The model keeps
+    every term and every harmless look-alike, and so at most the words of those examples.
     Null ids and labels are ignored, an id with both labels is toxic, and equal texts count once.
     Without toxic examples the lexicon is empty and no text is toxic.
     """
@@ -98,8 +92,8 @@ def train_toxicity(
         ),
         "word-counts",
     )
-    terms = _lexicon(uses.where("toxic"), counts, max_terms, max_words)
-    model = ToxicityModel(terms, *_look_alikes(counts, terms, max_words))
+    terms = _lexicon(uses.where("toxic"), counts)
+    model = ToxicityModel(terms, *_look_alikes(counts, terms))
     found = examples.select("toxic", model.findings(F.col("text")).alias("findings"))
     table = found.select(F.col("toxic").cast("double"), *_features(F.col("findings"))).toArrow()
     toxic, *features = (column.to_numpy() for column in table.columns)
@@ -135,34 +129,28 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return materialize(distinct.withColumn("example", F.xxhash64("text")), "examples")
 
 
-def _lexicon(
-    toxic_uses: DataFrame, counts: DataFrame, max_terms: int, max_suspects: int
-) -> dict[str, float]:
+def _lexicon(toxic_uses: DataFrame, counts: DataFrame) -> dict[str, float]:
     """Weigh the words that occur mostly in toxic examples by how many of those they explain.
 
     Each example shares one unit of credit among its suspects, in proportion to their credit so far.
     A rare word that merely stands beside a well-known insult thus fades out.
     """
     precision = F.col("in_toxic") / (F.col("in_toxic") + F.col("in_clean") + _PRECISION_SMOOTHING)
-    suspects = (
-        counts.select("word", precision.alias("precision"), F.col("in_toxic").alias("credit"))
-        .where(F.col("precision") >= _MIN_PRECISION)
-        .orderBy(F.desc("precision"), "word")
-        .limit(max_suspects)
-    )
+    rated = counts.select("word", precision.alias("precision"), F.col("in_toxic").alias("credit"))
+    suspects = rated.where(F.col("precision") >= _MIN_PRECISION)
     for _ in range(_CREDIT_PASSES):
         share = F.col("credit") / F.sum("credit").over(Window.partitionBy("example"))
-        shared = toxic_uses.join(F.broadcast(suspects), "word").withColumn("share", share)
+        shared = toxic_uses.join(suspects, "word").withColumn("share", share)
         suspects = shared.groupBy("word", "precision").agg(F.sum("share").alias("credit"))
     weight = F.round(F.col("precision") * F.col("credit") / (F.col("credit") + 1), 6)
     terms = suspects.where(F.round("credit", 6) >= _MIN_CREDIT).select(
         "word", weight.alias("weight")
     )
-    return dict(terms.orderBy(F.desc("weight"), "word").limit(max_terms).collect())
+    return dict(terms.orderBy(F.desc("weight"), "word").collect())
 
 
 def _look_alikes(
-    counts: DataFrame, terms: Mapping[str, float], limit: int
+    counts: DataFrame, terms: Mapping[str, float]
 ) -> tuple[frozenset[str], dict[str, float]]:
     """The words of clean examples that resemble a term, and the edit factors that follow.
 
@@ -176,8 +164,7 @@ def _look_alikes(
 
     nearest = text_udf(start, "struct<edits: int, term: string>")(F.col("word"))
     matched = counts.where(F.col("in_clean") > 0).select("*", F.inline(F.array(nearest)))
-    near = matched.where(F.col("edits") > 0).orderBy(F.desc("in_clean"), "word").limit(limit)
-    resembled = dict(near.select("word", "term").collect())
+    resembled = dict(matched.where(F.col("edits") > 0).select("word", "term").collect())
     factors = {
         term: EDIT_FACTOR / (1 + count) for term, count in Counter(resembled.values()).items()
     }

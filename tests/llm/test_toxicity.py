@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
 import zlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.llm import queries, recipes
+from keyloom.llm import queries, recipes, toxicity
 from keyloom.llm.lexicon import LexiconMatcher, allowed_edits
 from keyloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.brute_force import edit_distance
@@ -86,3 +90,45 @@ def test_query_is_accurate_on_held_out_documents(spark, large_dir):
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((1, 0))) > 0.9
     assert caught / (caught + outcomes.count((0, 1))) > 0.9
+
+
+def test_a_lexicon_of_thousands_of_terms_is_kept_whole(spark):
+    terms = [f"x{zlib.crc32(bytes(n)):010d}" for n in range(5_000)]
+    records = list(enumerate(term + mark for term in terms for mark in ".!?"))
+    labels = frame(spark, [(n, 1) for n, _ in records], "doc_id bigint, toxic int")
+    assert set(train_toxicity(documents(spark, records), labels).terms) == set(terms)
+
+
+def plain_hits(text: str) -> list[tuple]:
+    """Each word against each term, and then against what stands around it."""
+    found = list(re.finditer(toxicity.WORD, text))
+    words, hits = [match[0].lower() for match in found], []
+    for at, (match, word) in enumerate(zip(found, words)):
+        distances = [(edit_distance(word, term), term) for term in _INSULTS if len(word) < 20]
+        near = [(edits, term) for edits, term in distances if edits <= allowed_edits(term)]
+        if not near or word in _MODEL.harmless:
+            continue
+        before, after = set(words[max(at - 4, 0) : at]), set(words[at + 1 : at + 5])
+        quotations = re.finditer(toxicity.QUOTATION, text)
+        is_quoted = any(match.start() in range(*quotation.span()) for quotation in quotations)
+        is_reported = bool(before & toxicity.REPORTING)
+        is_aimed = bool((before | after) & toxicity.ADDRESSING) and not (is_quoted or is_reported)
+        edits, term = min(near)
+        weight = 0.8**edits * 0.25**is_quoted * 0.4**is_reported * 2**is_aimed
+        hits.append((*match.span(), term, edits, weight))
+    return hits
+
+
+def test_hits_and_scores_equal_brute_force(spark):
+    chance = random.Random(0)
+    parts = 'Dullard dulard dollard b1ockhed you said " " \n> \n 😀 the of a b c d'.split(" ")
+    records = [(n, " ".join(chance.choices(parts, k=n))) for n in range(20, 90)] + ODD_ROWS[6:]
+    expected = []
+    for doc_id, text in records:
+        hits = plain_hits(text or "")
+        logit = -3 + 5 * math.log1p(sum(hit[-1] for hit in hits))
+        expected.append((doc_id, 1 / (1 + math.exp(-logit)), hits))
+    scored = rows(score_toxicity(with_clashing_columns(documents(spark, records)), _MODEL))
+    for (doc_id, score, hits), plain in zip(scored, in_order(expected), strict=True):
+        assert (doc_id, pytest.approx(score)) == plain[:2]
+        assert [pytest.approx(tuple(hit.values())) for hit in hits] == plain[2]
