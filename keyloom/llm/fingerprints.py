@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
+from keyloom.llm.successors import with_successors
 
 _WORD_BITS = 32
 _QUICK_PROBES = 8
@@ -129,6 +130,13 @@ def fingerprint_documents(docs: DataFrame, method: Fingerprinter = Fingerprinter
     return docs.select(corpus.doc_id(), method.fingerprint(F.col("text")).alias("fingerprint"))
 
 
+def fingerprint_neighbours(docs: DataFrame, method: Fingerprinter = Fingerprinter()) -> DataFrame:
+    """The rows of ``with_successors`` with a ``fingerprint`` and its likeness, ``near_next``."""
+    rows = with_successors(docs, {"fingerprint": method.fingerprint(F.col("text"))})
+    likeness = method.likeness(F.col("fingerprint"), F.col("next.fingerprint"))
+    return rows.withColumn("near_next", likeness)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often loops inside ``use`` read it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -12,6 +12,7 @@ from keyloom.functions.integers import truncating_div
 from keyloom.llm import corpus
 from keyloom.llm.batches import use_small_batches
 from keyloom.llm.decontamination import benchmark_overlap
+from keyloom.llm.fingerprints import Fingerprinter
 from keyloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from keyloom.llm.passages import repeated_passages
 from keyloom.llm.periodic_runs import find_runs
@@ -152,6 +153,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES, model).drop("url")
 
 
+def edit_report(neighbours: DataFrame, method: Fingerprinter = Fingerprinter()) -> DataFrame:
+    """How near each row of ``fingerprint_neighbours`` is to its ``edited`` text and to the next."""
+    own, changed = F.col("fingerprint"), F.col("edited_fingerprint")
+    return neighbours.withColumn("edited_fingerprint", method.fingerprint(F.col("edited"))).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.hex(own).alias("fingerprint"),
+        F.hex(changed).alias("edited_fingerprint"),
+        method.likeness(own, changed).alias("near_edited"),
+        "near_next",
+    )
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Per document: its periodic runs, the first with most repeats, and its words without them."""
 

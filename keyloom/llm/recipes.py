@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from keyloom.llm import corpus
 from keyloom.llm.batches import use_small_batches
 from keyloom.llm.encoding import encode_documents
-from keyloom.llm.packing import cut_pieces, pack_pieces
+from keyloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from keyloom.llm.toxicity import ToxicityModel, train_toxicity
-from keyloom.sources.tables import spread
+from keyloom.sources.tables import spread, write_table
 
 _FOLDS = 5
 
@@ -38,6 +38,13 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(with_checksum(cut_pieces(encoded)))
 
 
+def write_training_data(docs: DataFrame, output: str) -> DataFrame:
+    """Store ``documents`` and their packed ``sequences`` below a folder, and return the latter."""
+    stored = write_table(docs, f"{output}/documents")
+    encoded = encode_documents(stored, corpus.tokenizer_file(corpus.BYTE_VOCABULARY))
+    return write_table(assemble_sequences(pack_pieces(cut_pieces(encoded))), f"{output}/sequences")
+
+
 def with_checksum(rows: DataFrame) -> DataFrame:
     """Replace ``token_ids`` by their ``ids_crc32``."""
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyloom.concurrency import together
 from keyloom.llm import corpus
 from keyloom.operators.windows import Frame, SlicedWindow, count_passed, row_count, total
-from keyloom.sources.files import replacing
+from keyloom.sources.files import Folder, replacing
 from keyloom.sources.scratch import materialize
 
 MAX_CELL_BITS = 12
@@ -35,8 +35,8 @@ def assign_shards(
     Row counts of shards are at most one apart. With a ``weight``, such as bytes, their sums are
     equal to within one row's instead; a weight that is null or below 1 counts as 1. Nulls sort
     first in a dimension. Rows at one point of the curve follow their ``doc_id``, and a cut may fall
-    between them, so a hot value spans several shards. Input columns named like the new ones are
-    replaced.
+    between them, so a hot value, or a group of equal texts, can span several shards. Input columns
+    named like the new ones are replaced.
     """
     if shards < 1 or not 1 <= cell_bits <= MAX_CELL_BITS:
         raise ValueError(f"shards must be positive, and cell_bits from 1 to {MAX_CELL_BITS}")
@@ -71,10 +71,15 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the rows of ``assign_shards`` as Parquet, a folder per shard, in curve order."""
+    """Write the rows of ``assign_shards`` as Parquet, a folder per shard, in curve order.
+
+    An empty table gives a folder with an empty first shard, which keeps its columns readable.
+    """
     with replacing(assigned.sparkSession, path) as target:
         ranges = assigned.repartitionByRange("shard", "slot")
         ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target)
+        if not (first := Folder(assigned.sparkSession, target) / "shard=0").exists():
+            assigned.drop("shard").limit(0).write.parquet(first.path)
 
 
 def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:

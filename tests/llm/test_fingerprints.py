@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import statistics
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from keyloom.llm.fingerprints import Fingerprinter, fingerprint_documents
-from tests.llm.brute_force import jaccard, shingles
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
-from tests.support import frame
+from keyloom.llm.fingerprints import Fingerprinter, fingerprint_documents, fingerprint_neighbours
+from keyloom.llm.queries import edit_report
+from tests.llm.brute_force import jaccard, sha256, shingles, spaced_words
+from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose, with_clashing_columns
+from tests.support import frame, rows
 
 
 @pytest.mark.parametrize("method", [Fingerprinter(), Fingerprinter(2, bins=256, bits=1)])
@@ -41,3 +44,40 @@ def test_likeness_at_the_extremes(spark):
     one, other = (method.fingerprint(F.lit(text)) for text in ("one", "other"))
     cases = (method.likeness(one, rival) for rival in (one, other, F.lit(None).cast("binary")))
     assert tuple(spark.range(1).select(*cases).first()) == (1, pytest.approx(0.01, abs=0.01), None)
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``: each value's hash seeds the next."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value, seed)
+    return seed - (seed >> 63 << 64)
+
+
+def plain_fingerprint(text: str) -> str:
+    """The default fingerprint in hexadecimal digits, one bin at a time."""
+    long, integer = struct.Struct("<q").pack, struct.Struct("<i").pack
+    words = [long(spark_hash(word.encode())) for word in spaced_words(text.lower())]
+    hashes = (spark_hash(*words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    minima, stored = {hashed % 2**64 >> 57: hashed for hashed in sorted(hashes, reverse=True)}, []
+    for number in range(128):
+        probes = [spark_hash(integer(number), integer(-n)) % 2**64 >> 57 for n in range(1, 9)]
+        last_resort = min(minima, key=lambda other: spark_hash(integer(number), integer(other)))
+        source = next(other for other in (number, *probes, last_resort) if other in minima)
+        stored.append(spark_hash(long(minima[source]), integer(number)) % 256)
+    return bytes(stored).hex().upper()
+
+
+def test_the_report_on_edited_texts_equals_brute_force(spark):
+    def likeness(one, other):
+        differing = sum(a != b for a, b in zip(bytes.fromhex(one), bytes.fromhex(other)))
+        return pytest.approx(max(0, 1 - differing / 127.5))
+
+    neighbours = fingerprint_neighbours(with_clashing_columns(documents(spark, ODD_ROWS)))
+    found = rows(edit_report(neighbours.withColumn("edited", F.concat("text", F.lit(" more")))))
+    records = in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
+    for (doc_id, text), (_, following) in zip(records, records[1:] + records[:1]):
+        own, changed, theirs = map(plain_fingerprint, (text, f"{text} more", following))
+        digests = len(text), sha256(f"{text} more"), own, changed
+        found.remove((doc_id, *digests, likeness(own, changed), likeness(own, theirs)))
+    assert found == []

@@ -82,3 +82,15 @@ def test_bands_agree_as_often_as_the_similarity_predicts():
     agreement = sum((one == other).mean() for one, other in signed)
     expected = sum(jaccard(shingles(one, 3), shingles(other, 3)) ** 2 for one, other in pairs)
     assert agreement == pytest.approx(expected, rel=0.05)
+
+
+def test_null_ids_and_repeated_rows_each_get_an_answer(spark):
+    records = [(None, "a b"), (7, "A  b"), (7, "A  b"), (None, "c"), (8, None)]
+    found = near_duplicate_groups(with_clashing_columns(documents(spark, records)))
+    assert rows(found) == [
+        (None, 1, None, True),
+        (None, 1, 7, False),
+        (7, 1, 7, True),
+        (7, 1, 7, True),
+        (8, 0, 8, True),
+    ]

@@ -88,3 +88,25 @@ def test_weights_choose_the_tightest_dimension(rule, weights, chosen):
 def test_impossible_piece_is_an_error(spark, length):
     with pytest.raises(Exception, match="pieces must have 1 to 2048 tokens"):
         pack_pieces(frame(spark, [(1, 0, length)], _PIECES)).collect()
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_each_piece_goes_where_trying_every_sequence_puts_it(rule):
+    limits, weights = SequenceLimits(64, 4, 2048), (1.0, 0.5, 0.25)
+    lengths = random.Random(0).choices(range(1, limits.longest_piece + 1), k=300)
+
+    def shares(pieces):
+        used = sum(pieces), len(pieces), sum(length**2 for length in pieces)
+        return [part / whole for part, whole in zip(used, limits.capacities)]
+
+    def cost(pieces, length):
+        left = [1 - share for share in shares([*pieces, length])]
+        return sum(map(math.prod, zip(weights, left, left if rule == "norm" else shares([length]))))
+
+    sequences, expected = defaultdict(list), []
+    for length in lengths:
+        fitting = [n for n, pieces in sequences.items() if max(shares([*pieces, length])) <= 1]
+        chosen = min(fitting, key=lambda n: cost(sequences[n], length), default=len(sequences))
+        expected.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    assert list(zip(*BestFit(rule, weights).place(np.array(lengths), limits))) == expected

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import itertools
+import re
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -80,3 +84,31 @@ def test_query_cuts_long_repeats_and_leaves_clean_documents(spark, medium_dir):
     assert repeating_earlier(exact, 51) <= changed <= repeating_earlier(exact, 8)
     lengths = [(doc_id, removed + len(text)) for doc_id, _, _, removed, text in found]
     assert lengths == sorted((doc_id, len(text)) for doc_id, text in records)
+
+
+def plain_chunks(text: str) -> list[str]:
+    """A cut before the word with the least gear hash in every window of sixteen."""
+    starts = [match.start() for match in re.finditer(r"\S+", text)]
+    rolled = passages._gear_hashes(np.frombuffer(text.encode(), np.uint8))
+    hashes = {start: rolled[len(text[:start].encode())] for start in starts}
+    cuts = {min(starts[at : at + 16], key=hashes.get) for at in range(len(starts) - 15)}
+    return [text[a:b] for a, b in itertools.pairwise(sorted({0, *cuts, len(text)}))]
+
+
+def test_removed_spans_and_texts_equal_brute_force(spark):
+    parts = [prose(seed, 10 + 7 * seed) for seed in range(10)]
+    records = [(n, " ".join(parts[n * step % 10] for step in (1, 3, 7))) for n in range(1, 9)]
+    holders, expected = defaultdict(set), []
+    for doc_id, text in records:
+        for chunk in plain_chunks(text):
+            holders[chunk.rstrip()].add(doc_id)
+        kept, removed, end = "", [], 0
+        runs = itertools.groupby(plain_chunks(text), lambda own: len(holders[own.rstrip()]) > 1)
+        for is_repeat, run in ((is_repeat, "".join(chunks)) for is_repeat, chunks in runs):
+            end += len(run)
+            if is_repeat and len(run.split()) >= 16:
+                removed.append({"start": end - len(run), "end": end})
+            else:
+                kept += run
+        expected.append((doc_id, kept, removed))
+    assert rows(repeated_passages(documents(spark, records)).drop("repeated")) == expected

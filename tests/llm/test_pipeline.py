@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from keyloom.llm import corpus, queries
+from keyloom.llm import corpus, queries, recipes
 from keyloom.llm.fingerprints import fingerprint_documents
-from keyloom.sources.scratch import materialize
-from tests.llm.brute_force import expected_pieces
+from keyloom.llm.periodic_runs import collapse_runs
+from keyloom.llm.token_files import read_documents, write_token_files
+from keyloom.sources.scratch import Scratch, materialize
+from tests.llm.brute_force import expected_pieces, token_bytes
 from tests.llm.corpora import ODD_ROWS, edited, in_order, prose, with_clashing_columns, write_corpus
 from tests.support import rows
 
@@ -19,6 +22,34 @@ def fingerprints(spark, data_dir):
     return fingerprint_documents(corpus.load(spark, data_dir, "documents"))
 
 
+def sequences(spark, data_dir):
+    docs = corpus.load(spark, data_dir, "documents")
+    return recipes.write_training_data(docs, Scratch(spark, "training").path("data"))
+
+
+def fetched_tokens(spark, data_dir):
+    docs, path = corpus.load(spark, data_dir, "documents"), Scratch(spark, "tokens").path("files")
+    write_token_files(docs, path, corpus.tokenizer_file(corpus.BYTE_VOCABULARY))
+    return read_documents(path, docs)
+
+
+def test_written_sequences_hold_the_tokens_of_the_written_texts(spark, tmp_path):
+    records = [(1, prose(1, 60)), (2, prose(1, 60)), (3, "token=not-a-real-one"), (4, prose(4, 90))]
+    corpus_pipeline.write(spark, write_corpus(tmp_path, records), str(tmp_path / "out"))
+    texts = dict(rows(pq.read_table(tmp_path / "out" / "documents", columns=["doc_id", "text"])))
+    assert texts == {1: prose(1, 60), 3: "token=<redacted>", 4: prose(4, 90)}
+    (sequence,) = pq.read_table(tmp_path / "out" / "sequences").to_pylist()
+    assert sorted(sequence["doc_ids"]) == sorted(texts)
+    assert sequence["token_ids"] == b"".join(token_bytes(texts[n]) for n in sequence["doc_ids"])
+
+
+def test_an_operator_leaves_the_settings_of_its_session_alone(spark, tmp_path):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    before = spark.conf.getAll
+    collapse_runs(corpus.load(spark, write_corpus(tmp_path), "documents"))
+    assert spark.conf.getAll == before
+
+
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     clean = [(n, prose(n, 150)) for n in range(100, 200)]
     toxic = [(n, f"dullard {prose(n, 40)} blockhead") for n in range(200, 230)]
@@ -48,7 +79,9 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     [
         corpus_pipeline.run,
         queries.packed_sequences,
+        sequences,
         queries.stored_tokens,
+        fetched_tokens,
         queries.secret_spans,
         queries.near_duplicates,
         queries.toxicity_scores,

@@ -75,3 +75,40 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
         assert len(
             {path.parent for path, own in ranges.items() if own.min <= value <= own.max}
         ) <= 16
+
+
+def plain_hilbert_index(x: int, y: int, side: int) -> int:
+    """The quadrant's number, and then the place within it, turned as the curve enters it."""
+    if side == 1:
+        return 0
+    half = side // 2
+    right, upper, x, y = x >= half, y >= half, x % half, y % half
+    if not upper:
+        x, y = (half - 1 - y, half - 1 - x) if right else (y, x)
+    return (3 * right ^ upper) * half**2 + plain_hilbert_index(x, y, half)
+
+
+def test_shards_equal_a_plain_quantise_sort_and_cut(spark):
+    chance = random.Random(0)
+    records = [(n, chance.choice("aaaabcdefgh"), chance.randrange(50)) for n in range(128)]
+
+    def cell(record, axis):
+        below = sum(other[axis] < record[axis] for other in records)
+        through = sum(other[axis] <= record[axis] for other in records)
+        return (below + through) * 8 // (2 * len(records))
+
+    curve = sorted((plain_hilbert_index(cell(r, 1), cell(r, 2), 8), r[0]) for r in records)
+    shards = [place * 5 // len(records) for place in range(len(records))]
+    table = frame(spark, records, "doc_id bigint, lang string, size int")
+    found = assign_shards(table, ["lang", "size"], 5, cell_bits=3)
+    assert rows(found.select("curve_index", "doc_id", "shard", "slot")) == [
+        (*point, shard, place - shards.index(shard))
+        for place, (point, shard) in enumerate(zip(curve, shards))
+    ]
+
+
+def test_the_shards_of_an_empty_table_can_be_read(spark, tmp_path):
+    assigned = assign_shards(frame(spark, [], "doc_id bigint, size int"), ["size"], 3)
+    write_shards(assigned, str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert (stored.count(), set(stored.columns)) == (0, set(assigned.columns))
