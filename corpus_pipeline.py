@@ -2,7 +2,10 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the columns of ``documents``. ``run`` writes each stage's output as Parquet in
-the shared checkpoint folder, so a lost executor never makes an earlier stage run again.
+the shared checkpoint folder, so a lost executor never makes an earlier stage run again. It
+tells where each document goes; ``write`` keeps the cleaned texts and the sequences to train on:
+
+    python corpus_pipeline.py data/ out/
 
 A document with a null or empty text passes every filter and is packed as a lone end token. One with
 a null id is treated like any other. Repeats of a row are reduced to one with the near duplicates.
@@ -11,19 +14,25 @@ Extra columns pass through to the last stage, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.llm import corpus, recipes
+from keyloom.llm.batches import use_small_batches
 from keyloom.llm.decontamination import drop_contaminated
 from keyloom.llm.near_duplicates import drop_near_duplicates
 from keyloom.llm.secret_scan import labelled_tokens, learn_formats, redact_secrets
 from keyloom.llm.toxicity import drop_toxic
+from keyloom.session import build_session
 from keyloom.sources.scratch import materialize
 from keyloom.sources.tables import spread
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels takes for toxic."""
+    use_small_batches(spark)
     return drop_toxic(spread(docs), recipes.toxicity_model(spark, sf_dir))
 
 
@@ -58,7 +67,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the last one's rows."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store the cleaned ``documents`` and their ``sequences`` of token ids below ``output``."""
+    return recipes.write_training_data(_apply(spark, sf_dir, STAGES[:-1]), output)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = corpus.load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=write.__doc__)
+    parser.add_argument("sf_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output")
+    write(build_session("corpus pipeline"), **vars(parser.parse_args()))
