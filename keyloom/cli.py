@@ -24,7 +24,7 @@ from keyloom.errors import KeyloomError
 from keyloom.jobs.history import audit_history, client_requests, operation_stats
 from keyloom.session import build_session
 from keyloom.sources.tables import write_table
-from keyloom.streaming.job import run_until_stopped
+from keyloom.streaming.running import RunningJob, run_until_stopped
 
 # Jobs that return one row of figures, which is printed.
 _REPORTS = (operation_stats, audit_history, client_requests)
@@ -96,7 +96,7 @@ def _finish(job: Callable, outcome: object) -> int:
     if isinstance(outcome, bool):
         print("match" if outcome else "differ")
         return 0 if outcome else 1
-    if isinstance(outcome, StreamingQuery):
+    if isinstance(outcome, StreamingQuery | RunningJob):
         run_until_stopped(outcome)
     elif job in _REPORTS:
         for name, value in outcome.first().asDict().items():

@@ -19,3 +19,11 @@ class UnsafeOutput(KeyloomError):
 
 class MissingBatch(KeyloomError):
     """A reader asked for a batch that a table does not hold."""
+
+
+class UnknownOutput(KeyloomError):
+    """A folder does not say how to read it as keyed records."""
+
+
+class Interrupted(KeyloomError):
+    """A job was stopped before it finished a batch, which it takes up again when it resumes."""

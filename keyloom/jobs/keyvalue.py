@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.concurrency import together
 from keyloom.operators import keyvalue, replication
-from keyloom.sources.catalog import replica_table, snapshot_table, stored_values
+from keyloom.operators.membership import Event
+from keyloom.sources.catalog import (
+    BULK,
+    BULK_FILE_ROWS,
+    UPDATES,
+    follow_feed,
+    replica_table,
+    snapshot_table,
+    stored_values,
+)
 from keyloom.sources.schemas import KV_LOG, REPLICA_FEED
 from keyloom.sources.tables import read_table, stream_table, write_table
-from keyloom.streaming.job import touched_keys
 from keyloom.streaming.keyvalue import ReplicaFeedStream, ReplicaStream
-
-# The most entries that one transfer of a bulk copy carries.
-BULK_FILE_ROWS = 300_000
+from keyloom.streaming.replica_set import ReplicaSetStream
+from keyloom.streaming.running import RunningJob
 
 
 def replay_reads(spark: SparkSession, log: str, output: str) -> DataFrame:
@@ -66,8 +73,8 @@ def publish_replica_feed(
     bulk, updates = replication.bootstrap_feed(read_table(spark, log, KV_LOG), joins_at)
     stored_bulk, stored_updates = together(
         spark,
-        lambda: write_table(bulk, f"{output}/bulk", rows_per_file),
-        lambda: write_table(updates, f"{output}/updates"),
+        lambda: write_table(bulk, f"{output}/{BULK}", rows_per_file),
+        lambda: write_table(updates, f"{output}/{UPDATES}"),
     )
     return stored_bulk.unionByName(stored_updates)
 
@@ -91,11 +98,33 @@ def replicate_log(
     if fail_over:
         primary.attach()
     backup = ReplicaStream(spark, replica, f"{state}/replica")
-    backup.catch_up(stream_table(spark, feed, REPLICA_FEED))
+    backup.catch_up(follow_feed(spark, feed))
+
+
+def rejoin_backups(
+    spark: SparkSession,
+    log: str,
+    events: str,
+    feeds: str,
+    replicas: str,
+    state: str,
+    *,
+    every: str | None = None,
+    finish: bool = False,
+) -> RunningJob | None:
+    """Keep a store replicated through events like '2 joins 2024-03-06, 1 fails 2024-03-08'.
+
+    Node 1 starts as primary. Run it again to resume. To ``finish``, the events whose time has not
+    come happen after the last call.
+    """
+    schedule = [Event.parse(event) for event in events.split(",") if event.strip()]
+    job = ReplicaSetStream(spark, feeds, replicas, state, schedule)
+    calls = stream_table(spark, log, KV_LOG)
+    return job.finish(calls) if finish else job.start(calls, every=every)
 
 
 def lookup_values(spark: SparkSession, keys: str, store: str, output: str) -> DataFrame:
     """Answer a get for each distinct kv_key of a table from a snapshot or any replica."""
     wanted = read_table(spark, keys, "kv_key string").distinct()
-    stored = stored_values(spark, store, touched_keys(wanted))
+    stored = stored_values(spark, store)
     return write_table(keyvalue.lookup_values(wanted, stored, also=["write_version"]), output)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.errors import UnknownOutput
 from keyloom.operators.outputs import diff_results, sorted_output
+from keyloom.sources.catalog import stream_output
 from keyloom.sources.scratch import materialize
 from keyloom.sources.tables import write_table
 from keyloom.sources.text import read_raw_lines, write_delimited, write_grouped_lines
+from keyloom.sources.versions import ChangeTable
 
 
 def diff_outputs(
@@ -42,3 +45,16 @@ def write_sorted_runs(lines: DataFrame, output: str) -> DataFrame:
     numbered = materialize(sorted_output(lines, ["line"], within=["run_name"]), "sorted")
     write_grouped_lines(numbered.repartitionByRange("run_name", "line_no"), output, "run_name")
     return numbered
+
+
+def export_output(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the current rows of any stream's output as a plain table, with its changes merged."""
+    return write_table(stream_output(spark, source).read(), output)
+
+
+def snapshot_output(spark: SparkSession, source: str) -> None:
+    """Merge the changes in a stream's output once, so that later reads start from there."""
+    table = stream_output(spark, source)
+    if not isinstance(table, ChangeTable):
+        raise UnknownOutput(f"{source} only grows, and has no changes to merge")
+    table.snapshot()

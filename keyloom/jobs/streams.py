@@ -5,7 +5,8 @@ is told to stop. Run again with the same ``state`` folder, it resumes; with a ne
 new output, it reprocesses its sources from the start.
 
 Jobs whose result does not depend on the order of arrival take ``batch_bytes``, which works off a
-backlog of files in batches of about that size.
+backlog of files in batches of about that size. The jobs over both changelogs take
+``stage_records`` for that, and ``align`` to keep one log from running ahead of the other.
 """
 
 from __future__ import annotations
@@ -16,17 +17,22 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.sources import schemas
+from keyloom.sources.catalog import follow_feed
 from keyloom.sources.changelog import (
     follow_published,
     keyed_records,
     read_changelog,
+    read_changelogs,
     write_changelog,
 )
 from keyloom.sources.tables import read_table, stream_table
-from keyloom.sources.text import stream_lines
+from keyloom.sources.text import stream_file_lines, stream_lines
 from keyloom.streaming import credentials as passwords
 from keyloom.streaming import graphs, history, keyvalue, ratings, rooms
 from keyloom.streaming.job import start_query
+from keyloom.streaming.lines import ChangelogLinesStream
+from keyloom.streaming.merged_logs import AlignedLogStream, announce
+from keyloom.streaming.running import RunningJob
 from keyloom.streaming.subscriber import SubscriberStream
 
 
@@ -40,11 +46,64 @@ def stream_capacity_alerts(
     every: str | None = None,
     quarantine: str | None = None,
     strict: bool = False,
+    align: bool = False,
+    stage_records: int = 0,
     topic: str | None = None,
-) -> StreamingQuery:
-    """Publish over-capacity alerts from two changelogs, each a folder or kafka://servers/topic."""
-    job = rooms.CapacityAlertStream(spark, output, state, quarantine, strict, topic)
-    sources = (read_changelog(spark, log) for log in (students, capacities))
+) -> RunningJob:
+    """Publish over-capacity alerts from two changelogs, or from one merged log named twice."""
+    options = quarantine, strict, align, stage_records
+    job = rooms.CapacityAlertStream(spark, output, state, *options, topic=topic)
+    return job.start(*read_changelogs(spark, students, capacities), every=every)
+
+
+def reprocess_backlog(
+    spark: SparkSession, students: str, capacities: str, output: str, state: str, stage_records: int
+) -> RunningJob:
+    """Rebuild the alerts in stages of bounded size, from which the alert stream can carry on.
+
+    A row for each finished stage goes to ``staged/progress`` in the state folder.
+    """
+    paths = students, capacities, output, state
+    return stream_capacity_alerts(spark, *paths, stage_records=stage_records)
+
+
+def align_changelogs(
+    spark: SparkSession,
+    students: str,
+    capacities: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+) -> RunningJob:
+    """Merge both changelogs into one ordered log, holding records back while either log lags."""
+    job = AlignedLogStream(spark, output, state)
+    return job.start(*read_changelogs(spark, students, capacities), every=every)
+
+
+def close_changelog(spark: SparkSession, state: str, log_name: str) -> None:
+    """Tell an aligning job that the 'student' or the 'capacity' log is complete.
+
+    For a room stream that was started with ``align``, the state is its subfolder ``aligned``.
+    """
+    announce(spark, state, f"{log_name}-closed", [log_name])
+
+
+def ingest_changelog_lines(
+    spark: SparkSession,
+    student_lines: str,
+    capacity_lines: str,
+    students: str,
+    capacities: str,
+    state: str,
+    *,
+    every: str | None = None,
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> RunningJob:
+    """Turn arriving files of key,value lines into two changelogs with one lasting order."""
+    job = ChangelogLinesStream(spark, students, capacities, state, quarantine, strict)
+    sources = (stream_file_lines(spark, folder) for folder in (student_lines, capacity_lines))
     return job.start(*sources, every=every)
 
 
@@ -58,16 +117,17 @@ def stream_room_status(
     every: str | None = None,
     quarantine: str | None = None,
     strict: bool = False,
-) -> StreamingQuery:
+    align: bool = False,
+    stage_records: int = 0,
+) -> RunningJob:
     """Publish a room's occupancy and capacity after every change in either changelog."""
-    job = rooms.RoomStatusStream(spark, output, state, quarantine, strict)
-    sources = (read_changelog(spark, log) for log in (students, capacities))
-    return job.start(*sources, every=every)
+    job = rooms.RoomStatusStream(spark, output, state, quarantine, strict, align, stage_records)
+    return job.start(*read_changelogs(spark, students, capacities), every=every)
 
 
 def stream_room_occupancy(
     spark: SparkSession, students: str, output: str, state: str, *, every: str | None = None
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep a head count per room from the student changelog."""
     job = rooms.RoomOccupancyStream(spark, output, state)
     return job.start(read_changelog(spark, students), every=every)
@@ -81,7 +141,7 @@ def stream_hourly_arrivals(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Count arrivals and distinct students per room and hour from the student changelog."""
     job = rooms.HourlyArrivalsStream(spark, output, state)
     source = read_changelog(spark, students, batch_bytes)
@@ -96,7 +156,7 @@ def stream_latest_by_key(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep the newest value of every key of a changelog."""
     job = rooms.LatestByKeyStream(spark, output, state)
     source = read_changelog(spark, changelog, batch_bytes)
@@ -113,7 +173,7 @@ def stream_typed_changelog(
     quarantine: str | None = None,
     strict: bool = False,
     topic: str | None = None,
-) -> StreamingQuery:
+) -> RunningJob:
     """Forward the valid records of a numeric changelog to a folder, and to a topic if given."""
     job = rooms.TypedChangelogStream(spark, output, state, quarantine, strict, topic)
     return job.start(read_changelog(spark, changelog), every=every)
@@ -129,7 +189,7 @@ def stream_copy_changelog(
 
 def subscribe(
     spark: SparkSession, source: str, export: str, state: str, *, every: str | None = None
-) -> StreamingQuery:
+) -> RunningJob:
     """Export the keyed records in another stream's output as a table and as lines, once each."""
     job = SubscriberStream(spark, export, state)
     return job.start(follow_published(spark, source), every=every)
@@ -143,7 +203,7 @@ def stream_replica_feed(
     *,
     every: str | None = None,
     joins_at: datetime | None = None,
-) -> StreamingQuery:
+) -> RunningJob:
     """Forward the puts in a folder of calls to a backup's feed, with consecutive versions."""
     job = keyvalue.ReplicaFeedStream(spark, feed, state, joins_at)
     return job.start(stream_table(spark, log, schemas.KV_LOG), every=every)
@@ -157,16 +217,15 @@ def stream_replicate(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep a replica table current from a folder of bulk rows and versioned updates."""
     job = keyvalue.ReplicaStream(spark, replica, state)
-    source = stream_table(spark, feed, schemas.REPLICA_FEED, batch_bytes)
-    return job.start(source, every=every)
+    return job.start(follow_feed(spark, feed, batch_bytes), every=every)
 
 
 def stream_replay_reads(
     spark: SparkSession, log: str, output: str, state: str, *, every: str | None = None
-) -> StreamingQuery:
+) -> RunningJob:
     """Answer the gets in a folder of calls from the puts before them."""
     job = keyvalue.ReplayReadsStream(spark, output, state)
     return job.start(stream_table(spark, log, schemas.KV_LOG), every=every)
@@ -180,7 +239,7 @@ def stream_throughput(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Track calls, failures and latency per second from a folder of history rows."""
     job = history.ThroughputStream(spark, output, state)
     source = stream_table(spark, calls, schemas.KV_HISTORY, batch_bytes)
@@ -195,7 +254,7 @@ def stream_history_audit(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep a linearizability verdict per key from a folder of history rows."""
     job = history.HistoryAuditStream(spark, output, state)
     source = stream_table(spark, calls, schemas.KV_HISTORY, batch_bytes)
@@ -210,7 +269,7 @@ def stream_ratings_per_user(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep each user's rating count current as matrix files arrive in a folder."""
     job = ratings.RatingsPerUserStream(spark, output, state)
     source = stream_lines(spark, matrix, batch_bytes)
@@ -225,7 +284,7 @@ def stream_top_raters(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep each title's top raters current from a folder of rating changes."""
     job = ratings.TopRatersStream(spark, output, state)
     source = stream_table(spark, log, schemas.RATING_LOG, batch_bytes)
@@ -240,7 +299,7 @@ def stream_pair_similarity(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep title similarities current from a folder of rating changes."""
     job = ratings.PairSimilarityStream(spark, output, state)
     source = stream_table(spark, log, schemas.RATING_LOG, batch_bytes)
@@ -255,7 +314,7 @@ def stream_connected_components(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep component labels current as edge files arrive in a folder."""
     job = graphs.ComponentsStream(spark, output, state)
     source = stream_lines(spark, edges, batch_bytes)
@@ -270,7 +329,7 @@ def stream_hash_requests(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Hash the password requests that arrive in a folder, exactly once each."""
     job = passwords.HashRequestStream(spark, output, state)
     source = stream_table(spark, requests, schemas.PASSWORD_BATCHES, batch_bytes)
@@ -286,7 +345,7 @@ def stream_verify_passwords(
     *,
     every: str | None = None,
     batch_bytes: int = 0,
-) -> StreamingQuery:
+) -> RunningJob:
     """Check the login attempts that arrive in a folder and keep each account's run of failures."""
     accounts = read_table(spark, credentials, schemas.CREDENTIALS)
     job = passwords.LoginStream(spark, output, state, accounts)

@@ -91,7 +91,7 @@ def bootstrap_feed(log: DataFrame, joins_at: datetime) -> tuple[DataFrame, DataF
     """
     cut = joining_seq(log, joins_at)
     is_live = F.lit(False) if cut is None else F.col("seq") >= cut
-    writes = log.where(is_write())
+    writes = log.where(is_write()).select(*_WRITE)
     return bulk_rows(writes.where(~is_live)), versioned(writes.where(is_live))
 
 
@@ -108,9 +108,8 @@ def bulk_rows(writes: DataFrame) -> DataFrame:
 
 def versioned(writes: DataFrame, after: int = 0) -> DataFrame:
     """The distinct writes with consecutive versions above ``after``, in ``seq`` order."""
-    writes = writes.select(*_WRITE)
     numbered = SlicedWindow.fit(writes, [], ["seq"]).scan(writes, {"n": row_count()}, distinct=True)
-    return numbered.select(*_WRITE, (after + F.col("n")).alias("write_version"))
+    return numbered.select(*writes.columns, (after + F.col("n")).alias("write_version"))
 
 
 def replica_divergence(primary: DataFrame, replica: DataFrame) -> DataFrame:

@@ -99,12 +99,38 @@ def room_steps(
     )
 
 
-def closing_states(steps: DataFrame) -> DataFrame:
-    """``(room, occupancy, capacity)`` after all steps."""
-    set_at = F.when(F.col("setting").isNotNull(), F.struct("seq", "step"))
-    last_setting = F.max_by("setting", set_at)
-    return steps.groupBy("room").agg(
-        F.sum("delta").alias("occupancy"), last_setting["capacity"].alias("capacity")
+def room_totals(changes: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Each room's ``occupancy``, number of ``moves`` and ``capacity`` so far. Works on streams."""
+    settings = capacities.select("room", "capacity", F.col("seq").alias("set_at"))
+    return (
+        changes.select("room", "delta")
+        .unionByName(settings, allowMissingColumns=True)
+        .groupBy("room")
+        .agg(
+            F.sum("delta").alias("occupancy"),
+            F.count("delta").alias("moves"),
+            F.max_by("capacity", "set_at").alias("capacity"),
+        )
+    )
+
+
+def opening_states(totals: DataFrame, changes: DataFrame, capacities: DataFrame) -> DataFrame:
+    """``(room, occupancy, capacity)`` before the last records that ``room_totals`` has counted.
+
+    Their changes are taken back, and the first capacity record tells the ``previous`` capacity.
+    """
+    undone = changes.select("room", -F.col("delta"), F.lit(-1)).toDF("room", "occupancy", "moves")
+    replaced = capacities.select("room", F.col("previous").alias("capacity"), "seq")
+    return (
+        totals.withColumn("seq", F.lit(None).cast("bigint"))
+        .unionByName(replaced, allowMissingColumns=True)
+        .withColumn("turn", F.struct(F.col("seq").isNull(), "seq"))
+        .unionByName(undone, allowMissingColumns=True)
+        .groupBy("room")
+        .agg(
+            F.when(F.sum("moves") > 0, F.sum("occupancy")).alias("occupancy"),
+            F.min_by("capacity", "turn").alias("capacity"),
+        )
     )
 
 
@@ -136,6 +162,13 @@ def alerts(states: DataFrame) -> DataFrame:
     )
 
 
+def alert_balance(states: DataFrame) -> DataFrame:
+    """One row: the ``alerts`` that some steps raise, and the ``change`` in overloaded rooms."""
+    now, was = is_overloaded(F.col("occupancy"), F.col("capacity")), F.col("was_overloaded")
+    change = F.count_if(now) - F.count_if(was)
+    return states.agg(F.count_if(now | was).alias("alerts"), change.alias("change"))
+
+
 def alert_records(alert_rows: DataFrame) -> DataFrame:
     """Alerts as string records keyed by room."""
     records = alert_rows.withColumnsRenamed({"room": "key", "message": "value"})

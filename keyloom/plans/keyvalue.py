@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.jobs import keyvalue as jobs
 from keyloom.operators import keyvalue, replication, workload
+from keyloom.operators.membership import FAILS, JOINS, Event
 from keyloom.sources.scratch import Scratch
 from keyloom.sources.tables import load, table_path
 from keyloom.streaming.keyvalue import ReplayReadsStream, ReplicaFeedStream, ReplicaStream
 from keyloom.streaming.replay import Replay
+from keyloom.streaming.replica_set import ReplicaSetStream
 
 # The instants that the queries report on unless given others.
 BACKUP_JOINS_AT = datetime(2024, 3, 7, tzinfo=UTC)
 EARLIER_SNAPSHOT = datetime(2024, 3, 8, tzinfo=UTC)
 LATER_SNAPSHOT = datetime(2024, 3, 15, tzinfo=UTC)
+NODE_EVENTS = (
+    Event(2, JOINS, datetime(2024, 3, 6, tzinfo=UTC)),
+    Event(1, FAILS, datetime(2024, 3, 8, tzinfo=UTC)),
+    Event(3, JOINS, datetime(2024, 3, 11, tzinfo=UTC)),
+    Event(3, FAILS, datetime(2024, 3, 13, tzinfo=UTC)),
+    Event(4, JOINS, datetime(2024, 3, 15, tzinfo=UTC)),
+)
 
 
 def replay_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +142,21 @@ def failover_lookup(
         for part in replay.parts:
             replay.deliver(part)
             is_last = part == replay.parts[-1]
-            jobs.replicate_log(spark, *replay.inboxes, *paths, joins_at=joins_at, fail_over=is_last)
+            log = replay.inbox.path
+            jobs.replicate_log(replay.session, log, *paths, joins_at=joins_at, fail_over=is_last)
     keys = table_path(data_dir, "kv_log")
     return jobs.lookup_values(spark, keys, work.path("replica"), work.path("answers"))
+
+
+def rejoin_backups(
+    spark: SparkSession, data_dir: str, events: Sequence[Event] = NODE_EVENTS
+) -> DataFrame:
+    """What each backup holds when it is promoted, when it fails, or at the end of the log."""
+    work = Scratch(spark, "replica-set")
+    paths = [work.path(name) for name in ("feeds", "replicas", "state")]
+    with Replay([load(spark, data_dir, "kv_log")], "seq") as replay:
+        replay.feed(ReplicaSetStream(spark, *paths, events), replay.parts[:-1])
+        replay.deliver(replay.parts[-1])
+        resumed = ReplicaSetStream(spark, *paths, events)
+        resumed.finish(*replay.sources)
+    return resumed.result().drop("epoch")

@@ -117,3 +117,19 @@ SELECT kv_key, coalesce(arg_max(kv_value, seq), '') AS kv_value,
 FROM (SELECT DISTINCT kv_key FROM kv_log) LEFT JOIN ({BOOTSTRAP_FEED}) USING (kv_key)
 GROUP BY kv_key
 """
+
+REJOINED_REPLICAS = f"""
+WITH {_LOG},
+cuts AS (
+  SELECT min(seq) AS cut FROM kv_log JOIN (SELECT unnest([6, 8, 11, 13, 15]) AS day)
+    ON ts >= make_timestamptz(2024, 3, day, 0, 0, 0, 'UTC')
+  GROUP BY day),
+periods AS (SELECT *, (SELECT count(*) FROM cuts WHERE cut <= seq) AS period FROM writes),
+numbered AS (
+  SELECT *, count(*) FILTER (period IN (1, 3, 5)) OVER (PARTITION BY period < 2 ORDER BY seq) AS n
+  FROM periods)
+SELECT node, kv_key, arg_max(kv_value, seq) AS kv_value,
+       max(CASE WHEN period = attached THEN n ELSE -1 END) AS write_version
+FROM numbered JOIN (VALUES (2, 1), (3, 3), (4, 5)) AS backups(node, attached) ON period <= attached
+GROUP BY node, kv_key
+"""

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.integers import truncating_div
 from keyloom.jobs import rooms as jobs
 from keyloom.operators import changelog, exposure, rooms, visits
+from keyloom.operators.merging import tagged_logs
+from keyloom.operators.skew import lookup_join
+from keyloom.operators.windows import Frame, SlicedWindow, row_count
 from keyloom.sources.changelog import follow_published, keyed_records
-from keyloom.sources.scratch import Scratch
+from keyloom.sources.schemas import CAPACITY, STUDENT
+from keyloom.sources.scratch import Scratch, materialize
 from keyloom.sources.tables import load, table_path
+from keyloom.streaming.merged_logs import AlignedLogStream, announce
 from keyloom.streaming.replay import Replay
 from keyloom.streaming.rooms import (
     CapacityAlertStream,
@@ -140,13 +147,39 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         stopped = CapacityAlertStream.in_scratch(spark)
         replay.feed(stopped, parts=[0])
         resumed = replay.feed(CapacityAlertStream(spark, stopped.output.path, stopped.state), [1])
-        reset = CapacityAlertStream.in_scratch(spark)
+        reset = CapacityAlertStream.in_scratch(spark, stage_records=_stage_size(spark, data_dir, 2))
         reset.catch_up(*replay.sources)
     return resumed.select(F.lit("resumed").alias("run_name"), "*").union(
         reset.result().select(F.lit("replayed"), "*")
     )
 
 
+def reprocess_backlog(spark: SparkSession, data_dir: str, stages: int = 8) -> DataFrame:
+    """The progress of rebuilding all alerts in equal stages: each one's records and alerts."""
+    job = CapacityAlertStream.in_scratch(spark, stage_records=_stage_size(spark, data_dir, stages))
+    with _replay_both(spark, data_dir, parts=1) as replay:
+        replay.feed(job)
+    return job.staged.progress.read()
+
+
+def align_changelogs(
+    spark: SparkSession, data_dir: str, rounds: int = 4, capacity_lag: int = 1
+) -> DataFrame:
+    """Both changelogs as one ordered log, when each comes in equal rounds and one runs late."""
+    lags = {STUDENT: 0, CAPACITY: capacity_lag}
+    logs = zip(_both_logs(spark, data_dir), lags.values())
+    scheduled = [_in_rounds(log, rounds, lag) for log, lag in logs]
+    job = AlignedLogStream.in_scratch(spark)
+    with Replay(scheduled, "round", cuts=range(rounds + capacity_lag - 1)) as replay:
+        for number in replay.parts:
+            replay.deliver(number)
+            closed = [log for log, lag in lags.items() if number >= rounds + lag - 1]
+            announce(spark, job.state, f"round-{number}", closed)
+            job.catch_up(*replay.sources)
+    records = job.result().drop("ts")
+    return records.withColumnsRenamed({"key": "record_key", "value": "record_value"})
+
+
 def subscribe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts as a subscriber exports them that knows only the output and falls behind."""
     publisher = CapacityAlertStream.in_scratch(spark)
@@ -176,5 +209,24 @@ def _replay_students(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _replay_both(spark: SparkSession, data_dir: str, parts: int = 3) -> Replay:
+    return Replay(_both_logs(spark, data_dir), "seq", parts)
+
+
+def _both_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     students = keyed_records(_students(spark, data_dir), "student", "room")
-    return Replay([students, _capacity_records(spark, data_dir)], "seq", parts)
+    return [students, _capacity_records(spark, data_dir)]
+
+
+def _stage_size(spark: SparkSession, data_dir: str, stages: int) -> int:
+    records = tagged_logs(*_both_logs(spark, data_dir)).select("log_name", "seq").distinct()
+    return max(1, math.ceil(records.count() / stages))
+
+
+def _in_rounds(log: DataFrame, rounds: int, lag: int) -> DataFrame:
+    """The ``round``, from ``lag`` on, in which each record arrives together with its copies."""
+    positions = log.select("seq").distinct()
+    folds = {"place": row_count(), "records": row_count(Frame.WHOLE)}
+    placed = SlicedWindow.fit(log, [], ["seq"]).scan(positions, folds)
+    number = lag + truncating_div(rounds * (F.col("place") - 1), F.col("records"))
+    arrivals = placed.select("seq", number.alias("round"))
+    return materialize(lookup_join(log, arrivals, ["seq"]), "arrivals")

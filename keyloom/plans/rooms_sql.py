@@ -147,3 +147,40 @@ FROM visits v JOIN states s ON s.room = v.room
 WHERE overloaded AND (s.seq, s.step) >= (v.seq, 1) AND coalesce(s.seq < left_seq, true)
 GROUP BY student, v.room
 """
+
+_BOTH_LOGS = """
+records AS (
+  SELECT DISTINCT 'student' AS log_name, seq, student AS record_key, room AS record_value
+  FROM student_log
+  UNION ALL SELECT DISTINCT 'capacity', seq, room, capacity FROM capacity_log)"""
+
+BACKLOG_STAGES = f"""
+WITH {_STATES}, {_BOTH_LOGS},
+staged AS (
+  SELECT log_name, seq, ((row_number() OVER (ORDER BY seq, log_name DESC) - 1)
+                         // ((count(*) OVER () + 7) // 8) + 1)::INT AS stage
+  FROM records),
+raised AS (
+  SELECT stage, count(*) FILTER (overloaded OR was_overloaded) AS alerts,
+         sum(overloaded::INT - was_overloaded::INT) AS change
+  FROM states JOIN staged ON states.seq = staged.seq AND (step = 2) = (log_name = 'capacity')
+  GROUP BY stage)
+SELECT stage, last_seq, records, coalesce(alerts, 0) AS alerts,
+       coalesce(sum(change) OVER (ORDER BY stage), 0)::BIGINT AS overloaded_rooms
+FROM (SELECT stage, max(seq) AS last_seq, count(*) AS records FROM staged GROUP BY stage)
+LEFT JOIN raised USING (stage)
+"""
+
+ALIGNED_LOG = f"""
+WITH {_BOTH_LOGS},
+arrivals AS (
+  SELECT *, 4 * (row_number() OVER (PARTITION BY log_name ORDER BY seq) - 1)
+            // count(*) OVER (PARTITION BY log_name) + 1 + (log_name = 'capacity')::INT AS round
+  FROM records)
+SELECT log_name, seq, record_key, record_value,
+       greatest(coalesce(min(round) FILTER (log_name = 'student') OVER later, 4),
+                coalesce(min(round) FILTER (log_name = 'capacity') OVER later, 5))::INT
+         AS released_round,
+       row_number() OVER (ORDER BY seq, log_name DESC) AS place
+FROM arrivals WINDOW later AS (ORDER BY seq DESC)
+"""

@@ -27,6 +27,9 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 2**20
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
@@ -37,3 +40,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def sized_for(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than an input of known size can fill.
+
+    A stream opens and commits a state store per partition in every batch, and cannot merge small
+    partitions as batch queries do.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    partitions = 2 + input_bytes // _INPUT_BYTES_PER_PARTITION
+    session.conf.set(_SHUFFLE_PARTITIONS, min(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    return session

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.errors import KeyloomError
+from keyloom.errors import KeyloomError, UnknownOutput
+from keyloom.sources.descriptor import Descriptor
 from keyloom.sources.files import Folder
-from keyloom.sources.versions import Selection, UpsertTable, VersionedTable
+from keyloom.sources.schemas import REPLICA_FEED
+from keyloom.sources.tables import stream_table
+from keyloom.sources.versions import AppendTable, SumTable, UpsertTable, VersionedTable
+
+# The subfolders of a single backup's feed.
+BULK, UPDATES = "bulk", "updates"
+# The most entries that one transfer of a bulk copy carries.
+BULK_FILE_ROWS = 300_000
 
 _REPLICA = "kv_key string, kv_value string, write_version bigint"
 
@@ -31,15 +39,38 @@ def live_replica(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _REPLICA, ["kv_key"])
 
 
-def stored_values(spark: SparkSession, path: str, only: Selection | None = None) -> DataFrame:
+def replica_feed(spark: SparkSession, path: str) -> AppendTable:
+    """Bulk rows or updates, as a stream publishes them for a backup."""
+    return AppendTable(spark, path, REPLICA_FEED, ["kv_key"], ["seq"], ["kv_value"], BULK_FILE_ROWS)
+
+
+def follow_feed(spark: SparkSession, path: str, batch_bytes: int = 0) -> DataFrame:
+    """A stream of the feed rows in a folder, or in its ``bulk`` and ``updates`` if it has both."""
+    parts = [f"{path}/{name}" for name in (BULK, UPDATES)]
+    if not all(Folder(spark, part).exists() for part in parts):
+        return stream_table(spark, path, REPLICA_FEED, batch_bytes)
+    bulk, updates = (stream_table(spark, part, REPLICA_FEED, batch_bytes) for part in parts)
+    return bulk.union(updates)
+
+
+def stream_output(spark: SparkSession, path: str) -> AppendTable:
+    """The output table of any stream, from what it says about itself."""
+    own = Descriptor.load(Folder(spark, path))
+    for table in (AppendTable, UpsertTable, SumTable):
+        if table.kind == own.kind:
+            return table(spark, path, own.schema, own.keys, own.order, own.values)
+    raise UnknownOutput(f"{path} holds {own.kind}, not rows")
+
+
+def stored_values(spark: SparkSession, path: str) -> DataFrame:
     """One complete version of a snapshot, a replica or a live replica, whichever lies at ``path``.
 
-    A snapshot has null versions. ``only`` lets a live replica skip the keys that are not needed.
+    A snapshot has null versions.
     """
     if not Folder(spark, path).exists():
         raise KeyloomError(f"there is no store at {path}")
     versions = replica_table(spark, path)
-    return versions.read() if versions.commits() else live_replica(spark, path).read(only=only)
+    return versions.read() if versions.versions() else live_replica(spark, path).read()
 
 
 def hash_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,20 +1,25 @@
 """Changelogs as keyed string records, ``(seq, ts, key, value)``, in a folder or a Kafka topic.
 
-A location is either the path of a folder of Parquet files or ``kafka://servers/topic``. Kafka needs
-Spark's connector on the class path.
+A location is the path of a folder of Parquet files, ``json:`` and the path of a folder of JSON
+lines, or ``kafka://servers/topic``. Kafka needs Spark's connector on the class path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyloom.sources.schemas import KEYED_RECORDS
-from keyloom.sources.tables import stream_table
+from keyloom.errors import UnknownOutput
+from keyloom.sources.descriptor import Descriptor
+from keyloom.sources.files import Folder
+from keyloom.sources.schemas import KEYED_RECORDS, LOGS, MERGED_RECORDS
+from keyloom.sources.tables import file_stream, stream_table
 from keyloom.sources.versions import BATCH
 
-_KAFKA = "kafka://"
+_KAFKA, _JSON = "kafka://", "json:"
 _SEQ_HEADER = "seq"
 # Where and when a Kafka message without that header was logged.
 ARRIVAL = "arrival"
@@ -30,18 +35,46 @@ def keyed_records(log: DataFrame, key: str, value: str) -> DataFrame:
 def read_changelog(spark: SparkSession, location: str, batch_bytes: int = 0) -> DataFrame:
     """Subscribe to a changelog from its beginning. A folder may be another stream's output.
 
-    ``batch_bytes`` limits the batches of a folder, as in ``file_stream``.
+    ``batch_bytes`` limits the batches of a folder, as in ``file_stream``. A line that is not a JSON
+    record with a ``seq`` stops the stream.
     """
+    if location.startswith(_JSON):
+        reader = file_stream(spark, batch_bytes).schema(KEYED_RECORDS)
+        seq = F.coalesce("seq", F.raise_error("a JSON record has no seq"))
+        return reader.json(location.removeprefix(_JSON), mode="FAILFAST").withColumn("seq", seq)
     if not location.startswith(_KAFKA):
         return stream_table(spark, location, KEYED_RECORDS, batch_bytes)
     reader = spark.readStream.format("kafka").options(**kafka_options(location, "subscribe"))
     return from_kafka(reader.options(startingOffsets="earliest", includeHeaders="true").load())
 
 
+def read_merged_log(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The student and the capacity records of one ordered log, as streams that advance together."""
+    log = stream_table(spark, path, MERGED_RECORDS)
+    return [log.where(F.col("log_name") == name).drop("log_name") for name in LOGS]
+
+
+def read_changelogs(spark: SparkSession, students: str, capacities: str) -> list[DataFrame]:
+    """Subscribe to both changelogs. The same location for both is that of a merged log."""
+    if students == capacities:
+        return read_merged_log(spark, students)
+    return [read_changelog(spark, location) for location in (students, capacities)]
+
+
 def follow_published(spark: SparkSession, output: str) -> DataFrame:
-    """The keyed records in a stream's output folder, with their ``step`` and the ``batch``."""
-    schema = f"{BATCH} bigint, seq bigint, step int, key string, value string"
-    return stream_table(spark, output, schema).withColumnRenamed(BATCH, "batch")
+    """Any stream's output as string records ``(key, value, turn)``; ``turn`` gives their order.
+
+    The output's descriptor says which columns these are. Several are joined by commas, with a null
+    as an empty field, and only nulls give null. An output that names no key is refused.
+    """
+    own = Descriptor.load(Folder(spark, output))
+    if not own.keys:
+        raise UnknownOutput(f"the rows of {output} have no key")
+    return stream_table(spark, output, f"{own.schema}, {BATCH} bigint").select(
+        _joined(own.keys).alias("key"),
+        _joined(own.values).alias("value"),
+        F.struct(BATCH, *own.order).alias("turn"),
+    )
 
 
 def write_changelog(records: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
@@ -50,6 +83,10 @@ def write_changelog(records: DataFrame, location: str, checkpoint: str) -> DataS
         writer = to_kafka(records).writeStream.format("kafka")
         writer = writer.options(**kafka_options(location, "topic"))
     else:
+        schema = ", ".join(" ".join(column) for column in records.dtypes)
+        order = [name for name in ("seq", "step") if name in records.columns]
+        descriptor = Descriptor("append", schema, ["key"], order, ["value"])
+        descriptor.store(Folder(records.sparkSession, location))
         writer = records.writeStream.format("parquet").option("path", location)
     return writer.outputMode("append").option("checkpointLocation", checkpoint)
 
@@ -100,3 +137,8 @@ def to_kafka(records: DataFrame) -> DataFrame:
         if name in records.columns
     ]
     return records.select("key", "value", F.array(headers).alias("headers"))
+
+
+def _joined(names: Sequence[str]) -> Column:
+    texts = [F.col(name).cast("string") for name in names]
+    return F.when(F.coalesce(*texts).isNotNull(), F.array_join(F.array(texts), ",", ""))

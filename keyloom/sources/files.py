@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -24,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, posixpath.join(self.path, name))
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
@@ -49,11 +54,39 @@ class Folder:
         """Create an empty file in the folder; fail if it is already there."""
         self._system.create((self / name)._location, False).close()
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        stream = self._system.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in the folder, which appears only when it is complete."""
+        draft = self / f"_{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(draft._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
     def move_to(self, target: Folder) -> None:
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def finish_move_to(self, target: Folder) -> None:
+        """Move the folder, or whatever an earlier move that was cut short has not brought over."""
+        if not target.exists():
+            self.move_to(target)
+            return
+        for name in self.names():
+            child = self / name
+            if self._system.isDirectory(child._location) or not (target / name).exists():
+                child.finish_move_to(target / name)
+
 
 class OwnFolder(Folder):
     """A new folder with a unique name: the only kind of folder that the library removes."""
@@ -62,12 +95,6 @@ class OwnFolder(Folder):
         super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
         self.create()
 
-    def relocate(self, path: str) -> None:
-        """Move the folder to a path that does not exist yet, where it stays this run's own."""
-        target = Folder(self._spark, path)
-        self.move_to(target)
-        self._location, self.path = target._location, target.path
-
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
@@ -76,6 +103,45 @@ class OwnFolder(Folder):
         self._system.deleteOnExit(self._location)
 
 
+class FileLog(Folder):
+    """The log in which Spark's file sink lists the files of each numbered batch of a table.
+
+    Where a table has one, Spark's readers take their files from it and not from a listing.
+    """
+
+    _PACKAGE = "org.apache.spark.sql.execution.streaming.sinks"
+
+    def __init__(self, spark: SparkSession, table: str):
+        super().__init__(spark, posixpath.join(table, "_spark_metadata"))
+
+    def last(self) -> int:
+        """The highest number in the log, or -1."""
+        if not self.exists():
+            return -1
+        number = self._log.getLatestBatchId()
+        return number.get() if number.isDefined() else -1
+
+    def add(self, number: int, batch: Folder) -> None:
+        """Enter the data files in a folder. Spark allows no gaps, so skipped numbers get none."""
+        entry = getattr(self._spark._jvm, f"{self._PACKAGE}.SinkFileStatus")
+        new_array = functools.partial(self._spark.sparkContext._gateway.new_array, entry)
+        for skipped in range(self.last() + 1, number):
+            self._log.add(skipped, new_array(0))
+        files = self._system.listStatus(batch._location)
+        files = [file for file in files if file.getPath().getName().startswith("part-")]
+        entries = new_array(len(files))
+        for place, file in enumerate(files):
+            entries[place] = entry.apply(file)
+        self._log.add(number, entries)
+
+    @functools.cached_property
+    def _log(self):
+        jvm = self._spark._jvm
+        log = getattr(jvm, f"{self._PACKAGE}.FileStreamSinkLog")
+        for_ever = getattr(jvm, "scala.Option").empty()
+        return log(log.VERSION(), self._spark._jsparkSession, self.path, for_ever)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to; once the block succeeds, its content is at ``path``.

@@ -4,6 +4,7 @@ NUMBERED_LINES = "line_id bigint, line string"
 LABEL_LINES = "line_id bigint, run_name string, line string"
 RATING_LOG = "seq bigint, title string, user_id bigint, rating int"
 KV_LOG = "seq bigint, ts timestamp, op string, kv_key string, kv_value string"
+KV_WRITES = "seq bigint, kv_key string, kv_value string"
 REPLICA_FEED = "seq bigint, kv_key string, kv_value string, write_version bigint"
 KV_HISTORY = (
     "op_id bigint, thread_id bigint, op string, kv_key string, kv_value string, "
@@ -16,6 +17,8 @@ CLIENT_LOG = (
 STUDENT_LOG = "seq bigint, ts timestamp, student string, room string"
 CAPACITY_LOG = "seq bigint, ts timestamp, room string, capacity string"
 KEYED_RECORDS = "seq bigint, ts timestamp, key string, value string"
+STUDENT, CAPACITY = LOGS = ("student", "capacity")
+MERGED_RECORDS = f"log_name string, {KEYED_RECORDS}"
 CREDENTIALS = "account_id bigint, plaintext string, pw_hash string"
 LOGIN_ATTEMPTS = "attempt_id bigint, account_id bigint, plaintext string"
 PASSWORD_BATCHES = (

@@ -63,12 +63,12 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows`` and return a scan of them.
+def materialize(rows: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
+    """Store ``rows`` and return a scan of them, in their own ``session`` unless another is given.
 
     The table lasts until the enclosing ``temporary_tables`` block ends, or else the application.
     """
-    scratch = Scratch(rows.sparkSession, label)
+    scratch = Scratch(session or rows.sparkSession, label)
     if (block := _enclosing_block.get()) is not None:
         block.enter_context(scratch)
     return scratch.store(rows)

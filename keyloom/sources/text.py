@@ -7,6 +7,7 @@ starts with that character is therefore written with a signature before it.
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,31 @@ def stream_lines(spark: SparkSession, path: str, batch_bytes: int = 0) -> DataFr
     return _without_cr(file_stream(spark, batch_bytes).text(path, lineSep="\n").toDF("line"))
 
 
+def stream_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each arriving ``line`` with its ``file``, named below the folder, and its date, ``ts``."""
+    depth = urlparse(Folder(spark, path).uri()).path.rstrip("/").count("/")
+    names = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    return _without_cr(
+        file_stream(spark)
+        .text(path, lineSep="\n")
+        .select(
+            F.col("value").alias("line"),
+            F.url_decode(F.replace(names, F.lit("+"), F.lit("%2B"))).alias("file"),
+            F.col("_metadata.file_modification_time").alias("ts"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+    )
+
+
+def with_line_positions(batch: DataFrame) -> DataFrame:
+    """Give an unshuffled batch of ``stream_file_lines`` a ``position`` that rises within each file.
+
+    A large file is read in blocks, by a task each, and a task reads its lines in order.
+    """
+    position = F.struct("block", F.monotonically_increasing_id().alias("row"))
+    return batch.withColumn("position", position).drop("block")
+
+
 def read_grouped_lines(spark: SparkSession, path: str, group: str) -> DataFrame:
     """``(group, line)`` from the subfolders that ``write_grouped_lines`` writes."""
     if not any(name.startswith(f"{group}=") for name in Folder(spark, path).names()):

@@ -1,10 +1,13 @@
 """Parquet tables that change without a reader ever seeing half a change.
 
-Every write goes to a hidden subfolder, which is moved into place when it is complete and counts
-once a marker file is added to it. Nothing is overwritten. A table has one writer at a time.
-
-The batches of a growing table are ordinary Parquet partitions, so any batch or streaming reader can
-open the folder. Such readers know nothing of the marker and rely on the move being atomic.
+Every write goes to a hidden subfolder first. Nothing is overwritten, and a table has one writer at
+a time.
+
+A batch of a growing table is committed in one step, by an empty file that names the finished write.
+What follows only makes the batch visible, and is completed by the next attempt if it is cut short:
+the files move to a folder named by the batch number, and are then entered in the same log that
+Spark's own file sink keeps. Every Spark reader, batch or streaming, goes by that log and so sees
+whole, committed batches on any store. Other readers do wherever moving a folder is atomic.
 """
 
 from __future__ import annotations
@@ -12,257 +15,251 @@ from __future__ import annotations
 import abc
 import functools
 import operator
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import MissingBatch
-from keyloom.sources.files import Folder, OwnFolder
-from keyloom.sources.key_order import POSITION, KeyOrder
+from keyloom.sources.descriptor import Descriptor
+from keyloom.sources.files import FileLog, Folder, OwnFolder
+from keyloom.sources.tables import stream_table
 
 BATCH = "_batch"
 _MARKER = "_COMMITTED"
-_ATTEMPTS, _MERGED = "_attempts", "_merged/"
-
-
-class Commit(NamedTuple):
-    """A complete write that stands for the batches or versions from ``first`` to ``number``."""
-
-    number: int
-    first: int
-    folder: str
-
-
-class Selection(NamedTuple):
-    """Values of some of a table's columns, and the join that keeps the rows which have them."""
+_ATTEMPTS = "_attempts"
+_BATCH_FOLDER = "commit="
 
-    values: DataFrame
-    join: Callable[[DataFrame], DataFrame]
-
-
-class _CommittedFolders:
-    _lead = ""
 
+class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self._schema = StructType.fromDDL(schema)
-        self._columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-
-    def commits(self, number: int | None = None) -> list[Commit]:
-        """The complete writes, or those with one number, oldest first."""
-        named = self._named(self._lead)
-        return [own for own in named if number in (None, own.number) and self._is_complete(own)]
-
-    def _named(self, lead: str) -> list[Commit]:
-        """The folders that are named like commits, from one listing."""
-        parent, _, prefix = lead.rpartition("/")
-        names = (Folder(self.spark, self.path) / parent).names()
-        own = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return [
-            Commit(*map(int, name.split("-")[:2]), lead + name) for name in own if name[0].isdigit()
-        ]
-
-    def _is_complete(self, commit: Commit) -> bool:
-        return Folder(self.spark, f"{self.path}/{commit.folder}/{_MARKER}").exists()
-
-    def _commit(
-        self, rows: DataFrame, lead: str, first: int, last: int
-    ) -> tuple[Commit, OwnFolder]:
-        folder = OwnFolder(self.spark, f"{self.path}/{_ATTEMPTS}", f"{last:012d}-{first}")
+        self.schema = StructType.fromDDL(schema)
+        self._columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        self._folder = Folder(spark, path)
+
+    def _attempt(self, rows: DataFrame, parent: Folder, label: str) -> OwnFolder:
+        folder = OwnFolder(self.spark, parent.path, label)
         try:
             self._write(rows, folder.path)
         except Exception:
             folder.remove()
             raise
-        commit = Commit(last, first, lead + folder.path.rpartition("/")[2])
-        folder.relocate(f"{self.path}/{commit.folder}")
-        folder.touch(_MARKER)
-        return commit, folder
+        return folder
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.mode("append").parquet(path)
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self._schema
-        if not commits:
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        paths = (f"{self.path}/{commit.folder}" for commit in commits)
+        paths = (f"{self.path}/{folder}" for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-class VersionedTable(_CommittedFolders):
+class VersionedTable(_Table):
     """A table that is replaced as a whole. Earlier versions stay readable."""
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may derive from the current version, as the next version.
+    def versions(self) -> dict[int, str]:
+        """The subfolder of each complete version."""
+        named = [name for name in self._folder.names() if name[0].isdigit()]
+        complete = [name for name in named if (self._folder / f"{name}/{_MARKER}").exists()]
+        return {int(name.partition("-")[0]): name for name in complete}
+
+    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``rows``, which may derive from the current version, as the next or a given one.
 
         Columns outside the table's schema, such as what a merge did to each row, are kept in the
         version's files and returned from here, but are no part of the table.
         """
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        rows = rows.select(
-            *self._columns, *(n for n in rows.columns if n not in self._schema.names)
-        )
-        commit, _ = self._commit(rows, self._lead, 0, number)
-        return self._scan([commit], rows.schema)
+        version = max(self.versions(), default=0) + 1 if version is None else version
+        rows = rows.select(*self._columns, *(n for n in rows.columns if n not in self.schema.names))
+        folder = self._attempt(rows, self._folder / _ATTEMPTS, f"{version:012d}")
+        folder.move_to(self._folder / folder.name)
+        (self._folder / folder.name).touch(_MARKER)
+        return self._scan([folder.name], rows.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the newest up to ``version``; no rows before the first."""
-        commits = self.commits()
-        if version is not None:
-            commits = [commit for commit in commits if commit.number <= version]
-        return self._scan(commits[-1:])
+        versions = sorted(self.versions().items())
+        return self._scan([name for n, name in versions if version is None or n <= version][-1:])
+
+
+class AppendTable(_Table):
+    """A table that grows by batches with rising numbers, each of which is stored at most once.
 
+    ``keys``, ``order`` and ``values`` go into its ``Descriptor``; the values are by default all the
+    other columns. No file gets more than ``rows_per_file`` rows, if that is given.
+    """
 
-class AppendTable(_CommittedFolders):
-    """A table that grows by numbered batches, each of which is stored at most once."""
+    kind = "append"
 
-    _lead = "commit="
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        values: Sequence[str] = (),
+        rows_per_file: int = 0,
+    ):
+        super().__init__(spark, path, schema)
+        values = values or [name for name in self.schema.names if name not in (*keys, *order)]
+        self.descriptor = Descriptor(self.kind, schema, list(keys), list(order), list(values))
+        self._rows_per_file = rows_per_file
+        self._log = FileLog(spark, path)
+        self._numbered = StructType(self.schema.fields[:]).add(BATCH, "long")
+
+    def create(self) -> None:
+        """Make the table known, so that followers can subscribe before its first batch."""
+        self._log.create()
+        self.descriptor.store(self._folder)
+
+    def last(self) -> int:
+        """The number of the newest batch, or -1."""
+        return self._log.last()
+
+    def commits(self) -> list[int]:
+        """The numbers of the batches, in ascending order."""
+        last = self.last()
+        named = (name for name in self._folder.names() if name.startswith(_BATCH_FOLDER))
+        return [n for name in named if (n := int(name.removeprefix(_BATCH_FOLDER))) <= last]
+
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether a batch's rows are settled, even if readers cannot see them yet."""
+        return any(name.endswith(_MARKER) for name in self._attempts(batch_id).names())
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` unless that batch is already there, and return the batch as stored."""
-        if stored := self.commits(batch_id):
-            return self._scan(stored)
-        rows = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))
-        commit, folder = self._commit(rows, self._lead, batch_id, batch_id)
-        self._after_batch(commit, folder)
-        return self._scan([commit])
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch brought. A batch that is not there raises ``MissingBatch``."""
-        if stored := self.commits(batch_id):
-            return self._scan(stored)
-        raise MissingBatch(f"{self.path} has no batch {batch_id}")
+        """Store ``rows`` unless that batch is already committed, and return the batch as stored."""
+        if batch_id > self.last():
+            self.create()
+            attempts = self._attempts(batch_id)
+            if not self.is_committed(batch_id):
+                rows = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))
+                attempts.touch(self._attempt(rows, attempts, "rows").name + _MARKER)
+            (marker,) = (name for name in attempts.names() if name.endswith(_MARKER))
+            place = self._folder / _batch_folder(batch_id)
+            (attempts / marker.removesuffix(_MARKER)).finish_move_to(place)
+            self._log.add(batch_id, place)
+        return self._scan([_batch_folder(batch_id)])
+
+    def batch(self, *numbers: int) -> DataFrame:
+        """The rows that some batches brought. A batch that is not there raises ``MissingBatch``."""
+        last = self.last()
+        for number in numbers:
+            if number > last or not (self._folder / _batch_folder(number)).exists():
+                raise MissingBatch(f"{self.path} has no batch {number}")
+        return self._scan([_batch_folder(number) for number in numbers])
 
     def read(self) -> DataFrame:
-        return self._scan(self.commits())
+        return self._scan([_batch_folder(number) for number in self.commits()])
+
+    def follow(self, session: SparkSession | None = None) -> DataFrame:
+        """A stream of whole, committed batches, in which each row has its ``BATCH`` number."""
+        self.create()
+        return stream_table(session or self.spark, self.path, self._numbered)
 
-    def _after_batch(self, commit: Commit, folder: OwnFolder) -> None:
-        """Called when a batch has been stored for the first time."""
+    def _attempts(self, batch_id: int) -> Folder:
+        return self._folder / f"{_ATTEMPTS}/{batch_id}"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("append").option("maxRecordsPerFile", self._rows_per_file).parquet(path)
 
 
 class AppendLines(AppendTable):
     """Batches of a ``line`` column as text files, which sort by name in the order of writing."""
 
+    kind = "lines"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "line string")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.select("line").write.mode("append").text(path)
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
-        paths = [f"{self.path}/{commit.folder}" for commit in commits]
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
-class _MergedTable(AppendTable, abc.ABC):
-    """Batches of changes, with at most one row per key each, that are merged when read.
+class PartedTable(AppendTable):
+    """Batches that are read back one ``part`` at a time; the schema has a column of that name."""
 
-    Every ``compact_every`` batches are merged into a run, as many runs into a longer one, and so
-    on. Both the rewrites of a row and the runs in a read thus grow with the logarithm of the
-    batches. Files are in a ``KeyOrder``, so a read of a few keys, or of a few values of
-    ``grouped_by``, skips the rest. Batches stay readable for good, unless the table is ``private``
-    to one job.
-    """
+    kind = "parts"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        grouped_by: Sequence[str] = (),
-        compact_every: int = 8,
-        private: bool = False,
-    ):
-        if compact_every < 2:
-            raise ValueError("a run must merge at least two batches")
-        super().__init__(spark, path, schema)
-        self._stored = StructType(self._schema.fields[:]).add(BATCH, "long").add(POSITION, "long")
-        self._keys = list(keys)
-        self._values = [name for name in self._schema.names if name not in keys]
-        self._order = KeyOrder(self._schema, keys, grouped_by or keys)
-        self.compact_every = compact_every
-        self._private = private
-        self._removable: dict[Commit, OwnFolder] = {}
-
-    def read(self, before: int | None = None, only: Selection | None = None) -> DataFrame:
-        """The merged rows, optionally as they were ``before`` a batch.
-
-        ``only`` is applied ahead of the merge.
-        """
-        commits = self._current(before)
-        rows = self._scan(commits, self._stored)
-        if only is not None:
-            rows = only.join(self._order.near(rows, only.values))
-        merged = self._merge(rows.groupBy(*self._keys)) if len(commits) > 1 else rows
-        return merged.where(self._is_live()).select(*self._schema.names)
-
-    def _current(self, before: int | None) -> list[Commit]:
-        """The longest runs and the batches that together cover each batch once, newest first."""
-        named = self._named(self._lead) + self._named(_MERGED)
-        chosen = []
-        for commit in sorted(named, key=lambda commit: (-commit.number, commit.first)):
-            if (before is None or commit.number < before) and self._is_complete(commit):
-                chosen.append(commit)
-                before = commit.first
-        return chosen
+    def part(self, batch_id: int, part: int) -> DataFrame:
+        return self._scan([f"{_batch_folder(batch_id)}/part={part}"]).drop("part")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        self._order.write(rows, path)
-
-    def _after_batch(self, commit: Commit, folder: OwnFolder) -> None:
-        if self._private:
-            self._removable[commit] = folder
-        end, span = commit.number + 1, 1
-        while end % (span * self.compact_every) == 0:
-            span *= self.compact_every
-        if span > 1:
-            self._compact(end - span, commit.number)
-
-    def _compact(self, first: int, last: int) -> None:
-        current = self._current(last + 1)
-        parts = [commit for commit in current if commit.number >= first]
-        merged = self._merge(self._scan(parts, self._stored).groupBy(*self._keys))
-        if parts == current:
-            merged = merged.where(self._is_live())
-        merged = merged.select(*self._columns, F.lit(last).cast("bigint").alias(BATCH))
-        run, folder = self._commit(self._order.in_ranges(merged), _MERGED, parts[-1].first, last)
-        # What was just merged stays for running readers; the generation before it can go.
-        for commit in self._removable.keys() - set(current):
-            self._removable.pop(commit).remove()
-        self._removable[run] = folder
+        rows.write.mode("append").partitionBy("part").parquet(path)
+
+
+class ChangeTable(AppendTable, abc.ABC):
+    """Batches of changes, with at most one row per key each, that are merged when read."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The merged rows, optionally as they were ``before`` a batch."""
+        before = self.last() + 1 if before is None else before
+        snapshots = self._snapshots()
+        through = max((number for number in snapshots.versions() if number < before), default=-1)
+        later = [_batch_folder(number) for number in self.commits() if through < number < before]
+        start = snapshots.read(through).withColumn(BATCH, F.lit(through))
+        rows = self._scan(later, self._numbered).unionByName(start)
+        merged = self._merge(rows.groupBy(*self.descriptor.keys))
+        return merged.where(self._is_live()).select(*self.schema.names)
+
+    def snapshot(self) -> None:
+        """Store the merged rows, so that later reads need only the batches that follow."""
+        last = self.last()
+        if last >= 0 and last not in self._snapshots().versions():
+            self._snapshots().publish(self.read(last + 1), last)
+
+    def _snapshots(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/_snapshots", self.descriptor.schema)
+
+    def _is_live(self) -> Column:
+        values = (self._counts(F.col(name)) for name in self.descriptor.values)
+        return functools.reduce(operator.or_, values)
 
     @abc.abstractmethod
     def _merge(self, by_key: GroupedData) -> DataFrame:
         """One row per key from the rows of several batches."""
 
     @abc.abstractmethod
-    def _is_live(self) -> Column:
-        """False for a merged row that stands for no row."""
+    def _counts(self, value: Column) -> Column:
+        """Whether a merged value keeps its row in the table."""
 
 
-class UpsertTable(_MergedTable):
+class UpsertTable(ChangeTable):
     """A batch's row replaces the earlier one of its key. A row of only null values deletes it."""
 
+    kind = "upsert"
+
     def _merge(self, by_key: GroupedData) -> DataFrame:
-        newest = F.max_by(F.struct(*self._values), BATCH).alias("newest")
-        return by_key.agg(newest).select(*self._keys, "newest.*")
+        keys = self.descriptor.keys
+        row = F.struct(*(name for name in self.schema.names if name not in keys))
+        return by_key.agg(F.max_by(row, BATCH).alias("newest")).select(*keys, "newest.*")
 
-    def _is_live(self) -> Column:
-        return functools.reduce(operator.or_, (F.col(name).isNotNull() for name in self._values))
+    def _counts(self, value: Column) -> Column:
+        return value.isNotNull()
 
 
-class SumTable(_MergedTable):
+class SumTable(ChangeTable):
     """A batch's row holds amounts to add to its key. A key whose sums are all zero has no row."""
 
+    kind = "sum"
+
     def _merge(self, by_key: GroupedData) -> DataFrame:
-        return by_key.agg(*(F.sum(name).alias(name) for name in self._values))
+        return by_key.agg(*(F.sum(name).alias(name) for name in self.descriptor.values))
 
-    def _is_live(self) -> Column:
-        return functools.reduce(operator.or_, (F.col(name) != 0 for name in self._values))
+    def _counts(self, value: Column) -> Column:
+        return value != 0
+
+
+def _batch_folder(number: int) -> str:
+    return f"{_BATCH_FOLDER}{number:012d}"

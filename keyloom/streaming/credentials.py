@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators import rank_trees
 from keyloom.operators.credentials import hash_requests, verify_passwords
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable
-from keyloom.streaming.job import StreamJob, touched_groups, touched_keys
+from keyloom.streaming.job import StatefulJob, StreamJob, consume
+from keyloom.streaming.state import KeyedState, first_per_key
 
 
 class HashRequestStream(StreamJob):
@@ -22,20 +26,13 @@ class HashRequestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "request_id bigint, slot int, status string, prefix string, pw_hash string"
-        super().__init__(AppendTable(spark, output, schema), state)
-        self.served = self.state_table(
-            "served", "request_id bigint, served_in bigint", ["request_id"]
-        )
+        super().__init__(AppendTable(spark, output, schema, ["request_id", "slot"]), state)
 
     def transform(self, batches: DataFrame) -> DataFrame:
-        return batches.where(F.col("op") == "hash")
+        return first_per_key(batches.where(F.col("op") == "hash"), ["request_id"])
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        served = self.served.read(batch_id, touched_keys(batch.select("request_id")))
-        requests = batch.distinct().join(served, "request_id", "left_anti")
-        results = self.output.append(hash_requests(requests), batch_id)
-        done = results.select("request_id", F.lit(batch_id).alias("served_in")).distinct()
-        self.served.append(done, batch_id)
+        consume(hash_requests(batch), self.output, batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read().where(F.col("status") == "ok").drop("status")
@@ -46,74 +43,85 @@ class HashRequestStream(StreamJob):
         return refused.select("request_id", "slot", F.col("status").alias("reason"))
 
 
-class LoginStream(StreamJob):
-    """Appends a verdict per attempt and keeps each account's failures since its last success.
-
-    Attempts arrive in any order, so the failures that no success has passed yet are remembered one
-    by one. Everything before an account's last success is only counted.
-    """
-
+class _VerdictsStream(StreamJob):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, state: str, credentials: DataFrame):
-        verdicts = "attempt_id bigint, account_id bigint, ok boolean"
-        super().__init__(AppendTable(spark, output, verdicts), state)
+        schema = "attempt_id bigint, account_id bigint, ok boolean"
+        super().__init__(AppendTable(spark, output, schema, ["account_id"], ["attempt_id"]), state)
         self.credentials = credentials
-        self.accounts = self.state_table(
-            "accounts",
-            "account_id bigint, attempts bigint, successes bigint, trailing_failures bigint, "
-            "last_success bigint",
-            ["account_id"],
-        )
-        self.failures = self.state_table(
-            "failures",
-            "account_id bigint, attempt_id bigint, is_trailing boolean",
-            ["account_id", "attempt_id"],
-            grouped_by=["account_id"],
-        )
 
     def transform(self, attempts: DataFrame) -> DataFrame:
         return attempts
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = self.output.append(verify_passwords(batch, self.credentials), batch_id)
-        verdicts = verdicts.where(F.col("account_id").isNotNull())
-        tallies = self.accounts.read(batch_id, touched_keys(verdicts.select("account_id")))
-        tallies = tallies.unionByName(
-            verdicts.select(
-                "account_id",
-                F.lit(1).alias("attempts"),
-                F.col("ok").cast("int").alias("successes"),
-                F.lit(0).alias("trailing_failures"),
-                F.when(F.col("ok"), F.col("attempt_id")).alias("last_success"),
-            )
-        )
-        changes = self._track_failures(verdicts, _per_account(tallies), batch_id)
-        change = F.when(F.col("is_trailing"), 1).otherwise(-1).alias("trailing_failures")
-        trailing = changes.select("account_id", change)
-        tallies = tallies.unionByName(trailing, allowMissingColumns=True)
-        self.accounts.append(_per_account(tallies), batch_id)
+        self.output.append(verify_passwords(batch, self.credentials), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.accounts.read().drop("last_success")
-
-    def _track_failures(self, verdicts: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the new failures that trail, and deletions of those now passed."""
-        succeeded = touched_groups(verdicts.where("ok").select("account_id"))
-        known = self.failures.read(batch_id, succeeded)
-        failures = materialize(
-            known.unionByName(verdicts.where(~F.col("ok")).drop("ok"), allowMissingColumns=True),
-            "failures",
+
+class LoginStream(StatefulJob):
+    """Appends a verdict per attempt and keeps each account's failures since its last success.
+
+    Attempts arrive in any order, so a success may fall among failures that are already counted.
+    Those are kept in a rank tree per account, which tells from a few nodes how many lie after it.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, state: str, credentials: DataFrame):
+        verdicts = _VerdictsStream(spark, output, f"{state}/verdicts", credentials)
+        super().__init__(verdicts.output, state, verdicts)
+        tallies = (
+            "account_id bigint, attempts bigint, successes bigint, trailing_failures bigint, "
+            "last_success bigint"
         )
+        self.accounts = KeyedState(spark, f"{state}/accounts", tallies, ["account_id"])
+        self.failures = KeyedState(spark, f"{state}/failures", rank_trees.NODES, rank_trees.KEYS)
+
+    def parts(self, verdicts: DataFrame) -> Sequence[DataFrame]:
+        verdicts = verdicts.where(F.col("account_id").isNotNull())
+        nodes = self.failures.recall(rank_trees.paths(verdicts.select("account_id", "attempt_id")))
+        return verdicts, self.accounts.recall(verdicts), nodes
+
+    def apply(
+        self, batch_id: int, verdicts: DataFrame, before: DataFrame, nodes: DataFrame
+    ) -> None:
+        accounts = materialize(_tallied(verdicts, before), "accounts")
         trails = F.coalesce(F.col("attempt_id") > F.col("last_success"), F.lit(True))
-        changes = (
-            lookup_join(failures, accounts.select("account_id", "last_success"), ["account_id"])
-            .where(trails != F.col("is_trailing").isNotNull())
-            .withColumn("is_trailing", F.when(trails, True))
+        failures = lookup_join(verdicts.where(~F.col("ok")), accounts, ["account_id"]).where(trails)
+        failures = materialize(failures.select("account_id", "attempt_id"), "failures")
+        successes = accounts.where("has_moved").select("account_id", "last_success")
+        trailing = (
+            accounts.where(~F.col("has_moved"))
+            .select("account_id", "trailing_failures")
+            .union(rank_trees.count_above(nodes, successes))
+            .union(failures.select("account_id", F.lit(1)))
+            .groupBy("account_id")
+            .agg(F.sum("trailing_failures").alias("trailing_failures"))
         )
-        return self.failures.append(changes, batch_id)
+        accounts = accounts.drop("trailing_failures").join(trailing, "account_id", "left")
+        self.failures.update(rank_trees.with_added(nodes, failures), batch_id)
+        self.accounts.update(accounts.fillna({"trailing_failures": 0}), batch_id)
 
-
-def _per_account(tallies: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("attempts", "successes", "trailing_failures"))
-    return tallies.groupBy("account_id").agg(*sums, F.max("last_success").alias("last_success"))
+    def result(self) -> DataFrame:
+        return self.accounts.changes.read().drop("last_success")
+
+
+def _tallied(verdicts: DataFrame, before: DataFrame) -> DataFrame:
+    """The touched accounts with their new counts, and whether their last success ``has_moved``."""
+    attempts = verdicts.select(
+        "account_id",
+        "attempt_id",
+        F.lit(1).alias("attempts"),
+        F.col("ok").cast("int").alias("successes"),
+        F.when(F.col("ok"), F.col("attempt_id")).alias("success"),
+    )
+    last_success = F.greatest(F.max("success"), F.max("last_success"))
+    return (
+        attempts.unionByName(before, allowMissingColumns=True)
+        .groupBy("account_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("attempts", "successes", "trailing_failures")),
+            last_success.alias("last_success"),
+            (~last_success.eqNullSafe(F.max("last_success"))).alias("has_moved"),
+            F.count("attempt_id").alias("new_attempts"),
+        )
+        .where(F.col("new_attempts") > 0)
+    )

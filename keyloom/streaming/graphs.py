@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,33 +13,57 @@ from keyloom.operators.components import (
     distinct_edges,
     relabel,
     unlabelled,
-    vertices_of,
 )
 from keyloom.sources.graphs import parse_edges
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import UpsertTable
-from keyloom.streaming.job import StreamJob, touched_groups, touched_keys
+from keyloom.sources.versions import AppendTable
+from keyloom.streaming.job import StatefulJob
+from keyloom.streaming.state import GroupedState, KeyedState
+
+_LABELS = "vertex bigint, component bigint"
+
+
+class _MergesStream(StatefulJob):
+    """Publishes the label of each new vertex, and the new label of each absorbed component.
+
+    It looks vertices up in the ``labels`` that the next query writes, and so waits for that.
+    """
+
+    def __init__(self, spark: SparkSession, labels: str, state: str):
+        super().__init__(AppendTable(spark, f"{state}/log", f"{_LABELS}, is_new boolean"), state)
+        self.labels = KeyedState(spark, labels, _LABELS, ["vertex"])
 
+    def parts(self, lines: DataFrame) -> Sequence[DataFrame]:
+        edges = parse_edges(lines)
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
+        return edges, self.labels.recall(ends)
 
-class ComponentsStream(StreamJob):
+    def apply(self, batch_id: int, edges: DataFrame, known: DataFrame) -> None:
+        edges = materialize(distinct_edges(edges).drop("copies"), "new-edges")
+        absorbed = connected_components(contract_edges(edges, known)).where("vertex != component")
+        new = unlabelled(edges, known).select("vertex", F.lit(True).alias("is_new"))
+        merges = new.join(absorbed, "vertex", "full").fillna({"is_new": False})
+        merges = merges.withColumn("component", F.coalesce("component", "vertex"))
+        self.output.append(merges, batch_id)
+        self.wait_for_downstream()
+
+
+class ComponentsStream(StatefulJob):
     """Keeps every vertex's label. Old edges are not kept; a batch writes only changed labels."""
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, state: str):
-        schema = "vertex bigint, component bigint"
-        super().__init__(UpsertTable(spark, output, schema, ["vertex"]), state)
-        self.members = self.state_table("members", schema, ["vertex"], grouped_by=["component"])
+        merges = _MergesStream(spark, output, f"{state}/merges")
+        super().__init__(merges.labels.changes, state, merges)
+        self.members = GroupedState(spark, f"{state}/members", _LABELS, ["component"])
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return parse_edges(lines)
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        edges = materialize(distinct_edges(batch).drop("copies"), "new-edges")
-        known = materialize(self.output.read(batch_id, touched_keys(vertices_of(edges))), "known")
-        absorbed = connected_components(contract_edges(edges, known)).where("vertex != component")
+    def parts(self, merges: DataFrame) -> Sequence[DataFrame]:
         # A label that was replaced never names a component again, so only current rows match.
-        members = touched_groups(absorbed.select(F.col("vertex").alias("component")))
-        moving = self.members.read(batch_id, members).unionByName(unlabelled(edges, known))
-        changed = relabel(materialize(moving, "moving"), "component", absorbed)
-        self.members.append(self.output.append(changed, batch_id), batch_id)
+        absorbed = merges.where(~F.col("is_new")).select(F.col("vertex").alias("component"))
+        return merges, self.members.recall(absorbed)
+
+    def apply(self, batch_id: int, merges: DataFrame, members: DataFrame) -> None:
+        moved = relabel(members, "component", merges.where(~F.col("is_new")))
+        changed = moved.unionByName(merges.where("is_new").drop("is_new"))
+        self.members.add(self.output.append(changed, batch_id), batch_id)

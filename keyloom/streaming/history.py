@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyloom.concurrency import together
+from keyloom.functions.integers import EARLIEST
 from keyloom.operators.history import throughput
 from keyloom.operators.linearizability import (
-    ZONES,
+    JUNK,
     ZONE_KEYS,
-    key_verdicts,
+    ZONES,
+    is_initial,
     score_zones,
     value_zones,
 )
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import UpsertTable
-from keyloom.streaming.job import StreamJob, consume, touched_groups
+from keyloom.sources.versions import AppendTable, UpsertTable
+from keyloom.streaming.job import StatefulJob, StreamJob
+from keyloom.streaming.state import GroupedState, KeyedState
+
+# What is wrong with a value, as of a number of its calls.
+_FAULTS = (
+    "kv_key string, kv_value string, calls bigint, junk_reads bigint, "
+    "read_before_write boolean, order_conflict boolean"
+)
 
 
 class ThroughputStream(StreamJob):
@@ -31,22 +44,95 @@ class ThroughputStream(StreamJob):
         return throughput(history)
 
 
-class HistoryAuditStream(StreamJob):
-    """Keeps a linearizability verdict per key.
+class _ZonesStream(StatefulJob):
+    """Publishes the zones that a batch changes, and without a value the time they span per key."""
+
+    def __init__(self, spark: SparkSession, state: str):
+        schema = f"{ZONES}, first_lo bigint, last_hi bigint"
+        super().__init__(AppendTable(spark, f"{state}/log", schema), state)
+
+    def parts(self, history: DataFrame) -> Sequence[DataFrame]:
+        return [value_zones(history)]
+
+    def apply(self, batch_id: int, zones: DataFrame) -> None:
+        spans = zones.groupBy("kv_key").agg(*_span()).toDF("kv_key", "first_lo", "last_hi")
+        self.output.append(zones.unionByName(spans, allowMissingColumns=True), batch_id)
+
+
+class _FaultsStream(StatefulJob):
+    """Scores the changed zones together with the earlier ones that lie in the same span of time."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, state: str, zones: _ZonesStream):
+        super().__init__(AppendTable(spark, f"{state}/log", _FAULTS), state, zones)
+        bounds = dict(zip(("least_lo", "most_hi"), _span()))
+        self.zones = GroupedState(spark, f"{state}/zones", ZONES, ["kv_key"], bounds)
 
-    Calls are folded into one zone per value, and the keys that a batch touches are scored again
-    from their zones. A late put thus clears reads that were taken for junk.
+    def parts(self, changes: DataFrame) -> Sequence[DataFrame]:
+        is_span = F.col("kv_value").isNull()
+        spans = changes.where(is_span).select("kv_key", "first_lo", "last_hi")
+        nearby = self.zones.recall(spans, "least_lo < last_hi AND first_lo < most_hi")
+        return changes.where(~is_span).drop("first_lo", "last_hi"), nearby
+
+    def apply(self, batch_id: int, changed: DataFrame, nearby: DataFrame) -> None:
+        calls = F.col("puts") + F.col("gets")
+        versions = changed.withColumn("is_changed", F.lit(True)).unionByName(nearby, True)
+        zones = versions.groupBy(*ZONE_KEYS).agg(F.max_by(F.struct("*"), calls).alias("zone"))
+        scored = score_zones(materialize(zones.select("zone.*"), "zones"))
+        junk_reads = F.when(F.col("score") == JUNK, F.col("gets")).otherwise(0)
+        faults = scored.where(F.col("is_changed") | F.col("order_conflict"))
+        faults = faults.withColumns({"calls": calls, "junk_reads": junk_reads})
+        together(
+            self.spark,
+            lambda: self.output.append(faults, batch_id),
+            lambda: self.zones.add(changed, batch_id),
+        )
+
+
+class HistoryAuditStream(StatefulJob):
+    """Keeps a linearizability verdict per key, without going through a key's whole history again.
+
+    Calls are folded into one zone per value. More calls only ever widen a zone, so a conflict, once
+    found, stays, and a new one involves a changed zone. The other faults of a value follow from its
+    own calls alone. A late put thus clears reads that were taken for junk.
     """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "kv_key string, junk_reads bigint, violating_values bigint, linearizable boolean"
-        super().__init__(UpsertTable(spark, output, schema, ["kv_key"]), state)
-        self.zones = self.state_table("zones", ZONES, ZONE_KEYS, grouped_by=["kv_key"])
+        self.verdicts = KeyedState(spark, output, schema, ["kv_key"])
+        self.values = KeyedState(spark, f"{state}/values", _FAULTS, ZONE_KEYS)
+        faults = _FaultsStream(spark, f"{state}/faults", _ZonesStream(spark, f"{state}/zones"))
+        super().__init__(self.verdicts.changes, state, faults)
+
+    def parts(self, faults: DataFrame) -> Sequence[DataFrame]:
+        return faults, self.values.recall(faults), self.verdicts.recall(faults)
+
+    def apply(
+        self, batch_id: int, faults: DataFrame, known: DataFrame, verdicts: DataFrame
+    ) -> None:
+        known = known.join(faults, ZONE_KEYS, "left_semi")
+        newest = F.max(F.struct("calls", "junk_reads", "read_before_write")).alias("newest")
+        merged = faults.unionByName(known, allowMissingColumns=True).groupBy(*ZONE_KEYS)
+        merged = merged.agg(newest, F.bool_or("order_conflict").alias("order_conflict"))
+        current = self.values.update(merged.select("*", "newest.*"), batch_id)
+        touched = verdicts.join(current.select("kv_key").distinct(), "kv_key", "left_semi")
+        junk, violating = F.sum("junk_reads"), F.sum("violating_values")
+        totals = (
+            touched.drop("linearizable")
+            .union(_counted(current, 1))
+            .union(_counted(known, -1))
+            .groupBy("kv_key")
+            .agg(junk, violating, junk + violating == 0)
+        )
+        self.verdicts.update(totals.toDF(*verdicts.columns), batch_id)
+
+
+def _span() -> tuple[Column, Column]:
+    """Aggregates of zones, outside which none of them can have a conflict."""
+    return F.min(F.when(is_initial(), EARLIEST).otherwise(F.col("lo"))), F.max("hi")
 
-    def transform(self, history: DataFrame) -> DataFrame:
-        return value_zones(history)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        keys = touched_groups(consume(batch, self.zones, batch_id).select("kv_key"))
-        zones = materialize(self.zones.read(only=keys), "zones")
-        self.output.append(key_verdicts(score_zones(zones)), batch_id)
+def _counted(faults: DataFrame, sign: int) -> DataFrame:
+    violates = (F.col("read_before_write") | F.col("order_conflict")).cast("int")
+    return faults.select("kv_key", sign * F.col("junk_reads"), sign * violates)

@@ -1,30 +1,38 @@
 """What all streaming jobs share: a state folder, an output table, and batches applied once.
 
-Aggregates that do not depend on order live in Spark's state store. Where records must be folded in
-order, or one change fans out to many keys, a batch runs the batch operators against state kept in
-tables, so that a hot key is divided among tasks instead of reaching one state function.
+Every table stores a batch under its number. A batch that is retried after a failure therefore
+completes the tables it had not reached and changes nothing else.
 
-Every table stores a batch under its number and is read as of that number. A batch that is retried
-after a failure therefore completes the tables it had not reached and changes nothing else.
+Work that needs state under one key and then under another is a chain of queries, in which each
+follows the output of its ``upstream``.
 """
 
 from __future__ import annotations
 
 import abc
-import signal
-import threading
-from collections.abc import Sequence
-from typing import Self
+import functools
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keyloom.errors import UnsafeOutput
-from keyloom.operators.skew import lookup_join
+from keyloom.errors import Interrupted, UnsafeOutput
 from keyloom.sources.files import Folder
-from keyloom.sources.scratch import Scratch, temporary_tables
-from keyloom.sources.versions import AppendTable, Selection, UpsertTable
+from keyloom.sources.scratch import Scratch, materialize, temporary_tables
+from keyloom.sources.versions import AppendTable
+from keyloom.streaming.running import RunningJob
+from keyloom.streaming.state import State
+
+_AT_ONCE = "0 seconds"
+
+
+class Link(NamedTuple):
+    """One query of a chain: a job and the streams that it reads."""
+
+    job: StreamJob
+    sources: Sequence[DataFrame]
 
 
 class StreamJob(abc.ABC):
@@ -32,10 +40,13 @@ class StreamJob(abc.ABC):
 
     output_mode = "update"
 
-    def __init__(self, output: AppendTable, state: str):
+    def __init__(self, output: AppendTable, state: str, upstream: StreamJob | None = None):
         self.spark = output.spark
         self.output = output
         self.state = state
+        self.upstream = upstream
+        self._query: StreamingQuery | None = None
+        self._downstream: Sequence[StreamingQuery] = ()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, **options: object) -> Self:
@@ -43,14 +54,6 @@ class StreamJob(abc.ABC):
         work = Scratch(spark, "stream")
         return cls(spark, work.path("output"), work.path("state"), **options)
 
-    def state_table(
-        self, name: str, schema: str, keys: Sequence[str], grouped_by: Sequence[str] = ()
-    ) -> UpsertTable:
-        """A table in the state folder that only this job reads, by its keys or by groups."""
-        return UpsertTable(
-            self.spark, f"{self.state}/{name}", schema, keys, grouped_by, private=True
-        )
-
     @abc.abstractmethod
     def transform(self, *sources: DataFrame) -> DataFrame:
         """The streaming plan whose micro-batches reach ``publish``."""
@@ -62,34 +65,116 @@ class StreamJob(abc.ABC):
         """The output as of the last complete batch."""
         return self.output.read()
 
-    def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job on its sources; ``every`` is as for ``start_query``."""
-        checkpoint = Folder(self.spark, self.state) / "checkpoint"
-        if not checkpoint.exists():
-            self._require_empty_tables()
-        # Followers can then subscribe before the first batch.
-        Folder(self.spark, self.output.path).create()
-        writer = (
-            self.transform(*sources)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint.path)
-            .foreachBatch(self._run_batch)
-        )
-        return start_query(writer, every)
+    def follow(self, session: SparkSession) -> Sequence[DataFrame]:
+        """The sources of a job that comes after this one."""
+        return [self.output.follow(session)]
+
+    def chain(self, *sources: DataFrame) -> list[Link]:
+        """The job's queries, from the one that reads ``sources`` on."""
+        if self.upstream is None:
+            return [Link(self, sources)]
+        earlier = self.upstream.chain(*sources)
+        return [*earlier, Link(self, self.upstream.follow(sources[0].sparkSession))]
+
+    def start(
+        self,
+        *sources: DataFrame,
+        every: str | None = None,
+        after_batch: Callable[[], None] | None = None,
+    ) -> RunningJob:
+        """Process what has arrived and stop, or keep running with a batch ``every`` interval.
+
+        ``after_batch`` is called whenever a batch of the sources is done, and may deliver more.
+        """
+        first, *later = links = self.chain(*sources)
+        for link in links:
+            link.job._prepare()
+        queries: list[StreamingQuery] = []
+        try:
+            for link in reversed(later):
+                queries.insert(0, link.job._launch(link.sources, _AT_ONCE, queries))
+            # Spark's own way to stop when done would miss all that is written after the start.
+            interval = every or (_AT_ONCE if after_batch or first.job._states() else None)
+            queries.insert(0, first.job._launch(first.sources, interval, queries, after_batch))
+        except Exception:
+            for query in queries:
+                query.stop()
+            raise
+        return RunningJob(queries, until_idle=every is None)
 
     def catch_up(self, *sources: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return."""
         self.start(*sources).awaitTermination()
 
-    def _require_empty_tables(self) -> None:
+    def wait_for_downstream(self) -> None:
+        """Within a batch, wait until the later queries have dealt with all that is published."""
+        for query in self._downstream:
+            query.processAllAvailable()
+        if not all(query.isActive for query in (self._query, *self._downstream) if query):
+            raise Interrupted("the job was stopped in the middle of a batch")
+
+    def _states(self) -> list[State]:
+        return [own for own in vars(self).values() if isinstance(own, State)]
+
+    def _checkpoint(self) -> Folder:
+        return Folder(self.spark, self.state) / "checkpoint"
+
+    def _tables(self) -> list[AppendTable]:
+        tables = [own for own in vars(self).values() if isinstance(own, AppendTable)]
+        return tables + [state.changes for state in self._states()]
+
+    def _prepare(self) -> None:
         """A new run numbers its batches from 0, and would take another run's for its own."""
-        for table in vars(self).values():
-            if isinstance(table, AppendTable) and table.commits():
+        is_new = not self._checkpoint().exists()
+        for table in self._tables():
+            if is_new and table.last() >= 0:
                 raise UnsafeOutput(f"{table.path} belongs to a run with another checkpoint")
+            table.create()
+
+    def _launch(
+        self,
+        sources: Sequence[DataFrame],
+        every: str | None,
+        downstream: Sequence[StreamingQuery],
+        after_batch: Callable[[], None] | None = None,
+    ) -> StreamingQuery:
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables():
+                self.publish(batch, batch_id)
+            if after_batch:
+                after_batch()
+
+        self._query, self._downstream = None, tuple(downstream)
+        writer = self.transform(*sources).writeStream.outputMode(self.output_mode)
+        writer = writer.option("checkpointLocation", self._checkpoint().path)
+        self._query = start_query(writer.foreachBatch(run_batch), every)
+        return self._query
+
+
+class StatefulJob(StreamJob):
+    """A job whose batches need their records beside what the state store holds about them."""
+
+    @abc.abstractmethod
+    def parts(self, *sources: DataFrame) -> Sequence[DataFrame]:
+        """The streams of which ``apply`` gets one micro-batch each: the records, and others."""
+
+    @abc.abstractmethod
+    def apply(self, batch_id: int, *parts: DataFrame) -> None:
+        """Write a batch's output and its changes of state."""
+
+    def transform(self, *sources: DataFrame) -> DataFrame:
+        boxed = (
+            part.select(F.struct("*").alias(f"part{number}"))
+            for number, part in enumerate(self.parts(*sources))
+        )
+        return functools.reduce(lambda one, other: one.unionByName(other, True), boxed)
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables():
-            self.publish(batch, batch_id)
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        stored = materialize(batch, "batch", self.spark)
+        parts = [stored.where(F.col(box).isNotNull()).select(f"{box}.*") for box in batch.columns]
+        # Without records, the micro-batch has only taken the previous one's changes into the store.
+        if not (self._states() and parts[0].isEmpty()):
+            self.apply(batch_id, *parts)
 
 
 def start_query(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
@@ -100,50 +185,7 @@ def start_query(writer: DataStreamWriter, every: str | None = None) -> Streaming
 
 def consume(batch: DataFrame, table: AppendTable, batch_id: int) -> DataFrame:
     """Run a micro-batch exactly once into ``table`` and return it as stored."""
-    if table.commits(batch_id):
+    if table.is_committed(batch_id):
         # The rows are there from an earlier attempt, but the state store commits only when run.
         batch.write.format("noop").mode("append").save()
     return table.append(batch, batch_id)
-
-
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs update mode.
-
-    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a much repeated
-    row does not all go to one task. In a stream, the current time is that of the batch.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def touched_keys(keys: DataFrame) -> Selection:
-    """Selects the stored rows whose whole key is among ``keys``."""
-    return Selection(keys, lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi"))
-
-
-def touched_groups(groups: DataFrame) -> Selection:
-    """Selects the stored rows by part of their key, which very many rows may share."""
-    distinct = groups.distinct()
-    return Selection(groups, lambda rows: lookup_join(rows, distinct, groups.columns, "left_semi"))
-
-
-def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query to end, and stop it cleanly on SIGINT or SIGTERM."""
-    requested = threading.Event()
-    handlers = {
-        number: signal.signal(number, lambda *_: requested.set())
-        for number in (signal.SIGINT, signal.SIGTERM)
-    }
-    try:
-        while not query.awaitTermination(1):
-            if requested.is_set():
-                query.stop()
-                return
-    finally:
-        for number, handler in handlers.items():
-            signal.signal(number, handler)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import abc
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,70 +15,91 @@ from keyloom.operators import replication
 from keyloom.operators.changelog import newest_records
 from keyloom.operators.keyvalue import continue_calls, effective_calls, is_write
 from keyloom.operators.skew import lookup_join
-from keyloom.sources.catalog import live_replica
-from keyloom.sources.schemas import REPLICA_FEED
+from keyloom.sources.catalog import BULK, UPDATES, live_replica, replica_feed
+from keyloom.sources.ledger import Ledger
+from keyloom.sources.schemas import KV_WRITES
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import AppendTable
-from keyloom.streaming.job import StreamJob, touched_keys
+from keyloom.sources.versions import AppendTable, UpsertTable
+from keyloom.streaming.job import StatefulJob, StreamJob
+from keyloom.streaming.state import KeyedState
 
-_CALLS = "seq bigint, kv_key string, kv_value string"
 
+class PrimaryStream(StatefulJob):
+    """Hands each write of a stream of calls to ``forward`` once.
 
-class ReplicaFeedStream(StreamJob):
+    A write that is not newer than its key's last is a repeat or is superseded. It takes no version
+    and is kept in ``late``.
+    """
+
+    def __init__(self, output: AppendTable, state: str):
+        super().__init__(output, state)
+        marks = "kv_key string, last_seq bigint"
+        self.marks = KeyedState(self.spark, f"{state}/marks", marks, ["kv_key"])
+        self.late = AppendTable(self.spark, f"{state}/late", KV_WRITES)
+
+    @abc.abstractmethod
+    def forward(self, batch_id: int, calls: DataFrame, writes: DataFrame) -> None:
+        """Publish the new ``writes`` among a batch's calls; a batch may hold one many times."""
+
+    def parts(self, log: DataFrame) -> Sequence[DataFrame]:
+        return log, self.marks.recall(log.where(is_write()))
+
+    def apply(self, batch_id: int, calls: DataFrame, marks: DataFrame) -> None:
+        writes = calls.where(is_write()).select("seq", "kv_key", "kv_value")
+        marked = materialize(lookup_join(writes, marks, ["kv_key"], "left"), "writes")
+        is_late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+        fresh = marked.where(~is_late).drop("last_seq")
+        newest = fresh.groupBy("kv_key").agg(F.max("seq").alias("last_seq"))
+        together(
+            self.spark,
+            lambda: self.late.append(marked.where(is_late).distinct(), batch_id),
+            lambda: self.marks.update(newest, batch_id),
+            lambda: self.forward(batch_id, calls, fresh),
+        )
+
+
+class _Forwarded(NamedTuple):
+    version: int = 0
+
+
+class ReplicaFeedStream(PrimaryStream):
     """Forwards writes to a backup with versions that run on without gaps across batches.
 
     The feed folder gets ``updates`` and, for a backup that ``joins_at`` an instant, the ``bulk``
-    copy of what was written before the first call stamped at or after it. A write that is not newer
-    than its key's last is a repeat or is superseded, and takes no version.
+    copy of what was written before the first call stamped at or after it.
     """
 
-    output_mode = "append"
-
     def __init__(
         self, spark: SparkSession, feed: str, state: str, joins_at: datetime | None = None
     ):
-        super().__init__(AppendTable(spark, f"{feed}/updates", REPLICA_FEED), state)
-        self.bulk = AppendTable(spark, f"{feed}/bulk", REPLICA_FEED)
-        self.store = self.state_table("store", _CALLS, ["kv_key"])
-        self.versions = AppendTable(spark, f"{state}/versions", "last_version bigint")
+        super().__init__(replica_feed(spark, f"{feed}/{UPDATES}"), state)
+        self.bulk = replica_feed(spark, f"{feed}/{BULK}")
+        self.unsent = UpsertTable(spark, f"{state}/unsent", KV_WRITES, ["kv_key"])
         self.joins_at = joins_at
+        self._versions = Ledger(spark, f"{state}/versions", _Forwarded())
 
-    def transform(self, log: DataFrame) -> DataFrame:
-        return log
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        writes = batch.where(is_write()).select("seq", "kv_key", "kv_value")
-        stored = self.store.read(batch_id, touched_keys(writes.select("kv_key")))
-        marks = stored.select("kv_key", F.col("seq").alias("stored_seq"))
-        is_new = F.coalesce(F.col("seq") > F.col("stored_seq"), F.lit(True))
-        fresh = lookup_join(writes, marks, ["kv_key"], "left").where(is_new).drop("stored_seq")
-        fresh = materialize(fresh, "writes")
-        together(
-            self.spark,
-            lambda: self.store.append(newest_records(fresh, ["kv_key"], "kv_value"), batch_id),
-            lambda: self._forward(self._live(fresh, batch, batch_id), batch_id),
-        )
+    def forward(self, batch_id: int, calls: DataFrame, writes: DataFrame) -> None:
+        last = self._versions.before(batch_id).version
+        updates = replication.versioned(self._live(batch_id, calls, writes), after=last)
+        count = self.output.append(updates, batch_id).count()
+        self._versions.record(batch_id, _Forwarded(last + count))
 
     def attach(self) -> None:
         """Once caught up, let a backup whose instant has not come join after the last batch."""
-        if self.joins_at and not self.bulk.commits() and (batches := self.versions.commits()):
-            self.bulk.append(replication.bulk_rows(self.store.read()), batches[-1].number)
+        if self.joins_at and self.bulk.last() < 0 <= self.output.last():
+            self.bulk.append(replication.bulk_rows(self.unsent.read()), self.output.last())
 
-    def _live(self, fresh: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _live(self, batch_id: int, calls: DataFrame, writes: DataFrame) -> DataFrame:
         """The writes for which the backup is attached. If it joins here, it gets the others."""
-        if self.joins_at is None or any(commit.number < batch_id for commit in self.bulk.commits()):
-            return fresh
-        cut = replication.joining_seq(batch, self.joins_at)
+        if self.joins_at is None or 0 <= self.bulk.last() < batch_id:
+            return writes
+        cut = replication.joining_seq(calls, self.joins_at)
         if cut is None:
-            return fresh.limit(0)
-        earlier = self.store.read(batch_id).unionByName(fresh.where(F.col("seq") < cut))
+            self.unsent.append(newest_records(writes, ["kv_key"], "kv_value"), batch_id)
+            return writes.limit(0)
+        earlier = self.unsent.read().unionByName(writes.where(F.col("seq") < cut))
         self.bulk.append(replication.bulk_rows(earlier), batch_id)
-        return fresh.where(F.col("seq") >= cut)
-
-    def _forward(self, writes: DataFrame, batch_id: int) -> None:
-        last = self.versions.batch(batch_id - 1).first().last_version if batch_id else 0
-        updates = self.output.append(replication.versioned(writes, after=last), batch_id)
-        self.versions.append(updates.agg((last + F.count("*")).alias("last_version")), batch_id)
+        return writes.where(F.col("seq") >= cut)
 
 
 class ReplicaStream(StreamJob):
@@ -88,7 +112,7 @@ class ReplicaStream(StreamJob):
         return replication.replica_state(feed)
 
 
-class ReplayReadsStream(StreamJob):
+class ReplayReadsStream(StatefulJob):
     """Answers each get from the puts before it. Batches must follow ``seq`` order.
 
     A put that is not newer than its key's last write is a repeat or is superseded. A get that is
@@ -97,24 +121,24 @@ class ReplayReadsStream(StreamJob):
     answered.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str, state: str):
-        super().__init__(AppendTable(spark, output, _CALLS), state)
-        self.store = self.state_table("store", f"{_CALLS}, last_call bigint", ["kv_key"])
-        self.late = AppendTable(spark, f"{state}/late", _CALLS)
+        super().__init__(AppendTable(spark, output, KV_WRITES, ["kv_key"], ["seq"]), state)
+        store = f"{KV_WRITES}, last_call bigint"
+        self.store = KeyedState(spark, f"{state}/store", store, ["kv_key"])
+        self.late = AppendTable(spark, f"{state}/late", KV_WRITES)
 
-    def transform(self, log: DataFrame) -> DataFrame:
-        return effective_calls(log)
+    def parts(self, log: DataFrame) -> Sequence[DataFrame]:
+        calls = effective_calls(log)
+        return calls, self.store.recall(calls)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.store.read(batch_id, touched_keys(batch.select("kv_key")))
-        calls = materialize(continue_calls(stored, batch), "calls")
+    def apply(self, batch_id: int, calls: DataFrame, stored: DataFrame) -> None:
+        calls = materialize(continue_calls(stored, calls), "calls")
         written_at = F.when(F.col("kv_value").isNotNull(), F.col("seq"))
         newest = calls.groupBy("kv_key").agg(
             F.max(written_at).alias("seq"),
             F.max_by("kv_value", written_at).alias("kv_value"),
             F.max(F.greatest("seq", "last_call")).alias("last_call"),
+            F.bool_or(~F.col("is_old")).alias("has_changed"),
         )
         answers = calls.where(~F.col("is_old") & F.col("kv_value").isNull()).withColumn(
             "kv_value", F.coalesce("current", F.lit(""))
@@ -122,6 +146,6 @@ class ReplayReadsStream(StreamJob):
         together(
             self.spark,
             lambda: self.late.append(calls.where("is_old"), batch_id),
-            lambda: self.store.append(newest, batch_id),
+            lambda: self.store.update(newest.where("has_changed"), batch_id),
             lambda: self.output.append(answers, batch_id),
         )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.concurrency import together
 from keyloom.operators.changelog import newest_records
 from keyloom.operators.matrix import ratings_per_user
 from keyloom.operators.neighbours import title_features
@@ -12,9 +15,13 @@ from keyloom.operators.ratings import RATING_KEYS
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.sparse_similarity import similarity_changes
 from keyloom.sources.matrix import parse_matrix
+from keyloom.sources.schemas import RATING_LOG
 from keyloom.sources.scratch import materialize
-from keyloom.sources.versions import AppendTable, SumTable, UpsertTable
-from keyloom.streaming.job import StreamJob, consume, touched_groups, touched_keys
+from keyloom.sources.versions import BATCH, AppendTable, SumTable, UpsertTable
+from keyloom.streaming.job import StatefulJob, StreamJob
+from keyloom.streaming.state import GroupedState, KeyedState, distinct_per_batch
+
+_SIGNED = "title string, user_id bigint, rating int, sign int"
 
 
 class RatingsPerUserStream(StreamJob):
@@ -28,85 +35,136 @@ class RatingsPerUserStream(StreamJob):
         return ratings_per_user(parse_matrix(lines))
 
 
-class _CurrentRatingsStream(StreamJob):
-    """The state store decides which record of a title and user is newest; a table mirrors it."""
+class _TopRatingsStream(StatefulJob):
+    """Publishes signed ratings, and without a user each revised title's ``old_top`` and ``top``.
 
-    def __init__(self, output: AppendTable, state: str, read_by: str):
-        super().__init__(output, state)
-        schema = "title string, user_id bigint, rating int"
-        self.ratings = self.state_table("ratings", schema, RATING_KEYS, grouped_by=[read_by])
+    A title's histogram, with a bar per distinct rating, tells its highest rating.
+    """
 
-    def transform(self, log: DataFrame) -> DataFrame:
-        return newest_records(log, RATING_KEYS, "rating").drop("seq")
+    def __init__(self, spark: SparkSession, state: str):
+        changes = AppendTable(spark, f"{state}/log", f"{_SIGNED}, old_top int, top int")
+        super().__init__(changes, state)
+        self.ratings = KeyedState(spark, f"{state}/ratings", RATING_LOG, RATING_KEYS)
+        bars = "title string, bars array<struct<rating: int, users: bigint>>"
+        self.histograms = KeyedState(spark, f"{state}/histograms", bars, ["title"])
+
+    def parts(self, log: DataFrame) -> Sequence[DataFrame]:
+        return log, self.ratings.recall(log), self.histograms.recall(log)
+
+    def apply(
+        self, batch_id: int, log: DataFrame, before: DataFrame, histograms: DataFrame
+    ) -> None:
+        revised = materialize(_revisions(log, before), "revisions")
+        signed = _signed(revised)
+        titles = materialize(_revised_histograms(histograms, signed), "histograms")
+        changes = signed.unionByName(titles.drop("bars"), allowMissingColumns=True)
+        together(
+            self.spark,
+            lambda: self.output.append(changes, batch_id),
+            lambda: self.ratings.update(revised, batch_id),
+            lambda: self.histograms.update(titles, batch_id),
+        )
 
 
-class TopRatersStream(_CurrentRatingsStream):
+class TopRatersStream(StatefulJob):
     """Keeps the users at each title's highest rating. A batch writes only the rows that change.
 
-    A histogram tells each title's highest rating, so its raters are read only when that changes.
+    Raters are recalled only when a title's highest rating changes, and only those who gave the old
+    or the new one.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "title string, user_id bigint, max_rating int"
-        super().__init__(UpsertTable(spark, output, schema, RATING_KEYS), state, read_by="title")
-        self.histograms = self.state_table(
-            "histograms", "title string, rating int, users bigint", ["title", "rating"], ["title"]
-        )
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        newest = consume(batch, self.ratings, batch_id)
-        before = self.ratings.read(batch_id, touched_keys(newest.select(*RATING_KEYS)))
-        revised = materialize(_revisions(newest, before), "revisions")
-        tops = self._tops(revised, batch_id)
-        moved = tops.where(F.col("old_top") != F.col("top")).select("title")
-        standing = self.ratings.read(batch_id, touched_groups(moved))
-        standing = standing.join(revised, RATING_KEYS, "left_anti")
-        standing = standing.withColumn("old", F.col("rating"))
-        affected = materialize(revised.unionByName(standing), "ratings")
-        was_top = F.when(F.col("old") == F.col("old_top"), F.col("old"))
-        changes = lookup_join(affected, tops, ["title"]).withColumn(
-            "max_rating", F.when(F.col("rating") == F.col("top"), F.col("rating"))
+        tops = UpsertTable(spark, output, schema, RATING_KEYS)
+        super().__init__(tops, state, _TopRatingsStream(spark, f"{state}/tops"))
+        self.raters = GroupedState(spark, f"{state}/raters", _SIGNED, ["title", "rating"])
+
+    def parts(self, changes: DataFrame) -> Sequence[DataFrame]:
+        moved = changes.where(~F.col("old_top").eqNullSafe(F.col("top")))
+        wanted = moved.select("title", F.explode(F.array("old_top", "top")).alias("rating"))
+        return changes, self.raters.recall(wanted)
+
+    def apply(self, batch_id: int, changes: DataFrame, raters: DataFrame) -> None:
+        tops = changes.where(F.col("sign").isNull()).groupBy("title")
+        tops = tops.agg(F.min_by("old_top", BATCH), F.max_by("top", BATCH))
+        signed = changes.where(F.col("sign").isNotNull())
+        ratings = (
+            signed.unionByName(raters.distinct().withColumnRenamed("sign", "had"), True)
+            .fillna(0, ["had", "sign"])
+            .groupBy(*RATING_KEYS, "rating")
+            .agg(F.sum("had").alias("had"), F.sum("sign").alias("sign"))
+            .transform(materialize, "ratings")
         )
-        self.output.append(changes.where(~was_top.eqNullSafe(F.col("max_rating"))), batch_id)
-
-    def _tops(self, revised: DataFrame, batch_id: int) -> DataFrame:
-        """Update the histograms, and return each revised title's ``old_top`` and new ``top``."""
-        stored = self.histograms.read(batch_id, touched_groups(revised.select("title")))
-        bars = (
-            stored.unionByName(_signed(revised).drop("user_id"), allowMissingColumns=True)
-            .groupBy("title", "rating")
-            .agg(F.sum("users").alias("before"), F.sum(F.coalesce("users", "sign")).alias("users"))
-            .withColumn("users", F.nullifzero("users"))
-            .transform(materialize, "histograms")
+        was_top, is_top = (F.col("rating").eqNullSafe(F.col(n)).cast("int") for n in ("old", "new"))
+        gain = (F.col("had") + F.col("sign")) * is_top - F.col("had") * was_top
+        changed = (
+            lookup_join(ratings, tops.toDF("title", "old", "new"), ["title"])
+            .where(gain != 0)
+            .groupBy(*RATING_KEYS)
+            .agg(F.max(F.when(gain > 0, F.col("rating"))).alias("max_rating"))
         )
-        self.histograms.append(bars, batch_id)
-        return bars.groupBy("title").agg(
-            F.max(F.when(F.col("before") > 0, F.col("rating"))).alias("old_top"),
-            F.max(F.when(F.col("users") > 0, F.col("rating"))).alias("top"),
+        together(
+            self.spark,
+            lambda: self.output.append(changed, batch_id),
+            lambda: self.raters.add(ratings.where(F.col("sign") != 0), batch_id),
         )
 
 
-class PairSimilarityStream(_CurrentRatingsStream):
+class PairSimilarityStream(StatefulJob):
     """Keeps title similarities. A batch pairs only its changed ratings with their users' others."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "title_a string, title_b string, similarity bigint"
-        pairs = SumTable(spark, output, schema, ["title_a", "title_b"])
-        super().__init__(pairs, state, read_by="user_id")
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        newest = consume(batch, self.ratings, batch_id)
-        before = self.ratings.read(batch_id, touched_groups(newest.select("user_id")))
-        before = materialize(before, "ratings")
-        changes = _signed(_revisions(newest, before)).withColumnRenamed("title", "item")
-        deltas = similarity_changes(title_features(before), materialize(changes, "changes"))
-        self.output.append(deltas.toDF("title_a", "title_b", "similarity"), batch_id)
+        super().__init__(SumTable(spark, output, schema, ["title_a", "title_b"]), state)
+        self.ratings = GroupedState(spark, f"{state}/ratings", RATING_LOG, ["user_id"])
+
+    def parts(self, log: DataFrame) -> Sequence[DataFrame]:
+        return log, self.ratings.recall(distinct_per_batch(log.select("user_id")))
+
+    def apply(self, batch_id: int, log: DataFrame, earlier: DataFrame) -> None:
+        before = materialize(newest_records(earlier, RATING_KEYS, "rating"), "ratings")
+        revised = materialize(_revisions(log, before), "revisions")
+        standing = title_features(before.where(F.col("rating").isNotNull()))
+        deltas = similarity_changes(standing, _signed(revised).withColumnRenamed("title", "item"))
+        together(
+            self.spark,
+            lambda: self.output.append(deltas.toDF("title_a", "title_b", "similarity"), batch_id),
+            lambda: self.ratings.add(revised, batch_id),
+        )
 
 
-def _revisions(newest: DataFrame, before: DataFrame) -> DataFrame:
-    """The newest ratings that differ from their ``old`` ones; either may be null."""
-    both = newest.join(before.withColumnRenamed("rating", "old"), RATING_KEYS, "left")
-    return both.where(~F.col("rating").eqNullSafe(F.col("old")))
+def _revisions(log: DataFrame, before: DataFrame) -> DataFrame:
+    """The records that supersede those from ``before``, each with the ``old`` rating, if any."""
+    stored = before.withColumnsRenamed({"rating": "old", "seq": "old_seq"})
+    both = newest_records(log, RATING_KEYS, "rating").join(stored, RATING_KEYS, "left")
+    return both.where(F.coalesce(F.col("seq") > F.col("old_seq"), F.lit(True))).drop("old_seq")
+
+
+def _revised_histograms(histograms: DataFrame, signed: DataFrame) -> DataFrame:
+    """``(title, bars, old_top, top)`` for the titles whose ratings have changed."""
+    rating, users = F.col("rating"), F.col("users")
+    return (
+        histograms.select("title", F.inline("bars"))
+        .unionByName(signed, allowMissingColumns=True)
+        .groupBy("title", "rating")
+        .agg(
+            F.sum(F.coalesce("users", "sign")).alias("users"),
+            F.count("users").alias("was_given"),
+            F.count("sign").alias("changes"),
+        )
+        .groupBy("title")
+        .agg(
+            F.collect_list(F.when(users > 0, F.struct(rating, users))).alias("bars"),
+            F.max(F.when(F.col("was_given") > 0, rating)).alias("old_top"),
+            F.max(F.when(users > 0, rating)).alias("top"),
+            F.sum("changes").alias("changes"),
+        )
+        .where(F.col("changes") > 0)
+    )
 
 
 def _signed(revisions: DataFrame) -> DataFrame:
@@ -116,4 +174,5 @@ def _signed(revisions: DataFrame) -> DataFrame:
         return F.struct(F.col(rating).alias("rating"), F.lit(sign).alias("sign"))
 
     changes = F.inline(F.array(change("old", -1), change("rating", 1)))
-    return revisions.select(*RATING_KEYS, changes).where(F.col("rating").isNotNull())
+    changed = revisions.where(~F.col("rating").eqNullSafe(F.col("old")))
+    return changed.select(*RATING_KEYS, changes).where(F.col("rating").isNotNull())

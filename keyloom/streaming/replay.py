@@ -8,43 +8,53 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.session import sized_for
 from keyloom.sources.files import Folder
 from keyloom.sources.scratch import Scratch
-from keyloom.sources.tables import stream_table
+from keyloom.sources.tables import estimated_bytes, stream_table
 from keyloom.sources.text import stream_lines
 from keyloom.streaming.job import StreamJob
 
 
 class Replay:
-    """Cuts tables at common points of an order column and delivers the parts to watched folders.
+    """Cuts tables at common points of an order column and delivers the parts to a watched folder.
 
-    With ``as_text``, each table's ``line`` column is delivered as text files. Use it in a ``with``
-    block, which removes the copies afterwards.
+    The points are quantiles, or the highest value of each part but the last if ``cuts`` lists them.
+    The tables have the same columns and share their files, so a part of all arrives at once. With
+    ``as_text``, the ``line`` column of a single table is delivered as text files. Use it in a
+    ``with`` block, which removes the copies afterwards.
     """
 
     def __init__(
-        self, tables: Sequence[DataFrame], order: str, parts: int = 3, as_text: bool = False
+        self,
+        tables: Sequence[DataFrame],
+        order: str,
+        parts: int = 3,
+        as_text: bool = False,
+        cuts: Sequence[int] | None = None,
     ):
-        spark = tables[0].sparkSession
-        self.parts = range(parts)
-        self._scratch = Scratch(spark, "replay")
-        self._folders = [Folder(spark, self._scratch.path(str(n))) for n in range(len(tables))]
-        self.inboxes = [(folder / "inbox").create().path for folder in self._folders]
-        self.sources: list[DataFrame] = []
+        self.parts = range(parts if cuts is None else len(cuts) + 1)
+        self._scratch = Scratch(tables[0].sparkSession, "replay")
+        self._waiting = Folder(tables[0].sparkSession, self._scratch.path("waiting"))
+        self.inbox = Folder(tables[0].sparkSession, self._scratch.path("inbox")).create()
 
-        positions = functools.reduce(DataFrame.union, (table.select(order) for table in tables))
-        cuts = positions.approxQuantile(order, [part / parts for part in self.parts[1:]], 0.01)
-        part_of = sum(((F.col(order) > cut).cast("int") for cut in cuts), start=F.lit(0))
-        for table, folder, inbox in zip(tables, self._folders, self.inboxes):
-            columns = ["line"] if as_text else table.columns
-            writer = table.select(*columns, part_of.alias("part")).write.partitionBy("part")
-            waiting = (folder / "waiting").path
-            if as_text:
-                writer.text(waiting, lineSep="\r\n")
-                self.sources.append(stream_lines(spark, inbox))
-            else:
-                writer.parquet(waiting)
-                self.sources.append(stream_table(spark, inbox, table.schema))
+        tagged = (table.withColumn("_table", F.lit(number)) for number, table in enumerate(tables))
+        rows = functools.reduce(DataFrame.unionByName, tagged)
+        if cuts is None and parts > 1:
+            cuts = rows.approxQuantile(order, [part / parts for part in self.parts[1:]], 0.01)
+        part_of = sum(((F.col(order) > cut).cast("int") for cut in cuts or ()), start=F.lit(0))
+        writer = rows.select("line" if as_text else "*", part_of.alias("part")).write
+        self.session = sized_for(rows.sparkSession, estimated_bytes(rows))
+        if as_text:
+            writer.partitionBy("part").text(self._waiting.path, lineSep="\r\n")
+            self.sources = [stream_lines(self.session, self.inbox.path)]
+        else:
+            writer.partitionBy("part").parquet(self._waiting.path)
+            stream = stream_table(self.session, self.inbox.path, rows.schema)
+            self.sources = [
+                stream.where(F.col("_table") == number).drop("_table")
+                for number in range(len(tables))
+            ]
 
     def __enter__(self) -> Replay:
         return self
@@ -52,19 +62,17 @@ class Replay:
     def __exit__(self, *error: object) -> None:
         self._scratch.__exit__(*error)
 
-    def deliver(self, part: int) -> None:
-        """Make one part of every table visible to the sources."""
-        for folder in self._folders:
-            waiting = folder / "waiting" / f"part={part}"
-            if waiting.exists():
-                waiting.move_to(folder / "inbox" / str(part))
+    def deliver(self, part: int) -> bool:
+        """Make one part visible to the sources, and tell whether it has any rows."""
+        waiting = self._waiting / f"part={part}"
+        if has_rows := waiting.exists():
+            waiting.move_to(self.inbox / str(part))
+        return has_rows
 
     def feed(self, job: StreamJob, parts: Iterable[int] | None = None) -> DataFrame:
-        """Deliver the parts one by one, let the job catch up after each, and return its result.
-
-        The job is not running during a delivery, so all tables' parts fall into the same batch.
-        """
-        for part in self.parts if parts is None else parts:
-            self.deliver(part)
-            job.catch_up(*self.sources)
+        """Run the job with one part in each batch, stop it, and return its result."""
+        deliveries = map(self.deliver, self.parts if parts is None else parts)
+        deliver_next = functools.partial(any, deliveries)
+        deliver_next()
+        job.start(*self.sources, after_batch=deliver_next).awaitTermination()
         return job.result()

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.concurrency import together
-from keyloom.errors import MalformedInput
+from keyloom.errors import MalformedInput, UnsafeOutput
 from keyloom.operators import changelog, rooms
 from keyloom.operators.visits import hourly_arrivals, hourly_sightings
 from keyloom.sources.changelog import ARRIVAL, send_to_kafka
-from keyloom.sources.schemas import KEYED_RECORDS
+from keyloom.sources.ledger import Ledger
+from keyloom.sources.schemas import CAPACITY, KEYED_RECORDS, STUDENT
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, SumTable, UpsertTable
-from keyloom.streaming.job import StreamJob, consume, first_seen, touched_keys
+from keyloom.streaming.job import Link, StatefulJob, StreamJob, consume
+from keyloom.streaming.merged_logs import AlignedLogStream, StagedLogStream, Tally
+from keyloom.streaming.state import KeyedState, first_seen
 
-_STUDENT, _CAPACITY = "student", "capacity"
+_RECORDS = "kind string, key string, value string, seq bigint"
 _RECORD_KEYS = ["kind", "key"]
 _REJECTED = "seq bigint, key string, text string, status string"
 _ARRIVALS_PER_BATCH = 2**36
@@ -38,7 +44,8 @@ class TypedChangelogStream(StreamJob):
         strict: bool = False,
         topic: str | None = None,
     ):
-        super().__init__(AppendTable(spark, output, KEYED_RECORDS), state)
+        records = AppendTable(spark, output, KEYED_RECORDS, ["key"], ["seq"], ["value"])
+        super().__init__(records, state)
         self.quarantine = AppendTable(spark, quarantine or f"{state}/quarantine", _REJECTED)
         self.strict, self.topic = strict, topic
 
@@ -60,14 +67,11 @@ class LatestByKeyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         schema = "key string, value string, seq bigint"
-        super().__init__(UpsertTable(spark, output, schema, ["key"]), state)
+        super().__init__(UpsertTable(spark, output, schema, ["key"], ["seq"]), state)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return changelog.newest_records(records.where(F.col("key").isNotNull()), ["key"], "value")
 
-    def result(self) -> DataFrame:
-        return self.output.read().where(F.col("value").isNotNull())
-
 
 class HourlyArrivalsStream(StreamJob):
     """Counts arrivals and distinct students per room and hour, however late a record comes."""
@@ -84,68 +88,93 @@ class HourlyArrivalsStream(StreamJob):
         consume(hourly_arrivals(batch), self.output, batch_id)
 
 
-class _MovesStream(StreamJob):
-    """Remembers every key's last record, so that a move can leave the previous room.
+class MovesStream(StatefulJob):
+    """Publishes each record with its key's ``previous`` value, so that a move can leave a room.
 
     A record that is not newer than its key's last is a repeat or is superseded. It is kept in
-    ``late`` instead of being applied. Records of different keys apply in ``seq`` order within a
-    batch, and on arrival across batches.
+    ``late`` instead. Capacity records without a room or a whole number go to ``quarantine``, and in
+    strict mode an invalid number also stops the job before its batch is applied.
     """
 
-    output_mode = "append"
+    def __init__(
+        self,
+        spark: SparkSession,
+        state: str,
+        quarantine: str | None = None,
+        strict: bool = False,
+        upstream: StreamJob | None = None,
+    ):
+        moves = AppendTable(spark, f"{state}/moves/log", f"{_RECORDS}, previous string")
+        super().__init__(moves, f"{state}/moves", upstream)
+        self.latest = KeyedState(spark, f"{state}/moves/latest", _RECORDS, _RECORD_KEYS)
+        self.late = AppendTable(spark, f"{state}/late", _RECORDS)
+        self.quarantine = AppendTable(spark, quarantine or f"{state}/quarantine", _REJECTED)
+        self.strict = strict
 
-    def __init__(self, output: AppendTable, state: str):
-        super().__init__(output, state)
-        schema = "kind string, key string, value string, seq bigint"
-        self.latest = self.state_table("latest", schema, _RECORD_KEYS)
-        self.late = AppendTable(self.spark, f"{state}/late", schema)
+    def parts(
+        self, students: DataFrame, capacities: DataFrame | None = None
+    ) -> Sequence[DataFrame]:
+        records = _tagged(students.where(F.col("key").isNotNull()), STUDENT)
+        if capacities is not None:
+            records = records.unionByName(_tagged(capacities, CAPACITY), allowMissingColumns=True)
+        return records, self.latest.recall(records)
 
-    def fresh_and_late(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The new records of a batch, each with its key's ``previous`` value, and the others."""
-        stored = self.latest.read(batch_id, touched_keys(records.select(*_RECORD_KEYS)))
-        linked = changelog.continue_log(stored, records, _RECORD_KEYS, "value")
+    def apply(self, batch_id: int, records: DataFrame, stored: DataFrame) -> None:
+        typed = changelog.typed_changelog(records.where(F.col("kind") == CAPACITY), "key", "value")
+        rejected = changelog.rejected(typed).distinct()
+        if self.strict:
+            _refuse_invalid(rejected, self.quarantine, batch_id)
+
+        moves = records.where(F.col("kind") == STUDENT)
+        valid = moves.unionByName(_tagged(changelog.accepted(typed), CAPACITY))
+        linked = changelog.continue_log(stored, valid, _RECORD_KEYS, "value")
         linked = materialize(linked, "records")
-        return linked.where(~F.col("is_old")), linked.where("is_old")
+        fresh = linked.where(~F.col("is_old"))
+        newest = changelog.newest_records(fresh, _RECORD_KEYS, "value")
+        together(
+            self.spark,
+            lambda: self.output.append(_in_one_order(fresh, batch_id), batch_id),
+            lambda: self.latest.update(newest, batch_id),
+            lambda: self.late.append(linked.where("is_old"), batch_id),
+            lambda: self.quarantine.append(rejected, batch_id),
+        )
 
-    def remember(self, fresh: DataFrame, batch_id: int) -> None:
-        self.latest.append(changelog.newest_records(fresh, _RECORD_KEYS, "value"), batch_id)
 
+class RoomOccupancyStream(StreamJob):
+    """Keeps a head count per room and publishes the counts that each batch touches.
 
-class RoomOccupancyStream(_MovesStream):
-    """Keeps a head count per room and publishes the counts that each batch touches."""
+    One query turns moves into removals and additions, and a second one sums those per room.
+    """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
-        schema = "room string, occupancy bigint"
-        super().__init__(UpsertTable(spark, output, schema, ["room"]), state)
+        counts = UpsertTable(spark, output, "room string, occupancy bigint", ["room"])
+        super().__init__(counts, state, MovesStream(spark, state))
 
-    def transform(self, students: DataFrame) -> DataFrame:
-        return _student_records(students)
+    @property
+    def late(self) -> AppendTable:
+        return self.upstream.late
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, late = self.fresh_and_late(batch, batch_id)
-        changes = _room_changes(fresh)
-        counts = (
-            self.output.read(batch_id, touched_keys(changes.select("room")))
-            .unionByName(changes.select("room", F.col("delta").alias("occupancy")))
-            .groupBy("room")
-            .agg(F.sum("occupancy").alias("occupancy"))
-        )
-        together(
-            self.spark,
-            lambda: self.late.append(late, batch_id),
-            lambda: self.remember(fresh, batch_id),
-            lambda: self.output.append(counts, batch_id),
-        )
+    def transform(self, moves: DataFrame) -> DataFrame:
+        return _room_changes(moves).groupBy("room").agg(F.sum("delta").alias("occupancy"))
 
 
-class RoomStatusStream(_MovesStream):
+class _Intake(NamedTuple):
+    """The queries before a room stream's own. They are part of its checkpoint."""
+
+    align: bool = False
+    stage_records: int = 0
+
+
+class RoomStatusStream(StatefulJob):
     """Appends a room's occupancy and capacity after every change to either.
 
-    Capacity records without a room or a whole number go to ``quarantine``. In strict mode an
-    invalid number also stops the job before its batch is applied.
+    Records apply in ``seq`` order within a batch, and on arrival across batches. With ``align``,
+    they first pass an ``AlignedLogStream``, and with ``stage_records`` a ``StagedLogStream``. A
+    resumed job keeps these without being told. The other options are those of ``MovesStream``.
     """
 
     output_schema = "room string, seq bigint, step int, occupancy bigint, capacity bigint"
+    output_key = "room"
 
     def __init__(
         self,
@@ -154,47 +183,59 @@ class RoomStatusStream(_MovesStream):
         state: str,
         quarantine: str | None = None,
         strict: bool = False,
+        align: bool = False,
+        stage_records: int = 0,
     ):
-        super().__init__(AppendTable(spark, output, self.output_schema), state)
-        self.rooms = self.state_table(
-            "rooms", "room string, occupancy bigint, capacity bigint", ["room"]
-        )
-        self.quarantine = AppendTable(spark, quarantine or f"{state}/quarantine", _REJECTED)
-        self.strict = strict
-
-    def transform(self, students: DataFrame, capacities: DataFrame) -> DataFrame:
-        limits = _tagged(capacities, _CAPACITY)
-        return _student_records(students).unionByName(limits, allowMissingColumns=True)
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        typed = changelog.typed_changelog(batch.where(F.col("kind") == _CAPACITY), "key", "value")
-        rejected = changelog.rejected(typed).distinct()
-        if self.strict:
-            _refuse_invalid(rejected, self.quarantine, batch_id)
-
-        moves = batch.where(F.col("kind") == _STUDENT)
-        valid = moves.unionByName(_tagged(changelog.accepted(typed), _CAPACITY))
-        fresh, late = self.fresh_and_late(valid, batch_id)
-        merged = _in_one_order(fresh, batch_id)
-        changes = _room_changes(merged)
-        capacities = merged.where(F.col("kind") == _CAPACITY).select(
-            "seq", F.col("key").alias("room"), F.col("value").cast("bigint").alias("capacity")
-        )
-        touched = touched_keys(changes.select("room").union(capacities.select("room")))
-        steps = rooms.room_steps(changes, capacities, self.rooms.read(batch_id, touched))
+        self._intakes = Ledger(spark, f"{state}/intake", _Intake())
+        self._intake = self._intakes.get(0) or _Intake(align, stage_records)
+        if any(wanted and not had for wanted, had in zip((align, stage_records), self._intake)):
+            raise UnsafeOutput(f"{state} was begun without that alignment or staging")
+        self.aligned = self.staged = None
+        if self._intake.align:
+            self.aligned = AlignedLogStream(spark, f"{state}/aligned/log", f"{state}/aligned")
+        if size := stage_records or self._intake.stage_records:
+            self.staged = StagedLogStream(spark, f"{state}/staged", size, self._tally, self.aligned)
+        self._tallies = Ledger(spark, f"{state}/tallies", Tally())
+        moves = MovesStream(spark, state, quarantine, strict, self.staged or self.aligned)
+        rows = AppendTable(spark, output, self.output_schema, [self.output_key], ["seq", "step"])
+        super().__init__(rows, state, moves)
+
+    @property
+    def late(self) -> AppendTable:
+        return self.upstream.late
+
+    @property
+    def quarantine(self) -> AppendTable:
+        return self.upstream.quarantine
+
+    def chain(self, *sources: DataFrame) -> list[Link]:
+        self._intakes.record(0, self._intake)
+        return super().chain(*sources)
+
+    def parts(self, moves: DataFrame) -> Sequence[DataFrame]:
+        return moves, rooms.room_totals(_room_changes(moves), _capacities(moves))
+
+    def apply(self, batch_id: int, moves: DataFrame, totals: DataFrame) -> None:
+        changes, capacities = _room_changes(moves), _capacities(moves)
+        opening = rooms.opening_states(totals, changes, capacities)
+        steps = rooms.room_steps(changes, capacities, opening)
         states = rooms.room_states(steps, rooms.room_order(changes, capacities))
         together(
             self.spark,
-            lambda: self.quarantine.append(rejected, batch_id),
-            lambda: self.late.append(late, batch_id),
-            lambda: self.remember(fresh, batch_id),
-            lambda: self.rooms.append(rooms.closing_states(steps), batch_id),
             lambda: self.emit(states, batch_id),
+            lambda: self.staged and self._count_alerts(states, batch_id),
         )
 
     def emit(self, states: DataFrame, batch_id: int) -> None:
         self.output.append(states, batch_id)
 
+    def _count_alerts(self, states: DataFrame, batch_id: int) -> None:
+        added = zip(self._tallies.before(batch_id), rooms.alert_balance(states).first())
+        self._tallies.record(batch_id, Tally(*map(sum, added)))
+
+    def _tally(self) -> Tally:
+        return self._tallies.before(self.output.last() + 1)
+
 
 class CapacityAlertStream(RoomStatusStream):
     """Appends a record keyed by room for each change to an overloaded room, and ``OK`` after.
@@ -203,17 +244,10 @@ class CapacityAlertStream(RoomStatusStream):
     """
 
     output_schema = "seq bigint, step int, key string, value string"
+    output_key = "key"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        state: str,
-        quarantine: str | None = None,
-        strict: bool = False,
-        topic: str | None = None,
-    ):
-        super().__init__(spark, output, state, quarantine, strict)
+    def __init__(self, *arguments: object, topic: str | None = None, **options: object):
+        super().__init__(*arguments, **options)
         self.topic = topic
 
     def emit(self, states: DataFrame, batch_id: int) -> None:
@@ -236,8 +270,7 @@ def _in_one_order(fresh: DataFrame, batch_id: int) -> DataFrame:
     """Replace the offsets of Kafka records, which compare only within a key, by one numbering."""
     if ARRIVAL not in fresh.columns:
         return fresh
-    numbered = changelog.number_arrivals(fresh, ARRIVAL, batch_id * _ARRIVALS_PER_BATCH)
-    return materialize(numbered, "records")
+    return changelog.number_arrivals(fresh, ARRIVAL, batch_id * _ARRIVALS_PER_BATCH)
 
 
 def _tagged(records: DataFrame, kind: str) -> DataFrame:
@@ -245,10 +278,12 @@ def _tagged(records: DataFrame, kind: str) -> DataFrame:
     return records.select(F.lit(kind).alias("kind"), "key", F.col("value").cast("string"), *order)
 
 
-def _student_records(students: DataFrame) -> DataFrame:
-    return _tagged(students.where(F.col("key").isNotNull()), _STUDENT)
+def _room_changes(moves: DataFrame) -> DataFrame:
+    students = moves.where(F.col("kind") == STUDENT).withColumnRenamed("value", "room")
+    return changelog.rekey_changes(students, "key", "room")
 
 
-def _room_changes(fresh: DataFrame) -> DataFrame:
-    moves = fresh.where(F.col("kind") == _STUDENT).withColumnRenamed("value", "room")
-    return changelog.rekey_changes(moves, "key", "room")
+def _capacities(moves: DataFrame) -> DataFrame:
+    numbers = (F.col(name).cast("bigint") for name in ("value", "previous"))
+    settings = moves.where(F.col("kind") == CAPACITY).select("seq", "key", *numbers)
+    return settings.toDF("seq", "room", "capacity", "previous")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.concurrency import together
-from keyloom.operators.windows import SlicedWindow, total
+from keyloom.operators.windows import Frame, SlicedWindow, total
 from keyloom.sources.versions import AppendLines, AppendTable
-from keyloom.streaming.job import StreamJob, touched_keys
+from keyloom.streaming.job import StatefulJob
 
 
-class SubscriberStream(StreamJob):
+class SubscriberStream(StatefulJob):
     """Exports each record of ``follow_published`` once, with its ``place`` among those of its key.
 
     The export folder gets a Parquet ``table``, and ``lines`` of ``key,value`` whose files, read in
@@ -19,31 +20,24 @@ class SubscriberStream(StreamJob):
     value.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, export: str, state: str):
         schema = "key string, place bigint, value string"
-        super().__init__(AppendTable(spark, f"{export}/table", schema), state)
+        super().__init__(AppendTable(spark, f"{export}/table", schema, ["key"], ["place"]), state)
         self.lines = AppendLines(spark, f"{export}/lines")
-        self.received = self.state_table("received", "key string, records bigint", ["key"])
-
-    def transform(self, published: DataFrame) -> DataFrame:
-        return published
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        # The counts so far have no batch, and so come before every record of their key.
-        earlier = self.received.read(batch_id, touched_keys(batch.select("key")))
-        counted = batch.withColumn("records", F.lit(1)).unionByName(
-            earlier, allowMissingColumns=True
-        )
-        in_order = SlicedWindow.fit(batch, ["key"], ["batch", "seq"], then_by=["step"])
-        placed = in_order.scan(counted, {"place": total("records")})
-        exported = self.output.append(placed.where(F.col("batch").isNotNull()), batch_id)
 
+    def parts(self, published: DataFrame) -> Sequence[DataFrame]:
+        return published, published.groupBy("key").agg(F.count("*").alias("received"))
+
+    def apply(self, batch_id: int, records: DataFrame, counts: DataFrame) -> None:
+        # A key's count includes this batch, whose records are taken off again.
+        is_record = F.col("received").isNull()
+        folds = {
+            "earlier": total(F.coalesce("received", F.lit(-1)), Frame.WHOLE),
+            "number": total(is_record.cast("int")),
+        }
+        both = records.unionByName(counts, allowMissingColumns=True)
+        placed = SlicedWindow.fit(records, ["key"], ["turn"]).scan(both, folds).where(is_record)
+        placed = placed.withColumn("place", F.col("earlier") + F.col("number"))
+        exported = self.output.append(placed, batch_id)
         line = F.concat_ws(",", "key", F.coalesce("value", F.lit(""))).alias("line")
-        counts = exported.groupBy("key").agg(F.max("place").alias("records"))
-        together(
-            self.spark,
-            lambda: self.lines.append(exported.orderBy("key", "place").select(line), batch_id),
-            lambda: self.received.append(counts, batch_id),
-        )
+        self.lines.append(exported.orderBy("key", "place").select(line), batch_id)

@@ -8,8 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from keyloom.session import build_session
-from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, MIN_SEEK_BYTES, TILE_ROWS
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, TILE_ROWS
 from tests import awkward_tables
+from tests.stream_support import Campus
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +51,12 @@ def settings(spark):
 @pytest.fixture
 def split_everything(settings):
     """Make a handful of rows count as a hot key, so that tests take the paths of large inputs."""
-    settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40, MIN_SEEK_BYTES: 1})
+    settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40})
+
+
+@pytest.fixture
+def campus(spark, tmp_path):
+    return Campus(spark, tmp_path)
 
 
 @pytest.fixture(scope="session")

@@ -101,6 +101,7 @@ STREAM_QUERIES = {
     keyvalue.stream_replay_reads: keyvalue_sql.READ_ANSWERS,
     keyvalue.stream_replica_feed: keyvalue_sql.FORWARDED_WRITES,
     keyvalue.failover_lookup: keyvalue_sql.FAILOVER_ANSWERS,
+    keyvalue.rejoin_backups: keyvalue_sql.REJOINED_REPLICAS,
     history.stream_throughput: history_sql.THROUGHPUT,
     history.stream_history_audit: history_sql.KEY_VERDICTS,
     rooms.stream_typed_changelog: rooms_sql.FORWARDED_CAPACITIES,
@@ -110,6 +111,8 @@ STREAM_QUERIES = {
     rooms.stream_room_status: rooms_sql.ROOM_STATES,
     rooms.stream_capacity_alerts: rooms_sql.CAPACITY_ALERTS,
     rooms.stream_resume: rooms_sql.ALERTS_OF_BOTH_RUNS,
+    rooms.reprocess_backlog: rooms_sql.BACKLOG_STAGES,
+    rooms.align_changelogs: rooms_sql.ALIGNED_LOG,
     rooms.subscribe_alerts: rooms_sql.RECEIVED_ALERTS,
 }
 

@@ -12,18 +12,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from keyloom.errors import UnsafeOutput
+from keyloom.errors import UnknownOutput, UnsafeOutput
 from keyloom.jobs import streams
 from keyloom.jobs.keyvalue import lookup_values, replicate_log
+from keyloom.jobs.outputs import export_output, snapshot_output
 from keyloom.operators.credentials import verify_passwords
 from keyloom.plans import graphs_sql, history_sql, keyvalue_sql, matrix_sql, ratings_sql, rooms_sql
 from keyloom.sources import schemas
 from keyloom.sources.changelog import follow_published, from_kafka, keyed_records, read_changelog
 from keyloom.sources.tables import load, stream_table
 from keyloom.streaming import credentials, graphs, history, keyvalue, ratings, rooms
-from keyloom.streaming.job import run_until_stopped
 from keyloom.streaming.replay import Replay
+from keyloom.streaming.running import run_until_stopped
 from keyloom.streaming.subscriber import SubscriberStream
+from tests.stream_support import NOW, crashing_after, run_in_batches
 from tests.support import (
     assert_matches_sql,
     kafka_messages,
@@ -32,8 +34,6 @@ from tests.support import (
     write_parquet,
 )
 
-NOW = datetime(2024, 3, 4, tzinfo=UTC)
-
 
 def shuffled(table):
     """Cut at random, so that a key's records and their copies land in different parts."""
@@ -41,21 +41,14 @@ def shuffled(table):
 
 
 def feed_with_a_crash(replay, job):
-    """Feed all parts. The second batch fails after its writes and a compaction, and runs again."""
-    for table in vars(job).values():
-        if hasattr(table, "compact_every"):
-            table.compact_every = 2
+    """Feed all parts. In each query the second one fails after its writes, and runs again."""
     replay.feed(job, [0])
-    publish = job.publish
-
-    def publish_then_crash(batch, batch_id):
-        publish(batch, batch_id)
-        raise RuntimeError("lost before the batch was marked done")
-
-    job.publish = publish_then_crash
-    with pytest.raises(StreamingQueryException, match="lost before"):
-        replay.feed(job, [1])
-    job.publish = publish
+    for link in job.chain(*replay.sources):
+        with crashing_after(link.job, "publish"):
+            replay.feed(job, [1])
+        # This query has waited for the next, which is therefore through with the part.
+        if isinstance(job, graphs.ComponentsStream):
+            break
     return replay.feed(job, [2])
 
 
@@ -188,14 +181,6 @@ def test_a_published_hash_never_changes(spark, tmp_path):
     assert rows(job.refusals()) == [(1, 2, "bad_password"), (2, 0, "bad_cost")]
 
 
-def run_in_batches(job, folder, schema, *batches):
-    """Give the job one batch at a time and return what each one published."""
-    for number, records in enumerate(batches):
-        write_parquet(folder / f"{number}.parquet", records, schema)
-        job.catch_up(stream_table(job.spark, str(folder), schema))
-    return [rows(job.output.batch(number)) for number in range(len(batches))]
-
-
 def test_a_deletion_is_published_as_null_and_no_older_record_undoes_it(spark, tmp_path):
     job = rooms.LatestByKeyStream.in_scratch(spark)
     arrivals = [(1, NOW, "s1", "A"), (2, NOW, "s2", "B")]
@@ -211,6 +196,21 @@ def test_a_batch_publishes_only_the_rooms_it_touches(spark, tmp_path):
     published = run_in_batches(job, tmp_path, schemas.KEYED_RECORDS, *batches)
     assert published == [[("A", 1), ("B", 1)], [("A", 0), ("C", 1)]]
 
+    subscriber = SubscriberStream.in_scratch(spark)
+    subscriber.catch_up(follow_published(spark, job.output.path))
+    assert rows(subscriber.result()) == [("A", 1, "1"), ("A", 2, "0"), ("B", 1, "1"), ("C", 1, "1")]
+    snapshot_output(spark, job.output.path)
+    exported = export_output(spark, job.output.path, str(tmp_path / "_exported"))
+    assert rows(exported) == [("A", 0), ("B", 1), ("C", 1)]
+
+
+def test_a_folder_that_does_not_describe_keyed_records_is_refused(spark, campus):
+    with pytest.raises(UnknownOutput, match="not the output of a stream"):
+        follow_published(spark, campus.paths[0])
+    campus.job().late.create()
+    with pytest.raises(UnknownOutput, match="no key"):
+        follow_published(spark, campus.job().late.path)
+
 
 def test_a_superseded_move_is_kept_aside_and_moves_nobody(spark, tmp_path):
     job = rooms.RoomOccupancyStream.in_scratch(spark)
@@ -259,18 +259,39 @@ def test_a_strict_typed_stream_forwards_nothing_of_a_bad_batch(spark, tmp_path):
     assert rows(job.quarantine.read()) == [(2, "A", "many", "invalid")]
 
 
-def test_a_kafka_record_from_a_lagging_clock_still_moves_its_student(spark):
-    job = rooms.CapacityAlertStream.in_scratch(spark)
+def test_a_kafka_record_from_a_lagging_clock_still_moves_its_student(spark, campus):
+    job = campus.job()
     batches = [
         ([("s1", "A", 100, "students", 0, 2**21 - 1)], [("A", "0", 50, "capacities", 0, 2**30)]),
         ([("s1", "B", 10, "students", 0, 2**21)], []),
     ]
-    for batch_id, topics in enumerate(batches):
-        sources = (from_kafka(kafka_messages(spark, sent)) for sent in topics)
-        job.publish(job.transform(*sources), batch_id)
+    schema = kafka_messages(spark, []).schema
+    sources = [from_kafka(stream_table(campus.spark, path, schema)) for path in campus.paths[:2]]
+    for topics in batches:
+        for sent, folder in zip(topics, campus.paths):
+            kafka_messages(spark, sent).write.mode("append").parquet(folder)
+        job.catch_up(*sources)
     assert [row[2:] for row in rows(job.result())] == [(1, "1"), (0, "OK")]
 
 
+def test_a_superseded_write_takes_no_version_and_is_kept_aside(spark, tmp_path):
+    job = keyvalue.ReplicaFeedStream.in_scratch(spark)
+    puts = {seq: (seq, NOW, "put", "k", f"v{seq}") for seq in (1, 3, 5, 6)}
+    batches = [puts[1], puts[5]], [puts[3], puts[6]]
+    published = run_in_batches(job, tmp_path, schemas.KV_LOG, *batches)
+    assert published == [[(1, "k", "v1", 1), (5, "k", "v5", 2)], [(6, "k", "v6", 3)]]
+    assert rows(job.late.read()) == [(3, "k", "v3")]
+
+
+def test_a_second_put_clears_an_early_read_but_no_conflict(spark, tmp_path):
+    job = history.HistoryAuditStream.in_scratch(spark)
+    early = [(1, 0, "put", "k", "v", 8, 9), (2, 1, "get", "k", "v", 3, 4)]
+    second = [(3, 2, "put", "k", "v", 1, 2), (4, 0, "put", "k", "w", 50, 51)]
+    stale = [(5, 1, "get", "k", "v", 60, 61)]
+    published = run_in_batches(job, tmp_path, schemas.KV_HISTORY, early, second, stale)
+    assert published == [[("k", 0, 1, False)], [("k", 0, 0, True)], [("k", 0, 2, False)]]
+
+
 def test_a_late_put_clears_a_junk_read(spark, tmp_path):
     job = history.HistoryAuditStream.in_scratch(spark)
     batches = [(2, 1, "get", "k", "v", 5, 6)], [(1, 0, "put", "k", "v", 0, 1)]
@@ -294,31 +315,6 @@ def test_a_running_job_counts_a_repeat_in_a_later_batch_once(spark, tmp_path):
     assert counts == [(1, 1), (1, 1), (2, 1), (3, 2)]
 
 
-class Campus:
-    """Two watched folders, and the paths of an alert job that reads them."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.seq = spark, folder, 0
-        self.paths = [str(folder / name) for name in ("students", "capacities", "out", "state")]
-        for path in self.paths[:2]:
-            os.mkdir(path)
-
-    def send(self, log, key, value):
-        self.seq += 1
-        record = (self.seq, NOW, key, value)
-        write_parquet(self.folder / log / f"{self.seq}.parquet", [record], schemas.KEYED_RECORDS)
-
-    def run(self, **options):
-        job = rooms.CapacityAlertStream(self.spark, *self.paths[2:], **options)
-        job.catch_up(*(read_changelog(self.spark, path) for path in self.paths[:2]))
-        return job
-
-
-@pytest.fixture
-def campus(spark, tmp_path):
-    return Campus(spark, tmp_path)
-
-
 def test_alerts_follow_every_record_across_a_restart(campus):
     campus.send("capacities", "A", "1")
     for student in ("s1", "s2", "s3"):

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import itertools
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.errors import MissingBatch
-from keyloom.sources.versions import AppendTable, SumTable, UpsertTable, VersionedTable
-from keyloom.streaming.job import touched_groups, touched_keys
+from keyloom.errors import MissingBatch, UnsafeOutput
+from keyloom.sources.catalog import stream_output
+from keyloom.sources.files import FileLog, Folder
+from keyloom.sources.versions import BATCH, AppendTable, SumTable, UpsertTable, VersionedTable
 from tests.support import frame, rows, write_parquet
 
 SCHEMA = "key string, amount bigint"
@@ -40,60 +46,93 @@ def test_a_plain_reader_sees_complete_batches_only(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path)).select("key", "amount")) == [("a", 1)]
 
 
-def test_upserts_replace_delete_and_revive_across_compactions(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2, private=True)
+class Crash(BaseException):
+    """Like a killed process, it leaves no chance to clean up."""
+
+
+def crash_at(patch, number):
+    """Fail at one of the points before and after the file operations. Folders move file by file."""
+    points, move = itertools.count(), Folder.move_to
+
+    def move_by_copying(folder, target):
+        if not os.path.isdir(folder.path):
+            return move(folder, target)
+        for name in folder.names():
+            (folder / name).move_to(target / name)
+
+    def guarded(operation):
+        def run(*arguments):
+            if next(points) == number:
+                raise Crash
+            operation(*arguments)
+            if next(points) == number:
+                raise Crash
+
+        return run
+
+    patch.setattr(Folder, "move_to", guarded(move_by_copying))
+    for owner, name in [(AppendTable, "_write"), (Folder, "touch"), (FileLog, "add")]:
+        patch.setattr(owner, name, guarded(getattr(owner, name)))
+
+
+def test_every_reader_gets_a_batch_once_after_a_crash_at_any_step(spark, tmp_path):
+    path, received = str(tmp_path / "table"), []
+    table = AppendTable(spark, path, SCHEMA, ["key"])
+    follower = table.follow().drop(BATCH).writeStream
+    follower = follower.foreachBatch(lambda batch, _: received.extend(rows(batch)))
+    follower = follower.option("checkpointLocation", str(tmp_path / "position")).start()
+
+    def attempt(batch_id, amount):
+        table.append(frame(spark, [(f"{batch_id}{n}", amount) for n in "ab"], SCHEMA), batch_id)
+
+    def seen():
+        follower.processAllAvailable()
+        assert sorted(received) == rows(spark.read.schema(SCHEMA).parquet(path).drop("commit"))
+        return len(received)
+
+    try:
+        for point in itertools.count():
+            with pytest.MonkeyPatch.context() as patch, contextlib.suppress(Crash):
+                crash_at(patch, point)
+                attempt(point, 1)
+                break
+            assert seen() in (2 * point, 2 * point + 2)
+            attempt(point, 2)
+        assert point >= 12 and seen() == len(dict(received)) == 2 * point + 2
+    finally:
+        follower.stop()
+    assert rows(table.read()) == sorted(received)
+    assert rows(pq.read_table(path, columns=["key", "amount"])) == sorted(received)
+
+
+def test_upserts_replace_delete_and_revive_across_snapshots(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     batches = [{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"b": 4}, {"a": 5}, {}, {"c": None}]
     state = {}
     for batch_id, batch in enumerate(batches):
         before = sorted(state.items())
         state = {key: value for key, value in (state | batch).items() if value is not None}
         table.append(frame(spark, batch.items(), SCHEMA), batch_id)
+        if batch_id % 2:
+            table.snapshot()
         assert rows(table.read()) == sorted(state.items())
         assert rows(table.read(before=batch_id)) == before
-    assert min(commit.number for commit in table.commits()) == 4
+    assert rows(stream_output(spark, str(tmp_path)).batch(1)) == [("a", None)]
+
+
+def test_sums_run_on_across_a_snapshot_and_skipped_numbers(spark, tmp_path):
+    table = SumTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.append(frame(spark, [("a", 2), ("b", 1)], SCHEMA), 0)
+    table.snapshot()
+    for batch_id in (2, 25):
+        table.append(frame(spark, [("a", -1), ("b", 1)], SCHEMA), batch_id)
+    assert rows(stream_output(spark, str(tmp_path)).read()) == [("b", 3)]
+    assert spark.read.parquet(str(tmp_path)).count() == 6
     with pytest.raises(MissingBatch):
         table.batch(1)
 
 
-def test_a_published_deletion_outlasts_compactions_and_a_restart(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
-    for batch_id, record in enumerate([("a", 1), ("a", None), *(("b", n) for n in range(38))]):
-        table.append(frame(spark, [record], SCHEMA), batch_id)
-    restarted = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
-    assert rows(restarted.batch(1)) == [("a", None)]
-    assert rows(restarted.read()) == [("b", 37)]
-
-
-def test_reading_a_few_keys_costs_about_the_same_in_a_hundredfold_table(spark, tmp_path, settings):
-    def bytes_read():
-        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-        return sum(system.getBytesRead() for system in systems)
-
-    def cost(size):
-        schema = "group bigint, key bigint, text string"
-        table = UpsertTable(spark, str(tmp_path / str(size)), schema, ["group", "key"], ["group"])
-        state = spark.range(size, numPartitions=1).selectExpr(
-            "id div 4 AS group", "id AS key", "sha2(string(id), 256) AS text"
-        )
-        table.append(state, 0)
-        before, wanted = bytes_read(), state.limit(4)
-        assert len(rows(table.read(only=touched_keys(wanted.drop("text"))))) == 4
-        assert len(rows(table.read(only=touched_groups(wanted.select("group"))))) == 4
-        return bytes_read() - before
-
-    # Vectored reads bypass the counters.
-    settings({"parquet.hadoop.vectored.io.enabled": "false"})
-    assert cost(500_000) < 2 * cost(5_000)
-
-
-def test_compaction_leaves_the_files_of_earlier_runs_alone(spark, tmp_path):
-    def new_run():
-        return SumTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2, private=True)
-
-    new_run().append(frame(spark, [("a", 2), ("b", 1)], SCHEMA), 0)
-    table = new_run()
-    for batch_id in (1, 2):
-        table.append(frame(spark, [("a", -1), ("b", 1)], SCHEMA), batch_id)
-    table.append(frame(spark, [], SCHEMA), 3)
-    assert rows(table.read()) == [("b", 3)]
-    assert [commit.number for commit in table.commits()] == [0, 2, 3]
+def test_an_output_of_other_records_is_not_written_to(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]).create()
+    with pytest.raises(UnsafeOutput):
+        SumTable(spark, str(tmp_path), SCHEMA, ["key"]).append(frame(spark, [], SCHEMA), 0)
