@@ -1,9 +1,9 @@
 """Token counts under a unigram model, without producing the tokens.
 
-A pre-token is a word between ASCII white space, with a word marker in front. Each task inserts its
-distinct pre-tokens into a trie. A node holds the forward score of its prefix, which is that of the
-likeliest segmentation, so words that start alike share that part of the dynamic programme. The node
-at which a word ends holds its token count. Nothing is shuffled.
+A pre-token is a word between ASCII white space, with a word marker in front. The distinct
+pre-tokens of each slice of texts go into a trie. A node holds the forward score of its prefix, that
+of the likeliest segmentation, so words that start alike share that part of the dynamic programme.
+The node at which a word ends holds its token count. Nothing is shuffled.
 """
 
 from __future__ import annotations
