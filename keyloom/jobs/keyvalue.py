@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.concurrency import together
 from keyloom.operators import keyvalue, replication
 from keyloom.operators.membership import Event
-from keyloom.sources.catalog import (
-    BULK,
-    BULK_FILE_ROWS,
-    UPDATES,
-    follow_feed,
-    replica_table,
-    snapshot_table,
-    stored_values,
-)
+from keyloom.sources.catalog import BULK_FILE_ROWS, replica_table, snapshot_table, stored_values
 from keyloom.sources.schemas import KV_LOG, REPLICA_FEED
 from keyloom.sources.tables import read_table, stream_table, write_table
 from keyloom.streaming.keyvalue import ReplicaFeedStream, ReplicaStream
@@ -73,8 +65,8 @@ def publish_replica_feed(
     bulk, updates = replication.bootstrap_feed(read_table(spark, log, KV_LOG), joins_at)
     stored_bulk, stored_updates = together(
         spark,
-        lambda: write_table(bulk, f"{output}/{BULK}", rows_per_file),
-        lambda: write_table(updates, f"{output}/{UPDATES}"),
+        lambda: write_table(bulk, f"{output}/bulk", rows_per_file),
+        lambda: write_table(updates, f"{output}/updates"),
     )
     return stored_bulk.unionByName(stored_updates)
 
@@ -98,7 +90,7 @@ def replicate_log(
     if fail_over:
         primary.attach()
     backup = ReplicaStream(spark, replica, f"{state}/replica")
-    backup.catch_up(follow_feed(spark, feed))
+    backup.catch_up(stream_table(spark, feed, REPLICA_FEED))
 
 
 def rejoin_backups(

@@ -155,10 +155,18 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_backlog(spark: SparkSession, data_dir: str, stages: int = 8) -> DataFrame:
-    """The progress of rebuilding all alerts in equal stages: each one's records and alerts."""
+    """The progress of rebuilding all alerts in equal stages: each one's records and alerts.
+
+    As a recovery drill, the job is stopped in its middle stage and resumed.
+    """
     job = CapacityAlertStream.in_scratch(spark, stage_records=_stage_size(spark, data_dir, stages))
     with _replay_both(spark, data_dir, parts=1) as replay:
-        replay.feed(job)
+        replay.deliver(0)
+        running = job.start(*replay.sources)
+        while not running.awaitTermination(0.1):
+            if job.staged.output.last() >= stages // 2:
+                running.stop()
+        CapacityAlertStream(spark, job.output.path, job.state).catch_up(*replay.sources)
     return job.staged.progress.read()
 
 

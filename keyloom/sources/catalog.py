@@ -8,11 +8,8 @@ from keyloom.errors import KeyloomError, UnknownOutput
 from keyloom.sources.descriptor import Descriptor
 from keyloom.sources.files import Folder
 from keyloom.sources.schemas import REPLICA_FEED
-from keyloom.sources.tables import stream_table
 from keyloom.sources.versions import AppendTable, SumTable, UpsertTable, VersionedTable
 
-# The subfolders of a single backup's feed.
-BULK, UPDATES = "bulk", "updates"
 # The most entries that one transfer of a bulk copy carries.
 BULK_FILE_ROWS = 300_000
 
@@ -40,19 +37,10 @@ def live_replica(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def replica_feed(spark: SparkSession, path: str) -> AppendTable:
-    """Bulk rows or updates, as a stream publishes them for a backup."""
+    """Bulk rows and updates, as a stream publishes them for a backup."""
     return AppendTable(spark, path, REPLICA_FEED, ["kv_key"], ["seq"], ["kv_value"], BULK_FILE_ROWS)
 
 
-def follow_feed(spark: SparkSession, path: str, batch_bytes: int = 0) -> DataFrame:
-    """A stream of the feed rows in a folder, or in its ``bulk`` and ``updates`` if it has both."""
-    parts = [f"{path}/{name}" for name in (BULK, UPDATES)]
-    if not all(Folder(spark, part).exists() for part in parts):
-        return stream_table(spark, path, REPLICA_FEED, batch_bytes)
-    bulk, updates = (stream_table(spark, part, REPLICA_FEED, batch_bytes) for part in parts)
-    return bulk.union(updates)
-
-
 def stream_output(spark: SparkSession, path: str) -> AppendTable:
     """The output table of any stream, from what it says about itself."""
     own = Descriptor.load(Folder(spark, path))

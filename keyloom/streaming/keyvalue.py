@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.concurrency import together
+from keyloom.functions.integers import EARLIEST
 from keyloom.operators import replication
 from keyloom.operators.changelog import newest_records
 from keyloom.operators.keyvalue import continue_calls, effective_calls, is_write
 from keyloom.operators.skew import lookup_join
-from keyloom.sources.catalog import BULK, UPDATES, live_replica, replica_feed
+from keyloom.sources.catalog import live_replica, replica_feed
 from keyloom.sources.ledger import Ledger
 from keyloom.sources.schemas import KV_WRITES
 from keyloom.sources.scratch import materialize
@@ -58,6 +59,16 @@ class PrimaryStream(StatefulJob):
         )
 
 
+class Cut(NamedTuple):
+    """Where in a stream something happened: in a batch, just before a ``seq``.
+
+    The default stands for a moment between batches, which is before all that is still to come.
+    """
+
+    batch: int = -1
+    seq: int = EARLIEST
+
+
 class _Forwarded(NamedTuple):
     version: int = 0
 
@@ -65,41 +76,46 @@ class _Forwarded(NamedTuple):
 class ReplicaFeedStream(PrimaryStream):
     """Forwards writes to a backup with versions that run on without gaps across batches.
 
-    The feed folder gets ``updates`` and, for a backup that ``joins_at`` an instant, the ``bulk``
-    copy of what was written before the first call stamped at or after it.
+    For a backup that ``joins_at`` an instant, the feed opens with the bulk copy of what was written
+    before the first call stamped at or after it.
     """
 
     def __init__(
         self, spark: SparkSession, feed: str, state: str, joins_at: datetime | None = None
     ):
-        super().__init__(replica_feed(spark, f"{feed}/{UPDATES}"), state)
-        self.bulk = replica_feed(spark, f"{feed}/{BULK}")
+        super().__init__(replica_feed(spark, feed), state)
         self.unsent = UpsertTable(spark, f"{state}/unsent", KV_WRITES, ["kv_key"])
         self.joins_at = joins_at
+        self._joining = Ledger(spark, f"{state}/joining", Cut())
         self._versions = Ledger(spark, f"{state}/versions", _Forwarded())
 
     def forward(self, batch_id: int, calls: DataFrame, writes: DataFrame) -> None:
-        last = self._versions.before(batch_id).version
-        updates = replication.versioned(self._live(batch_id, calls, writes), after=last)
-        count = self.output.append(updates, batch_id).count()
-        self._versions.record(batch_id, _Forwarded(last + count))
+        cut = self._cut(batch_id, calls)
+        if cut is None or cut.batch == batch_id:
+            is_early = F.lit(True) if cut is None else F.col("seq") < cut.seq
+            early, writes = writes.where(is_early), writes.where(~is_early)
+            self.unsent.append(newest_records(early, ["kv_key"], "kv_value"), batch_id)
+        if cut is not None:
+            self._send_copy()
+            last = self._versions.before(batch_id).version
+            updates = self.output.append(replication.versioned(writes, after=last), batch_id + 1)
+            self._versions.record(batch_id, _Forwarded(last + updates.count()))
 
     def attach(self) -> None:
         """Once caught up, let a backup whose instant has not come join after the last batch."""
-        if self.joins_at and self.bulk.last() < 0 <= self.output.last():
-            self.bulk.append(replication.bulk_rows(self.unsent.read()), self.output.last())
-
-    def _live(self, batch_id: int, calls: DataFrame, writes: DataFrame) -> DataFrame:
-        """The writes for which the backup is attached. If it joins here, it gets the others."""
-        if self.joins_at is None or 0 <= self.bulk.last() < batch_id:
-            return writes
-        cut = replication.joining_seq(calls, self.joins_at)
-        if cut is None:
-            self.unsent.append(newest_records(writes, ["kv_key"], "kv_value"), batch_id)
-            return writes.limit(0)
-        earlier = self.unsent.read().unionByName(writes.where(F.col("seq") < cut))
-        self.bulk.append(replication.bulk_rows(earlier), batch_id)
-        return writes.where(F.col("seq") >= cut)
+        self._joining.record(0, Cut())
+        self._send_copy()
+
+    def _cut(self, batch_id: int, calls: DataFrame) -> Cut | None:
+        """Where the backup has joined, if it has by the end of this batch."""
+        cut = self._joining.get(0) if self.joins_at else Cut()
+        if cut is None and (seq := replication.joining_seq(calls, self.joins_at)) is not None:
+            return self._joining.record(0, Cut(batch_id, seq))
+        return cut
+
+    def _send_copy(self) -> None:
+        if self.joins_at and self.output.last() < 0:
+            self.output.append(replication.bulk_rows(self.unsent.read()), 0)
 
 
 class ReplicaStream(StreamJob):

@@ -19,14 +19,7 @@ from keyloom.sources.schemas import KV_WRITES
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, UpsertTable
 from keyloom.streaming.job import Link
-from keyloom.streaming.keyvalue import PrimaryStream, ReplicaStream
-
-
-class _Cut(NamedTuple):
-    """Where an event happened: in a batch, just before a ``seq``."""
-
-    batch: int = -1
-    seq: int = EARLIEST
+from keyloom.streaming.keyvalue import Cut, PrimaryStream, ReplicaStream
 
 
 class _Forwarded(NamedTuple):
@@ -57,7 +50,7 @@ class ReplicaSetStream(PrimaryStream):
             epoch: ReplicaStream(spark, f"{replicas}/{epoch.name}", f"{state}/{epoch.name}")
             for epoch in epochs
         }
-        self._cuts = Ledger(spark, f"{state}/events", _Cut())
+        self._cuts = Ledger(spark, f"{state}/events", Cut())
         self._versions = Ledger(spark, f"{state}/versions", _Forwarded())
 
     def chain(self, *sources: DataFrame) -> list[Link]:
@@ -69,11 +62,12 @@ class ReplicaSetStream(PrimaryStream):
         earlier = sum(cut.batch < batch_id for cut in cuts)
         passed = ((F.col("seq") >= cut.seq).cast("int") for cut in cuts[earlier:])
         writes = writes.withColumn("period", sum(passed, start=F.lit(earlier)))
-        periods, last = range(earlier, len(cuts) + 1), self._versions.before(batch_id)
+        last = self._versions.before(batch_id)
         for number, term in enumerate(self.terms):
-            if epochs := [epoch for epoch in term.epochs if _overlap(epoch.periods, periods)]:
-                for epoch in epochs:
-                    self._send_copy(term, epoch, batch_id, writes)
+            begun = [epoch for epoch in term.epochs if epoch.periods.start <= len(cuts)]
+            for epoch in begun:
+                self._send_copy(term, epoch, batch_id, writes)
+            if epochs := [epoch for epoch in begun if epoch.periods.stop > earlier]:
                 after = last.version if last.term == number else 0
                 last = _Forwarded(number, self._send_updates(epochs, batch_id, writes, after))
         ended = ((F.col("period") >= term.periods.stop).cast("int") for term in self.terms)
@@ -87,7 +81,7 @@ class ReplicaSetStream(PrimaryStream):
         try:
             running.processAllAvailable()
             for number in range(len(self.events)):
-                self._cuts.record(number, _Cut())
+                self._cuts.record(number, Cut())
             for term in self.terms:
                 for epoch in term.epochs:
                     self._send_copy(term, epoch)
@@ -108,14 +102,14 @@ class ReplicaSetStream(PrimaryStream):
     def _tables(self) -> list[AppendTable]:
         return [*super()._tables(), *self.feeds.values()]
 
-    def _place_events(self, batch_id: int, calls: DataFrame) -> list[_Cut]:
+    def _place_events(self, batch_id: int, calls: DataFrame) -> list[Cut]:
         """The cuts of the events that have happened by the end of this batch."""
         known = [self._cuts.get(number) for number in range(len(self.events))]
         if None in known:
             firsts = (F.min(F.when(F.col("ts") >= own.at, F.col("seq"))) for own in self.events)
             for number, seq in enumerate(calls.agg(*firsts).first()):
                 if seq is not None:
-                    known[number] = self._cuts.record(number, _Cut(batch_id, seq))
+                    known[number] = self._cuts.record(number, Cut(batch_id, seq))
         return list(filter(None, known))
 
     def _send_copy(
@@ -148,7 +142,3 @@ class ReplicaSetStream(PrimaryStream):
 
 def _during(periods: range) -> Column:
     return (F.col("period") >= periods.start) & (F.col("period") < periods.stop)
-
-
-def _overlap(one: range, other: range) -> bool:
-    return one.start < other.stop and other.start < one.stop

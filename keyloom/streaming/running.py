@@ -19,6 +19,7 @@ class RunningJob:
     def __init__(self, queries: Sequence[StreamingQuery], until_idle: bool):
         self.queries = list(queries)
         self._failure: Exception | None = None
+        self._is_stopping = False
         self._watcher = threading.Thread(target=self._watch, args=[until_idle], daemon=True)
         self._watcher.start()
 
@@ -42,6 +43,8 @@ class RunningJob:
         return True
 
     def stop(self) -> None:
+        """A batch that this cuts short is no failure; it runs again when the job resumes."""
+        self._is_stopping = True
         self.queries[0].stop()
         self._watcher.join()
 
@@ -53,7 +56,7 @@ class RunningJob:
                 while not any(query.awaitTermination(1) for query in self.queries):
                     continue
         except Exception as failure:
-            self._failure = failure
+            self._failure = None if self._is_stopping else failure
         for query in self.queries:
             query.stop()
 

@@ -132,8 +132,8 @@ def test_a_backup_that_joins_midway_gets_each_version_once(spark, awkward_dir, t
     joins_at = datetime(2024, 3, 7, tzinfo=UTC)
     job = keyvalue.ReplicaFeedStream(spark, f"{tmp_path}/feed", f"{tmp_path}/state", joins_at)
     with with_late_copies(load(spark, awkward_dir, "kv_log")) as replay:
-        updates = feed_with_a_crash(replay, job)
-    assert_matches_sql(updates.union(job.bulk.read()), keyvalue_sql.BOOTSTRAP_FEED, awkward_dir)
+        feed = feed_with_a_crash(replay, job)
+    assert_matches_sql(feed, keyvalue_sql.BOOTSTRAP_FEED, awkward_dir)
 
 
 @pytest.mark.usefixtures("split_everything")
