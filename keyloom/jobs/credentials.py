@@ -47,7 +47,7 @@ def rehash_weak(spark: SparkSession, attempts: str, table: str, cost: int) -> Da
     """Raise the weaker hashes of a table to a cost, using the passwords of successful logins."""
     require_cost(cost)
     hashes = hash_table(spark, table)
-    if not hashes.commits():
+    if not hashes.versions():
         raise KeyloomError(f"{table} holds no hash table yet")
     accounts, logins = hashes.read(), read_table(spark, attempts, LOGIN_ATTEMPTS)
     upgraded = materialize(passwords.rehash_weak(logins, accounts, cost), "hashes")

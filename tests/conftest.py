@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of small plans would fill the default heap and code cache, and slow down.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off UTC, so that nothing can lean on the session's zone unnoticed.
             "spark.sql.session.timeZone": "Asia/Kolkata",
