@@ -77,10 +77,11 @@ def test_ratios_equal_brute_force(spark, order, min_context):
 
 
 def test_unseen_urls_are_judged_rightly_and_as_surely_as_the_labels_allow(spark):
-    wrong = set(random.Random(0).sample(range(4_000), 400))
-    labels = [(made_up_url(n, n % 2 == 0), (n % 2 == 1) != (n in wrong)) for n in range(4_000)]
+    seeds = random.Random(0).sample(range(4_400), 4_400)
+    wrong = set(seeds[:400])
+    labels = [(made_up_url(n, n % 2 == 0), (n % 2 == 1) != (n in wrong)) for n in seeds[:4_000]]
     model = train_url_model(frame(spark, labels, "url string, accepted boolean"))
-    unseen = [(made_up_url(n, n % 2 == 0), n % 2 == 0) for n in range(5_000, 5_400)]
+    unseen = [(made_up_url(n, n % 2 == 0), n % 2 == 0) for n in seeds[4_000:]]
     judged = judge_urls(frame(spark, unseen, "url string, is_spam boolean"), [], model)
     blocked = F.avg((F.col("verdict") == "block").cast("int"))
     assert rows(judged.groupBy("is_spam").agg(blocked, F.avg("acceptance"))) == [
