@@ -54,7 +54,7 @@ def group_spellings(
         .where(F.col("n") >= min_count),
         "vocabulary",
     )
-    pairs = near_pairs(spread(words), GramDictionary.build(spread(words)))
+    pairs = near_pairs(words, GramDictionary.build(spread(words)))
     seen_from = [
         F.struct(F.col(own).word.alias("word"), F.col(near).alias("near"))
         for own, near in (("one", "other"), ("other", "one"))

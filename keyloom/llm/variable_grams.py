@@ -30,6 +30,8 @@ from keyloom.sources.scratch import materialize
 # Words are padded with this, so that their first and last letters are in as many grams as others.
 _EDGE = " "
 _MASK_BITS = 63
+# Indexing a word takes far longer than its few bytes suggest, so tasks are sized by this.
+_WORDS_PER_TASK = 25_000
 # The lists that a word is on, hashed to bits; its bound; and the keys of the lists to merge when
 # one of its letters is replaced or deleted, and when a letter is inserted in one of its gaps.
 _ENTRY = "struct<lists: bigint, bound: int, at_letters: array<bigint>, at_gaps: array<bigint>>"
@@ -116,7 +118,9 @@ def near_pairs(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
     The result has the two rows of ``words`` as the structs ``one`` and ``other``.
     """
     entry = text_udf(lambda: lambda texts: map(dictionary.entry, texts.to_pylist()), _ENTRY)
-    index = words.select(F.struct("*").alias("row"), entry(F.col("word")).alias("entry"))
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    dealt = words.repartition(max(cores, words.count() // _WORDS_PER_TASK), "word")
+    index = dealt.select(F.struct("*").alias("row"), entry(F.col("word")).alias("entry"))
     index = materialize(index.select("row", "entry.*"), "gram-index")
 
     def postings(side: str, keys: Column) -> DataFrame:
