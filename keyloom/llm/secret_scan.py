@@ -30,7 +30,6 @@ from keyloom.concurrency import together
 from keyloom.llm import corpus
 from keyloom.llm.automata import END, Automaton
 from keyloom.llm.batches import text_udf
-from keyloom.operators.windows import first_per_group
 from keyloom.sources.scratch import materialize
 
 # The rules by kind, in the order that settles ties. Group 1 is the secret.

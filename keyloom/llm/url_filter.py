@@ -87,7 +87,7 @@ def train_url_model(examples: DataFrame, order: int = 4, min_context: int = 3) -
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``acceptance`` to each row.
+    """All rows with ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``acceptance``.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
     Without ``://`` both are empty, and a null URL counts as the empty one. The longest rule that
