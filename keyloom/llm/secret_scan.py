@@ -46,6 +46,8 @@ PLACEHOLDER = "<redacted>"
 
 # Any other character is a delimiter, next to which a credential may start or end.
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
+# What follows the first character of a word or a plain identifier.
+_IN_WORDS = frozenset(string.ascii_lowercase + "_-")
 _TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 # The tokens that credentials are told from: identifiers, paths, long words and long numbers.
 _ORDINARY_TOKEN = f"[{re.escape(_TOKEN_CHARACTERS)}]{{16,}}"
@@ -81,10 +83,10 @@ class SecretFormats:
         """What the rules find, and between those the candidates that reach ``min_bits``."""
         found, done = [], 0
         for kind, start, end in sorted(_rule_matches(text), key=lambda match: match[1]):
-            found += self._learned(text, done, start)
+            found += self._learned(text[done:start], done)
             found.append(Span(kind, start, end, *self.score(text[start:end])))
             done = max(done, end)
-        return found + self._learned(text, done, len(text))
+        return found + self._learned(text[done:], done)
 
     @functools.cached_property
     def _runs(self) -> re.Pattern:
@@ -102,46 +104,47 @@ class SecretFormats:
         short_word = f"[A-Za-z][a-z]{{0,{max(word - 2, 0)}}}+(?!{inside})"
         return re.compile(f"(?<!{inside})(?!{short_word}){inside}{{{any_run},}}")
 
-    def _learned(self, text: str, first: int, end: int) -> list[Span]:
+    def _learned(self, text: str, offset: int) -> list[Span]:
         """The candidates in a stretch that score high enough; of overlapping ones the best."""
         chosen: list[Span] = []
-        for run in self._runs.finditer(text, first, end) if self.automata else ():
-            hits = (hit for own in self.automata.values() for hit in self._candidates(own, run))
-            for _, start, stop in sorted(hits, reverse=True):
-                place = bisect.bisect(chosen, start, key=lambda span: span.end)
-                if place == len(chosen) or stop <= chosen[place].start:
-                    kind, bits = self.score(text[start:stop])
-                    if bits >= self.min_bits:
-                        chosen.insert(place, Span(LEARNED, start, stop, kind, bits))
+        for run in self._runs.finditer(text) if self.automata else ():
+            found = (self._candidates(kind, run[0], offset + run.start()) for kind in self.automata)
+            for span in sorted(itertools.chain(*found), key=lambda span: -span.bits):
+                place = bisect.bisect(chosen, span.start, key=lambda other: other.end)
+                if place == len(chosen) or span.end <= chosen[place].start:
+                    chosen.insert(place, span)
         return chosen
 
-    def _candidates(self, automaton: Automaton, run: re.Match) -> Iterator[tuple[float, int, int]]:
-        """The bits, start and end of the promising stretches between the delimiters of a run.
+    def _candidates(self, kind: str, run: str, offset: int) -> Iterator[Span]:
+        """The stretches between the delimiters of a run that reach ``min_bits`` under one format.
 
         A reading starts after every delimiter. Of those that reach the same state only the best
         goes on, which keeps the work linear in a long run.
         """
-        readings: dict[int, tuple[float, int]] = {}
-        in_context = zip(END + run[0], run[0], run[0][1:] + END)
-        for at, (before, character, after) in enumerate(in_context, run.start()):
+        automaton, readings, number_from, word_from = self.automata[kind], {}, 0, 0
+        for at, (before, character, after) in enumerate(zip(END + run, run, run[1:] + END)):
             paths = [(state, *reading, before) for state, reading in readings.items()]
-            paths += [] if before in _ALPHANUMERIC else [(0, 0.0, at, END)]
+            paths += [] if before in _ALPHANUMERIC else [(0, 0.0, 0.0, at, END)]
             readings = {}
-            for state, gain, start, previous in paths:
+            for state, gain, cost, start, previous in paths:
                 if move := automaton.moves[state].get(character):
-                    reading = gain + self._pair_bits(previous + character) - move[1], start
-                    readings[move[0]] = max(reading, readings.get(move[0], reading))
-            for state, (gain, start) in () if after in _ALPHANUMERIC else readings.items():
-                gain += self._pair_bits(character + END) - automaton.end_bits(state, at + 1 - start)
+                    target, bits = move
+                    gain += self._pair_bits(previous + character) - bits
+                    readings[target] = max((gain, cost + bits, start), readings.get(target, ()))
+            number_from = number_from if character.isdigit() else at + 1
+            word_from = word_from if character in _IN_WORDS else at
+            for state, (gain, cost, start) in () if after in _ALPHANUMERIC else readings.items():
+                plain = _plain_bits(start >= number_from, start >= word_from) * (at + 1 - start)
+                gain = min(gain + self._pair_bits(character + END), plain - cost)
                 if gain >= self.min_bits:
-                    yield gain, start, at + 1
+                    gain -= automaton.end_bits(state, at + 1 - start)
+                if gain >= self.min_bits:
+                    yield Span(LEARNED, offset + start, offset + at + 1, kind, gain)
 
     def _ordinary_bits(self, token: str) -> float:
-        """However few the corpus has, a number, word or identifier costs no more than at random."""
         pairs = map("".join, itertools.pairwise(END + token + END))
-        is_word = re.fullmatch("[A-Za-z][a-z_-]*", token)
-        plain = _DIGIT_BITS if token.isdigit() else _LETTER_BITS if is_word else math.inf
-        return min(sum(map(self._pair_bits, pairs)), plain * len(token))
+        plain = _plain_bits(token.isdigit(), _IN_WORDS.issuperset(token[1:])) * len(token)
+        return min(sum(map(self._pair_bits, pairs)), plain)
 
     def _pair_bits(self, pair: str) -> float:
         return self.ordinary.get(pair, _UNSEEN_BITS)
@@ -220,6 +223,11 @@ def redact_secrets(
     return corpus.with_text(docs, redacted(corpus.whole_text()))
 
 
+def _plain_bits(is_number: bool, is_word: bool) -> float:
+    """The most that a character of a number or a word costs, however few the corpus has."""
+    return _DIGIT_BITS if is_number else _LETTER_BITS if is_word else math.inf
+
+
 def _rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, rule in RULES.items():
         spans = (match.span(1) for match in re.finditer(rule, text))

@@ -91,7 +91,7 @@ def judge_urls(
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
     Without ``://`` both are empty, and a null URL counts as the empty one. The longest rule that
-    fits gives the verdict, the earlier of equally long ones. Without a rule, a URL is allowed if its
+    fits gives the verdict, the first of equally long ones. Without a rule, a URL is allowed if its
     probability of acceptance reaches ``threshold``; with one, it is not scored and both figures are
     null. Input columns named like the new ones are replaced.
     """

@@ -103,6 +103,7 @@ _DISGUISES = {
     "shorter": ("({})", lambda seed: made_up_key(seed, length=27 - seed % 15)),
     "named": ("auth={}&page=2", made_up_key),
     "in a URL": ("https://example.org/v1/{}/items.", made_up_key),
+    "after a digest": ("0" * 32 + "_{}", made_up_key),
     "dotted in a URL": ("example.org/{}?q", dotted_key),
 }
 
@@ -118,7 +119,10 @@ def formats(spark):
 def test_unseen_keys_are_found_whatever_their_length_and_surroundings(formats, disguise):
     setting, make = _DISGUISES[disguise]
     texts = {key: setting.format(key) for key in map(make, range(1000, 1200))}
-    found = [[text[a:b] for _, a, b, *_ in formats.spans(text)] for text in texts.values()]
+    found = [
+        [text[span.start : span.end] for span in formats.spans(text) if span.kind == "learned"]
+        for text in texts.values()
+    ]
     assert sum(spans == [key] for spans, key in zip(found, texts)) >= 0.95 * len(texts)
 
 
@@ -126,3 +130,10 @@ def test_clean_text_raises_no_alarm(formats, medium_dir):
     texts = [text for (text,) in read_records(medium_dir, "documents", "text")]
     texts += ["deadbeef 4000123412341234 demo_key_ pin_code SG.com cert-manager " + "a/" * 50_000]
     assert [span for text in texts for span in formats.spans(text) if span.kind == "learned"] == []
+
+
+def test_a_long_run_of_words_in_a_learned_format_is_read_once(spark):
+    phrases = [("phrase", "-".join(["ab", "ba"] * size)) for size in range(2, 30)]
+    formats = learn_formats(frame(spark, phrases, "kind string, value string"))
+    run = "-".join(["ab", "ba"] * 20_000)
+    assert [span[1:3] for span in formats.spans(f"see {run}.")] == [(4, 4 + len(run))]
