@@ -133,4 +133,4 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-_PARSERS = {int: int, float: float, datetime: _instant, datetime | None: _instant}
+_PARSERS = {int: int, int | None: int, float: float, datetime: _instant, datetime | None: _instant}

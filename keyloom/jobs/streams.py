@@ -187,11 +187,20 @@ def stream_copy_changelog(
 
 
 def subscribe(
-    spark: SparkSession, source: str, export: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    export: str,
+    state: str,
+    *,
+    every: str | None = None,
+    from_batch: int | None = None,
 ) -> RunningJob:
-    """Export the keyed records in another stream's output as a table and as lines, once each."""
+    """Export the keyed records in another stream's output as a table and as lines, once each.
+
+    A subscriber that begins with ``from_batch`` must be given it whenever it resumes.
+    """
     job = SubscriberStream(spark, export, state)
-    return job.start(follow_published(spark, source), every=every)
+    return job.start(follow_published(spark, source, from_batch), every=every)
 
 
 def stream_replica_feed(

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyloom.errors import UnknownOutput
 from keyloom.sources.descriptor import Descriptor
 from keyloom.sources.files import Folder
+from keyloom.sources.numbered_batches import NumberedBatches
 from keyloom.sources.schemas import KEYED_RECORDS, LOGS, MERGED_RECORDS
 from keyloom.sources.tables import file_stream, stream_table
 from keyloom.sources.versions import BATCH
@@ -61,16 +62,17 @@ def read_changelogs(spark: SparkSession, students: str, capacities: str) -> list
     return [read_changelog(spark, location) for location in (students, capacities)]
 
 
-def follow_published(spark: SparkSession, output: str) -> DataFrame:
+def follow_published(spark: SparkSession, output: str, from_batch: int | None = None) -> DataFrame:
     """Any stream's output as string records ``(key, value, turn)``; ``turn`` gives their order.
 
     The output's descriptor says which columns these are. Several are joined by commas, with a null
-    as an empty field, and only nulls give null. An output that names no key is refused.
+    as an empty field, and only nulls give null. An output that names no key is refused. With
+    ``from_batch``, the output is read as ``NumberedBatches`` from that one on.
     """
     own = Descriptor.load(Folder(spark, output))
     if not own.keys:
         raise UnknownOutput(f"the rows of {output} have no key")
-    return stream_table(spark, output, f"{own.schema}, {BATCH} bigint").select(
+    return _published_rows(spark, output, f"{own.schema}, {BATCH} bigint", from_batch).select(
         _joined(own.keys).alias("key"),
         _joined(own.values).alias("value"),
         F.struct(BATCH, *own.order).alias("turn"),
@@ -139,6 +141,16 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select("key", "value", F.array(headers).alias("headers"))
 
 
+def _published_rows(spark: SparkSession, output: str, schema: str, first: int | None) -> DataFrame:
+    if first is None:
+        return stream_table(spark, output, schema)
+    folder = Folder(spark, output)
+    if any(name.startswith("part-") for name in folder.names()):
+        raise UnknownOutput(f"{output} is a plain copy, whose batches have no numbers")
+    spark.dataSource.register(NumberedBatches)
+    return spark.readStream.load(folder.uri(), NumberedBatches.name(), schema, first=first)
+
+
 def _joined(names: Sequence[str]) -> Column:
     texts = [F.col(name).cast("string") for name in names]
     return F.when(F.coalesce(*texts).isNotNull(), F.array_join(F.array(texts), ",", ""))

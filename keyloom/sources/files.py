@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from keyloom.errors import UnsafeOutput
+from keyloom.sources.numbered_batches import COMMIT_LOG
 
 
 class Folder:
@@ -112,7 +113,7 @@ class FileLog(Folder):
     _PACKAGE = "org.apache.spark.sql.execution.streaming.sinks"
 
     def __init__(self, spark: SparkSession, table: str):
-        super().__init__(spark, posixpath.join(table, "_spark_metadata"))
+        super().__init__(spark, posixpath.join(table, COMMIT_LOG))
 
     def last(self) -> int:
         """The highest number in the log, or -1."""

@@ -24,12 +24,12 @@ from pyspark.sql.types import StructType
 from keyloom.errors import MissingBatch
 from keyloom.sources.descriptor import Descriptor
 from keyloom.sources.files import FileLog, Folder, OwnFolder
+from keyloom.sources.numbered_batches import BATCH_FOLDER, batch_folder
 from keyloom.sources.tables import stream_table
 
 BATCH = "_batch"
 _MARKER = "_COMMITTED"
 _ATTEMPTS = "_attempts"
-_BATCH_FOLDER = "commit="
 
 
 class _Table:
@@ -127,8 +127,8 @@ class AppendTable(_Table):
     def commits(self) -> list[int]:
         """The numbers of the batches, in ascending order."""
         last = self.last()
-        named = (name for name in self._folder.names() if name.startswith(_BATCH_FOLDER))
-        return [n for name in named if (n := int(name.removeprefix(_BATCH_FOLDER))) <= last]
+        named = (name for name in self._folder.names() if name.startswith(BATCH_FOLDER))
+        return [n for name in named if (n := int(name.removeprefix(BATCH_FOLDER))) <= last]
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether a batch's rows are settled, even if readers cannot see them yet."""
@@ -143,21 +143,21 @@ class AppendTable(_Table):
                 rows = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH))
                 attempts.touch(self._attempt(rows, attempts, "rows").name + _MARKER)
             (marker,) = (name for name in attempts.names() if name.endswith(_MARKER))
-            place = self._folder / _batch_folder(batch_id)
+            place = self._folder / batch_folder(batch_id)
             (attempts / marker.removesuffix(_MARKER)).finish_move_to(place)
             self._log.add(batch_id, place)
-        return self._scan([_batch_folder(batch_id)])
+        return self._scan([batch_folder(batch_id)])
 
     def batch(self, *numbers: int) -> DataFrame:
         """The rows that some batches brought. A batch that is not there raises ``MissingBatch``."""
         last = self.last()
         for number in numbers:
-            if number > last or not (self._folder / _batch_folder(number)).exists():
+            if number > last or not (self._folder / batch_folder(number)).exists():
                 raise MissingBatch(f"{self.path} has no batch {number}")
-        return self._scan([_batch_folder(number) for number in numbers])
+        return self._scan([batch_folder(number) for number in numbers])
 
     def read(self) -> DataFrame:
-        return self._scan([_batch_folder(number) for number in self.commits()])
+        return self._scan([batch_folder(number) for number in self.commits()])
 
     def follow(self, session: SparkSession | None = None) -> DataFrame:
         """A stream of whole, committed batches, in which each row has its ``BATCH`` number."""
@@ -193,7 +193,7 @@ class PartedTable(AppendTable):
     kind = "parts"
 
     def part(self, batch_id: int, part: int) -> DataFrame:
-        return self._scan([f"{_batch_folder(batch_id)}/part={part}"]).drop("part")
+        return self._scan([f"{batch_folder(batch_id)}/part={part}"]).drop("part")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.mode("append").partitionBy("part").parquet(path)
@@ -207,7 +207,7 @@ class ChangeTable(AppendTable, abc.ABC):
         before = self.last() + 1 if before is None else before
         snapshots = self._snapshots()
         through = max((number for number in snapshots.versions() if number < before), default=-1)
-        later = [_batch_folder(number) for number in self.commits() if through < number < before]
+        later = [batch_folder(number) for number in self.commits() if through < number < before]
         start = snapshots.read(through).withColumn(BATCH, F.lit(through))
         rows = self._scan(later, self._numbered).unionByName(start)
         merged = self._merge(rows.groupBy(*self.descriptor.keys))
@@ -259,7 +259,3 @@ class SumTable(ChangeTable):
 
     def _counts(self, value: Column) -> Column:
         return value != 0
-
-
-def _batch_folder(number: int) -> str:
-    return f"{_BATCH_FOLDER}{number:012d}"

@@ -39,6 +39,8 @@ class StreamJob(abc.ABC):
     """The same ``state`` folder resumes a job; a new one, with a new output, starts it afresh."""
 
     output_mode = "update"
+    # Whether the job may get a source that cannot fix, at the start, all that has arrived so far.
+    has_open_sources = False
 
     def __init__(self, output: AppendTable, state: str, upstream: StreamJob | None = None):
         self.spark = output.spark
@@ -94,7 +96,8 @@ class StreamJob(abc.ABC):
             for link in reversed(later):
                 queries.insert(0, link.job._launch(link.sources, _AT_ONCE, queries))
             # Spark's own way to stop when done would miss all that is written after the start.
-            interval = every or (_AT_ONCE if after_batch or first.job._states() else None)
+            is_open = after_batch or first.job.has_open_sources or first.job._states()
+            interval = every or (_AT_ONCE if is_open else None)
             queries.insert(0, first.job._launch(first.sources, interval, queries, after_batch))
         except Exception:
             for query in queries:

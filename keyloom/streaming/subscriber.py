@@ -20,6 +20,8 @@ class SubscriberStream(StatefulJob):
     value.
     """
 
+    has_open_sources = True
+
     def __init__(self, spark: SparkSession, export: str, state: str):
         schema = "key string, place bigint, value string"
         super().__init__(AppendTable(spark, f"{export}/table", schema, ["key"], ["place"]), state)

@@ -21,6 +21,7 @@ from keyloom.plans import graphs_sql, history_sql, keyvalue_sql, matrix_sql, rat
 from keyloom.sources import schemas
 from keyloom.sources.changelog import follow_published, from_kafka, keyed_records, read_changelog
 from keyloom.sources.tables import load, stream_table
+from keyloom.sources.versions import AppendTable
 from keyloom.streaming import credentials, graphs, history, keyvalue, ratings, rooms
 from keyloom.streaming.replay import Replay
 from keyloom.streaming.running import run_until_stopped
@@ -28,6 +29,7 @@ from keyloom.streaming.subscriber import SubscriberStream
 from tests.stream_support import NOW, crashing_after, run_in_batches
 from tests.support import (
     assert_matches_sql,
+    frame,
     kafka_messages,
     rows,
     text_lines,
@@ -204,6 +206,19 @@ def test_a_batch_publishes_only_the_rooms_it_touches(spark, tmp_path):
     assert rows(exported) == [("A", 0), ("B", 1), ("C", 1)]
 
 
+def test_a_subscriber_starts_at_a_batch_and_resumes_from_its_number(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("out é", "export", "position")]
+    schema = "room string, hour timestamp, arrivals bigint, students bigint"
+    output = AppendTable(spark, paths[0], schema, ["room", "hour"])
+    for numbers in ([0, 1], [12]):
+        for number in numbers:
+            output.append(frame(spark, [("A", NOW, number, None)], schema), number)
+        streams.subscribe(spark, *paths, from_batch=1).awaitTermination()
+    key = "A,2024-03-04 05:30:00"
+    assert rows(SubscriberStream(spark, *paths[1:]).result()) == [(key, 1, "1,"), (key, 2, "12,")]
+    assert (tmp_path / "position/checkpoint/offsets/1").read_text().endswith('{"next_batch": 13}')
+
+
 def test_a_folder_that_does_not_describe_keyed_records_is_refused(spark, campus):
     with pytest.raises(UnknownOutput, match="not the output of a stream"):
         follow_published(spark, campus.paths[0])
@@ -288,8 +303,18 @@ def test_a_second_put_clears_an_early_read_but_no_conflict(spark, tmp_path):
     early = [(1, 0, "put", "k", "v", 8, 9), (2, 1, "get", "k", "v", 3, 4)]
     second = [(3, 2, "put", "k", "v", 1, 2), (4, 0, "put", "k", "w", 50, 51)]
     stale = [(5, 1, "get", "k", "v", 60, 61)]
-    published = run_in_batches(job, tmp_path, schemas.KV_HISTORY, early, second, stale)
-    assert published == [[("k", 0, 1, False)], [("k", 0, 0, True)], [("k", 0, 2, False)]]
+    recalled, score = [], job.upstream.apply
+
+    def counting(batch_id, changed, nearby):
+        recalled.append(nearby.count())
+        score(batch_id, changed, nearby)
+
+    job.upstream.apply = counting
+    batches = early, second, stale, [(6, 0, "put", "k", "x", 70, 71)]
+    published = run_in_batches(job, tmp_path, schemas.KV_HISTORY, *batches)
+    assert published == [[("k", 0, count, count == 0)] for count in (1, 0, 2, 2)]
+    # A call that overlaps no earlier value needs nothing of its key's history.
+    assert recalled[-1] == 0 < recalled[-2]
 
 
 def test_a_late_put_clears_a_junk_read(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import MissingBatch, UnsafeOutput
 from keyloom.sources.catalog import stream_output
+from keyloom.sources.changelog import follow_published
 from keyloom.sources.files import FileLog, Folder
 from keyloom.sources.versions import BATCH, AppendTable, SumTable, UpsertTable, VersionedTable
 from tests.support import frame, rows, write_parquet
@@ -76,20 +77,27 @@ def crash_at(patch, number):
 
 
 def test_every_reader_gets_a_batch_once_after_a_crash_at_any_step(spark, tmp_path):
-    path, received = str(tmp_path / "table"), []
+    path, received, by_number = str(tmp_path / "table"), [], []
     table = AppendTable(spark, path, SCHEMA, ["key"])
-    follower = table.follow().drop(BATCH).writeStream
-    follower = follower.foreachBatch(lambda batch, _: received.extend(rows(batch)))
-    follower = follower.option("checkpointLocation", str(tmp_path / "position")).start()
+
+    def follow(stream, into, position):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: into.extend(rows(batch)))
+        return writer.option("checkpointLocation", str(tmp_path / position)).start()
 
     def attempt(batch_id, amount):
         table.append(frame(spark, [(f"{batch_id}{n}", amount) for n in "ab"], SCHEMA), batch_id)
 
     def seen():
-        follower.processAllAvailable()
+        for follower in followers:
+            follower.processAllAvailable()
+        assert sorted(received) == sorted((key, int(value)) for key, value in by_number)
         assert sorted(received) == rows(spark.read.schema(SCHEMA).parquet(path).drop("commit"))
         return len(received)
 
+    followers = [
+        follow(table.follow().drop(BATCH), received, "files"),
+        follow(follow_published(spark, path, from_batch=0).drop("turn"), by_number, "numbers"),
+    ]
     try:
         for point in itertools.count():
             with pytest.MonkeyPatch.context() as patch, contextlib.suppress(Crash):
@@ -100,7 +108,8 @@ def test_every_reader_gets_a_batch_once_after_a_crash_at_any_step(spark, tmp_pat
             attempt(point, 2)
         assert point >= 12 and seen() == len(dict(received)) == 2 * point + 2
     finally:
-        follower.stop()
+        for follower in followers:
+            follower.stop()
     assert rows(table.read()) == sorted(received)
     assert rows(pq.read_table(path, columns=["key", "amount"])) == sorted(received)
 
