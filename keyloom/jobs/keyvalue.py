@@ -80,12 +80,13 @@ def replicate_log(
     *,
     joins_at: datetime | None = None,
     fail_over: bool = False,
+    stage_records: int = 0,
 ) -> None:
     """Bring a backup's feed up to date with a folder of calls, and its replica with the feed.
 
     Run it again to resume. To ``fail_over``, a backup that has not joined yet does so at the end.
     """
-    primary = ReplicaFeedStream(spark, feed, f"{state}/feed", joins_at)
+    primary = ReplicaFeedStream(spark, feed, f"{state}/feed", joins_at, stage_records)
     primary.catch_up(stream_table(spark, log, KV_LOG))
     if fail_over:
         primary.attach()
@@ -103,6 +104,7 @@ def rejoin_backups(
     *,
     every: str | None = None,
     finish: bool = False,
+    stage_records: int = 0,
 ) -> RunningJob | None:
     """Keep a store replicated through events like '2 joins 2024-03-06, 1 fails 2024-03-08'.
 
@@ -110,7 +112,7 @@ def rejoin_backups(
     come happen after the last call.
     """
     schedule = [Event.parse(event) for event in events.split(",") if event.strip()]
-    job = ReplicaSetStream(spark, feeds, replicas, state, schedule)
+    job = ReplicaSetStream(spark, feeds, replicas, state, schedule, stage_records)
     calls = stream_table(spark, log, KV_LOG)
     return job.finish(calls) if finish else job.start(calls, every=every)
 

@@ -5,8 +5,9 @@ is told to stop. Run again with the same ``state`` folder, it resumes; with a ne
 new output, it reprocesses its sources from the start.
 
 Jobs whose result does not depend on the order of arrival take ``batch_bytes``, which works off a
-backlog of files in batches of about that size. The jobs over both changelogs take
-``stage_records`` for that, and ``align`` to keep one log from running ahead of the other.
+backlog of files in batches of about that size. Jobs that apply a log in order take ``stage_records``
+for that, and write a row for each finished stage to ``staged/progress`` in the state folder. Those
+over both changelogs also take ``align``, to keep one log from running ahead of the other.
 """
 
 from __future__ import annotations
@@ -125,10 +126,16 @@ def stream_room_status(
 
 
 def stream_room_occupancy(
-    spark: SparkSession, students: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    students: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    stage_records: int = 0,
 ) -> RunningJob:
     """Keep a head count per room from the student changelog."""
-    job = rooms.RoomOccupancyStream(spark, output, state)
+    job = rooms.RoomOccupancyStream(spark, output, state, stage_records)
     return job.start(read_changelog(spark, students), every=every)
 
 
@@ -211,9 +218,10 @@ def stream_replica_feed(
     *,
     every: str | None = None,
     joins_at: datetime | None = None,
+    stage_records: int = 0,
 ) -> RunningJob:
     """Forward the puts in a folder of calls to a backup's feed, with consecutive versions."""
-    job = keyvalue.ReplicaFeedStream(spark, feed, state, joins_at)
+    job = keyvalue.ReplicaFeedStream(spark, feed, state, joins_at, stage_records)
     return job.start(stream_table(spark, log, schemas.KV_LOG), every=every)
 
 
@@ -233,10 +241,16 @@ def stream_replicate(
 
 
 def stream_replay_reads(
-    spark: SparkSession, log: str, output: str, state: str, *, every: str | None = None
+    spark: SparkSession,
+    log: str,
+    output: str,
+    state: str,
+    *,
+    every: str | None = None,
+    stage_records: int = 0,
 ) -> RunningJob:
     """Answer the gets in a folder of calls from the puts before them."""
-    job = keyvalue.ReplayReadsStream(spark, output, state)
+    job = keyvalue.ReplayReadsStream(spark, output, state, stage_records)
     return job.start(stream_table(spark, log, schemas.KV_LOG), every=every)
 
 

@@ -132,6 +132,25 @@ def stream_replica_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         return replay.feed(ReplicaFeedStream.in_scratch(spark))
 
 
+def rebuild_replica_feed(
+    spark: SparkSession, data_dir: str, joins_at: datetime = BACKUP_JOINS_AT, stages: int = 4
+) -> DataFrame:
+    """A backup's lost feed, rebuilt from the whole unordered backlog of calls in bounded stages.
+
+    As a recovery drill, the job is stopped in its middle stage and resumed.
+    """
+    log = load(spark, data_dir, "kv_log")
+    size = log.count() // stages + 1
+    job = ReplicaFeedStream.in_scratch(spark, joins_at=joins_at, stage_records=size)
+    with Replay([log], "seq", parts=1) as replay:
+        replay.deliver(0)
+        job.start(*replay.sources).stop_when(lambda: job.upstream.output.last() >= stages // 2)
+        resumed = ReplicaFeedStream(spark, job.output.path, job.state, joins_at)
+        resumed.catch_up(*replay.sources)
+    resumed.attach()
+    return resumed.result()
+
+
 def failover_lookup(
     spark: SparkSession, data_dir: str, joins_at: datetime = BACKUP_JOINS_AT
 ) -> DataFrame:

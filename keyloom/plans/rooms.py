@@ -162,10 +162,7 @@ def reprocess_backlog(spark: SparkSession, data_dir: str, stages: int = 8) -> Da
     job = CapacityAlertStream.in_scratch(spark, stage_records=_stage_size(spark, data_dir, stages))
     with _replay_both(spark, data_dir, parts=1) as replay:
         replay.deliver(0)
-        running = job.start(*replay.sources)
-        while not running.awaitTermination(0.1):
-            if job.staged.output.last() >= stages // 2:
-                running.stop()
+        job.start(*replay.sources).stop_when(lambda: job.staged.output.last() >= stages // 2)
         CapacityAlertStream(spark, job.output.path, job.state).catch_up(*replay.sources)
     return job.staged.progress.read()
 

@@ -25,6 +25,7 @@ from keyloom.sources.versions import AppendTable
 from keyloom.streaming.running import RunningJob
 from keyloom.streaming.state import State
 
+CHECKPOINT = "checkpoint"
 _AT_ONCE = "0 seconds"
 
 
@@ -120,7 +121,7 @@ class StreamJob(abc.ABC):
         return [own for own in vars(self).values() if isinstance(own, State)]
 
     def _checkpoint(self) -> Folder:
-        return Folder(self.spark, self.state) / "checkpoint"
+        return Folder(self.spark, self.state) / CHECKPOINT
 
     def _tables(self) -> list[AppendTable]:
         tables = [own for own in vars(self).values() if isinstance(own, AppendTable)]

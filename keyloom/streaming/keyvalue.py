@@ -18,10 +18,11 @@ from keyloom.operators.keyvalue import continue_calls, effective_calls, is_write
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.catalog import live_replica, replica_feed
 from keyloom.sources.ledger import Ledger
-from keyloom.sources.schemas import KV_WRITES
+from keyloom.sources.schemas import KV_LOG, KV_WRITES
 from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, UpsertTable
 from keyloom.streaming.job import StatefulJob, StreamJob
+from keyloom.streaming.stages import staged_intake
 from keyloom.streaming.state import KeyedState
 
 
@@ -29,11 +30,11 @@ class PrimaryStream(StatefulJob):
     """Hands each write of a stream of calls to ``forward`` once.
 
     A write that is not newer than its key's last is a repeat or is superseded. It takes no version
-    and is kept in ``late``.
+    and is kept in ``late``. With ``stage_records``, the calls first pass a ``StagedStream``.
     """
 
-    def __init__(self, output: AppendTable, state: str):
-        super().__init__(output, state)
+    def __init__(self, output: AppendTable, state: str, stage_records: int = 0):
+        super().__init__(output, state, staged_intake(output.spark, state, KV_LOG, stage_records))
         marks = "kv_key string, last_seq bigint"
         self.marks = KeyedState(self.spark, f"{state}/marks", marks, ["kv_key"])
         self.late = AppendTable(self.spark, f"{state}/late", KV_WRITES)
@@ -81,9 +82,14 @@ class ReplicaFeedStream(PrimaryStream):
     """
 
     def __init__(
-        self, spark: SparkSession, feed: str, state: str, joins_at: datetime | None = None
+        self,
+        spark: SparkSession,
+        feed: str,
+        state: str,
+        joins_at: datetime | None = None,
+        stage_records: int = 0,
     ):
-        super().__init__(replica_feed(spark, feed), state)
+        super().__init__(replica_feed(spark, feed), state, stage_records)
         self.unsent = UpsertTable(spark, f"{state}/unsent", KV_WRITES, ["kv_key"])
         self.joins_at = joins_at
         self._joining = Ledger(spark, f"{state}/joining", Cut())
@@ -134,11 +140,12 @@ class ReplayReadsStream(StatefulJob):
     A put that is not newer than its key's last write is a repeat or is superseded. A get that is
     not newer than its key's last call is a repeat or came too late to be answered truthfully. Both
     are kept in ``late`` instead. Any other late put applies to the gets that are still to be
-    answered.
+    answered. With ``stage_records``, the calls first pass a ``StagedStream``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, state: str):
-        super().__init__(AppendTable(spark, output, KV_WRITES, ["kv_key"], ["seq"]), state)
+    def __init__(self, spark: SparkSession, output: str, state: str, stage_records: int = 0):
+        answers = AppendTable(spark, output, KV_WRITES, ["kv_key"], ["seq"])
+        super().__init__(answers, state, staged_intake(spark, state, KV_LOG, stage_records))
         store = f"{KV_WRITES}, last_call bigint"
         self.store = KeyedState(spark, f"{state}/store", store, ["kv_key"])
         self.late = AppendTable(spark, f"{state}/late", KV_WRITES)

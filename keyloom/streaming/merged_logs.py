@@ -8,28 +8,25 @@ records that carry a common ``seq``.
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.concurrency import together
-from keyloom.functions.integers import truncating_div
 from keyloom.operators.merging import in_merged_order, release_limit, tagged_logs
 from keyloom.sources.changelog import read_merged_log
 from keyloom.sources.files import Folder
 from keyloom.sources.ledger import Ledger
 from keyloom.sources.schemas import LOGS, MERGED_RECORDS
-from keyloom.sources.scratch import materialize
 from keyloom.sources.tables import file_stream
-from keyloom.sources.versions import AppendTable, PartedTable
+from keyloom.sources.versions import AppendTable
 from keyloom.streaming.job import StatefulJob, StreamJob
+from keyloom.streaming.stages import StagedStream
 from keyloom.streaming.state import first_seen
 
 _NOTICES = "notices"
-_PROGRESS = "stage int, last_seq bigint, records bigint, alerts bigint, overloaded_rooms bigint"
 
 
 class _Alignment(NamedTuple):
@@ -127,25 +124,10 @@ class Tally(NamedTuple):
     overloaded_rooms: int = 0
 
 
-class _Cut(NamedTuple):
-    """How a backlog is cut; recorded first, so that a resumed job keeps to it."""
+class StagedLogStream(StagedStream):
+    """Stages of both logs, whose ``progress`` has the figures that ``tally`` gives after each."""
 
-    stage_records: int = 0
-
-
-class _Stages(NamedTuple):
-    finished: int = 0
-
-
-class StagedLogStream(StreamJob):
-    """Lets whatever has arrived in by stages of at most ``stage_records``, in ``seq`` order.
-
-    The backlog is sorted once, however its rows lie in files. A stage begins only when the later
-    queries are through with the one before and its row is in ``progress``, with the figures that
-    ``tally`` gives by then. A resumed job goes on with the stage that was cut short.
-    """
-
-    output_mode = "append"
+    progress_schema = f"{StagedStream.progress_schema}, alerts bigint, overloaded_rooms bigint"
 
     def __init__(
         self,
@@ -155,15 +137,9 @@ class StagedLogStream(StreamJob):
         tally: Callable[[], Tally],
         upstream: StreamJob | None = None,
     ):
-        if stage_records < 1:
-            raise ValueError("a stage must have room for a record")
-        super().__init__(AppendTable(spark, f"{state}/log", MERGED_RECORDS), state, upstream)
-        self.backlog = PartedTable(spark, f"{state}/backlog", f"{MERGED_RECORDS}, part bigint")
-        self.progress = AppendTable(spark, f"{state}/progress", _PROGRESS, ["stage"])
-        self._cuts = Ledger(spark, f"{state}/cuts", _Cut())
-        self._stages = Ledger(spark, f"{state}/stages", _Stages())
+        super().__init__(spark, state, MERGED_RECORDS, stage_records, upstream)
         self._tallies = Ledger(spark, f"{state}/tallies", Tally())
-        self._stage_records, self._tally = stage_records, tally
+        self._tally = tally
 
     def follow(self, session: SparkSession) -> Sequence[DataFrame]:
         self.output.create()
@@ -172,27 +148,9 @@ class StagedLogStream(StreamJob):
     def transform(self, students: DataFrame, capacities: DataFrame) -> DataFrame:
         return tagged_logs(students, capacities)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        size = self._cuts.record(batch_id, _Cut(self._stage_records)).stage_records
-        if self.backlog.last() < batch_id:
-            ordered = in_merged_order(materialize(batch, "backlog", self.spark))
-            part = truncating_div(F.col("place") - 1, size)
-            self.backlog.append(ordered.withColumn("part", part), batch_id)
-        earlier = self._stages.before(batch_id).finished
-        finished = earlier + math.ceil(self.backlog.batch(batch_id).count() / size)
-        for stage in range(max(earlier, self.progress.last()) + 1, finished + 1):
-            self._run_stage(stage, self.backlog.part(batch_id, stage - earlier - 1))
-        self._stages.record(batch_id, _Stages(finished))
-
-    def _run_stage(self, stage: int, records: DataFrame) -> None:
-        admitted = self.output.append(records, stage)
-        self.wait_for_downstream()
+    def in_order(self, records: DataFrame) -> DataFrame:
+        return in_merged_order(records)
+
+    def figures(self, stage: int) -> Mapping[str, int]:
         tally = self._tallies.record(stage, self._tally())
-        row = admitted.agg(
-            F.lit(stage).alias("stage"),
-            F.max("seq").alias("last_seq"),
-            F.count("*").alias("records"),
-            F.lit(tally.alerts - self._tallies.before(stage).alerts).alias("alerts"),
-            F.lit(tally.overloaded_rooms).alias("overloaded_rooms"),
-        )
-        self.progress.append(row, stage)
+        return tally._replace(alerts=tally.alerts - self._tallies.before(stage).alerts)._asdict()

@@ -39,10 +39,16 @@ class ReplicaSetStream(PrimaryStream):
     """
 
     def __init__(
-        self, spark: SparkSession, feeds: str, replicas: str, state: str, events: Sequence[Event]
+        self,
+        spark: SparkSession,
+        feeds: str,
+        replicas: str,
+        state: str,
+        events: Sequence[Event],
+        stage_records: int = 0,
     ):
         taken = UpsertTable(spark, f"{state}/taken", f"term int, {KV_WRITES}", ["term", "kv_key"])
-        super().__init__(taken, state)
+        super().__init__(taken, state, stage_records)
         self.events, self.terms = list(events), plan_terms(events)
         epochs = [epoch for term in self.terms for epoch in term.epochs]
         self.feeds = {epoch: replica_feed(spark, f"{feeds}/{epoch.name}") for epoch in epochs}

@@ -19,6 +19,7 @@ from keyloom.sources.scratch import materialize
 from keyloom.sources.versions import AppendTable, SumTable, UpsertTable
 from keyloom.streaming.job import Link, StatefulJob, StreamJob, consume
 from keyloom.streaming.merged_logs import AlignedLogStream, StagedLogStream, Tally
+from keyloom.streaming.stages import staged_intake
 from keyloom.streaming.state import KeyedState, first_seen
 
 _RECORDS = "kind string, key string, value string, seq bigint"
@@ -143,12 +144,14 @@ class MovesStream(StatefulJob):
 class RoomOccupancyStream(StreamJob):
     """Keeps a head count per room and publishes the counts that each batch touches.
 
-    One query turns moves into removals and additions, and a second one sums those per room.
+    One query turns moves into removals and additions, and a second one sums those per room. With
+    ``stage_records``, the records first pass a ``StagedStream``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, state: str):
+    def __init__(self, spark: SparkSession, output: str, state: str, stage_records: int = 0):
         counts = UpsertTable(spark, output, "room string, occupancy bigint", ["room"])
-        super().__init__(counts, state, MovesStream(spark, state))
+        staged = staged_intake(spark, state, KEYED_RECORDS, stage_records)
+        super().__init__(counts, state, MovesStream(spark, state, upstream=staged))
 
     @property
     def late(self) -> AppendTable:

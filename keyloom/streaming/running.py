@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +48,12 @@ class RunningJob:
         self.queries[0].stop()
         self._watcher.join()
 
+    def stop_when(self, condition: Callable[[], bool], poll_seconds: float = 0.1) -> None:
+        """Wait for the job to end, and stop it sooner if ``condition`` comes to hold."""
+        while not self.awaitTermination(poll_seconds):
+            if condition():
+                self.stop()
+
     def _watch(self, until_idle: bool) -> None:
         try:
             if until_idle:

@@ -100,6 +100,7 @@ STREAM_QUERIES = {
     keyvalue.stream_replicate: keyvalue_sql.REPLICA,
     keyvalue.stream_replay_reads: keyvalue_sql.READ_ANSWERS,
     keyvalue.stream_replica_feed: keyvalue_sql.FORWARDED_WRITES,
+    keyvalue.rebuild_replica_feed: keyvalue_sql.BOOTSTRAP_FEED,
     keyvalue.failover_lookup: keyvalue_sql.FAILOVER_ANSWERS,
     keyvalue.rejoin_backups: keyvalue_sql.REJOINED_REPLICAS,
     history.stream_throughput: history_sql.THROUGHPUT,
