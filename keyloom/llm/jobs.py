@@ -11,6 +11,7 @@ from keyloom.llm import (
     packing,
     passages,
     periodic_runs,
+    rule_tables,
     secret_scan,
     sharding,
     spelling,
@@ -23,6 +24,7 @@ from keyloom.llm.batches import use_small_batches
 from keyloom.llm.encoding import encode_documents
 from keyloom.llm.fingerprints import Fingerprinter, fingerprint_documents
 from keyloom.sources.tables import spread, write_table
+from keyloom.sources.text import read_lines
 
 
 def drop_toxic(
@@ -88,6 +90,17 @@ def drop_blocked_urls(
     return write_table(url_filter.drop_blocked(rows, rules, model, threshold), output)
 
 
+def drop_listed_urls(
+    spark: SparkSession, pages: str, allow: str, block: str, output: str, *, threshold: float = 0.5
+) -> DataFrame:
+    """As drop-blocked-urls, for text files of any size with one host/path rule in each line."""
+    allowing = rule_tables.listed_rules(read_lines(spark, allow), rule_tables.ALLOW)
+    rules = allowing.union(rule_tables.listed_rules(read_lines(spark, block), rule_tables.BLOCK))
+    rows = spark.read.parquet(pages)
+    model = url_filter.train_url_model(url_filter.ruled_examples(rows, rules))
+    return write_table(url_filter.drop_blocked(rows, rules, model, threshold), output)
+
+
 def collapse_periodic_runs(
     spark: SparkSession, docs: str, output: str, *, words: int = 24, repeats: int = 3
 ) -> DataFrame:

@@ -7,6 +7,9 @@ No Python runs on the executors.
     rules = [Rule("example.com", "/", "allow"), Rule("example.net", "/ads/", "block")]
     model = train_url_model(ruled_examples(pages, rules))
     clean = drop_blocked(pages, rules, model)
+
+A list of rules is tried on each URL, which needs no shuffle and suits up to some hundreds. Any
+number may be given as a table of ``(host, path, verdict)``, which ``rule_tables`` matches by joins.
 """
 
 from __future__ import annotations
@@ -21,11 +24,10 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import corpus
 from keyloom.llm.character_models import CharacterModels
+from keyloom.llm.rule_tables import ALLOW, BLOCK, with_longest_rule
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.scratch import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _CALIBRATION_FOLDS = 5
 _RATIO_DECIMALS = 2
@@ -41,6 +43,9 @@ class Rule(NamedTuple):
     verdict: str
 
 
+Rules = Sequence[Rule] | DataFrame
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Character models, and the logistic curve that turns their ratio into a probability."""
@@ -53,7 +58,7 @@ class UrlModel:
         return 1 / (1 + F.exp(-(self.intercept + self.slope * log_ratio)))
 
 
-def ruled_examples(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def ruled_examples(pages: DataFrame, rules: Rules) -> DataFrame:
     """``(url, accepted)`` for every page that a rule decides."""
     ruled = _with_rules(pages.select("url"), rules).where(F.col("rule").isNotNull())
     return ruled.select("row.url", (F.col("rule.verdict") == ALLOW).alias("accepted"))
@@ -85,15 +90,16 @@ def train_url_model(examples: DataFrame, order: int = 4, min_context: int = 3) -
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """All rows with ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``acceptance``.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
     Without ``://`` both are empty, and a null URL counts as the empty one. The longest rule that
-    fits gives the verdict, the first of equally long ones. Without a rule, a URL is allowed if its
-    probability of acceptance reaches ``threshold``; with one, it is not scored and both figures are
-    null. Input columns named like the new ones are replaced.
+    fits gives the verdict: of equally long ones the first in a list, and one that blocks in a
+    table. Without a rule, a URL is allowed if its probability of acceptance reaches ``threshold``;
+    with one, it is not scored and both figures are null. Input columns named like the new ones are
+    replaced.
     """
     judged = _judged(pages, rules, model, threshold)
     names = ("host", "path", "rule", "verdict", "log_ratio", "acceptance")
@@ -101,15 +107,13 @@ def judge_urls(
 
 
 def drop_blocked(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that ``judge_urls`` allows, with their own columns."""
     return corpus.unboxed(_judged(pages, rules, model, threshold).where(F.col("verdict") == ALLOW))
 
 
-def _judged(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float
-) -> DataFrame:
+def _judged(pages: DataFrame, rules: Rules, model: UrlModel, threshold: float) -> DataFrame:
     url = corpus.whole_text("row.url")
     ruled = _with_rules(pages, rules).withColumn("key", _key(url))
     undecided = ruled.where(F.col("rule").isNull()).select("key", url.alias("text")).distinct()
@@ -125,12 +129,15 @@ def _judged(
     )
 
 
-def _with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """Each ``row`` with its ``host``, its ``path`` and the longest ``rule`` that fits, if any."""
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")
     host, path = (F.regexp_extract(corpus.whole_text("url"), _ADDRESS, group) for group in (1, 2))
     parsed = pages.select(corpus.boxed(), corpus.lower_ascii(host), path)
+    parsed = parsed.toDF("row", "host", "path")
+    if isinstance(rules, DataFrame):
+        return with_longest_rule(parsed, rules)
+    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
+        raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")
 
     def fits(rule: Column) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule.host))
@@ -139,7 +146,7 @@ def _with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in longest_first))
     listed = listed.cast("array<struct<host: string, path: string, verdict: string>>")
-    return parsed.toDF("row", "host", "path").withColumn("rule", F.get(F.filter(listed, fits), 0))
+    return parsed.withColumn("rule", F.get(F.filter(listed, fits), 0))
 
 
 def _key(url: Column) -> Column:
