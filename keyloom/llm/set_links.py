@@ -1,20 +1,27 @@
 """Exact components of the sets in a neighbourhood whose Jaccard similarity reaches a threshold.
 
 Sets are compared in tiles of bounded size, and a tile returns one link per set, never pairs. Nearly
-every neighbourhood fits in one tile. A crowded one is dealt into blocks and takes two passes:
+every neighbourhood fits in one tile. In a crowded one, each set is described by its difference from
+the *template*, the shingles that most of the sets have. Two sets differ exactly as their
+differences do, and for near copies those are small. The sets are dealt into blocks and linked so:
 
-1. Each block is compared together with its sets' most central neighbours. That joins a large group
-   of near copies in linear work.
-2. A set goes to the tile that its block shares with another only if a prefix filter says that it
-   may be linked to a set there which is not yet in its component. No link that matters escapes that
-   filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+1. Sets whose differences are too small to part them are linked without any comparison.
+2. Each block is compared together with its sets' most central neighbours.
+3. A set goes to the tile that its block shares with another only if a prefix filter on the
+   differences says that it may be linked to a set there which is not yet in its component. No link
+   that matters escapes that filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+   Detection", 2008).
+
+Among many copies of a template, the few that share an edit lie in as many different blocks. In the
+last step such a *circle* gets blocks of its own, so a set travels once per edit and not once per
+copy that shares it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.chunk_graphs import lowest_connected
@@ -27,18 +34,11 @@ _SHINGLES_PER_PRODUCT = 4096
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
-    """Give ``(vertex, size, neighbourhood)`` rows a ``block``; ``crowded`` if there are several."""
-    spark = members.sparkSession
-    share = F.greatest(
-        F.col("size") / setting(spark, CHUNK_ROWS), F.lit(1 / setting(spark, TILE_ROWS))
-    )
-    needs = members.groupBy("neighbourhood").agg(F.ceil(F.sum(share)).alias("blocks"))
-    block = F.xxhash64("neighbourhood", F.pmod(F.xxhash64("vertex"), "blocks"))
-    return (
-        lookup_join(members, needs, ["neighbourhood"])
-        .withColumns({"block": block, "crowded": F.col("blocks") > 1})
-        .drop("blocks")
-    )
+    """Give ``(vertex, size, neighbourhood)`` rows a ``block``, and the number of ``blocks``."""
+    blocks = _blocks_needed(members.sparkSession).alias("blocks")
+    needs = members.groupBy("neighbourhood").agg(blocks)
+    block = _block_within("neighbourhood", "blocks")
+    return lookup_join(members, needs, ["neighbourhood"]).withColumn("block", block)
 
 
 def linked_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -46,22 +46,40 @@ def linked_components(sets: DataFrame, percent: int) -> DataFrame:
 
     A component is named after its smallest vertex. A vertex without a row is named after itself.
     """
-    roomy = sets.where(~F.col("crowded")).withColumnRenamed("block", "tile")
+    roomy = sets.where(F.col("blocks") == 1).withColumnRenamed("block", "tile")
     labels = _tile_links(roomy, percent).toDF("vertex", "component")
-    crowded = sets.where("crowded")
+    crowded = sets.where(F.col("blocks") > 1)
     if not crowded.isEmpty():
         labels = labels.union(_crowded_components(crowded, percent))
     return materialize(labels, "linked-sets")
 
 
+def _blocks_needed(spark: SparkSession) -> Column:
+    """An aggregate over sets: how many blocks hold them, by their number and by their ``size``."""
+    by_size = F.col("size") / setting(spark, CHUNK_ROWS)
+    return F.ceil(F.sum(F.greatest(by_size, F.lit(1 / setting(spark, TILE_ROWS)))))
+
+
+def _block_within(group: str, blocks: str, ahead: int = 0) -> Column:
+    """The name of a set's block in a group of so many blocks, or of one that is ``ahead`` of it."""
+    return F.xxhash64(group, (F.pmod(F.xxhash64("vertex"), blocks) + ahead) % F.col(blocks))
+
+
+def _roster() -> Column:
+    """An aggregate over distinct sets that is equal for groups of the very same ones."""
+    return F.bit_xor(F.xxhash64("vertex"))
+
+
 def _crowded_components(sets: DataFrame, percent: int) -> DataFrame:
     def links(visits: DataFrame) -> DataFrame:
         visitors = lookup_join(visits, sets.select("vertex", "shingles"), ["vertex"])
         return materialize(_tile_links(visitors, percent), "links")
 
-    entries = materialize(_prefix_entries(sets, percent), "prefixes")
+    differences = materialize(_differences(sets, percent), "differences")
+    entries = materialize(_prefix_entries(differences, percent), "prefixes")
     by_token = SaltedJoin.fit(entries, ["token"])
-    labels = connected_components(links(materialize(_with_centres(entries, by_token), "visits")))
+    central = links(materialize(_with_centres(entries, by_token), "visits"))
+    labels = connected_components(central.union(_sure_links(differences.drop("shingles"))))
     labelled = entries.join(labels, "vertex", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "vertex"))
     visits = materialize(_open_tiles(labelled, by_token), "visits")
@@ -70,24 +88,66 @@ def _crowded_components(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links(visits).union(labels))
 
 
-def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """``(token, vertex, block, size, reach)`` for each shingle that may be a link's rarest one.
+def _differences(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set with the ``shingles`` by which it differs from its template, and with its ``need``.
 
-    If it is, the overlap is at most the shingles from it on, in order of rising frequency.
-    ``reach`` is the size of the largest set for which that overlap would do.
+    Two sets are linked exactly if their needs add up to at most ``2 * (100 + percent)`` for each
+    shingle that their differences share. A template is smaller than two sets of average size, and
+    the differences together are never larger than the sets.
     """
-    uses = sets.select("*", F.explode("shingles").alias("shingle")).select(
-        F.xxhash64("neighbourhood", "shingle").alias("token"), "vertex"
+    members = sets.groupBy("neighbourhood").agg(F.count("*").alias("members"))
+    uses = sets.select("neighbourhood", F.explode("shingles").alias("shingle"))
+    counts = uses.groupBy("neighbourhood", "shingle").count().where(F.col("count") > 1)
+    templates = (
+        lookup_join(counts, members, ["neighbourhood"], like=sets)
+        .where(2 * F.col("count") > F.col("members"))
+        .groupBy("neighbourhood")
+        .agg(F.collect_list("shingle").alias("template"))
     )
-    shared = uses.groupBy("token").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("vertex").orderBy(F.desc("count"), "token")
+    paired = lookup_join(sets, materialize(templates, "templates"), ["neighbourhood"], "left")
+    template = F.coalesce("template", F.array())
+    difference = F.concat(
+        F.array_except("shingles", template), F.array_except(template, "shingles")
+    )
+    need = (100 + percent) * F.size("shingles").cast("bigint") - (100 - percent) * F.col("size")
+    return paired.withColumn("shingles", difference).withColumn("need", need).drop("template")
+
+
+def _sure_links(sets: DataFrame) -> DataFrame:
+    """``(src, dst)`` to the set of least need, from each that is linked to it whatever they share.
+
+    Any two sets that are linked although their differences share nothing are both among these.
+    """
+    least = F.min(F.struct("need", "vertex")).alias("least")
     return (
-        lookup_join(uses, shared, ["token"])
-        .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
-        .join(sets.select("vertex", "block", "size"), "vertex")
-        .where(100 * F.col("overlap") >= percent * F.col("size"))
-        .withColumn("reach", F.expr(f"overlap * {100 + percent} div {percent} - size"))
-        .drop("count", "overlap")
+        lookup_join(sets, sets.groupBy("neighbourhood").agg(least), ["neighbourhood"])
+        .where(F.col("need") + F.col("least.need") <= 0)
+        .select(F.col("vertex").alias("src"), F.col("least.vertex").alias("dst"))
+    )
+
+
+def _prefix_entries(differences: DataFrame, percent: int) -> DataFrame:
+    """A set's columns with each ``token`` of its difference that may be a link's rarest shared one.
+
+    A token stands for all shingles that are in the very same differences, such as those of one
+    edit. If it is the rarest, the overlap is at most the shingles from it on, in order of rising
+    frequency. ``reach`` is the largest need of another set for which that overlap would do.
+    """
+    uses = differences.select("*", F.explode("shingles").alias("shingle")).select(
+        F.xxhash64("neighbourhood", "shingle").alias("shingle"), "vertex"
+    )
+    holders = uses.groupBy("shingle").agg(F.count("*").alias("sets"), _roster().alias("token"))
+    commonest_first = Window.partitionBy("vertex").orderBy(F.desc("sets"), "token")
+    distance = F.size("shingles").alias("distance")
+    return (
+        lookup_join(uses, holders.where(F.col("sets") > 1), ["shingle"])
+        .groupBy("vertex", "token", "sets")
+        .count()
+        .withColumn("overlap", F.sum("count").over(commonest_first))
+        .join(differences.select("vertex", "block", "blocks", "size", "need", distance), "vertex")
+        .where(percent * (F.col("distance") - F.col("overlap")) <= (100 - percent) * F.col("size"))
+        .withColumn("reach", 2 * (100 + percent) * F.col("overlap") - F.col("need"))
+        .drop("sets", "count", "overlap", "distance")
     )
 
 
@@ -107,7 +167,7 @@ def _with_centres(entries: DataFrame, by_token: SaltedJoin) -> DataFrame:
 
 
 def _open_tiles(entries: DataFrame, by_token: SaltedJoin) -> DataFrame:
-    """``(tile, vertex)`` for each set and other block between which a new link may still lie.
+    """``(tile, vertex)`` for each set and block between which a new link may still lie.
 
     Entries in a token's largest component are never matched with one another, only with the rest.
     """
@@ -130,25 +190,55 @@ def _open_tiles(entries: DataFrame, by_token: SaltedJoin) -> DataFrame:
 
     def partners(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy("token", (-F.col("side")).alias("side"), *keys).agg(
-            F.min("size").alias("least_size"),
+            F.min("need").alias("least_need"),
             F.max("reach").alias("most_reach"),
             F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"),
         )
 
     may_link = (
-        (F.col("least_size") <= F.col("reach"))
-        & (F.col("size") <= F.col("most_reach"))
+        (F.col("least_need") <= F.col("reach"))
+        & (F.col("need") <= F.col("most_reach"))
         & ~F.col("only").eqNullSafe(F.col("component"))
     )
     hopeful = lookup_join(seekers, partners(seekers), ["token", "side"]).where(may_link)
     hopeful = materialize(hopeful.select(*seekers.columns), "seekers")
+    if hopeful.isEmpty():
+        return hopeful.select(F.col("block").alias("tile"), "vertex")
+    hopeful = materialize(_in_circles(hopeful), "seekers")
     blocks = materialize(partners(hopeful.withColumnRenamed("block", "other"), "other"), "blocks")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    meetings = tiled_join(hopeful, blocks, ["token", "side"])
-    meetings = meetings.where(may_link & (F.col("block") != F.col("other")))
+    # The sets of one block have met, unless it is new: then they meet in its tile with the next.
+    other = F.coalesce(F.nullif("other", "block"), "next_block")
+    meetings = tiled_join(hopeful, blocks, ["token", "side"]).where(may_link)
+    meetings = meetings.withColumn("other", other).dropna(subset="other")
     return meetings.select(tile.alias("tile"), "vertex").distinct()
 
 
+def _in_circles(seekers: DataFrame) -> DataFrame:
+    """The stored entries, regrouped into blocks of their token's sets alone where that pays.
+
+    Tokens of the very same sets are one circle. A set can afford its circles, smallest first, while
+    they have fewer blocks together than its neighbourhood. A circle is regrouped if all its sets
+    can afford it, so it is always dealt out by one scheme and any two of its sets can meet. Only
+    regrouped entries have a ``next_block``.
+    """
+    members = seekers.select("token", "vertex", "size").distinct()
+    parts = _blocks_needed(seekers.sparkSession).alias("parts")
+    circles = members.groupBy("token").agg(_roster().alias("circle"), parts)
+    placed = materialize(lookup_join(seekers, circles, ["token"]), "circles")
+    spent = F.sum("parts").over(Window.partitionBy("vertex").orderBy("parts", "circle"))
+    choices = (
+        placed.select("vertex", "blocks", "circle", "parts")
+        .distinct()
+        .withColumn("affordable", spent < F.col("blocks"))
+        .groupBy("circle")
+        .agg(F.bool_and("affordable").alias("regrouped"))
+    )
+    own, after = (F.when(F.col("regrouped"), _block_within("circle", "parts", n)) for n in (0, 1))
+    chosen = lookup_join(placed, choices, ["circle"]).withColumn("block", F.coalesce(own, "block"))
+    return chosen.select(*seekers.columns, after.alias("next_block"))
+
+
 def _tile_links(visitors: DataFrame, percent: int) -> DataFrame:
     """A ``(src, dst)`` link from each set to the smallest vertex that its tile connects it to."""
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -56,6 +58,36 @@ def test_crowded_neighbourhoods_lose_no_link(spark, settings, monkeypatch):
     assert 0 < visits[0].count() < all_blocks_of_the_largest_group / 2
 
 
+def test_copies_of_two_related_templates_with_shared_edits_lose_no_link(spark, settings):
+    settings({TILE_ROWS: 12, MIN_HOT_ROWS: 200})
+    chance, records = random.Random(5), []
+    templates = [prose(1, 60), f"{prose(1, 48)} {prose(2, 14)}"]
+    for number in range(500):
+        words = templates[number % 5 < 2].split()
+        for _ in range(chance.randint(1, 5)):
+            place = chance.randrange(0, len(words), 6)
+            words[place : place + chance.randrange(3)] = ["the"] * chance.randrange(2)
+        records.append((number, " ".join(words[: chance.choice([52, 70, 70])])))
+    expected = duplicate_groups(records, 3, 85)
+    assert 50 < sum(kept for *_, kept in expected) < 300
+    assert rows(near_duplicate_groups(documents(spark, records), Similarity(3, 85))) == expected
+
+
+def test_a_copy_travels_once_per_shared_edit_and_not_once_per_block(spark, settings, monkeypatch):
+    settings({TILE_ROWS: 16})
+    records = [(n, edited(prose(1, 200), n, 1 + n % 8)) for n in range(1_000)]
+    sent, tile_links = [], set_links._tile_links
+
+    def counted(visitors, percent):
+        sent.append(visitors.count())
+        return tile_links(visitors, percent)
+
+    monkeypatch.setattr(set_links, "_tile_links", counted)
+    found = near_duplicate_groups(documents(spark, records), Similarity(3, 85))
+    assert rows(found) == duplicate_groups(records, 3, 85)
+    assert sum(sent) < 8 * len(records)
+
+
 def test_one_row_of_each_group_stays(spark):
     long_copy = (30, edited(ODD_ROWS[5][1], 0, 100))
     docs = documents(spark, [*ODD_ROWS, long_copy, (None, prose(10, 80)), (31, "ONE")])
