@@ -5,9 +5,9 @@ is told to stop. Run again with the same ``state`` folder, it resumes; with a ne
 new output, it reprocesses its sources from the start.
 
 Jobs whose result does not depend on the order of arrival take ``batch_bytes``, which works off a
-backlog of files in batches of about that size. Jobs that apply a log in order take ``stage_records``
-for that, and write a row for each finished stage to ``staged/progress`` in the state folder. Those
-over both changelogs also take ``align``, to keep one log from running ahead of the other.
+backlog of files in batches of about that size. Jobs that apply a log in order take
+``stage_records`` for that, and record each finished stage in ``staged/progress`` of the state
+folder. Those over both changelogs also take ``align``, to keep one log from running ahead.
 """
 
 from __future__ import annotations
