@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_leaders
 from keyloom.operators.labelings import canonical_labels
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import SaltedJoin, lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest
 from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
             leaders = stars.groupBy("vertex").agg(F.min_by("leader", "rank").alias("component"))
             merges.append(scratch.store(leaders))
             rays = stars.where("vertex != leader").select("vertex", "leader").toDF("src", "dst")
-            smaller = distinct_edges(contract_edges(rays, merges[-1]))
+            smaller = distinct_edges(contract_edges(rays, merges[-1], at_most=size))
             # Tasks dwindle with the graph, because only well-filled chunks merge much locally.
             smaller = smaller.coalesce(size // setting(edges.sparkSession, MIN_HOT_ROWS) + 1)
             stars = scratch.store(_local_stars(smaller, seed=number))
@@ -67,19 +67,20 @@ def relabel(
     rows: DataFrame, column: str, labels: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
     """Replace each vertex in ``column`` by its component; vertices without a label stay."""
-    renames = labels.select(F.col("vertex").alias(column), F.col("component").alias("_label"))
-    return (
-        lookup_join(rows, renames, [column], "left", like)
-        .withColumn(column, F.coalesce("_label", column))
-        .select(*rows.columns)
-    )
+    return _relabel(rows, SaltedJoin.fit(rows if like is None else like, [column]), labels)
+
 
+def contract_edges(edges: DataFrame, labels: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The edges between different components, with components as their ends.
 
-def contract_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges between different components, with components as their ends."""
+    One sample finds the hubs at both ends. Knowing ``at_most`` how many edges there are saves
+    counting them.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
+    hubs = SaltedJoin.fit(ends, ["vertex"], None if at_most is None else 2 * at_most).hot_keys
     # The original end keeps the rows distinct, which lets the second join spread a hub's edges.
-    half = relabel(edges.withColumn("_origin", F.col("src")), "src", labels, like=edges)
-    both = relabel(half, "dst", labels, like=edges)
+    half = _relabel(edges.withColumn("_origin", F.col("src")), SaltedJoin(("src",), hubs), labels)
+    both = _relabel(half, SaltedJoin(("dst",), hubs), labels)
     return both.where(F.col("src") != F.col("dst")).drop("_origin")
 
 
@@ -146,6 +147,16 @@ def component_summary(edges: DataFrame) -> DataFrame:
     )
 
 
+def _relabel(rows: DataFrame, by_vertex: SaltedJoin, labels: DataFrame) -> DataFrame:
+    (column,) = by_vertex.keys
+    renames = labels.select(F.col("vertex").alias(column), F.col("component").alias("_label"))
+    return (
+        by_vertex.join(rows, renames, "left")
+        .withColumn(column, F.coalesce("_label", column))
+        .select(*rows.columns)
+    )
+
+
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each chunk of edges by a link from every vertex to its lowest-ranked ``leader``."""
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}

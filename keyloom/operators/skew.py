@@ -38,16 +38,19 @@ class Sample(NamedTuple):
     per_slice: int
 
 
-def sample_for_slicing(rows: DataFrame, row_cost: int = 1) -> Sample | None:
+def sample_for_slicing(
+    rows: DataFrame, row_cost: int = 1, total: int | None = None
+) -> Sample | None:
     """Draw a sample of bounded size, or return None if there are too few rows for a hot key.
 
     A row that takes as much work as ``row_cost`` ordinary ones makes a key hot that much sooner.
+    The rows are counted unless their ``total``, or a close upper bound of it, is given.
     """
     spark = rows.sparkSession
     smallest = math.ceil(setting(spark, MIN_HOT_ROWS) / row_cost)
     if estimated_bytes(rows) <= smallest * _MIN_ROW_BYTES:
         return None
-    total = rows.count()
+    total = rows.count() if total is None else total
     hot_keys = min(_HOT_KEYS_PER_TASK * task_count(spark), MAX_SLICES // _SLICES_PER_HOT_KEY)
     hot_rows = max(smallest, math.ceil(total / hot_keys))
     if total <= hot_rows:
@@ -71,9 +74,9 @@ class SaltedJoin:
     hot_keys: DataFrame | None
 
     @classmethod
-    def fit(cls, like: DataFrame, on: Sequence[str]) -> SaltedJoin:
+    def fit(cls, like: DataFrame, on: Sequence[str], total: int | None = None) -> SaltedJoin:
         """Find the hot keys in a sample of ``like``, whose keys are distributed like the facts'."""
-        sample = sample_for_slicing(like.select(*on))
+        sample = sample_for_slicing(like.select(*on), total=total)
         if sample is None:
             return cls(tuple(on), None)
         found = (
