@@ -1,6 +1,6 @@
-"""Vectorized steps that a task applies to a bounded chunk of edges ahead of a shuffle.
+"""Vectorized steps that a task applies to a bounded chunk of edges.
 
-They play the part of a combiner: each is valid on any subset of a graph's edges.
+The ``local`` ones play the part of a combiner: each is valid on any subset of a graph's edges.
 """
 
 from __future__ import annotations
@@ -75,3 +75,25 @@ def lowest_connected(size: int, ends: np.ndarray) -> np.ndarray:
             lowest = jumped
         ends = lowest[ends]
     return lowest
+
+
+def tour_sums(arcs: pa.Table) -> pa.Table:
+    """Give each arc the sum of ``vertices`` and the XORs of ``high`` and ``low`` from it onward.
+
+    An arc is ``(src, dst)``, and its tour ends where ``next`` names no arc of the table.
+    """
+    end = arcs.num_rows
+    places = pa.array(np.arange(end))
+    wanted = pa.table([*arcs["next"].flatten(), places], ["src", "dst", "place"])
+    present = arcs.select(["src", "dst"]).append_column("ahead", places)
+    links = wanted.join(present, ["src", "dst"], join_type="inner", use_threads=False)
+    ahead = np.full(end + 1, end)
+    ahead[links["place"].to_numpy()] = links["ahead"].to_numpy()
+
+    folds = {"vertices": np.add, "high": np.bitwise_xor, "low": np.bitwise_xor}
+    sums = {name: np.append(arcs[name].to_numpy(), 0) for name in folds}
+    while (ahead < end).any():
+        sums = {name: folds[name](values, values[ahead]) for name, values in sums.items()}
+        ahead = ahead[ahead]
+    columns = [sums[name][:end] if name in sums else arcs[name] for name in arcs.column_names]
+    return pa.table(columns, schema=arcs.schema)

@@ -3,19 +3,22 @@
 Only an edge of a spanning forest can be a bridge. Every other edge gets a 128-bit hash, which is
 XORed into both its ends. The XOR over a subtree then cancels exactly when no other edge leaves it,
 but for a chance of 2**-128 (Pritchard and Thurimella, "Fast Computation of Small Cuts via Cycle
-Space Sampling", 2011). A subtree is a stretch of its tree's Euler tour, and sums along the tours
-take a logarithmic number of pointer-doubling joins, however deep the trees are.
+Space Sampling", 2011). A subtree is a stretch of its tree's Euler tour. Sums along the tours come
+from list contraction (Miller and Reif, "Parallel Tree Contraction and Its Application", 1985),
+whose work is linear in the arcs however deep the trees are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.chunk_graphs import tour_sums
 from keyloom.operators.components import connected_components, distinct_edges
 from keyloom.operators.forest import spanning_forest
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest, nearest
+from keyloom.settings import MIN_HOT_ROWS, setting
 from keyloom.sources.scratch import Scratch, materialize
 
 _ENDS = ["src", "dst"]
@@ -54,7 +57,8 @@ def bridge_edges(edges: DataFrame) -> DataFrame:
 def _tours(forest: DataFrame, vertices: DataFrame) -> DataFrame:
     """Both arcs of each edge, with the ``next`` arc of the tour; it ends at the smallest vertex.
 
-    The arc that reaches a vertex from its last neighbour carries that vertex and its hashes.
+    The arc that reaches a vertex from its last neighbour carries that vertex and its hashes. The
+    last arc points to a loop, which no forest has, so no two arcs share a ``next``.
     """
     arcs = forest.union(forest.select("dst", "src"))
     turns = SlicedWindow.fit(arcs, ["dst"], ["src"]).scan(
@@ -62,25 +66,55 @@ def _tours(forest: DataFrame, vertices: DataFrame) -> DataFrame:
     )
     turns = lookup_join(turns, vertices.withColumnRenamed("vertex", "dst"), ["dst"], like=arcs)
     wraps = F.col("onward").isNull()
-    following = F.struct(F.col("dst").alias("src"), F.coalesce("onward", "first").alias("dst"))
+    again = F.when(F.col("dst") != F.col("component"), F.col("first"))
+    following = F.struct(F.col("dst").alias("src"), F.coalesce("onward", again, "dst").alias("dst"))
     return turns.select(
+        "component",
         *_ENDS,
-        F.when(~wraps | (F.col("dst") != F.col("component")), following).alias("next"),
+        following.alias("next"),
         wraps.cast("bigint").alias("vertices"),
         *(F.when(wraps, F.col(half)).otherwise(0).alias(half) for half in _HALVES),
     )
 
 
 def _sums_to_the_end(arcs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add to each arc what all later arcs of its tour carry. No two arcs ever share a ``next``."""
-    has_ended = F.col("next").isNull()
-    while not (pending := arcs.where(~has_ended)).isEmpty():
-        ahead = arcs.select(F.struct(*_ENDS).alias("next"), F.struct("*").alias("ahead"))
-        jumped = pending.join(ahead, "next").select(
-            *_ENDS,
-            "ahead.next",
-            (F.col("vertices") + F.col("ahead.vertices")).alias("vertices"),
-            *(F.col(half).bitwiseXOR(F.col("ahead")[half]).alias(half) for half in _HALVES),
-        )
-        arcs = scratch.store(jumped.union(arcs.where(has_ended)))
-    return arcs
+    """Add to each arc what all later arcs of its tour carry.
+
+    While any tour is too long for a task, a quarter of the arcs, never two in a row, hand their
+    load to the arc before them and leave. They come back in reverse order once the rest is summed.
+    """
+    short = setting(arcs.sparkSession, MIN_HOT_ROWS)
+    departures = []
+    while True:
+        lengths = arcs.groupBy("component").count().agg(F.sum("count"), F.max("count"))
+        total, longest = lengths.fillna(0).first()
+        if longest <= short:
+            break
+        seed = len(departures)
+        leaves = _heads(F.struct(*_ENDS), seed) & ~_heads(F.col("next"), seed)
+        departures.append(arcs.where(leaves))
+        arcs = scratch.store(_jumped(arcs.where(~leaves), over=departures[-1]))
+
+    whole_tours = arcs.groupBy(F.pmod(F.xxhash64("component"), total // short + 1))
+    sums = scratch.store(whole_tours.applyInArrow(tour_sums, arcs.schema))
+    for departed in reversed(departures):
+        sums = scratch.store(sums.union(_jumped(departed, over=sums)))
+    return sums
+
+
+def _heads(arc: Column, seed: int) -> Column:
+    """A coin toss that depends only on the arc, so a retried task repeats it."""
+    return F.xxhash64(F.lit(seed), arc.src, arc.dst) < 0
+
+
+def _jumped(arcs: DataFrame, over: DataFrame) -> DataFrame:
+    """Each arc whose ``next`` is among ``over`` takes on that arc's load and its ``next``."""
+    ahead = F.col("ahead")
+    load = {name: F.coalesce(ahead[name], F.lit(0)) for name in ("vertices", *_HALVES)}
+    merged = {
+        "next": F.coalesce(ahead.next, "next"),
+        "vertices": F.col("vertices") + load["vertices"],
+        **{half: F.col(half).bitwiseXOR(load[half]) for half in _HALVES},
+    }
+    by_ends = over.select(F.struct(*_ENDS).alias("next"), F.struct("*").alias("ahead"))
+    return arcs.join(by_ends, "next", "left").withColumns(merged).select(*arcs.columns)

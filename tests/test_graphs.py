@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_forest, local_leaders
 from keyloom.jobs import graphs as jobs
-from keyloom.operators.components import connected_components
+from keyloom.operators.bridges import bridge_edges
+from keyloom.operators.components import connected_components, contract_edges
 from keyloom.operators.forest import spanning_forest
 from keyloom.plans import graphs
-from keyloom.settings import CHUNK_ROWS
+from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS
 from keyloom.sources.catalog import label_table
 from keyloom.sources.graphs import parse_edges
 from keyloom.sources.tables import load
 from tests.brute_force import join_edges
-from tests.support import arrow_table, rows, text_lines, write_text
+from tests.support import arrow_table, frame, rows, text_lines, write_text
 
 EDGE_LISTS = st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1, max_size=60)
 
@@ -55,6 +56,18 @@ def test_a_sorted_chain_needs_few_passes_and_fails_with_too_few(spark, settings)
         connected_components(chain, max_passes=2)
 
 
+@pytest.mark.parametrize("at_most", [None, 100])
+def test_contraction_spreads_a_hub_at_either_end(spark, split_everything, settings, at_most):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs = [(0, leaf) for leaf in range(10, 50)] + [(leaf, 1) for leaf in range(50, 90)]
+    labels = frame(spark, [(0, 2), (1, 3), (10, 2)], "vertex bigint, component bigint")
+    contracted = contract_edges(frame(spark, pairs, "src bigint, dst bigint"), labels, at_most)
+    placed = rows(contracted.select("src", "dst", F.spark_partition_id()))
+    expected = [(2, leaf) for leaf in range(11, 50)] + [(leaf, 3) for leaf in range(50, 90)]
+    assert [row[:2] for row in placed] == expected
+    assert len({task for _, dst, task in placed if dst == 3}) > 2
+
+
 def assert_is_spanning_forest(spark, data_dir):
     forest, _ = join_edges(rows(parse_edges(load(spark, data_dir, "edge_lines"))))
     assert rows(graphs.spanning_forest(spark, data_dir)) == forest
@@ -89,6 +102,16 @@ def test_bridges_are_the_edges_whose_removal_splits_a_component(spark, request,
     assert expected and rows(graphs.bridge_edges(spark, data_dir)) == expected
 
 
+def test_bridges_of_a_tour_that_is_too_long_for_a_task(spark, settings):
+    settings({MIN_HOT_ROWS: 150})
+    chain = [(vertex, vertex + 1) for vertex in range(200)]
+    pairs = [*chain, (50, 120), (300, 301), (400, 400)]
+    edges = [(line_id, *pair) for line_id, pair in enumerate(pairs)]
+    found = bridge_edges(frame(spark, edges, "line_id bigint, src bigint, dst bigint"))
+    outside_the_ring = [(src, dst, min(dst, 201 - dst)) for src, dst in chain[:50] + chain[120:]]
+    assert rows(found) == [*outside_the_ring, (300, 301, 1)]
+
+
 def test_merging_edges_adds_a_version_and_is_repeatable(spark, tmp_path):
     table = str(tmp_path / "table")
     # Label 1 is only a name, and vertex 6 joins the groups 1 and 2.
