@@ -7,23 +7,19 @@ stored table. Items that share nothing never meet.
 
 from __future__ import annotations
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.tiles import best_in_tile
+from keyloom.operators.profile_search import best_per_profile
 from keyloom.operators.skew import lookup_join, tiled_join
 from keyloom.operators.windows import first_per_group
-from keyloom.settings import TILE_ROWS, setting, task_count
+from keyloom.settings import TILE_ROWS, setting
 from keyloom.sources.scratch import materialize
 
 # A column of a matrix product is cheaper than a join for a feature of this share of all items.
 _COMMON_SHARE = 1 / 64
 _MAX_COMMON_FEATURES = 1024
-# A tile that returns only top lists can be this many times wider than one that returns all pairs.
-_TOP_TILE_SCALE = 16
 
 
 def feature_columns(members: DataFrame) -> list[str]:
@@ -67,8 +63,8 @@ def nearest_items(members: DataFrame, count: int = 10) -> DataFrame:
     """``(item, place, other, similarity)``: each item's most similar others, ties by ``other``.
 
     The result is exact, yet the items of common features never become rows of pairs. Those features
-    form a ``profile`` per item, and distinct profiles are multiplied in tiles that keep only the
-    best scores. Only the remaining features are joined.
+    form a ``profile`` per item, and ``profile_search`` finds the best others of each distinct
+    profile. Only the remaining features are joined.
     """
     features = feature_columns(members)
     common = _common_features(members)
@@ -137,29 +133,11 @@ def _best_by_profile(profiles: DataFrame, count: int) -> DataFrame:
     list, and one list serves all items of a profile. An other that misses this list and shares no
     rare feature is behind ``count`` others in the full order too.
     """
-    spark = profiles.sparkSession
     leading = materialize(first_per_group(profiles, ["profile"], ["item"], count + 1), "leading")
-    width = _TOP_TILE_SCALE * setting(spark, TILE_ROWS)
-    blocks = max(math.ceil(leading.count() / width), math.isqrt(task_count(spark)))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint")))
-    asking = leading.where(F.col("place") == 1).select(
-        F.pmod(F.xxhash64("profile"), blocks), every_block, "profile", F.lit(None)
-    )
-    offered = leading.select(every_block, F.pmod(F.xxhash64("item"), blocks), "profile", "item")
-    kind = profiles.schema["item"].dataType.simpleString()
-    scores = (
-        asking.union(offered)
-        .toDF("tile_row", "tile_col", "profile", "other")
-        .repartition(task_count(spark), "tile_row", "tile_col")
-        .groupBy("tile_row", "tile_col")
-        .applyInArrow(
-            lambda tile: best_in_tile(tile, count + 1),
-            f"profile array<int>, other {kind}, similarity bigint",
-        )
-    )
-    lists = first_per_group(scores, ["profile"], [F.desc("similarity"), "other"], count + 1)
+    asking = leading.where(F.col("place") == 1).select("profile")
+    offered = leading.select("profile", F.col("item").alias("other"))
     return (
-        lookup_join(profiles, lists, ["profile"])
+        lookup_join(profiles, best_per_profile(asking, offered, count + 1), ["profile"])
         .where(F.col("item") != F.col("other"))
         .select("item", "other", "similarity")
     )
