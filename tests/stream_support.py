@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -21,18 +22,20 @@ NOW = datetime(2024, 3, 4, tzinfo=UTC)
 
 
 @contextmanager
-def crashing_after(owner: object, method: str, when=lambda *arguments: True) -> Iterator[None]:
+def crashing_after(
+    owner: object, method: str, when=lambda *arguments: True, also_in: Sequence[object] = ()
+) -> Iterator[None]:
     """Expect a stream to fail, because a method raises after it has done its work."""
-    work = getattr(owner, method)
 
-    def work_then_crash(*arguments):
+    def work_then_crash(work, *arguments):
         result = work(*arguments)
         if when(*arguments):
             raise RuntimeError("lost before the batch was marked done")
         return result
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(owner, method, work_then_crash)
+        for own in (owner, *also_in):
+            patch.setattr(own, method, functools.partial(work_then_crash, getattr(own, method)))
         with pytest.raises(StreamingQueryException, match="lost before"):
             yield
 

@@ -45,12 +45,14 @@ def shuffled(table):
 def feed_with_a_crash(replay, job):
     """Feed all parts. In each query the second one fails after its writes, and runs again."""
     replay.feed(job, [0])
-    for link in job.chain(*replay.sources):
-        with crashing_after(link.job, "publish"):
+    failing = [link.job for link in job.chain(*replay.sources)]
+    # Its first query waits for the next, which is therefore through with the part.
+    if isinstance(job, graphs.ComponentsStream):
+        failing = failing[:1]
+    for place, own in enumerate(failing):
+        # A later query could otherwise finish the part while it is stopped, and never get to fail.
+        with crashing_after(own, "publish", also_in=failing[place + 1 :]):
             replay.feed(job, [1])
-        # This query has waited for the next, which is therefore through with the part.
-        if isinstance(job, graphs.ComponentsStream):
-            break
     return replay.feed(job, [2])
 
 
