@@ -79,12 +79,16 @@ class SecretFormats:
         cost, kind = min(costs, default=(math.inf, None))
         return (None, None) if cost == math.inf else (kind, self._ordinary_bits(token) - cost)
 
-    def spans(self, text: str) -> list[Span]:
-        """What the rules find, and between those the candidates that reach ``min_bits``."""
-        found, done = [], 0
-        for kind, start, end in sorted(_rule_matches(text), key=lambda match: match[1]):
+    def spans(self, text: str, with_names: bool = False) -> list[Span]:
+        """What the rules find, and between those the candidates that reach ``min_bits``.
+
+        ``with_names`` starts an assignment's span at its name. Only the value is ever scored.
+        """
+        found, done, group = [], 0, 0 if with_names else 1
+        for kind, match in sorted(_rule_matches(text), key=lambda own: own[1].start(group)):
+            start, end = match.span(group)
             found += self._learned(text[done:start], done)
-            found.append(Span(kind, start, end, *self.score(text[start:end])))
+            found.append(Span(kind, start, end, *self.score(match[1])))
             done = max(done, end)
         return found + self._learned(text[done:], done)
 
@@ -197,12 +201,14 @@ def learn_formats(
     return SecretFormats(automata, _pair_costs(Counter(counts), alphabet), min_bits)
 
 
-def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: SecretFormats, with_names: bool = False) -> DataFrame:
     """``(doc_id, spans)`` for every row, the spans by start and then in the order of ``RULES``.
 
     Spans of different rules may overlap; a learned one overlaps no other. A null text has none.
+    The span of an assignment is its value, or ``with_names`` all that its rule matches.
     """
-    spans = text_udf(lambda: lambda texts: map(formats.spans, texts.to_pylist()), _SPANS)
+    scan = functools.partial(formats.spans, with_names=with_names)
+    spans = text_udf(lambda: lambda texts: map(scan, texts.to_pylist()), _SPANS)
     return docs.select(corpus.doc_id(), spans(corpus.whole_text()).alias("spans"))
 
 
@@ -228,16 +234,17 @@ def _plain_bits(is_number: bool, is_word: bool) -> float:
     return _DIGIT_BITS if is_number else _LETTER_BITS if is_word else math.inf
 
 
-def _rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, rule in RULES.items():
-        spans = (match.span(1) for match in re.finditer(rule, text))
-        yield from ((kind, start, end) for start, end in spans if end - start >= MIN_SECRET_CHARS)
+        matches = re.finditer(rule, text)
+        yield from ((kind, match) for match in matches if len(match[1]) >= MIN_SECRET_CHARS)
 
 
 def _tokens(text: str) -> Iterator[tuple[str | None, int, int]]:
     """The kind and the offsets of each match of a rule, then of the long tokens outside them."""
     covered = bytearray(len(text))
-    for kind, start, end in _rule_matches(text):
+    for kind, match in _rule_matches(text):
+        start, end = match.span(1)
         covered[start:end] = b"\1" * (end - start)
         yield kind, start, end
     for match in re.finditer(_ORDINARY_TOKEN, text):

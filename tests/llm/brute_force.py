@@ -69,7 +69,7 @@ def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "([0-9a-f]+)", 24),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, rule, shortest in rules
         for match in re.finditer(rule, text or "")
         if len(match[1]) >= shortest

@@ -52,6 +52,16 @@ def test_query_keeps_every_span_of_the_rules(spark, tmp_path, medium_dir):
     assert rows(queries.secret_spans(spark, write_corpus(tmp_path, records))) == in_order(expected)
 
 
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # In the second text, the name begins within the run of hex digits.
+    records = [(1, f'é token = "{"0f" * 12}"'), (2, f"{'0f' * 12}api_key:sample")]
+    found = queries.secret_spans(spark, write_corpus(tmp_path, records))
+    listings = ["assign:2:35,hex:11:35", "hex:0:25,assign:24:38"]
+    assert rows(found.select("spans", "base_sha256")) == [
+        (listing, hashlib.sha256(listing.encode()).hexdigest()) for listing in listings
+    ]
+
+
 def test_a_format_learned_from_named_keys_finds_a_bare_one(spark):
     named = [(n, f"{prose(n, 30)} api_key={made_up_key(n)}") for n in range(40)]
     ordinary = [
