@@ -56,6 +56,12 @@ def continue_log(stored: DataFrame, batch: DataFrame, keys: Sequence[str], value
     )
 
 
+def comes_after(batch: DataFrame, stored: DataFrame, mark: str = "seq") -> bool:
+    """Whether every ``seq`` of a batch exceeds every stored ``mark``, so that no record is old."""
+    both = batch.select("seq").unionByName(stored.select(F.col(mark).alias("mark")), True)
+    return not both.agg(F.min("seq") <= F.max("mark")).first()[0]
+
+
 def number_arrivals(records: DataFrame, arrival: str, after: int) -> DataFrame:
     """Give each record with an ``arrival`` a ``seq`` above ``after`` that merges all partitions.
 

@@ -121,15 +121,15 @@ def opening_states(totals: DataFrame, changes: DataFrame, capacities: DataFrame)
     """
     undone = changes.select("room", -F.col("delta"), F.lit(-1)).toDF("room", "occupancy", "moves")
     replaced = capacities.select("room", F.col("previous").alias("capacity"), "seq")
+    # Aggregates of plain numbers are hashed; one ordered by a struct would sort every change.
+    capacity = F.when(F.count("seq") > 0, F.min_by("capacity", "seq")).otherwise(F.max("capacity"))
     return (
-        totals.withColumn("seq", F.lit(None).cast("bigint"))
-        .unionByName(replaced, allowMissingColumns=True)
-        .withColumn("turn", F.struct(F.col("seq").isNull(), "seq"))
+        totals.unionByName(replaced, allowMissingColumns=True)
         .unionByName(undone, allowMissingColumns=True)
         .groupBy("room")
         .agg(
             F.when(F.sum("moves") > 0, F.sum("occupancy")).alias("occupancy"),
-            F.min_by("capacity", "turn").alias("capacity"),
+            capacity.alias("capacity"),
         )
     )
 
@@ -153,13 +153,17 @@ def room_states(steps: DataFrame, order: SlicedWindow, *more: Mapping[str, Fold]
     )
 
 
+def alerting(states: DataFrame) -> DataFrame:
+    """The steps that raise an alert, because their room is overloaded just before or after."""
+    overloaded = is_overloaded(F.col("occupancy"), F.col("capacity"))
+    return states.where(overloaded | F.col("was_overloaded"))
+
+
 def alerts(states: DataFrame) -> DataFrame:
     """``(room, seq, step, message)``: the occupancy while overloaded, then ``OK`` once."""
     overloaded = is_overloaded(F.col("occupancy"), F.col("capacity"))
     message = F.when(overloaded, F.col("occupancy").cast("string")).otherwise(RECOVERED)
-    return states.where(overloaded | F.col("was_overloaded")).select(
-        "room", "seq", "step", message.alias("message")
-    )
+    return alerting(states).select("room", "seq", "step", message.alias("message"))
 
 
 def alert_balance(states: DataFrame) -> DataFrame:

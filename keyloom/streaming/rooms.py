@@ -129,14 +129,18 @@ class MovesStream(StatefulJob):
         moves = records.where(F.col("kind") == STUDENT)
         valid = moves.unionByName(_tagged(changelog.accepted(typed), CAPACITY))
         linked = changelog.continue_log(stored, valid, _RECORD_KEYS, "value")
-        linked = materialize(linked, "records")
+        if ARRIVAL not in valid.columns and changelog.comes_after(records, stored):
+            # Nothing is late, so only the output needs the linked records.
+            marked = valid.withColumn("is_old", F.lit(False))
+        else:
+            marked = linked = materialize(linked, "records")
         fresh = linked.where(~F.col("is_old"))
-        newest = changelog.newest_records(fresh, _RECORD_KEYS, "value")
+        newest = changelog.newest_records(marked.where(~F.col("is_old")), _RECORD_KEYS, "value")
         together(
             self.spark,
             lambda: self.output.append(_in_one_order(fresh, batch_id), batch_id),
             lambda: self.latest.update(newest, batch_id),
-            lambda: self.late.append(linked.where("is_old"), batch_id),
+            lambda: self.late.append(marked.where("is_old"), batch_id),
             lambda: self.quarantine.append(rejected, batch_id),
         )
 
@@ -222,13 +226,19 @@ class RoomStatusStream(StatefulJob):
         changes, capacities = _room_changes(moves), _capacities(moves)
         opening = rooms.opening_states(totals, changes, capacities)
         steps = rooms.room_steps(changes, capacities, opening)
-        states = rooms.room_states(steps, rooms.room_order(changes, capacities))
+        states = self.reported(rooms.room_states(steps, rooms.room_order(changes, capacities)))
+        if self.staged:
+            states = materialize(states, "states")
         together(
             self.spark,
             lambda: self.emit(states, batch_id),
             lambda: self.staged and self._count_alerts(states, batch_id),
         )
 
+    def reported(self, states: DataFrame) -> DataFrame:
+        """The steps that ``emit`` needs; at least those that raise an alert."""
+        return states
+
     def emit(self, states: DataFrame, batch_id: int) -> None:
         self.output.append(states, batch_id)
 
@@ -253,6 +263,9 @@ class CapacityAlertStream(RoomStatusStream):
         super().__init__(*arguments, **options)
         self.topic = topic
 
+    def reported(self, states: DataFrame) -> DataFrame:
+        return rooms.alerting(states)
+
     def emit(self, states: DataFrame, batch_id: int) -> None:
         records = self.output.append(rooms.alert_records(rooms.alerts(states)), batch_id)
         if self.topic:

@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keyloom.session import build_session
 from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, TILE_ROWS
@@ -57,6 +58,19 @@ def split_everything(settings):
     settings({MIN_HOT_ROWS: 4, TILE_ROWS: 4, CHUNK_ROWS: 40})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each Parquet table that is written during the test, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def campus(spark, tmp_path):
     return Campus(spark, tmp_path)
