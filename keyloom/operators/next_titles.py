@@ -26,16 +26,21 @@ def likely_next_titles(ratings: DataFrame, count: int = 10, neighbours: int = 10
     rated = ratings.select(*RATING_KEYS)
     chart = _chart(rated)
     by_title = SaltedJoin.fit(rated, ["title"])
-    related = (
-        by_title.join(rated, _relatives(rated, chart, neighbours))
-        .select(F.col("other").alias("title"), "user_id", "base", "strength")
-        .join(rated, RATING_KEYS, "left_anti")
+    related = by_title.join(rated, _relatives(rated, chart, neighbours)).select(
+        F.col("other").alias("title"), "user_id", "base", "strength"
     )
     taken = by_title.join(rated, chart).select("user_id", "position")
     popular = _popular_unrated(taken, chart, count).withColumn("strength", F.lit(0.0))
     none_applies = (1 - F.max("base")) * F.product(1 - F.col("strength"))
-    reasons = related.unionByName(popular)
-    scores = reasons.groupBy(*RATING_KEYS).agg((1 - none_applies).alias("score"))
+    # The ratings go along with the reasons, so one shuffle both rules titles out and scores them.
+    reasons = related.unionByName(popular).unionByName(rated.dropna(), allowMissingColumns=True)
+    total = rated.count()
+    scores = (
+        SaltedJoin.fit(rated, ["user_id"], total)
+        .grouped(reasons, ["title"], total * (neighbours + 1))
+        .agg((1 - none_applies).alias("score"), F.bool_or(F.isnull("base")).alias("is_rated"))
+        .where(~F.col("is_rated"))
+    )
     best = first_per_group(scores, ["user_id"], [F.desc("score"), "title"], count)
     return best.select("user_id", "place", "title", "score")
 

@@ -12,11 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keyloom.functions.integers import ceil_div
-from keyloom.settings import MIN_HOT_ROWS, TILE_ROWS, setting, task_count
+from keyloom.settings import MIN_HOT_ROWS, TILE_ROWS, setting, task_count, tasks_for
 from keyloom.sources.scratch import materialize
 from keyloom.sources.tables import estimated_bytes
 
@@ -97,6 +97,16 @@ class SaltedJoin:
         """The facts shuffled so that each key, or each piece of a hot key, is in one task."""
         return self._salted(facts).repartition(task_count(facts.sparkSession), *self._join_keys())
 
+    def grouped(self, facts: DataFrame, by: Sequence[str], rows: int) -> GroupedData:
+        """About so many ``rows`` of facts, grouped by key and further columns, in small groups.
+
+        A key's rows travel together, which compresses far better than scattered groups do. Only a
+        hot key is spread ``by`` the other columns; its aggregates then have a ``_salt`` as well.
+        """
+        salted = self._with_salt(facts, lambda pieces: F.pmod(F.xxhash64(*by), pieces))
+        keys = self._join_keys()
+        return salted.repartition(tasks_for(facts.sparkSession, rows), *keys).groupBy(*keys, *by)
+
     @contextmanager
     def repeatedly(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Yield a function that joins a lookup table to facts that were shuffled only once.

@@ -11,15 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.integers import ceil_div
+from keyloom.functions.tiles import best_in_lists
 from keyloom.operators.profile_search import best_per_profile
 from keyloom.operators.skew import lookup_join, tiled_join
-from keyloom.operators.windows import first_per_group
-from keyloom.settings import TILE_ROWS, setting
+from keyloom.operators.windows import SlicedWindow, first_per_group, row_count
+from keyloom.settings import CHUNK_ROWS, TILE_ROWS, setting, tasks_for
 from keyloom.sources.scratch import materialize
 
 # A column of a matrix product is cheaper than a join for a feature of this share of all items.
 _COMMON_SHARE = 1 / 64
 _MAX_COMMON_FEATURES = 1024
+# So many numbers in a list take about the room of one ordinary row.
+_ENTRIES_PER_ROW = 32
 
 
 def feature_columns(members: DataFrame) -> list[str]:
@@ -62,30 +66,21 @@ def similarity_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
 def nearest_items(members: DataFrame, count: int = 10) -> DataFrame:
     """``(item, place, other, similarity)``: each item's most similar others, ties by ``other``.
 
-    The result is exact, yet the items of common features never become rows of pairs. Those features
-    form a ``profile`` per item, and ``profile_search`` finds the best others of each distinct
-    profile. Only the remaining features are joined.
+    The result is exact, yet only the best pairs ever become rows. The common features form a
+    ``profile`` per item, and ``profile_search`` finds the best others of each distinct profile.
+    Each remaining feature sends the list of its items to those items, where the lists are counted.
     """
     features = feature_columns(members)
     common = _common_features(members)
     if common is None:
-        return best_others(both_ways(shared_features(members)), count)
+        return best_others(_best_by_lists(members, features, count), count)
     profile = F.array_sort(F.collect_list("column")).alias("profile")
     profiles = members.join(F.broadcast(common), features).groupBy("item").agg(profile)
     profiles = materialize(profiles, "profiles")
     rare = members.join(F.broadcast(common), features, "left_anti")
     rare = materialize(lookup_join(rare, profiles, ["item"], "left", like=members), "rare")
-    others = rare.withColumnsRenamed({"item": "other", "profile": "other_profile"})
-    in_common = F.coalesce(F.array_size(F.array_intersect("profile", "other_profile")), F.lit(0))
-    through_rare = (
-        tiled_join(rare, others, features)
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other")
-        .agg((F.count("*") + F.max(in_common)).alias("similarity"))
-    )
     candidates = (
-        best_others(both_ways(through_rare), count)
-        .drop("place")
+        _best_by_lists(rare, features, count)
         .unionByName(_best_by_profile(profiles, count))
         .groupBy("item", "other")
         .agg(F.max("similarity").alias("similarity"))
@@ -126,6 +121,67 @@ def _common_features(members: DataFrame) -> DataFrame | None:
     return spark.createDataFrame(found.drop_columns("count").append_column("column", columns))
 
 
+def _best_by_lists(members: DataFrame, features: list[str], count: int) -> DataFrame:
+    """Scores that include each item's ``count`` best among the others that share its ``features``.
+
+    What two members' ``profile`` has in common, if they have that column, is added. An item that
+    gets more entries than a task should hold is cut into shards by other, each with its own best.
+    """
+    spark, chunk = members.sparkSession, setting(members.sparkSession, CHUNK_ROWS)
+    members = members.where(F.col("item").isNotNull())
+    carried = [name for name in members.columns if name not in ("item", *features)]
+    sizes = members.groupBy(*features).agg(F.count("*").alias("_size")).where("_size > 1")
+    sized = materialize(lookup_join(members, sizes, features), "sized")
+    loads = materialize(sized.groupBy("item").agg(F.sum("_size").alias("load")), "loads")
+    items, entries = loads.agg(F.count("*"), F.sum("load")).fillna(0).first()
+    numbers = SlicedWindow.fit(loads, [], ["item"]).scan(loads, {"number": row_count()})
+    number = F.col("number").cast("int" if items < 2**31 else "bigint")
+    numbers = numbers.select("item", number, ceil_div(F.col("load"), chunk).alias("shards"))
+    numbers = materialize(numbers, "numbers")
+    numbered = materialize(lookup_join(sized, numbers, ["item"]), "numbered")
+
+    page = F.pmod(F.xxhash64("number"), ceil_div(F.col("_size"), setting(spark, TILE_ROWS)))
+    listed = F.collect_list(F.struct("number", *carried)).alias("listed")
+    pages = materialize(numbered.groupBy(*features, page.alias("page")).agg(listed), "pages")
+    lists = {"others": F.col("listed.number")}
+    if carried:
+        lists["in_common"] = F.transform(
+            "listed.profile",
+            lambda other: F.coalesce(F.array_size(F.array_intersect("profile", other)), F.lit(0)),
+        )
+    sent = _in_shards(tiled_join(numbered, pages, features).withColumns(lists), list(lists))
+
+    tasks = tasks_for(spark, entries // _ENTRIES_PER_ROW)
+    block = F.pmod(F.xxhash64("number", "shard"), entries // chunk + 4 * tasks).alias("block")
+    kind = members.schema["item"].dataType.simpleString()
+    best = (
+        sent.select(block, "item", "number", *lists)
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(
+            lambda rows: best_in_lists(rows, count), f"item {kind}, other bigint, similarity bigint"
+        )
+    )
+    names = numbers.select(F.col("number").cast("bigint"), "item").toDF("other", "name")
+    named = lookup_join(materialize(best, "best"), names, ["other"], "left")
+    return named.select("item", F.col("name").alias("other"), "similarity")
+
+
+def _in_shards(rows: DataFrame, lists: list[str]) -> DataFrame:
+    """Split ``lists`` of equal length into a row per ``shard`` that any of ``others`` falls in."""
+    shards, is_whole = F.col("shards"), F.col("shards") == 1
+    shard_of_each = F.transform("others", lambda other: F.pmod(F.xxhash64(other), shards))
+    places = F.when(is_whole, F.array(F.lit(0))).otherwise(shard_of_each)
+    parts = {
+        name: F.when(is_whole, F.col(name)).otherwise(
+            F.filter(name, lambda _, place: F.get("places", place) == F.col("shard"))
+        )
+        for name in lists
+    }
+    placed = rows.withColumn("places", places)
+    return placed.withColumn("shard", F.explode(F.array_distinct("places"))).withColumns(parts)
+
+
 def _best_by_profile(profiles: DataFrame, count: int) -> DataFrame:
     """Each item's best others when only the common features are counted.
 
