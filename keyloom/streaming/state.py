@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.functions.integers import ceil_div
-from keyloom.operators.skew import lookup_join
 from keyloom.settings import MIN_HOT_ROWS, setting
 from keyloom.sources.versions import BATCH, AppendTable, UpsertTable
 
@@ -96,13 +95,16 @@ class GroupedState(State):
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add stored rows to their groups."""
-        rows = rows.select(*self._columns)
+        rows = rows.select(*self._columns).dropna(subset=self._group)
         sizes = rows.groupBy(*self._group).agg(
             ceil_div(F.count("*"), setting(rows.sparkSession, MIN_HOT_ROWS)).alias("_pages"),
             *(bound.alias(name) for name, bound in self._bounds.items()),
         )
-        paged = lookup_join(rows, sizes.drop(*self._bounds), self._group).withColumns(
-            {"_page": F.pmod(F.xxhash64(*self._columns), "_pages"), "_is_listing": F.lit(False)}
+        # Each of these groups stands for more than a page of rows, so the rows need no shuffle.
+        large = sizes.where(F.col("_pages") > 1).drop(*self._bounds)
+        page = F.pmod(F.xxhash64(*self._columns), F.coalesce("_pages", F.lit(1)))
+        paged = rows.join(F.broadcast(large), self._group, "left").withColumns(
+            {"_page": page, "_is_listing": F.lit(False)}
         )
         each_page = F.explode(F.sequence(F.lit(0), F.col("_pages") - 1))
         listings = sizes.withColumns({"_page": each_page, "_is_listing": F.lit(True)})

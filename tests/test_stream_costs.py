@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from keyloom.operators import rooms
-from tests.support import frame, rows
+from keyloom.sources import schemas
+from keyloom.streaming.history import HistoryAuditStream
+from tests.stream_support import run_in_batches
+from tests.support import rows
 
 
 def test_a_stage_works_out_the_states_of_its_rooms_once(campus, written_plans, monkeypatch):
@@ -22,3 +25,19 @@ def test_a_stage_works_out_the_states_of_its_rooms_once(campus, written_plans, m
     assert not any("keyloom-records" in path for path in written_plans)
     (states,) = (plan for path, plan in written_plans.items() if "keyloom-states" in path)
     assert "SortAggregate" not in states
+
+
+def test_the_audit_broadcasts_no_values_or_keys(spark, tmp_path, written_plans):
+    def call(op_id, key, op, start):
+        known = dict(op_id=op_id, thread_id=1, kv_key=key, op=op, kv_value="x")
+        known |= dict(start_us=start, end_us=start + 1)
+        return tuple(known[field.split()[0]] for field in schemas.KV_HISTORY.split(","))
+
+    batches = [call(1, "a", "get", 5), call(2, "b", "put", 5)], [call(3, "a", "put", 1)]
+    job = HistoryAuditStream.in_scratch(spark)
+    assert run_in_batches(job, tmp_path, schemas.KV_HISTORY, *batches) == [
+        [("a", 1, 0, False), ("b", 0, 0, True)],
+        [("a", 0, 0, True)],
+    ]
+    lines = (line for plan in written_plans.values() for line in plan.splitlines())
+    assert all("LeftOuter" in line for line in lines if "BroadcastHashJoin" in line)
