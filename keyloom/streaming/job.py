@@ -167,15 +167,24 @@ class StatefulJob(StreamJob):
         """Write a batch's output and its changes of state."""
 
     def transform(self, *sources: DataFrame) -> DataFrame:
-        boxed = (
-            part.select(F.struct("*").alias(f"part{number}"))
-            for number, part in enumerate(self.parts(*sources))
+        # In plain columns, unlike structs, a part is read without opening the others' rows.
+        parts = self.parts(*sources)
+        self._columns = [
+            {f"part{number}_{name}": name for name in part.columns}
+            for number, part in enumerate(parts)
+        ]
+        tagged = (
+            part.toDF(*self._columns[number]).withColumn("part", F.lit(number))
+            for number, part in enumerate(parts)
         )
-        return functools.reduce(lambda one, other: one.unionByName(other, True), boxed)
+        return functools.reduce(lambda one, other: one.unionByName(other, True), tagged)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         stored = materialize(batch, "batch", self.spark)
-        parts = [stored.where(F.col(box).isNotNull()).select(f"{box}.*") for box in batch.columns]
+        parts = [
+            stored.where(F.col("part") == number).select(*names).toDF(*names.values())
+            for number, names in enumerate(self._columns)
+        ]
         # Without records, the micro-batch has only taken the previous one's changes into the store.
         if not (self._states() and parts[0].isEmpty()):
             self.apply(batch_id, *parts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyloom.concurrency import together
 from keyloom.functions.integers import EARLIEST
 from keyloom.operators import replication
-from keyloom.operators.changelog import newest_records
+from keyloom.operators.changelog import comes_after, newest_records
 from keyloom.operators.keyvalue import continue_calls, effective_calls, is_write
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.catalog import live_replica, replica_feed
@@ -48,7 +48,10 @@ class PrimaryStream(StatefulJob):
 
     def apply(self, batch_id: int, calls: DataFrame, marks: DataFrame) -> None:
         writes = calls.where(is_write()).select("seq", "kv_key", "kv_value")
-        marked = materialize(lookup_join(writes, marks, ["kv_key"], "left"), "writes")
+        if comes_after(writes, marks, "last_seq"):
+            marked = writes.withColumn("last_seq", F.lit(None).cast("bigint"))
+        else:
+            marked = materialize(lookup_join(writes, marks, ["kv_key"], "left"), "writes")
         is_late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
         fresh = marked.where(~is_late).drop("last_seq")
         newest = fresh.groupBy("kv_key").agg(F.max("seq").alias("last_seq"))

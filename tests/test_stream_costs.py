@@ -5,10 +5,17 @@ from __future__ import annotations
 from keyloom.operators import rooms
 from keyloom.sources import schemas
 from keyloom.streaming.history import HistoryAuditStream
-from tests.stream_support import run_in_batches
+from keyloom.streaming.keyvalue import ReplicaFeedStream
+from tests.stream_support import NOW, run_in_batches
 from tests.support import rows
 
 
+def calls(*records):
+    names = [field.split()[0] for field in schemas.KV_LOG.split(",")]
+    known = (dict(zip(("seq", "op", "kv_key", "kv_value"), own), ts=NOW) for own in records)
+    return [tuple(map(own.get, names)) for own in known]
+
+
 def test_a_stage_works_out_the_states_of_its_rooms_once(campus, written_plans, monkeypatch):
     def record(states):
         counted.append(states._jdf.queryExecution().sparkPlan().toString())
@@ -41,3 +48,16 @@ def test_the_audit_broadcasts_no_values_or_keys(spark, tmp_path, written_plans):
     ]
     lines = (line for plan in written_plans.values() for line in plan.splitlines())
     assert all("LeftOuter" in line for line in lines if "BroadcastHashJoin" in line)
+
+
+def test_writes_meet_their_marks_only_if_one_can_be_late(spark, tmp_path, written_plans):
+    batches = [
+        calls((1, "put", "a", "x")),
+        calls((2, "put", "a", "y")),
+        calls((2, "put", "a", "y"), (3, "put", "b", "z")),
+    ]
+    job = ReplicaFeedStream.in_scratch(spark)
+    run_in_batches(job, tmp_path, schemas.KV_LOG, *batches)
+    assert rows(job.result().select("seq", "write_version")) == [(1, 1), (2, 2), (3, 3)]
+    assert rows(job.late.read().select("seq")) == [(2,)]
+    assert sum("keyloom-writes" in path for path in written_plans) == 1
