@@ -20,7 +20,7 @@ from keyloom.functions.chunk_graphs import local_leaders
 from keyloom.operators.labelings import canonical_labels
 from keyloom.operators.skew import SaltedJoin, lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest
-from keyloom.settings import CHUNK_ROWS, MIN_HOT_ROWS, setting
+from keyloom.settings import CHUNK_ROWS, setting, task_share
 from keyloom.sources.scratch import Scratch, materialize
 
 MAX_PASSES = 100
@@ -37,19 +37,26 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
 
     Raises ``NotConverged`` rather than return labels that could still merge.
     """
-    with Scratch(edges.sparkSession, "contraction") as scratch:
+    spark = edges.sparkSession
+    with Scratch(spark, "contraction") as scratch:
         stars = scratch.store(_local_stars(edges, seed=0))
         merges, size = [], stars.count()
+        share = task_share(spark, size)
         for number in range(1, max_passes + 1):
             leaders = stars.groupBy("vertex").agg(F.min_by("leader", "rank").alias("component"))
             merges.append(scratch.store(leaders))
             rays = stars.where("vertex != leader").select("vertex", "leader").toDF("src", "dst")
             smaller = distinct_edges(contract_edges(rays, merges[-1], at_most=size))
+            smaller = scratch.store(smaller.drop("copies"))
+            if not (links := smaller.count()):
+                break
             # Tasks dwindle with the graph, because only well-filled chunks merge much locally.
-            smaller = smaller.coalesce(size // setting(edges.sparkSession, MIN_HOT_ROWS) + 1)
-            stars = scratch.store(_local_stars(smaller, seed=number))
-            if not (size := stars.count()):
+            stars = scratch.store(_local_stars(smaller.coalesce(links // share + 1), seed=number))
+            if links < min(share, setting(spark, CHUNK_ROWS)):
+                # One chunk held all that was left, so its stars are whole components.
+                merges.append(stars.select("vertex", F.col("leader").alias("component")))
                 break
+            size = 2 * links
         else:
             raise NotConverged(f"components are still merging after {max_passes} passes")
 

@@ -35,3 +35,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to bound each one's share of so many rows, and as many for every core."""
     cores = spark.sparkContext.defaultParallelism
     return cores * max(1, math.ceil(rows / (cores * setting(spark, TASK_ROWS))))
+
+
+def task_share(spark: SparkSession, rows: int) -> int:
+    """What one task may take of a shrinking table that began with so many rows.
+
+    That is its fair share of them, but at most a chunk, and at least what is never split.
+    """
+    fair = rows // spark.sparkContext.defaultParallelism
+    return max(setting(spark, MIN_HOT_ROWS), min(fair, setting(spark, CHUNK_ROWS)))

@@ -56,6 +56,13 @@ def test_a_sorted_chain_needs_few_passes_and_fails_with_too_few(spark, settings)
         connected_components(chain, max_passes=2)
 
 
+def test_a_remainder_that_fits_one_chunk_needs_no_further_pass(spark):
+    ends = F.col("id").alias("src"), (F.col("id") + 2).alias("dst")
+    two_chains = spark.range(2_000).select(*ends).repartition(8)
+    labels = connected_components(two_chains, max_passes=1)
+    assert rows(labels.groupBy("component").count()) == [(0, 1_001), (1, 1_001)]
+
+
 @pytest.mark.parametrize("at_most", [None, 100])
 def test_contraction_spreads_a_hub_at_either_end(spark, split_everything, settings, at_most):
     settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
