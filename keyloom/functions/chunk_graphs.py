@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_ROWS = 65_536
+
 
 def local_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
     """For each vertex of a chunk, the lowest-ranked vertex that the chunk connects it to."""
@@ -46,6 +48,14 @@ def local_forest(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator
         yield from chunk.filter(kept).to_batches()
 
 
+def local_weights(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
+    """Sum the ``weight`` of each pair of ``item`` and ``other`` within a chunk."""
+    for chunk in chunks(batches, chunk_rows):
+        sums = chunk.group_by(["item", "other"], use_threads=False).aggregate([("weight", "sum")])
+        columns = [sums["item"], sums["other"], sums["weight_sum"]]
+        yield from pa.table(columns, ["item", "other", "weight"]).to_batches(_BATCH_ROWS)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
     """Regroup batches into tables of ``chunk_rows`` rows; only the last may be shorter."""
     held = None

@@ -7,14 +7,17 @@ stored table. Items that share nothing never meet.
 
 from __future__ import annotations
 
+import functools
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.chunk_graphs import local_weights
 from keyloom.functions.integers import ceil_div
 from keyloom.functions.tiles import best_in_lists
 from keyloom.operators.profile_search import best_per_profile
-from keyloom.operators.skew import lookup_join, tiled_join
+from keyloom.operators.skew import SaltedJoin, lookup_join, tiled_join
 from keyloom.operators.windows import SlicedWindow, first_per_group, row_count
 from keyloom.settings import CHUNK_ROWS, TILE_ROWS, setting, tasks_for
 from keyloom.sources.scratch import materialize
@@ -54,12 +57,25 @@ def similarity_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
         .unionByName(changes)
         .select(*features, F.col("item").alias("other"), F.col("sign").alias("weight"))
     )
-    return (
+    changed, kept = F.count_if(F.col("weight") != 2), F.count_if(F.col("weight") == 2)
+    sizes = old_and_new.groupBy(*features).agg((changed * (kept + changed / 2)).alias("pairs"))
+    expected = int(sizes.agg(F.sum("pairs")).first()[0] or 0)
+    pairs = (
         tiled_join(changes, old_and_new, features)
         .where(F.col("item") != F.col("other"))
-        .groupBy(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
-        .agg(F.shiftright(F.sum(F.col("sign") * F.col("weight")), 1).alias("similarity"))
+        .select(
+            F.least("item", "other").alias("item"),
+            F.greatest("item", "other").alias("other"),
+            (F.col("sign") * F.col("weight")).cast("bigint").alias("weight"),
+        )
+    )
+    combine = functools.partial(local_weights, chunk_rows=setting(before.sparkSession, CHUNK_ROWS))
+    return (
+        SaltedJoin.fit(old_and_new.withColumnRenamed("other", "item"), ["item"])
+        .grouped(pairs.mapInArrow(combine, pairs.schema.toNullable()), ["other"], expected)
+        .agg(F.shiftright(F.sum("weight"), 1).alias("similarity"))
         .where(F.col("similarity") != 0)
+        .select("item", "other", "similarity")
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import MissingBatch
+from keyloom.operators.skew import SaltedJoin
 from keyloom.sources.descriptor import Descriptor
 from keyloom.sources.files import FileLog, Folder, OwnFolder
 from keyloom.sources.numbered_batches import BATCH_FOLDER, batch_folder
@@ -210,7 +211,7 @@ class ChangeTable(AppendTable, abc.ABC):
         later = [batch_folder(number) for number in self.commits() if through < number < before]
         start = snapshots.read(through).withColumn(BATCH, F.lit(through))
         rows = self._scan(later, self._numbered).unionByName(start)
-        merged = self._merge(rows.groupBy(*self.descriptor.keys))
+        merged = self._merge(self._by_key(rows))
         return merged.where(self._is_live()).select(*self.schema.names)
 
     def snapshot(self) -> None:
@@ -222,6 +223,9 @@ class ChangeTable(AppendTable, abc.ABC):
     def _snapshots(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/_snapshots", self.descriptor.schema)
 
+    def _by_key(self, rows: DataFrame) -> GroupedData:
+        return rows.groupBy(*self.descriptor.keys)
+
     def _is_live(self) -> Column:
         values = (self._counts(F.col(name)) for name in self.descriptor.values)
         return functools.reduce(operator.or_, values)
@@ -250,10 +254,26 @@ class UpsertTable(ChangeTable):
 
 
 class SumTable(ChangeTable):
-    """A batch's row holds amounts to add to its key. A key whose sums are all zero has no row."""
+    """A batch's row holds amounts to add to its key. A key whose sums are all zero has no row.
+
+    Rows whose keys begin alike are stored and shuffled together, where they take far less room.
+    """
 
     kind = "sum"
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.sortWithinPartitions(*self.descriptor.keys)
+        ordered.write.mode("append").option("maxRecordsPerFile", self._rows_per_file).parquet(
+            path, compression="zstd"
+        )
+
+    def _by_key(self, rows: DataFrame) -> GroupedData:
+        leading, rest = self.descriptor.keys[:1], self.descriptor.keys[1:]
+        if not rest:
+            return super()._by_key(rows)
+        total = rows.count()
+        return SaltedJoin.fit(rows, leading, total).grouped(rows, rest, total)
+
     def _merge(self, by_key: GroupedData) -> DataFrame:
         return by_key.agg(*(F.sum(name).alias(name) for name in self.descriptor.values))
 

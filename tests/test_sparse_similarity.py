@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from keyloom.operators.sparse_similarity import nearest_items
+from keyloom.operators.sparse_similarity import nearest_items, similarity_changes
 from keyloom.settings import CHUNK_ROWS, TILE_ROWS
+from keyloom.sources.versions import SumTable
 from tests.support import frame, rows
 
 MEMBERS = "item string, user_id bigint"
@@ -38,3 +40,19 @@ def test_nearest_items_are_exact_though_only_the_best_pairs_become_rows(
     assert rows(nearest) == expected
     nearest.explain()
     assert "partial_count" not in capsys.readouterr().out
+
+
+def test_changes_are_summed_and_merged_with_each_items_pairs_together(spark, tmp_path, settings):
+    settings({CHUNK_ROWS: 50, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    schema = "item string, other string, similarity bigint"
+    table, old = SumTable(spark, str(tmp_path), schema, ["item", "other"]), set()
+    for batch_id, new in enumerate([drawn_members(1), drawn_members(2)]):
+        signed = [(*member, 1 if member in new else -1) for member in old ^ new]
+        changes = frame(spark, signed, f"{MEMBERS}, sign int")
+        deltas = similarity_changes(frame(spark, old, MEMBERS), changes)
+        table.append(deltas, batch_id)
+        old = new
+    assert rows(table.read()) == sorted((a, b, n) for (a, b), n in shared(new).items() if a < b)
+    for pairs in (deltas, table.read()):
+        places = set(rows(pairs.select("item", F.spark_partition_id())))
+        assert len(places) == len(dict(places))
