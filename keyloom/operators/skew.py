@@ -31,11 +31,12 @@ _MIN_ROW_BYTES = 8
 
 
 class Sample(NamedTuple):
-    """A uniform sample, and the numbers of its rows that stand for a hot key and for one slice."""
+    """A uniform sample of ``total`` rows, and how many of it stand for a hot key and a slice."""
 
     rows: DataFrame
     hot_above: int
     per_slice: int
+    total: int
 
 
 def sample_for_slicing(
@@ -51,13 +52,14 @@ def sample_for_slicing(
     if estimated_bytes(rows) <= smallest * _MIN_ROW_BYTES:
         return None
     total = rows.count() if total is None else total
-    hot_keys = min(_HOT_KEYS_PER_TASK * task_count(spark), MAX_SLICES // _SLICES_PER_HOT_KEY)
+    tasks = max(task_count(spark), tasks_for(spark, total))
+    hot_keys = min(_HOT_KEYS_PER_TASK * tasks, MAX_SLICES // _SLICES_PER_HOT_KEY)
     hot_rows = max(smallest, math.ceil(total / hot_keys))
     if total <= hot_rows:
         return None
     hot_above = min(_SAMPLES_PER_SLICE * _SLICES_PER_HOT_KEY, hot_rows)
     sampled = rows.sample(hot_above / hot_rows, seed=0)
-    return Sample(sampled, hot_above, min(_SAMPLES_PER_SLICE, hot_above))
+    return Sample(sampled, hot_above, min(_SAMPLES_PER_SLICE, hot_above), total)
 
 
 @dataclass(frozen=True)

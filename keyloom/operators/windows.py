@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from keyloom.operators.skew import MAX_SLICES, sample_for_slicing
+from keyloom.settings import task_count, tasks_for
 
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
@@ -94,6 +95,7 @@ class Cuts:
     hot_hashes: frozenset[int]
     positions: Sequence[str]
     position_type: DataType
+    total_rows: int
 
     @classmethod
     def find(
@@ -122,12 +124,23 @@ class Cuts:
             return None
         hashes, positions = zip(*found)
         position_type = cuts.schema["position"].dataType.toNullable()
-        return cls(keys, order, frozenset(hashes), positions, position_type)
+        return cls(keys, order, frozenset(hashes), positions, position_type, sample.total)
 
     def has_hot_position(self) -> bool:
         """Whether more than a slice's worth of rows tie in the order, so that no cut parts them."""
         return len(set(self.positions)) < len(self.positions)
 
+    def shuffled(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows by ``keys``, in more tasks the more there are, so that no task's memory grows.
+
+        Spark alone never exceeds the session's partitions, and merges those by compressed size.
+        """
+        spark = rows.sparkSession
+        tasks = tasks_for(spark, self.total_rows)
+        if tasks <= spark.sparkContext.defaultParallelism:
+            return rows.repartition(*keys)
+        return rows.repartition(max(tasks, task_count(spark)), *keys)
+
     def number_slices(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key the number of cuts at or before it."""
         is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
@@ -185,7 +198,7 @@ class SlicedWindow:
             rows, distinct = rows.distinct(), False
         rows = summarized = self.cuts.number_slices(rows)
         if distinct and any(fold.counts_copies for fold in steps[0].values()):
-            rows = summarized = rows.repartition(*slice_keys).distinct()
+            rows = summarized = self.cuts.shuffled(rows, slice_keys).distinct()
         elif distinct:
             # Copies change only sums, so other folds are summarized without shuffling any row.
             rows = self._first_copies(rows, slice_keys)

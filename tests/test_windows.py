@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -16,7 +17,7 @@ from keyloom.operators.windows import (
     row_count,
     total,
 )
-from keyloom.settings import MIN_HOT_ROWS
+from keyloom.settings import MIN_HOT_ROWS, TASK_ROWS
 from tests.support import frame, rows
 
 SCHEMA = "key string, seq bigint, amount bigint"
@@ -119,3 +120,13 @@ def test_only_exact_copies_are_removed(spark, split_everything, fold):
     assert rows(scanned.where("key = 'key'").select("seq", "later")) == [
         (seq, expected_fold(partition, seq, fold, Frame.AFTER)) for seq, _ in partition
     ]
+
+
+def test_numbering_a_long_log_takes_more_tasks_rather_than_larger_ones(spark, settings):
+    settings({MIN_HOT_ROWS: 4, TASK_ROWS: 200})
+    size = 1_000 * max(8, spark.sparkContext.defaultParallelism)
+    log = spark.range(size).toDF("seq")
+    numbered = SlicedWindow.fit(log, [], ["seq"]).scan(log, {"place": row_count()}, distinct=True)
+    placed = rows(numbered.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == [(seq, seq + 1) for seq in range(size)]
+    assert max(Counter(task for *_, task in placed).values()) < 600
