@@ -18,7 +18,7 @@ from keyloom.operators.components import connected_components, distinct_edges
 from keyloom.operators.forest import spanning_forest
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.windows import Frame, SlicedWindow, lowest, nearest
-from keyloom.settings import MIN_HOT_ROWS, setting
+from keyloom.settings import task_share
 from keyloom.sources.scratch import Scratch, materialize
 
 _ENDS = ["src", "dst"]
@@ -83,7 +83,7 @@ def _sums_to_the_end(arcs: DataFrame, scratch: Scratch) -> DataFrame:
     While any tour is too long for a task, a quarter of the arcs, never two in a row, hand their
     load to the arc before them and leave. They come back in reverse order once the rest is summed.
     """
-    short = setting(arcs.sparkSession, MIN_HOT_ROWS)
+    short = task_share(arcs.sparkSession, arcs.count())
     departures = []
     while True:
         lengths = arcs.groupBy("component").count().agg(F.sum("count"), F.max("count"))
@@ -95,10 +95,10 @@ def _sums_to_the_end(arcs: DataFrame, scratch: Scratch) -> DataFrame:
         departures.append(arcs.where(leaves))
         arcs = scratch.store(_jumped(arcs.where(~leaves), over=departures[-1]))
 
-    whole_tours = arcs.groupBy(F.pmod(F.xxhash64("component"), total // short + 1))
+    whole_tours = arcs.groupBy(F.pmod(F.xxhash64("component"), 4 * total // short + 1))
     sums = scratch.store(whole_tours.applyInArrow(tour_sums, arcs.schema))
     for departed in reversed(departures):
-        sums = scratch.store(sums.union(_jumped(departed, over=sums)))
+        sums = sums.union(scratch.store(_jumped(departed, over=sums)))
     return sums
 
 

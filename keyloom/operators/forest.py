@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyloom.errors import NotConverged
 from keyloom.functions.chunk_graphs import local_forest
 from keyloom.operators.components import MAX_PASSES, connected_components, contract_edges
-from keyloom.settings import CHUNK_ROWS, setting
+from keyloom.settings import CHUNK_ROWS, setting, task_share
 from keyloom.sources.scratch import Scratch, materialize
 
 
@@ -29,10 +29,12 @@ def spanning_forest(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame
     drop_cycles = functools.partial(local_forest, chunk_rows=setting(spark, CHUNK_ROWS))
     with Scratch(spark, "forest") as scratch:
         graph = original = scratch.store(_earliest_copies(edges))
-        kept = []
+        kept, few = [], min(task_share(spark, original.count()), setting(spark, CHUNK_ROWS))
         for _ in range(max_passes):
             graph = scratch.store(graph.mapInArrow(drop_cycles, original.schema))
-            if kept and graph.isEmpty():
+            if kept and graph.count() <= few:
+                # What is left fits one chunk, whose own forest is then exact.
+                kept.append(graph.coalesce(1).mapInArrow(drop_cycles, original.schema))
                 break
             kept.append(scratch.store(_earliest_edge_of_each_vertex(graph)))
             graph = _earliest_copies(contract_edges(graph, connected_components(kept[-1])))

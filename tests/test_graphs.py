@@ -89,6 +89,13 @@ def test_spanning_forest_over_several_passes(spark, awkward_dir, settings):
     assert_is_spanning_forest(spark, awkward_dir)
 
 
+def test_a_forest_whose_remainder_fits_one_chunk_ends_with_it(spark):
+    # Each pass alone would join only every other pair of trees along this chain.
+    edges = [((n & -n) * 100 + n, n - 1, n) for n in range(1, 64)]
+    ring = frame(spark, [*edges, (10_000, 0, 63)], "line_id bigint, src bigint, dst bigint")
+    assert rows(spanning_forest(ring, max_passes=2)) == sorted(edges)
+
+
 def test_an_unfinished_forest_raises_instead_of_ending_in_one_task(spark):
     edges = spark.sql("VALUES (1L, 1L, 2L), (2L, 3L, 4L), (3L, 2L, 3L) AS edges(line_id, src, dst)")
     with pytest.raises(NotConverged):
