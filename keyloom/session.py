@@ -29,6 +29,8 @@ DEFAULTS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 2**20
+# Once every core has a partition, another for each pays off only beyond this much input.
+_INPUT_BYTES_PER_FULL_PARTITION = 16 * 2**20
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +51,8 @@ def sized_for(spark: SparkSession, input_bytes: int) -> SparkSession:
     partitions as batch queries do.
     """
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    partitions = 2 + input_bytes // _INPUT_BYTES_PER_PARTITION
+    cores = spark.sparkContext.defaultParallelism
+    per_core = 1 + input_bytes // (cores * _INPUT_BYTES_PER_FULL_PARTITION)
+    partitions = min(2 + input_bytes // _INPUT_BYTES_PER_PARTITION, cores * per_core)
     session.conf.set(_SHUFFLE_PARTITIONS, min(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
     return session

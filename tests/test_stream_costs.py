@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from keyloom.operators import rooms
+from keyloom.session import sized_for
 from keyloom.sources import schemas
 from keyloom.streaming.history import HistoryAuditStream
 from keyloom.streaming.keyvalue import ReplicaFeedStream
@@ -61,3 +62,11 @@ def test_writes_meet_their_marks_only_if_one_can_be_late(spark, tmp_path, writte
     assert rows(job.result().select("seq", "write_version")) == [(1, 1), (2, 2), (3, 3)]
     assert rows(job.late.read().select("seq")) == [(2,)]
     assert sum("keyloom-writes" in path for path in written_plans) == 1
+
+
+def test_state_stores_outnumber_the_cores_only_for_input_that_fills_them(spark):
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 100 * cores)
+    sessions = (sized_for(wide, cores * megabytes * 2**20) for megabytes in (10, 40, 10_000))
+    partitions = [int(own.conf.get("spark.sql.shuffle.partitions")) for own in sessions]
+    assert partitions == [cores, 3 * cores, 100 * cores]
