@@ -193,10 +193,13 @@ class SlicedWindow:
                 rows = self._fold(rows, step, self.partition_by)
             return rows
         columns = [*rows.columns, *(name for step in steps for name in step)]
-        slice_keys = [*self.partition_by, _SLICE]
+        slice_keys = [_SLICE, *self.partition_by]
         if distinct and self.cuts.has_hot_position():
             rows, distinct = rows.distinct(), False
-        rows = summarized = self.cuts.number_slices(rows)
+        # Sorts are fast where the first column tells rows apart, so uncut keys get a negative hash.
+        hashed = _key_hash(self.partition_by).bitwiseOR(F.lit(-(2**63)))
+        number = F.when(F.col(_SLICE) == _UNCUT, hashed).otherwise(F.col(_SLICE))
+        rows = summarized = self.cuts.number_slices(rows).withColumn(_SLICE, number)
         if distinct and any(fold.counts_copies for fold in steps[0].values()):
             rows = summarized = self.cuts.shuffled(rows, slice_keys).distinct()
         elif distinct:
@@ -246,8 +249,8 @@ class SlicedWindow:
             return after if fold.frame is Frame.AFTER else before
 
         return (
-            rows.where(F.col(_SLICE) != _UNCUT)
-            .groupBy(*keys, _SLICE)
+            rows.where(F.col(_SLICE) >= 0)
+            .groupBy(_SLICE, *keys)
             .agg(*(fold.summary(self.order_by).alias(name) for name, fold in step.items()))
             .select(
                 *keys,

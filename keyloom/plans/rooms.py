@@ -192,7 +192,7 @@ def subscribe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     with _replay_both(spark, data_dir) as replay:
         for parts in (replay.parts[:1], replay.parts[1:]):
             replay.feed(publisher, parts)
-            subscriber.catch_up(follow_published(spark, publisher.output.path))
+            subscriber.catch_up(follow_published(replay.session, publisher.output.path))
     return subscriber.result().toDF("room", "place", "message")
 
 

@@ -23,7 +23,8 @@ from keyloom.streaming.stages import staged_intake
 from keyloom.streaming.state import KeyedState, first_seen
 
 _RECORDS = "kind string, key string, value string, seq bigint"
-_RECORD_KEYS = ["kind", "key"]
+# Sorts are fast where the first column tells rows apart.
+_RECORD_KEYS = ["key", "kind"]
 _REJECTED = "seq bigint, key string, text string, status string"
 _ARRIVALS_PER_BATCH = 2**36
 

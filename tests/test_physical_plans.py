@@ -75,3 +75,9 @@ def test_all_pairs_need_neither_a_cross_join_nor_a_shuffle_of_pairs(plan_of, tab
 def test_top_lists_are_cut_before_their_shuffle(plan_of, table):
     plan = plan_of(top_similar_titles(current_ratings(table("rating_log"))))
     assert re.search("WindowGroupLimit.*Partial", plan) and not re.search(PAIRWISE_JOINS, plan)
+
+
+def test_a_cut_window_sorts_by_a_number_before_any_text(plan_of, table, split_everything):
+    plan = plan_of(keyvalue.replay_reads(table("kv_log")))
+    leading = re.findall(r"Sort \[(\w+)#.* seq#", plan)
+    assert leading and set(leading) == {"_slice"}
