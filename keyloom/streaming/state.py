@@ -38,15 +38,16 @@ class KeyedState(State):
 
         The rows that the previous batch changed come along, whether they are wanted or not.
         """
-        values = F.struct(*(name for name in self.changes.schema.names if name not in self._keys))
-        changed = self.changes.follow().select(*self._keys, values.alias("row"), BATCH)
+        values = [name for name in self.changes.schema.names if name not in self._keys]
+        changed = self.changes.follow()
+        # A key has one row per batch. Taken column by column, numbers are hashed and not sorted.
         return (
             changed.unionByName(wanted.select(*self._keys), allowMissingColumns=True)
             .transform(_pinned)
             .groupBy(*self._keys)
-            .agg(F.max_by("row", BATCH).alias("row"))
-            .where(F.col("row").isNotNull())
-            .select(*self._keys, "row.*")
+            .agg(*(F.max_by(name, BATCH).alias(name) for name in values), F.max(BATCH).alias(BATCH))
+            .where(F.col(BATCH).isNotNull())
+            .drop(BATCH)
         )
 
     def update(self, rows: DataFrame, batch_id: int) -> DataFrame:

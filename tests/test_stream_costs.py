@@ -5,8 +5,10 @@ from __future__ import annotations
 from keyloom.operators import rooms
 from keyloom.session import sized_for
 from keyloom.sources import schemas
+from keyloom.sources.tables import stream_table
 from keyloom.streaming.history import HistoryAuditStream
 from keyloom.streaming.keyvalue import ReplicaFeedStream
+from keyloom.streaming.state import KeyedState
 from tests.stream_support import NOW, run_in_batches
 from tests.support import rows
 
@@ -70,3 +72,10 @@ def test_state_stores_outnumber_the_cores_only_for_input_that_fills_them(spark):
     sessions = (sized_for(wide, cores * megabytes * 2**20) for megabytes in (10, 40, 10_000))
     partitions = [int(own.conf.get("spark.sql.shuffle.partitions")) for own in sessions]
     assert partitions == [cores, 3 * cores, 100 * cores]
+
+
+def test_state_made_of_numbers_is_recalled_without_a_sort(spark, tmp_path, capsys):
+    state = KeyedState(spark, str(tmp_path / "_state"), schemas.RATING_LOG, ["title", "user_id"])
+    state.recall(stream_table(spark, str(tmp_path), schemas.RATING_LOG)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
