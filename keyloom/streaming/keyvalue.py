@@ -158,7 +158,12 @@ class ReplayReadsStream(StatefulJob):
         return calls, self.store.recall(calls)
 
     def apply(self, batch_id: int, calls: DataFrame, stored: DataFrame) -> None:
-        calls = materialize(continue_calls(stored, calls), "calls")
+        replayed = continue_calls(stored, calls)
+        if comes_after(calls, stored, "last_call"):
+            # Nothing is late, so only the answers need the replayed calls.
+            calls = stored.unionByName(calls.withColumn("is_old", F.lit(False)), True)
+        else:
+            calls = replayed = materialize(replayed, "calls")
         written_at = F.when(F.col("kv_value").isNotNull(), F.col("seq"))
         newest = calls.groupBy("kv_key").agg(
             F.max(written_at).alias("seq"),
@@ -166,7 +171,7 @@ class ReplayReadsStream(StatefulJob):
             F.max(F.greatest("seq", "last_call")).alias("last_call"),
             F.bool_or(~F.col("is_old")).alias("has_changed"),
         )
-        answers = calls.where(~F.col("is_old") & F.col("kv_value").isNull()).withColumn(
+        answers = replayed.where(~F.col("is_old") & F.col("kv_value").isNull()).withColumn(
             "kv_value", F.coalesce("current", F.lit(""))
         )
         together(

@@ -7,7 +7,7 @@ from keyloom.session import sized_for
 from keyloom.sources import schemas
 from keyloom.sources.tables import stream_table
 from keyloom.streaming.history import HistoryAuditStream
-from keyloom.streaming.keyvalue import ReplicaFeedStream
+from keyloom.streaming.keyvalue import ReplayReadsStream, ReplicaFeedStream
 from keyloom.streaming.state import KeyedState
 from tests.stream_support import NOW, run_in_batches
 from tests.support import rows
@@ -79,3 +79,16 @@ def test_state_made_of_numbers_is_recalled_without_a_sort(spark, tmp_path, capsy
     state.recall(stream_table(spark, str(tmp_path), schemas.RATING_LOG)).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_replayed_calls_are_stored_only_if_one_can_be_late(spark, tmp_path, written_plans):
+    batches = [
+        calls((1, "put", "a", "x"), (2, "get", "a", None), (2, "get", "a", None)),
+        calls((4, "get", "a", None), (5, "put", "a", "y")),
+        calls((3, "get", "a", None), (6, "get", "a", None)),
+    ]
+    job = ReplayReadsStream.in_scratch(spark)
+    run_in_batches(job, tmp_path, schemas.KV_LOG, *batches)
+    assert rows(job.result().select("seq", "kv_value")) == [(2, "x"), (4, "x"), (6, "y")]
+    assert rows(job.late.read().select("seq")) == [(3,)]
+    assert sum("keyloom-calls" in path for path in written_plans) == 1
