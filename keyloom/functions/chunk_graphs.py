@@ -49,9 +49,11 @@ def local_forest(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator
 
 
 def local_weights(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
-    """Sum the ``weight`` of each pair of ``item`` and ``other`` within a chunk."""
+    """Sum the ``weight`` of each pair of ``item`` and ``other`` in a chunk, item after item."""
     for chunk in chunks(batches, chunk_rows):
         sums = chunk.group_by(["item", "other"], use_threads=False).aggregate([("weight", "sum")])
+        codes = sums["item"].combine_chunks().dictionary_encode().indices
+        sums = sums.take(np.argsort(codes.to_numpy(), kind="stable"))
         columns = [sums["item"], sums["other"], sums["weight_sum"]]
         yield from pa.table(columns, ["item", "other", "weight"]).to_batches(_BATCH_ROWS)
 

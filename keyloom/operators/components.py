@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
                 break
             # Tasks dwindle with the graph, because only well-filled chunks merge much locally.
             stars = scratch.store(_local_stars(smaller.coalesce(links // share + 1), seed=number))
-            if links < min(share, setting(spark, CHUNK_ROWS)):
+            if number < max_passes and links < min(share, setting(spark, CHUNK_ROWS)):
                 # One chunk held all that was left, so its stars are whole components.
                 merges.append(stars.select("vertex", F.col("leader").alias("component")))
                 break

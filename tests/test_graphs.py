@@ -56,10 +56,11 @@ def test_a_sorted_chain_needs_few_passes_and_fails_with_too_few(spark, settings)
         connected_components(chain, max_passes=2)
 
 
-def test_a_remainder_that_fits_one_chunk_needs_no_further_pass(spark):
+def test_a_remainder_that_fits_one_chunk_needs_no_further_pass(spark, written_plans):
     ends = F.col("id").alias("src"), (F.col("id") + 2).alias("dst")
     two_chains = spark.range(2_000).select(*ends).repartition(8)
-    labels = connected_components(two_chains, max_passes=1)
+    labels = connected_components(two_chains, max_passes=2)
+    assert sum("min_by" in plan for plan in written_plans.values()) == 1
     assert rows(labels.groupBy("component").count()) == [(0, 1_001), (1, 1_001)]
 
 
