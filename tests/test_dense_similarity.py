@@ -76,7 +76,9 @@ def test_a_block_whose_partner_is_empty_gives_no_pairs():
         assert [tuple(row.values()) for batch in products for row in batch.to_pylist()] == expected
 
 
-@pytest.mark.parametrize("operator", [dense_similarity.pair_similarity])
+@pytest.mark.parametrize(
+    "operator", [dense_similarity.pair_similarity, dense_similarity.row_similarity]
+)
 def test_ratings_are_not_shuffled_once_for_every_tile(spark, settings, operator):
     settings({TILE_ROWS: 8, "spark.sql.adaptive.enabled": False})
     lines = matrix_lines(400, users=100)
@@ -88,7 +90,10 @@ def test_ratings_are_not_shuffled_once_for_every_tile(spark, settings, operator)
     assert 0 < step.metrics().apply("shuffleBytesWritten").value() < 15 * sum(map(len, lines))
 
 
-@pytest.mark.parametrize(("job", "pairs_of"), [(ratings.pair_similarity, merged_pairs)])
+@pytest.mark.parametrize(
+    ("job", "pairs_of"),
+    [(ratings.pair_similarity, merged_pairs), (ratings.row_similarity, line_pairs)],
+)
 def test_a_long_list_is_the_same_lines_compressed(spark, tmp_path, settings, job, pairs_of):
     lines = matrix_lines(300)
     source, output = write_text(tmp_path / "in.txt", "\n".join(lines)), tmp_path / "out"
